@@ -1,5 +1,7 @@
 """Strict readers for vendor text: whatever does not fit the format becomes null, and nothing raises."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,16 +51,19 @@ def parse_json(body: Column, schema: str) -> Column:
     return let(parsed, lambda fields: F.when(fields["body_is_complete"], fields["value"]))
 
 
-def json_elements(body: Column, field: str | None = None) -> Column:
-    """The elements of the body's array ``field``, or of the body itself, as JSON texts; null without such an array.
-
-    Leaving the elements as text means that one of the wrong shape does not take its neighbours with it.
-    """
+def json_array(body: Column, element: str, field: str | None = None) -> Column:
+    """The body's array ``field``, or the body itself, read as an array of ``element``; null if it is not one."""
     if field is None:
-        return parse_json(body, "array<string>")
-    return parse_json(body, f"struct<{field}: array<string>>")[field]
+        return parse_json(body, f"array<{element}>")
+    return parse_json(body, f"struct<{field}: array<{element}>>")[field]
 
 
-def json_fields(element: Column, *fields: str) -> Column:
-    """A struct of the named fields of a JSON object, each as text."""
-    return F.from_json(element, ", ".join(f"{field} string" for field in fields), _STANDARD_JSON)
+def json_records(body: Column, names: Iterable[str], field: str | None = None) -> Column:
+    """A ``json_array`` of structs that hold the named fields as text.
+
+    An element that is not an object would take its neighbours with it, so only then is the array read again one
+    element at a time.
+    """
+    record = f"struct<{', '.join(f'{name}: string' for name in names)}>"
+    one_by_one = F.transform(json_array(body, "string", field), lambda text: F.from_json(text, record, _STANDARD_JSON))
+    return F.coalesce(json_array(body, record, field), one_by_one)

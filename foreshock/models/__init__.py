@@ -1 +1 @@
-"""Tree ensembles on Spark ML, and their validation."""
+"""Tree ensembles on Spark ML with their validation, and loaders for pretrained sentiment models."""

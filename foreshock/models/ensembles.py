@@ -50,7 +50,6 @@ BOOSTED_TREES = Ensemble(
         "lossType": "logistic",
         "seed": SEED,
     },
-    tuning={"checkpointInterval": 20},
 )
 RANDOM_FOREST = Ensemble(
     "random_forest",
@@ -93,7 +92,9 @@ class TrainingSet:
 
     def fit(self, ensemble: Ensemble) -> Model:
         weighting = {"weightCol": "weight"} if ensemble.balanced else {}
-        return ensemble.estimator(**ensemble.parameters, **ensemble.tuning, **weighting).fit(self.rows)
+        model = ensemble.estimator(**ensemble.parameters, **ensemble.tuning, **weighting).fit(self.rows)
+        # A copy sheds the training summary, which holds the session and cannot always be sent to executors.
+        return model.copy()
 
 
 def with_score(rows: DataFrame, model: Model, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foreshock.functions.columns import as_rows
 from foreshock.functions.numeric import finite, kolmogorov_tail
 from foreshock.functions.sketches import SKETCH_POINTS, quantile_points
 from foreshock.operators.ordering import running_totals
@@ -22,7 +21,8 @@ def two_samples(baseline: DataFrame, current: DataFrame, features: Sequence[str]
     """Stack two separate frames as samples."""
 
     def flagged(rows: DataFrame, is_baseline: bool) -> DataFrame:
-        return rows.select(*features, F.lit(is_baseline).alias("in_baseline"), F.lit(not is_baseline).alias("in_current"))
+        flags = {"in_baseline": F.lit(is_baseline), "in_current": F.lit(not is_baseline)}
+        return rows.select(*features).withColumns(flags)
 
     return flagged(baseline, True).unionByName(flagged(current, False))
 
@@ -81,8 +81,8 @@ def ks_statistics_by_period(rows: DataFrame, period: str, features: Sequence[str
         F.collect_list(F.when(in_period, F.struct(period, F.col("count").alias("current")))).alias("periods"),
     )
     value = F.col("feature_value")
-    placed = running_totals(per_value, ["feature"], value, ["baseline"]).select("*", F.inline("periods")).drop("periods")
-    cumulative = running_totals(placed, [period, "feature"], value, ["current"])
+    placed = running_totals(per_value, ["feature"], value, ["baseline"]).select("*", F.inline("periods"))
+    cumulative = running_totals(placed.drop("periods"), [period, "feature"], value, ["current"])
     baseline, current = F.col("running_baseline"), F.col("running_current")
     just_before = _gap(baseline - F.col("baseline"), current - F.col("current"))
     return _greatest_gap(cumulative, [period, "feature"], F.greatest(_gap(baseline, current), just_before))

@@ -1,18 +1,22 @@
-"""An equi-join for a large side in which a few keys may hold most of the rows."""
+"""Equi-joins for a large side in which a few keys may hold most of the rows."""
 
+import math
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from foreshock.workspace import shuffle_partitions
+from foreshock.schemas import INT, LONG, schema_of
+from foreshock.workspace import shuffle_partitions, small_frame
 
 ROWS_PER_PIECE = 50_000
 
-# Any key outside the commonest 10,000 holds less than a ten-thousandth of the rows and needs no splitting.
-_HOT_KEYS = 10_000
+# Keys are counted in a fixed number of hash buckets, and one that is several times the average holds a hot key.
+_BUCKETS = 2**14
+_HOT_FACTOR = 4
 _BYTES_PER_FIELD = 8
 
 
@@ -26,20 +30,29 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Measure flat ``rows`` against the session's broadcast threshold. Estimates are no use after an explode."""
     texts = [F.octet_length(field.name) for field in rows.schema if isinstance(field.dataType, StringType)]
     row_bytes = sum((F.coalesce(size, F.lit(0)) for size in texts), F.lit(_BYTES_PER_FIELD * len(rows.columns)))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(rows.sparkSession)
+    ((size,),) = rows.agg(F.sum(row_bytes)).collect()
+    return (size or 0) <= _broadcast_limit(rows.sparkSession)
 
 
-def balanced_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_piece: int = ROWS_PER_PIECE
-) -> DataFrame:
-    """An inner, left, semi or anti join in which no task gets all the rows of one key of ``left``.
+class Lookup:
+    """The right side of joins in which no task may get all the left rows of one key.
 
-    ``right`` is measured first, so it should be cheap to read twice. If it fits it is broadcast and ``left`` is not
-    shuffled at all; otherwise the hot keys are salted.
+    ``rows`` are measured once, so they should be cheap to read again. If they fit they are broadcast and the left side
+    is not shuffled at all; otherwise its hot keys are salted.
     """
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), list(keys), how)
-    return salted_join(left, right, keys, how, rows_per_piece)
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.rows, self.keys = rows, list(keys)
+
+    @cached_property
+    def is_small(self) -> bool:
+        return fits_broadcast(self.rows)
+
+    def join(self, left: DataFrame, how: str = "inner", rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
+        """An inner, left, semi or anti join of ``left`` to these rows."""
+        if self.is_small:
+            return left.join(F.broadcast(self.rows), self.keys, how)
+        return salted_join(left, self.rows, self.keys, how, rows_per_piece)
 
 
 def salted_join(
@@ -50,20 +63,19 @@ def salted_join(
     Adaptive execution splits skewed joins too, but not when a side reuses the partitioning of an aggregation, and it
     goes by input bytes rather than by matches. The salt is a hash of the row, so a retried task deals the same way.
     """
-    most_pieces = shuffle_partitions(left.sparkSession)
-    key_hash = F.xxhash64(*keys)
-    hot = (
-        left.groupBy(key_hash.alias("_hot_key"))
-        .agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-        .orderBy(F.desc("_pieces"), "_hot_key")
-        .limit(_HOT_KEYS)
-    )
-    pieces = F.least(F.coalesce("_pieces", F.lit(1)), F.lit(most_pieces))
+    spark, bucket = left.sparkSession, F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    sizes = dict(left.groupBy(bucket).count().collect())
+    fair = max(rows_per_piece, _HOT_FACTOR * sum(sizes.values()) // _BUCKETS)
+    most_pieces = shuffle_partitions(spark)
+    hot = [(number, min(math.ceil(size / fair), most_pieces)) for number, size in sizes.items() if size > fair]
+    if not hot:
+        return left.join(right.hint("merge"), list(keys), how)
+    splits, pieces = small_frame(spark, hot, schema_of(_bucket=LONG, _pieces=INT)), F.coalesce("_pieces", F.lit(1))
 
     def with_pieces(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_hot_key", key_hash).join(F.broadcast(hot), "_hot_key", "left")
+        return rows.withColumn("_bucket", bucket).join(F.broadcast(splits), "_bucket", "left")
 
-    dealt = with_pieces(left).select(*left.columns, F.pmod(F.xxhash64(*left.columns), pieces).alias("_salt"))
+    salt = F.pmod(F.xxhash64(*left.columns), pieces).cast("int")
+    dealt = with_pieces(left).select(*left.columns, salt.alias("_salt"))
     copied = with_pieces(right).select(*right.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt"))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -1,22 +1,23 @@
-"""Join keys that any two similar texts are certain to share.
+"""Join keys that similar texts share.
 
 The similarity of texts of n and m characters is 200 L / (n + m), where L is the length of their longest common
 subsequence. Call the n + m - 2 L characters outside that subsequence *skipped*. Reaching a cutoff c means at most
-(200 - 2 c) / c skips per common character, and both schemes here apply the pigeonhole principle to that budget.
+(200 - 2 c) / c skips per common character. The block and letter schemes apply the pigeonhole principle to that budget
+and miss no pair; the word scheme is a cheaper guess.
 """
 
 from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from foreshock.schemas import INT, STRING, schema_of
-from foreshock.workspace import small_frame
+from foreshock.workspace import materialize, small_frame
 
-# Texts this long are lists or sentences rather than names. They get signatures by their length.
+# Texts this long are lists or sentences rather than names. Among themselves they are only told apart by length.
 LONG_TEXT = 64
 
 # Vowels first, then consonants from common to rare, so that dealing them out in turn gives even classes.
@@ -31,99 +32,111 @@ class Pick(NamedTuple):
     shortest: int
 
 
-def longest_partner(length: int, cutoff: int) -> int:
-    """The length of the longest text that can be similar to one of this length."""
-    return length * (200 - cutoff) // cutoff
-
-
-def block_picks(cutoff: int, gram: int, probing: bool, first_slack: int | None = None) -> Iterator[Pick]:
+def block_picks(cutoff: int, gram: int, probing: bool) -> Iterator[Pick]:
     """The picks of one side of a join. Two similar texts agree on some pick with the same tag.
 
-    Cut the common subsequence into blocks of ``gram`` characters and give each prefix of blocks the skips that it and
-    a last, incomplete block would be allowed. The whole stays within its allowance, so there is a first block that
-    does. The skips before that block used up the previous allowance, which leaves it only a few of its own. A tag
-    names the block and how the earlier and the own skips are split between the two texts.
-
-    ``first_slack`` lowers the skips of the first block, which makes far fewer picks but may miss a weak match.
+    Cut the common subsequence into blocks of ``gram`` characters, and allow each prefix of blocks the skips that it and
+    a last, incomplete block would earn. The whole stays within its allowance, so there is a first block that does. The
+    skips before that block used up the previous allowance, which leaves it only a few of its own. A tag names the block
+    and how the earlier and the own skips are split between the two texts.
     """
+    rate = 200 - 2 * cutoff
 
     def allowance(blocks: int) -> int:
-        return (200 - 2 * cutoff) * ((blocks + 1) * gram - 1) // cutoff if blocks else -1
+        return rate * ((blocks + 1) * gram - 1) // cutoff if blocks else -1
 
-    def common_length(skips: int) -> int:
-        return -(-skips * cutoff // (200 - 2 * cutoff)) if skips else 1
+    def common_length_that_earns(skips: int) -> int:
+        return -(-skips * cutoff // rate) if skips else 1
 
     for block in range(LONG_TEXT // gram):
         spent = allowance(block) + 1
         slack = allowance(block + 1) - spent
-        if block == 0 and first_slack is not None:
-            slack = min(slack, first_slack)
         # A subsequence shorter than one block is completed with the nothing that follows both texts.
         covered = (block + 1) * gram if block else 1
         for probe_before in range(spent + 1):
+            before = probe_before if probing else spent - probe_before
+            start = block * gram + before
             for probe_within in range(slack + 1):
-                before = probe_before if probing else spent - probe_before
-                start = block * gram + before
                 for within in [probe_within] if probing else range(slack - probe_within + 1):
                     skips = spent + probe_within + (0 if probing else within)
-                    shortest = max(covered, common_length(skips)) + before + within
+                    shortest = max(covered, common_length_that_earns(skips)) + before + within
                     last = start + gram + within - 1
                     for leading in combinations(range(start, last), gram - 1):
-                        yield Pick(f"{block}/{probe_before}/{probe_within}", [*leading, last], shortest)
+                        yield Pick(f"{block}/{probe_before}/{probe_within}", [*leading, last], min(shortest, LONG_TEXT))
     yield Pick("long", [], LONG_TEXT)
 
 
-def block_signatures(texts: DataFrame, text: str, picks: Iterator[Pick]) -> DataFrame:
-    """One row per text and ``signature``. These stay selective at low cutoffs, where skips are many."""
+def block_signatures(texts: DataFrame, cutoff: int, gram: int, probing: bool) -> DataFrame:
+    """One row per ``text`` and ``signature``. These stay selective at low cutoffs, where skips are many."""
     schema = schema_of(tag=STRING, positions=ArrayType(INT), shortest=INT)
-    picks = list(picks)
-    by_length = small_frame(texts.sparkSession, picks, schema).select(
-        F.xxhash64("tag").alias("tag"), "positions", F.explode(_lengths_from("shortest")).alias("_length")
-    )
-    spelled = texts.withColumns({"_characters": F.split(text, ""), "_length": _capped_length(text)})
-    gram = max(len(pick.positions) for pick in picks)
-    picked = [F.get("_characters", F.get("positions", index)) for index in range(gram)]
+    picks = small_frame(texts.sparkSession, block_picks(cutoff, gram, probing), schema).coalesce(1)
+    lengths = F.explode(F.sequence("shortest", F.lit(LONG_TEXT))).alias("_length")
+    by_length = picks.select(F.xxhash64("tag").alias("tag"), "positions", lengths)
+    own_length = F.least(F.length("text"), F.lit(LONG_TEXT))
+    spelled = texts.withColumns({"_spelled": F.split("text", ""), "_length": own_length})
+    picked = [F.get("_spelled", F.get("positions", index)) for index in range(gram)]
     signature = F.xxhash64("tag", *picked).alias("signature")
     return spelled.join(F.broadcast(by_length), "_length").select(*texts.columns, signature)
 
 
-def _lengths_from(shortest: str):
-    return F.sequence(F.least(shortest, F.lit(LONG_TEXT)), F.lit(LONG_TEXT))
-
-
-def _capped_length(text: str):
-    return F.least(F.length(text), F.lit(LONG_TEXT))
-
-
-def letter_signatures(texts: DataFrame, text: str, cutoff: int, as_shorter: bool) -> DataFrame:
-    """One row per text and ``signature``, for its part as the shorter or as the longer text of a pair.
+def letter_signatures(texts: DataFrame, cutoff: int) -> tuple[DataFrame, DataFrame]:
+    """One row per ``text`` and ``signature``: for its part as the shorter text of a pair, and as the longer.
 
     Deal the alphabet into two more classes than the longer text allows skips. Two classes then lose no character, so
-    both texts read the same once all other letters are struck out. Every signature draws on the whole text, which
-    keeps names apart that share a word such as 'logistics'.
+    both texts read the same in each of them once all other letters are struck out. Every signature draws on the whole
+    text, which keeps names apart that share a word such as 'logistics'.
     """
-    length = F.length(text)
-    longest = F.floor(length * (200 - cutoff) / cutoff) if as_shorter else length
+    length, spelled = F.length("text"), F.col("_spelled")
+    longest_partner = F.floor(length * (200 - cutoff) / cutoff)
 
-    def classes(size):
+    def classes(size: Column) -> Column:
         return F.floor(size * (100 - cutoff) / 50).cast("int") + 2
 
-    def band(size):
-        return F.floor(F.log(1.1, size)).cast("int")
+    def reading(letter_class: Column) -> Column:
+        return F.xxhash64(F.filter(spelled, lambda letter: letter % F.col("_classes") == letter_class))
 
-    def class_of(character):
-        return F.instr(F.lit(_LETTERS), character) % F.col("_classes")
+    def number(character: Column) -> Column:
+        place = F.instr(F.lit(_LETTERS), character)
+        return F.when(place > 0, place).otherwise(F.ascii(character))
 
-    spelled = F.transform(F.split(text, ""), lambda letter: F.struct(letter.alias("letter"), class_of(letter).alias("of")))
-    short = (
+    possible_classes = F.sequence(classes(length), classes(F.least(longest_partner, F.lit(LONG_TEXT - 1))))
+    read = materialize(
         texts.where(length < LONG_TEXT)
-        .withColumn("_classes", F.explode(F.sequence(classes(length), classes(F.least(longest, F.lit(LONG_TEXT - 1))))))
-        .withColumn("_spelled", spelled)
-        .withColumn("_second", F.explode(F.sequence(F.lit(1), F.col("_classes") - 1)))
-        .withColumn("_first", F.explode(F.sequence(F.lit(0), F.col("_second") - 1)))
+        .withColumn("_spelled", F.transform(F.split("text", ""), number))
+        .withColumn("_classes", F.explode(possible_classes))
+        .select(*texts.columns, "_classes", F.transform(_below("_classes"), reading).alias("_readings"))
     )
-    kept = F.filter("_spelled", lambda item: (item["of"] == F.col("_first")) | (item["of"] == F.col("_second")))
-    by_letters = short.select(*texts.columns, F.xxhash64("_classes", "_first", "_second", kept).alias("signature"))
-    bands = F.sequence(band(F.greatest(length, F.lit(LONG_TEXT))), band(longest))
-    by_length = texts.where(longest >= LONG_TEXT).withColumn("signature", F.explode(bands.cast("array<long>")))
-    return by_letters.unionByName(by_length)
+    pairs = read.withColumn("_second", F.explode(_below("_classes"))).where(F.col("_second") > 0)
+    pairs = pairs.withColumn("_first", F.explode(_below("_second")))
+    both_readings = [F.get("_readings", "_first"), F.get("_readings", "_second")]
+    signed = pairs.withColumn("signature", F.xxhash64("_classes", "_first", "_second", *both_readings))
+
+    def with_long_texts(short_texts: DataFrame, longest: Column) -> DataFrame:
+        bands = F.sequence(_length_band(F.greatest(length, F.lit(LONG_TEXT))), _length_band(longest))
+        long_texts = texts.where(longest >= LONG_TEXT).withColumn("signature", F.explode(bands))
+        return short_texts.select(*long_texts.columns).unionByName(long_texts)
+
+    as_longer = signed.where(F.col("_classes") == classes(length))
+    return with_long_texts(signed, longest_partner), with_long_texts(as_longer, length)
+
+
+def _below(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
+
+
+def _length_band(length: Column) -> Column:
+    return F.floor(F.log(1.1, length))
+
+
+def word_signatures(texts: DataFrame, gram: int) -> DataFrame:
+    """One row per ``text`` and ``signature``: the start of each word, with any of its characters left out.
+
+    Texts meet if a word of each begins alike but for a typo, which nearly all similar names do.
+    """
+    head = gram + (1 if gram <= 4 else 2)
+    words = F.filter(F.split("text", " "), lambda word: F.length(word) > 2)
+    starts = F.when(F.size(words) > 0, words).otherwise(F.array("text"))
+    heads = texts.withColumn("_word", F.explode(starts)).withColumn("_head", F.split(F.left("_word", F.lit(head)), ""))
+    letters = [F.get("_head", place) for place in range(head)]
+    signatures = F.array(*[F.xxhash64(*kept) for kept in combinations(letters, gram)])
+    return heads.select(*texts.columns, F.explode(signatures).alias("signature"))

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreshock.functions.subsequence import common_subsequence_length
-from foreshock.operators.joins import balanced_join
-from foreshock.operators.signatures import block_picks, block_signatures, letter_signatures, longest_partner
+from foreshock.operators.joins import Lookup
+from foreshock.operators.signatures import block_signatures, letter_signatures, word_signatures
 from foreshock.workspace import shuffle_partitions
 
 # Work in a signature's bucket grows with the product of its two sides, so buckets are split early.
@@ -20,27 +20,26 @@ _TEXTS_PER_PIECE = 2_000
 
 
 def gram_length(targets: int) -> int:
-    """Characters per signature. One more roughly triples the signatures and cuts chance meetings to a third."""
+    """Characters per block signature. One more about triples the signatures and cuts chance meetings to a third."""
     return min(max(round(math.log10(max(targets, 1))), 3), 6)
 
 
 def similar_to_targets(texts: DataFrame, targets: DataFrame, cutoff: int, exhaustive: bool = True) -> DataFrame:
     """The pairs of a ``text`` and a ``target`` with their ``similarity``, if that reaches the cutoff.
 
-    Both frames hold distinct, non-empty values in their one column, and ``targets`` is read several times. Unless
-    ``exhaustive``, pairs whose differences crowd into their first few characters may be missed.
+    Both frames hold distinct, non-empty values in one column ``text`` and are read several times. Unless
+    ``exhaustive``, pairs without a word that begins alike are missed, at about a tenth of the cost.
     """
-    count, longest = targets.agg(F.count("*"), F.max(F.length("target"))).first()
-    gram = gram_length(count) + (0 if exhaustive else 1)
-    first_slack = None if exhaustive else 2
+    count, longest = targets.agg(F.count("*"), F.max(F.length("text"))).first()
+    gram = gram_length(count)
 
-    def signed(rows: DataFrame, column: str) -> DataFrame:
-        picks = block_picks(cutoff, gram, probing=column == "text", first_slack=first_slack)
-        return block_signatures(_profiled(rows, column), column, picks)
+    def signed(rows: DataFrame, probing: bool) -> DataFrame:
+        if exhaustive:
+            return block_signatures(_profiled(rows), cutoff, gram, probing)
+        return word_signatures(_profiled(rows), max(gram, 4))
 
-    within_reach = texts.where(F.length("text") <= longest_partner(longest or 0, cutoff))
-    met = balanced_join(signed(within_reach, "text"), signed(targets, "target"), ["signature"], "inner", _TEXTS_PER_PIECE)
-    return _scored(met, [], cutoff)
+    within_reach = texts.where(F.length("text") * cutoff <= (longest or 0) * (200 - cutoff))
+    return _scored(_met(signed(within_reach, True), signed(targets, False), []), [], cutoff)
 
 
 def similar_within(texts: DataFrame, by: Sequence[str], cutoff: int) -> DataFrame:
@@ -48,11 +47,8 @@ def similar_within(texts: DataFrame, by: Sequence[str], cutoff: int) -> DataFram
 
     ``texts`` holds the columns ``by`` and distinct, non-empty values of ``text``, and is read several times.
     """
-    shorter = letter_signatures(_profiled(texts, "text"), "text", cutoff, as_shorter=True)
-    targets = _profiled(texts.withColumnRenamed("text", "target"), "target")
-    longer = letter_signatures(targets, "target", cutoff, as_shorter=False)
-    met = balanced_join(shorter, longer, [*by, "signature"], "inner", _TEXTS_PER_PIECE)
-    gain = F.col("target_length") - F.col("text_length")
+    met = _met(*letter_signatures(_profiled(texts), cutoff), by)
+    gain = F.col("target_length") - F.col("length")
     return _scored(met.where((gain > 0) | ((gain == 0) & (F.col("text") < F.col("target")))), by, cutoff)
 
 
@@ -66,19 +62,22 @@ def _letter_mask(text: Column) -> Column:
     return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), add)
 
 
-def _profiled(rows: DataFrame, text: str) -> DataFrame:
-    # A fixed task count: the rows are few and small now but multiply into signatures.
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
-    return spread.withColumns({f"{text}_length": F.length(text), f"{text}_letters": _letter_mask(F.col(text))})
+def _profiled(texts: DataFrame) -> DataFrame:
+    # The rows are small, so Spark would leave them in few tasks, but each becomes dozens of signatures.
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), F.xxhash64("text"))
+    return spread.withColumns({"length": F.length("text"), "letters": _letter_mask(F.col("text"))})
+
+
+def _met(texts: DataFrame, targets: DataFrame, by: Sequence[str]) -> DataFrame:
+    renamed = targets.withColumnsRenamed({"text": "target", "length": "target_length", "letters": "target_letters"})
+    return Lookup(renamed, [*by, "signature"]).join(texts, rows_per_piece=_TEXTS_PER_PIECE)
 
 
 def _scored(met: DataFrame, by: Sequence[str], cutoff: int) -> DataFrame:
-    fewest_skips = F.greatest(
-        F.abs(F.col("text_length") - F.col("target_length")),
-        F.bit_count(F.col("text_letters").bitwiseXOR(F.col("target_letters"))),
-    )
-    possible = 100 * fewest_skips <= (100 - cutoff) * (F.col("text_length") + F.col("target_length"))
-    pairs = met.where(possible).select(*by, "text", "target").distinct()
+    lengths = F.col("length") + F.col("target_length")
+    unshared_letters = F.bit_count(F.col("letters").bitwiseXOR(F.col("target_letters")))
+    fewest_skips = F.greatest(F.abs(F.col("length") - F.col("target_length")), unshared_letters)
+    pairs = met.where(100 * fewest_skips <= (100 - cutoff) * lengths).select(*by, "text", "target").distinct()
     common = common_subsequence_length(F.col("text"), F.col("target"))
     scored = pairs.withColumn("similarity", 200 * common / (F.length("text") + F.length("target")))
     return scored.where(F.col("similarity") >= cutoff)

@@ -1,46 +1,60 @@
-"""Finding the words of a dictionary inside texts, when both are too large to broadcast."""
+"""Finding the words of a dictionary inside texts, when both may be too large to broadcast."""
+
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreshock.functions.text import LETTER_OR_DIGIT, split_at_space
-from foreshock.operators.joins import balanced_join
+from foreshock.operators.joins import Lookup
 from foreshock.workspace import materialize
 
 _DIGEST_LENGTH = 64
 
 
-def find_words(texts: DataFrame, dictionary: DataFrame, whole_words: bool = False) -> DataFrame:
-    """The distinct combinations of the other columns of both frames for which ``word`` occurs in ``text``.
+class WordFinder:
+    """Looks for each ``word`` of a dictionary as a substring; with ``whole_words``, no letter or digit may touch it.
 
-    Words hold no white space, so an occurrence lies within one token of the text. Each distinct token is therefore
-    cut once into its substrings of the lengths that words have, and those are joined to the dictionary by equality.
-    With ``whole_words``, no letter or digit may touch the occurrence. Both frames are read twice.
+    Words hold no white space, so an occurrence lies within one token of a text. Each distinct token is therefore cut
+    once into its substrings of the lengths that words have, and those are joined to the dictionary by equality.
     """
-    text_columns = [name for name in texts.columns if name != "text"]
-    word_columns = [name for name in dictionary.columns if name != "word"]
-    lengths = sorted(length for (length,) in dictionary.select(F.length("word")).distinct().collect()) or [1]
-
-    token = F.col("token")
-    # A long token is known by its digest, or each of its substrings would carry all of it.
-    key = F.when(F.length(token) < _DIGEST_LENGTH, token).otherwise(F.sha2(token, 256))
-    tokens = texts.select(*text_columns, F.explode(F.array_distinct(split_at_space(F.col("text")))).alias("token"))
-    tokens = tokens.where(F.length(token) >= lengths[0]).withColumn("token_key", key)
-
-    pieces = _substrings(tokens.select("token", "token_key").distinct(), lengths, whole_words)
-    hits = materialize(balanced_join(pieces, dictionary, ["word"]).select("token_key", *word_columns).distinct())
-    return balanced_join(tokens.drop("token"), hits, ["token_key"]).select(*text_columns, *word_columns).distinct()
-
-
-def _substrings(vocabulary: DataFrame, lengths: list[int], whole_words: bool) -> DataFrame:
-    start = f"(?<!{LETTER_OR_DIGIT})" if whole_words else ""
-    # What follows each start: enough for the longest word and the character after it.
-    ahead = F.regexp_extract_all("token", F.lit(f"(?s){start}(?=(.{{{lengths[0]},{lengths[-1] + 1}}}))."), 1)
-    cuts = (
-        vocabulary.select("token_key", F.explode(F.array_distinct(ahead)).alias("ahead"))
-        .withColumn("length", F.explode(F.lit(lengths)))
-        .where(F.col("length") <= F.length("ahead"))
-    )
-    if whole_words:
-        cuts = cuts.where(~F.substring("ahead", F.col("length") + 1, 1).rlike(LETTER_OR_DIGIT))
-    return cuts.select("token_key", F.left("ahead", "length").alias("word"))
+
+    def __init__(self, dictionary: DataFrame, whole_words: bool = False):
+        self._words, self._whole_words = Lookup(dictionary, ["word"]), whole_words
+
+    @cached_property
+    def _lengths(self) -> list[int]:
+        return sorted(length for (length,) in self._words.rows.select(F.length("word")).distinct().collect()) or [1]
+
+    def find(self, texts: DataFrame) -> DataFrame:
+        """The distinct combinations of the other columns of both frames for which ``word`` occurs in ``text``.
+
+        ``texts`` are read twice.
+        """
+        text_columns = [name for name in texts.columns if name != "text"]
+        word_columns = [name for name in self._words.rows.columns if name != "word"]
+        token, distinct_tokens = F.col("token"), F.array_distinct(split_at_space(F.col("text")))
+        # A long token is known by its digest, or each of its substrings would carry all of it.
+        key = F.when(F.length(token) < _DIGEST_LENGTH, token).otherwise(F.sha2(token, 256))
+        tokens = (
+            texts.select(*text_columns, F.explode(distinct_tokens).alias("token"))
+            .where(F.length(token) >= self._lengths[0])
+            .withColumn("token_key", key)
+        )
+        pieces = self._substrings(tokens.select("token", "token_key").distinct())
+        hits = materialize(self._words.join(pieces).select("token_key", *word_columns).distinct())
+        return Lookup(hits, ["token_key"]).join(tokens.drop("token")).select(*text_columns, *word_columns).distinct()
+
+    def _substrings(self, vocabulary: DataFrame) -> DataFrame:
+        start = f"(?<!{LETTER_OR_DIGIT})" if self._whole_words else ""
+        # What follows each start: enough for the longest word and the character after it.
+        ahead = f"(?s){start}(?=(.{{{self._lengths[0]},{self._lengths[-1] + 1}}}))."
+        starts = F.array_distinct(F.regexp_extract_all("token", F.lit(ahead), 1))
+        cuts = (
+            vocabulary.select("token_key", F.explode(starts).alias("ahead"))
+            .withColumn("length", F.explode(F.lit(self._lengths)))
+            .where(F.col("length") <= F.length("ahead"))
+        )
+        if self._whole_words:
+            cuts = cuts.where(~F.substring("ahead", F.col("length") + 1, 1).rlike(LETTER_OR_DIGIT))
+        return cuts.select("token_key", F.left("ahead", "length").alias("word"))

@@ -29,32 +29,41 @@ class Timeline:
     direction: Literal["backward", "forward", "exact"] = "backward"
     lag_days: int = 0
 
+    def effective(self, by: Sequence[str]) -> Column:
+        """The first day that can take a row. A row looked forward to takes over the day after the one before it."""
+        day = F.date_add(self.on, self.lag_days)
+        if self.direction != "forward":
+            return day
+        return F.date_add(F.lag(day).over(Window.partitionBy(*by).orderBy(self.on)), 1)
+
+    def reaches(self, row: Column, day: Column) -> Column:
+        """Whether a row that has taken effect still applies on a day."""
+        own_day = F.date_add(row[self.on], self.lag_days)
+        return {"backward": own_day <= day, "forward": own_day >= day, "exact": own_day == day}[self.direction]
+
+
+def by_entity(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Partition rows in the one way that all series here share, so that Spark can skip the shuffles between them."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
+
 
 def asof_join(spine: DataFrame, by: Sequence[str], on: str, *timelines: Timeline) -> DataFrame:
     """Give every spine row the columns of its nearest row in each timeline, or nulls.
 
-    Rows are taken whole, so a null in the nearest row is not filled from another. All sides are stacked and shuffled
-    once by entity; unlike a range join, no pairs of rows are formed.
+    Rows are taken whole, so a null in the nearest row is not filled from another. All sides are stacked and sorted once
+    within each entity; unlike a range join, this forms no pairs of rows.
     """
-    sides, matches = [], []
-    for number, timeline in enumerate(timelines):
-        slot = f"_side{number}"
+    in_order = Window.partitionBy(*by).orderBy(F.asc_nulls_first("_day"), F.asc_nulls_first("_in_spine"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slots = {f"_side{number}": timeline for number, timeline in enumerate(timelines)}
+    layers = [by_entity(spine, by).withColumns({"_day": F.col(on), "_in_spine": F.lit(True)})]
+    for slot, timeline in slots.items():
         values = F.struct(*[name for name in timeline.rows.columns if name not in by])
-        dated = timeline.rows.dropna(subset=[*by, timeline.on])
-        sides.append(dated.select(*by, F.date_add(timeline.on, timeline.lag_days).alias("_day"), values.alias(slot)))
-        matches.append(_nearest(slot, timeline, by).alias(slot))
-    stacked = union_all([spine.withColumns({"_day": F.col(on), "_in_spine": F.lit(True)}), *sides])
-    matched = stacked.select(*spine.columns, "_in_spine", *matches).where("_in_spine")
-    return matched.select(*spine.columns, *[f"_side{number}.*" for number in range(len(timelines))])
-
-
-def _nearest(slot: str, timeline: Timeline, by: Sequence[str]) -> Column:
-    day_order = F.desc_nulls_first("_day") if timeline.direction == "forward" else F.asc_nulls_first("_day")
-    so_far = Window.partitionBy(*by).orderBy(day_order, F.asc_nulls_first("_in_spine"))
-    row = F.last(slot, ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    if timeline.direction == "exact":
-        return F.when(F.date_add(row[timeline.on], timeline.lag_days) == F.col("_day"), row)
-    return row
+        dated = by_entity(timeline.rows.dropna(subset=[*by, timeline.on]), by)
+        layers.append(dated.select(*by, timeline.effective(by).alias("_day"), values.alias(slot)))
+    latest = union_all(layers).withColumns({slot: F.last(slot, ignorenulls=True).over(so_far) for slot in slots})
+    applying = {slot: F.when(timeline.reaches(F.col(slot), F.col(on)), F.col(slot)) for slot, timeline in slots.items()}
+    return latest.where("_in_spine").withColumns(applying).select(*spine.columns, *[f"{slot}.*" for slot in slots])
 
 
 def asof_join_shared(spine: DataFrame, on: str, series: DataFrame, series_on: str, lag_days: int = 0) -> DataFrame:
@@ -83,10 +92,9 @@ def fill_days(entities: DataFrame, days: Sequence[date], on: str, measures: Data
     The entities are partitioned before they are multiplied by the days, so the grid is born where its rows are needed.
     """
     by = entities.columns
-    tasks = shuffle_partitions(entities.sparkSession)
-    grid = entities.repartition(tasks, *by).withColumns({on: F.explode(date_array(days)), "_in_grid": F.lit(True)})
+    grid = by_entity(entities, by).withColumns({on: F.explode(date_array(days)), "_in_grid": F.lit(True)})
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures.columns if name not in (*by, on)]
-    cells = union_all([grid, measures.repartition(tasks, *by)]).groupBy(*by, on)
+    cells = union_all([grid, by_entity(measures, by)]).groupBy(*by, on)
     return cells.agg(F.bool_or("_in_grid").alias("_in_grid"), *sums).where("_in_grid").drop("_in_grid")
 
 

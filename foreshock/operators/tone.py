@@ -1,80 +1,82 @@
-"""The tone of texts: 1 for positive, 0 for neutral and -1 for negative."""
+"""The tone of texts: 1 for positive, 0 for neutral and -1 for negative.
+
+A *scorer* takes a frame with a ``text`` and returns its other columns, which identify the text, with a ``tone``. Rows
+that agree in those columns are copies and count once. A blank text has no tone.
+"""
 
-import logging
 from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreshock.functions.text import has_text
-from foreshock.operators.joins import balanced_join
-
-log = logging.getLogger(__name__)
+from foreshock.operators.joins import Lookup
 
 # A sum of valences s is squashed into (-1, 1) as s / sqrt(s * s + SQUASH); within NEUTRAL_BAND of 0 it is neutral.
 SQUASH = 15
 NEUTRAL_BAND = 0.05
 
 MODEL_WINDOW = 512
+WINDOWS_PER_CALL = 32
 TONE_OF_LABEL = {"positive": 1, "negative": -1, "neutral": 0}
 
-TextModel = Callable[[list[str]], Sequence[str]]
 
+class LexiconScorer:
+    """Scores a text by the ``valence`` of each ``word`` in it, and also gives ``matched_words`` and ``compound``."""
 
-def lexicon_tone(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Score each ``text`` by the ``valence`` of its words, as ``matched_words``, ``compound`` and ``tone``.
+    name = "lexicon"
 
-    The other columns identify a text and are kept. Rows that agree in them are copies and count once; they are divided
-    out of the sums, so only numbers are shuffled and never the text. A blank text has no compound and no tone.
-    """
-    identity = [name for name in texts.columns if name != "text"]
-    words = texts.withColumn("_scored", has_text(F.col("text"))).select(
-        *identity, "_scored", F.posexplode(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\P{L}+")).alias("_at", "word")
-    )
-    is_first = F.col("_at") == 0
-    valued = balanced_join(words, lexicon, ["word"], "left").where(is_first | F.col("valence").isNotNull())
-    copies = F.count_if(is_first)
-    sums = valued.groupBy(*identity).agg(
-        (F.count("valence") / copies).cast("long").alias("matched_words"),
-        F.when(F.bool_or("_scored"), F.coalesce(F.sum("valence"), F.lit(0.0)) / copies).alias("_valence"),
-    )
-    valence, compound = F.col("_valence"), F.col("compound")
-    tone = F.when(F.abs(compound) >= NEUTRAL_BAND, F.signum(compound).cast("int")).when(compound.isNotNull(), 0)
-    squashed = sums.withColumn("compound", valence / F.sqrt(valence * valence + SQUASH))
-    return squashed.select(*identity, "matched_words", "compound", tone.alias("tone"))
-
-
-def model_tone(texts: DataFrame, load_model: Callable[[], TextModel]) -> DataFrame:
-    """Score each ``text`` with a model that labels texts 'positive', 'neutral' or 'negative'.
-
-    Such models read a few hundred characters. A longer text is cut into windows, which vote by their length, so none
-    of it is ignored. ``load_model`` runs once per task. The other columns identify a text; a blank one has no ``tone``.
+    def __init__(self, lexicon: DataFrame):
+        self._valences = Lookup(lexicon, ["word"])
+
+    def __call__(self, texts: DataFrame) -> DataFrame:
+        identity = [name for name in texts.columns if name != "text"]
+        letter_runs = F.split(F.lower(F.coalesce("text", F.lit(""))), r"\P{L}+")
+        marked = texts.withColumn("_scored", has_text(F.col("text")))
+        words = marked.select(*identity, "_scored", F.posexplode(letter_runs).alias("_place", "word"))
+        is_first = F.col("_place") == 0
+        valued = self._valences.join(words, "left").where(is_first | F.col("valence").isNotNull())
+        # Copies are divided out of the sums rather than dropped beforehand, so that no text is ever shuffled.
+        copies = F.count_if(is_first)
+        sums = valued.groupBy(*identity).agg(
+            (F.count("valence") / copies).cast("long").alias("matched_words"),
+            F.when(F.bool_or("_scored"), F.coalesce(F.sum("valence"), F.lit(0.0)) / copies).alias("valence"),
+        )
+        valence, compound = F.col("valence"), F.col("compound")
+        squashed = sums.withColumn("compound", valence / F.sqrt(valence * valence + SQUASH))
+        tone = F.when(F.abs(compound) >= NEUTRAL_BAND, F.signum(compound).cast("int")).when(compound.isNotNull(), 0)
+        return squashed.select(*identity, "matched_words", "compound", tone.alias("tone"))
+
+
+class ModelScorer:
+    """Scores a text with a model that gives labels. ``load_model`` runs once per task.
+
+    Such models read a few hundred characters. A longer text is cut into windows that vote by their length, so none of
+    it is ignored.
     """
-    identity = [name for name in texts.columns if name != "text"]
-
-    @F.pandas_udf("int")
-    def classify(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = load_model()
-        for batch in batches:
-            present = batch.dropna()
-            labels = model(present.tolist()) if len(present) else []
-            tones = [TONE_OF_LABEL.get(label.lower(), 0) for label in labels]
-            yield pd.Series(tones, present.index, dtype="Int32").reindex(batch.index)
-
-    cut = F.filter(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{MODEL_WINDOW}}}"), 0), has_text)
-    windows = texts.distinct().select(*identity, F.explode_outer(cut).alias("window"))
-    votes = windows.select(*identity, (classify("window") * F.length("window")).alias("vote"))
-    return votes.groupBy(*identity).agg(F.signum(F.sum("vote")).cast("int").alias("tone"))
-
-
-def first_model_that_loads(loaders: Sequence[Callable[[], TextModel]]) -> Callable[[], TextModel] | None:
-    """Try the loaders in order, once and up front, so that all tasks score with the same model."""
-    for loader in loaders:
-        try:
-            loader()(["ready"])
-        except Exception as error:
-            log.warning("A sentiment model does not load: %s", error)
-        else:
-            return loader
-    return None
+
+    name = "model"
+
+    def __init__(self, load_model: Callable[[], Callable[[list[str]], Sequence[str]]]):
+        @F.pandas_udf("int")
+        def classify(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            model = load_model()
+            for batch in batches:
+                present = batch.dropna()
+                labels = [label for windows in batched(present, WINDOWS_PER_CALL) for label in model(list(windows))]
+                tones = [TONE_OF_LABEL.get(label.lower(), 0) for label in labels]
+                yield pd.Series(tones, present.index, dtype="Int32").reindex(batch.index)
+
+        self._classify = classify
+
+    def __call__(self, texts: DataFrame) -> DataFrame:
+        identity = [name for name in texts.columns if name != "text"]
+        cut = F.filter(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{MODEL_WINDOW}}}"), 0), has_text)
+        windows = texts.distinct().select(*identity, F.explode_outer(cut).alias("window"))
+        votes = windows.select(*identity, (self._classify("window") * F.length("window")).alias("vote"))
+        return votes.groupBy(*identity).agg(F.signum(F.sum("vote")).cast("int").alias("tone"))
+
+
+Scorer = LexiconScorer | ModelScorer

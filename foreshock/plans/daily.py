@@ -3,6 +3,7 @@
 import logging
 import threading
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -20,6 +21,7 @@ from foreshock.plans.ingest.market import apply_increment, backfill_market
 from foreshock.plans.ingest.notices import load_notices
 from foreshock.plans.quality.data_tests import check_matrix_columns
 from foreshock.plans.sentiment.daily import TEXT_SOURCES, load_sentiment
+from foreshock.plans.sentiment.tone import TextModels
 from foreshock.plans.serving.scoring import score_and_log, train_first_model
 from foreshock.schemas import SCORES
 from foreshock.sources.landing import Landing
@@ -31,25 +33,28 @@ from foreshock.workspace import concurrently
 log = logging.getLogger(__name__)
 
 
+@dataclass
 class DailyRun:
     """One day's stages. Each is recorded when it finishes, so a restart on that day redoes only the others."""
 
-    def __init__(self, landing: Landing, warehouse: Warehouse, run_date: date, strict: bool):
-        self.landing, self.warehouse, self.run_date, self.strict = landing, warehouse, run_date, strict
-        self._stages = warehouse.stage_log("daily_run")
-        self._finished = self._stages.finished(run_date)
+    landing: Landing
+    warehouse: Warehouse
+    run_date: date
+    strict: bool = False
+    text_models: TextModels = ()
+
+    def __post_init__(self) -> None:
+        self._stages = self.warehouse.stage_log("daily_run")
+        self._finished = self._stages.finished(self.run_date)
         self._recording = threading.Lock()
 
-    def run(self, first_model: Ensemble | None) -> None:
+    def run(self, first_model: Ensemble | None = None) -> None:
         def build() -> None:
             chains = [[self.market], [self.fundamentals], [self.sentiment], [self.macro], [self.notices, self.labels]]
             concurrently(self.landing.spark, [partial(self._in_turn, *chain) for chain in chains])
             self._in_turn(self.matrix, self.column_tests)
 
-        def train() -> None:
-            if first_model and self.warehouse.models.newest_version() is None:
-                train_first_model(self.warehouse.models, self.landing.if_usable("feature_archive"), first_model)
-
+        train = partial(train_first_model, self.warehouse.models, self.landing, first_model)
         concurrently(self.landing.spark, [build, train])
         self._in_turn(self.scoring)
         self._stages.clear()
@@ -74,7 +79,7 @@ class DailyRun:
         load_fundamentals(self.warehouse, self.landing.spread("statement_responses"), self.run_date)
 
     def sentiment(self) -> None:
-        load_sentiment(self.warehouse.sentiment, self.landing)
+        load_sentiment(self.warehouse.sentiment, self.landing, self.text_models)
 
     def macro(self) -> None:
         load_macro(self.warehouse.macro, self.landing.table("macro_responses"))
@@ -118,12 +123,13 @@ def daily_run(
     run_date: date = defaults.RUN_DATE,
     strict: bool = False,
     first_model: Ensemble | None = RANDOM_FOREST,
+    text_models: TextModels = (),
 ) -> DataFrame:
     """Run the five loads, resolve notices, build and test the matrix, and score every company.
 
     With ``strict``, a failed column test stops the run before scoring. A warehouse that never had a model gets
     ``first_model`` fitted on the landed training matrix; if there is still no model, scoring is skipped with a warning.
     """
-    warehouse = Warehouse(spark, output_dir)
-    DailyRun(Landing(spark, input_dir, optional=TEXT_SOURCES), warehouse, run_date, strict).run(first_model)
+    landing, warehouse = Landing(spark, input_dir, optional=TEXT_SOURCES), Warehouse(spark, output_dir)
+    DailyRun(landing, warehouse, run_date, strict, text_models).run(first_model)
     return run_report(warehouse, run_date)

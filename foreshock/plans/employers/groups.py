@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foreshock.functions.names import normal_name, sort_words
 from foreshock.operators.components import connected_components
-from foreshock.operators.joins import balanced_join
+from foreshock.operators.joins import Lookup
 from foreshock.operators.similarity import similar_within
 from foreshock.sources.landing import Landing
 from foreshock.workspace import materialize
@@ -22,12 +22,13 @@ def group_spellings(notices: DataFrame, cutoff: int = LINK_CUTOFF) -> DataFrame:
 
     links = similar_within(names.select("state_code", "text").distinct(), ["state_code"], cutoff)
     roots = connected_components(links, ["state_code"], "text", "target").withColumnRenamed("node", "text")
-    rooted = balanced_join(names, roots, ["state_code", "text"], "left").withColumn("root", F.coalesce("root", "text"))
+    linked = Lookup(roots, ["state_code", "text"]).join(names, "left")
+    rooted = linked.withColumn("root", F.coalesce("root", "text"))
     groups = rooted.groupBy("state_code", "root").agg(
         F.min("normal_name").alias("group_name"), F.count("*").alias("group_size")
     )
-    shared = materialize(groups.where(F.col("group_size") > 1))
-    return balanced_join(rooted, shared, ["state_code", "root"], "left").select(
+    shared = Lookup(materialize(groups.where(F.col("group_size") > 1)), ["state_code", "root"])
+    return shared.join(rooted, "left").select(
         "state_code",
         "normal_name",
         "notices",

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreshock.functions.names import normal_name, sort_words
-from foreshock.operators.joins import balanced_join
+from foreshock.operators.joins import Lookup
 from foreshock.operators.similarity import similar_to_targets
 from foreshock.sources.landing import Landing
 from foreshock.workspace import materialize
@@ -25,19 +25,20 @@ def resolve_employers(
     are looked up once, and a form that equals a tracked name is not searched for at all.
     """
     keyed = materialize(rows.withColumn("text", _comparable("company")))
-    forms = companies.groupBy(_comparable("company_name").alias("target"))
+    forms = companies.groupBy(_comparable("company_name").alias("text"))
     first = forms.agg(F.min("company_id").alias("company_id"), F.min_by("ticker", "company_id").alias("ticker"))
-    universe = materialize(first).where(F.col("target") != "")
+    universe = materialize(first).where(F.col("text") != "")
 
-    identical = universe.select(F.col("target").alias("text"), "ticker", F.lit(100.0).alias("similarity"))
-    others = keyed.select("text").where(F.col("text") != "").distinct().join(identical, "text", "left_anti")
-    candidates = similar_to_targets(others, universe.select("target"), cutoff, exhaustive).join(universe, "target")
+    identical = universe.select("text", "ticker", F.lit(100.0).alias("similarity"))
+    others = keyed.select("text").where(F.col("text") != "").distinct().join(universe, "text", "left_anti")
+    similar = materialize(similar_to_targets(others, universe.select("text"), cutoff, exhaustive))
+    candidates = Lookup(universe.withColumnRenamed("text", "target"), ["target"]).join(similar)
     closest = candidates.groupBy("text").agg(
         F.min_by("ticker", F.struct(-F.col("similarity"), "company_id")).alias("ticker"),
         F.max("similarity").alias("similarity"),
     )
     matches = materialize(identical.unionByName(closest))
-    return balanced_join(keyed, matches, ["text"], "left").select(*rows.columns, "ticker", "similarity")
+    return Lookup(matches, ["text"]).join(keyed, "left").select(*rows.columns, "ticker", "similarity")
 
 
 def _employer_names(landing: Landing) -> DataFrame:

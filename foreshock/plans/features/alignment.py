@@ -68,8 +68,8 @@ def fundamentals_lookahead_audit(spark: SparkSession, input_dir: str) -> DataFra
     newest_so_far = F.max("newest").over(Window.partitionBy("ticker").orderBy("usable_from"))
     known = arrivals.select("ticker", "usable_from", newest_so_far.alias("known_fiscal_date"))
 
-    days = trading_days(landing.table("price_bars"))
-    aligned = asof_join(days, ["ticker"], "trade_date", Timeline(reports, "fiscal_date"), Timeline(known, "usable_from"))
+    timelines = Timeline(reports, "fiscal_date"), Timeline(known, "usable_from")
+    aligned = asof_join(trading_days(landing.table("price_bars")), ["ticker"], "trade_date", *timelines)
     wait = F.datediff("known_from", "trade_date")
     return aligned.select(
         *DAY_KEY,

@@ -86,3 +86,8 @@ def exact_date_matrix_build(
 def point_in_time_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """The feature matrix with reports and labour statistics held back until they would have been published."""
     return feature_matrix(Sources.from_landing(Landing(spark, input_dir)), PUBLICATION_LAG_DAYS, MACRO_LAG_DAYS)
+
+
+def list_snapshots(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The versions in the feature store with their day, fingerprint and size."""
+    return Warehouse(spark, output_dir).features.catalog()

@@ -65,8 +65,9 @@ def stage_sentiment(sentiment: DataFrame) -> DataFrame:
 
 
 def stage_macro(macro: DataFrame) -> DataFrame:
-    """The months that have both economy-wide rates. The tech rate, which is published later, falls back to the total."""
-    complete = conform(macro, schemas.MACRO).dropna(subset=["month_end", "unemployment_rate_total", "layoff_rate_total"])
+    """The months that have both economy-wide rates. A missing tech rate falls back to the total."""
+    required = ["month_end", "unemployment_rate_total", "layoff_rate_total"]
+    complete = conform(macro, schemas.MACRO).dropna(subset=required)
     filled = complete.withColumn("layoff_rate_tech", F.coalesce("layoff_rate_tech", "layoff_rate_total"))
     return filled.select("month_end", *schemas.MACRO_FEATURES)
 

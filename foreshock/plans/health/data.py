@@ -39,7 +39,7 @@ def source_check(
     run_date: date,
     last_written: date | None = None,
 ) -> DataFrame:
-    """One row on a table's columns, size and dates. Its age is that of its newest row, unless ``last_written`` is given."""
+    """One row on a table's columns, size and dates. Its age counts from ``last_written``, or its newest row."""
     if rows is None:
         return small_frame(spark, [(name, 0, None, None, None, *FAIL)], _SOURCE_CHECK)
     day = (F.col(dated_by) if dated_by in rows.columns else F.lit(None)).try_cast("date")
@@ -82,7 +82,8 @@ def matrix_checks(matrix: DataFrame | None, companies: DataFrame) -> DataFrame:
 
     rows, positives, gaps = F.col("rows"), F.col("positives"), F.col("gaps")
     found, tracked = F.col("universe.found"), F.col("universe.tracked")
-    gap_pct, found_pct = share(100 * gaps, rows), share(100 * found, tracked)
+    positive_pct, gap_pct = share(100 * positives, rows), share(100 * gaps, rows)
+    found_pct = share(100 * found, tracked)
 
     def line(name: str, amount: Column, pct: Column, *rules: tuple[Column | bool, Verdict]) -> dict:
         return {"check_name": name, "amount": amount, "pct": pct, **first_that_applies(*rules)}
@@ -90,7 +91,7 @@ def matrix_checks(matrix: DataFrame | None, companies: DataFrame) -> DataFrame:
     return measured.select(
         as_rows(
             line("shape", rows, F.lit(None).cast("double"), (incomplete, WARN)),
-            line("positive_labels", positives, share(100 * positives, rows), (positives == 0, FAIL), (positives < 5, WARN)),
+            line("positive_labels", positives, positive_pct, (positives == 0, FAIL), (positives < 5, WARN)),
             line("market_null_rate", gaps, gap_pct, (gap_pct > 20, FAIL), (gap_pct > 5, WARN)),
             line(
                 "ticker_coverage",

@@ -51,7 +51,7 @@ def health_model_checks(
 ) -> DataFrame:
     """Score the training matrix with the saved model and check that the scores are in range and spread out.
 
-    A warehouse that never had a model gets ``first_model`` fitted and saved; that takes both classes, or there is no row.
+    A warehouse that never had a model gets ``first_model`` fitted and saved. Without both classes there is no row.
     """
     landing, models = Landing(spark, input_dir), Warehouse(spark, output_dir).models
     if first_model and models.newest_version() is None:

@@ -43,19 +43,24 @@ def roll_up(checks: DataFrame) -> DataFrame:
     return scored.withColumns({"grade": grade, "healthy": pct >= HEALTHY_FROM_PCT})
 
 
+def is_healthy(card: DataFrame) -> bool:
+    return card.where(F.col("stage") == TOTAL).first().healthy
+
+
 def scorecard(spark: SparkSession, stages: Mapping[str, Callable[[], DataFrame]], strict: bool) -> DataFrame:
     """Run the stages side by side, log every check, and roll them up. With ``strict``, an unhealthy total raises."""
 
     def run(stage: str) -> DataFrame:
-        return materialize(stages[stage]().select(F.lit(stage).alias("stage"), "check_name", "status", "points"))
+        named = stages[stage]().withColumnRenamed("table_name", "check_name")
+        return materialize(named.select(F.lit(stage).alias("stage"), "check_name", "status", "points"))
 
     checks = union_all(concurrently(spark, [partial(run, stage) for stage in stages]))
     for stage, name, status, points in checks.collect():
         level = logging.INFO if status == PASS.status else logging.WARNING
         log.log(level, "%s %s/%s: %d of %d points", status, stage, name, points, FULL_POINTS)
     card = roll_up(checks)
-    if strict and not (total := card.where(F.col("stage") == TOTAL).first()).healthy:
-        raise ValidationFailed(f"The health score of {total.pct:.0f}% is under {HEALTHY_FROM_PCT}%")
+    if strict and not is_healthy(card):
+        raise ValidationFailed(f"The health score is under {HEALTHY_FROM_PCT}%")
     return card
 
 
@@ -64,7 +69,7 @@ def health_scorecard(
 ) -> DataFrame:
     """Grade the landed sources, the training matrix and the prediction log."""
     stages = {
-        "sources": lambda: data.health_source_checks(spark, input_dir, run_date).withColumnRenamed("table_name", "check_name"),
+        "sources": partial(data.health_source_checks, spark, input_dir, run_date),
         "matrix": partial(data.health_matrix_checks, spark, input_dir),
         "predictions": partial(data.health_prediction_checks, spark, input_dir, run_date),
     }
@@ -89,7 +94,7 @@ def _stored_source_checks(warehouse: Warehouse, run_date: date) -> DataFrame:
         check(warehouse.macro, "month_end", data.LEAST_MACRO_ROWS),
         check(warehouse.labels, "event_date"),
     ]
-    return union_all(checks).withColumnRenamed("table_name", "check_name")
+    return union_all(checks)
 
 
 def warehouse_scorecard(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from foreshock import defaults
 from foreshock.operators.rolling import log_return, rolling_mean, rolling_volatility
+from foreshock.operators.temporal import by_entity
 from foreshock.schemas import MARKET
 from foreshock.sources.landing import Landing
 from foreshock.sources.prices import DAY_KEY, dated_bars, latest_closes
@@ -24,12 +25,12 @@ FIRST_LOAD_DAYS = 730
 
 
 def _with_return(closes: DataFrame) -> DataFrame:
-    return closes.withColumn("log_return", log_return("close_price", ["ticker"], "trade_date"))
+    return by_entity(closes, ["ticker"]).withColumn("log_return", log_return("close_price", ["ticker"], "trade_date"))
 
 
 def with_volatility(closes: DataFrame) -> DataFrame:
-    volatilities = {f"vol_{rows}d": rolling_volatility("log_return", ["ticker"], "trade_date", rows) for rows in WINDOWS}
-    return _with_return(closes).withColumns(volatilities).drop("log_return")
+    columns = {f"vol_{rows}d": rolling_volatility("log_return", ["ticker"], "trade_date", rows) for rows in WINDOWS}
+    return _with_return(closes).withColumns(columns).drop("log_return")
 
 
 def market_table(bars: DataFrame) -> DataFrame:
@@ -38,8 +39,8 @@ def market_table(bars: DataFrame) -> DataFrame:
 
 def backfill_market(table: Table, bars: DataFrame) -> None:
     """Rebuild the stored table from ``bars``, unless there are none."""
-    repeats = Observation()
-    market = with_volatility(latest_closes(dated_bars(bars))).observe(repeats, F.sum(F.col("bars") - 1).alias("dropped"))
+    repeats, dropped = Observation(), F.sum(F.col("bars") - 1).alias("dropped")
+    market = with_volatility(latest_closes(dated_bars(bars))).observe(repeats, dropped)
     table.replace_unless_empty(market.withColumns({"change": F.lit("kept"), "changed_on": F.lit(None).cast("date")}))
     log.info("Market backfill dropped %d bars with a repeated ticker and day", observed(repeats, "dropped"))
 

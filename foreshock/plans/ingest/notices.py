@@ -89,7 +89,7 @@ def upsert_notices(warehouse: Warehouse, batch: DataFrame) -> bool:
 def notices_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 2) -> DataFrame:
     """Apply all scraped notices, in successive batches, to the register keyed by company, state and day."""
     warehouse = Warehouse(spark, output_dir)
-    scraped = Landing(spark, input_dir).table("layoff_notices")
-    for in_batch in arrival_ranges(scraped, "notice_id", batches):
+    scraped = Landing(spark, input_dir).as_written("layoff_notices")
+    for in_batch in arrival_ranges(scraped, "notice_id", batches) if "notice_id" in scraped.columns else [F.lit(True)]:
         upsert_notices(warehouse, scraped.where(in_batch))
     return notice_register(warehouse).read()

@@ -11,7 +11,9 @@ from foreshock.plans.sentiment.daily import FIRST_RUN_GAP_DAYS, LONGEST_LOOKBACK
 from foreshock.sources.landing import Landing
 
 
-def _daily_watermarks(rows: DataFrame, source: str, moment: str, fallback_days: int, first: date, last: date) -> DataFrame:
+def _daily_watermarks(
+    rows: DataFrame, source: str, moment: str, fallback_days: int, first: date, last: date
+) -> DataFrame:
     """For each run date, the greatest day of ``moment`` among the rows fetched before that date."""
     first_seen = F.greatest(F.date_add(F.col("fetched_at").cast("date"), 1), F.lit(first))
     arrivals = rows.groupBy(first_seen.alias("run_date")).agg(F.max(moment).cast("date").alias("newest"))

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +43,8 @@ def check_drift(samples: DataFrame, run_log: RunLog, features: Sequence[str] = M
         if feature not in tested:
             log.warning("Skipping the drift test of %s: under %d values on a side", feature, drift.LEAST_SAMPLE)
     if tested:
-        measures = ("ks_stat", "p_value")
-        run_log.append(DRIFT_RUN, {f"{name}_{measure}": tested[name][measure] for name in tested for measure in measures})
+        entries = product(tested, ("ks_stat", "p_value"))
+        run_log.append(DRIFT_RUN, {f"{feature}_{measure}": tested[feature][measure] for feature, measure in entries})
     return results
 
 
@@ -75,8 +76,8 @@ def feature_drift_monthly(spark: SparkSession, input_dir: str, baseline_end: dat
 
 def feature_drift_approx(spark: SparkSession, input_dir: str, baseline_end: date = defaults.BASELINE_END) -> DataFrame:
     """Screen all features in a single pass: the rows from ``baseline_end`` on against those before it."""
-    is_old = F.col("trade_date") < baseline_end
-    samples = Landing(spark, input_dir).spread("feature_archive").withColumns({"in_baseline": is_old, "in_current": ~is_old})
+    matrix, is_old = Landing(spark, input_dir).spread("feature_archive"), F.col("trade_date") < baseline_end
+    samples = matrix.withColumns({"in_baseline": is_old, "in_current": ~is_old})
     return drift.sketched_ks_statistics(samples, FEATURES).where(drift.has_enough_values())
 
 

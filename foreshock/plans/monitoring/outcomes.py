@@ -1,5 +1,7 @@
 """What became of the predictions whose horizon has passed."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,21 +45,21 @@ def window_outcomes(due: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+MatchMode = Literal["exact", "window"]
 MATCH_MODES = {"exact": exact_outcomes, "window": window_outcomes}
 
 
-def landed_outcomes(spark: SparkSession, input_dir: str, match_mode: str) -> DataFrame:
-    landing = Landing(spark, input_dir)
+def landed_outcomes(landing: Landing, match_mode: MatchMode = "window") -> DataFrame:
     due = due_predictions(landing.table("prediction_log"))
     return MATCH_MODES[match_mode](due, landing.table("confirmed_layoffs"))
 
 
 def prediction_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each due prediction once per confirmed layoff on its target date, or once with label 0."""
-    outcomes = landed_outcomes(spark, input_dir, "exact")
+    outcomes = landed_outcomes(Landing(spark, input_dir), "exact")
     return repeat_rows(outcomes.select(*_PREDICTION, "label", "weight"), "weight")
 
 
 def prediction_outcomes_window(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each due prediction with the first confirmed layoff inside its horizon and the days of warning it gave."""
-    return landed_outcomes(spark, input_dir, "window").select(*_PREDICTION, "first_event_date", "lead_days", "label")
+    return landed_outcomes(Landing(spark, input_dir)).select(*_PREDICTION, "first_event_date", "lead_days", "label")

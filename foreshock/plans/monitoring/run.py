@@ -10,6 +10,7 @@ from foreshock import defaults
 from foreshock.operators.drift import two_samples
 from foreshock.plans.monitoring.drift import MONITORED_FEATURES, against_own_past, check_drift
 from foreshock.plans.monitoring.evaluation import DEPLOY_PRECISION, LIVE_MEASURES, evaluate
+from foreshock.plans.monitoring.outcomes import MatchMode
 from foreshock.schemas import BOOLEAN, DOUBLE, INT, STRING, schema_of
 from foreshock.sources.landing import Landing
 from foreshock.stores.feature_store import BASELINE, CURRENT
@@ -34,7 +35,7 @@ def promote(models: ModelStore, candidate: int | None, precision: float | None,
         log.warning("Skipping the promotion gate: no model version is registered")
         return False
     if (precision or 0.0) < least_precision:
-        log.warning("Version %d is not promoted: precision %.3f is under %.2f", candidate, precision or 0, least_precision)
+        log.warning("Not promoting version %d: precision %s is under %.2f", candidate, precision, least_precision)
         return False
     models.set_alias(CHAMPION, candidate)
     return True
@@ -47,7 +48,7 @@ def monitor(
     events: DataFrame | None,
     candidate: int | None,
     least_precision: float,
-    match_mode: str,
+    match_mode: MatchMode,
 ) -> DataFrame:
     """Run the three stages, skipping one whose input is None, and sum them up in one row. Drift never blocks."""
     tests, measures = [], None
@@ -62,7 +63,8 @@ def monitor(
     precision, recall, roc_auc = measures or (None, None, None)
     promoted = promote(warehouse.models, candidate, precision, least_precision)
     drifted = ",".join(sorted(test.feature for test in tests if test.drifted))
-    return small_frame(warehouse.spark, [(len(tests), drifted, precision, recall, roc_auc, candidate, promoted)], SUMMARY)
+    summary = (len(tests), drifted, precision, recall, roc_auc, candidate, promoted)
+    return small_frame(warehouse.spark, [summary], SUMMARY)
 
 
 def monitoring_run(
@@ -71,7 +73,7 @@ def monitoring_run(
     output_dir: str | None = None,
     baseline_end: date = defaults.BASELINE_END,
     least_precision: float = DEPLOY_PRECISION,
-    match_mode: str = "exact",
+    match_mode: MatchMode = "exact",
 ) -> DataFrame:
     """Monitor the landed matrix and prediction log, and decide on the newest version in the landed run metrics."""
     landing = Landing(spark, input_dir)
@@ -88,9 +90,9 @@ def monitoring_run(
 
 
 def warehouse_monitoring_run(
-    spark: SparkSession, output_dir: str, least_precision: float = DEPLOY_PRECISION, match_mode: str = "exact"
+    spark: SparkSession, output_dir: str, least_precision: float = DEPLOY_PRECISION, match_mode: MatchMode = "exact"
 ) -> DataFrame:
-    """Monitor what the daily run wrote: its current matrix against the baseline, and its predictions against its labels."""
+    """Monitor what the daily run wrote: its matrix against the baseline, its predictions against its labels."""
     warehouse = Warehouse(spark, output_dir)
     baseline, current = warehouse.features.read(BASELINE), warehouse.features.read(CURRENT)
     return monitor(

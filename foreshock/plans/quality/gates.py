@@ -13,7 +13,7 @@ from foreshock.functions.text import has_text
 from foreshock.schemas import CRITICAL_FEATURES, FEATURES, MATRIX, SCORES
 from foreshock.sources.guard import missing_columns
 from foreshock.sources.landing import Landing
-from foreshock.sources.predictions import has_ticker
+from foreshock.sources.predictions import PREDICTION_KEY, has_ticker
 from foreshock.sources.prices import DAY_KEY
 
 log = logging.getLogger(__name__)
@@ -86,7 +86,7 @@ def validate_predictions(predictions: DataFrame) -> None:
     if not rows:
         raise ValidationFailed("There are no predictions")
     if total:
-        shown = [name for name in ("prediction_id", "ticker", "prediction_date", "score") if name in predictions.columns]
+        shown = [name for name in ("prediction_id", *PREDICTION_KEY, "score") if name in predictions.columns]
         first = predictions.where(offends).select(*shown).orderBy(*shown).head(SUMMARY_OFFENDERS)
         raise ValidationFailed(f"{total} invalid predictions, beginning with {[row.asDict() for row in first]}")
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreshock.operators.dedup import repeated_keys
-from foreshock.operators.joins import balanced_join
+from foreshock.operators.joins import Lookup
 from foreshock.plans.quality.gates import ValidationFailed
 from foreshock.sources.landing import Landing
 from foreshock.sources.notices import event_date
@@ -45,7 +45,7 @@ def enforce_unique_key(
     keys, keyed = list(key_columns), rows.withColumns(key_columns)
     groups = keyed.dropna(subset=keys).groupBy(*keys).agg(F.max(row_id).alias("kept_id"), F.count("*").alias("copies"))
     contested = materialize(groups.where(F.col("copies") > 1).drop("copies"))
-    marked = balanced_join(keyed, contested, keys, "left")
+    marked = Lookup(contested, keys).join(keyed, "left")
     outdated = F.coalesce(F.col(row_id) < F.col("kept_id"), F.lit(False))
 
     cleaned = warehouse.save(f"cleaned_{name}", marked.where(~outdated).select(*rows.columns))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from foreshock.operators.dedup import overlay
 from foreshock.operators.rolling import rolling_mean
 from foreshock.operators.temporal import distinct_days, fill_days
-from foreshock.plans.sentiment.mentions import distressed, toned_mentions, with_run_date
-from foreshock.plans.sentiment.tone import news_scores
+from foreshock.operators.tone import Scorer
+from foreshock.plans.sentiment.mentions import MentionFinder, distressed, with_run_date
+from foreshock.plans.sentiment.tone import TextModels, choose_scorer, news_scores
 from foreshock.schemas import DATE, INT, SENTIMENT, schema_of
 from foreshock.sources.landing import Landing
 from foreshock.stores.history import last_day, months_since, replace_since
@@ -60,14 +61,16 @@ def run_days(landing: Landing, since: date | None = None) -> list[date]:
     return distinct_days(fetches, "fetched_at")
 
 
-def blended_scores(landing: Landing, days: Sequence[date], previous_run: date | None = None) -> DataFrame:
+def blended_scores(
+    landing: Landing, scorer: Scorer, days: Sequence[date], previous_run: date | None = None
+) -> DataFrame:
     """Every company's score on the given run days: news and feed tone, weighted by their volumes."""
-    since = days[0] if days else None
-    companies, lexicon = landing.table("companies"), landing.table("tone_lexicon")
+    since, companies = days[0] if days else None, landing.table("companies")
     calendar = small_frame(landing.spark, lookbacks(days, previous_run), schema_of(run_date=DATE, lookback=INT))
-    entries = with_run_date(_fetched_since(landing.table("feed_entries"), since)).join(F.broadcast(calendar), "run_date")
-    feeds = feed_scores(toned_mentions(distressed(entries, F.col("lookback")), "run_date", companies, lexicon))
-    news = news_scores(_fetched_since(landing.spread("news_responses"), since), lexicon)
+    entries = with_run_date(_fetched_since(landing.table("feed_entries"), since))
+    hits = distressed(entries.join(F.broadcast(calendar), "run_date"), F.col("lookback"))
+    feeds = feed_scores(MentionFinder(companies).toned_mentions(hits, "run_date", scorer))
+    news = news_scores(_fetched_since(landing.spread("news_responses"), since), scorer)
     articles, mentions = F.col("article_count"), F.col("mention_velocity")
     blend = (F.col("news_score") * articles + F.col("feed_score") * mentions) / (articles + mentions + _QUIET_VOLUME)
     return fill_days(companies.select("ticker"), days, "run_date", union_all([feeds, news])).select(
@@ -76,7 +79,7 @@ def blended_scores(landing: Landing, days: Sequence[date], previous_run: date |
 
 
 def sentiment_table(landing: Landing) -> DataFrame:
-    return with_mean(blended_scores(landing, run_days(landing)))
+    return with_mean(blended_scores(landing, choose_scorer(landing), run_days(landing)))
 
 
 def merge_sentiment(table: Table, scores: DataFrame, since: date) -> None:
@@ -88,7 +91,7 @@ def merge_sentiment(table: Table, scores: DataFrame, since: date) -> None:
     replace_since(table, with_mean(scores), since)
 
 
-def load_sentiment(table: Table, landing: Landing) -> None:
+def load_sentiment(table: Table, landing: Landing, text_models: TextModels = ()) -> None:
     """Score the days from the table's last one on; that day is done again, as it may have been incomplete."""
     since = last_day(table) if table.months() else None
     days = run_days(landing, since)
@@ -96,13 +99,15 @@ def load_sentiment(table: Table, landing: Landing) -> None:
         log.warning("Neither news nor feeds have anything to load; the sentiment table stays as it is")
         return
     previous_run = last_day(table, before=days[0]) if since else None
-    merge_sentiment(table, blended_scores(landing, days, previous_run), days[0])
+    merge_sentiment(table, blended_scores(landing, choose_scorer(landing, text_models), days, previous_run), days[0])
 
 
-def sentiment_daily_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def sentiment_daily_load(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, text_models: TextModels = ()
+) -> DataFrame:
     """Bring the sentiment table up to date from news pages and feed entries; either source may be missing."""
     table = Warehouse(spark, output_dir).sentiment
-    load_sentiment(table, Landing(spark, input_dir, optional=TEXT_SOURCES))
+    load_sentiment(table, Landing(spark, input_dir, optional=TEXT_SOURCES), text_models)
     return table.read()
 
 
@@ -110,5 +115,5 @@ def feed_daily_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every company's distress mentions and their mean tone on every day that the feeds were polled."""
     landing = Landing(spark, input_dir)
     entries, companies = with_run_date(landing.table("feed_entries")), landing.table("companies")
-    mentions = toned_mentions(distressed(entries), "run_date", companies, landing.table("tone_lexicon"))
+    mentions = MentionFinder(companies).toned_mentions(distressed(entries), "run_date", choose_scorer(landing))
     return fill_days(companies.select("ticker"), distinct_days(entries, "run_date"), "run_date", feed_scores(mentions))

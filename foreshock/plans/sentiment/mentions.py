@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreshock.functions.text import contained_phrases, contains_any, contains_any_word, join_text, split_at_space
-from foreshock.operators.joins import balanced_join
-from foreshock.operators.substrings import find_words
-from foreshock.operators.tone import lexicon_tone
+from foreshock.operators.joins import Lookup
+from foreshock.operators.substrings import WordFinder
+from foreshock.operators.tone import Scorer
 from foreshock.sources.landing import Landing
 from foreshock.workspace import materialize
 
@@ -54,26 +54,37 @@ def _stored_once(hits: DataFrame, day: str) -> DataFrame:
     return materialize(hits.select("entry_id", "ticker", day, "text").distinct())
 
 
-def _mentions(hits: DataFrame, companies: DataFrame, whole_words: bool = False) -> DataFrame:
-    on_wire = F.col("ticker").isNull()
-    own = balanced_join(hits.where(~on_wire).drop("text"), companies.select("ticker"), ["ticker"], "left_semi")
-    name = F.lower(F.coalesce("company_name", "ticker"))
-    name_words = companies.select("ticker", F.explode(F.array_distinct(split_at_space(name))).alias("word"))
-    named = find_words(hits.where(on_wire).drop("ticker"), name_words, whole_words)
-    return own.withColumn("via", F.lit("own_feed")).unionByName(named.withColumn("via", F.lit("wire")))
+class MentionFinder:
+    """Finds the companies that ``distressed`` entries mention.
 
+    An entry of a company's own feed mentions that company; one on a wire mentions all with a name word in its text.
+    """
 
-def company_mentions(entries: DataFrame, companies: DataFrame, whole_words: bool = False) -> DataFrame:
-    """One row per distress entry and company: the feed's own company, or on a wire all with a name word in the text."""
-    hits = _stored_once(distressed(with_run_date(entries), whole_words=whole_words), "run_date")
-    return _mentions(hits, companies, whole_words).select("entry_id", "ticker", "run_date", "via")
+    def __init__(self, companies: DataFrame, whole_words: bool = False):
+        words = F.array_distinct(split_at_space(F.lower(F.coalesce("company_name", "ticker"))))
+        self._names = WordFinder(companies.select("ticker", F.explode(words).alias("word")), whole_words)
+        self._tracked = Lookup(companies.select("ticker"), ["ticker"])
 
+    def mentions(self, hits: DataFrame, day: str) -> DataFrame:
+        """One row per entry_id and ticker, with the entry's ``day`` and ``via`` which kind of feed it came."""
+        return self._find(_stored_once(hits, day)).select("entry_id", "ticker", day, "via")
 
-def toned_mentions(hits: DataFrame, day: str, companies: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The mentions among ``distressed`` entries, as entry_id, ticker, the entry's ``day`` and its tone."""
-    hits = _stored_once(hits, day)
-    tones = lexicon_tone(hits.select("entry_id", "text"), lexicon).select("entry_id", "tone")
-    return _mentions(hits, companies).join(tones, "entry_id").select("entry_id", "ticker", day, "tone")
+    def toned_mentions(self, hits: DataFrame, day: str, scorer: Scorer) -> DataFrame:
+        """One row per entry_id and ticker, with the entry's ``day`` and ``tone``."""
+        stored = _stored_once(hits, day)
+        tones = scorer(stored.select("entry_id", "text"))
+        return self._find(stored).join(tones, "entry_id").select("entry_id", "ticker", day, "tone")
+
+    def _find(self, stored: DataFrame) -> DataFrame:
+        on_wire = F.isnull("ticker")
+        own = self._tracked.join(stored.where(~on_wire).drop("text"), "left_semi")
+        named = self._names.find(stored.where(on_wire).drop("ticker"))
+        return own.withColumn("via", F.lit("own_feed")).unionByName(named.withColumn("via", F.lit("wire")))
+
+
+def _landed_mentions(landing: Landing, whole_words: bool) -> DataFrame:
+    hits = distressed(with_run_date(landing.table("feed_entries")), whole_words=whole_words)
+    return MentionFinder(landing.table("companies"), whole_words).mentions(hits, "run_date")
 
 
 def distress_entries(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -85,11 +96,9 @@ def distress_entries(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def feed_mentions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which companies each distress entry mentions. Keywords and names also count inside other words."""
-    landing = Landing(spark, input_dir)
-    return company_mentions(landing.table("feed_entries"), landing.table("companies"))
+    return _landed_mentions(Landing(spark, input_dir), whole_words=False)
 
 
 def feed_mentions_whole_word(spark: SparkSession, input_dir: str) -> DataFrame:
     """The mentions that remain when 'rif' may not hit 'tariff', nor 'Inc' 'since'."""
-    landing = Landing(spark, input_dir)
-    return company_mentions(landing.table("feed_entries"), landing.table("companies"), whole_words=True)
+    return _landed_mentions(Landing(spark, input_dir), whole_words=True)

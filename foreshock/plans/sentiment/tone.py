@@ -1,25 +1,31 @@
 """The tone of single feed entries and news articles."""
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreshock.functions.numeric import share
-from foreshock.operators.tone import TextModel, first_model_that_loads, lexicon_tone, model_tone
+from foreshock.models.text import ModelLoader, first_that_loads
+from foreshock.operators.tone import LexiconScorer, ModelScorer, Scorer
 from foreshock.plans.sentiment.mentions import entry_text
 from foreshock.sources.landing import Landing
 from foreshock.sources.news import flatten_articles
 
-log = logging.getLogger(__name__)
+TextModels = Sequence[ModelLoader | str]
+
+
+def choose_scorer(landing: Landing, text_models: TextModels = ()) -> Scorer:
+    """The first of the given pretrained models that loads, or else the landed word list."""
+    loader = first_that_loads(landing.spark, text_models)
+    return ModelScorer(loader) if loader else LexiconScorer(landing.table("tone_lexicon"))
 
 
 def _entry_texts(landing: Landing) -> DataFrame:
     return landing.spread("feed_entries").select("entry_id", entry_text().alias("text"))
 
 
-def news_scores(responses: DataFrame, lexicon: DataFrame) -> DataFrame:
+def news_scores(responses: DataFrame, scorer: Scorer) -> DataFrame:
     """Per ticker and day of search, the number of articles found and their mean tone.
 
     A retry replaces the page it repeats, unless it is unusable. Pages are scored first and chosen afterwards, so that
@@ -28,7 +34,7 @@ def news_scores(responses: DataFrame, lexicon: DataFrame) -> DataFrame:
     page = ["ticker", "run_date", "page_no"]
     articles = flatten_articles(responses.dropna(subset=["ticker"]))
     usable_id = F.when(F.col("usable"), F.col("response_id")).alias("usable_id")
-    tones = lexicon_tone(articles.select(*page, usable_id, "article_no", F.col("article_text").alias("text")), lexicon)
+    tones = scorer(articles.select(*page, usable_id, "article_no", F.col("article_text").alias("text")))
     sums = {"articles": F.count("article_no"), "scored": F.count("tone"), "tone_sum": F.sum("tone")}
     answers = tones.groupBy(*page, "usable_id").agg(*[total.alias(name) for name, total in sums.items()])
     pages = answers.groupBy(*page).agg(*[F.max_by(name, "usable_id").alias(name) for name in sums])
@@ -41,21 +47,17 @@ def news_scores(responses: DataFrame, lexicon: DataFrame) -> DataFrame:
 def entry_tone(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every feed entry scored with the word list."""
     landing = Landing(spark, input_dir)
-    return lexicon_tone(_entry_texts(landing), landing.table("tone_lexicon"))
+    return choose_scorer(landing)(_entry_texts(landing))
 
 
-def text_model_tone(spark: SparkSession, input_dir: str, loaders: Sequence[Callable[[], TextModel]] = ()) -> DataFrame:
+def text_model_tone(spark: SparkSession, input_dir: str, text_models: TextModels = ()) -> DataFrame:
     """Every feed entry scored with the first of your pretrained models that loads, or else with the word list.
 
     ``scorer`` says which of the two it was.
     """
     landing = Landing(spark, input_dir)
-    if loader := first_model_that_loads(loaders):
-        scorer, tones = "model", model_tone(_entry_texts(landing), loader)
-    else:
-        log.info("No sentiment model is available; scoring with the word list")
-        scorer, tones = "lexicon", lexicon_tone(_entry_texts(landing), landing.table("tone_lexicon"))
-    return tones.select("entry_id", "tone", F.lit(scorer).alias("scorer"))
+    scorer = choose_scorer(landing, text_models)
+    return scorer(_entry_texts(landing)).select("entry_id", "tone", F.lit(scorer.name).alias("scorer"))
 
 
 def news_articles_flatten(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -67,4 +69,4 @@ def news_articles_flatten(spark: SparkSession, input_dir: str) -> DataFrame:
 def news_daily_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many articles the news search found for each company and day, and their mean tone."""
     landing = Landing(spark, input_dir)
-    return news_scores(landing.spread("news_responses"), landing.table("tone_lexicon"))
+    return news_scores(landing.spread("news_responses"), choose_scorer(landing))

@@ -1,17 +1,19 @@
 """The data behind the dashboard. Every panel shows current predictions: valid, and the last logged for their day."""
 
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foreshock.operators.ordering import number_rows
 from foreshock.plans.monitoring.evaluation import LIVE_MEASURES
+from foreshock.schemas import INT, SCORES, schema_of
 from foreshock.sources.landing import Landing
-from foreshock.sources.predictions import current_predictions, is_alert, newest_prediction_date
+from foreshock.sources.predictions import current_predictions, is_alert, newest_prediction_date, valid_predictions
 from foreshock.stores.run_log import EVALUATION_RUN
 from foreshock.stores.warehouse import Warehouse
-from foreshock.workspace import concurrently, materialize
+from foreshock.workspace import concurrently, materialize, small_frame
 
 NEWEST_ROWS = 2000
 TOP_COMPANIES = 20
@@ -19,12 +21,27 @@ HISTOGRAM_BINS = 50
 HISTORY_RUNS = 90
 FILTER_STEP_PCT = 5
 
+_BITMAP_BITS = 2**15
+
 
 def _first(rows: DataFrame, count: int, *order: Column) -> DataFrame:
     """The first ``count`` rows with their ``position``. Only those reach the window: each task keeps its own best."""
     return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
+def newest(logged: DataFrame, count: int = NEWEST_ROWS) -> DataFrame:
+    """The first ``count`` predictions by day, newest first, and then by ticker.
+
+    A bitmap of ticker hashes never counts too many, so it shows safely how few days have to be deduplicated.
+    """
+    fewest_tickers = F.bitmap_count(F.bitmap_construct_agg(F.pmod(F.xxhash64("ticker"), F.lit(_BITMAP_BITS))))
+    days = sorted(valid_predictions(logged).groupBy("prediction_date").agg(fewest_tickers).collect(), reverse=True)
+    totals = accumulate(tickers for _, tickers in days)
+    oldest = next((day for (day, _), total in zip(days, totals, strict=True) if total >= count), None)
+    recent = logged.where(F.col("prediction_date") >= oldest) if oldest else logged
+    return _first(current_predictions(recent).select(*SCORES.names), count, F.desc("prediction_date"), F.asc("ticker"))
+
+
 def alert_list(predictions: DataFrame) -> DataFrame:
     alerts = predictions.where(is_alert()).select(
         "ticker",
@@ -38,7 +55,8 @@ def alert_list(predictions: DataFrame) -> DataFrame:
 
 def histogram(predictions: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     bin_of_score = F.least(F.floor(F.col("score") * bins) + 1, F.lit(bins)).cast("int").alias("bin")
-    counts = predictions.groupBy(bin_of_score).agg(F.count("*").alias("predictions"), F.count_if(is_alert()).alias("alerts"))
+    binned = predictions.groupBy(bin_of_score)
+    counts = binned.agg(F.count("*").alias("predictions"), F.count_if(is_alert()).alias("alerts"))
     number = F.col("id")
     edges = predictions.sparkSession.range(1, bins + 1, numPartitions=1).select(
         number.cast("int").alias("bin"), ((number - 1) / bins).alias("lower_edge"), (number / bins).alias("upper_edge")
@@ -78,7 +96,7 @@ def headline_figures(predictions: DataFrame) -> DataFrame:
     days = under_each_setting(per_day).groupBy("min_score_pct", "prediction_date").agg(day.alias("day"))
     latest = days.groupBy("min_score_pct").agg(F.max("day").alias("day")).select("min_score_pct", "day.*")
 
-    every = predictions.sparkSession.range(0, 101, FILTER_STEP_PCT, 1).select(F.col("id").cast("int").alias("min_score_pct"))
+    every = small_frame(predictions.sparkSession, [(pct,) for pct in settings], schema_of(min_score_pct=INT))
     figures = every.join(companies, "min_score_pct", "left").join(latest, "min_score_pct", "left")
     return figures.fillna(0, ["companies_tracked", "high_risk_latest"])
 
@@ -102,8 +120,7 @@ def _logged(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def latest_predictions(spark: SparkSession, input_dir: str, count: int = NEWEST_ROWS) -> DataFrame:
     """The newest predictions, by day and then by ticker."""
-    predictions = current_predictions(_logged(spark, input_dir)).drop("prediction_id", "created_at")
-    return _first(predictions, count, F.desc("prediction_date"), F.asc("ticker"))
+    return newest(_logged(spark, input_dir), count)
 
 
 def risk_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -133,18 +150,30 @@ def metric_history(spark: SparkSession, input_dir: str, include_demo: bool = Fal
     return evaluation_history(Landing(spark, input_dir).table("run_metrics"), include_demo=include_demo)
 
 
-def dashboard_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the dashboard's serving tables, all from one state of the log, and return its headline figures."""
-    landing, warehouse = Landing(spark, input_dir, optional=["companies"]), Warehouse(spark, output_dir)
-    predictions = materialize(current_predictions(landing.table("prediction_log")))
+def refresh_panels(warehouse: Warehouse, predictions: DataFrame, companies: DataFrame) -> DataFrame:
+    """Write the serving tables ``dashboard/<panel>`` from one fixed state of the log; returns the headline figures."""
     panels = {
         "figures": headline_figures,
         "alerts": alert_list,
         "histogram": histogram,
-        "top_companies": lambda rows: riskiest(rows, landing.table("companies")),
+        "top_companies": partial(riskiest, companies=companies),
     }
 
     def refresh(panel: str) -> DataFrame:
         return warehouse.save(f"dashboard/{panel}", panels[panel](predictions))
 
-    return concurrently(spark, [partial(refresh, panel) for panel in panels])[0]
+    return concurrently(warehouse.spark, [partial(refresh, panel) for panel in panels])[0]
+
+
+def dashboard_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the dashboard's serving tables from the landed prediction log, and return its headline figures."""
+    landing = Landing(spark, input_dir, optional=["companies"])
+    predictions = materialize(current_predictions(landing.table("prediction_log")))
+    return refresh_panels(Warehouse(spark, output_dir), predictions, landing.table("companies"))
+
+
+def warehouse_dashboard_refresh(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Write the dashboard's serving tables from what the daily and monitoring runs logged in the warehouse."""
+    warehouse = Warehouse(spark, output_dir)
+    warehouse.save("dashboard/metric_history", evaluation_history(warehouse.run_log.read()))
+    return refresh_panels(warehouse, warehouse.predictions.read(), Landing(spark, input_dir).table("companies"))

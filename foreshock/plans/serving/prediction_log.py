@@ -46,7 +46,9 @@ def log_scores(table: Table, scores: DataFrame) -> None:
     table.merge(stamped.select(*PREDICTIONS.names), _overwrite_scores)
 
 
-def predictions_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 2) -> DataFrame:
+def predictions_upsert(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 2
+) -> DataFrame:
     """Apply the landed prediction log, in successive batches, to the stored one."""
     warehouse, logged = Warehouse(spark, output_dir), Landing(spark, input_dir).table("prediction_log")
     for in_batch in arrival_ranges(logged, "prediction_id", batches):

@@ -27,12 +27,13 @@ SCORE_DECIMALS = 6
 UNLABELLED = StructType([field for field in MATRIX if field.name != "label"])
 
 
-def train_first_model(models: ModelStore, archive: DataFrame | None, ensemble: Ensemble | None) -> None:
-    """Give a store that never had a model its first one, if there is an ensemble to fit and a matrix to fit it on."""
-    if ensemble and archive is not None and models.newest_version() is None:
-        training = TrainingSet(archive)
-        if training.size:
-            models.register(ensemble.name, training.fit(ensemble))
+def train_first_model(models: ModelStore, landing: Landing, ensemble: Ensemble | None) -> None:
+    """Give a store that never had a model its first, if there is an ensemble and a landed matrix to fit it on."""
+    if ensemble is None or models.newest_version() is not None:
+        return
+    archive = landing.if_usable("feature_archive")
+    if archive is not None and (training := TrainingSet(archive)).size:
+        models.register(ensemble.name, training.fit(ensemble))
 
 
 def score_newest(matrix: DataFrame, serving: ServingModel, run_date: date) -> DataFrame:
@@ -72,16 +73,14 @@ def batch_scoring_run(
     A new warehouse is set up first: it gets a copy of the landed log, and ``first_model`` fitted on the landed matrix.
     """
     landing, warehouse = Landing(spark, input_dir, optional=["prediction_log"]), Warehouse(spark, output_dir)
-    matrix = conform(spark.read.parquet(matrix_dir) if matrix_dir else landing.as_written("feature_archive"), UNLABELLED)
+    matrix = conform(spark.read.parquet(matrix_dir or landing.location("feature_archive").path), UNLABELLED)
     logged = landing.table("prediction_log")
 
     def copy_log() -> None:
         if not warehouse.predictions.exists():
             warehouse.predictions.replace(keep_last(logged, PREDICTION_KEY, "prediction_id"))
 
-    concurrently(
-        spark, [copy_log, lambda: train_first_model(warehouse.models, landing.if_usable("feature_archive"), first_model)]
-    )
+    concurrently(spark, [copy_log, lambda: train_first_model(warehouse.models, landing, first_model)])
     scores = score_and_log(warehouse, matrix, run_date)
     scores = empty_frame(spark, SCORES) if scores is None else scores
     earlier = logged.where(F.col("prediction_date") == run_date).select("ticker", F.lit(True).alias("replaced"))

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreshock.functions.columns import let
-from foreshock.functions.parsing import json_fields, only_if_matches, parse_decimal, parse_json
+from foreshock.functions.parsing import json_records, only_if_matches, parse_decimal, parse_json
 
 GOOD_STATUS = "REQUEST_SUCCEEDED"
 _BODY = "struct<status: string, Results: struct<series: array<string>>>"
-_SERIES = "struct<seriesID: string, data: array<string>>"
 
 
 def answered_series(responses: DataFrame) -> DataFrame:
@@ -24,21 +23,14 @@ def answered_series(responses: DataFrame) -> DataFrame:
 
 def monthly_observations(answers: DataFrame) -> DataFrame:
     """One row per reported value of a month. Annual averages, quarters and placeholders are left out."""
-    series = answers.select("response_id", F.posexplode_outer("series").alias("series_no", "text"))
-    points = series.withColumn("series", parse_json(F.col("text"), _SERIES)).select(
-        "response_id",
-        "series_no",
-        F.col("series.seriesID").alias("series_id"),
-        F.posexplode_outer("series.data").alias("point_no", "text"),
+    text, point = F.col("text"), F.col("point")
+    points = answers.select("response_id", F.posexplode_outer("series").alias("series_no", "text")).select(
+        "response_id", "series_no", F.get_json_object(text, "$.seriesID").alias("series_id"), "text"
     )
-
-    def observation(point):
-        year = only_if_matches(point["year"], "(?!0000)[0-9]{4}").cast("int")
-        month = F.replace(only_if_matches(point["period"], "M(0[1-9]|1[0-2])"), F.lit("M")).cast("int")
-        month_end = F.last_day(F.make_date(year, month, F.lit(1)))
-        return F.struct(month_end.alias("month_end"), parse_decimal(point["value"]).alias("value"))
-
-    typed = F.inline(F.array(let(json_fields(F.col("text"), "year", "period", "value"), observation)))
-    return points.select("response_id", "series_no", "point_no", "series_id", typed).dropna(
-        subset=["month_end", "value"]
+    records = F.posexplode(json_records(text, ["year", "period", "value"], "data")).alias("point_no", "point")
+    year = only_if_matches(point["year"], "(?!0000)[0-9]{4}").cast("int")
+    month = F.replace(only_if_matches(point["period"], "M(0[1-9]|1[0-2])"), F.lit("M")).cast("int")
+    typed = points.select("response_id", "series_no", "series_id", records).withColumns(
+        {"month_end": F.last_day(F.make_date(year, month, F.lit(1))), "value": parse_decimal(point["value"])}
     )
+    return typed.drop("point").dropna(subset=["month_end", "value"])

@@ -36,7 +36,7 @@ class Landing:
         return rows if usable else None
 
     def as_written(self, name: str) -> DataFrame:
-        """The table with whatever columns it has, for the jobs that check them: a declared schema would invent nulls."""
+        """The table with whatever columns it has, for jobs that check them: a declared schema invents nulls."""
         return lower_case_columns(self.spark.read.parquet(self.location(name).path))
 
     def as_found(self, name: str) -> DataFrame | None:

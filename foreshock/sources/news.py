@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foreshock.functions.parsing import json_elements, json_fields, parse_utc_time
+from foreshock.functions.parsing import json_records, parse_utc_time
 from foreshock.functions.text import join_text, strip
 
 
@@ -13,17 +13,13 @@ def flatten_articles(responses: DataFrame) -> DataFrame:
     A response without articles leaves one row whose ``article_no`` is null; ``usable`` tells an empty page from a
     refusal or a broken body.
     """
-    heading = ["response_id", "ticker", "page_no", "run_date"]
-    pages = responses.withColumns(
-        {"run_date": F.col("fetched_at").cast("date"), "articles": json_elements(F.col("body"), "articles")}
+    heading, article = ["response_id", "ticker", "page_no", "run_date", "usable"], F.col("article")
+    articles = json_records(F.col("body"), ["title", "description", "publishedAt"], "articles")
+    pages = responses.withColumn("articles", articles).withColumns(
+        {"run_date": F.col("fetched_at").cast("date"), "usable": F.col("articles").isNotNull()}
     )
-    texts = pages.withColumn("usable", F.col("articles").isNotNull()).select(
-        *heading, "usable", F.posexplode_outer("articles").alias("index", "text")
-    )
-    article = F.col("article")
-    return texts.withColumn("article", json_fields(F.col("text"), "title", "description", "publishedAt")).select(
+    return pages.select(*heading, F.posexplode_outer("articles").alias("index", "article")).select(
         *heading,
-        "usable",
         (F.col("index") + 1).alias("article_no"),
         strip(join_text(article["title"], article["description"])).alias("article_text"),
         parse_utc_time(article["publishedAt"]).alias("published_at"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreshock.functions.parsing import json_elements, json_fields, parse_decimal, parse_iso_date, parse_json
+from foreshock.functions.parsing import json_array, json_records, parse_decimal, parse_iso_date, parse_json
 
 BALANCE_SHEET = "balance_sheet"
 INCOME_STATEMENT = "income_statement"
@@ -31,9 +31,9 @@ def _is_ratios() -> Column:
     return F.col("report_kind") == RATIOS
 
 
-def _report_texts() -> Column:
-    body = F.col("body")
-    return F.when(_is_ratios(), json_elements(body)).otherwise(json_elements(body, "quarterlyReports"))
+def _reports() -> Column:
+    body, fields = F.col("body"), ["fiscalDateEnding", "date", *STATEMENT_FIELDS.values(), *RATIO_FIELDS.values()]
+    return F.when(_is_ratios(), json_records(body, fields)).otherwise(json_records(body, fields, "quarterlyReports"))
 
 
 def flatten_reports(responses: DataFrame) -> DataFrame:
@@ -41,25 +41,21 @@ def flatten_reports(responses: DataFrame) -> DataFrame:
 
     A response without reports leaves one row whose ``report_no`` is null, so that it can be counted in the same pass.
     """
-    heading = ["response_id", "ticker", "report_kind", "fetched_at"]
-    amounts = STATEMENT_FIELDS | RATIO_FIELDS
-    texts = responses.select(*heading, F.posexplode_outer(_report_texts()).alias("index", "text"))
-    parsed = texts.withColumn("report", json_fields(F.col("text"), "fiscalDateEnding", "date", *amounts.values()))
-    report = F.col("report")
+    heading, report = ["response_id", "ticker", "report_kind", "fetched_at"], F.col("report")
     date_text = F.when(_is_ratios(), report["date"]).otherwise(report["fiscalDateEnding"])
-    typed = F.struct(
-        parse_iso_date(date_text).alias("fiscal_date"), *[report[field].alias(name) for name, field in amounts.items()]
+    return responses.select(*heading, F.posexplode_outer(_reports()).alias("index", "report")).select(
+        *heading,
+        (F.col("index") + 1).alias("report_no"),
+        parse_iso_date(date_text).alias("fiscal_date"),
+        *[parse_decimal(report[field]).alias(name) for name, field in (STATEMENT_FIELDS | RATIO_FIELDS).items()],
     )
-    # Filters cannot pass a generator, so none of them makes Spark parse a report a second time.
-    fields = parsed.select(*heading, (F.col("index") + 1).alias("report_no"), F.inline(F.array(typed)))
-    return fields.withColumns({name: parse_decimal(F.col(name)) for name in amounts})
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """Per response, how many ``reports`` it holds and whether it is 'loaded', 'empty' or 'unreadable'."""
     body = F.col("body")
-    counted = responses.withColumn("reports", F.coalesce(F.array_size(_report_texts()), F.lit(0)))
-    readable = parse_json(body, "struct<symbol: string>").isNotNull() | json_elements(body).isNotNull()
+    counted = responses.withColumn("reports", F.coalesce(F.array_size(_reports()), F.lit(0)))
+    readable = parse_json(body, "struct<symbol: string>").isNotNull() | json_array(body, "string").isNotNull()
     outcome = F.when(F.col("reports") > 0, "loaded").when(readable, "empty").otherwise("unreadable")
     return counted.select("response_id", "ticker", "report_kind", "fetched_at", "reports", outcome.alias("outcome"))
 

@@ -5,6 +5,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -92,8 +93,17 @@ class Journal:
         return self.folder.last_child("[0-9]*.json")
 
     def read(self) -> dict:
+        """The current state, which is empty at first. Raises ``ValueError`` if its file is damaged."""
         newest = self._newest()
-        return json.loads(newest.read_text()) if newest else {}
+        try:
+            state = json.loads(newest.read_text()) if newest else {}
+        except Py4JJavaError as error:
+            if "ChecksumException" not in str(error):
+                raise
+            raise ValueError(f"{newest.path} fails its checksum") from error
+        if not isinstance(state, dict):
+            raise ValueError(f"{newest.path} does not hold a JSON object")
+        return state
 
     def written_at(self) -> datetime | None:
         newest = self._newest()

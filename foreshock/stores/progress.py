@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreshock.operators.joins import balanced_join
+from foreshock.operators.joins import Lookup
 from foreshock.schemas import STRING, schema_of
 from foreshock.stores.files import Journal, Location
 from foreshock.stores.table import Table
@@ -44,7 +44,7 @@ class Progress:
         if finished is None:
             return rows.withColumn("finished", F.lit(False))
         flags = finished.select(F.col("item").alias(item), F.lit(True).alias("finished"))
-        return balanced_join(rows, flags, [item], "left").fillna({"finished": False})
+        return Lookup(flags, [item]).join(rows, "left").fillna({"finished": False})
 
     def pending(self, rows: DataFrame, item: str, run_date: date) -> DataFrame:
         """The rows whose ``item`` is still to do."""

@@ -4,6 +4,8 @@ Every sighting, kept or not, silences its headline for three more days. Spark's
 sighting only, so the last sightings are kept in a table, which never holds more than three days of headlines.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -64,7 +66,7 @@ def apply_entries(warehouse: Warehouse, entries: DataFrame, batch_id: int) -> No
 
 def headlines_writer(entries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each headline's first entry, with its summary, to the table of unique headlines."""
-    return into_table(entries, unique_headlines(warehouse), lambda batch, batch_id: apply_entries(warehouse, batch, batch_id))
+    return into_table(entries, unique_headlines(warehouse), partial(apply_entries, warehouse))
 
 
 def stream_feed_dedup(

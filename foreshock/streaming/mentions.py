@@ -3,6 +3,8 @@
 An entry can come again, and for any past day, so there is no watermark behind which state could be dropped. Instead of
 growing a state store for ever, mentions go to a ledger partitioned by month, and the days that a batch touches are
 counted again from it. That makes every batch safe to repeat and the result independent of arrival order.
+
+The universe and the word list are those of the moment at which a stream starts.
 """
 
 import logging
@@ -15,7 +17,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from foreshock.operators.temporal import distinct_days, fill_days
 from foreshock.plans.quality.coverage import HOURLY_STALE_AFTER_HOURS
 from foreshock.plans.sentiment.daily import feed_scores, merge_sentiment
-from foreshock.plans.sentiment.mentions import distressed, toned_mentions, with_run_date
+from foreshock.plans.sentiment.mentions import MentionFinder, distressed, with_run_date
+from foreshock.plans.sentiment.tone import TextModels, choose_scorer
 from foreshock.schemas import DATE, DOUBLE, INT, LONG, STRING, schema_of
 from foreshock.sources.landing import Landing
 from foreshock.stores.table import Table, month_of
@@ -48,17 +51,19 @@ def warn_if_stale(table: Table, now: datetime | None = None) -> bool:
     return stale
 
 
-def sentiment_writer(entries: DataFrame, landing: Landing, warehouse: Warehouse) -> DataStreamWriter:
+def sentiment_writer(
+    entries: DataFrame, landing: Landing, warehouse: Warehouse, text_models: TextModels = ()
+) -> DataStreamWriter:
     """Keep the sentiment table, with its means, up to date by the day of each poll."""
-    ledger = _ledger(warehouse, "run_date")
+    ledger, companies = _ledger(warehouse, "run_date"), landing.table("companies")
+    finder, scorer = MentionFinder(companies), choose_scorer(landing, text_models)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         warn_if_stale(warehouse.sentiment)
         days = distinct_days(batch, "fetched_at")
         if not days:
             return
-        companies, hits = landing.table("companies"), distressed(with_run_date(batch), HOURLY_LOOKBACK_DAYS)
-        ledger.append(toned_mentions(hits, "run_date", companies, landing.table("tone_lexicon")))
+        ledger.append(finder.toned_mentions(distressed(with_run_date(batch), HOURLY_LOOKBACK_DAYS), "run_date", scorer))
         mentions = ledger.read(map(month_of, days)).where(F.col("run_date").between(days[0], days[-1])).distinct()
         scores = fill_days(companies.select("ticker"), days, "run_date", feed_scores(mentions)).select(
             "ticker", "run_date", F.col("feed_score").alias("sentiment_score"), F.col("mention_velocity").cast("double")
@@ -71,11 +76,11 @@ def sentiment_writer(entries: DataFrame, landing: Landing, warehouse: Warehouse)
 def daily_mentions_writer(entries: DataFrame, landing: Landing, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each company's distress count and tone by day of publication, accepting entries up to three days late."""
     table, ledger = daily_mentions(warehouse), _ledger(warehouse, "event_day")
+    finder, scorer = MentionFinder(landing.table("companies")), choose_scorer(landing)
     dated = entries.withColumn("event_day", F.coalesce("published_at", "fetched_at").cast("date"))
 
     def apply_batch(hits: DataFrame, _: int) -> None:
-        mentions = toned_mentions(hits, "event_day", landing.table("companies"), landing.table("tone_lexicon"))
-        if months := ledger.append(mentions):
+        if months := ledger.append(finder.toned_mentions(hits, "event_day", scorer)):
             days = ledger.read(months).distinct().groupBy("ticker", "event_day")
             table.replace_months(
                 days.agg(
@@ -85,16 +90,21 @@ def daily_mentions_writer(entries: DataFrame, landing: Landing, warehouse: Wareh
                 )
             )
 
-    return into_table(distressed(dated, LATENESS_DAYS).select("entry_id", "ticker", "event_day", "text"), table, apply_batch)
+    in_time = distressed(dated, LATENESS_DAYS).select("entry_id", "ticker", "event_day", "text")
+    return into_table(in_time, table, apply_batch)
 
 
 def sentiment_hourly_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    text_models: TextModels = (),
 ) -> DataFrame:
     """Stream the landed feed entries into the sentiment table, and return the table."""
     landing, warehouse = Landing(spark, input_dir), Warehouse(spark, output_dir)
     replay = Replay(landing, "feed_entries", "fetched_at", warehouse.sentiment.folder / "replay", deliveries)
-    replay.run(lambda entries: sentiment_writer(entries, landing, warehouse))
+    replay.run(lambda entries: sentiment_writer(entries, landing, warehouse, text_models))
     warn_if_stale(warehouse.sentiment)
     return warehouse.sentiment.read()
 

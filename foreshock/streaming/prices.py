@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,15 +60,25 @@ def apply_bars(table: Table, bars: DataFrame, batch_id: int) -> None:
     too_late = judged.where(~in_time).count()
     log.info("Batch %d: %d bars came too late", batch_id, too_late)
     accepted = judged.where(in_time).withColumn("versions", F.lit(1).cast("long")).select(*CURRENT_CLOSES.names)
-    table.merge(accepted, _add_versions, {"batch": batch_id, "newest": newest, "too_late": notes["too_late"] + too_late})
+    position = {"batch": batch_id, "newest": newest, "too_late": notes["too_late"] + too_late}
+    table.merge(accepted, _add_versions, position)
+
+
+def _each_bar_once(dated: DataFrame) -> DataFrame:
+    """Drop the copies of a bar. They share its fetch time, so a day of state is enough.
+
+    Unlike ``dropDuplicates``, an aggregation collapses copies before the shuffle. In a stream the current time is that
+    of the batch, so a bar is new exactly when it was first and last seen at the same time.
+    """
+    timed = dated.withColumns({"event_time": F.col("fetched_at").cast("timestamp"), "seen": F.current_timestamp()})
+    bars = timed.withWatermark("event_time", "1 day").groupBy("event_time", *dated.columns)
+    return bars.agg((F.min("seen") == F.max("seen")).alias("is_new")).where("is_new").select(*dated.columns)
 
 
 def closes_writer(bars: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the current closes. Copies of a bar share its fetch time, so a day of state is enough to drop them."""
+    """Keep the table of current closes."""
     table = current_closes(warehouse)
-    timed = dated_bars(bars).withColumn("event_time", F.col("fetched_at").cast("timestamp"))
-    once = timed.withWatermark("event_time", "1 day").dropDuplicatesWithinWatermark(["bar_id"])
-    return into_table(once, table, lambda batch, batch_id: apply_bars(table, batch, batch_id))
+    return into_table(_each_bar_once(dated_bars(bars)), table, partial(apply_bars, table)).outputMode("update")
 
 
 def stream_price_corrections(

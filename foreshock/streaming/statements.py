@@ -1,12 +1,12 @@
 """A ledger of vendor responses that a stop and restart neither loses nor repeats."""
 
 import logging
-import threading
 from itertools import count
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from foreshock.schemas import INT, LONG, STRING, TIME, schema_of
 from foreshock.sources.landing import Landing
@@ -30,40 +30,45 @@ def statement_ledger(warehouse: Warehouse) -> Table:
     return warehouse.table("statement_ledger", LEDGER, "fetched_at")
 
 
-def land_statements(responses: DataFrame, ledger: Table, batch_limit: int | None = None) -> None:
-    """One attempt: append batches from the saved position until the input is used up or ``batch_limit`` is reached.
+def ledger_writer(responses: DataFrame, warehouse: Warehouse, batch_limit: int | None = None) -> DataStreamWriter:
+    """One attempt at appending responses to the ledger, of at most ``batch_limit`` batches.
 
     Each batch is committed with its id, so one that Spark hands over again is not appended twice.
     """
-    attempt, taken, stopped = ledger.notes().get("attempt", 0) + 1, count(), threading.Event()
+    ledger, taken = statement_ledger(warehouse), count()
+    attempt = ledger.notes().get("attempt", 0) + 1
 
-    def append(batch: DataFrame, batch_id: int) -> None:
+    def append(outcomes: DataFrame, batch_id: int) -> None:
         if batch_id <= ledger.notes().get("batch", -1):
             return
         if next(taken) == batch_limit:
-            stopped.set()
             raise BatchLimitReached
-        rows = response_outcomes(batch).withColumn("attempt", F.lit(attempt))
-        ledger.append(rows, {"batch": batch_id, "attempt": attempt})
+        ledger.append(outcomes, {"batch": batch_id, "attempt": attempt})
 
+    return into_table(response_outcomes(responses).withColumn("attempt", F.lit(attempt)), ledger, append)
+
+
+def land_statements(responses: DataFrame, warehouse: Warehouse, batch_limit: int | None = None) -> None:
+    """Carry on from the saved position until the input is used up or ``batch_limit`` is reached."""
     try:
-        drain(into_table(responses, ledger, append))
-    except StreamingQueryException:
-        if not stopped.is_set():
+        drain(ledger_writer(responses, warehouse, batch_limit))
+    except StreamingQueryException as stop:
+        if BatchLimitReached.__name__ not in str(stop):
             raise
-        log.info("Attempt %d stopped after %d batches with input left", attempt, batch_limit)
+        log.info("Stopped after %d batches with input left", batch_limit)
 
 
 def stream_statements_resume(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream the landed vendor responses into the ledger: one batch, a stop, and then the rest from the checkpoint."""
-    ledger = statement_ledger(Warehouse(spark, output_dir))
-    replay = Replay(Landing(spark, input_dir), "statement_responses", "response_id", ledger.folder / "replay", deliveries)
+    landing, warehouse = Landing(spark, input_dir), Warehouse(spark, output_dir)
+    ledger = statement_ledger(warehouse)
+    replay = Replay(landing, "statement_responses", "response_id", ledger.folder / "replay", deliveries)
     for delivery in replay.deliveries():
         replay.deliver(delivery)
     if files := len(replay.inbox.children("*/*.parquet")):
         responses = read_inbox(replay.inbox, replay.name, files_per_batch=max(files // max(deliveries, 2), 1))
-        land_statements(responses, ledger, batch_limit=1)
-        land_statements(responses, ledger)
+        land_statements(responses, warehouse, batch_limit=1)
+        land_statements(responses, warehouse)
     return ledger.read().drop("fetched_at")

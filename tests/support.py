@@ -1,6 +1,7 @@
 """Comparing results, and building small inputs."""
 
 from collections.abc import Iterable, Mapping
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from foreshock.models.ensembles import RANDOM_FOREST, Ensemble
 from foreshock.schemas import LANDED
 
 
@@ -60,9 +62,25 @@ def landed_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(LANDED[name]))
 
 
-def land(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Write a landing folder with the given rows, and with no rows in every other table."""
+def land(folder: Path, **tables: Iterable[Mapping] | None) -> str:
+    """Write a landing folder. A table that is not named has no rows, and one given as None is missing."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in LANDED:
-        pq.write_table(landed_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        if (rows := tables.get(name, [])) is not None:
+            pq.write_table(landed_table(name, rows), folder / f"{name}.parquet")
     return str(folder)
+
+
+def day(number: int) -> date:
+    """Days counted from 1 January 2025, which is day 0."""
+    return date(2025, 1, 1) + timedelta(days=number)
+
+
+def moment(days: float) -> datetime:
+    return datetime(2025, 1, 1) + timedelta(days=days)
+
+
+def small(ensemble: Ensemble) -> Ensemble:
+    """The same kind of model with few trees, for tests of what happens around the fit."""
+    fewer = {"numTrees": 12} if ensemble is RANDOM_FOREST else {"maxIter": 3}
+    return ensemble.with_parameters(maxDepth=5, **fewer)
