@@ -61,8 +61,8 @@ RANDOM_FOREST = Ensemble(
 ENSEMBLES = (BOOSTED_TREES, RANDOM_FOREST)
 
 
-def _feature_vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.array(*[F.coalesce(finite(F.col(name)), F.lit(0.0)) for name in features]))
+def _inputs(features: Sequence[str]) -> list[Column]:
+    return [F.coalesce(finite(F.col(name)), F.lit(0.0)) for name in features]
 
 
 class TrainingSet:
@@ -72,15 +72,16 @@ class TrainingSet:
     """
 
     def __init__(self, matrix: DataFrame, features: Sequence[str] = FEATURES):
-        is_positive = F.col("label").eqNullSafe(1)
-        self.size, self.positives = matrix.agg(F.count("*"), F.count_if(is_positive)).first()
+        is_positive, inputs = F.col("label").eqNullSafe(1), _inputs(features)
+        varies = F.array(*[F.min(value) < F.max(value) for value in inputs])
+        self.size, self.positives, self._varies = matrix.agg(F.count("*"), F.count_if(is_positive), varies).first()
         cores = matrix.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(cores, math.ceil(self.size / _FEWEST_ROWS_PER_TASK)), self.size // _MOST_ROWS_PER_TASK, 1)
         laid_out = matrix.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
         class_size = F.when(is_positive, self.positives).otherwise(self.size - self.positives)
         self.rows = materialize(
             laid_out.select(
-                _feature_vector(features).alias("features"),
+                array_to_vector(F.array(*inputs)).alias("features"),
                 is_positive.cast("double").alias("label", metadata=_TWO_CLASSES),
                 F.try_divide(F.lit(self.size / 2), class_size).alias("weight"),
             )
@@ -90,16 +91,26 @@ class TrainingSet:
     def has_both_classes(self) -> bool:
         return 0 < self.positives < self.size
 
+    @property
+    def _features_per_split(self) -> int:
+        """The customary square root, scaled up for constant features.
+
+        Spark draws those too, and ends a branch whose draw has nothing to split on. A source that is missing altogether
+        would otherwise stunt the trees.
+        """
+        return math.ceil(len(self._varies) / math.sqrt(self._varies.count(True) or 1))
+
     def fit(self, ensemble: Ensemble) -> Model:
+        settings = {"featureSubsetStrategy": str(self._features_per_split), **ensemble.parameters, **ensemble.tuning}
         weighting = {"weightCol": "weight"} if ensemble.balanced else {}
-        model = ensemble.estimator(**ensemble.parameters, **ensemble.tuning, **weighting).fit(self.rows)
+        model = ensemble.estimator(**settings, **weighting).fit(self.rows)
         # A copy sheds the training summary, which holds the session and cannot always be sent to executors.
         return model.copy()
 
 
 def with_score(rows: DataFrame, model: Model, features: Sequence[str] = FEATURES) -> DataFrame:
     """Add each row's ``score``, the chance of label 1."""
-    predicted = model.transform(rows.withColumn("features", _feature_vector(features)))
+    predicted = model.transform(rows.withColumn("features", array_to_vector(F.array(*_inputs(features)))))
     return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
 
 
