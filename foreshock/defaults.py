@@ -1,4 +1,4 @@
-"""The days that jobs assume when the caller names none.
+"""What jobs assume when the caller names no day or company.
 
 No job reads the clock to decide what it computes, so any run can be repeated. The command line passes today's date.
 """
@@ -16,3 +16,5 @@ SCHEDULE_END = date(2025, 8, 15)
 
 BASELINE_END = date(2024, 1, 1)
 HOLDOUT_START = date(2024, 4, 1)
+
+TYPED_TICKER = " qzvora "

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from foreshock.schemas import INT, LONG, schema_of
 from foreshock.workspace import materialize, small_frame
 
-SLICE = "_slice"
+_SLICE = "_slice"
 
 
-def range_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Add a ``SLICE`` number that never falls along ``order``; rows that tie share a slice.
+def _range_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add a slice number that never falls along ``order``; rows that tie share a slice.
 
     Spark samples the range bounds anew on each evaluation, so the result is stored to fix them.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
 
 
 def running_totals(rows: DataFrame, by: Sequence[str], order: Column, measures: Sequence[str]) -> DataFrame:
@@ -29,19 +29,19 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Column, measures:
 
     ``rows`` should be aggregated to one row per group and ordering value, so that no value can swell a slice.
     """
-    sliced = range_slices(rows, *by, order)
-    group = Window.partitionBy(*by).orderBy(SLICE)
+    sliced = _range_slices(rows, *by, order)
+    group = Window.partitionBy(*by).orderBy(_SLICE)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     every = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    per_slice = sliced.groupBy(*by, SLICE).agg(*[F.sum(name).alias(name) for name in measures])
+    per_slice = sliced.groupBy(*by, _SLICE).agg(*[F.sum(name).alias(name) for name in measures])
     carried = per_slice.select(
         *by,
-        SLICE,
+        _SLICE,
         *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in measures],
         *[F.sum(name).over(every).alias(f"total_{name}") for name in measures],
     )
-    in_slice = Window.partitionBy(*by, SLICE).orderBy(order)
-    return sliced.join(carried, [*by, SLICE]).select(
+    in_slice = Window.partitionBy(*by, _SLICE).orderBy(order)
+    return sliced.join(carried, [*by, _SLICE]).select(
         *rows.columns,
         *[(F.col(f"_before_{name}") + F.sum(name).over(in_slice)).alias(f"running_{name}") for name in measures],
         *[f"total_{name}" for name in measures],
@@ -51,12 +51,12 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Column, measures:
 def number_rows(rows: DataFrame, *order: Column | str, name: str = "position") -> DataFrame:
     """Number the rows from 1 along ``order``, which should leave no ties."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = materialize(ordered.withColumns({SLICE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
-    slices = sorted(sliced.groupBy(SLICE).agg(F.min("_id"), F.count("*")).collect())
+    sliced = materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    slices = sorted(sliced.groupBy(_SLICE).agg(F.min("_id"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in slices), initial=1)
     shifts = [(number, start - first_id) for (number, first_id, _), start in zip(slices, starts, strict=False)]
-    per_slice = small_frame(rows.sparkSession, shifts, schema_of(**{SLICE: INT, "_shift": LONG}))
-    shifted = sliced.join(F.broadcast(per_slice), SLICE)
+    per_slice = small_frame(rows.sparkSession, shifts, schema_of(**{_SLICE: INT, "_shift": LONG}))
+    shifted = sliced.join(F.broadcast(per_slice), _SLICE)
     return shifted.select((F.col("_id") + F.col("_shift")).alias(name), *rows.columns)
 
 

@@ -97,7 +97,10 @@ class DailyRun:
         check_matrix_columns(self.warehouse.matrix.read(), self.strict)
 
     def scoring(self) -> None:
-        score_and_log(self.warehouse, self.warehouse.matrix.read(), self.run_date)
+        if self.warehouse.matrix.months():
+            score_and_log(self.warehouse, self.warehouse.matrix.read(), self.run_date)
+        else:
+            log.warning("Skipping scoring: no prices have been loaded yet")
 
 
 def run_report(warehouse: Warehouse, run_date: date) -> DataFrame:

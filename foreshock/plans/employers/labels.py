@@ -2,16 +2,16 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foreshock.operators.tally import Tally
 from foreshock.plans.employers.matching import resolve_employers
 from foreshock.plans.ingest.notices import notices_table
 from foreshock.schemas import LABELS
 from foreshock.sources.landing import Landing
 from foreshock.stores.table import Table
 from foreshock.stores.warehouse import Warehouse
-from foreshock.workspace import observed
 
 log = logging.getLogger(__name__)
 
@@ -23,10 +23,9 @@ def notice_labels(notices: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def build_labels(table: Table, notices: DataFrame, companies: DataFrame) -> None:
-    tally = Observation()
-    counts = [F.count("ticker").alias("matched"), F.count_if(F.isnull("ticker")).alias("unresolved")]
-    table.replace_unless_empty(notice_labels(notices, companies).observe(tally, *counts))
-    log.info("Notices: %d matched, %d unresolved", observed(tally, "matched"), observed(tally, "unresolved"))
+    labels = Tally(notice_labels(notices, companies), matched=F.count("ticker"), other=F.count_if(F.isnull("ticker")))
+    table.replace_unless_empty(labels.rows)
+    log.info("Notices: %(matched)d matched, %(other)d unresolved", labels.counts())
 
 
 def notice_labels_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,10 +3,11 @@
 import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foreshock import defaults
+from foreshock.operators.tally import Tally
 from foreshock.operators.temporal import forward_fill_daily
 from foreshock.schemas import FUNDAMENTALS, RATIO_FEATURES
 from foreshock.sources.landing import Landing
@@ -20,7 +21,7 @@ from foreshock.sources.statements import (
 )
 from foreshock.stores.progress import waves_of
 from foreshock.stores.warehouse import Warehouse
-from foreshock.workspace import materialize, observed
+from foreshock.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -69,13 +70,13 @@ def load_fundamentals(warehouse: Warehouse, responses: DataFrame, run_date: date
     table, progress = warehouse.fundamentals, warehouse.progress("fundamentals")
     pending = progress.pending(responses, "ticker", run_date)
     for in_wave in waves_of("ticker", waves):
-        batch, tally = pending.where(in_wave), Observation()
+        batch = pending.where(in_wave)
         unusable = F.col("report_no").isNull() | (F.col("ticker").isNull() & (F.col("report_no") == 1))
-        reports = flatten_reports(batch).observe(tally, F.count_if(unusable).alias("unusable"))
+        reports = Tally(flatten_reports(batch), unusable=F.count_if(unusable))
         kept = progress.mark(table.read(), "ticker", run_date).where(F.col("finished") | ~in_wave)
-        table.replace(kept.select(*FUNDAMENTALS.names).unionByName(quarterly_ratios(reports)))
+        table.replace(kept.select(*FUNDAMENTALS.names).unionByName(quarterly_ratios(reports.rows)))
         progress.record(batch.select("ticker"), run_date)
-        if count := observed(tally, "unusable"):
+        if count := reports.counts()["unusable"]:
             log.warning("Skipped %d statement responses without a ticker or without reports", count)
     progress.clear()
 

@@ -2,15 +2,15 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foreshock.operators.tally import Tally
 from foreshock.operators.temporal import forward_fill_daily
 from foreshock.sources.labour import answered_series, monthly_observations
 from foreshock.sources.landing import Landing
 from foreshock.stores.table import Table
 from foreshock.stores.warehouse import Warehouse
-from foreshock.workspace import observed
 
 log = logging.getLogger(__name__)
 
@@ -40,11 +40,11 @@ def macro_table(landing: Landing) -> DataFrame:
 
 
 def load_macro(table: Table, responses: DataFrame) -> None:
-    tally, problems = Observation(), ("failed", "unreadable")
-    counts = [F.count_if(F.col("outcome") == problem).alias(problem) for problem in problems]
-    table.replace(monthly_rates(answered_series(responses).observe(tally, *counts)))
-    for problem in problems:
-        if count := observed(tally, problem):
+    problems = {problem: F.count_if(F.col("outcome") == problem) for problem in ("failed", "unreadable")}
+    answers = Tally(answered_series(responses), **problems)
+    table.replace(monthly_rates(answers.rows))
+    for problem, count in answers.counts().items():
+        if count:
             log.warning("Skipped %d %s macro responses", count, problem)
 
 

@@ -3,11 +3,12 @@
 import logging
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreshock import defaults
 from foreshock.operators.rolling import log_return, rolling_mean, rolling_volatility
+from foreshock.operators.tally import Tally
 from foreshock.operators.temporal import by_entity
 from foreshock.schemas import MARKET
 from foreshock.sources.landing import Landing
@@ -15,7 +16,6 @@ from foreshock.sources.prices import DAY_KEY, dated_bars, latest_closes
 from foreshock.stores.history import months_since, read_watermark, replace_since
 from foreshock.stores.table import Table
 from foreshock.stores.warehouse import Warehouse
-from foreshock.workspace import observed
 
 log = logging.getLogger(__name__)
 
@@ -39,10 +39,10 @@ def market_table(bars: DataFrame) -> DataFrame:
 
 def backfill_market(table: Table, bars: DataFrame) -> None:
     """Rebuild the stored table from ``bars``, unless there are none."""
-    repeats, dropped = Observation(), F.sum(F.col("bars") - 1).alias("dropped")
-    market = with_volatility(latest_closes(dated_bars(bars))).observe(repeats, dropped)
-    table.replace_unless_empty(market.withColumns({"change": F.lit("kept"), "changed_on": F.lit(None).cast("date")}))
-    log.info("Market backfill dropped %d bars with a repeated ticker and day", observed(repeats, "dropped"))
+    market = Tally(with_volatility(latest_closes(dated_bars(bars))), dropped=F.sum(F.col("bars") - 1))
+    untouched = {"change": F.lit("kept"), "changed_on": F.lit(None).cast("date")}
+    table.replace_unless_empty(market.rows.withColumns(untouched))
+    log.info("Market backfill dropped %(dropped)d bars with a repeated ticker and day", market.counts())
 
 
 def apply_increment(table: Table, bars: DataFrame, run_date: date) -> None:

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from foreshock import defaults
 from foreshock.operators.ordering import number_rows
 from foreshock.plans.monitoring.evaluation import LIVE_MEASURES
 from foreshock.schemas import INT, SCORES, schema_of
@@ -138,7 +139,7 @@ def score_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
     return histogram(current_predictions(_logged(spark, input_dir)))
 
 
-def score_trend(spark: SparkSession, input_dir: str, ticker: str = " qzvora ") -> DataFrame:
+def score_trend(spark: SparkSession, input_dir: str, ticker: str = defaults.TYPED_TICKER) -> DataFrame:
     """One company's scores over time. The ticker is taken as typed: padded, and in any case."""
     own = current_predictions(_logged(spark, input_dir).where(F.col("ticker") == ticker.strip().upper()))
     position = F.row_number().over(Window.partitionBy("ticker").orderBy("prediction_date"))

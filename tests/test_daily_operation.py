@@ -3,7 +3,6 @@
 from datetime import date, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from foreshock import cli, defaults
 from foreshock.models.ensembles import RANDOM_FOREST
@@ -56,7 +55,8 @@ def test_scoring_overwrites_the_days_predictions_and_a_rerun_adds_none(spark, fe
 @pytest.mark.parametrize("hits, promoted", [(7, True), (6, False), (0, False)])
 def test_the_candidate_is_promoted_from_a_precision_of_70_percent(spark, tmp_path, warehouse, caplog, hits, promoted):
     logged = [
-        {"prediction_id": 10 * on + n, "ticker": f"T{n}", "prediction_date": day(on), "target_date": day(on + 90), "score": 0.5}
+        {"prediction_id": 10 * on + n, "ticker": f"T{n}", "score": 0.5}
+        | {"prediction_date": day(on), "target_date": day(on + 90)}
         for on in (0, 90)
         for n in range(10)
     ]
@@ -86,7 +86,8 @@ def test_monitoring_logs_every_tested_feature_and_names_the_skipped(spark, tmp_p
 def test_demo_runs_can_be_kept_in_the_metric_history(spark, tables):
     with_demo = dashboard.metric_history(spark, tables, include_demo=True)
     assert with_demo.count() == 90
-    assert rows_of(with_demo.where("NOT is_demo"), "run_key") == rows_of(dashboard.metric_history(spark, tables), "run_key")
+    real_runs = with_demo.where("NOT is_demo").drop("is_demo")
+    assert rows_of(real_runs) == rows_of(dashboard.metric_history(spark, tables))
 
 
 def test_a_deployment_from_its_first_run_to_its_scorecard(spark, few_tables, warehouse, caplog):

@@ -49,13 +49,14 @@ def test_json_must_be_complete_and_standard(check):
 
 
 def test_an_element_of_the_wrong_shape_keeps_its_place(check):
-    check(lambda body: parsing.json_records(body, ["x"])["x"], {'[{"x": "1"}, 3, null, {"x": "2"}]': ["1", None, None, "2"]})
+    expected = {'[{"x": "1"}, 3, null, {"x": "2"}]': ["1", None, None, "2"]}
+    check(lambda body: parsing.json_records(body, ["x"])["x"], expected)
 
 
 def test_all_unicode_white_space_is_blank(check):
-    check(text.has_text, {"": False, " \t\n  　": False, " x ": True, None: None})
-    check(text.strip, {" \ta \n b　": "a \n b", "x": "x", " ": ""})
-    check(text.split_at_space, {" a b\t\tc ": ["a", "b", "c"], "": []})
+    check(text.has_text, {"": False, " \t\n\u00a0\u2003\u3000": False, " x ": True, None: None})
+    check(text.strip, {"\u00a0\ta \n b\u3000": "a \n b", "x": "x", " ": ""})
+    check(text.split_at_space, {" a\u00a0b\t\tc ": ["a", "b", "c"], "": []})
 
 
 def test_whole_words_and_stems(check):
@@ -69,7 +70,7 @@ def test_normal_names(check):
         "Abc Inc.": "abc .",
         "Abc Co.Ltd, Town": "abc",
         "Abc Co-op": "abc -op",
-        " ÉCO \tHOLDINGS  Cobalt ": "éco cobalt",
+        " ÉCO\u00a0\tHOLDINGS  Cobalt ": "éco cobalt",
         "Group.x inc_1": ".x inc_1",
         "Inc Group": "",
         ", Town": "",

@@ -86,7 +86,12 @@ def test_running_totals_carry_across_partitions_but_not_groups(spark, as_if_larg
 
 @pytest.mark.parametrize(
     "arrivals, kind",
-    [([1, 2], "long"), ([5, 5], "long"), ([1, 2, 3, 50, 900], "long"), ([moment(n / 3) for n in range(9)], "timestamp_ntz")],
+    [
+        ([1, 2], "long"),
+        ([5, 5], "long"),
+        ([1, 2, 3, 50, 900], "long"),
+        ([moment(n / 3) for n in range(9)], "timestamp_ntz"),
+    ],
 )
 def test_arrival_ranges_cover_every_row_once_and_in_order(spark, arrivals, kind):
     rows = spark.createDataFrame([(value,) for value in arrivals], f"arrival {kind}")

@@ -93,7 +93,10 @@ def test_the_second_vendor_is_only_a_fallback(spark, tmp_path, caplog):
         ("B", "ratios", ratios),
         (None, "ratios", ratios),
     ]
-    rows = [{"response_id": n, "ticker": t, "report_kind": kind, "body": body} for n, (t, kind, body) in enumerate(answers)]
+    rows = [
+        {"response_id": number, "ticker": ticker, "report_kind": kind, "body": body}
+        for number, (ticker, kind, body) in enumerate(answers)
+    ]
     assert rows_of(fundamentals.fundamentals_load(spark, land(tmp_path, statement_responses=rows))) == [
         ("A", day(0), -2.5, None, None, "statements"),
         ("B", day(1), 7.0, 0.5, None, "ratios"),
@@ -146,7 +149,8 @@ def test_a_restarted_notice_load_keeps_finished_states(spark, tables, warehouse,
     scraped = Landing(spark, tables).table("layoff_notices")
     with pytest.raises(InterruptedError):
         notices.load_notices(warehouse, scraped, day(0), waves=2)
-    is_finished = F.col("state_code").isin([row.item for row in warehouse.progress("notices").finished(day(0)).collect()])
+    finished = warehouse.progress("notices").finished(day(0)).collect()
+    is_finished = F.col("state_code").isin([row.item for row in finished])
     renumbered = scraped.withColumn("notice_id", F.when(is_finished, -F.col("notice_id")).otherwise(F.col("notice_id")))
     notices.load_notices(warehouse, renumbered, day(0))
     assert_matches_sql(warehouse.notices.read(), spec("notices_table"), tables)
@@ -190,3 +194,9 @@ def test_the_fallback_matrix_needs_only_prices(spark, bars, tmp_path, warehouse)
     assert rows_of(matrix) == [("a", day(0), 1.0, *[None] * 12, 0)]
     assert len(warehouse.features.versions()) == 1
     assert (tmp_path / "macro_responses.parquet").read_text() == "junk"
+
+
+def test_a_feed_of_nothing_but_refusals_is_still_reported(spark, tmp_path, caplog):
+    refusals = [{"response_id": number, "ticker": "A", "report_kind": "ratios", "body": "{}"} for number in range(3)]
+    assert fundamentals.fundamentals_load(spark, land(tmp_path, statement_responses=refusals)).isEmpty()
+    assert "Skipped 3 statement responses" in caplog.text

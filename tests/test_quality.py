@@ -92,7 +92,8 @@ def test_failed_column_tests_are_reported_with_their_rows(matrix):
 def test_a_second_migration_deletes_nothing(spark, tables, warehouse, tmp_path):
     deleted = keys.unique_key_migration(spark, tables, warehouse.folder.path)
     for name in ("prediction_log", "layoff_notices"):
-        original, cleaned = spark.read.parquet(f"{tables}/{name}.parquet"), warehouse.table(f"cleaned_{name}", LANDED[name])
+        original = spark.read.parquet(f"{tables}/{name}.parquet")
+        cleaned = warehouse.table(f"cleaned_{name}", LANDED[name])
         gone = original.exceptAll(cleaned.read())
         assert rows_of(gone, gone.columns[0]) == rows_of(deleted.where(F.col("table_name") == name), "deleted_id")
         cleaned.read().write.parquet(f"{tmp_path}/again/{name}.parquet")

@@ -89,7 +89,7 @@ def test_a_model_reads_whole_texts_and_the_word_list_steps_in(spark, tmp_path):
     def broken():
         raise OSError("no weights")
 
-    entries = [entry(1, "grim boom"), entry(1, "grim boom"), entry(2, "x " * 900, "boom"), entry(3, None), entry(4, "y")]
+    entries = [*[entry(1, "grim boom")] * 2, entry(2, "x " * 900, "boom"), entry(3, None), entry(4, "y")]
     folder = land(tmp_path, feed_entries=entries, tone_lexicon=LEXICON)
     with_model = tone.text_model_tone(spark, folder, [broken, working])
     assert rows_of(with_model) == [(1, 1, "model"), (2, 1, "model"), (3, None, "model"), (4, 0, "model")]
@@ -132,7 +132,8 @@ def test_an_exported_classifier_scores_the_sentiment_table(spark, tmp_path):
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "averted": 1, "looms": 2}, unk_token="?"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
     tokenizer.save(str(exported / "tokenizer.json"))
-    (exported / "config.json").write_text(json.dumps({"id2label": dict(enumerate(["neutral", "positive", "negative"]))}))
+    labels = dict(enumerate(["neutral", "positive", "negative"]))
+    (exported / "config.json").write_text(json.dumps({"id2label": labels}))
     (exported / "model.onnx").write_bytes(bag_of_words_onnx(np.diag([0, 1, 1]).astype(np.float32)))
 
     entries = [entry(1, "the layoff is averted", ticker="ACM"), entry(2, "layoff looms", ticker="B.X")]

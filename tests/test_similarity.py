@@ -90,7 +90,8 @@ def test_components_of_chains_hubs_and_cycles(spark, configure, broadcast_limit)
 
 @pytest.mark.parametrize("match", [employer_names_match, employer_names_match_approx])
 def test_matching_by_hand(spark, tmp_path, match):
-    universe = [(9, "LATE", "Abcd"), (2, "FIRST", "ABCD Corp"), (3, "TWO", "Nimbus Velora"), (4, "NONE", None), (5, "E", "Inc")]
+    universe = [(9, "LATE", "Abcd"), (2, "FIRST", "ABCD Corp"), (3, "TWO", "Nimbus Velora")]
+    universe += [(4, "NAMELESS", None), (5, "SUFFIX", "Inc")]
     expected = {
         "Abcd Inc.": ("FIRST", 80.0),
         "VELORA  nimbus LLC, Springfield": ("TWO", 100.0),
@@ -119,7 +120,8 @@ def test_approximate_matching_loses_few_matches_and_invents_none(spark, tables):
 def test_name_groups_are_the_chains_of_similar_names(spark, tables):
     groups = rows_of(employer_name_groups(spark, tables), "state_code", "normal_name", "group_name", "group_size")
     forms = {(state, name): " ".join(sorted(name.split(" "))) for state, name, _, _ in groups}
-    links = [(a, b) for a, b in combinations(forms, 2) if a[0] == b[0] and brute_force.similarity(forms[a], forms[b]) >= 90]
+    same_state = [(a, b) for a, b in combinations(forms, 2) if a[0] == b[0]]
+    links = [(a, b) for a, b in same_state if brute_force.similarity(forms[a], forms[b]) >= 90]
     roots = brute_force.smallest_of_component(forms, links)
     assert links
     assert groups == [(*node, root[1], list(roots.values()).count(root)) for node, root in roots.items()]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foreshock.operators import drift, metrics
+from foreshock.operators.backfill import metrics_to_date
 from foreshock.plans.monitoring.drift import feature_drift_approx
 from foreshock.plans.monitoring.evaluation import roc_auc_approx
 from foreshock.plans.monitoring.spread import score_summary_approx
@@ -60,9 +61,10 @@ def test_no_cases_measure_as_zero(spark):
     assert [line[1:] for line in rows_of(metrics.class_report(nothing, "no", "yes"))] == [(0, 0, 0, 0)] * 4
 
 
-def test_metrics_to_date_across_score_slices(spark, as_if_large, cases):
+def test_metrics_to_date_across_score_slices(spark, as_if_large, configure, cases):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
     cutoffs = [day(-1), day(0), day(3), day(4), day(9)]
-    history = metrics.metrics_to_date(spark.createDataFrame(cases), ["name"], "day", cutoffs).collect()
+    history = metrics_to_date(spark.createDataFrame(cases), ["name"], "day", cutoffs).collect()
     assert len(history) == 5 * len(cutoffs)
     for row in history:
         covered = cases[(cases.name == row.name) & (cases.day <= row.cutoff)]
@@ -94,7 +96,8 @@ def finite_values(rows: pd.DataFrame, feature: str) -> np.ndarray:
 @pytest.mark.parametrize("method, tolerance", [(drift.ks_statistics, 1e-12), (drift.sketched_ks_statistics, 0.003)])
 def test_ks_statistics(spark, as_if_large, samples, method, tolerance):
     features, sides = ["smooth", "tied", "dirty", "sparse"], (samples.query("period == 0"), samples.query("period > 0"))
-    tested = drift.with_verdict(method(drift.two_samples(*map(spark.createDataFrame, sides), features), features)).collect()
+    stacked = drift.two_samples(*map(spark.createDataFrame, sides), features)
+    tested = drift.with_verdict(method(stacked, features)).collect()
     assert {row.feature: row.drifted for row in tested} == {"smooth": True, "tied": True, "dirty": False}
     for row in tested:
         baseline, current = (finite_values(side, row.feature) for side in sides)
@@ -115,7 +118,8 @@ def test_the_drift_screen_covers_all_features(spark, tables):
     archive = run_sql("SELECT *, trade_date < DATE '2024-01-01' AS old FROM feature_archive", tables).to_pandas()
     sides = archive[archive.old], archive[~archive.old]
     expected = {name: brute_force.ks_statistic(*[finite_values(side, name) for side in sides]) for name in FEATURES}
-    assert dict(rows_of(feature_drift_approx(spark, tables), "feature", "ks_stat")) == pytest.approx(expected, abs=0.003)
+    screened = dict(rows_of(feature_drift_approx(spark, tables), "feature", "ks_stat"))
+    assert screened == pytest.approx(expected, abs=0.003)
 
 
 def test_monthly_roc_areas(spark, tables):

@@ -38,7 +38,9 @@ def deliver(spark, few_tables, warehouse, tmp_path):
     ],
     ids=["sentiment", "mentions", "prices", "headlines", "alerts", "statements"],
 )
-def test_a_crash_after_a_batch_was_applied_changes_nothing(spark, few_tables, warehouse, monkeypatch, module, job, statement):
+def test_a_crash_after_a_batch_was_applied_changes_nothing(
+    spark, few_tables, warehouse, monkeypatch, module, job, statement
+):
     def crashing(stream, table, apply_batch):
         def apply_and_crash(batch, batch_id):
             apply_batch(batch, batch_id)
@@ -75,23 +77,26 @@ def test_corrections_reach_back_three_days_from_the_mark_of_earlier_days(warehou
     deliver("prices", "price_bars", [bar(1, 10, 11.1), bar(2, 0, 11.5)])
     deliver("prices", "price_bars", [bar(3, 7, 12), bar(4, 6, 12), bar(5, 0, 12), bar(6, 10, 12)])
     table = prices.current_closes(warehouse)
-    assert rows_of(table.read(), "trade_date", "bar_id", "versions") == [(day(0), 2, 1), (day(7), 3, 1), (day(10), 6, 2)]
+    closes = rows_of(table.read(), "trade_date", "bar_id", "versions")
+    assert closes == [(day(0), 2, 1), (day(7), 3, 1), (day(10), 6, 2)]
     assert table.notes()["too_late"] == 2
 
 
 def test_every_sighting_prolongs_the_silence_of_a_headline(warehouse, deliver):
     def entry(entry_id, fetched, summary=None):
-        return {"entry_id": entry_id, "feed_name": "wire", "title": "Same", "summary": summary, "fetched_at": moment(fetched)}
+        headline = {"feed_name": "wire", "title": "Same", "summary": summary}
+        return {"entry_id": entry_id, "fetched_at": moment(fetched), **headline}
 
     deliver("headlines", "feed_entries", [entry(2, 0), entry(1, 0), entry(3, 0, summary="")])
     deliver("headlines", "feed_entries", [entry(3, 0, summary=""), entry(4, 3), entry(5, 3.5)])
     deliver("headlines", "feed_entries", [entry(6, 6.5), entry(7, 9.5001), entry(7, 9.5001)])
-    assert rows_of(headlines.unique_headlines(warehouse).read(), "entry_id", "summary") == [(1, None), (3, ""), (7, None)]
+    kept = headlines.unique_headlines(warehouse).read()
+    assert rows_of(kept, "entry_id", "summary") == [(1, None), (3, ""), (7, None)]
 
 
 def test_backfills_break_and_mend_an_alert(warehouse, deliver):
     def alert_after(*rows):
-        batch = [{"prediction_id": n, "ticker": "A", "prediction_date": day(on), "score": score} for n, on, score in rows]
+        batch = [{"prediction_id": n, "ticker": "A", "prediction_date": day(on), "score": s} for n, on, s in rows]
         deliver("alerts", "prediction_log", batch)
         return rows_of(alerts.open_alerts(warehouse).read(), "prediction_date", "score", "alert_since")
 

@@ -19,7 +19,8 @@ from tests.support import day, rows_of
 def test_asof_join_against_a_search_of_all_rows(spark, as_if_large, direction, lag):
     chance = random.Random(7)
     spine = [(key, day(n)) for key in ["a", "b", "c", None] for n in chance.sample(range(60), 30)] + [("a", None)]
-    side = [(key, day(n), chance.choice([n, None])) for key in ["a", "b", "d", None] for n in chance.sample(range(60), 9)]
+    side_days = [(key, n) for key in ["a", "b", "d", None] for n in chance.sample(range(60), 9)]
+    side = [(key, day(n), chance.choice([n, None])) for key, n in side_days]
     side.append(("b", None, 1))
 
     def nearest(key, on):
@@ -57,14 +58,16 @@ def test_forward_fill_keeps_nulls_and_stops_at_the_last_row(spark):
 
 
 def test_quiet_days_are_zero_and_strangers_are_left_out(spark):
-    measures = spark.createDataFrame([("a", day(0), 2), ("a", day(9), 1), ("x", day(0), 5)], "key string, day date, n int")
+    rows = [("a", day(0), 2), ("a", day(9), 1), ("x", day(0), 5)]
+    measures = spark.createDataFrame(rows, "key string, day date, n int")
     grid = fill_days(spark.createDataFrame([("a",), ("b",)], "key string"), [day(0), day(2)], "day", measures)
     assert rows_of(grid) == [("a", day(0), 2), ("a", day(2), 0), ("b", day(0), 0), ("b", day(2), 0)]
 
 
 def test_the_label_covers_day_0_to_day_90(spark):
     days = spark.createDataFrame([("a", day(n)) for n in (9, 10, 100, 101)], "ticker string, trade_date date")
-    events = spark.createDataFrame([("a", day(100))] * 2 + [(None, day(9)), ("a", None)], "ticker string, event_date date")
+    rows = [("a", day(100)), ("a", day(100)), (None, day(9)), ("a", None)]
+    events = spark.createDataFrame(rows, "ticker string, event_date date")
     labelled = asof_join(days, ["ticker"], "trade_date", next_events(events)).select("trade_date", forward_label())
     assert [label for _, label in rows_of(labelled)] == [0, 1, 1, 0]
 
@@ -72,13 +75,14 @@ def test_the_label_covers_day_0_to_day_90(spark):
 def test_trailing_windows_count_rows_like_pandas(spark):
     chance = random.Random(3)
     prices = [chance.choice([None, 0.0, -2.0]) if chance.random() < 0.1 else chance.uniform(5, 9) for _ in range(80)]
-    series = spark.createDataFrame([("a", day(3 * n), p) for n, p in enumerate(prices)], "key string, day date, p double")
+    every_third_day = [("a", day(3 * n), price) for n, price in enumerate(prices)]
+    series = spark.createDataFrame(every_third_day, "key string, day date, p double")
     got = series.withColumn("r", log_return("p", ["key"], "day")).select(
         "day", rolling_mean("p", ["key"], "day", 7), *[rolling_volatility("r", ["key"], "day", n) for n in (7, 21)]
     )
     closes = pd.Series(prices, dtype=float)
     returns = np.log(closes.where(closes > 0)).diff()
-    volatilities = [returns.rolling(rows, min_periods=least).std() * math.sqrt(252) for rows, least in [(7, 3), (21, 10)]]
+    volatilities = [returns.rolling(rows, least).std() * math.sqrt(252) for rows, least in [(7, 3), (21, 10)]]
     expected = np.column_stack([closes.rolling(7, min_periods=1).mean(), *volatilities])
     np.testing.assert_allclose(np.array([row[1:] for row in rows_of(got)], float), expected, atol=1e-9)
     assert rows_of(last_rows(series, ["key"], "day", 2).select(F.col("day"))) == [(day(234),), (day(237),)]

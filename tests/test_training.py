@@ -50,14 +50,16 @@ def one_class(tmp_path_factory) -> str:
 
 
 def test_a_training_run_registers_models_with_their_metrics_and_reports(spark, folder, warehouse):
-    summary = run.model_training_run(spark, folder, warehouse.folder.path, folds=3, ensembles=[BOOSTED, FOREST]).collect()
+    output = warehouse.folder.path
+    summary = run.model_training_run(spark, folder, output, folds=3, ensembles=[BOOSTED, FOREST]).collect()
     assert [row.model_name for row in summary] == ["boosted_trees", "random_forest"]
     for version, row in enumerate(summary, 1):
         assert (row.n_rows, row.n_positive) == (1220, sum(line["label"] for line in archive_rows()))
         assert row.roc_auc_mean > 0.9 and 0 <= row.roc_auc_std < 0.1 and row.mae_mean <= row.rmse_mean
         assert warehouse.models.load(version).label == f"{row.model_name}/v{version}"
 
-        logged = {line.metric_name: line for line in warehouse.run_log.read().where(f"registered_version = {version}").collect()}
+        own_run = warehouse.run_log.read().where(F.col("registered_version") == version)
+        logged = {line.metric_name: line for line in own_run.collect()}
         assert logged["roc_auc_mean"].metric_value == row.roc_auc_mean
         assert logged["folds"].parameter_value == "3" and logged["matrix_version"].parameter_value.startswith("live_")
 
@@ -123,7 +125,8 @@ def test_walking_forward_trains_only_on_known_labels(spark, folder):
 
 def test_the_leakage_audit_exposes_a_label_that_only_the_price_gives_away(spark, tmp_path):
     memorised = [row | {"label": int(row["close_price"]) % 2, "vol_21d": 1.0} for row in archive_rows()]
-    audit = backtests.leakage_audit(spark, land(tmp_path, feature_archive=memorised), FOREST.with_parameters(numTrees=30))
+    folder = land(tmp_path, feature_archive=memorised)
+    audit = backtests.leakage_audit(spark, folder, FOREST.with_parameters(numTrees=30))
     areas = {(row.split, row.with_close): row.roc_auc for row in audit.collect()}
     assert areas.pop(("shuffled", True)) > 0.9
     assert len(areas) == 3 and max(areas.values()) < 0.65
