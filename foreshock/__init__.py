@@ -1,3 +1,3 @@
-"""Layoff-risk features, models and monitoring on Apache Spark."""
+"""Early warning of mass layoffs: features, models and monitoring on Apache Spark."""
 
 __version__ = "0.1.0"

@@ -80,7 +80,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="foreshock", description="Layoff-risk features, models and monitoring.")
+    parser = argparse.ArgumentParser(prog="foreshock", description="Early warning of mass layoffs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in jobs():
         text = inspect.getdoc(job)

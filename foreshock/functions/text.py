@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foreshock.functions.columns import any_of, let
+from foreshock.functions.columns import any_of
 
 SPACE = r"\p{IsWhite_Space}"
 NOT_SPACE = r"\P{IsWhite_Space}"
@@ -36,12 +36,12 @@ def split_at_space(text: Column) -> Column:
 
 
 def contains_any(text: Column, phrases: Iterable[str]) -> Column:
-    return let(text, lambda bound: any_of(bound.contains(phrase) for phrase in phrases))
+    return any_of(text.contains(phrase) for phrase in phrases)
 
 
 def contained_phrases(text: Column, phrases: Iterable[str]) -> Column:
-    """Those of the phrases that occur in the text, in ascending order."""
-    return let(text, lambda bound: F.filter(F.lit(sorted(phrases)), lambda phrase: bound.contains(phrase)))
+    """Those of the phrases that occur in the text, in ascending order and joined by commas."""
+    return F.concat_ws(",", *[F.when(text.contains(phrase), phrase) for phrase in sorted(phrases)])
 
 
 def contains_any_word(text: Column, words: Iterable[str], stems: Iterable[str] = ()) -> Column:

@@ -68,14 +68,15 @@ def _inputs(features: Sequence[str]) -> list[Column]:
 class TrainingSet:
     """A matrix made ready for fitting: unknown features are 0, and label 1 is the positive class.
 
-    Its layout depends only on its rows, so that a seed gives the same model whatever files they came from.
+    Rows are laid out by their keys, so that a seed gives the same model whatever files they came from. One of several
+    fits that run ``side_by_side`` takes only its share of the cores, as each task adds histograms to the shuffle.
     """
 
-    def __init__(self, matrix: DataFrame, features: Sequence[str] = FEATURES):
+    def __init__(self, matrix: DataFrame, features: Sequence[str] = FEATURES, side_by_side: int = 1):
         is_positive, inputs = F.col("label").eqNullSafe(1), _inputs(features)
         varies = F.array(*[F.min(value) < F.max(value) for value in inputs])
         self.size, self.positives, self._varies = matrix.agg(F.count("*"), F.count_if(is_positive), varies).first()
-        cores = matrix.sparkSession.sparkContext.defaultParallelism
+        cores = math.ceil(matrix.sparkSession.sparkContext.defaultParallelism / side_by_side)
         tasks = max(min(cores, math.ceil(self.size / _FEWEST_ROWS_PER_TASK)), self.size // _MOST_ROWS_PER_TASK, 1)
         laid_out = matrix.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
         class_size = F.when(is_positive, self.positives).otherwise(self.size - self.positives)

@@ -32,7 +32,7 @@ def score_fold(
 
     If the others hold a single class, the score is ``one_class_score``, or else that class.
     """
-    training = TrainingSet(dealt.where(F.col("fold") != fold), features)
+    training = TrainingSet(dealt.where(F.col("fold") != fold), features, side_by_side=FOLDS)
     held_out = dealt.where(F.col("fold") == fold)
     if training.has_both_classes:
         scored = with_score(held_out, training.fit(ensemble), features)

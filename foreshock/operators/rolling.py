@@ -32,6 +32,6 @@ def rolling_volatility(returns: str, by: Sequence[str], on: str, rows: int) -> C
 
 
 def last_rows(series: DataFrame, by: Sequence[str], on: str, rows: int) -> DataFrame:
-    """The end of each entity's history, which is all that its next windows need. Spark trims before the shuffle."""
+    """The end of each entity's history, which is all that its next windows need."""
     age = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc(on)))
     return series.withColumn("_age", age).where(F.col("_age") <= rows).drop("_age")

@@ -15,7 +15,7 @@ from foreshock.plans.sentiment.daily import sentiment_table
 from foreshock.sources.guard import conform
 from foreshock.sources.landing import Landing
 from foreshock.stores.warehouse import Warehouse
-from foreshock.workspace import concurrently, empty_frame
+from foreshock.workspace import concurrently, empty_frame, materialize
 
 
 class Sources(NamedTuple):
@@ -27,7 +27,7 @@ class Sources(NamedTuple):
 
     @classmethod
     def from_landing(cls, landing: Landing, labelled: bool = True) -> "Sources":
-        """Derive the tables from the raw feeds without storing them. Notices are only read if ``labelled``."""
+        """Derive the tables from the raw feeds, side by side. Notices are only read if ``labelled``."""
 
         def labels() -> DataFrame:
             if labelled:
@@ -36,9 +36,9 @@ class Sources(NamedTuple):
 
         builders = [
             lambda: market_table(landing.table("price_bars")),
-            lambda: fundamentals_table(landing),
+            lambda: materialize(fundamentals_table(landing)),
             lambda: sentiment_table(landing),
-            lambda: macro_table(landing),
+            lambda: materialize(macro_table(landing)),
             labels,
         ]
         return cls(*concurrently(landing.spark, builders))

@@ -13,9 +13,10 @@ from foreshock.operators.temporal import by_entity
 from foreshock.schemas import MARKET
 from foreshock.sources.landing import Landing
 from foreshock.sources.prices import DAY_KEY, dated_bars, latest_closes
-from foreshock.stores.history import months_since, read_watermark, replace_since
+from foreshock.stores.history import last_settled_rows, open_months, read_watermark, replace_open_months
 from foreshock.stores.table import Table
 from foreshock.stores.warehouse import Warehouse
+from foreshock.workspace import union_all
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +52,8 @@ def apply_increment(table: Table, bars: DataFrame, run_date: date) -> None:
         table.clear()
     since = read_watermark(table, run_date, FIRST_LOAD_DAYS) - timedelta(days=OVERLAP_DAYS)
     accepted = latest_closes(dated_bars(bars).where(F.col("trade_date") >= since))
-    stored = months_since(table, since, context_rows=max(WINDOWS))
+    stored = open_months(table, since)
+    context = last_settled_rows(table, since, stored.select("ticker").union(accepted.select("ticker")), max(WINDOWS))
     both = stored.join(accepted.withColumnRenamed("close_price", "new_close"), list(DAY_KEY), "full")
     arrived = F.col("bars").isNotNull()
     change = F.when(F.col("change").isNull(), "inserted").when(arrived, "replaced").otherwise(F.col("change"))
@@ -62,7 +64,7 @@ def apply_increment(table: Table, bars: DataFrame, run_date: date) -> None:
             "changed_on": F.when(arrived, F.lit(run_date)).otherwise(F.col("changed_on")),
         }
     )
-    replace_since(table, with_volatility(merged), since)
+    replace_open_months(table, with_volatility(union_all([context, merged])), since)
 
 
 def market_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from foreshock.sources.guard import missing_columns
 from foreshock.sources.landing import Landing
 from foreshock.sources.predictions import PREDICTION_KEY, has_ticker
 from foreshock.sources.prices import DAY_KEY
+from foreshock.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -109,15 +110,12 @@ def prediction_validation(spark: SparkSession, input_dir: str, strict: bool = Fa
         validate_predictions(logged)
     elif logged.isEmpty():
         log.warning("The prediction log has no rows")
-    offenders = offending_predictions(logged)
+    listed = ("prediction_id", *PREDICTION_KEY, "blank_ticker", "bad_score")
+    offenders = materialize(offending_predictions(logged).select(*listed))
     ids = offenders.select("prediction_id")
     last_in_summary = ids.orderBy("prediction_id").limit(SUMMARY_OFFENDERS).agg(F.max("prediction_id")).scalar()
     return offenders.select(
-        "prediction_id",
-        "ticker",
-        "prediction_date",
-        "blank_ticker",
-        "bad_score",
+        *listed,
         (F.col("prediction_id") <= last_in_summary).alias("in_summary"),
         ids.agg(F.count("*")).scalar().alias("total_offenders"),
     )

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 from foreshock.operators.dedup import overlay
 from foreshock.operators.rolling import rolling_mean
-from foreshock.operators.temporal import distinct_days, fill_days
+from foreshock.operators.temporal import by_entity, distinct_days, fill_days
 from foreshock.operators.tone import Scorer
 from foreshock.plans.sentiment.mentions import MentionFinder, distressed, with_run_date
 from foreshock.plans.sentiment.tone import TextModels, choose_scorer, news_scores
 from foreshock.schemas import DATE, INT, SENTIMENT, schema_of
 from foreshock.sources.landing import Landing
-from foreshock.stores.history import last_day, months_since, replace_since
+from foreshock.stores.history import last_day, last_settled_days, open_months, replace_open_months
 from foreshock.stores.table import Table
 from foreshock.stores.warehouse import Warehouse
-from foreshock.workspace import small_frame, union_all
+from foreshock.workspace import concurrently, materialize, small_frame, union_all
 
 log = logging.getLogger(__name__)
 
@@ -66,14 +66,20 @@ def blended_scores(
 ) -> DataFrame:
     """Every company's score on the given run days: news and feed tone, weighted by their volumes."""
     since, companies = days[0] if days else None, landing.table("companies")
-    calendar = small_frame(landing.spark, lookbacks(days, previous_run), schema_of(run_date=DATE, lookback=INT))
-    entries = with_run_date(_fetched_since(landing.table("feed_entries"), since))
-    hits = distressed(entries.join(F.broadcast(calendar), "run_date"), F.col("lookback"))
-    feeds = feed_scores(MentionFinder(companies).toned_mentions(hits, "run_date", scorer))
-    news = news_scores(_fetched_since(landing.spread("news_responses"), since), scorer)
+
+    def feeds() -> DataFrame:
+        calendar = small_frame(landing.spark, lookbacks(days, previous_run), schema_of(run_date=DATE, lookback=INT))
+        entries = with_run_date(_fetched_since(landing.spread("feed_entries"), since))
+        hits = distressed(entries.join(F.broadcast(calendar), "run_date"), F.col("lookback"))
+        return materialize(feed_scores(MentionFinder(companies).toned_mentions(hits, "run_date", scorer)))
+
+    def news() -> DataFrame:
+        return materialize(news_scores(_fetched_since(landing.spread("news_responses"), since), scorer))
+
+    scores = union_all(concurrently(landing.spark, [feeds, news]))
     articles, mentions = F.col("article_count"), F.col("mention_velocity")
     blend = (F.col("news_score") * articles + F.col("feed_score") * mentions) / (articles + mentions + _QUIET_VOLUME)
-    return fill_days(companies.select("ticker"), days, "run_date", union_all([feeds, news])).select(
+    return fill_days(companies.select("ticker"), days, "run_date", scores).select(
         "ticker", "run_date", blend.alias("sentiment_score"), mentions.cast("double").alias("mention_velocity")
     )
 
@@ -85,10 +91,9 @@ def sentiment_table(landing: Landing) -> DataFrame:
 def merge_sentiment(table: Table, scores: DataFrame, since: date) -> None:
     """Put the scores of days from ``since`` on over the stored ones, and bring the means after them up to date."""
     if table.months():
-        # Every company has a row on every run day, so six earlier rows lie within the six earlier months.
-        stored = months_since(table, since, context_rows=MEAN_ROWS - 1, context_months=MEAN_ROWS - 1)
-        scores = overlay(stored, scores, ["ticker", "run_date"])
-    replace_since(table, with_mean(scores), since)
+        stored = last_settled_days(table, since, MEAN_ROWS - 1).unionByName(open_months(table, since))
+        scores = overlay(by_entity(stored, ["ticker"]), by_entity(scores, ["ticker"]), ["ticker", "run_date"])
+    replace_open_months(table, with_mean(scores), since)
 
 
 def load_sentiment(table: Table, landing: Landing, text_models: TextModels = ()) -> None:
@@ -114,6 +119,7 @@ def sentiment_daily_load(
 def feed_daily_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every company's distress mentions and their mean tone on every day that the feeds were polled."""
     landing = Landing(spark, input_dir)
-    entries, companies = with_run_date(landing.table("feed_entries")), landing.table("companies")
+    entries, companies = with_run_date(landing.spread("feed_entries")), landing.table("companies")
+    days = distinct_days(landing.table("feed_entries"), "fetched_at")
     mentions = MentionFinder(companies).toned_mentions(distressed(entries), "run_date", choose_scorer(landing))
-    return fill_days(companies.select("ticker"), distinct_days(entries, "run_date"), "run_date", feed_scores(mentions))
+    return fill_days(companies.select("ticker"), days, "run_date", feed_scores(mentions))

@@ -43,7 +43,9 @@ def distressed(entries: DataFrame, lookback_days: Column | int = LOOKBACK_DAYS,
     """The entries that hold a keyword and were recent, or undated, when they were fetched; adds their ``text``."""
     oldest = F.col("fetched_at") - F.make_dt_interval(F.lit(lookback_days))
     recent = entries.where(F.col("published_at").isNull() | (F.col("published_at") >= oldest))
-    hits = recent.withColumn("text", F.lower(entry_text())).where(contains_any(F.col("text"), KEYWORDS))
+    # As a plain column the text would be copied into the filter, and built again for every keyword.
+    texts = recent.withColumn("text", F.explode(F.array(F.lower(entry_text()))))
+    hits = texts.where(contains_any(F.col("text"), KEYWORDS))
     if whole_words:
         return hits.where(contains_any_word(F.col("text"), KEYWORDS + PLURALS, STEMS))
     return hits
@@ -83,14 +85,14 @@ class MentionFinder:
 
 
 def _landed_mentions(landing: Landing, whole_words: bool) -> DataFrame:
-    hits = distressed(with_run_date(landing.table("feed_entries")), whole_words=whole_words)
+    hits = distressed(with_run_date(landing.spread("feed_entries")), whole_words=whole_words)
     return MentionFinder(landing.table("companies"), whole_words).mentions(hits, "run_date")
 
 
 def distress_entries(spark: SparkSession, input_dir: str) -> DataFrame:
     """The recent feed entries that contain a layoff keyword, with the keywords that hit."""
-    hits = distressed(with_run_date(Landing(spark, input_dir).table("feed_entries")))
-    keywords = F.array_join(contained_phrases(F.col("text"), KEYWORDS), ",")
+    hits = distressed(with_run_date(Landing(spark, input_dir).spread("feed_entries")))
+    keywords = contained_phrases(F.col("text"), KEYWORDS)
     return hits.select("entry_id", "feed_name", "ticker", "run_date", keywords.alias("keywords")).distinct()
 
 

@@ -1,5 +1,7 @@
 """The stored prediction log, with one row per ticker and day."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -12,6 +14,7 @@ from foreshock.sources.landing import Landing
 from foreshock.sources.predictions import PREDICTION_KEY, valid_predictions
 from foreshock.stores.table import Table
 from foreshock.stores.warehouse import Warehouse
+from foreshock.workspace import concurrently
 
 REJECTED = StructType([*PREDICTIONS, StructField("reason", STRING)])
 
@@ -29,8 +32,9 @@ def upsert_predictions(warehouse: Warehouse, batch: DataFrame) -> None:
     rejected = rejected_predictions(warehouse)
     reason = F.concat_ws(",", *[F.when(F.col(flag), flag) for flag in ("blank_ticker", "bad_score")])
     offenders = offending_predictions(batch).withColumn("reason", reason)
-    rejected.append(offenders.join(rejected.read(), "prediction_id", "left_anti"))
-    warehouse.predictions.merge(valid_predictions(batch), _overwrite_scores)
+    set_aside = partial(rejected.append, offenders.join(rejected.read(), "prediction_id", "left_anti"))
+    merge = partial(warehouse.predictions.merge, valid_predictions(batch), _overwrite_scores)
+    concurrently(warehouse.spark, [set_aside, merge])
 
 
 def log_scores(table: Table, scores: DataFrame) -> None:

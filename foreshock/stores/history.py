@@ -6,8 +6,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foreshock.operators.joins import Lookup
 from foreshock.operators.rolling import last_rows
+from foreshock.operators.temporal import distinct_days
 from foreshock.stores.table import Table, month_of
+from foreshock.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -30,18 +33,38 @@ def read_watermark(table: Table, run_date: date, fallback_days: int) -> date:
     return run_date - timedelta(days=fallback_days)
 
 
-def months_since(table: Table, since: date, context_rows: int, context_months: int | None = None) -> DataFrame:
-    """The stored months from that of ``since`` on, and before them the rows that each ticker's windows reach back to.
-
-    ``context_months`` limits the search for those rows where it is known how far back they can lie.
-    """
-    months = table.months()
-    settled = [month for month in months if month < month_of(since)]
-    searched = settled[-context_months:] if context_months else settled
-    context = last_rows(table.read(searched), ["ticker"], table.dated_by, context_rows)
-    return context.unionByName(table.read(months[len(settled) :]))
+def open_months(table: Table, since: date) -> DataFrame:
+    """The rows that a change from ``since`` on has to rewrite: those of its month and all later ones."""
+    return table.read(month for month in table.months() if month >= month_of(since))
 
 
-def replace_since(table: Table, rows: DataFrame, since: date) -> None:
-    """Write back what ``months_since`` read, without its context rows."""
+def replace_open_months(table: Table, rows: DataFrame, since: date) -> None:
+    """Write the open months back, leaving out the earlier rows that only served their windows."""
     table.replace_months(rows.where(F.col(table.dated_by) >= since.replace(day=1)))
+
+
+def _settled_months(table: Table, since: date) -> list[int]:
+    return [month for month in table.months() if month < month_of(since)]
+
+
+def last_settled_days(table: Table, since: date, days: int) -> DataFrame:
+    """The rows of the last few stored days before the open months, for a table whose tickers all share their days."""
+    months = _settled_months(table, since)[-days:]
+    rows = table.read(months)
+    return rows.where(F.col(table.dated_by) >= distinct_days(rows, table.dated_by)[-days:][0]) if months else rows
+
+
+def last_settled_rows(table: Table, since: date, tickers: DataFrame, rows: int) -> DataFrame:
+    """At least the last few rows of the given tickers before the open months, however far back those lie.
+
+    Two months hold enough for nearly every ticker. Older months are searched only for the others, so the history as a
+    whole is never shuffled.
+    """
+    months = _settled_months(table, since)
+    near = table.read(months[-2:])
+    if len(months) <= 2:
+        return near
+    supplied = near.groupBy("ticker").count().where(F.col("count") >= rows)
+    short = Lookup(materialize(tickers.distinct().join(supplied, "ticker", "left_anti")), ["ticker"])
+    far = short.join(table.read(months[:-2]), "left_semi")
+    return near.unionByName(last_rows(far, ["ticker"], table.dated_by, rows))

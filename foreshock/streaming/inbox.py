@@ -1,6 +1,7 @@
 """Folders that are read as streams, and the replay of a landed table through one."""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +45,7 @@ class Replay:
     def __init__(self, landing: Landing, name: str, arrival: str, folder: Location, deliveries: int = DELIVERIES):
         self.name, self.inbox, self._waiting = name, folder / "inbox", folder / "waiting"
         if not (self._waiting / "_SUCCESS").exists():
-            rows = landing.table(name)
-            ranges = arrival_ranges(rows, arrival, deliveries)
+            rows, ranges = landing.spread(name), arrival_ranges(landing.table(name), arrival, deliveries)
             delivery = F.coalesce(*[F.when(within, f"{number:06d}") for number, within in enumerate(ranges)], F.lit(""))
             rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.path)
 
@@ -58,8 +58,9 @@ class Replay:
 
     def run(self, job: Callable[[DataFrame], DataStreamWriter]) -> None:
         """Deliver and drain in turn, so that the job stops and resumes from its checkpoint between deliveries."""
+        writer = cache(lambda: job(read_inbox(self.inbox, self.name)))
         if self.inbox.exists():
-            drain(job(read_inbox(self.inbox, self.name)))
+            drain(writer())
         for delivery in self.deliveries():
             self.deliver(delivery)
-            drain(job(read_inbox(self.inbox, self.name)))
+            drain(writer())
