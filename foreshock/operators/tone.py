@@ -29,7 +29,7 @@ class LexiconScorer:
     name = "lexicon"
 
     def __init__(self, lexicon: DataFrame):
-        self._valences = Lookup(lexicon, ["word"])
+        self._valences = Lookup(lexicon.where(F.col("word") != ""), ["word"])
 
     def __call__(self, texts: DataFrame) -> DataFrame:
         identity = [name for name in texts.columns if name != "text"]
@@ -46,7 +46,7 @@ class LexiconScorer:
         )
         valence, compound = F.col("valence"), F.col("compound")
         squashed = sums.withColumn("compound", valence / F.sqrt(valence * valence + SQUASH))
-        tone = F.when(F.abs(compound) >= NEUTRAL_BAND, F.signum(compound).cast("int")).when(compound.isNotNull(), 0)
+        tone = (compound >= NEUTRAL_BAND).cast("int") - (compound <= -NEUTRAL_BAND).cast("int")
         return squashed.select(*identity, "matched_words", "compound", tone.alias("tone"))
 
 
