@@ -22,6 +22,7 @@ LONG_TEXT = 64
 
 # Vowels first, then consonants from common to rare, so that dealing them out in turn gives even classes.
 _LETTERS = "eaoiurtnsldcmhpgbkvfwyzjqx"
+_STRETCH = 7
 
 
 class Pick(NamedTuple):
@@ -128,15 +129,19 @@ def _length_band(length: Column) -> Column:
     return F.floor(F.log(1.1, length))
 
 
-def word_signatures(texts: DataFrame, gram: int) -> DataFrame:
-    """One row per ``text`` and ``signature``: the start of each word, with any of its characters left out.
+def word_signatures(texts: DataFrame) -> DataFrame:
+    """One row per ``text`` and ``signature``: every stretch of a word, with any one of its characters left out.
 
-    Texts meet if a word of each begins alike but for a typo, which nearly all similar names do.
+    Texts meet if they have a stretch in common but for one typo, which nearly all similar names do.
     """
-    head = gram + (1 if gram <= 4 else 2)
     words = F.filter(F.split("text", " "), lambda word: F.length(word) > 2)
-    starts = F.when(F.size(words) > 0, words).otherwise(F.array("text"))
-    heads = texts.withColumn("_word", F.explode(starts)).withColumn("_head", F.split(F.left("_word", F.lit(head)), ""))
-    letters = [F.get("_head", place) for place in range(head)]
-    signatures = F.array(*[F.xxhash64(*kept) for kept in combinations(letters, gram)])
-    return heads.select(*texts.columns, F.explode(signatures).alias("signature"))
+    telling = F.when(F.size(words) > 0, words).otherwise(F.array("text"))
+    last_start = F.greatest(F.size("_spelled") - _STRETCH, F.lit(0))
+    stretches = (
+        texts.withColumn("_word", F.explode(telling))
+        .withColumn("_spelled", F.split("_word", ""))
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), last_start)))
+    )
+    letters = [F.get("_spelled", F.col("_start") + place) for place in range(_STRETCH)]
+    signatures = F.array(*[F.xxhash64(*kept) for kept in combinations(letters, _STRETCH - 1)])
+    return stretches.select(*texts.columns, F.explode(signatures).alias("signature"))

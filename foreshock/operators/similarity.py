@@ -28,15 +28,14 @@ def similar_to_targets(texts: DataFrame, targets: DataFrame, cutoff: int, exhaus
     """The pairs of a ``text`` and a ``target`` with their ``similarity``, if that reaches the cutoff.
 
     Both frames hold distinct, non-empty values in one column ``text`` and are read several times. Unless
-    ``exhaustive``, pairs without a word that begins alike are missed, at about a tenth of the cost.
+    ``exhaustive``, far fewer texts meet, and a pair with typos all along its words is missed.
     """
     count, longest = targets.agg(F.count("*"), F.max(F.length("text"))).first()
-    gram = gram_length(count)
 
     def signed(rows: DataFrame, probing: bool) -> DataFrame:
         if exhaustive:
-            return block_signatures(_profiled(rows), cutoff, gram, probing)
-        return word_signatures(_profiled(rows), max(gram, 4))
+            return block_signatures(_profiled(rows), cutoff, gram_length(count), probing)
+        return word_signatures(_profiled(rows))
 
     within_reach = texts.where(F.length("text") * cutoff <= (longest or 0) * (200 - cutoff))
     return _scored(_met(signed(within_reach, True), signed(targets, False), []), [], cutoff)

@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 def waves_of(item: str, waves: int) -> list[Column]:
     """Conditions that deal all items into waves. A load records its progress after each, so a stop costs one wave."""
+    if waves == 1:
+        return [F.lit(True)]
     return [F.pmod(F.xxhash64(item), F.lit(waves)) == wave for wave in range(waves)]
 
 
