@@ -27,8 +27,8 @@ def gram_length(targets: int) -> int:
 def similar_to_targets(texts: DataFrame, targets: DataFrame, cutoff: int, exhaustive: bool = True) -> DataFrame:
     """The pairs of a ``text`` and a ``target`` with their ``similarity``, if that reaches the cutoff.
 
-    Both frames hold distinct, non-empty values in one column ``text`` and are read several times. Unless
-    ``exhaustive``, far fewer texts meet, and a pair with typos all along its words is missed.
+    Both frames hold distinct, non-empty values of ``text`` and are read several times; other columns of ``targets`` are
+    passed on. Unless ``exhaustive``, far fewer texts meet, and a pair with typos all along its words is missed.
     """
     count, longest = targets.agg(F.count("*"), F.max(F.length("text"))).first()
 
@@ -38,7 +38,8 @@ def similar_to_targets(texts: DataFrame, targets: DataFrame, cutoff: int, exhaus
         return word_signatures(_profiled(rows))
 
     within_reach = texts.where(F.length("text") * cutoff <= (longest or 0) * (200 - cutoff))
-    return _scored(_met(signed(within_reach, True), signed(targets, False), []), [], cutoff)
+    met = _met(signed(within_reach, probing=True), signed(targets, probing=False), by=[])
+    return _scored(met, [name for name in targets.columns if name != "text"], cutoff)
 
 
 def similar_within(texts: DataFrame, by: Sequence[str], cutoff: int) -> DataFrame:
@@ -72,11 +73,11 @@ def _met(texts: DataFrame, targets: DataFrame, by: Sequence[str]) -> DataFrame:
     return Lookup(renamed, [*by, "signature"]).join(texts, rows_per_piece=_TEXTS_PER_PIECE)
 
 
-def _scored(met: DataFrame, by: Sequence[str], cutoff: int) -> DataFrame:
+def _scored(met: DataFrame, kept: Sequence[str], cutoff: int) -> DataFrame:
     lengths = F.col("length") + F.col("target_length")
     unshared_letters = F.bit_count(F.col("letters").bitwiseXOR(F.col("target_letters")))
     fewest_skips = F.greatest(F.abs(F.col("length") - F.col("target_length")), unshared_letters)
-    pairs = met.where(100 * fewest_skips <= (100 - cutoff) * lengths).select(*by, "text", "target").distinct()
+    pairs = met.where(100 * fewest_skips <= (100 - cutoff) * lengths).select(*kept, "text", "target").distinct()
     common = common_subsequence_length(F.col("text"), F.col("target"))
     scored = pairs.withColumn("similarity", 200 * common / (F.length("text") + F.length("target")))
     return scored.where(F.col("similarity") >= cutoff)

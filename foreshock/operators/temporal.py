@@ -81,7 +81,8 @@ def asof_join_shared(spine: DataFrame, on: str, series: DataFrame, series_on: st
 def forward_fill_daily(rows: DataFrame, by: Sequence[str], on: str, day: str = "calendar_date") -> DataFrame:
     """Repeat each row for every ``day`` from its date until the entity's next row; the last row stands once."""
     until = F.date_sub(F.lead(on).over(Window.partitionBy(*by).orderBy(on)), 1)
-    spans = rows.dropna(subset=[on]).withColumn("_until", F.coalesce(until, F.col(on)))
+    dated = (by_entity(rows, by) if by else rows).dropna(subset=[on])
+    spans = dated.withColumn("_until", F.coalesce(until, F.col(on)))
     values = [name for name in rows.columns if name not in by]
     return spans.select(*by, F.explode(F.sequence(on, "_until")).alias(day), *values)
 

@@ -31,8 +31,7 @@ def resolve_employers(
 
     identical = universe.select("text", "ticker", F.lit(100.0).alias("similarity"))
     others = keyed.select("text").where(F.col("text") != "").distinct().join(universe, "text", "left_anti")
-    similar = materialize(similar_to_targets(others, universe.select("text"), cutoff, exhaustive))
-    candidates = Lookup(universe.withColumnRenamed("text", "target"), ["target"]).join(similar)
+    candidates = similar_to_targets(others, universe, cutoff, exhaustive)
     closest = candidates.groupBy("text").agg(
         F.min_by("ticker", F.struct(-F.col("similarity"), "company_id")).alias("ticker"),
         F.max("similarity").alias("similarity"),

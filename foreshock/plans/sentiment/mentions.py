@@ -39,10 +39,15 @@ def with_run_date(entries: DataFrame) -> DataFrame:
     return entries.withColumn("run_date", F.col("fetched_at").cast("date"))
 
 
-def distressed(entries: DataFrame, lookback_days: Column | int = LOOKBACK_DAYS, whole_words: bool = False) -> DataFrame:
-    """The entries that hold a keyword and were recent, or undated, when they were fetched; adds their ``text``."""
+def is_recent(lookback_days: Column | int) -> Column:
+    """Whether an entry was at most that old when it was fetched. An undated one gets the benefit of the doubt."""
     oldest = F.col("fetched_at") - F.make_dt_interval(F.lit(lookback_days))
-    recent = entries.where(F.col("published_at").isNull() | (F.col("published_at") >= oldest))
+    return F.isnull("published_at") | (F.col("published_at") >= oldest)
+
+
+def distressed(entries: DataFrame, lookback_days: Column | int = LOOKBACK_DAYS, whole_words: bool = False) -> DataFrame:
+    """The recent entries that hold a keyword, with their lower-case ``text`` added."""
+    recent = entries.where(is_recent(lookback_days))
     # As a plain column the text would be copied into the filter, and built again for every keyword.
     texts = recent.withColumn("text", F.explode(F.array(F.lower(entry_text()))))
     hits = texts.where(contains_any(F.col("text"), KEYWORDS))

@@ -41,6 +41,14 @@ class Table:
     dated_by: str | None = None
     sorted_by: Sequence[str] = ()
 
+    @classmethod
+    def stored_at(cls, folder: Location) -> "Table":
+        """A table to read, with the schema that it was last written with."""
+        manifest = Journal(folder / "manifest").read()
+        if not manifest:
+            raise FileNotFoundError(f"There is no table at {folder.path}")
+        return cls(folder, StructType.fromJson(manifest["schema"]))
+
     @property
     def _manifest(self) -> Journal:
         return Journal(self.folder / "manifest")
@@ -135,4 +143,4 @@ class Table:
         return {int(name.removeprefix("month=")): [f"{target.name}/{name}"] for name in names}
 
     def _commit(self, folders: dict[int, list[str]], notes: dict) -> None:
-        self._manifest.write({"months": folders, "notes": notes})
+        self._manifest.write({"schema": self.schema.jsonValue(), "months": folders, "notes": notes})

@@ -42,6 +42,10 @@ class Warehouse:
     def table(self, name: str, schema: StructType, dated_by: str | None = None, sorted_by: Sequence[str] = ()) -> Table:
         return Table(self.folder / name, schema, dated_by, sorted_by)
 
+    def read(self, name: str) -> DataFrame:
+        """Any table by its name, such as 'market' or 'dashboard/alerts'."""
+        return Table.stored_at(self.folder / name).read()
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``name`` with ``rows`` and return them as stored."""
         table = self.table(name, rows.schema.toNullable())

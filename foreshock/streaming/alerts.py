@@ -10,7 +10,7 @@ from foreshock.sources.predictions import current_predictions, is_alert, valid_p
 from foreshock.stores.table import Table
 from foreshock.stores.warehouse import Warehouse
 from foreshock.streaming.inbox import DELIVERIES, Replay, into_table
-from foreshock.workspace import materialize, union_all
+from foreshock.workspace import materialize
 
 ALERTS = schema_of(ticker=STRING, prediction_date=DATE, score=DOUBLE, alert=BOOLEAN, alert_since=DATE)
 _HISTORY = schema_of(prediction_id=LONG, ticker=STRING, prediction_date=DATE, score=DOUBLE)
@@ -35,7 +35,7 @@ def alert_states(scores: DataFrame) -> DataFrame:
 
 
 def apply_predictions(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Bring the alerts up to date with a batch.
+    """Upsert the tickers that a batch changes.
 
     Newer days simply extend a ticker's state. Only a ticker with a backfill, which a repeated batch also looks like,
     is worked out again from the history of its scores.
@@ -44,17 +44,19 @@ def apply_predictions(warehouse: Warehouse, batch: DataFrame) -> None:
     arrived = materialize(current_predictions(batch))
     if not history.append(arrived):
         return
-    stored = table.read()
-    earliest = arrived.groupBy("ticker").agg(F.min("prediction_date").alias("earliest"))
-    backfilled = materialize(stored.join(earliest, "ticker").where("earliest <= prediction_date").select("ticker"))
+    earliest = arrived.groupBy("ticker").agg(F.min("prediction_date").alias("earliest_arrival"))
+    stored = materialize(table.read().join(earliest, "ticker", "left"))
+    unchanged = stored.where("earliest_arrival IS NULL").select(*ALERTS.names)
+    extended = stored.where("earliest_arrival > prediction_date")
+    backfilled = stored.where("earliest_arrival <= prediction_date").select("ticker")
 
     # The first and last day of an open alert stand for all of it.
     ends = F.explode(F.array_distinct(F.array_compact(F.array("alert_since", "prediction_date"))))
-    scores = union_all([stored.select("ticker", ends.alias("prediction_date"), "score"), arrived.select(*_SCORE)])
+    scores = extended.select("ticker", ends.alias("prediction_date"), "score").unionByName(arrived.select(*_SCORE))
     if not backfilled.isEmpty():
         redone = current_predictions(history.read().join(backfilled, "ticker", "left_semi")).select(*_SCORE)
         scores = scores.join(backfilled, "ticker", "left_anti").unionByName(redone)
-    table.replace(alert_states(scores))
+    table.replace(unchanged.unionByName(alert_states(scores)))
 
 
 def alerts_writer(predictions: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

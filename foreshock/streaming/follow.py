@@ -4,6 +4,7 @@ from typing import Literal
 
 from pyspark.sql import SparkSession
 
+from foreshock.plans.sentiment.tone import TextModels
 from foreshock.sources.landing import Landing
 from foreshock.stores.files import Location
 from foreshock.stores.warehouse import Warehouse
@@ -18,7 +19,13 @@ Stream = Literal["sentiment", "mentions", "headlines", "prices", "statements", "
 
 
 def follow_inbox(
-    spark: SparkSession, input_dir: str, output_dir: str, stream: Stream, inbox_dir: str, every_minutes: int = 0
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    stream: Stream,
+    inbox_dir: str,
+    every_minutes: int = 0,
+    text_models: TextModels = (),
 ) -> None:
     """Feed the Parquet files that arrive in ``inbox_dir`` to a streaming job.
 
@@ -26,7 +33,7 @@ def follow_inbox(
     """
     landing, warehouse, inbox = Landing(spark, input_dir), Warehouse(spark, output_dir), Location(spark, inbox_dir)
     writers = {
-        "sentiment": lambda: sentiment_writer(read_inbox(inbox, "feed_entries"), landing, warehouse),
+        "sentiment": lambda: sentiment_writer(read_inbox(inbox, "feed_entries"), landing, warehouse, text_models),
         "mentions": lambda: daily_mentions_writer(read_inbox(inbox, "feed_entries"), landing, warehouse),
         "headlines": lambda: headlines_writer(read_inbox(inbox, "feed_entries"), warehouse),
         "prices": lambda: closes_writer(read_inbox(inbox, "price_bars"), warehouse),

@@ -39,7 +39,7 @@ class Replay:
     """Backfills a streaming job from a landed table, which is handed to an inbox in order of arrival.
 
     The file source orders files only by their age. So each delivery is drained before the next one appears, which
-    keeps the order however many files a delivery has.
+    keeps the order however many files a delivery has. The table is cut up once: running again only finishes a replay.
     """
 
     def __init__(self, landing: Landing, name: str, arrival: str, folder: Location, deliveries: int = DELIVERIES):

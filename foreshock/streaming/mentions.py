@@ -8,16 +8,19 @@ The universe and the word list are those of the moment at which a stream starts.
 """
 
 import logging
-from datetime import UTC, datetime, timedelta
+from collections.abc import Sequence
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from foreshock.functions.columns import date_array
+from foreshock.operators.dedup import overlay
 from foreshock.operators.temporal import distinct_days, fill_days
 from foreshock.plans.quality.coverage import HOURLY_STALE_AFTER_HOURS
 from foreshock.plans.sentiment.daily import feed_scores, merge_sentiment
-from foreshock.plans.sentiment.mentions import MentionFinder, distressed, with_run_date
+from foreshock.plans.sentiment.mentions import MentionFinder, distressed, is_recent, with_run_date
 from foreshock.plans.sentiment.tone import TextModels, choose_scorer
 from foreshock.schemas import DATE, DOUBLE, INT, LONG, STRING, schema_of
 from foreshock.sources.landing import Landing
@@ -33,8 +36,23 @@ LATENESS_DAYS = 3
 DAILY_MENTIONS = schema_of(ticker=STRING, event_day=DATE, mentions=LONG, negative_mentions=LONG, mean_tone=DOUBLE)
 
 
-def _ledger(warehouse: Warehouse, day: str) -> Table:
-    return warehouse.table(f"mentions_by_{day}", schema_of(entry_id=LONG, ticker=STRING, **{day: DATE}, tone=INT), day)
+class MentionLedger:
+    """Every mention that a stream has delivered, dated by its column ``day``."""
+
+    def __init__(self, landing: Landing, warehouse: Warehouse, day: str, text_models: TextModels = ()):
+        schema = schema_of(entry_id=LONG, ticker=STRING, **{day: DATE}, tone=INT)
+        self._day = day
+        self._table = warehouse.table(f"mentions_by_{day}", schema, dated_by=day)
+        self._finder = MentionFinder(landing.table("companies"))
+        self._scorer = choose_scorer(landing, text_models)
+
+    def add(self, hits: DataFrame) -> None:
+        self._table.append(self._finder.toned_mentions(hits, self._day, self._scorer))
+
+    def on(self, days: Sequence[date]) -> DataFrame:
+        """The mentions of the given days, each once however often it was delivered."""
+        months = self._table.read(map(month_of, days))
+        return months.where(F.array_contains(date_array(days), F.col(self._day))).distinct()
 
 
 def daily_mentions(warehouse: Warehouse) -> Table:
@@ -44,10 +62,10 @@ def daily_mentions(warehouse: Warehouse) -> Table:
 def warn_if_stale(table: Table, now: datetime | None = None) -> bool:
     """Warn, and return True, if a table that should change every hour has not been written for over two."""
     written = table.written_at()
-    age = written and (now or datetime.now(UTC)) - written
-    stale = bool(age and age > timedelta(hours=HOURLY_STALE_AFTER_HOURS))
+    hours = ((now or datetime.now(UTC)) - written) / timedelta(hours=1) if written else 0
+    stale = hours > HOURLY_STALE_AFTER_HOURS
     if stale:
-        log.warning("%s was last written %.1f hours ago", table.folder.name, age / timedelta(hours=1))
+        log.warning("%s was last written %.1f hours ago", table.folder.name, hours)
     return stale
 
 
@@ -55,17 +73,16 @@ def sentiment_writer(
     entries: DataFrame, landing: Landing, warehouse: Warehouse, text_models: TextModels = ()
 ) -> DataStreamWriter:
     """Keep the sentiment table, with its means, up to date by the day of each poll."""
-    ledger, companies = _ledger(warehouse, "run_date"), landing.table("companies")
-    finder, scorer = MentionFinder(companies), choose_scorer(landing, text_models)
+    ledger = MentionLedger(landing, warehouse, "run_date", text_models)
+    tickers = landing.table("companies").select("ticker")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         warn_if_stale(warehouse.sentiment)
         days = distinct_days(batch, "fetched_at")
         if not days:
             return
-        ledger.append(finder.toned_mentions(distressed(with_run_date(batch), HOURLY_LOOKBACK_DAYS), "run_date", scorer))
-        mentions = ledger.read(map(month_of, days)).where(F.col("run_date").between(days[0], days[-1])).distinct()
-        scores = fill_days(companies.select("ticker"), days, "run_date", feed_scores(mentions)).select(
+        ledger.add(distressed(with_run_date(batch), HOURLY_LOOKBACK_DAYS))
+        scores = fill_days(tickers, days, "run_date", feed_scores(ledger.on(days))).select(
             "ticker", "run_date", F.col("feed_score").alias("sentiment_score"), F.col("mention_velocity").cast("double")
         )
         merge_sentiment(warehouse.sentiment, scores, days[0])
@@ -75,23 +92,24 @@ def sentiment_writer(
 
 def daily_mentions_writer(entries: DataFrame, landing: Landing, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each company's distress count and tone by day of publication, accepting entries up to three days late."""
-    table, ledger = daily_mentions(warehouse), _ledger(warehouse, "event_day")
-    finder, scorer = MentionFinder(landing.table("companies")), choose_scorer(landing)
-    dated = entries.withColumn("event_day", F.coalesce("published_at", "fetched_at").cast("date"))
-
-    def apply_batch(hits: DataFrame, _: int) -> None:
-        if months := ledger.append(finder.toned_mentions(hits, "event_day", scorer)):
-            days = ledger.read(months).distinct().groupBy("ticker", "event_day")
-            table.replace_months(
-                days.agg(
-                    F.count("*").alias("mentions"),
-                    F.count_if(F.col("tone") == -1).alias("negative_mentions"),
-                    F.avg("tone").alias("mean_tone"),
-                )
-            )
-
-    in_time = distressed(dated, LATENESS_DAYS).select("entry_id", "ticker", "event_day", "text")
-    return into_table(in_time, table, apply_batch)
+    table = daily_mentions(warehouse)
+    ledger = MentionLedger(landing, warehouse, "event_day")
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        days = distinct_days(batch, "event_day")
+        if not days:
+            return
+        ledger.add(distressed(batch, LATENESS_DAYS))
+        company_days = ledger.on(days).groupBy("ticker", "event_day")
+        changed = company_days.agg(
+            F.count("*").alias("mentions"),
+            F.count_if(F.col("tone") == -1).alias("negative_mentions"),
+            F.avg("tone").alias("mean_tone"),
+        )
+        table.replace_months(overlay(table.read(map(month_of, days)), changed, ["ticker", "event_day"]))
+
+    event_day = F.coalesce("published_at", "fetched_at").cast("date")
+    return into_table(entries.where(is_recent(LATENESS_DAYS)).withColumn("event_day", event_day), table, apply_batch)
 
 
 def sentiment_hourly_refresh(

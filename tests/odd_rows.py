@@ -17,12 +17,13 @@ from foreshock.schemas import FEATURES, LANDED
 from foreshock.sources.statements import RATIO_FIELDS, STATEMENT_FIELDS
 from tests.support import landed_table
 
-NAMES = {"ODD": "Öddity & Sons", "odd": "ODDITY (EU) Co.Ltd", "": " ", "　": None, "速📉": "速報 a+b", "O'D.D": "Inc"}
+NAMES = {"ODD": "Öddity & Sons", "odd": "ODDITY (EU) Co.Ltd", "": " ", "\u3000": None, "速📉": "速報 a+b", "O'D.D": "Inc"}
 TICKERS = [*NAMES, "QZVORA", "UNTRACKED"]
 NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.5, 1e-9, 7.25, 7.25, 1e6]
 AMOUNTS = ["12", "-4.5", "+.5", "0", "-0", "3e2", "1,0", " 7", "NaN", "", None, 8, 2.5, True, {}, []]
-DAYS_AS_TEXT = ["2024-12-31", "2025-03-31", "2025-02-29", "2025-3-31", "3/31/2025", " 03/31/2025 ", "\t2025-03-31", None]
-PHRASES = ["ÖDDITY's", "(eu)", "since", "a+b", "速報", "JOB", "cuts", "job cut", "rif", "tariff2", "dismal", " ", "&"]
+DAYS_AS_TEXT = ["2024-12-31", "2025-03-31", "2025-02-29", "2025-3-31", "3/31/2025", " 03/31/2025 ", "\t1/1/2025", None]
+PHRASES = ["ÖDDITY's", "(eu)", "since", "a+b", "速報", "JOB", "cuts", "job cut", "rif", "rif2", "dismal", "\u00a0", "&"]
+VALENCES = {"": 1.0, "öddity": 0.1, "速報": -4.0}
 BROKEN_BODIES = [None, "", "null", "7", '"text"', "[]", "{}", '{"articles": {}}', '{"articles": []} x', '[{"date": ']
 
 
@@ -57,7 +58,8 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
         return {"ticker": pick([*TICKERS, None]), "report_kind": kind, "fetched_at": time(), "body": body(content)}
 
     def point() -> dict:
-        return {"year": pick(["2018", "2025", "25", 2025]), "period": pick(["M01", "M12", "M00"]), "value": pick(AMOUNTS)}
+        month = {"year": pick(["2018", "2025", "25", 2025]), "period": pick(["M01", "M12", "M00"])}
+        return {**month, "value": pick(AMOUNTS)}
 
     def macro() -> dict:
         series = several(lambda: {"seriesID": pick(["UR_ALL", "LR_ALL", "lr_all"]), "data": several(point)})
@@ -110,11 +112,12 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
         "macro_responses": numbered("response_id", 120, macro),
         "news_responses": numbered("response_id", 300, news),
         "feed_entries": entries + entries[:60] * 2,
-        "tone_lexicon": [{"word": "", "valence": 1.0}, {"word": "öddity", "valence": 0.1}, {"word": "速報", "valence": -4.0}],
+        "tone_lexicon": [{"word": word, "valence": valence} for word, valence in VALENCES.items()],
         "layoff_notices": numbered("notice_id", 200, notice),
         "confirmed_layoffs": [{"ticker": pick(TICKERS), "event_date": time().date()} for _ in range(60)],
         "feature_archive": [
-            {"ticker": ticker, "trade_date": day, "label": pick([-1, 0, 1, 2])} | {name: pick(NUMBERS) for name in FEATURES}
+            {"ticker": ticker, "trade_date": day, "label": pick([-1, 0, 1, 2])}
+            | {name: pick(NUMBERS) for name in FEATURES}
             for ticker in NAMES
             for day in archive_days
         ],

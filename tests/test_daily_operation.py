@@ -83,6 +83,13 @@ def test_monitoring_logs_every_tested_feature_and_names_the_skipped(spark, tmp_p
     assert "Skipping the drift test of vol_21d" in caplog.text
 
 
+def test_the_serving_tables_hold_what_the_single_reports_return(spark, tables, warehouse):
+    dashboard.dashboard_refresh(spark, tables, warehouse.folder.path)
+    panels = {"alerts": "risk_alerts", "histogram": "score_histogram", "top_companies": "top_risk_companies"}
+    for panel, statement in panels.items():
+        assert_matches_sql(warehouse.read(f"dashboard/{panel}"), spec(statement), tables)
+
+
 def test_demo_runs_can_be_kept_in_the_metric_history(spark, tables):
     with_demo = dashboard.metric_history(spark, tables, include_demo=True)
     assert with_demo.count() == 90

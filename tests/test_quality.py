@@ -11,7 +11,7 @@ from foreshock.plans.health import data, scorecard
 from foreshock.plans.health.artifacts import artifact_checks
 from foreshock.plans.quality import data_tests, gates, keys
 from foreshock.plans.quality.gates import ValidationFailed
-from foreshock.schemas import FEATURES, LANDED, MATRIX, SCORES
+from foreshock.schemas import FEATURES, MATRIX, SCORES
 from foreshock.workspace import small_frame
 from tests.support import day, land, moment, rows_of
 
@@ -93,10 +93,10 @@ def test_a_second_migration_deletes_nothing(spark, tables, warehouse, tmp_path):
     deleted = keys.unique_key_migration(spark, tables, warehouse.folder.path)
     for name in ("prediction_log", "layoff_notices"):
         original = spark.read.parquet(f"{tables}/{name}.parquet")
-        cleaned = warehouse.table(f"cleaned_{name}", LANDED[name])
-        gone = original.exceptAll(cleaned.read())
+        cleaned = warehouse.read(f"cleaned_{name}")
+        gone = original.exceptAll(cleaned)
         assert rows_of(gone, gone.columns[0]) == rows_of(deleted.where(F.col("table_name") == name), "deleted_id")
-        cleaned.read().write.parquet(f"{tmp_path}/again/{name}.parquet")
+        cleaned.write.parquet(f"{tmp_path}/again/{name}.parquet")
     assert keys.unique_key_migration(spark, f"{tmp_path}/again").isEmpty()
 
 

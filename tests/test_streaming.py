@@ -108,6 +108,12 @@ def test_backfills_break_and_mend_an_alert(warehouse, deliver):
     assert alert_after((10, 11, 0.5)) == [(day(11), 0.5, None)]
 
 
+def test_a_live_inbox_carries_on_from_a_replay(spark, few_tables, warehouse, deliver):
+    replayed = rows_of(alerts.stream_risk_alerts(spark, few_tables, warehouse.folder.path, deliveries=1))
+    deliver("alerts", "prediction_log", [{"prediction_id": 0, "ticker": "~", "prediction_date": day(0), "score": 0.9}])
+    assert rows_of(warehouse.read("open_alerts")) == [*replayed, ("~", day(0), 0.9, True, day(0))]
+
+
 def test_the_statement_ledger_spans_a_stop_and_a_further_restart_writes_nothing(spark, tmp_path, warehouse):
     bodies = ['{"quarterlyReports": [{}, 1]}', "[{}]", '{"Note": "no"}', '{"quarterlyReports": [', "7", None]
     rows = [{"response_id": n, "report_kind": "balance_sheet", "body": body} for n, body in enumerate(bodies)]
