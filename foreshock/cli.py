@@ -3,43 +3,20 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, date, datetime
+from importlib import import_module
+from pkgutil import walk_packages
 from typing import Literal, get_args, get_origin
 
-from foreshock.plans import daily
-from foreshock.plans.employers import groups, labels, matching
-from foreshock.plans.features import alignment, latest, matrix, registry
-from foreshock.plans.health import data, model, scorecard
-from foreshock.plans.ingest import fundamentals, macro, market, notices, watermarks
-from foreshock.plans.monitoring import drift, evaluation, outcomes, spread
-from foreshock.plans.monitoring import run as monitoring
-from foreshock.plans.quality import coverage, data_tests, gates, keys
-from foreshock.plans.sentiment import daily as sentiment
-from foreshock.plans.sentiment import mentions, tone
-from foreshock.plans.serving import dashboard, prediction_log, scoring
-from foreshock.plans.training import backtests
-from foreshock.plans.training import run as training
+from foreshock import plans, streaming
+from foreshock.plans.health.scorecard import is_healthy
+from foreshock.plans.quality.gates import ValidationFailed
 from foreshock.session import build_session
 from foreshock.sources.guard import MissingColumns
-from foreshock.streaming import alerts, follow, headlines, prices, statements
-from foreshock.streaming import mentions as mention_streams
 
 log = logging.getLogger(__name__)
 
-_JOB_MODULES = (
-    daily,
-    *(market, fundamentals, macro, notices, watermarks),
-    *(mentions, tone, sentiment),
-    *(matching, groups, labels),
-    *(matrix, alignment, latest, registry),
-    *(gates, data_tests, keys, coverage),
-    *(training, backtests),
-    *(scoring, prediction_log, dashboard),
-    *(monitoring, drift, evaluation, outcomes, spread),
-    *(scorecard, data, model),
-    *(follow, mention_streams, headlines, prices, statements, alerts),
-)
 _PARSERS = {
     str: str,
     str | None: str,
@@ -50,23 +27,23 @@ _PARSERS = {
 }
 
 
-def jobs() -> list[Callable]:
-    """The entry points: public functions that take a session and then an input or an output folder."""
-    starts = (["spark", "input_dir"], ["spark", "output_dir"])
-    return [
-        function
-        for module in _JOB_MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-        if list(inspect.signature(function).parameters)[:2] in starts
-    ]
+def jobs() -> Iterator[Callable]:
+    """The entry points: the public functions of the job packages that take a session and then a folder."""
+    for package in (plans, streaming):
+        for module in walk_packages(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+                leading = list(inspect.signature(function).parameters)[:2]
+                is_own = function.__module__ == module.name and not name.startswith("_")
+                if is_own and leading in (["spark", "input_dir"], ["spark", "output_dir"]):
+                    yield function
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Parameters that have no form in text, such as ensembles, are left at their defaults."""
     now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     default = {"run_date": now.date(), "checked_at": now}.get(parameter.name, parameter.default)
-    flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
+    flag = "--" + parameter.name.replace("_", "-")
+    kind = parameter.annotation
     optional = {"default": default, "help": "default: %(default)s"}
     presence = {"required": True} if default is parameter.empty else optional
     if kind is bool:
@@ -95,12 +72,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show or save its result. The exit status is 1 when data fails a check that is enforced."""
     options = vars(build_parser().parse_args(arguments))
-    job, save = options.pop("job"), options.pop("save")
+    job = options.pop("job")
+    save = options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("foreshock").setLevel(logging.INFO)
     try:
         result = job(build_session(), **options)
-    except (gates.ValidationFailed, MissingColumns) as failure:
+    except (ValidationFailed, MissingColumns) as failure:
         log.error("%s", failure)
         return 1
     if result is None:
@@ -109,4 +87,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.write.parquet(save)
     else:
         result.show(truncate=False)
-    return int("healthy" in result.columns and not scorecard.is_healthy(result))
+    return int("healthy" in result.columns and not is_healthy(result))

@@ -19,7 +19,7 @@ SEED = 42
 
 # Every tree level is a pass over all partitions, so they should be neither tiny nor too large to cache.
 _FEWEST_ROWS_PER_TASK = 10_000
-_MOST_ROWS_PER_TASK = 500_000
+_MOST_ROWS_PER_TASK = 200_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -73,7 +73,8 @@ class TrainingSet:
     """
 
     def __init__(self, matrix: DataFrame, features: Sequence[str] = FEATURES, side_by_side: int = 1):
-        is_positive, inputs = F.col("label").eqNullSafe(1), _inputs(features)
+        is_positive = F.col("label").eqNullSafe(1)
+        inputs = _inputs(features)
         varies = F.array(*[F.min(value) < F.max(value) for value in inputs])
         self.size, self.positives, self._varies = matrix.agg(F.count("*"), F.count_if(is_positive), varies).first()
         cores = math.ceil(matrix.sparkSession.sparkContext.defaultParallelism / side_by_side)

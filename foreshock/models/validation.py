@@ -17,6 +17,7 @@ FOLDS = 5
 
 
 def shuffled_folds(matrix: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """The matrix with a ``fold`` for every row, each fold having the same share of positives."""
     return deal_stratified(matrix, DAY_KEY, "label", folds, seed)
 
 

@@ -24,7 +24,8 @@ def connected_components(links: DataFrame, by: Sequence[str], one: str, other: s
     def with_least(rows: DataFrame, end: str) -> DataFrame:
         """Add the ``least`` neighbour below one end of each edge."""
         least = rows.groupBy(*by, F.col("node").alias("_end")).agg(F.min("root").alias("least"))
-        keyed, keys = rows.withColumn("_end", F.col(end)), [*by, "_end"]
+        keyed = rows.withColumn("_end", F.col(end))
+        keys = [*by, "_end"]
         return keyed.join(F.broadcast(least), keys, "left") if small else salted_join(keyed, least, keys, "left")
 
     while not _only_stars(edges, by):

@@ -105,12 +105,14 @@ def sketched_ks_statistics(samples: DataFrame, features: Sequence[str]) -> DataF
 
 
 def has_enough_values() -> Column:
+    """Whether both samples of a statistic are large enough for it to mean something."""
     return F.least("n_baseline", "n_current") >= LEAST_SAMPLE
 
 
 def with_verdict(statistics: DataFrame, significance: float = SIGNIFICANCE) -> DataFrame:
     """The statistics with enough values on both sides, each with its asymptotic ``p_value`` and ``drifted`` flag."""
-    baseline, current = F.col("n_baseline").cast("double"), F.col("n_current")
+    baseline = F.col("n_baseline").cast("double")
+    current = F.col("n_current")
     sized = statistics.where(has_enough_values())
     scaled = sized.withColumn("p_value", F.col("ks_stat") ** 2 * baseline * current / (baseline + current))
     tested = scaled.withColumn("p_value", kolmogorov_tail(F.col("p_value")))

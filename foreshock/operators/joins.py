@@ -42,7 +42,8 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.rows, self.keys = rows, list(keys)
+        self.rows = rows
+        self.keys = list(keys)
 
     @cached_property
     def is_small(self) -> bool:
@@ -63,14 +64,16 @@ def salted_join(
     Adaptive execution splits skewed joins too, but not when a side reuses the partitioning of an aggregation, and it
     goes by input bytes rather than by matches. The salt is a hash of the row, so a retried task deals the same way.
     """
-    spark, bucket = left.sparkSession, F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    spark = left.sparkSession
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
     sizes = dict(left.groupBy(bucket).count().collect())
     fair = max(rows_per_piece, _HOT_FACTOR * sum(sizes.values()) // _BUCKETS)
     most_pieces = shuffle_partitions(spark)
     hot = [(number, min(math.ceil(size / fair), most_pieces)) for number, size in sizes.items() if size > fair]
     if not hot:
         return left.join(right.hint("merge"), list(keys), how)
-    splits, pieces = small_frame(spark, hot, schema_of(_bucket=LONG, _pieces=INT)), F.coalesce("_pieces", F.lit(1))
+    splits = small_frame(spark, hot, schema_of(_bucket=LONG, _pieces=INT))
+    pieces = F.coalesce("_pieces", F.lit(1))
 
     def with_pieces(rows: DataFrame) -> DataFrame:
         return rows.withColumn("_bucket", bucket).join(F.broadcast(splits), "_bucket", "left")

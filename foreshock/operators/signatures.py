@@ -87,7 +87,8 @@ def letter_signatures(texts: DataFrame, cutoff: int) -> tuple[DataFrame, DataFra
     both texts read the same in each of them once all other letters are struck out. Every signature draws on the whole
     text, which keeps names apart that share a word such as 'logistics'.
     """
-    length, spelled = F.length("text"), F.col("_spelled")
+    length = F.length("text")
+    spelled = F.col("_spelled")
     longest_partner = F.floor(length * (200 - cutoff) / cutoff)
 
     def classes(size: Column) -> Column:

@@ -20,7 +20,8 @@ class WordFinder:
     """
 
     def __init__(self, dictionary: DataFrame, whole_words: bool = False):
-        self._words, self._whole_words = Lookup(dictionary, ["word"]), whole_words
+        self._words = Lookup(dictionary, ["word"])
+        self._whole_words = whole_words
 
     @cached_property
     def _lengths(self) -> list[int]:
@@ -33,7 +34,8 @@ class WordFinder:
         """
         text_columns = [name for name in texts.columns if name != "text"]
         word_columns = [name for name in self._words.rows.columns if name != "word"]
-        token, distinct_tokens = F.col("token"), F.array_distinct(split_at_space(F.col("text")))
+        token = F.col("token")
+        distinct_tokens = F.array_distinct(split_at_space(F.col("text")))
         # A long token is known by its digest, or each of its substrings would carry all of it.
         key = F.when(F.length(token) < _DIGEST_LENGTH, token).otherwise(F.sha2(token, 256))
         tokens = (

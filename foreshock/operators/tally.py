@@ -8,7 +8,8 @@ class Tally:
     """Build the job on ``rows``, run it, and then ask for ``counts``."""
 
     def __init__(self, rows: DataFrame, **aggregates: Column):
-        self._source, self._observation = rows, Observation()
+        self._source = rows
+        self._observation = Observation()
         self._aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         self.rows = rows.observe(self._observation, *self._aggregates)
 

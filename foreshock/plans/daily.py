@@ -69,7 +69,8 @@ class DailyRun:
                 self._stages.record(stage.__name__, self.run_date)
 
     def market(self) -> None:
-        table, bars = self.warehouse.market, self.landing.table("price_bars")
+        table = self.warehouse.market
+        bars = self.landing.table("price_bars")
         if table.is_readable():
             apply_increment(table, bars, self.run_date)
         else:
@@ -133,6 +134,7 @@ def daily_run(
     With ``strict``, a failed column test stops the run before scoring. A warehouse that never had a model gets
     ``first_model`` fitted on the landed training matrix; if there is still no model, scoring is skipped with a warning.
     """
-    landing, warehouse = Landing(spark, input_dir, optional=TEXT_SOURCES), Warehouse(spark, output_dir)
+    landing = Landing(spark, input_dir, optional=TEXT_SOURCES)
+    warehouse = Warehouse(spark, output_dir)
     DailyRun(landing, warehouse, run_date, strict, text_models).run(first_model)
     return run_report(warehouse, run_date)

@@ -23,6 +23,7 @@ def notice_labels(notices: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def build_labels(table: Table, notices: DataFrame, companies: DataFrame) -> None:
+    """Write the labels of the given notices, unless there are none, and report how many resolved."""
     labels = Tally(notice_labels(notices, companies), matched=F.count("ticker"), other=F.count_if(F.isnull("ticker")))
     table.replace_unless_empty(labels.rows)
     log.info("Notices: %(matched)d matched, %(other)d unresolved", labels.counts())
@@ -30,7 +31,8 @@ def build_labels(table: Table, notices: DataFrame, companies: DataFrame) -> None
 
 def notice_labels_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resolve the landed notices and write the label table. Without notices, existing labels are kept."""
-    landing, table = Landing(spark, input_dir), Warehouse(spark, output_dir).labels
+    landing = Landing(spark, input_dir)
+    table = Warehouse(spark, output_dir).labels
     build_labels(table, notices_table(landing), landing.table("companies"))
     return table.read()
 

@@ -44,7 +44,8 @@ def macro_asof(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def fundamentals_asof(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every trading day with its latest quarterly report, once as dated and once as it could have been published."""
-    landing, each_lag = Landing(spark, input_dir), F.explode(F.lit([0, PUBLICATION_LAG_DAYS]))
+    landing = Landing(spark, input_dir)
+    each_lag = F.explode(F.lit([0, PUBLICATION_LAG_DAYS]))
     reports = fundamentals_table(landing).drop("provider").withColumn("lag_days", each_lag)
     effective = reports.withColumn("effective", F.date_add("fiscal_date", "lag_days"))
     days = trading_days(landing.table("price_bars")).withColumn("lag_days", each_lag)

@@ -19,6 +19,8 @@ from foreshock.workspace import concurrently, empty_frame, materialize
 
 
 class Sources(NamedTuple):
+    """The five tables that the matrix is made of."""
+
     market: DataFrame
     fundamentals: DataFrame
     sentiment: DataFrame
@@ -52,14 +54,17 @@ class Sources(NamedTuple):
 
 
 def stage_market(market: DataFrame) -> DataFrame:
+    """The trading days, which become the rows of the matrix."""
     return conform(market, schemas.MARKET).dropna(subset=["ticker", "trade_date"])
 
 
 def stage_fundamentals(fundamentals: DataFrame) -> DataFrame:
+    """The dated reports. An unknown ratio stays null, as 0 would be a statement about the company."""
     return conform(fundamentals, schemas.FUNDAMENTALS).dropna(subset=["ticker", "fiscal_date"]).drop("provider")
 
 
 def stage_sentiment(sentiment: DataFrame) -> DataFrame:
+    """The dated scores, with a missing one counting as a quiet day."""
     keyed = conform(sentiment, schemas.SENTIMENT).dropna(subset=["ticker", "run_date"])
     return keyed.fillna(0.0, list(schemas.SENTIMENT_FEATURES))
 

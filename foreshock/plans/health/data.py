@@ -54,10 +54,12 @@ def source_check(
 
 
 def landed_source_checks(landing: Landing, run_date: date) -> DataFrame:
+    """One ``source_check`` per raw feed, dated by the arrival of its rows."""
     least_rows = {"price_bars": LEAST_PRICE_ROWS, "macro_responses": LEAST_MACRO_ROWS}
 
     def check(name: str, arrival: str) -> DataFrame:
-        rows, required = landing.as_found(name), LANDED[name].names
+        rows = landing.as_found(name)
+        required = LANDED[name].names
         return source_check(landing.spark, name, rows, required, arrival, least_rows.get(name, 1), run_date)
 
     return union_all(concurrently(landing.spark, [partial(check, name, at) for name, (at, _) in ARRIVALS.items()]))
@@ -82,7 +84,8 @@ def matrix_checks(matrix: DataFrame | None, companies: DataFrame) -> DataFrame:
 
     rows, positives, gaps = F.col("rows"), F.col("positives"), F.col("gaps")
     found, tracked = F.col("universe.found"), F.col("universe.tracked")
-    positive_pct, gap_pct = share(100 * positives, rows), share(100 * gaps, rows)
+    positive_pct = share(100 * positives, rows)
+    gap_pct = share(100 * gaps, rows)
     found_pct = share(100 * found, tracked)
 
     def line(name: str, amount: Column, pct: Column, *rules: tuple[Column | bool, Verdict]) -> dict:

@@ -37,7 +37,8 @@ def scoring_trial(models: ModelStore, matrix: DataFrame) -> DataFrame:
 
 def model_checks(trial: DataFrame) -> DataFrame:
     """A scoring trial as three checks."""
-    unscored, spread = F.col("rows_scored") == 0, F.col("spread_status")
+    unscored = F.col("rows_scored") == 0
+    spread = F.col("spread_status")
     rules = {
         "model_scoring": [(F.isnull("out_of_range"), FAIL), (unscored, SKIP)],
         "score_range": [(unscored, SKIP), (F.col("out_of_range") > 0, FAIL)],
@@ -53,7 +54,8 @@ def health_model_checks(
 
     A warehouse that never had a model gets ``first_model`` fitted and saved. Without both classes there is no row.
     """
-    landing, models = Landing(spark, input_dir), Warehouse(spark, output_dir).models
+    landing = Landing(spark, input_dir)
+    models = Warehouse(spark, output_dir).models
     if first_model and models.newest_version() is None:
         training = TrainingSet(landing.table("feature_archive"))
         if not training.has_both_classes:

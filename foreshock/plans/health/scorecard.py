@@ -31,7 +31,8 @@ TOTAL = "total"
 
 def roll_up(checks: DataFrame) -> DataFrame:
     """One row per ``stage`` of the checks, and one for their total."""
-    counted, pct = F.col("status") != SKIP.status, F.col("pct")
+    counted = F.col("status") != SKIP.status
+    pct = F.col("pct")
     stages = checks.rollup("stage").agg(
         F.count("*").cast("int").alias("checks"),
         F.count_if(~counted).cast("int").alias("skipped"),
@@ -44,6 +45,7 @@ def roll_up(checks: DataFrame) -> DataFrame:
 
 
 def is_healthy(card: DataFrame) -> bool:
+    """Whether a scorecard's total is good enough."""
     return card.where(F.col("stage") == TOTAL).first().healthy
 
 
@@ -82,7 +84,8 @@ def _if_readable(table: Table) -> DataFrame | None:
 
 def _stored_source_checks(warehouse: Warehouse, run_date: date) -> DataFrame:
     def check(table: Table, dated_by: str, least_rows: int = 1) -> DataFrame:
-        rows, written = _if_readable(table), table.written_at()
+        rows = _if_readable(table)
+        written = table.written_at()
         return data.source_check(
             warehouse.spark, table.folder.name, rows, [], dated_by, least_rows, run_date, written and written.date()
         )

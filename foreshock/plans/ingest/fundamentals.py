@@ -62,12 +62,14 @@ def quarterly_ratios(reports: DataFrame) -> DataFrame:
 
 
 def fundamentals_table(landing: Landing) -> DataFrame:
+    """The fundamentals of all landed responses, without storing them."""
     return quarterly_ratios(flatten_reports(landing.spread("statement_responses")))
 
 
 def load_fundamentals(warehouse: Warehouse, responses: DataFrame, run_date: date, waves: int = 1) -> None:
     """Replace the stored ratios wave by wave. A restart on the same day keeps the rows of finished tickers."""
-    table, progress = warehouse.fundamentals, warehouse.progress("fundamentals")
+    table = warehouse.fundamentals
+    progress = warehouse.progress("fundamentals")
     pending = progress.pending(responses, "ticker", run_date)
     for in_wave in waves_of("ticker", waves):
         batch = pending.where(in_wave)

@@ -36,10 +36,12 @@ def monthly_rates(answers: DataFrame) -> DataFrame:
 
 
 def macro_table(landing: Landing) -> DataFrame:
+    """The monthly rates of all landed responses, without storing them."""
     return monthly_rates(answered_series(landing.table("macro_responses")))
 
 
 def load_macro(table: Table, responses: DataFrame) -> None:
+    """Replace the stored table, and report the responses that could not be used."""
     problems = {problem: F.count_if(F.col("outcome") == problem) for problem in ("failed", "unreadable")}
     answers = Tally(answered_series(responses), **problems)
     table.replace(monthly_rates(answers.rows))

@@ -30,11 +30,13 @@ def _with_return(closes: DataFrame) -> DataFrame:
 
 
 def with_volatility(closes: DataFrame) -> DataFrame:
+    """Add ``vol_7d``, ``vol_14d`` and ``vol_21d`` to one close per ticker and trading day."""
     columns = {f"vol_{rows}d": rolling_volatility("log_return", ["ticker"], "trade_date", rows) for rows in WINDOWS}
     return _with_return(closes).withColumns(columns).drop("log_return")
 
 
 def market_table(bars: DataFrame) -> DataFrame:
+    """The market table of the given bars, without storing it."""
     return with_volatility(latest_closes(dated_bars(bars))).select(*MARKET.names)
 
 

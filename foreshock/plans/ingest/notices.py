@@ -29,6 +29,7 @@ def distinct_notices(sightings: DataFrame) -> DataFrame:
 
 
 def notices_table(landing: Landing) -> DataFrame:
+    """The distinct notices of all landed registers, without storing them."""
     return distinct_notices(notice_sightings(read_state_registers(landing)))
 
 
@@ -37,7 +38,8 @@ def load_notices(warehouse: Warehouse, scraped: DataFrame, run_date: date, waves
 
     Scraped rows are kept by id, so that one delivered in two runs is still a single sighting.
     """
-    seen, progress = warehouse.table("notice_sightings", NOTICE_SIGHTINGS), warehouse.progress("notices")
+    seen = warehouse.table("notice_sightings", NOTICE_SIGHTINGS)
+    progress = warehouse.progress("notices")
     pending = progress.pending(scraped, "state_code", run_date)
     for in_wave in waves_of("state_code", waves):
         batch = pending.where(in_wave)
@@ -62,10 +64,12 @@ def notices_load(
 
 
 def notice_register(warehouse: Warehouse) -> Table:
+    """The table with one row per company, state and day of a layoff."""
     return warehouse.table("notice_register", NOTICE_SIGHTINGS, dated_by="event_date")
 
 
 def rejected_notices(warehouse: Warehouse) -> Table:
+    """The table of scraped notices that named no company."""
     return warehouse.table("rejected_notices", LANDED["layoff_notices"])
 
 
@@ -77,7 +81,8 @@ def upsert_notices(warehouse: Warehouse, batch: DataFrame) -> bool:
     if missing := missing_columns(batch, LANDED["layoff_notices"].names):
         log.warning("Skipping a batch of notices without %s", ", ".join(missing))
         return False
-    named, rejected = F.col("company").isNotNull(), rejected_notices(warehouse)
+    named = F.col("company").isNotNull()
+    rejected = rejected_notices(warehouse)
     rejected.append(batch.where(~named).join(rejected.read(), "notice_id", "left_anti"))
     notice_register(warehouse).merge(
         notice_sightings(batch.where(named)),

@@ -76,7 +76,8 @@ def feature_drift_monthly(spark: SparkSession, input_dir: str, baseline_end: dat
 
 def feature_drift_approx(spark: SparkSession, input_dir: str, baseline_end: date = defaults.BASELINE_END) -> DataFrame:
     """Screen all features in a single pass: the rows from ``baseline_end`` on against those before it."""
-    matrix, is_old = Landing(spark, input_dir).spread("feature_archive"), F.col("trade_date") < baseline_end
+    matrix = Landing(spark, input_dir).spread("feature_archive")
+    is_old = F.col("trade_date") < baseline_end
     samples = matrix.withColumns({"in_baseline": is_old, "in_current": ~is_old})
     return drift.sketched_ks_statistics(samples, FEATURES).where(drift.has_enough_values())
 

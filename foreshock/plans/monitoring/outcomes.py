@@ -50,6 +50,7 @@ MATCH_MODES = {"exact": exact_outcomes, "window": window_outcomes}
 
 
 def landed_outcomes(landing: Landing, match_mode: MatchMode = "window") -> DataFrame:
+    """The due predictions of the landed log, labelled by the landed confirmed layoffs."""
     due = due_predictions(landing.table("prediction_log"))
     return MATCH_MODES[match_mode](due, landing.table("confirmed_layoffs"))
 

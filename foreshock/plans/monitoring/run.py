@@ -51,7 +51,8 @@ def monitor(
     match_mode: MatchMode,
 ) -> DataFrame:
     """Run the three stages, skipping one whose input is None, and sum them up in one row. Drift never blocks."""
-    tests, measures = [], None
+    tests = []
+    measures = None
     if samples is None:
         log.warning("Skipping the drift tests: the baseline or the current matrix is missing")
     else:
@@ -77,7 +78,8 @@ def monitoring_run(
 ) -> DataFrame:
     """Monitor the landed matrix and prediction log, and decide on the newest version in the landed run metrics."""
     landing = Landing(spark, input_dir)
-    matrix, runs = landing.if_usable("feature_archive"), landing.if_usable("run_metrics")
+    matrix = landing.if_usable("feature_archive")
+    runs = landing.if_usable("run_metrics")
     return monitor(
         Warehouse(spark, output_dir),
         samples=None if matrix is None else against_own_past(matrix, baseline_end),
@@ -94,7 +96,8 @@ def warehouse_monitoring_run(
 ) -> DataFrame:
     """Monitor what the daily run wrote: its matrix against the baseline, its predictions against its labels."""
     warehouse = Warehouse(spark, output_dir)
-    baseline, current = warehouse.features.read(BASELINE), warehouse.features.read(CURRENT)
+    baseline = warehouse.features.read(BASELINE)
+    current = warehouse.features.read(CURRENT)
     return monitor(
         warehouse,
         samples=None if baseline is None else two_samples(baseline, current, MONITORED_FEATURES),

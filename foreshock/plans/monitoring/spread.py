@@ -15,6 +15,7 @@ _DISTINCT_SKETCH_BITS = 14
 
 
 def known_version() -> Column:
+    """The model version to group by, which is 'unknown' where none was logged."""
     return F.coalesce("model_version", F.lit("unknown")).alias("model_version")
 
 

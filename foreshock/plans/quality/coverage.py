@@ -27,7 +27,8 @@ DAILY_STALE_FROM_HOURS = 72
 
 def ticker_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per source and ticker, whether it is 'covered', 'missing' from the source, or 'unexpected' in it."""
-    landing, names = Landing(spark, input_dir), ("companies", *TICKER_TABLES)
+    landing = Landing(spark, input_dir)
+    names = ("companies", *TICKER_TABLES)
     sightings = union_all(landing.table(name).select("ticker", F.lit(name).alias("found_in")) for name in names)
     counts = [F.count_if(F.col("found_in") == name).alias(name) for name in names]
     per_ticker = materialize(sightings.dropna().groupBy("ticker").agg(*counts))
@@ -49,7 +50,8 @@ def source_freshness(
     spark: SparkSession, input_dir: str, checked_at: datetime = defaults.FRESHNESS_CHECK_TIME
 ) -> DataFrame:
     """When each ticker, feed and state last delivered, as of ``checked_at`` (UTC), and whether that is too long ago."""
-    landing, now = Landing(spark, input_dir), F.lit(checked_at.isoformat()).cast("timestamp_ntz")
+    landing = Landing(spark, input_dir)
+    now = F.lit(checked_at.isoformat()).cast("timestamp_ntz")
 
     def last_arrivals(name: str, arrival: str, unit: str | None) -> DataFrame:
         rows = landing.table(name).where(F.col(arrival) <= now)

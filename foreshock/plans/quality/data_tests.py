@@ -31,6 +31,7 @@ class ColumnTest(NamedTuple):
 
 
 def matrix_tests(table: str) -> tuple[ColumnTest, ...]:
+    """The tests of a feature matrix that goes by the given name."""
     required = [ColumnTest(table, column) for column in ("ticker", "trade_date", "close_price", "label")]
     return (*required, ColumnTest(table, "label", accepted=(0, 1)))
 
@@ -82,6 +83,7 @@ def report_failures(results: DataFrame, strict: bool) -> list[str]:
 
 
 def check_matrix_columns(matrix: DataFrame, strict: bool = False) -> list[str]:
+    """Test a matrix, and report and return its failures."""
     return report_failures(run_tests({"matrix": matrix}, matrix_tests("matrix")), strict)
 
 

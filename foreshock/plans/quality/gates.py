@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 
 SUMMARY_OFFENDERS = 5
 
+# These pass at 0; the other gates count something that must be there.
+_GATES_THAT_COUNT_FAULTS = ("columns", "null_tickers", "blank_tickers")
+
 
 class ValidationFailed(ValueError):
     """Data broke a rule that the caller asked to have enforced."""
@@ -42,22 +45,21 @@ def matrix_gates(matrix: DataFrame, require_positive: bool = True) -> DataFrame:
 
     Rows to be scored have no labels yet; ``require_positive=False`` leaves that gate out.
     """
-    must_be_zero, must_be_positive = (lambda count: count == 0), (lambda count: count > 0)
-    gates = {
-        "columns": (F.lit(len(missing_columns(matrix, DAY_KEY + FEATURES))).cast("long"), must_be_zero),
-        "not_empty": (F.count("*"), must_be_positive),
-        "null_tickers": (F.count_if(F.isnull("ticker")), must_be_zero),
-        "critical_columns": (fewest_known(), must_be_positive),
-        "blank_tickers": (F.count_if(~has_text(F.col("ticker"))), must_be_zero),
+    counts = {
+        "columns": F.lit(len(missing_columns(matrix, DAY_KEY + FEATURES))).cast("long"),
+        "not_empty": F.count("*"),
+        "null_tickers": F.count_if(F.isnull("ticker")),
+        "critical_columns": fewest_known(),
+        "blank_tickers": F.count_if(~has_text(F.col("ticker"))),
     }
     if require_positive:
-        gates["positive_labels"] = (F.count_if(F.col("label") == 1), must_be_positive)
+        counts["positive_labels"] = F.count_if(F.col("label") == 1)
     lines: list[dict] = []
-    for number, (gate, (_, passes)) in enumerate(gates.items(), 1):
-        passed = passes(F.col(gate))
+    for number, gate in enumerate(counts, 1):
+        passed = F.col(gate) == 0 if gate in _GATES_THAT_COUNT_FAULTS else F.col(gate) > 0
         blocking = ~passed & ~any_of(~line["passed"] for line in lines)
         lines.append({"gate_no": number, "gate": gate, "measured": F.col(gate), "passed": passed, "blocking": blocking})
-    measured = with_nulls_for_missing(matrix, MATRIX).agg(*[count.alias(gate) for gate, (count, _) in gates.items()])
+    measured = with_nulls_for_missing(matrix, MATRIX).agg(*[count.alias(gate) for gate, count in counts.items()])
     return measured.select(as_rows(*lines))
 
 

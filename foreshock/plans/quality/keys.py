@@ -42,7 +42,8 @@ def enforce_unique_key(
 ) -> DataFrame:
     """Write ``cleaned_<name>`` with only the highest id of each complete key, and list the rows that were left out."""
     key_columns = {f"_key{number}": part for number, part in enumerate(key)}
-    keys, keyed = list(key_columns), rows.withColumns(key_columns)
+    keys = list(key_columns)
+    keyed = rows.withColumns(key_columns)
     groups = keyed.dropna(subset=keys).groupBy(*keys).agg(F.max(row_id).alias("kept_id"), F.count("*").alias("copies"))
     contested = materialize(groups.where(F.col("copies") > 1).drop("copies"))
     marked = Lookup(contested, keys).join(keyed, "left")
@@ -56,7 +57,8 @@ def enforce_unique_key(
 
 def unique_key_migration(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write copies of the prediction and notice logs on which their unique keys hold; returns the rows dropped."""
-    landing, warehouse = Landing(spark, input_dir), Warehouse(spark, output_dir)
+    landing = Landing(spark, input_dir)
+    warehouse = Warehouse(spark, output_dir)
     logs = {
         "prediction_log": ([F.col("ticker"), F.col("prediction_date")], "prediction_id"),
         "layoff_notices": ([F.col("company"), F.col("state_code"), event_date()], "notice_id"),

@@ -41,12 +41,14 @@ def lookbacks(days: Sequence[date], previous_run: date | None = None) -> list[tu
 
 
 def feed_scores(mentions: DataFrame) -> DataFrame:
+    """Per ticker and run day with any mention, their number and mean tone."""
     return mentions.groupBy("ticker", "run_date").agg(
         F.count("*").alias("mention_velocity"), F.avg("tone").alias("feed_score")
     )
 
 
 def with_mean(sentiment: DataFrame) -> DataFrame:
+    """Complete daily scores with their trailing mean."""
     mean = rolling_mean("sentiment_score", ["ticker"], "run_date", MEAN_ROWS)
     return sentiment.withColumn("sentiment_score_ma7d", mean).select(*SENTIMENT.names)
 
@@ -65,7 +67,8 @@ def blended_scores(
     landing: Landing, scorer: Scorer, days: Sequence[date], previous_run: date | None = None
 ) -> DataFrame:
     """Every company's score on the given run days: news and feed tone, weighted by their volumes."""
-    since, companies = days[0] if days else None, landing.table("companies")
+    since = days[0] if days else None
+    companies = landing.table("companies")
 
     def feeds() -> DataFrame:
         calendar = small_frame(landing.spark, lookbacks(days, previous_run), schema_of(run_date=DATE, lookback=INT))
@@ -85,6 +88,7 @@ def blended_scores(
 
 
 def sentiment_table(landing: Landing) -> DataFrame:
+    """The sentiment of every landed day, without storing it."""
     return with_mean(blended_scores(landing, choose_scorer(landing), run_days(landing)))
 
 
@@ -119,7 +123,8 @@ def sentiment_daily_load(
 def feed_daily_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every company's distress mentions and their mean tone on every day that the feeds were polled."""
     landing = Landing(spark, input_dir)
-    entries, companies = with_run_date(landing.spread("feed_entries")), landing.table("companies")
+    entries = with_run_date(landing.spread("feed_entries"))
+    companies = landing.table("companies")
     days = distinct_days(landing.table("feed_entries"), "fetched_at")
     mentions = MentionFinder(companies).toned_mentions(distressed(entries), "run_date", choose_scorer(landing))
     return fill_days(companies.select("ticker"), days, "run_date", feed_scores(mentions))

@@ -36,6 +36,7 @@ def entry_text() -> Column:
 
 
 def with_run_date(entries: DataFrame) -> DataFrame:
+    """Add the day of the poll that saw each entry."""
     return entries.withColumn("run_date", F.col("fetched_at").cast("date"))
 
 

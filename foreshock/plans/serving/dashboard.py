@@ -44,6 +44,7 @@ def newest(logged: DataFrame, count: int = NEWEST_ROWS) -> DataFrame:
 
 
 def alert_list(predictions: DataFrame) -> DataFrame:
+    """All alerts under their display names, numbered from the highest score down."""
     alerts = predictions.where(is_alert()).select(
         "ticker",
         F.col("prediction_date").alias("predicted_on"),
@@ -55,6 +56,7 @@ def alert_list(predictions: DataFrame) -> DataFrame:
 
 
 def histogram(predictions: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Predictions and alerts per bin, empty bins included. A score of 1 belongs to the last."""
     bin_of_score = F.least(F.floor(F.col("score") * bins) + 1, F.lit(bins)).cast("int").alias("bin")
     binned = predictions.groupBy(bin_of_score)
     counts = binned.agg(F.count("*").alias("predictions"), F.count_if(is_alert()).alias("alerts"))
@@ -66,6 +68,7 @@ def histogram(predictions: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
 
 
 def riskiest(logged: DataFrame, companies: DataFrame, count: int = TOP_COMPANIES) -> DataFrame:
+    """The highest scores of the latest run, with their companies' names."""
     latest_run = current_predictions(logged.where(F.col("prediction_date") == newest_prediction_date(logged)))
     named = latest_run.join(companies, "ticker", "left").select("ticker", "company_name", "prediction_date", "score")
     return _first(named, count, F.desc("score"), F.asc("ticker")).withColumn("alert", is_alert())

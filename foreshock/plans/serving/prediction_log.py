@@ -20,6 +20,7 @@ REJECTED = StructType([*PREDICTIONS, StructField("reason", STRING)])
 
 
 def rejected_predictions(warehouse: Warehouse) -> Table:
+    """The table of predictions that were refused, each with its reason."""
     return warehouse.table("rejected_predictions", REJECTED)
 
 
@@ -54,7 +55,8 @@ def predictions_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Apply the landed prediction log, in successive batches, to the stored one."""
-    warehouse, logged = Warehouse(spark, output_dir), Landing(spark, input_dir).table("prediction_log")
+    warehouse = Warehouse(spark, output_dir)
+    logged = Landing(spark, input_dir).table("prediction_log")
     for in_batch in arrival_ranges(logged, "prediction_id", batches):
         upsert_predictions(warehouse, logged.where(in_batch))
     return warehouse.predictions.read()

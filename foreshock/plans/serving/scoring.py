@@ -72,7 +72,8 @@ def batch_scoring_run(
 
     A new warehouse is set up first: it gets a copy of the landed log, and ``first_model`` fitted on the landed matrix.
     """
-    landing, warehouse = Landing(spark, input_dir, optional=["prediction_log"]), Warehouse(spark, output_dir)
+    landing = Landing(spark, input_dir, optional=["prediction_log"])
+    warehouse = Warehouse(spark, output_dir)
     matrix = conform(spark.read.parquet(matrix_dir or landing.location("feature_archive").path), UNLABELLED)
     logged = landing.table("prediction_log")
 

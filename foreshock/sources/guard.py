@@ -20,6 +20,8 @@ _BAD_FILE_ERRORS = ("UNABLE_TO_INFER_SCHEMA", "CANNOT_READ_FILE_FOOTER", "CANNOT
 
 
 class MissingColumns(ValueError):
+    """A table lacks columns that the job cannot do without."""
+
     def __init__(self, names: Sequence[str]):
         super().__init__(f"missing columns: {', '.join(names)}")
 
@@ -34,6 +36,7 @@ def lower_case_columns(rows: DataFrame) -> DataFrame:
 
 
 def missing_columns(rows: DataFrame, required: Iterable[str]) -> list[str]:
+    """The required lower-case names that the frame has in no case."""
     present = {name.lower() for name in rows.columns}
     return [name for name in required if name not in present]
 

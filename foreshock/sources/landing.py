@@ -8,7 +8,6 @@ from foreshock.schemas import LANDED
 from foreshock.sources.guard import lower_case_columns, open_parquet, read_guarded
 from foreshock.stores.files import Location
 
-_ROW_GROUP_BYTES = 128 * 2**20
 _BYTES_WORTH_A_TASK = 64 * 2**10
 
 
@@ -46,10 +45,12 @@ class Landing:
     def spread(self, name: str) -> DataFrame:
         """The table dealt out to the cores, ahead of costly parsing.
 
-        A scan cannot split a row group, so a lone file of a few row groups would keep most cores idle. Anything
-        larger is left where the scan puts it.
+        A scan cannot split a row group, so a lone file with few of them would keep most cores idle. Any other table is
+        left where the scan puts it.
         """
-        rows, source, cores = self.table(name), self.location(name), self.spark.sparkContext.defaultParallelism
-        size = source.size_bytes() if source.is_file() else 0
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+        rows = self.table(name)
+        source = self.location(name)
+        if not source.is_file() or not rows.inputFiles():
+            return rows
+        tasks = min(self.spark.sparkContext.defaultParallelism, source.size_bytes() // _BYTES_WORTH_A_TASK)
+        return rows.repartition(tasks) if tasks > 2 * source.row_groups() else rows

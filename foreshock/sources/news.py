@@ -13,7 +13,8 @@ def flatten_articles(responses: DataFrame) -> DataFrame:
     A response without articles leaves one row whose ``article_no`` is null; ``usable`` tells an empty page from a
     refusal or a broken body.
     """
-    heading, article = ["response_id", "ticker", "page_no", "run_date", "usable"], F.col("article")
+    heading = ["response_id", "ticker", "page_no", "run_date", "usable"]
+    article = F.col("article")
     articles = json_records(F.col("body"), ["title", "description", "publishedAt"], "articles")
     pages = responses.withColumn("articles", articles).withColumns(
         {"run_date": F.col("fetched_at").cast("date"), "usable": F.col("articles").isNotNull()}

@@ -35,7 +35,9 @@ def read_state_registers(landing: Landing) -> DataFrame:
     Where each register lands in its own ``state_code=<code>`` folder, one that cannot be read is reported and
     skipped, and the others are read in a single scan.
     """
-    spark, schema, root = landing.spark, LANDED["layoff_notices"], landing.location("layoff_notices")
+    spark = landing.spark
+    schema = LANDED["layoff_notices"]
+    root = landing.location("layoff_notices")
     registers = root.children("state_code=*")
     if not registers:
         return read_guarded(spark, [root.path], schema).rows

@@ -20,6 +20,7 @@ def is_alert() -> Column:
 
 
 def valid_predictions(logged: DataFrame) -> DataFrame:
+    """The rows that name a ticker and whose score is a probability."""
     return logged.where(has_ticker() & is_probability(F.col("score")))
 
 

@@ -37,6 +37,7 @@ def latest_closes(dated: DataFrame) -> DataFrame:
 
 
 def trading_days(bars: DataFrame) -> DataFrame:
+    """The distinct tickers and days that have a bar."""
     return dated_bars(bars).select(*DAY_KEY).distinct()
 
 

@@ -32,7 +32,8 @@ def _is_ratios() -> Column:
 
 
 def _reports() -> Column:
-    body, fields = F.col("body"), ["fiscalDateEnding", "date", *STATEMENT_FIELDS.values(), *RATIO_FIELDS.values()]
+    body = F.col("body")
+    fields = ["fiscalDateEnding", "date", *STATEMENT_FIELDS.values(), *RATIO_FIELDS.values()]
     return F.when(_is_ratios(), json_records(body, fields)).otherwise(json_records(body, fields, "quarterlyReports"))
 
 
@@ -41,7 +42,8 @@ def flatten_reports(responses: DataFrame) -> DataFrame:
 
     A response without reports leaves one row whose ``report_no`` is null, so that it can be counted in the same pass.
     """
-    heading, report = ["response_id", "ticker", "report_kind", "fetched_at"], F.col("report")
+    heading = ["response_id", "ticker", "report_kind", "fetched_at"]
+    report = F.col("report")
     date_text = F.when(_is_ratios(), report["date"]).otherwise(report["fiscalDateEnding"])
     return responses.select(*heading, F.posexplode_outer(_reports()).alias("index", "report")).select(
         *heading,

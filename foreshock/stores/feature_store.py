@@ -28,6 +28,8 @@ CATALOG = schema_of(
 
 
 class Version(NamedTuple):
+    """The two parts of a snapshot's name."""
+
     day: date
     fingerprint: str
 
@@ -117,7 +119,8 @@ class FeatureStore:
 
     def catalog(self) -> DataFrame:
         """One row per snapshot with its size, and whether it has the content of the current matrix."""
-        spark, versions = self.folder.spark, self.versions()
+        spark = self.folder.spark
+        versions = self.versions()
         if not versions:
             return empty_frame(spark, CATALOG)
         current = self.read(CURRENT)

@@ -39,6 +39,15 @@ class Location:
         system, path = self._open()
         return system.getContentSummary(path).getLength()
 
+    def row_groups(self) -> int:
+        """The number of row groups of a Parquet file."""
+        system, path = self._open()
+        reader = self.spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(system.getConf(), path)
+        try:
+            return reader.getRowGroups().size()
+        finally:
+            reader.close()
+
     def modified_at(self) -> datetime:
         system, path = self._open()
         return datetime.fromtimestamp(system.getFileStatus(path).getModificationTime() / 1000, UTC)

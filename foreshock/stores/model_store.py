@@ -27,6 +27,8 @@ class ServingModel(NamedTuple):
 
 @dataclass(frozen=True)
 class ModelStore:
+    """One folder per saved model, and an index of their versions and aliases."""
+
     folder: Location
 
     @property
@@ -46,7 +48,8 @@ class ModelStore:
         """Save a model under the next version number. It is only listed once it is saved completely."""
         target = self.folder / f"{name}-{uuid.uuid4().hex}"
         model.save(target.path)
-        state, version = self._state(), (self.newest_version() or 0) + 1
+        state = self._state()
+        version = (self.newest_version() or 0) + 1
         state["versions"][str(version)] = {"name": name, "class": type(model).__name__, "folder": target.name}
         self._index.write(state)
         log.info("Registered %s as version %d", name, version)

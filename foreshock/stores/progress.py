@@ -54,7 +54,8 @@ class Progress:
 
     def record(self, items: DataFrame, run_date: date) -> None:
         """Add the values of a one-column frame to the day's record."""
-        items, earlier = items.toDF("item").dropna(), self.finished(run_date)
+        items = items.toDF("item").dropna()
+        earlier = self.finished(run_date)
         everything = items if earlier is None else earlier.unionByName(items)
         self.table.replace(everything.distinct(), notes={"run_date": run_date.isoformat()})
 

@@ -68,7 +68,8 @@ class Table:
 
     def read(self, months: Iterable[int] | None = None) -> DataFrame:
         """The rows as of now, of all months or of the given ones; no rows if the table was never written."""
-        spark, paths = self.folder.spark, self._paths(months)
+        spark = self.folder.spark
+        paths = self._paths(months)
         return spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(spark, self.schema)
 
     def is_readable(self) -> bool:
@@ -104,7 +105,8 @@ class Table:
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> list[int]:
         """Add rows and return their months. A month that has grown many small folders is rewritten as one."""
-        folders, written = self._folders(), self._write(rows)
+        folders = self._folders()
+        written = self._write(rows)
         grown = {month: folders.get(month, []) + new for month, new in written.items()}
         self._commit(folders | grown, self.notes() | (notes or {}))
         if crowded := [month for month, held in grown.items() if len(held) > FOLDERS_PER_MONTH]:

@@ -18,6 +18,7 @@ _SCORE = ("ticker", "prediction_date", "score")
 
 
 def open_alerts(warehouse: Warehouse) -> Table:
+    """The table of each ticker's newest score and the start of its alert."""
     return warehouse.table("open_alerts", ALERTS)
 
 
@@ -40,7 +41,8 @@ def apply_predictions(warehouse: Warehouse, batch: DataFrame) -> None:
     Newer days simply extend a ticker's state. Only a ticker with a backfill, which a repeated batch also looks like,
     is worked out again from the history of its scores.
     """
-    table, history = open_alerts(warehouse), warehouse.table("score_history", _HISTORY, "prediction_date")
+    table = open_alerts(warehouse)
+    history = warehouse.table("score_history", _HISTORY, "prediction_date")
     arrived = materialize(current_predictions(batch))
     if not history.append(arrived):
         return

@@ -31,7 +31,9 @@ def follow_inbox(
 
     By default it takes what is new and stops, which suits a scheduler; with ``every_minutes`` it keeps running.
     """
-    landing, warehouse, inbox = Landing(spark, input_dir), Warehouse(spark, output_dir), Location(spark, inbox_dir)
+    landing = Landing(spark, input_dir)
+    warehouse = Warehouse(spark, output_dir)
+    inbox = Location(spark, inbox_dir)
     writers = {
         "sentiment": lambda: sentiment_writer(read_inbox(inbox, "feed_entries"), landing, warehouse, text_models),
         "mentions": lambda: daily_mentions_writer(read_inbox(inbox, "feed_entries"), landing, warehouse),

@@ -26,6 +26,7 @@ _LAST_SEEN = StructType([*(_ENTRIES[name] for name in HEADLINE), *schema_of(last
 
 
 def unique_headlines(warehouse: Warehouse) -> Table:
+    """The table of the entries that were passed on."""
     return warehouse.table("unique_headlines", _ENTRIES, "fetched_at")
 
 
@@ -54,7 +55,8 @@ def daily_sightings(entries: DataFrame, remembered: DataFrame) -> DataFrame:
 
 def apply_entries(warehouse: Warehouse, entries: DataFrame, batch_id: int) -> None:
     """Append the batch's new headlines, then remember its sightings. A repeated batch only does what is left."""
-    output, memory = unique_headlines(warehouse), warehouse.table("recent_headlines", _LAST_SEEN)
+    output = unique_headlines(warehouse)
+    memory = warehouse.table("recent_headlines", _LAST_SEEN)
     if batch_id <= memory.notes().get("batch", -1):
         return
     sightings = materialize(daily_sightings(entries, memory.read()))

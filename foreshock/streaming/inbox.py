@@ -43,9 +43,12 @@ class Replay:
     """
 
     def __init__(self, landing: Landing, name: str, arrival: str, folder: Location, deliveries: int = DELIVERIES):
-        self.name, self.inbox, self._waiting = name, folder / "inbox", folder / "waiting"
+        self.name = name
+        self.inbox = folder / "inbox"
+        self._waiting = folder / "waiting"
         if not (self._waiting / "_SUCCESS").exists():
-            rows, ranges = landing.spread(name), arrival_ranges(landing.table(name), arrival, deliveries)
+            rows = landing.spread(name)
+            ranges = arrival_ranges(landing.table(name), arrival, deliveries)
             delivery = F.coalesce(*[F.when(within, f"{number:06d}") for number, within in enumerate(ranges)], F.lit(""))
             rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.path)
 

@@ -56,6 +56,7 @@ class MentionLedger:
 
 
 def daily_mentions(warehouse: Warehouse) -> Table:
+    """The table of distress counts and tone per ticker and day of publication."""
     return warehouse.table("daily_mentions", DAILY_MENTIONS, "event_day")
 
 
@@ -120,7 +121,8 @@ def sentiment_hourly_refresh(
     text_models: TextModels = (),
 ) -> DataFrame:
     """Stream the landed feed entries into the sentiment table, and return the table."""
-    landing, warehouse = Landing(spark, input_dir), Warehouse(spark, output_dir)
+    landing = Landing(spark, input_dir)
+    warehouse = Warehouse(spark, output_dir)
     replay = Replay(landing, "feed_entries", "fetched_at", warehouse.sentiment.folder / "replay", deliveries)
     replay.run(lambda entries: sentiment_writer(entries, landing, warehouse, text_models))
     warn_if_stale(warehouse.sentiment)
@@ -131,7 +133,8 @@ def stream_daily_mentions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream the landed feed entries into the table of mentions per company and day of publication, and return it."""
-    landing, warehouse = Landing(spark, input_dir), Warehouse(spark, output_dir)
+    landing = Landing(spark, input_dir)
+    warehouse = Warehouse(spark, output_dir)
     table = daily_mentions(warehouse)
     replay = Replay(landing, "feed_entries", "fetched_at", table.folder / "replay", deliveries)
     replay.run(lambda entries: daily_mentions_writer(entries, landing, warehouse))

@@ -24,12 +24,14 @@ CURRENT_CLOSES = schema_of(ticker=STRING, trade_date=DATE, bar_id=LONG, close_pr
 
 
 def current_closes(warehouse: Warehouse) -> Table:
+    """The table of the latest accepted bar per ticker and trading day."""
     return warehouse.table("current_closes", CURRENT_CLOSES, "trade_date")
 
 
 def oldest_accepted(newest_by_fetch_day: Mapping[str, str]) -> list[tuple[date, date | None]]:
     """Per day of fetching, the oldest trading day it may correct: three days before the newest of all earlier days."""
-    limits, mark = [], None
+    limits = []
+    mark = None
     for fetch_day, newest in sorted(newest_by_fetch_day.items()):
         limits.append((date.fromisoformat(fetch_day), mark and date.fromisoformat(mark) - timedelta(days=OVERLAP_DAYS)))
         mark = max(mark or newest, newest)

@@ -27,6 +27,7 @@ class BatchLimitReached(Exception):
 
 
 def statement_ledger(warehouse: Warehouse) -> Table:
+    """The table with the outcome of every vendor response."""
     return warehouse.table("statement_ledger", LEDGER, "fetched_at")
 
 
@@ -35,7 +36,8 @@ def ledger_writer(responses: DataFrame, warehouse: Warehouse, batch_limit: int |
 
     Each batch is committed with its id, so one that Spark hands over again is not appended twice.
     """
-    ledger, taken = statement_ledger(warehouse), count()
+    ledger = statement_ledger(warehouse)
+    taken = count()
     attempt = ledger.notes().get("attempt", 0) + 1
 
     def append(outcomes: DataFrame, batch_id: int) -> None:
@@ -62,7 +64,8 @@ def stream_statements_resume(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream the landed vendor responses into the ledger: one batch, a stop, and then the rest from the checkpoint."""
-    landing, warehouse = Landing(spark, input_dir), Warehouse(spark, output_dir)
+    landing = Landing(spark, input_dir)
+    warehouse = Warehouse(spark, output_dir)
     ledger = statement_ledger(warehouse)
     replay = Replay(landing, "statement_responses", "response_id", ledger.folder / "replay", deliveries)
     for delivery in replay.deliveries():

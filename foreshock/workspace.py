@@ -73,6 +73,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def concurrently(spark: SparkSession, jobs: Sequence[Callable[[], Result]], at_once: int = 8) -> list[Result]:
     """Submit independent Spark jobs side by side, so that one fills the cores that another leaves idle."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(at_once) as pool:
-        return [future.result() for future in [pool.submit(inherit(job)) for job in jobs]]
+        # One wrapper per job: a wrapper holds one copy of Spark's local properties, which threads must not share.
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [future.result() for future in futures]

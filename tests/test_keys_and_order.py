@@ -84,6 +84,17 @@ def test_running_totals_carry_across_partitions_but_not_groups(spark, as_if_larg
     assert rows_of(totals) == [(group, step, n, sums[group][step], sums[group][-1]) for group, step, n in rows]
 
 
+def test_order_is_kept_when_shuffle_output_is_lost(spark, as_if_large):
+    numbered = number_rows(spark.range(5000), F.xxhash64("id"))
+    totals = running_totals(numbered, [], F.col("position"), ["id"])
+    before = sorted(totals.collect())
+    # Spark forgets an executor's shuffle output in this way when the executor is lost.
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(totals.collect()) == before
+    assert [row.running_id for row in before] == list(accumulate(row.id for row in before))
+
+
 @pytest.mark.parametrize(
     "arrivals, kind",
     [

@@ -1,20 +1,24 @@
 """Tables, snapshots, progress records and guarded reads. Junk and damaged files here are made up for the tests."""
 
 import re
+import threading
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from foreshock.schemas import DATE, INT, STRING, schema_of
 from foreshock.sources.guard import MissingColumns, conform, read_guarded
+from foreshock.sources.landing import Landing
 from foreshock.stores import table as table_module
 from foreshock.stores.feature_store import BASELINE, CURRENT, version_id
 from foreshock.stores.files import Location
 from foreshock.stores.history import read_watermark
-from foreshock.workspace import materialize, scratch_folder, shared_root, small_frame
+from foreshock.workspace import concurrently, materialize, scratch_folder, shared_root, small_frame
 from tests.support import day, rows_of
 
 SCHEMA = schema_of(ticker=STRING, on=DATE, value=INT)
@@ -174,6 +178,17 @@ def test_a_guarded_read_never_touches_its_source(spark, frame, tmp_path, caplog)
         conform(frame(ROWS).select("ticker"), SCHEMA)
 
 
+def test_only_a_file_that_a_scan_cannot_split_is_spread(spark, tables, tmp_path):
+    entries = pq.read_table(f"{tables}/feed_entries.parquet")
+    for rows_per_group, is_spread in [(len(entries), True), (1000, False)]:
+        folder = tmp_path / str(rows_per_group)
+        folder.mkdir()
+        pq.write_table(entries, folder / "feed_entries.parquet", row_group_size=rows_per_group)
+        landing = Landing(spark, str(folder))
+        assert landing.spread("feed_entries").sameSemantics(landing.table("feed_entries")) != is_spread
+        assert landing.spread("feed_entries").count() == len(entries)
+
+
 def test_scratch_space_follows_the_session_setting(spark):
     root = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(root).rglob("rdd-*"))
@@ -182,6 +197,18 @@ def test_scratch_space_follows_the_session_setting(spark):
     assert len(set(Path(root).rglob("rdd-*")) - before) == 1
 
 
+def test_concurrent_jobs_inherit_properties_but_do_not_share_them(spark):
+    context, all_set = spark.sparkContext, threading.Barrier(3)
+
+    def job(name: str) -> tuple[str, str]:
+        context.setLocalProperty("own", name)
+        all_set.wait(timeout=30)
+        return context.getLocalProperty("inherited"), context.getLocalProperty("own")
+
+    context.setLocalProperty("inherited", "yes")
+    assert concurrently(spark, [partial(job, name) for name in "abc"]) == [("yes", name) for name in "abc"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
