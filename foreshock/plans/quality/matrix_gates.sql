@@ -9,5 +9,5 @@ WITH measures AS (
                    count(*) FILTER (label = 1)]) AS measured
     FROM feature_archive
 ),
-judged AS (SELECT *, (measured > 0) = (gate_no IN (2, 4, 6)) AS passed FROM measures)
-SELECT *, gate_no IS NOT DISTINCT FROM (SELECT min(gate_no) FROM judged WHERE NOT passed) AS blocking FROM judged
+gated AS (SELECT *, (measured > 0) = (gate_no IN (2, 4, 6)) AS passed FROM measures)
+SELECT *, gate_no IS NOT DISTINCT FROM (SELECT min(gate_no) FROM gated WHERE NOT passed) AS blocking FROM gated

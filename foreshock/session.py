@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A stream that runs for weeks would otherwise keep the intermediate results of every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A daily run or a streaming batch generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression slows down the building of wide plans.

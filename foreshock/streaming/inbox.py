@@ -1,5 +1,6 @@
 """Folders that are read as streams, and the replay of a landed table through one."""
 
+import uuid
 from collections.abc import Callable
 from functools import cache
 
@@ -46,11 +47,13 @@ class Replay:
         self.name = name
         self.inbox = folder / "inbox"
         self._waiting = folder / "waiting"
-        if not (self._waiting / "_SUCCESS").exists():
+        if not self._waiting.exists():
             rows = landing.spread(name)
             ranges = arrival_ranges(landing.table(name), arrival, deliveries)
             delivery = F.coalesce(*[F.when(within, f"{number:06d}") for number, within in enumerate(ranges)], F.lit(""))
-            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.path)
+            draft = folder / f"draft-{uuid.uuid4().hex}"
+            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft.path)
+            draft.move_to(self._waiting)
 
     def deliveries(self) -> list[Location]:
         """The deliveries that are still to come."""

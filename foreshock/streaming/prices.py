@@ -57,11 +57,11 @@ def apply_bars(table: Table, bars: DataFrame, batch_id: int) -> None:
         return
     newest = notes["newest"] | {str(day): max(str(last), notes["newest"].get(str(day), "")) for day, last in arrivals}
     limits = small_frame(bars.sparkSession, oldest_accepted(newest), schema_of(fetch_day=DATE, oldest=DATE))
-    judged = bars.join(F.broadcast(limits), "fetch_day")
+    limited = bars.join(F.broadcast(limits), "fetch_day")
     in_time = F.isnull("oldest") | (F.col("trade_date") >= F.col("oldest"))
-    too_late = judged.where(~in_time).count()
+    too_late = limited.where(~in_time).count()
     log.info("Batch %d: %d bars came too late", batch_id, too_late)
-    accepted = judged.where(in_time).withColumn("versions", F.lit(1).cast("long")).select(*CURRENT_CLOSES.names)
+    accepted = limited.where(in_time).withColumn("versions", F.lit(1).cast("long")).select(*CURRENT_CLOSES.names)
     position = {"batch": batch_id, "newest": newest, "too_late": notes["too_late"] + too_late}
     table.merge(accepted, _add_versions, position)
 
