@@ -1,7 +1,7 @@
 """Similarity joins of short texts, as equi-joins on signatures.
 
 Similarity is 200 times the length of the longest common subsequence over the sum of the lengths. Only pairs that share
-a signature meet, a bit mask of their letters discards most of those in the join itself, and the rest are scored.
+a signature meet, cheap bounds discard most of those in the join itself, and the rest are scored.
 """
 
 import math
@@ -20,8 +20,11 @@ _TEXTS_PER_PIECE = 2_000
 
 
 def gram_length(targets: int) -> int:
-    """Characters per block signature. One more about triples the signatures and cuts chance meetings to a third."""
-    return min(max(round(math.log10(max(targets, 1))), 3), 6)
+    """Characters per block signature: 3, and one more for each tenfold of targets from 100,000.
+
+    One more about doubles the signatures, which are shuffled, and cuts the far cheaper chance meetings to a third.
+    """
+    return min(max(int(math.log10(max(targets, 1))) - 1, 3), 6)
 
 
 def similar_to_targets(texts: DataFrame, targets: DataFrame, cutoff: int, exhaustive: bool = True) -> DataFrame:
@@ -73,11 +76,15 @@ def _met(texts: DataFrame, targets: DataFrame, by: Sequence[str]) -> DataFrame:
     return Lookup(renamed, [*by, "signature"]).join(texts, rows_per_piece=_TEXTS_PER_PIECE)
 
 
-def _scored(met: DataFrame, kept: Sequence[str], cutoff: int) -> DataFrame:
-    lengths = F.col("length") + F.col("target_length")
+def _may_reach(cutoff: int) -> Column:
+    """Whether the skips that a pair's lengths and letters imply still allow the cutoff."""
+    length_gap = F.abs(F.col("length") - F.col("target_length"))
     unshared_letters = F.bit_count(F.col("letters").bitwiseXOR(F.col("target_letters")))
-    fewest_skips = F.greatest(F.abs(F.col("length") - F.col("target_length")), unshared_letters)
-    pairs = met.where(100 * fewest_skips <= (100 - cutoff) * lengths).select(*kept, "text", "target").distinct()
+    return 100 * F.greatest(length_gap, unshared_letters) <= (100 - cutoff) * (F.col("length") + F.col("target_length"))
+
+
+def _scored(met: DataFrame, kept: Sequence[str], cutoff: int) -> DataFrame:
+    pairs = met.where(_may_reach(cutoff)).select(*kept, "text", "target").distinct()
     common = common_subsequence_length(F.col("text"), F.col("target"))
     scored = pairs.withColumn("similarity", 200 * common / (F.length("text") + F.length("target")))
     return scored.where(F.col("similarity") >= cutoff)

@@ -1,6 +1,7 @@
 """Layoff notices as scraped from the state registers."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from foreshock.functions.parsing import parse_iso_date, parse_us_date
 from foreshock.schemas import LANDED, NOTICE_SIGHTINGS
 from foreshock.sources.guard import read_guarded
 from foreshock.sources.landing import Landing
-from foreshock.workspace import empty_frame
+from foreshock.workspace import concurrently, empty_frame
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +43,10 @@ def read_state_registers(landing: Landing) -> DataFrame:
     if not registers:
         return read_guarded(spark, [root.path], schema).rows
     in_files = StructType([field for field in schema if field.name != "state_code"])
+    reads = concurrently(spark, [partial(read_guarded, spark, [register.path], in_files) for register in registers])
     healthy = []
-    for register in registers:
-        if read_guarded(spark, [register.path], in_files).usable:
+    for register, read in zip(registers, reads, strict=True):
+        if read.usable:
             healthy.append(register.path)
         else:
             log.warning("Skipping the register of %s", register.name.removeprefix("state_code="))

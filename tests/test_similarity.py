@@ -58,8 +58,9 @@ def test_block_signatures_survive_any_placing_of_the_allowed_skips(cutoff, gram,
     assert signatures(True) & signatures(False)
 
 
-@pytest.mark.parametrize("cutoff", [80, 90])
-def test_no_similar_pair_is_missed_between_two_sets(spark, as_if_large, cutoff):
+@pytest.mark.parametrize("cutoff, gram", [(80, 3), (80, 6), (90, 4)])
+def test_no_similar_pair_is_missed_between_two_sets(spark, as_if_large, monkeypatch, cutoff, gram):
+    monkeypatch.setattr("foreshock.operators.similarity.gram_length", lambda targets: gram)
     pool = misspellings(random.Random(cutoff), [*range(1, 30), 58, 63, 66, 90], copies=7)
     texts, targets = pool[::2], pool[1::2] + pool[:6:2]
     frames = [spark.createDataFrame([(text,) for text in side], "text string") for side in (texts, targets)]
