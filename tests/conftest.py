@@ -7,8 +7,7 @@ from pyspark.sql import SparkSession
 
 from foreshock.session import build_session
 from foreshock.stores.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_rows import land_with_odd_rows
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +29,12 @@ def tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(tables, tmp_path_factory) -> str:
+    """Those tables with odd rows added."""
+    return land_with_odd_rows(tables, tmp_path_factory.mktemp("landed"))
+
+
 @pytest.fixture(scope="session")
 def few_tables() -> str:
     """Landed tables of five companies."""

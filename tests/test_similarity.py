@@ -109,17 +109,17 @@ def test_matching_by_hand(spark, tmp_path, match):
     assert rows_of(match(spark, folder)) == sorted((name, *result) for name, result in expected.items())
 
 
-def test_approximate_matching_loses_few_matches_and_invents_none(spark, tables):
-    exact = {name: tuple(result) for name, *result in employer_names_match(spark, tables).collect()}
-    approximate = {name: tuple(result) for name, *result in employer_names_match_approx(spark, tables).collect()}
+def test_approximate_matching_loses_few_matches_and_invents_none(spark, odd_tables):
+    exact = {name: tuple(result) for name, *result in employer_names_match(spark, odd_tables).collect()}
+    approximate = {name: tuple(result) for name, *result in employer_names_match_approx(spark, odd_tables).collect()}
     assert approximate.keys() == exact.keys()
     differing = [name for name in exact if approximate[name] != exact[name]]
     assert all(exact[name][1] not in (None, 100) for name in differing)
     assert len(differing) <= 0.05 * sum(ticker is not None for ticker, _ in exact.values())
 
 
-def test_name_groups_are_the_chains_of_similar_names(spark, tables):
-    groups = rows_of(employer_name_groups(spark, tables), "state_code", "normal_name", "group_name", "group_size")
+def test_name_groups_are_the_chains_of_similar_names(spark, odd_tables):
+    groups = rows_of(employer_name_groups(spark, odd_tables), "state_code", "normal_name", "group_name", "group_size")
     forms = {(state, name): " ".join(sorted(name.split(" "))) for state, name, _, _ in groups}
     same_state = [(a, b) for a, b in combinations(forms, 2) if a[0] == b[0]]
     links = [(a, b) for a, b in same_state if brute_force.similarity(forms[a], forms[b]) >= 90]

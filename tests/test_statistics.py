@@ -114,28 +114,28 @@ def test_ks_statistics_by_period(spark, as_if_large, samples):
         assert row.ks_stat == pytest.approx(brute_force.ks_statistic(*sides), abs=1e-12)
 
 
-def test_the_drift_screen_covers_all_features(spark, tables):
-    archive = run_sql("SELECT *, trade_date < DATE '2024-01-01' AS old FROM feature_archive", tables).to_pandas()
+def test_the_drift_screen_covers_all_features(spark, odd_tables):
+    archive = run_sql("SELECT *, trade_date < DATE '2024-01-01' AS old FROM feature_archive", odd_tables).to_pandas()
     sides = archive[archive.old], archive[~archive.old]
     expected = {name: brute_force.ks_statistic(*[finite_values(side, name) for side in sides]) for name in FEATURES}
-    screened = dict(rows_of(feature_drift_approx(spark, tables), "feature", "ks_stat"))
+    screened = dict(rows_of(feature_drift_approx(spark, odd_tables), "feature", "ks_stat"))
     assert screened == pytest.approx(expected, abs=0.003)
 
 
-def test_monthly_roc_areas(spark, tables):
-    outcomes = run_sql(spec("window_outcomes"), tables).to_pandas()
+def test_monthly_roc_areas(spark, odd_tables):
+    outcomes = run_sql(spec("window_outcomes"), odd_tables).to_pandas()
     months = outcomes.groupby(outcomes.prediction_date.map(lambda on: on.replace(day=1)))
     expected = [
         (month, len(own), own.label.sum(), pytest.approx(brute_force.roc_auc(own.score, own.label), abs=0.003))
         for month, own in months
     ]
-    assert rows_of(roc_auc_approx(spark, tables)) == expected
+    assert rows_of(roc_auc_approx(spark, odd_tables)) == expected
 
 
-def test_monthly_score_summaries(spark, tables):
-    logged = run_sql("SELECT * FROM prediction_log WHERE score BETWEEN 0 AND 1", tables).to_pandas()
+def test_monthly_score_summaries(spark, odd_tables):
+    logged = run_sql("SELECT * FROM prediction_log WHERE score BETWEEN 0 AND 1", odd_tables).to_pandas()
     months = logged.groupby(logged.prediction_date.map(lambda on: on.replace(day=1)))
-    for (month, own), row in zip(months, sorted(score_summary_approx(spark, tables).collect()), strict=True):
+    for (month, own), row in zip(months, sorted(score_summary_approx(spark, odd_tables).collect()), strict=True):
         assert (row.month_start, row.predictions) == (month, len(own))
         assert row.tickers == pytest.approx(own.ticker.nunique(), rel=0.05, abs=2)
         for level, value in {0.5: row.p50, 0.9: row.p90, 0.99: row.p99}.items():

@@ -115,6 +115,14 @@ def test_every_row_gets_one_score_from_the_model_of_the_other_folds(spark, folde
     assert brute_force.roc_auc(*zip(*rows_of(scored, "score", "label"), strict=True)) > 0.9
 
 
+def test_odd_labels_tickers_and_features_are_scored_too(spark, odd_tables):
+    scored = backtests.out_of_fold_scores(spark, odd_tables, FOREST)
+    keyed = ("ticker", "trade_date", "label")
+    assert rows_of(scored, *keyed) == rows_of(Landing(spark, odd_tables).table("feature_archive"), *keyed)
+    scores, labels = zip(*rows_of(scored, "score", "label"), strict=True)
+    assert 0 <= min(scores) < max(scores) <= 1 and brute_force.roc_auc(scores, labels) > 0.75
+
+
 def test_walking_forward_trains_only_on_known_labels(spark, folder):
     quarters = sorted(backtests.walk_forward_validation(spark, folder, FOREST).collect())
     assert [row.quarter_start for row in quarters] == [date(2025, 7, 1), date(2025, 10, 1)]
