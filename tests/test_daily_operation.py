@@ -7,14 +7,19 @@ import pytest
 from foreshock import cli, defaults
 from foreshock.models.ensembles import RANDOM_FOREST
 from foreshock.plans.daily import daily_run
+from foreshock.plans.features.matrix import list_snapshots
 from foreshock.plans.health.scorecard import warehouse_scorecard
 from foreshock.plans.monitoring.run import monitoring_run, warehouse_monitoring_run
+from foreshock.plans.quality.coverage import ARRIVALS
 from foreshock.plans.quality.gates import ValidationFailed
 from foreshock.plans.serving import dashboard
 from foreshock.plans.serving.prediction_log import predictions_upsert, rejected_predictions
 from foreshock.plans.serving.scoring import batch_scoring_run
+from foreshock.plans.training.run import model_training_run
+from foreshock.schemas import LANDED, MARKET
 from foreshock.sources.guard import MissingColumns
 from foreshock.specs import spec
+from foreshock.stores.feature_store import BASELINE, CURRENT
 from foreshock.stores.model_store import CHAMPION
 from tests.support import assert_matches_sql, day, land, rows_of, run_sql, small
 
@@ -122,6 +127,26 @@ def test_a_deployment_from_its_first_run_to_its_scorecard(spark, few_tables, war
     assert stages["total"].checks == 21 and stages["total"].healthy
 
 
+def test_a_later_run_builds_on_an_earlier_one_and_on_a_model_of_its_snapshot(spark, few_tables, warehouse, tmp_path):
+    output, first_day = warehouse.folder.path, defaults.INCREMENT_DATE
+    arrived = {name: f"{arrival} < DATE '{first_day}'" for name, (arrival, _) in ARRIVALS.items()}
+    arrived["news_responses"] = arrived["feed_entries"]
+    early = {name: run_sql(f"FROM {name} WHERE {arrived.get(name, True)}", few_tables).to_pylist() for name in LANDED}
+    daily_run(spark, land(tmp_path / "early", **early), output, first_day, first_model=None)
+    snapshot = warehouse.features.pointer(CURRENT)
+    model_training_run(spark, few_tables, output, matrix_dir=snapshot.path, folds=2, ensembles=[FOREST])
+    assert (snapshot.name,) in rows_of(warehouse.run_log.read(), "parameter_value")
+
+    assert rows_of(daily_run(spark, few_tables, output).select("model_version").distinct()) == [("random_forest/v1",)]
+    for name in ("fundamentals", "sentiment", "macro", "notices"):
+        assert_matches_sql(warehouse.read(name), spec(f"{name}_table"), few_tables)
+    merged = f"SELECT * EXCLUDE (change) FROM ({spec('market_after_increment')})"
+    assert_matches_sql(warehouse.read("market").select(*MARKET.names), merged, few_tables)
+    snapshots = rows_of(list_snapshots(spark, output), "snapshot_date", "is_current")
+    assert snapshots == [(first_day, False), (defaults.RUN_DATE, True)]
+    assert warehouse.features.pointer(BASELINE) == snapshot
+
+
 def test_the_command_line_runs_jobs_and_signals_failure(spark, few_tables, tmp_path):
     saved = tmp_path / "trend"
     assert cli.main(["score_trend", "--input-dir", few_tables, "--ticker", "qzvora", "--save", str(saved)]) == 0
