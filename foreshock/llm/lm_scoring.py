@@ -6,7 +6,7 @@ in which each class keeps half a count for unseen tokens. So the distribution is
 size, which stays a distributed table.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from foreshock.llm.batches import Batches, Ragged, chunks, find_words, map_batches, map_chunks, number_words
 from foreshock.llm.corpus import KEY, id_and_text, keyed, stored
 from foreshock.llm.log_bilinear import LogBilinear
+from foreshock.operators.dedup import repeat_rows
 
 SMOOTHING = 0.5
 CLASSES = 64
@@ -76,7 +77,7 @@ def score_texts(documents: DataFrame, trains: Column, shape: ModelShape = ModelS
 
     schema = "_id long, _variant long, doc_id long, trains boolean, n_tokens long, n_known long, log_counts double, "
     scored = map_chunks(texts, partial(_score, model, vocabulary.masses), schema + "log_rest double", by="symbols")
-    rare = encoded.select(*KEY, "token", "places").join(vocabulary.counts.hint("shuffle_hash"), "token")
+    rare = encoded.select(*KEY, "token", "places").join(vocabulary.counts, "token")
     gain = F.col("places") * F.log10((F.col("count") + SMOOTHING) / SMOOTHING)
     corrections = rare.select(*KEY, F.col("places").alias("n_known"), gain.alias("log_counts"))
 
@@ -88,7 +89,7 @@ def score_texts(documents: DataFrame, trains: Column, shape: ModelShape = ModelS
         copies.alias("copies"),
     )
     all_mass = vocabulary.tokens + SMOOTHING * (vocabulary.distinct + 1)
-    return _repeated(totals, "copies").select(
+    return repeat_rows(totals, "copies").select(
         "doc_id",
         (~F.col("trains")).alias("held_out"),
         "n_tokens",
@@ -126,8 +127,8 @@ def train(texts: DataFrame, vocabulary: Vocabulary, shape: ModelShape) -> LogBil
     count = vocabulary.tokens // shape.shard_tokens + 1
     shards = texts.select(F.pmod(F.xxhash64(*KEY), F.lit(count)).alias("shard"), *KEY, "symbols")
     for rows, rate in [(shards.where("shard = 0"), 0.03), *[(shards, 0.01)] * shape.rounds]:
-        fit = partial(_fit_shard, model, rate, shape)
-        copies = rows.groupBy("shard").applyInArrow(_streaming(fit), "tokens long, parameters array<float>")
+        trainer = _shard_trainer(model, rate, shape)
+        copies = rows.groupBy("shard").applyInArrow(trainer, "tokens long, parameters array<float>")
         values = copies.select("tokens", F.posexplode("parameters"))
         mean = F.sum(F.col("col").cast("double") * F.col("tokens")) / F.sum("tokens")
         if means := sorted(values.groupBy("pos").agg(mean).collect()):
@@ -152,12 +153,6 @@ def _most_frequent(counts: DataFrame, most: int) -> pa.Table:
     return contenders.orderBy(F.desc("count"), "token").limit(most).toArrow()
 
 
-def _repeated(rows: DataFrame, times: str, at_once: int = 2**16) -> DataFrame:
-    """Each row as often as its column ``times`` says, without building a long array."""
-    lots = rows.withColumn("_left", F.explode(F.sequence(times, F.lit(1), F.lit(-at_once))))
-    return lots.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(at_once)))))
-
-
 def _tokens(chunk: pa.RecordBatch) -> tuple[Ragged, pa.Array]:
     """The tokens of each text as numbers, and the distinct tokens by number."""
     texts = Ragged.of_bytes(pc.ascii_lower(chunk["text"]))
@@ -204,17 +199,8 @@ def _encode(frequent: pa.Table, shortlist: int, batches: Batches) -> Batches:
         yield from pa.concat_tables([pa.table(per_text), pa.table(per_token)], promote_options="default").to_batches()
 
 
-def _streaming(work: partial):
-    """Spark hands a group over batch by batch only to a function with these annotations."""
-
-    def per_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return work(batches)
-
-    return per_group
-
-
-def _fit_shard(model: LogBilinear, rate: float, shape: ModelShape, batches: Batches) -> Batches:
-    """Train a copy of ``model``. A shard that repeats of one row have swollen trains several, a portion at a time."""
+def _shard_trainer(model: LogBilinear, rate: float, shape: ModelShape) -> Callable[[Batches], Batches]:
+    """Trains a copy of ``model``. A shard that repeats of one row have swollen trains several, a portion at a time."""
 
     def fitted(portion: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(portion).sort_by([(name, "ascending") for name in KEY])
@@ -223,15 +209,19 @@ def _fit_shard(model: LogBilinear, rate: float, shape: ModelShape, batches: Batc
         copy.fit(texts, rate, np.random.default_rng([shape.seed, rows["shard"][0].as_py()]))
         return pa.record_batch({"tokens": [len(texts.values)], "parameters": [copy.flattened()]})
 
-    portion, tokens = [], 0
-    for chunk in chunks(batches, "symbols"):
-        portion.append(chunk)
-        tokens += len(Ragged.of_bytes(chunk["symbols"], "<u2").values)
-        if tokens > 2 * shape.shard_tokens:
+    # By these annotations Spark knows to hand a shard over batch by batch.
+    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portion, tokens = [], 0
+        for chunk in chunks(batches, "symbols"):
+            portion.append(chunk)
+            tokens += len(Ragged.of_bytes(chunk["symbols"], "<u2").values)
+            if tokens > 2 * shape.shard_tokens:
+                yield fitted(portion)
+                portion, tokens = [], 0
+        if portion:
             yield fitted(portion)
-            portion, tokens = [], 0
-    if portion:
-        yield fitted(portion)
+
+    return train_shard
 
 
 def _score(model: LogBilinear, masses: np.ndarray, chunk: pa.RecordBatch) -> dict:
