@@ -1,5 +1,6 @@
 """Reading corpus tables, and the Spark-side helpers that the corpus operators share."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,6 +16,7 @@ KEY = ["_id", "_variant"]
 _BYTES_WORTH_A_TASK = 128 * 2**10
 _MOST_TASKS_PER_ROW_GROUP = 8
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # After lower-casing: a run of ASCII letters, digits and characters beyond ASCII.
 _TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -92,9 +94,12 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a query's shuffle files when it ends, rather than at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    with _SETTING_LOCK:
+        before = spark.conf.get(_RELEASE_SHUFFLES)
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        # Of several threads, only the one that changed the setting puts it back.
+        if before != "true":
+            spark.conf.set(_RELEASE_SHUFFLES, before)

@@ -51,7 +51,8 @@ class ChainField(NamedTuple):
         optimiser = Adam(field)
         for step in range(steps):
             parts = zip(field.gradients(chains, labels), field, self, strict=True)
-            optimiser.descend([slope + prior_weight * (now - prior) for slope, now, prior in parts], 0.3 * (1 - step / steps))
+            gradients = [slope + prior_weight * (now - prior) for slope, now, prior in parts]
+            optimiser.descend(gradients, 0.3 * (1 - step / steps))
         return field
 
 

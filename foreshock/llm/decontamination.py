@@ -53,7 +53,8 @@ def contamination(
 def build_index(keyed_documents: DataFrame) -> DataFrame:
     """Store the postings of all words: the word's hash ``term``, ``KEY``, and its ``place`` from 0."""
     words = keyed_documents.select(*KEY, F.posexplode(terms(F.col("text"))).alias("place", "word"))
-    return stored(words.select(F.xxhash64("word").alias("term"), *KEY, "place").sortWithinPartitions("term"), "postings")
+    postings = words.select(F.xxhash64("word").alias("term"), *KEY, "place")
+    return stored(postings.sortWithinPartitions("term"), "postings")
 
 
 def find_matches(
@@ -90,7 +91,7 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _rarest_pairs(phrases: DataFrame, index: DataFrame) -> DataFrame:
-    """Per ``phrase``: the term with the fewest postings as ``rarest``, its ``offset``, the ``second`` and their ``gap``.
+    """Per ``phrase``: its ``rarest`` term and that one's ``offset``, the ``second`` rarest, and their ``gap``.
 
     Ties go to the earlier word, and a single word is its own second.
     """
@@ -98,7 +99,8 @@ def _rarest_pairs(phrases: DataFrame, index: DataFrame) -> DataFrame:
     words = words.select("phrase", "offset", F.xxhash64("word").alias("term"))
     lengths = Lookup(words.select("term").distinct(), ["term"]).join(index, "left_semi").groupBy("term").count()
     weighed = Lookup(stored(lengths, "list-lengths"), ["term"]).join(words, "left").fillna({"count": 0})
-    ranked = weighed.groupBy("phrase").agg(F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("by"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
+    ranked = weighed.groupBy("phrase").agg(by_rarity.alias("by"))
     rarest, second = F.col("by")[0], F.coalesce(F.get("by", 1), F.col("by")[0])
     return ranked.where(rarest["count"] > 0).select(
         "phrase",

@@ -135,7 +135,8 @@ def _pool(model: LanguageModel, chunk: pa.RecordBatch) -> dict:
 def _runs(model: LanguageModel, chunk: pa.RecordBatch) -> dict:
     texts = _folded(chunk["text"])
     _, batches = _cut(texts)
-    labels = np.concatenate([model.tagger.probabilities(batch).argmax(axis=1).T[batch.T != PADDING] for batch in batches])
+    by_batch = [model.tagger.probabilities(windows).argmax(axis=1).T[windows.T != PADDING] for windows in batches]
+    labels = np.concatenate(by_batch)
     bounds = np.union1d(np.flatnonzero(np.diff(labels)) + 1, texts.offsets)
     rows = np.searchsorted(texts.offsets, bounds[:-1], "right") - 1
     return {

@@ -51,7 +51,7 @@ class Block(NamedTuple):
 
 @dataclass(eq=False, slots=True)
 class Node:
-    """``blocks`` are the numbers of the page's blocks that stand directly in this element or in those folded into it."""
+    """``blocks`` are the numbers of the page's blocks that stand directly in the elements folded into this one."""
 
     label: str
     children: list["Node"] = field(default_factory=list)

@@ -56,8 +56,8 @@ def train_line_model(
     of different documents are spliced into chains, so that the field also sees labels change. Documents with null or
     contradicting labels are left out, and without both kinds of line the prior is returned as it is.
     """
-    verdicts = labels.select(F.col("doc_id").cast("long"), "quality").where(F.col("quality").isin(0, 1)).groupBy("doc_id")
-    agreed = verdicts.agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most")
+    verdicts = labels.select(F.col("doc_id").cast("long"), "quality").where(F.col("quality").isin(0, 1))
+    agreed = verdicts.groupBy("doc_id").agg(F.avg("quality").alias("quality")).where(F.col("quality").isin(0, 1))
     draw = F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id")))
     chosen = agreed.withColumn("draw", draw).where(F.col("draw") <= per_label).select("doc_id", "quality")
     sampled = id_and_text(documents).join(F.broadcast(chosen), "doc_id")

@@ -71,12 +71,13 @@ def group_rows(rows: DataFrame, shingle_words: int, max_distance: int, tile_poin
 
 
 def fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:
-    """``rows`` with a 64-bit ``fingerprint`` in place of ``text``: the bits set in over half its shingles' XXH64 hashes.
+    """``rows`` with a 64-bit ``fingerprint`` in place of ``text``: the bits set in over half its shingles' hashes.
 
-    Shingles are blank-separated words with A to Z in lower case, joined by a space; repeats count. A text of fewer
-    words is one shingle, and one of none has fingerprint 0.
+    Shingles are blank-separated words with A to Z in lower case, joined by a space and hashed by XXH64; repeats count.
+    A text of fewer words is one shingle, and one of none has fingerprint 0.
     """
-    return map_chunks(rows, partial(_fingerprint, shingle_words), f"{rows.drop('text').schema.toDDL()}, fingerprint long")
+    schema = f"{rows.drop('text').schema.toDDL()}, fingerprint long"
+    return map_chunks(rows, partial(_fingerprint, shingle_words), schema)
 
 
 def spanning_links(points: DataFrame, max_distance: int, tile_points: int) -> DataFrame:
@@ -84,11 +85,12 @@ def spanning_links(points: DataFrame, max_distance: int, tile_points: int) -> Da
     if not 0 <= max_distance < SEGMENTS:
         raise ValueError(f"max_distance must be from 0 to {SEGMENTS - 1}.")
     masks = F.array(*[F.lit(mask).cast("long") for mask in grid_masks(points.count(), max_distance)])
-    placed = points.select("fingerprint", embedding(F.col("fingerprint")).alias("point"), F.explode(masks).alias("mask"))
+    point = embedding(F.col("fingerprint")).alias("point")
+    placed = points.select("fingerprint", point, F.explode(masks).alias("mask"))
     cell = F.xxhash64("mask", F.col("point").bitwiseAND(F.col("mask")))
     tiled = _split_crowded(placed.select("fingerprint", cell.alias("cell")), tile_points)
     ordered = tiled.repartition("cell").sortWithinPartitions("cell", F.bit_count("fingerprint"))
-    swept = ordered.withColumn("point", embedding(F.col("fingerprint")))
+    swept = ordered.select("*", point)
     return map_batches(swept, partial(_link_cells, max_distance), "one long, other long").distinct()
 
 

@@ -77,7 +77,8 @@ def decode_block(coded: Coded, row: int, count: int, block: int) -> np.ndarray:
     words, offsets = coded.words[row], coded.blocks[row]
     words = words[offsets["word"][block] : np.append(offsets["word"], len(words))[block + 1]]
     size = np.array([min(count - block * BLOCK, BLOCK)])
-    return _decode_blocks(Ragged(words, np.array([0, len(words)])), size, coded.escapes[row][offsets["escape"][block] :])
+    escapes = coded.escapes[row][offsets["escape"][block] :]
+    return _decode_blocks(Ragged(words, np.array([0, len(words)])), size, escapes)
 
 
 def _decode_blocks(by_block: Ragged, sizes: np.ndarray, escapes: np.ndarray) -> np.ndarray:

@@ -30,7 +30,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     """
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     ordered = id_and_text(documents).repartitionByRange(*order).sortWithinPartitions(*order)
-    records = map_batches(ordered.withColumn("shard", F.spark_partition_id()), partial(_code, tokenizer, end_id), RECORD)
+    sharded = ordered.withColumn("shard", F.spark_partition_id())
+    records = map_batches(sharded, partial(_code, tokenizer, end_id), RECORD)
     records.write.option("parquet.enable.dictionary", "false").parquet(folder, compression="none")
 
 

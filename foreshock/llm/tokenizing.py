@@ -21,7 +21,7 @@ TOKENIZER_DIR = "TOKENIZER_DIR"
 MEMORY_BYTES = 64 * 2**20
 
 # The split pattern of BPE vocabularies with word ends; like the byte-level one, it never joins what ``_cuts`` parts.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _CONTEXT_FREE_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -102,7 +102,7 @@ def _encodes_words_apart(definition: dict) -> bool:
         return part.get(sequence, [part]) if part else []
 
     def splits_words(step: dict) -> bool:
-        by_pattern = step.get("pattern") == {"Regex": _WORD_PATTERN} and step["behavior"] == "Removed" and step["invert"]
+        by_pattern = step == {"type": "Split", "pattern": {"Regex": _WORDS}, "behavior": "Removed", "invert": True}
         return by_pattern or maps_bytes(step) and step.get("use_regex", True)
 
     def maps_bytes(step: dict) -> bool:

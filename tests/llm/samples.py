@@ -37,7 +37,7 @@ def awkward_documents(long_words: int = 20_000) -> list[Document]:
         (900, None),
         (901, ""),
         (902, " \t\r\n\x0b\x0c "),
-        (903, "ÉCOLE École école İstanbul K K k no break\x85 \x00 \x1c 😀😀 漢字"),
+        (903, "ÉCOLE École école İstanbul \u212a K k\u00a0no\u2003break\x85 \x00 \x1c 😀😀 漢字"),
         (904, "Two words"),
         (905, prose("long", long_words)),
         (906, prose("twice", 40)),

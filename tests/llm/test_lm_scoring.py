@@ -68,7 +68,8 @@ def test_counts_and_unigram_scores_match_brute_force(spark, monkeypatch, shipped
 
 def test_word_order_is_learned_across_shards_whatever_the_layout(spark):
     cycle = "north east south west "
-    documents = [*((number, cycle * 250) for number in range(400)), (-1, cycle * 25), (-2, "west south east north " * 25)]
+    documents = [(number, cycle * 250) for number in range(400)]
+    documents += [(-1, cycle * 25), (-2, "west south east north " * 25)]
     shape = ModelShape(shard_tokens=150_000)
     results = [
         rows_of(score_texts(frame(spark, documents, parts), F.col("doc_id") >= 0, shape).where("held_out"))

@@ -51,7 +51,7 @@ def test_forward_backward_matches_finite_differences(field_and_chains):
 
 def test_measures_match_brute_force(spark):
     rng = random.Random(10)
-    parts = ["a ", "a ", "b ", "é\t", "#|", "\n", "\n", "\r\n", " \n", " "]
+    parts = ["a ", "a ", "b ", "é\t", "#|", "\n", "\n", "\r\n", " \n", "\u00a0"]
     documents = [(number, "".join(rng.choices(parts, k=3 * number))) for number in range(120)] + awkward_documents()
 
     def expected(doc_id, text):
@@ -59,7 +59,7 @@ def test_measures_match_brute_force(spark):
         lines = [line for line in (text or "").split("\n") if blank_words(line)]
         windows = [tuple(words[first : first + 5]) for first in range(len(words) - 4)]
         counts = Counter(windows)
-        repeated = len({first + step for first, window in enumerate(windows) if counts[window] > 1 for step in range(5)})
+        repeated = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)})
         symbols = sum(character in "#*$%&|<>" for character in text or "")
         failed = len(words) < 10 or 100 * repeated > 20 * len(words)
         return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed

@@ -45,7 +45,9 @@ def test_every_place_of_a_base_phrase_is_counted(spark, as_if_large):
     def expected(doc_id, text):
         words = term_words(text)
         phrases = [(label, term_words(wording)) for label, wording, *_ in BASE_PHRASES]
-        places = [(at, label) for label, want in phrases for at in range(len(words)) if words[at : at + len(want)] == want]
+        places = [
+            (at, label) for label, want in phrases for at in range(len(words)) if words[at : at + len(want)] == want
+        ]
         starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
         return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
@@ -67,7 +69,8 @@ def test_edited_notices_are_found_across_neighbouring_diagonals(spark):
         (6, " ".join(words[2:])),
     ]
     found = {row.doc_id: row for row in scan_licenses(frame(spark, documents)).collect()}
-    assert [found[number].labels for number in range(1, 7)] == ["mit", "", "", "all-rights-reserved,gpl-3", "lgpl", "mit"]
+    labels = [found[number].labels for number, _ in documents]
+    assert labels == ["mit", "", "", "all-rights-reserved,gpl-3", "lgpl", "mit"]
     assert found[1].spans == [(20, len(words) + 1, "mit", pytest.approx(1 - 3 / len(words)))]
     assert not any(row.n_base for row in found.values())
 

@@ -24,7 +24,9 @@ from tests.llm.samples import awkward_documents, frame, in_order, prose
 from tests.support import rows_of
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-TRICKY = [*" \n\t\r\x0b\x1c\x85  　.,'!<sStTaé1Σ漢😀́", "'ll", "word", "<|endoftext|>", "<|startoftext|>"]
+TRICKY = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000.,'!<sStTaé1Σ漢😀\u0301"]
+TRICKY += ["'ll", "word", "<|endoftext|>", "<|startoftext|>"]
+RUN_OF_IDS = st.tuples(st.integers(0, 32), st.integers(0, 1), st.integers(1, 300))
 
 
 @cache
@@ -59,7 +61,8 @@ def test_a_tokenizer_that_reads_across_words_gets_whole_texts():
     definition["pre_tokenizer"]["add_prefix_space"] = True
     encoder = Encoder(json.dumps(definition))
     assert not encoder.by_word
-    assert encoder.encode(Ragged.of_bytes(pa.array(["a.b\nc"]))).values.tolist() == encoder.tokenizer.encode("a.b\nc").ids
+    ids = encoder.encode(Ragged.of_bytes(pa.array(["a.b\nc"])))
+    assert ids.values.tolist() == encoder.tokenizer.encode("a.b\nc").ids
 
 
 def test_each_document_goes_where_the_sum_of_squares_is_least():
@@ -126,7 +129,7 @@ def test_words_are_laid_out_by_their_selectors():
     assert coded.escapes.to_lists().to_pylist() == [[], [], [], [2**32 - 1]]
 
 
-@given(st.lists(st.lists(st.tuples(st.integers(0, 32), st.integers(0, 1), st.integers(1, 300)), max_size=6), max_size=5))
+@given(st.lists(st.lists(RUN_OF_IDS, max_size=6), max_size=5))
 @settings(max_examples=200, deadline=None)
 def test_any_ids_come_back_whole_and_block_by_block(runs):
     documents = [[max(2**bits - 1 - less, 0) for bits, less, count in row for _ in range(count)] for row in runs]
@@ -135,7 +138,8 @@ def test_any_ids_come_back_whole_and_block_by_block(runs):
     assert simple8b.decode(coded, ids.sizes).to_lists().to_pylist() == documents
     for row, document in enumerate(documents):
         for block, first in enumerate(range(0, len(document), simple8b.BLOCK)):
-            assert simple8b.decode_block(coded, row, len(document), block).tolist() == document[first:][: simple8b.BLOCK]
+            alone = simple8b.decode_block(coded, row, len(document), block)
+            assert alone.tolist() == document[first : first + simple8b.BLOCK]
 
 
 def test_token_files_give_back_every_row_in_order(spark, as_if_large, tmp_path):

@@ -63,7 +63,7 @@ def test_copies_and_revisions_do_not_turn_their_article_into_template():
         ("<title>T</title><style>p{}</style><script>a='</p><p>x'</script><!-- <p>c --><p>1 < 2", "1 < 2"),
         ("<header>H</header><nav>N</nav><p>Body<aside>A</aside><form><label>F</form><footer>Z", "Body"),
         ("<div class='cookie-notice'>C</div><p>Body<div id=comments><article>Nice!</article></div>", "Body"),
-        ("<p>Outside<article><header><h1><a href=x>Title</a></h1></header><p>In <span class=ad>buy</span>", "Title\nIn"),
+        ("<p>Out<article><header><h1><a href=x>Title</a></h1></header><p>In <span class=ad>buy</span>", "Title\nIn"),
         ("<form><div class=has-sidebar><main><p>Body<p hidden>No</main></div></form>", "Body"),
         ("<![odd[ x ]]><ul><li>one<li>two</ul>", "one\ntwo"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
