@@ -44,11 +44,12 @@ def parse_json(body: Column, schema: str) -> Column:
     """The body read with ``schema``; null unless it is one complete, valid JSON value of that shape.
 
     ``from_json`` alone keeps what it read before a cut and ignores what follows the value. Inside an envelope, the
-    closing field is only reached when neither happened.
+    closing field is only reached when neither happened. The body stands in an array there, in which further members
+    are an error and further values are counted.
     """
-    envelope = F.concat(F.lit('{"value":'), body, F.lit(',"body_is_complete":true}'))
-    parsed = F.from_json(envelope, f"value {schema}, body_is_complete boolean", _STANDARD_JSON)
-    return let(parsed, lambda fields: F.when(fields["body_is_complete"], fields["value"]))
+    envelope = F.concat(F.lit('{"bodies":['), body, F.lit('],"body_is_complete":true}'))
+    parsed = F.from_json(envelope, f"bodies array<{schema}>, body_is_complete boolean", _STANDARD_JSON)
+    return let(parsed, lambda read: F.when(read["body_is_complete"] & (F.size(read["bodies"]) == 1), read["bodies"][0]))
 
 
 def json_array(body: Column, element: str, field: str | None = None) -> Column:

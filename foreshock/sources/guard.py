@@ -16,7 +16,13 @@ from foreshock.workspace import empty_frame
 log = logging.getLogger(__name__)
 
 # Only these mean that the files are at fault. A lost executor must fail the job, not pass for an empty source.
-_BAD_FILE_ERRORS = ("UNABLE_TO_INFER_SCHEMA", "CANNOT_READ_FILE_FOOTER", "CANNOT_MERGE_SCHEMAS", "PATH_NOT_FOUND")
+_BAD_FILE_ERRORS = (
+    "UNABLE_TO_INFER_SCHEMA",
+    "CANNOT_READ_FILE_FOOTER",
+    "CANNOT_MERGE_SCHEMAS",
+    "PATH_NOT_FOUND",
+    "ChecksumException",
+)
 
 
 class MissingColumns(ValueError):

@@ -48,6 +48,11 @@ def test_json_must_be_complete_and_standard(check):
     check(lambda body: parsing.json_records(body, ["x"], "a"), expected)
 
 
+def test_json_may_not_go_on_after_its_value(check):
+    trailing = ['[{"x": "1"}],"next":null', '[{"x": "1"}],[]', '[{"x": "1"}],']
+    check(lambda body: parsing.json_records(body, ["x"]), dict.fromkeys(trailing))
+
+
 def test_an_element_of_the_wrong_shape_keeps_its_place(check):
     expected = {'[{"x": "1"}, 3, null, {"x": "2"}]': ["1", None, None, "2"]}
     check(lambda body: parsing.json_records(body, ["x"])["x"], expected)
