@@ -2,6 +2,7 @@
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 # The functions travel with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_WORD_BITS = 64
+
 
 def subsequence_length(first: str, second: str) -> int:
     """The bit-vector method of Crochemore et al. (2001): a row of the usual table is one integer."""
@@ -23,10 +26,27 @@ def subsequence_length(first: str, second: str) -> int:
     return len(first) - row.bit_count()
 
 
-def _subsequence_lengths(first: pd.Series, second: pd.Series) -> pd.Series:
-    return pd.Series(map(subsequence_length, first, second), dtype="int32")
+def subsequence_lengths(first: pd.Series, second: pd.Series) -> pd.Series:
+    """``subsequence_length`` of many pairs. Those that fit a machine word, as names do, all advance in step."""
+    first, second = first.to_numpy(object), second.to_numpy(object)
+    sizes = np.array([[len(text) for text in side] for side in (first, second)], int)
+    short = sizes.max(axis=0) <= _WORD_BITS
+    lengths = np.zeros(len(first), np.int32)
+    lengths[~short] = list(map(subsequence_length, first[~short], second[~short]))
+
+    def code_points(texts: np.ndarray, own_sizes: np.ndarray, filler: int) -> np.ndarray:
+        points = texts[short].astype(f"U{_WORD_BITS}").view(np.int32).reshape(-1, _WORD_BITS)
+        return np.where(np.arange(_WORD_BITS) < own_sizes[short, None], points, filler)
+
+    mine, theirs = code_points(first, sizes[0], -1), code_points(second, sizes[1], -2)
+    rows = np.full(len(mine), 2**_WORD_BITS - 1, np.uint64)
+    for characters in theirs.T[: sizes[1, short].max(initial=0)]:
+        matched = rows & np.packbits(mine == characters[:, None], bitorder="little").view("<u8")
+        rows = (rows + matched) | (rows - matched)
+    lengths[short] = np.bitwise_count(~rows)
+    return pd.Series(lengths)
 
 
 def common_subsequence_length(first: Column, second: Column) -> Column:
     """The length in code points. The mark keeps Spark from running it once for a filter and again for the output."""
-    return F.pandas_udf(_subsequence_lengths, "int").asNondeterministic()(first, second)
+    return F.pandas_udf(subsequence_lengths, "int").asNondeterministic()(first, second)

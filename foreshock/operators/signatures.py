@@ -2,11 +2,13 @@
 
 The similarity of texts of n and m characters is 200 L / (n + m), where L is the length of their longest common
 subsequence. Call the n + m - 2 L characters outside that subsequence *skipped*. Reaching a cutoff c means at most
-(200 - 2 c) / c skips per common character. The block and letter schemes apply the pigeonhole principle to that budget
-and miss no pair; the word scheme is a cheaper guess.
+(200 - 2 c) / c skips per common character. The block, stretch and letter schemes apply the pigeonhole principle to that
+budget and miss no pair; the word scheme is a cheaper guess.
 """
 
+import math
 from collections.abc import Iterator
+from functools import cache
 from itertools import combinations
 from typing import NamedTuple
 
@@ -17,67 +19,112 @@ from pyspark.sql.types import ArrayType
 from foreshock.schemas import INT, STRING, schema_of
 from foreshock.workspace import materialize, small_frame
 
-# Texts this long are lists or sentences rather than names. Among themselves they are only told apart by length.
+# From this common length on, and for letter signatures from this length of the longer text on, the ways to place the
+# skips are too many to list. Such pairs meet on stretches from anywhere in the text.
+LONG_COMMON = 30
 LONG_TEXT = 64
 
 # Vowels first, then consonants from common to rare, so that dealing them out in turn gives even classes.
 _LETTERS = "eaoiurtnsldcmhpgbkvfwyzjqx"
 _STRETCH = 7
+_LONGEST_GRAM, _PICKS_PER_PLACE = 12, 60
 
 
 class Pick(NamedTuple):
-    """Characters to hash into a signature, from every text of at least ``shortest`` characters."""
+    """The places of the characters to hash into a signature. Two similar texts agree on some pick with the same tag."""
 
     tag: str
-    positions: list[int]
-    shortest: int
+    positions: tuple[int, ...]
 
 
-def block_picks(cutoff: int, gram: int, probing: bool) -> Iterator[Pick]:
-    """The picks of one side of a join. Two similar texts agree on some pick with the same tag.
+@cache
+def block_picks(length: int, common: int, cutoff: int, gram: int, probing: bool) -> list[Pick]:
+    """The picks of one side's texts of ``length``, for partners with which they need just ``common`` characters.
 
-    Cut the common subsequence into blocks of ``gram`` characters, and allow each prefix of blocks the skips that it and
-    a last, incomplete block would earn. The whole stays within its allowance, so there is a first block that does. The
-    skips before that block used up the previous allowance, which leaves it only a few of its own. A tag names the block
-    and how the earlier and the own skips are split between the two texts.
+    Cut that many common characters into blocks of about ``gram``, and allow each prefix of blocks its even share of
+    the skips. The whole stays within its allowance, so there is a first block that does. The skips before that block
+    used up the previous allowance, which leaves it only a few of its own. A tag names the common length, which bands
+    the lengths of the pair, the block, and how the earlier and the own skips are split between the two texts.
     """
-    rate = 200 - 2 * cutoff
-
-    def allowance(blocks: int) -> int:
-        return rate * ((blocks + 1) * gram - 1) // cutoff if blocks else -1
-
-    def common_length_that_earns(skips: int) -> int:
-        return -(-skips * cutoff // rate) if skips else 1
-
-    for block in range(LONG_TEXT // gram):
-        spent = allowance(block) + 1
-        slack = allowance(block + 1) - spent
-        # A subsequence shorter than one block is completed with the nothing that follows both texts.
-        covered = (block + 1) * gram if block else 1
-        for probe_before in range(spent + 1):
-            before = probe_before if probing else spent - probe_before
-            start = block * gram + before
-            for probe_within in range(slack + 1):
-                for within in [probe_within] if probing else range(slack - probe_within + 1):
-                    skips = spent + probe_within + (0 if probing else within)
-                    shortest = max(covered, common_length_that_earns(skips)) + before + within
-                    last = start + gram + within - 1
-                    for leading in combinations(range(start, last), gram - 1):
-                        yield Pick(f"{block}/{probe_before}/{probe_within}", [*leading, last], min(shortest, LONG_TEXT))
-    yield Pick("long", [], LONG_TEXT)
-
-
-def block_signatures(texts: DataFrame, cutoff: int, gram: int, probing: bool) -> DataFrame:
+    budget, own = (200 - 2 * cutoff) * common // cutoff, length - common
+    probe_budget, target_budget = (own, budget - own) if probing else (budget - own, own)
+    blocks = max(common // gram, 1)
+    size = min(common // blocks, gram + 1)
+    picks = []
+    for block in range(blocks):
+        spent = budget * block // blocks + 1 if block else 0
+        slack = budget * (block + 1) // blocks - spent
+        for probe_before in range(max(spent - target_budget, 0), min(spent, probe_budget) + 1):
+            target_before = spent - probe_before
+            start = block * size + (probe_before if probing else target_before)
+            for probe_within in range(min(slack, probe_budget - probe_before) + 1):
+                tag = f"{common}/{block}/{probe_before}/{probe_within}"
+                target_room = min(slack - probe_within, target_budget - target_before)
+                for within in [probe_within] if probing else range(target_room + 1):
+                    last = start + size + within - 1
+                    picks += [Pick(tag, (*leading, last)) for leading in combinations(range(start, last), size - 1)]
+    return picks
+
+
+def stretch_picks(least_common: int, cutoff: int, probing: bool) -> Iterator[Pick]:
+    """Picks to take from every place of a long text, as offsets.
+
+    Of the blocks of a long common subsequence, one has at most the average number of skips inside it. Blocks are as
+    long as they can be without too many ways to place those.
+    """
+
+    def slack(gram: int) -> int:
+        blocks = least_common // gram
+        return (200 - 2 * cutoff) * ((blocks + 1) * gram - 1) // cutoff // blocks
+
+    grams = range(2, min(_LONGEST_GRAM, least_common) + 1)
+    gram = max((size for size in grams if math.comb(size - 1 + slack(size), size - 1) <= _PICKS_PER_PLACE), default=2)
+    for probe_within in range(slack(gram) + 1):
+        for within in [probe_within] if probing else range(slack(gram) - probe_within + 1):
+            last = gram + within - 1
+            for inner in combinations(range(1, last), gram - 2):
+                yield Pick(f"long/{probe_within}", (0, *inner, last))
+
+
+def block_signatures(texts: DataFrame, cutoff: int, gram: int, probing: bool, longest_target: int) -> DataFrame:
     """One row per ``text`` and ``signature``. These stay selective at low cutoffs, where skips are many."""
-    schema = schema_of(tag=STRING, positions=ArrayType(INT), shortest=INT)
-    picks = small_frame(texts.sparkSession, block_picks(cutoff, gram, probing), schema).coalesce(1)
-    lengths = F.explode(F.sequence("shortest", F.lit(LONG_TEXT))).alias("_length")
-    by_length = picks.select(F.xxhash64("tag").alias("tag"), "positions", lengths)
-    own_length = F.least(F.length("text"), F.lit(LONG_TEXT))
-    spelled = texts.withColumns({"_spelled": F.split("text", ""), "_length": own_length})
-    picked = [F.get("_spelled", F.get("positions", index)) for index in range(gram)]
-    signature = F.xxhash64("tag", *picked).alias("signature")
-    return spelled.join(F.broadcast(by_length), "_length").select(*texts.columns, signature)
+    by_length = [
+        (length, *pick)
+        for common in range(1, min(longest_target, LONG_COMMON - 1) + 1)
+        for length in range(common, common * (200 - cutoff) // cutoff + 1)
+        for pick in block_picks(length, common, cutoff, gram, probing)
+    ]
+    picks = small_frame(texts.sparkSession, by_length, schema_of(_length=INT, tag=STRING, positions=ArrayType(INT)))
+    spelled = texts.withColumns({"_spelled": _code_points(), "_length": F.length("text")})
+    picked = [F.get("_spelled", F.get("positions", index)) for index in range(gram + 1)]
+    # The cutoff and the gram length bound the picks, whatever the data.
+    hashed = spelled.join(F.broadcast(picks.withColumn("tag", F.xxhash64("tag"))), "_length")
+    short = hashed.select(*texts.columns, F.xxhash64("tag", *picked).alias("signature"))
+    if longest_target < LONG_COMMON:
+        return short
+    return short.unionByName(stretch_signatures(texts, LONG_COMMON, cutoff, probing))
+
+
+def stretch_signatures(texts: DataFrame, least_common: int, cutoff: int, probing: bool) -> DataFrame:
+    """One row per ``text`` and ``signature``, for the pairs that have ``least_common`` characters or more in common."""
+    picks = list(stretch_picks(least_common, cutoff, probing))
+    listed = F.array(*[F.struct(F.lit(tag).alias("tag"), F.lit(list(places)).alias("places")) for tag, places in picks])
+    spelled = texts.where(F.length("text") >= least_common).withColumn("_spelled", _code_points())
+    gram = len(picks[0].positions)
+
+    def at(start: Column) -> Column:
+        def signature(pick: Column) -> Column:
+            letters = [F.get("_spelled", start + pick["places"][index]) for index in range(gram)]
+            return F.when(letters[-1].isNotNull(), F.xxhash64(pick["tag"], *letters))
+
+        return F.transform(listed, signature)
+
+    signatures = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.size("_spelled") - gram), at)))
+    return spelled.select(*texts.columns, F.explode(F.array_compact(signatures)).alias("signature"))
+
+
+def _code_points() -> Column:
+    return F.transform(F.split("text", ""), lambda character: F.ascii(character))
 
 
 def letter_signatures(texts: DataFrame, cutoff: int) -> tuple[DataFrame, DataFrame]:
@@ -113,23 +160,19 @@ def letter_signatures(texts: DataFrame, cutoff: int) -> tuple[DataFrame, DataFra
     both_readings = [F.get("_readings", "_first"), F.get("_readings", "_second")]
     signed = pairs.withColumn("signature", F.xxhash64("_classes", "_first", "_second", *both_readings))
 
-    def with_long_texts(short_texts: DataFrame, longest: Column) -> DataFrame:
-        bands = F.sequence(_length_band(F.greatest(length, F.lit(LONG_TEXT))), _length_band(longest))
-        long_texts = texts.where(longest >= LONG_TEXT).withColumn("signature", F.explode(bands))
+    def with_long_texts(short_texts: DataFrame, longest: Column, probing: bool) -> DataFrame:
+        least_common = LONG_TEXT * cutoff // (200 - cutoff)
+        long_texts = stretch_signatures(texts.where(longest >= LONG_TEXT), least_common, cutoff, probing)
         return short_texts.select(*long_texts.columns).unionByName(long_texts)
 
     as_longer = signed.where(F.col("_classes") == classes(length))
-    return with_long_texts(signed, longest_partner), with_long_texts(as_longer, length)
+    return with_long_texts(signed, longest_partner, True), with_long_texts(as_longer, length, False)
 
 
 def _below(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _length_band(length: Column) -> Column:
-    return F.floor(F.log(1.1, length))
-
-
 def word_signatures(texts: DataFrame) -> DataFrame:
     """One row per ``text`` and ``signature``: every stretch of a word, with any one of its characters left out.
 

@@ -20,11 +20,11 @@ _TEXTS_PER_PIECE = 2_000
 
 
 def gram_length(targets: int) -> int:
-    """Characters per block signature: 3, and one more for each tenfold of targets from 100,000.
+    """Characters per block signature: 4, and one more for each tenfold of targets from 10,000, up to 6.
 
     One more about doubles the signatures, which are shuffled, and cuts the far cheaper chance meetings to a third.
     """
-    return min(max(int(math.log10(max(targets, 1))) - 1, 3), 6)
+    return min(max(int(math.log10(max(targets, 1))) + 1, 4), 6)
 
 
 def similar_to_targets(texts: DataFrame, targets: DataFrame, cutoff: int, exhaustive: bool = True) -> DataFrame:
@@ -37,7 +37,7 @@ def similar_to_targets(texts: DataFrame, targets: DataFrame, cutoff: int, exhaus
 
     def signed(rows: DataFrame, probing: bool) -> DataFrame:
         if exhaustive:
-            return block_signatures(_profiled(rows), cutoff, gram_length(count), probing)
+            return block_signatures(_profiled(rows), cutoff, gram_length(count), probing, longest or 0)
         return word_signatures(_profiled(rows))
 
     within_reach = texts.where(F.length("text") * cutoff <= (longest or 0) * (200 - cutoff))

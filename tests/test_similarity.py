@@ -1,16 +1,16 @@
 """Similarity joins and name groups against a comparison of all pairs. All names here are made up."""
 
 import random
-from functools import cache
 from itertools import combinations, pairwise
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from foreshock.functions.subsequence import subsequence_length
+from foreshock.functions.subsequence import subsequence_length, subsequence_lengths
 from foreshock.operators.components import connected_components
-from foreshock.operators.signatures import block_picks
+from foreshock.operators.signatures import LONG_COMMON, block_picks, block_signatures, stretch_picks
 from foreshock.operators.similarity import similar_to_targets, similar_within
 from foreshock.plans.employers.groups import employer_name_groups
 from foreshock.plans.employers.matching import employer_names_match, employer_names_match_approx
@@ -37,27 +37,46 @@ def test_subsequence_length(first, second):
     assert subsequence_length(first, second) == brute_force.subsequence_length(first, second)
 
 
-@cache
-def picks(cutoff: int, gram: int, probing: bool) -> list:
-    return list(block_picks(cutoff, gram, probing))
+@given(st.lists(st.tuples(*[st.text("ab\0📉", max_size=8).map(lambda text: text * len(text) + text[7:])] * 2)))
+@settings(deadline=None, database=None)
+def test_subsequence_lengths_in_step(pairs):
+    pairs = [*pairs, ("ab" * 32, "ba" * 32)]
+    lengths = subsequence_lengths(*map(pd.Series, zip(*pairs, strict=True)))
+    assert lengths.tolist() == [brute_force.subsequence_length(*pair) for pair in pairs]
 
 
 @given(st.sampled_from([70, 80, 90, 100]), st.integers(3, 5), st.integers(1, 70), st.data())
 @settings(max_examples=400, deadline=None, database=None)
 def test_block_signatures_survive_any_placing_of_the_allowed_skips(cutoff, gram, common, data):
     texts = {probing: list(range(common)) for probing in (True, False)}
-    for skip in range((200 - 2 * cutoff) * common // cutoff):
+    for skip in range((200 - 2 * cutoff) * common // cutoff - data.draw(st.integers(0, 2))):
         text = texts[data.draw(st.booleans())]
         text.insert(data.draw(st.integers(0, len(text))), -1 - skip)
 
     def signatures(probing: bool) -> set:
         text = texts[probing]
-        own = [pick for pick in picks(cutoff, gram, probing) if pick.shortest <= len(text)]
-        return {(pick.tag, *[text[place] for place in pick.positions if place < len(text)]) for pick in own}
+        if common < LONG_COMMON:
+            picks, starts = block_picks(len(text), common, cutoff, gram, probing), [0]
+        else:
+            picks, starts = list(stretch_picks(LONG_COMMON, cutoff, probing)), range(len(text))
+        placed = [(tag, [start + place for place in places]) for tag, places in picks for start in starts]
+        return {(tag, *[text[place] for place in places]) for tag, places in placed if places[-1] < len(text)}
 
     assert signatures(True) & signatures(False)
 
 
+@pytest.mark.parametrize("lengths", [(8, 24), (64, 80)], ids=["names", "long texts"])
+def test_unrelated_texts_seldom_meet(spark, lengths):
+    chance = random.Random(3)
+
+    def signed(probing: bool):
+        texts = [("".join(chance.choices("abcdefghiklmnoprstuw", k=chance.randint(*lengths))),) for _ in range(60)]
+        return block_signatures(spark.createDataFrame(texts, "text string"), 80, 4, probing, lengths[1])
+
+    met = signed(True).join(signed(False).withColumnRenamed("text", "target"), "signature")
+    assert met.select("text", "target").distinct().count() < 0.02 * 60 * 60
+
+
 @pytest.mark.parametrize("cutoff, gram", [(80, 3), (80, 6), (90, 4)])
 def test_no_similar_pair_is_missed_between_two_sets(spark, as_if_large, monkeypatch, cutoff, gram):
     monkeypatch.setattr("foreshock.operators.similarity.gram_length", lambda targets: gram)
