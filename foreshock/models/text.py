@@ -18,11 +18,14 @@ TextModel = Callable[[list[str]], Sequence[str]]
 
 ModelLoader = Callable[[], TextModel]
 
+_USUAL_POSITIONS = 512
+
 
 def onnx_classifier(spark: SparkSession, folder: str) -> ModelLoader:
     """A loader for a text classifier exported as ``model.onnx``, ``tokenizer.json`` and ``config.json``.
 
-    The folder is shipped to the executors, which need the packages ``onnxruntime`` and ``tokenizers``.
+    The folder is shipped to the executors, which need the packages ``onnxruntime`` and ``tokenizers``. A text of
+    more tokens than the model has positions is read in parts, and takes the label that has the most tokens.
     """
     source = Location(spark, folder)
     name = source.name
@@ -36,6 +39,8 @@ def onnx_classifier(spark: SparkSession, folder: str) -> ModelLoader:
         files = Path(SparkFiles.get(name))
         config = json.loads((files / "config.json").read_text(encoding="utf-8"))
         tokenizer = Tokenizer.from_file(str(files / "tokenizer.json"))
+        declared = (tokenizer.truncation or {}).get("max_length", _USUAL_POSITIONS)
+        tokenizer.enable_truncation(min(declared, config.get("max_position_embeddings", declared)))
         tokenizer.enable_padding(pad_id=config.get("pad_token_id", 0))
         # Spark already runs one task per core.
         options = onnxruntime.SessionOptions()
@@ -44,12 +49,17 @@ def onnx_classifier(spark: SparkSession, folder: str) -> ModelLoader:
         fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 
         def classify(texts: list[str]) -> list[str]:
-            encoded = tokenizer.encode_batch(texts)
+            by_text = [[first, *first.overflowing] for first in tokenizer.encode_batch(texts)]
+            parts = [part for own in by_text for part in own]
             inputs = {
-                wanted.name: np.array([getattr(text, fields[wanted.name]) for text in encoded], np.int64)
+                wanted.name: np.array([getattr(part, fields[wanted.name]) for part in parts], np.int64)
                 for wanted in session.get_inputs()
             }
-            return [config["id2label"][str(best)] for best in session.run(None, inputs)[0].argmax(axis=1)]
+            logits = session.run(None, inputs)[0]
+            owners = np.repeat(np.arange(len(texts)), [len(own) for own in by_text])
+            tokens = np.zeros((len(texts), logits.shape[1]))
+            np.add.at(tokens, (owners, logits.argmax(axis=1)), [max(sum(part.attention_mask), 1) for part in parts])
+            return [config["id2label"][str(best)] for best in tokens.argmax(axis=1)]
 
         return classify
 

@@ -53,8 +53,8 @@ class LexiconScorer:
 class ModelScorer:
     """Scores a text with a model that gives labels. ``load_model`` runs once per task.
 
-    Such models read a few hundred characters. A longer text is cut into windows that vote by their length, so none of
-    it is ignored.
+    Such models read a few hundred characters. A longer text is cut into windows, so none of it is ignored, and takes
+    the label that has the most characters. If two labels have equally many, it is neutral.
     """
 
     name = "model"
@@ -75,8 +75,11 @@ class ModelScorer:
         identity = [name for name in texts.columns if name != "text"]
         cut = F.filter(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{MODEL_WINDOW}}}"), 0), has_text)
         windows = texts.distinct().select(*identity, F.explode_outer(cut).alias("window"))
-        votes = windows.select(*identity, (self._classify("window") * F.length("window")).alias("vote"))
-        return votes.groupBy(*identity).agg(F.signum(F.sum("vote")).cast("int").alias("tone"))
+        votes = windows.select(*identity, self._classify("window").alias("vote"), F.length("window").alias("weight"))
+        vote, weight = F.col("vote"), F.col("weight")
+        against, neutral, in_favour = (F.sum((vote == tone).cast("int") * weight) for tone in (-1, 0, 1))
+        is_positive, is_negative = in_favour > F.greatest(against, neutral), against > F.greatest(in_favour, neutral)
+        return votes.groupBy(*identity).agg((is_positive.cast("int") - is_negative.cast("int")).alias("tone"))
 
 
 Scorer = LexiconScorer | ModelScorer

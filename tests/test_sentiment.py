@@ -5,10 +5,12 @@ import math
 import random
 import re
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from foreshock.models.text import onnx_classifier
 from foreshock.operators.substrings import WordFinder
 from foreshock.plans.sentiment import daily, mentions, tone
 from foreshock.specs import spec
@@ -90,9 +92,10 @@ def test_a_model_reads_whole_texts_and_the_word_list_steps_in(spark, tmp_path):
         raise OSError("no weights")
 
     entries = [*[entry(1, "grim boom")] * 2, entry(2, "x " * 900, "boom"), entry(3, None), entry(4, "y")]
+    entries.append(entry(5, "x " * 300, "boom " * 300))
     folder = land(tmp_path, feed_entries=entries, tone_lexicon=LEXICON)
     with_model = tone.text_model_tone(spark, folder, [broken, working])
-    assert rows_of(with_model) == [(1, 1, "model"), (2, 1, "model"), (3, None, "model"), (4, 0, "model")]
+    assert rows_of(with_model) == [(number, value, "model") for number, value in enumerate([1, 0, None, 0, 1], 1)]
     assert rows_of(tone.text_model_tone(spark, folder, [broken, f"{tmp_path}/absent"]))[0] == (1, -1, "lexicon")
 
 
@@ -124,21 +127,33 @@ def bag_of_words_onnx(weights: np.ndarray) -> bytes:
     return message((1, 7), (7, graph), (8, message((2, 11))))
 
 
-def test_an_exported_classifier_scores_the_sentiment_table(spark, tmp_path):
+def export_classifier(exported: Path, **config: int) -> str:
     pytest.importorskip("onnxruntime")
     tokenizers = pytest.importorskip("tokenizers")
-    exported = tmp_path / "classifier"
     exported.mkdir()
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "averted": 1, "looms": 2}, unk_token="?"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
     tokenizer.save(str(exported / "tokenizer.json"))
     labels = dict(enumerate(["neutral", "positive", "negative"]))
-    (exported / "config.json").write_text(json.dumps({"id2label": labels}))
+    (exported / "config.json").write_text(json.dumps({"id2label": labels, **config}))
     (exported / "model.onnx").write_bytes(bag_of_words_onnx(np.diag([0, 1, 1]).astype(np.float32)))
+    return str(exported)
+
+
+def test_a_text_of_more_tokens_than_positions_is_read_whole_in_parts(spark, tmp_path, monkeypatch):
+    classify = onnx_classifier(spark, export_classifier(tmp_path / "short-sighted", max_position_embeddings=16))()
+    session, seen = pytest.importorskip("onnxruntime").InferenceSession, []
+    run = session.run
+    monkeypatch.setattr(session, "run", lambda *given: seen.append(given[-1]["input_ids"]) or run(*given))
+    texts = ["looms " * 40 + "裁 averted " * 60, "裁 " * 100 + "looms", "looms"]
+    assert classify(texts) == ["positive", "neutral", "negative"]
+    assert seen[0].shape[1] == 16 and np.bincount(seen[0].ravel())[1:].tolist() == [60, 42]
 
+
+def test_an_exported_classifier_scores_the_sentiment_table(spark, tmp_path):
     entries = [entry(1, "the layoff is averted", ticker="ACM"), entry(2, "layoff looms", ticker="B.X")]
     folder = land(tmp_path / "landed", companies=COMPANIES, feed_entries=entries)
-    table = daily.sentiment_daily_load(spark, folder, text_models=[str(exported)])
+    table = daily.sentiment_daily_load(spark, folder, text_models=[export_classifier(tmp_path / "classifier")])
     assert dict(rows_of(table, "ticker", "sentiment_score")) == pytest.approx({"ACM": 1, "B.X": -1})
 
 
