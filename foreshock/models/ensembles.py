@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Estimator, Model
@@ -20,6 +21,7 @@ SEED = 42
 # Every tree level is a pass over all partitions, so they should be neither tiny nor too large to cache.
 _FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 200_000
+_TASKS_FOR_FEW_ROWS = 8
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -68,27 +70,50 @@ def _inputs(features: Sequence[str]) -> list[Column]:
 class TrainingSet:
     """A matrix made ready for fitting: unknown features are 0, and label 1 is the positive class.
 
-    Rows are laid out by their keys, so that a seed gives the same model whatever files they came from. One of several
-    fits that run ``side_by_side`` takes only its share of the cores, as each task adds histograms to the shuffle.
+    Spark seeds its sampling per partition. So rows are laid out by their keys and their number alone, and a seed gives
+    the same model whatever files they came from and however many cores there are. A matrix with a ``fold`` column is
+    prepared once for all the fits of a cross-validation.
     """
 
-    def __init__(self, matrix: DataFrame, features: Sequence[str] = FEATURES, side_by_side: int = 1):
+    def __init__(self, matrix: DataFrame, features: Sequence[str] = FEATURES):
+        self.features = features
         is_positive = F.col("label").eqNullSafe(1)
+        fold = (F.col("fold") if "fold" in matrix.columns else F.lit(None).cast("int")).alias("fold")
         inputs = _inputs(features)
-        varies = F.array(*[F.min(value) < F.max(value) for value in inputs])
-        self.size, self.positives, self._varies = matrix.agg(F.count("*"), F.count_if(is_positive), varies).first()
-        cores = math.ceil(matrix.sparkSession.sparkContext.defaultParallelism / side_by_side)
-        tasks = max(min(cores, math.ceil(self.size / _FEWEST_ROWS_PER_TASK)), self.size // _MOST_ROWS_PER_TASK, 1)
-        laid_out = matrix.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
-        class_size = F.when(is_positive, self.positives).otherwise(self.size - self.positives)
-        self.rows = materialize(
-            laid_out.select(
+        self._folds = (
+            matrix.groupBy(fold)
+            .agg(
+                F.count("*").alias("size"),
+                F.count_if(is_positive).alias("positives"),
+                F.array(*map(F.min, inputs)).alias("lows"),
+                F.array(*map(F.max, inputs)).alias("highs"),
+            )
+            .collect()
+        )
+        few = min(_TASKS_FOR_FEW_ROWS, math.ceil(self.size / _FEWEST_ROWS_PER_TASK))
+        laid_out = matrix.repartition(max(few, self.size // _MOST_ROWS_PER_TASK, 1), *DAY_KEY)
+        self._rows = materialize(
+            laid_out.sortWithinPartitions(*DAY_KEY).select(
                 array_to_vector(F.array(*inputs)).alias("features"),
                 is_positive.cast("double").alias("label", metadata=_TWO_CLASSES),
-                F.try_divide(F.lit(self.size / 2), class_size).alias("weight"),
+                fold,
             )
         )
 
+    def without_fold(self, fold: int) -> "TrainingSet":
+        rest = copy(self)
+        rest._folds = [own for own in self._folds if own.fold != fold]
+        rest._rows = self._rows.where(F.col("fold") != fold)
+        return rest
+
+    @property
+    def size(self) -> int:
+        return sum(fold.size for fold in self._folds)
+
+    @property
+    def positives(self) -> int:
+        return sum(fold.positives for fold in self._folds)
+
     @property
     def has_both_classes(self) -> bool:
         return 0 < self.positives < self.size
@@ -100,12 +125,18 @@ class TrainingSet:
         Spark draws those too, and ends a branch whose draw has nothing to split on. A source that is missing altogether
         would otherwise stunt the trees.
         """
-        return math.ceil(len(self._varies) / math.sqrt(self._varies.count(True) or 1))
+        extremes = zip(*(values for fold in self._folds for values in (fold.lows, fold.highs)), strict=True)
+        return math.ceil(len(self.features) / math.sqrt(sum(min(values) < max(values) for values in extremes) or 1))
+
+    def parameters(self, ensemble: Ensemble) -> dict[str, object]:
+        """Everything that defines a fit of ``ensemble`` to these rows."""
+        return {"featureSubsetStrategy": str(self._features_per_split), **ensemble.parameters}
 
     def fit(self, ensemble: Ensemble) -> Model:
-        settings = {"featureSubsetStrategy": str(self._features_per_split), **ensemble.parameters, **ensemble.tuning}
+        class_size = F.when(F.col("label") == 1, self.positives).otherwise(self.size - self.positives)
+        weighted = self._rows.withColumn("weight", F.try_divide(F.lit(self.size / 2), class_size))
         weighting = {"weightCol": "weight"} if ensemble.balanced else {}
-        model = ensemble.estimator(**settings, **weighting).fit(self.rows)
+        model = ensemble.estimator(**self.parameters(ensemble), **ensemble.tuning, **weighting).fit(weighted)
         # A copy sheds the training summary, which holds the session and cannot always be sent to executors.
         return model.copy()
 

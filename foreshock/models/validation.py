@@ -1,6 +1,6 @@
 """Scoring rows with models that never saw them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foreshock.models.ensembles import SEED, Ensemble, TrainingSet, with_score
 from foreshock.operators.folds import deal_stratified
-from foreshock.schemas import FEATURES, HORIZON_DAYS
+from foreshock.schemas import HORIZON_DAYS
 from foreshock.sources.prices import DAY_KEY
 from foreshock.workspace import materialize
 
@@ -27,16 +27,16 @@ def known_before(matrix: DataFrame, day: date) -> DataFrame:
 
 
 def score_fold(
-    dealt: DataFrame, fold: int, ensemble: Ensemble, features: Sequence[str], one_class_score: float | None
+    dealt: DataFrame, prepared: TrainingSet, fold: int, ensemble: Ensemble, one_class_score: float | None
 ) -> DataFrame:
     """Score one fold with a model fitted on all others. The scores are stored, so that the model can be let go.
 
     If the others hold a single class, the score is ``one_class_score``, or else that class.
     """
-    training = TrainingSet(dealt.where(F.col("fold") != fold), features, side_by_side=FOLDS)
+    training = prepared.without_fold(fold)
     held_out = dealt.where(F.col("fold") == fold)
     if training.has_both_classes:
-        scored = with_score(held_out, training.fit(ensemble), features)
+        scored = with_score(held_out, training.fit(ensemble), training.features)
     else:
         constant = float(training.positives > 0) if one_class_score is None else one_class_score
         scored = held_out.withColumn("score", F.lit(constant))
@@ -45,10 +45,13 @@ def score_fold(
 
 def fold_jobs(
     dealt: DataFrame,
+    prepared: TrainingSet,
     ensemble: Ensemble,
     folds: int = FOLDS,
-    features: Sequence[str] = FEATURES,
     one_class_score: float | None = None,
 ) -> list[Callable[[], DataFrame]]:
-    """One job per fold, to be run side by side; together they give every row its out-of-fold score."""
-    return [partial(score_fold, dealt, fold, ensemble, features, one_class_score) for fold in range(folds)]
+    """One job per fold, to be run side by side; together they give every row its out-of-fold score.
+
+    ``prepared`` is the training set of all of ``dealt``.
+    """
+    return [partial(score_fold, dealt, prepared, fold, ensemble, one_class_score) for fold in range(folds)]

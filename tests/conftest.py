@@ -10,6 +10,12 @@ from foreshock.stores.warehouse import Warehouse
 from tests.odd_rows import land_with_odd_rows
 
 
+def _scale_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
@@ -26,7 +32,7 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def tables() -> str:
     """Landed tables of fifty companies."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _scale_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -38,7 +44,13 @@ def odd_tables(tables, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def few_tables() -> str:
     """Landed tables of five companies."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _scale_folder("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def many_tables() -> str:
+    """Landed tables of five hundred companies."""
+    return _scale_folder("sf0.1")
 
 
 @pytest.fixture

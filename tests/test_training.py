@@ -1,4 +1,4 @@
-"""Training, backtests and the model store. Most tests use ensembles of few trees; one fits the full forest."""
+"""Training, backtests and the model store. Most tests use ensembles of few trees; some fit the full models."""
 
 import csv
 from datetime import date
@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from foreshock.models.ensembles import BOOSTED_TREES, ENSEMBLES, RANDOM_FOREST, TrainingSet
+from foreshock.models.ensembles import BOOSTED_TREES, ENSEMBLES, RANDOM_FOREST, TrainingSet, with_score
+from foreshock.operators.metrics import binary_metrics
 from foreshock.plans.health.model import health_model_checks
 from foreshock.plans.quality.gates import ValidationFailed
 from foreshock.plans.training import backtests, run
@@ -61,6 +62,7 @@ def test_a_training_run_registers_models_with_their_metrics_and_reports(spark, f
         own_run = warehouse.run_log.read().where(F.col("registered_version") == version)
         logged = {line.metric_name: line for line in own_run.collect()}
         assert logged["roc_auc_mean"].metric_value == row.roc_auc_mean
+        assert logged["featureSubsetStrategy"].parameter_value == ("0.8", "8")[version - 1]
         assert logged["folds"].parameter_value == "3" and logged["matrix_version"].parameter_value.startswith("live_")
 
         reports = Path(warehouse.folder.path) / "model_reports" / f"v{version}"
@@ -109,6 +111,28 @@ def test_the_full_forest_learns_the_landed_matrix_and_leans_to_the_rare_class(sp
     assert scored.score.mean() > 0.15
 
 
+def test_the_production_ensembles_keep_their_parameters():
+    assert RANDOM_FOREST.balanced and RANDOM_FOREST.parameters == {"numTrees": 200, "maxDepth": 8, "seed": 42}
+    names = ("maxIter", "maxDepth", "stepSize", "subsamplingRate", "featureSubsetStrategy", "lossType", "seed")
+    assert [BOOSTED_TREES.parameters[name] for name in names] == [300, 6, 0.05, 0.8, "0.8", "logistic", 42]
+
+
+@pytest.mark.parametrize("job", [backtests.balanced_forest_out_of_time, backtests.boosted_trees_out_of_time])
+def test_the_full_models_rank_the_future_of_five_hundred_companies(spark, many_tables, job):
+    assert binary_metrics(job(spark, many_tables)).first().roc_auc >= 0.7
+
+
+def test_a_seed_gives_the_same_scores_on_any_number_of_cores(spark, tables, monkeypatch, configure):
+    def scores(cores: int) -> list[float]:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        configure({"spark.sql.shuffle.partitions": str(cores)})
+        matrix = Landing(spark, tables).table("feature_archive").repartition(cores)
+        scored = with_score(matrix, TrainingSet(matrix).fit(FOREST))
+        return [score for *_, score in rows_of(scored, "ticker", "trade_date", "score")]
+
+    assert scores(1) == pytest.approx(scores(16), abs=1e-9)
+
+
 def test_every_row_gets_one_score_from_the_model_of_the_other_folds(spark, folder):
     scored, keyed = backtests.out_of_fold_scores(spark, folder, FOREST), ("ticker", "trade_date", "label", "fold")
     assert rows_of(scored, *keyed) == rows_of(backtests.stratified_folds(spark, folder))
