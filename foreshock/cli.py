@@ -10,7 +10,7 @@ from pkgutil import walk_packages
 from typing import Literal, get_args, get_origin
 
 from foreshock import plans, streaming
-from foreshock.plans.health.scorecard import is_healthy
+from foreshock.plans.health.scorecard import is_unhealthy
 from foreshock.plans.quality.gates import ValidationFailed
 from foreshock.session import build_session
 from foreshock.sources.guard import MissingColumns
@@ -23,7 +23,9 @@ _PARSERS = {
     int: int,
     float: float,
     date: date.fromisoformat,
+    date | None: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
 }
 
 
@@ -52,6 +54,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, choices=get_args(kind), **presence)
     elif parameter.name == "text_models":
         command.add_argument(flag, nargs="+", default=(), metavar="FOLDER", help="ONNX sentiment classifiers to try")
+    elif kind == Sequence[int]:
+        command.add_argument(flag, nargs="+", type=int, **presence)
     elif kind in _PARSERS:
         command.add_argument(flag, type=_PARSERS[kind], **presence)
 
@@ -87,4 +91,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.write.parquet(save)
     else:
         result.show(truncate=False)
-    return int("healthy" in result.columns and not is_healthy(result))
+    return int(is_unhealthy(result))

@@ -4,8 +4,8 @@ import logging
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
-from functools import partial
+from datetime import date, timedelta
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from foreshock import defaults
 from foreshock.models.ensembles import RANDOM_FOREST, Ensemble
 from foreshock.plans.employers.labels import build_labels
+from foreshock.plans.features.latest import last_known_features
 from foreshock.plans.features.matrix import feature_matrix, publish_matrix
 from foreshock.plans.features.staging import Sources
 from foreshock.plans.ingest.fundamentals import load_fundamentals
 from foreshock.plans.ingest.macro import load_macro
-from foreshock.plans.ingest.market import apply_increment, backfill_market
+from foreshock.plans.ingest.market import is_beyond, load_market
 from foreshock.plans.ingest.notices import load_notices
 from foreshock.plans.quality.data_tests import check_matrix_columns
 from foreshock.plans.sentiment.daily import TEXT_SOURCES, load_sentiment
@@ -26,16 +27,20 @@ from foreshock.plans.serving.scoring import score_and_log, train_first_model
 from foreshock.schemas import SCORES
 from foreshock.sources.landing import Landing
 from foreshock.sources.notices import read_state_registers
+from foreshock.stores.model_store import ServingModel
 from foreshock.stores.table import month_of
 from foreshock.stores.warehouse import Warehouse
-from foreshock.workspace import concurrently
+from foreshock.workspace import concurrently, materialize, union_all
 
 log = logging.getLogger(__name__)
 
 
 @dataclass
 class DailyRun:
-    """One day's stages. Each is recorded when it finishes, so a restart on that day redoes only the others."""
+    """One day's stages. Each is recorded when it finishes, so a restart on that day redoes only the others.
+
+    A day that the stored tables have already passed leaves them alone: its matrix comes straight from the feeds.
+    """
 
     landing: Landing
     warehouse: Warehouse
@@ -44,20 +49,39 @@ class DailyRun:
     text_models: TextModels = ()
 
     def __post_init__(self) -> None:
-        self._stages = self.warehouse.stage_log("daily_run")
+        self._is_past = is_beyond(self.warehouse.market, self.run_date)
+        self._stages = self.warehouse.stage_log("past_run" if self._is_past else "daily_run")
         self._finished = self._stages.finished(self.run_date)
         self._recording = threading.Lock()
 
-    def run(self, first_model: Ensemble | None = None) -> None:
-        def build() -> None:
-            chains = [[self.market], [self.fundamentals], [self.sentiment], [self.macro], [self.notices, self.labels]]
-            concurrently(self.landing.spark, [partial(self._in_turn, *chain) for chain in chains])
-            self._in_turn(self.matrix, self.column_tests)
+    def run(self, serving_model: Callable[[], ServingModel | None]) -> DataFrame:
+        """Build, test and score the day's matrix, and return it. The model is fetched in the meantime."""
+        build = self._rebuild_past if self._is_past else self._build
+        matrix, serving = concurrently(self.landing.spark, [build, serving_model])
+
+        def column_tests() -> None:
+            check_matrix_columns(matrix, self.strict)
 
-        train = partial(train_first_model, self.warehouse.models, self.landing, first_model)
-        concurrently(self.landing.spark, [build, train])
-        self._in_turn(self.scoring)
+        def scoring() -> None:
+            if matrix.isEmpty():
+                log.warning("Skipping scoring: no prices have been loaded yet")
+            else:
+                score_and_log(self.warehouse.predictions, matrix, serving, self.run_date)
+
+        self._in_turn(column_tests, scoring)
         self._stages.clear()
+        return matrix
+
+    def _build(self) -> DataFrame:
+        chains = [[self.market], [self.fundamentals], [self.sentiment], [self.macro], [self.notices, self.labels]]
+        concurrently(self.landing.spark, [partial(self._in_turn, *chain) for chain in chains])
+        self._in_turn(self.matrix)
+        return self.warehouse.matrix.read()
+
+    def _rebuild_past(self) -> DataFrame:
+        matrix = materialize(feature_matrix(Sources.from_landing(self.landing, text_models=self.text_models)))
+        self.warehouse.features.publish(matrix, self.run_date, make_current=False)
+        return matrix
 
     def _in_turn(self, *stages: Callable[[], None]) -> None:
         for stage in stages:
@@ -69,18 +93,13 @@ class DailyRun:
                 self._stages.record(stage.__name__, self.run_date)
 
     def market(self) -> None:
-        table = self.warehouse.market
-        bars = self.landing.table("price_bars")
-        if table.is_readable():
-            apply_increment(table, bars, self.run_date)
-        else:
-            backfill_market(table, bars)
+        load_market(self.warehouse.market, self.landing, self.run_date)
 
     def fundamentals(self) -> None:
         load_fundamentals(self.warehouse, self.landing.spread("statement_responses"), self.run_date)
 
     def sentiment(self) -> None:
-        load_sentiment(self.warehouse.sentiment, self.landing, self.text_models)
+        load_sentiment(self.warehouse, self.landing, self.text_models)
 
     def macro(self) -> None:
         load_macro(self.warehouse.macro, self.landing.table("macro_responses"))
@@ -94,47 +113,72 @@ class DailyRun:
     def matrix(self) -> None:
         publish_matrix(self.warehouse, feature_matrix(Sources.from_warehouse(self.warehouse)), self.run_date)
 
-    def column_tests(self) -> None:
-        check_matrix_columns(self.warehouse.matrix.read(), self.strict)
 
-    def scoring(self) -> None:
-        if self.warehouse.matrix.months():
-            score_and_log(self.warehouse, self.warehouse.matrix.read(), self.run_date)
-        else:
-            log.warning("Skipping scoring: no prices have been loaded yet")
-
-
-def run_report(warehouse: Warehouse, run_date: date) -> DataFrame:
+def run_report(warehouse: Warehouse, matrix: DataFrame, run_date: date) -> DataFrame:
     """The day's logged predictions, each with the size and condition of the history that it rests on."""
-    histories = (
-        warehouse.matrix.read()
-        .groupBy("ticker")
-        .agg(
-            F.count("*").alias("matrix_rows"),
-            F.count_if(F.col("label") == 1).alias("positive_rows"),
-            F.count_if(F.isnull("close_price")).alias("failed_rows"),
-            F.max("trade_date").alias("last_trade_date"),
-        )
+    histories = matrix.groupBy("ticker").agg(
+        F.count("*").alias("matrix_rows"),
+        F.count_if(F.col("label") == 1).alias("positive_rows"),
+        F.count_if(F.isnull("close_price")).alias("failed_rows"),
+        F.max("trade_date").alias("last_trade_date"),
     )
     logged = warehouse.predictions.read([month_of(run_date)]).where(F.col("prediction_date") == run_date)
     return logged.select(*SCORES.names).join(histories, "ticker")
 
 
+def _serving_model(warehouse: Warehouse, landing: Landing, first_model: Ensemble | None) -> ServingModel | None:
+    train_first_model(warehouse.models, landing, first_model)
+    return warehouse.models.load_serving()
+
+
 def daily_run(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    run_date: date = defaults.RUN_DATE,
+    run_date: date | None = None,
     strict: bool = False,
     first_model: Ensemble | None = RANDOM_FOREST,
     text_models: TextModels = (),
 ) -> DataFrame:
     """Run the five loads, resolve notices, build and test the matrix, and score every company.
 
+    A run sees only what had arrived by the end of ``run_date``; without one it sees everything, on the default day.
     With ``strict``, a failed column test stops the run before scoring. A warehouse that never had a model gets
     ``first_model`` fitted on the landed training matrix; if there is still no model, scoring is skipped with a warning.
     """
-    landing = Landing(spark, input_dir, optional=TEXT_SOURCES)
+    landing = Landing(spark, input_dir, optional=TEXT_SOURCES, through=run_date)
+    warehouse = Warehouse(spark, output_dir)
+    run = DailyRun(landing, warehouse, run_date or defaults.RUN_DATE, strict, text_models)
+    return run_report(warehouse, run.run(partial(_serving_model, warehouse, landing, first_model)), run.run_date)
+
+
+def daily_backfill(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first: date = defaults.BACKFILL_START,
+    last: date = defaults.RUN_DATE,
+    first_model: Ensemble | None = RANDOM_FOREST,
+    text_models: TextModels = (),
+) -> DataFrame:
+    """Replay the daily run for each day from ``first`` to ``last``, and list its predictions with their features.
+
+    One model scores all days. A restart redoes only unfinished days, and a rerun overwrites its own predictions.
+    """
+    if last < first:
+        raise ValueError(f"The backfill ends on {last}, before it begins.")
     warehouse = Warehouse(spark, output_dir)
-    DailyRun(landing, warehouse, run_date, strict, text_models).run(first_model)
-    return run_report(warehouse, run_date)
+    progress = warehouse.stage_log("daily_backfill")
+    serving_model = cache(partial(_serving_model, warehouse, Landing(spark, input_dir), first_model))
+    days = [first + timedelta(days=step) for step in range((last - first).days + 1)]
+    for day in days:
+        if str(day) in progress.finished(last):
+            log.info("The backfill of %s is already finished", day)
+            continue
+        landing = Landing(spark, input_dir, optional=TEXT_SOURCES, through=day)
+        matrix = DailyRun(landing, warehouse, day, text_models=text_models).run(serving_model)
+        report = run_report(warehouse, matrix, day).drop("model_version", "failed_rows")
+        warehouse.save(f"backfill/{day}", report.join(last_known_features(matrix).drop("trade_date"), "ticker"))
+        progress.record(str(day), last)
+    progress.clear()
+    return union_all(warehouse.read(f"backfill/{day}") for day in days)

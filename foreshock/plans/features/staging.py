@@ -12,6 +12,7 @@ from foreshock.plans.ingest.macro import macro_table
 from foreshock.plans.ingest.market import market_table
 from foreshock.plans.ingest.notices import notices_table
 from foreshock.plans.sentiment.daily import sentiment_table
+from foreshock.plans.sentiment.tone import TextModels
 from foreshock.sources.guard import conform
 from foreshock.sources.landing import Landing
 from foreshock.stores.warehouse import Warehouse
@@ -28,7 +29,7 @@ class Sources(NamedTuple):
     labels: DataFrame
 
     @classmethod
-    def from_landing(cls, landing: Landing, labelled: bool = True) -> "Sources":
+    def from_landing(cls, landing: Landing, labelled: bool = True, text_models: TextModels = ()) -> "Sources":
         """Derive the tables from the raw feeds, side by side. Notices are only read if ``labelled``."""
 
         def labels() -> DataFrame:
@@ -39,7 +40,7 @@ class Sources(NamedTuple):
         builders = [
             lambda: market_table(landing.table("price_bars")),
             lambda: materialize(fundamentals_table(landing)),
-            lambda: sentiment_table(landing),
+            lambda: sentiment_table(landing, text_models),
             lambda: materialize(macro_table(landing)),
             labels,
         ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foreshock.plans.features.registry import read_registry
 from foreshock.plans.health.verdicts import FAIL, PASS, WARN, Verdict
 from foreshock.schemas import FEATURES, INT, LONG, STRING, schema_of
-from foreshock.stores.warehouse import Warehouse
+from foreshock.stores.warehouse import Warehouse, age_in_days
 from foreshock.workspace import small_frame
 
 OLDEST_TABLE_DAYS = 2
@@ -18,7 +18,7 @@ _CHECK = schema_of(check_name=STRING, amount=LONG, detail=STRING, status=STRING,
 Finding = tuple[int | None, str, Verdict]
 
 
-def _feature_registry(warehouse: Warehouse) -> Finding:
+def feature_registry(warehouse: Warehouse) -> Finding:
     try:
         registry = read_registry(warehouse.features)
     except ValueError:
@@ -30,14 +30,17 @@ def _feature_registry(warehouse: Warehouse) -> Finding:
     return len(FEATURES), "every feature is documented", PASS
 
 
-def _snapshots(warehouse: Warehouse) -> Finding:
+def snapshots(warehouse: Warehouse) -> Finding:
     if versions := warehouse.features.versions():
         return len(versions), f"the newest is {versions[-1].id}", PASS
     return 0, "nothing has been published yet", Verdict("WARN", 2)
 
 
-def _model_files(warehouse: Warehouse) -> Finding:
-    version = warehouse.models.newest_version()
+def model_files(warehouse: Warehouse) -> Finding:
+    try:
+        version = warehouse.models.newest_version()
+    except ValueError:
+        return None, "the index of the models is unreadable", FAIL
     if version is None:
         return 0, "no model is registered", FAIL
     files = warehouse.models.location(version)
@@ -46,17 +49,16 @@ def _model_files(warehouse: Warehouse) -> Finding:
     return version, f"version {version} takes {files.size_bytes() // 1024} KB", PASS
 
 
-def _prediction_log(warehouse: Warehouse) -> Finding:
+def prediction_log(warehouse: Warehouse) -> Finding:
     if not warehouse.predictions.is_readable():
         return None, "the log is missing or unreadable", FAIL
     rows, tickers = warehouse.predictions.read().agg(F.count("*"), F.count_distinct("ticker")).first()
     return rows, f"predictions for {tickers} tickers", PASS
 
 
-def _table_ages(warehouse: Warehouse, now: datetime) -> Finding:
-    names = ("market", "fundamentals", "sentiment", "macro", "notices", "matrix")
-    written = {name: getattr(warehouse, name).written_at() for name in names}
-    oldest = max((max((now - moment).days, 0) for moment in written.values() if moment), default=None)
+def table_ages(warehouse: Warehouse, now: datetime) -> Finding:
+    written = warehouse.write_times() | {"labels": warehouse.labels.written_at()}
+    oldest = max((age_in_days(moment, now) for moment in written.values() if moment), default=None)
     if missing := [name for name, moment in written.items() if moment is None]:
         return oldest, f"never written: {', '.join(missing)}", WARN
     return oldest, f"the oldest table was written {oldest} days ago", PASS if oldest <= OLDEST_TABLE_DAYS else WARN
@@ -65,11 +67,11 @@ def _table_ages(warehouse: Warehouse, now: datetime) -> Finding:
 def artifact_checks(warehouse: Warehouse, now: datetime | None = None) -> DataFrame:
     """Five checks with the ``amount`` that each counted and a ``detail`` for the person on call."""
     findings = {
-        "feature_registry": _feature_registry(warehouse),
-        "versioned_snapshots": _snapshots(warehouse),
-        "model_files": _model_files(warehouse),
-        "prediction_log": _prediction_log(warehouse),
-        "file_ages": _table_ages(warehouse, now or datetime.now(UTC)),
+        "feature_registry": feature_registry(warehouse),
+        "versioned_snapshots": snapshots(warehouse),
+        "model_files": model_files(warehouse),
+        "prediction_log": prediction_log(warehouse),
+        "file_ages": table_ages(warehouse, now or datetime.now(UTC)),
     }
     rows = [(name, amount, detail, *verdict) for name, (amount, detail, verdict) in findings.items()]
     return small_frame(warehouse.spark, rows, _CHECK)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foreshock import defaults
 from foreshock.functions.columns import as_rows
 from foreshock.functions.numeric import is_probability, share
-from foreshock.plans.health.verdicts import FAIL, PASS, SKIP, WARN, Verdict, first_that_applies
+from foreshock.plans.health.verdicts import CHECK, FAIL, PASS, SKIP, WARN, Verdict, first_that_applies
 from foreshock.plans.quality.coverage import ARRIVALS
 from foreshock.plans.quality.gates import fewest_known, with_nulls_for_missing
 from foreshock.schemas import DATE, DOUBLE, INT, LANDED, LONG, MATRIX, PREDICTIONS, STRING, schema_of
@@ -26,7 +26,6 @@ STALE_AFTER_DAYS = 7
 _VERDICT = {"status": STRING, "points": INT}
 _SOURCE_CHECK = schema_of(table_name=STRING, row_count=LONG, first_date=DATE, last_date=DATE, age_days=INT, **_VERDICT)
 _MATRIX_CHECK = schema_of(check_name=STRING, amount=LONG, pct=DOUBLE, **_VERDICT)
-_PREDICTION_CHECK = schema_of(check_name=STRING, amount=LONG, **_VERDICT)
 
 
 def source_check(
@@ -112,7 +111,7 @@ def prediction_checks(spark: SparkSession, logged: DataFrame | None, run_date: d
     """Four checks on the prediction log as it was written, from one pass over it."""
     if logged is None:
         names = ("row_count", "no_duplicates", "freshness", "score_validity")
-        return small_frame(spark, [(name, None, *SKIP) for name in names], _PREDICTION_CHECK)
+        return small_frame(spark, [(name, None, *SKIP) for name in names], CHECK)
     per_key = (
         with_nulls_for_missing(logged, PREDICTIONS)
         .groupBy(*PREDICTION_KEY)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foreshock.functions.columns import as_rows
 from foreshock.models.ensembles import BOOSTED_TREES, Ensemble, TrainingSet, with_score
-from foreshock.plans.health.verdicts import FAIL, SKIP, WARN, first_that_applies
+from foreshock.plans.health.verdicts import CHECK, FAIL, SKIP, WARN, first_that_applies
 from foreshock.plans.monitoring.spread import score_spread
 from foreshock.plans.quality.gates import with_nulls_for_missing
 from foreshock.schemas import DOUBLE, LONG, MATRIX, STRING, schema_of
@@ -35,16 +35,20 @@ def scoring_trial(models: ModelStore, matrix: DataFrame) -> DataFrame:
     return spread.withColumnRenamed("predictions", "rows_scored").select(*TRIAL.names)
 
 
-def model_checks(trial: DataFrame) -> DataFrame:
-    """A scoring trial as three checks."""
+def model_checks(models: ModelStore, matrix: DataFrame | None) -> DataFrame:
+    """A scoring trial as three checks, which are skipped when there is nothing to try."""
     unscored = F.col("rows_scored") == 0
     spread = F.col("spread_status")
     rules = {
-        "model_scoring": [(F.isnull("out_of_range"), FAIL), (unscored, SKIP)],
+        "scoring": [(F.isnull("out_of_range"), FAIL)],
         "score_range": [(unscored, SKIP), (F.col("out_of_range") > 0, FAIL)],
         "score_spread": [(unscored, SKIP), *[(spread == verdict.status, verdict) for verdict in (SKIP, FAIL, WARN)]],
     }
-    return trial.select(as_rows(*[{"check_name": name, **first_that_applies(*own)} for name, own in rules.items()]))
+    if matrix is None:
+        return small_frame(models.folder.spark, [(name, None, *SKIP) for name in rules], CHECK)
+    amounts = {"scoring": F.when(F.col("out_of_range").isNotNull(), F.col("rows_scored"))}
+    lines = [{"check_name": name, "amount": amounts.get(name), **first_that_applies(*rules[name])} for name in rules]
+    return scoring_trial(models, matrix).select(as_rows(*lines))
 
 
 def health_model_checks(

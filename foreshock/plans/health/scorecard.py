@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 
 from foreshock import defaults
 from foreshock.functions.numeric import share
-from foreshock.plans.health import data
-from foreshock.plans.health.artifacts import artifact_checks
-from foreshock.plans.health.model import model_checks, scoring_trial
-from foreshock.plans.health.verdicts import FULL_POINTS, PASS, SKIP
+from foreshock.plans.health import artifacts, data
+from foreshock.plans.health.model import model_checks
+from foreshock.plans.health.verdicts import CHECK, FAIL, FULL_POINTS, PASS, SKIP
 from foreshock.plans.quality.gates import ValidationFailed
-from foreshock.schemas import MATRIX
+from foreshock.plans.serving.dashboard import newest
 from foreshock.sources.landing import Landing
 from foreshock.stores.table import Table
-from foreshock.stores.warehouse import Warehouse
-from foreshock.workspace import concurrently, empty_frame, materialize, union_all
+from foreshock.stores.warehouse import Warehouse, age_in_days
+from foreshock.workspace import concurrently, materialize, small_frame, union_all
 
 log = logging.getLogger(__name__)
 
@@ -44,26 +43,30 @@ def roll_up(checks: DataFrame) -> DataFrame:
     return scored.withColumns({"grade": grade, "healthy": pct >= HEALTHY_FROM_PCT})
 
 
-def is_healthy(card: DataFrame) -> bool:
-    """Whether a scorecard's total is good enough."""
-    return card.where(F.col("stage") == TOTAL).first().healthy
+def is_unhealthy(result: DataFrame) -> bool:
+    """Whether a job's result is a scorecard, by stage or by check, whose total is not good enough."""
+    if "total_pct" in result.columns:
+        return result.first().total_pct < HEALTHY_FROM_PCT
+    return "healthy" in result.columns and not result.where(F.col("stage") == TOTAL).first().healthy
 
 
-def scorecard(spark: SparkSession, stages: Mapping[str, Callable[[], DataFrame]], strict: bool) -> DataFrame:
-    """Run the stages side by side, log every check, and roll them up. With ``strict``, an unhealthy total raises."""
+def run_checks(spark: SparkSession, stages: Mapping[str, Callable[[], DataFrame]], strict: bool) -> DataFrame:
+    """Run the stages side by side, and log every check and total. With ``strict``, an unhealthy total raises."""
 
     def run(stage: str) -> DataFrame:
-        named = stages[stage]().withColumnRenamed("table_name", "check_name")
-        return materialize(named.select(F.lit(stage).alias("stage"), "check_name", "status", "points"))
+        named = stages[stage]().withColumnsRenamed({"table_name": "check_name", "row_count": "amount"})
+        return materialize(named.select(F.lit(stage).alias("stage"), *CHECK.names))
 
     checks = union_all(concurrently(spark, [partial(run, stage) for stage in stages]))
-    for stage, name, status, points in checks.collect():
+    for stage, name, _, status, points in checks.collect():
         level = logging.INFO if status == PASS.status else logging.WARNING
         log.log(level, "%s %s/%s: %d of %d points", status, stage, name, points, FULL_POINTS)
-    card = roll_up(checks)
-    if strict and not is_healthy(card):
+    totals = {line.stage: line for line in roll_up(checks).collect()}
+    for stage, line in totals.items():
+        log.info("%s: %d of %d points, %s", stage, line.points, line.max_points, line.grade)
+    if strict and not totals[TOTAL].healthy:
         raise ValidationFailed(f"The health score is under {HEALTHY_FROM_PCT}%")
-    return card
+    return checks
 
 
 def health_scorecard(
@@ -75,20 +78,14 @@ def health_scorecard(
         "matrix": partial(data.health_matrix_checks, spark, input_dir),
         "predictions": partial(data.health_prediction_checks, spark, input_dir, run_date),
     }
-    return scorecard(spark, stages, strict)
-
+    return roll_up(run_checks(spark, stages, strict))
 
-def _if_readable(table: Table) -> DataFrame | None:
-    return table.read() if table.is_readable() else None
 
-
-def _stored_source_checks(warehouse: Warehouse, run_date: date) -> DataFrame:
+def _stored_source_checks(warehouse: Warehouse, now: datetime) -> DataFrame:
     def check(table: Table, dated_by: str, least_rows: int = 1) -> DataFrame:
-        rows = _if_readable(table)
-        written = table.written_at()
-        return data.source_check(
-            warehouse.spark, table.folder.name, rows, [], dated_by, least_rows, run_date, written and written.date()
-        )
+        rows, today = table.if_readable(), now.date()
+        written = today - timedelta(days=age_in_days(table.written_at(), now) or 0)
+        return data.source_check(warehouse.spark, table.folder.name, rows, [], dated_by, least_rows, today, written)
 
     checks = [
         check(warehouse.market, "trade_date", data.LEAST_PRICE_ROWS),
@@ -101,18 +98,52 @@ def _stored_source_checks(warehouse: Warehouse, run_date: date) -> DataFrame:
 
 
 def warehouse_scorecard(
-    spark: SparkSession, input_dir: str, output_dir: str, run_date: date = defaults.RUN_DATE, strict: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    run_date: date = defaults.HEALTH_CHECK_DATE,
+    checked_at: datetime | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Grade a whole deployment: the tables that the daily run wrote, its matrix, model, predictions and artifacts."""
+    """Grade a whole deployment check by check: its stored sources, matrix, model, predictions and artifacts.
+
+    Predictions are as old as they are on ``run_date``, and files as they are at ``checked_at`` in UTC, by default now.
+    Of ``input_dir`` only the tracked companies are read, and nothing in the warehouse is changed.
+    """
     warehouse = Warehouse(spark, output_dir)
+    now = checked_at.replace(tzinfo=checked_at.tzinfo or UTC) if checked_at else datetime.now(UTC)
     companies = Landing(spark, input_dir, optional=["companies"]).table("companies")
-    matrix = _if_readable(warehouse.matrix)
-    scorable = empty_frame(spark, MATRIX) if matrix is None else matrix
+    matrix, logged = warehouse.matrix.if_readable(), warehouse.predictions.if_readable()
+    model_file = artifacts.model_files(warehouse)
+
+    def lines(**findings: artifacts.Finding) -> DataFrame:
+        return small_frame(spark, [(name, None, *verdict) for name, (*_, verdict) in findings.items()], CHECK)
+
+    def matrix_stage() -> DataFrame:
+        stored = lines(registry=artifacts.feature_registry(warehouse), snapshots=artifacts.snapshots(warehouse))
+        return union_all([data.matrix_checks(matrix, companies), stored])
+
+    def model_stage() -> DataFrame:
+        scorable = matrix if model_file[-1] == PASS else None
+        return union_all([lines(model_file=model_file), model_checks(warehouse.models, scorable)])
+
+    def artifact_stage() -> DataFrame:
+        is_served = logged is not None and not newest(logged, 1).isEmpty()
+        return lines(
+            dashboard_query=(None, "", PASS if is_served else FAIL),
+            file_ages=artifacts.table_ages(warehouse, now),
+            local_log=artifacts.prediction_log(warehouse),
+        )
+
     stages = {
-        "sources": partial(_stored_source_checks, warehouse, run_date),
-        "matrix": partial(data.matrix_checks, matrix, companies),
-        "model": lambda: model_checks(scoring_trial(warehouse.models, scorable)),
-        "predictions": lambda: data.prediction_checks(spark, _if_readable(warehouse.predictions), run_date),
-        "artifacts": partial(artifact_checks, warehouse),
+        "sources": partial(_stored_source_checks, warehouse, now),
+        "matrix": matrix_stage,
+        "model": model_stage,
+        "predictions": partial(data.prediction_checks, spark, logged, run_date),
+        "artifacts": artifact_stage,
     }
-    return scorecard(spark, stages, strict)
+    checks = run_checks(spark, stages, strict)
+    card = roll_up(checks)
+    total = card.where(F.col("stage") == TOTAL).first()
+    by_stage = checks.join(card.select("stage", F.col("pct").alias("stage_pct")), "stage")
+    return by_stage.withColumns({"total_pct": F.lit(total.pct), "total_grade": F.lit(total.grade)})

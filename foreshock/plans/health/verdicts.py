@@ -5,7 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from foreshock.schemas import INT, LONG, STRING, schema_of
+
 FULL_POINTS = 5
+CHECK = schema_of(check_name=STRING, amount=LONG, status=STRING, points=INT)
 
 
 class Verdict(NamedTuple):

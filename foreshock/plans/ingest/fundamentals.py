@@ -19,7 +19,7 @@ from foreshock.sources.statements import (
     STATEMENT_FIELDS,
     flatten_reports,
 )
-from foreshock.stores.progress import waves_of
+from foreshock.stores.progress import WAVES, waves_of
 from foreshock.stores.warehouse import Warehouse
 from foreshock.workspace import materialize
 
@@ -66,20 +66,31 @@ def fundamentals_table(landing: Landing) -> DataFrame:
     return quarterly_ratios(flatten_reports(landing.spread("statement_responses")))
 
 
-def load_fundamentals(warehouse: Warehouse, responses: DataFrame, run_date: date, waves: int = 1) -> None:
-    """Replace the stored ratios wave by wave. A restart on the same day keeps the rows of finished tickers."""
-    table = warehouse.fundamentals
+def load_fundamentals(warehouse: Warehouse, responses: DataFrame, run_date: date, waves: int = WAVES) -> None:
+    """Work out the ratios wave by wave, then replace the stored ones.
+
+    Waves collect in a table of their own. A restart on the same day keeps the rows of finished tickers there.
+    """
+    staged = warehouse.table("fundamentals_waves", FUNDAMENTALS)
     progress = warehouse.progress("fundamentals")
+    finished = progress.finished(run_date)
+    if finished is not None and staged.is_readable():
+        staged.replace(staged.read().join(finished.toDF("ticker"), "ticker", "left_semi"))
+    else:
+        progress.clear()
+        staged.clear()
     pending = progress.pending(responses, "ticker", run_date)
+    skipped = 0
     for in_wave in waves_of("ticker", waves):
         batch = pending.where(in_wave)
         unusable = F.col("report_no").isNull() | (F.col("ticker").isNull() & (F.col("report_no") == 1))
         reports = Tally(flatten_reports(batch), unusable=F.count_if(unusable))
-        kept = progress.mark(table.read(), "ticker", run_date).where(F.col("finished") | ~in_wave)
-        table.replace(kept.select(*FUNDAMENTALS.names).unionByName(quarterly_ratios(reports.rows)))
+        staged.append(quarterly_ratios(reports.rows))
         progress.record(batch.select("ticker"), run_date)
-        if count := reports.counts()["unusable"]:
-            log.warning("Skipped %d statement responses without a ticker or without reports", count)
+        skipped += reports.counts()["unusable"]
+    if skipped:
+        log.warning("Skipped %d statement responses without a ticker or without reports", skipped)
+    warehouse.fundamentals.replace(staged.read())
     progress.clear()
 
 
@@ -88,7 +99,7 @@ def fundamentals_load(
     input_dir: str,
     output_dir: str | None = None,
     run_date: date = defaults.RUN_DATE,
-    waves: int = 1,
+    waves: int = WAVES,
 ) -> DataFrame:
     """Build the fundamentals table from the landed vendor responses."""
     warehouse = Warehouse(spark, output_dir)

@@ -11,12 +11,13 @@ from foreshock.operators.rolling import log_return, rolling_mean, rolling_volati
 from foreshock.operators.tally import Tally
 from foreshock.operators.temporal import by_entity
 from foreshock.schemas import MARKET
+from foreshock.sources.arrivals import Arrivals
 from foreshock.sources.landing import Landing
 from foreshock.sources.prices import DAY_KEY, dated_bars, latest_closes
-from foreshock.stores.history import last_settled_rows, open_months, read_watermark, replace_open_months
+from foreshock.stores.history import last_day, last_settled_rows, open_months, read_watermark, replace_open_months
 from foreshock.stores.table import Table
 from foreshock.stores.warehouse import Warehouse
-from foreshock.workspace import union_all
+from foreshock.workspace import materialize, union_all
 
 log = logging.getLogger(__name__)
 
@@ -40,20 +41,64 @@ def market_table(bars: DataFrame) -> DataFrame:
     return with_volatility(latest_closes(dated_bars(bars))).select(*MARKET.names)
 
 
+def _as_first_loaded(closes: DataFrame) -> DataFrame:
+    return with_volatility(closes).withColumns({"change": F.lit("kept"), "changed_on": F.lit(None).cast("date")})
+
+
 def backfill_market(table: Table, bars: DataFrame) -> None:
     """Rebuild the stored table from ``bars``, unless there are none."""
-    market = Tally(with_volatility(latest_closes(dated_bars(bars))), dropped=F.sum(F.col("bars") - 1))
-    untouched = {"change": F.lit("kept"), "changed_on": F.lit(None).cast("date")}
-    table.replace_unless_empty(market.rows.withColumns(untouched))
+    market = Tally(_as_first_loaded(latest_closes(dated_bars(bars))), dropped=F.sum(F.col("bars") - 1))
+    table.replace_unless_empty(market.rows)
     log.info("Market backfill dropped %(dropped)d bars with a repeated ticker and day", market.counts())
 
 
-def apply_increment(table: Table, bars: DataFrame, run_date: date) -> None:
-    """Merge the bars from three days before the watermark on, and bring the volatilities after them up to date."""
-    if table.exists() and not table.is_readable():
-        table.clear()
-    since = read_watermark(table, run_date, FIRST_LOAD_DAYS) - timedelta(days=OVERLAP_DAYS)
-    accepted = latest_closes(dated_bars(bars).where(F.col("trade_date") >= since))
+def load_market(table: Table, landing: Landing, run_date: date) -> None:
+    """Merge every bar that has landed since the last such load, however old its trading day.
+
+    A missing or unreadable table is built from all landed bars. The place in the feed is committed with the rows.
+    """
+    is_readable = table.is_readable()
+    arrivals = Arrivals(landing, "price_bars", table.notes().get("mark") if is_readable else None)
+    notes = {"mark": arrivals.mark(landing.through and landing.through + timedelta(days=1)), "run_date": str(run_date)}
+    closes = latest_closes(dated_bars(landing.table("price_bars").where(arrivals.is_unsettled)))
+    if not is_readable:
+        table.replace(_as_first_loaded(closes), notes)
+        return
+    closes = materialize(closes)
+    if since := closes.agg(F.min("trade_date")).first()[0]:
+        _merge_closes(table, closes, since, run_date, notes)
+
+
+def is_beyond(table: Table, day: date) -> bool:
+    """Whether the table already holds what a run after ``day`` loaded or, if no daily run loaded it, later prices."""
+    if loaded := _notes(table).get("run_date"):
+        return date.fromisoformat(loaded) > day
+    return table.is_readable() and (last_day(table) or day) > day
+
+
+def _notes(table: Table) -> dict:
+    """The table's notes, or none if its manifest is damaged."""
+    try:
+        return table.notes()
+    except ValueError:
+        return {}
+
+
+def apply_increment(
+    table: Table, bars: DataFrame, run_date: date, earlier: DataFrame | None = None, notes: dict | None = None
+) -> None:
+    """Merge the bars from three days before the watermark on.
+
+    A missing or unreadable table is first rebuilt from the ``earlier`` bars, so that one bad file costs no history.
+    """
+    if not table.is_readable():
+        table.replace(_as_first_loaded(latest_closes(dated_bars(bars.limit(0) if earlier is None else earlier))))
+    since = read_watermark(table, run_date, FIRST_LOAD_DAYS, known_readable=True) - timedelta(days=OVERLAP_DAYS)
+    _merge_closes(table, latest_closes(dated_bars(bars).where(F.col("trade_date") >= since)), since, run_date, notes)
+
+
+def _merge_closes(table: Table, accepted: DataFrame, since: date, run_date: date, notes: dict | None = None) -> None:
+    """Put closes from ``since`` on over the stored ones, and bring the volatilities after them up to date."""
     stored = open_months(table, since)
     context = last_settled_rows(table, since, stored.select("ticker").union(accepted.select("ticker")), max(WINDOWS))
     both = stored.join(accepted.withColumnRenamed("close_price", "new_close"), list(DAY_KEY), "full")
@@ -66,7 +111,7 @@ def apply_increment(table: Table, bars: DataFrame, run_date: date) -> None:
             "changed_on": F.when(arrived, F.lit(run_date)).otherwise(F.col("changed_on")),
         }
     )
-    replace_open_months(table, with_volatility(union_all([context, merged])), since)
+    replace_open_months(table, with_volatility(union_all([context, merged])), since, notes)
 
 
 def market_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,14 +126,16 @@ def market_incremental_load(
 ) -> DataFrame:
     """Merge the bars fetched from ``run_date`` on into the market table, and show what that did to each row.
 
-    A table that does not exist yet is first backfilled from the bars fetched earlier.
+    A table that is missing or unreadable is first backfilled from the bars fetched earlier.
     """
-    table = Warehouse(spark, output_dir).market
-    bars = Landing(spark, input_dir).table("price_bars")
+    table, landing = Warehouse(spark, output_dir).market, Landing(spark, input_dir)
+    bars = landing.table("price_bars")
     is_new = F.col("fetched_at") >= F.lit(run_date).cast("timestamp_ntz")
-    if not table.exists():
-        backfill_market(table, bars.where(~is_new))
-    apply_increment(table, bars.where(is_new), run_date)
+    # An earlier increment knows the id below which every bar was fetched before its day, and so before this one.
+    day, mark = _notes(table).get("increment", (None, None))
+    arrivals = Arrivals(landing, "price_bars", mark if day and day <= str(run_date) else None)
+    notes = {"increment": [str(run_date), arrivals.mark(run_date)]}
+    apply_increment(table, bars.where(arrivals.is_unsettled & is_new), run_date, bars.where(~is_new), notes)
     this_run = F.when(F.col("changed_on") == run_date, F.col("change")).otherwise("kept")
     return table.read().select(*MARKET.names, this_run.alias("change"))
 

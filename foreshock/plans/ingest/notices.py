@@ -13,7 +13,7 @@ from foreshock.schemas import LANDED, NOTICE_SIGHTINGS, NOTICES
 from foreshock.sources.guard import missing_columns
 from foreshock.sources.landing import Landing
 from foreshock.sources.notices import NOTICE_KEY, notice_sightings, read_state_registers
-from foreshock.stores.progress import waves_of
+from foreshock.stores.progress import WAVES, waves_of
 from foreshock.stores.table import Table
 from foreshock.stores.warehouse import Warehouse
 
@@ -33,17 +33,21 @@ def notices_table(landing: Landing) -> DataFrame:
     return distinct_notices(notice_sightings(read_state_registers(landing)))
 
 
-def load_notices(warehouse: Warehouse, scraped: DataFrame, run_date: date, waves: int = 1) -> None:
+def load_notices(warehouse: Warehouse, scraped: DataFrame, run_date: date, waves: int = WAVES) -> None:
     """Add a scrape to the stored notices. A restart on the same day skips the states that are finished.
 
     Scraped rows are kept by id, so that one delivered in two runs is still a single sighting.
     """
     seen = warehouse.table("notice_sightings", NOTICE_SIGHTINGS)
     progress = warehouse.progress("notices")
-    pending = progress.pending(scraped, "state_code", run_date)
+    warehouse.notices.clear_if_unreadable()
+    seen.clear_if_unreadable()
+    if not seen.months():
+        progress.clear()
+    pending, known = progress.pending(scraped, "state_code", run_date), seen.read()
     for in_wave in waves_of("state_code", waves):
         batch = pending.where(in_wave)
-        seen.append(notice_sightings(batch).join(seen.read(), "notice_id", "left_anti"))
+        seen.append(notice_sightings(batch).join(known, "notice_id", "left_anti"))
         progress.record(batch.select("state_code"), run_date)
     combined = overlay(warehouse.notices.read(), distinct_notices(seen.read()), _SAME_NOTICE)
     warehouse.notices.replace_unless_empty(combined)
@@ -55,7 +59,7 @@ def notices_load(
     input_dir: str,
     output_dir: str | None = None,
     run_date: date = defaults.RUN_DATE,
-    waves: int = 1,
+    waves: int = WAVES,
 ) -> DataFrame:
     """Combine the scraped state registers into one notice table without repeats."""
     warehouse = Warehouse(spark, output_dir)

@@ -12,7 +12,8 @@ from foreshock import defaults
 from foreshock.operators import drift
 from foreshock.plans.features.matrix import feature_matrix
 from foreshock.plans.features.staging import Sources
-from foreshock.schemas import FEATURES
+from foreshock.plans.quality.gates import with_nulls_for_missing
+from foreshock.schemas import FEATURES, MATRIX
 from foreshock.sources.landing import Landing
 from foreshock.stores.run_log import DRIFT_RUN, RunLog
 from foreshock.stores.warehouse import Warehouse
@@ -36,12 +37,14 @@ _COMPARED_DECIMALS = 6
 
 
 def check_drift(samples: DataFrame, run_log: RunLog, features: Sequence[str] = MONITORED_FEATURES) -> DataFrame:
-    """Test the features, log each one's statistic and p-value, and warn about those with too few values."""
+    """Test the features, log each one's statistic and p-value, and warn of drift and of too few values."""
     results = materialize(drift.with_verdict(drift.ks_statistics(samples, features)))
     tested = {row.feature: row for row in results.collect()}
     for feature in features:
         if feature not in tested:
             log.warning("Skipping the drift test of %s: under %d values on a side", feature, drift.LEAST_SAMPLE)
+        elif (test := tested[feature]).drifted:
+            log.warning("%s has drifted: KS statistic %.4f, p-value %.4g", feature, test.ks_stat, test.p_value)
     if tested:
         entries = product(tested, ("ks_stat", "p_value"))
         run_log.append(DRIFT_RUN, {f"{feature}_{measure}": tested[feature][measure] for feature, measure in entries})
@@ -53,6 +56,16 @@ def against_own_past(matrix: DataFrame, baseline_end: date) -> DataFrame:
     return matrix.withColumns({"in_baseline": F.col("trade_date") < baseline_end, "in_current": F.lit(True)})
 
 
+def against_baseline(baseline: DataFrame, current: DataFrame) -> DataFrame:
+    """Samples from two matrices. A feature that one lacks has no values there, and so is the only one to be skipped.
+
+    Both sides are compared at six decimals, so that floating-point noise does not break up their ties.
+    """
+    sides = (with_nulls_for_missing(matrix, MATRIX) for matrix in (baseline, current))
+    samples = drift.two_samples(*sides, MONITORED_FEATURES)
+    return samples.withColumns({name: F.bround(name, _COMPARED_DECIMALS) for name in MONITORED_FEATURES})
+
+
 def feature_drift(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, baseline_end: date = defaults.BASELINE_END
 ) -> DataFrame:
@@ -83,12 +96,8 @@ def feature_drift_approx(spark: SparkSession, input_dir: str, baseline_end: date
 
 
 def fresh_mart_drift(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Build features from the raw feeds and test them against the training matrix.
-
-    Both sides are compared at six decimals, so that floating-point noise does not break up their ties.
-    """
+    """Build features from the raw feeds and test them against the training matrix."""
     landing = Landing(spark, input_dir)
     fresh = feature_matrix(Sources.from_landing(landing, labelled=False))
-    samples = drift.two_samples(landing.spread("feature_archive"), fresh, MONITORED_FEATURES)
-    coarse = samples.withColumns({name: F.bround(name, _COMPARED_DECIMALS) for name in MONITORED_FEATURES})
-    return drift.with_verdict(drift.ks_statistics(coarse, MONITORED_FEATURES))
+    samples = against_baseline(landing.spread("feature_archive"), fresh)
+    return drift.with_verdict(drift.ks_statistics(samples, MONITORED_FEATURES))

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreshock import defaults
-from foreshock.operators.drift import two_samples
-from foreshock.plans.monitoring.drift import MONITORED_FEATURES, against_own_past, check_drift
+from foreshock.plans.monitoring.drift import against_baseline, against_own_past, check_drift
 from foreshock.plans.monitoring.evaluation import DEPLOY_PRECISION, LIVE_MEASURES, evaluate
 from foreshock.plans.monitoring.outcomes import MatchMode
-from foreshock.schemas import BOOLEAN, DOUBLE, INT, STRING, schema_of
+from foreshock.plans.quality.gates import with_nulls_for_missing
+from foreshock.schemas import BOOLEAN, DOUBLE, INT, LONG, MATRIX, STRING, schema_of
+from foreshock.sources.guard import open_parquet
 from foreshock.sources.landing import Landing
 from foreshock.stores.feature_store import BASELINE, CURRENT
 from foreshock.stores.model_store import CHAMPION, ModelStore
@@ -23,20 +24,30 @@ log = logging.getLogger(__name__)
 SUMMARY = schema_of(
     features_tested=INT,
     drifted_features=STRING,
+    cases=LONG,
+    positives=LONG,
     **dict.fromkeys(LIVE_MEASURES, DOUBLE),
     candidate_version=INT,
     promoted=BOOLEAN,
+    champion_version=INT,
 )
 
 
 def promote(models: ModelStore, candidate: int | None, precision: float | None, least_precision: float) -> bool:
-    """Make the candidate the champion if live precision is high enough. Unknown precision counts as none."""
+    """Make the candidate the champion if live precision is high enough. Unknown precision counts as none.
+
+    A candidate that does not load from this store never displaces a champion that does.
+    """
     if candidate is None:
         log.warning("Skipping the promotion gate: no model version is registered")
         return False
     if (precision or 0.0) < least_precision:
         log.warning("Not promoting version %d: precision %s is under %.2f", candidate, precision, least_precision)
         return False
+    champion = models.alias(CHAMPION)
+    if models.load(candidate) is None and champion is not None and models.load(champion):
+        log.warning("Not promoting version %d: it does not load, and champion %d does", candidate, champion)
+        return False
     models.set_alias(CHAMPION, candidate)
     return True
 
@@ -60,11 +71,10 @@ def monitor(
     if logged is None or events is None:
         log.warning("Skipping the evaluation: the predictions or the confirmed layoffs are missing")
     else:
-        measures = evaluate(logged, events, warehouse.run_log, match_mode).select(*LIVE_MEASURES).first()
-    precision, recall, roc_auc = measures or (None, None, None)
-    promoted = promote(warehouse.models, candidate, precision, least_precision)
+        measures = evaluate(logged, events, warehouse.run_log, match_mode).first()
+    promoted = promote(warehouse.models, candidate, measures and measures.precision, least_precision)
     drifted = ",".join(sorted(test.feature for test in tests if test.drifted))
-    summary = (len(tests), drifted, precision, recall, roc_auc, candidate, promoted)
+    summary = (len(tests), drifted, *(measures or [None] * 5), candidate, promoted, warehouse.models.alias(CHAMPION))
     return small_frame(warehouse.spark, [summary], SUMMARY)
 
 
@@ -78,32 +88,40 @@ def monitoring_run(
 ) -> DataFrame:
     """Monitor the landed matrix and prediction log, and decide on the newest version in the landed run metrics."""
     landing = Landing(spark, input_dir)
-    matrix = landing.if_usable("feature_archive")
+    matrix = landing.as_found("feature_archive")
     runs = landing.if_usable("run_metrics")
-    return monitor(
+    summary = monitor(
         Warehouse(spark, output_dir),
-        samples=None if matrix is None else against_own_past(matrix, baseline_end),
+        samples=None if matrix is None else against_own_past(with_nulls_for_missing(matrix, MATRIX), baseline_end),
         logged=landing.if_usable("prediction_log"),
         events=landing.if_usable("confirmed_layoffs"),
         candidate=None if runs is None else runs.agg(F.max("registered_version")).first()[0],
         least_precision=least_precision,
         match_mode=match_mode,
     )
+    return summary.drop("cases", "positives", "champion_version")
 
 
 def warehouse_monitoring_run(
-    spark: SparkSession, output_dir: str, least_precision: float = DEPLOY_PRECISION, match_mode: MatchMode = "exact"
+    spark: SparkSession,
+    output_dir: str,
+    threshold_pct: int = round(100 * DEPLOY_PRECISION),
+    match_mode: MatchMode = "exact",
 ) -> DataFrame:
-    """Monitor what the daily run wrote: its matrix against the baseline, its predictions against its labels."""
+    """Monitor what the daily run wrote: its matrix against the baseline, its predictions against its labels.
+
+    The newest stored model is promoted if their precision is at least ``threshold_pct`` percent.
+    """
     warehouse = Warehouse(spark, output_dir)
-    baseline = warehouse.features.read(BASELINE)
-    current = warehouse.features.read(CURRENT)
-    return monitor(
+    snapshots = (warehouse.features.pointer(name) for name in (BASELINE, CURRENT))
+    baseline, current = (snapshot and open_parquet(spark, [snapshot.path]) for snapshot in snapshots)
+    summary = monitor(
         warehouse,
-        samples=None if baseline is None else two_samples(baseline, current, MONITORED_FEATURES),
-        logged=warehouse.predictions.read() if warehouse.predictions.exists() else None,
-        events=warehouse.labels.read() if warehouse.labels.exists() else None,
+        samples=None if baseline is None or current is None else against_baseline(baseline, current),
+        logged=warehouse.predictions.if_readable(),
+        events=warehouse.labels.if_readable(),
         candidate=warehouse.models.newest_version(),
-        least_precision=least_precision,
+        least_precision=threshold_pct / 100,
         match_mode=match_mode,
     )
+    return summary.select(F.lit(threshold_pct).alias("threshold_pct"), "*")

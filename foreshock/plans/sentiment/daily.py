@@ -1,11 +1,16 @@
-"""The sentiment table: one row per company and run day, quiet days included."""
+"""The sentiment table: one row per company and run day, quiet days included.
+
+The daily load and the hourly stream both write it. The load keeps its own place and has the last word on the days that
+it has finished. It stores the news of its last, open day apart, and the stream blends its newer feed scores with those.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
+from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreshock.operators.dedup import overlay
@@ -14,7 +19,8 @@ from foreshock.operators.temporal import by_entity, distinct_days, fill_days
 from foreshock.operators.tone import Scorer
 from foreshock.plans.sentiment.mentions import MentionFinder, distressed, with_run_date
 from foreshock.plans.sentiment.tone import TextModels, choose_scorer, news_scores
-from foreshock.schemas import DATE, INT, SENTIMENT, schema_of
+from foreshock.schemas import DATE, DOUBLE, INT, LONG, SENTIMENT, STRING, schema_of
+from foreshock.sources.arrivals import Arrivals
 from foreshock.sources.landing import Landing
 from foreshock.stores.history import last_day, last_settled_days, open_months, replace_open_months
 from foreshock.stores.table import Table
@@ -28,6 +34,8 @@ MEAN_ROWS = 7
 FIRST_RUN_GAP_DAYS = 7
 LONGEST_LOOKBACK_DAYS = 30
 
+NEWS_SCORES = schema_of(ticker=STRING, run_date=DATE, article_count=LONG, news_score=DOUBLE)
+
 # Added to the volume that the blend divides by, so that a quiet day scores 0.
 _QUIET_VOLUME = 1e-9
 
@@ -53,71 +61,99 @@ def with_mean(sentiment: DataFrame) -> DataFrame:
     return sentiment.withColumn("sentiment_score_ma7d", mean).select(*SENTIMENT.names)
 
 
-def _fetched_since(rows: DataFrame, since: date | None) -> DataFrame:
-    return rows.where(F.col("fetched_at") >= F.lit(since).cast("timestamp_ntz")) if since else rows
+def blend() -> Column:
+    """News and feed tone, weighted by their volumes."""
+    articles, mentions = F.col("article_count"), F.col("mention_velocity")
+    return (F.col("news_score") * articles + F.col("feed_score") * mentions) / (articles + mentions + _QUIET_VOLUME)
 
 
-def run_days(landing: Landing, since: date | None = None) -> list[date]:
-    """The days on which either text source was fetched."""
-    fetches = union_all(_fetched_since(landing.table(name), since).select("fetched_at") for name in TEXT_SOURCES)
-    return distinct_days(fetches, "fetched_at")
+def daily_scores(tickers: DataFrame, days: Sequence[date], parts: Sequence[DataFrame], score: Column) -> DataFrame:
+    """Every ticker's ``score`` on the given days, from the ``parts`` that feeds and news contribute."""
+    return fill_days(tickers.select("ticker"), days, "run_date", union_all(parts)).select(
+        "ticker", "run_date", score.alias("sentiment_score"), F.col("mention_velocity").cast("double")
+    )
 
 
-def blended_scores(
-    landing: Landing, scorer: Scorer, days: Sequence[date], previous_run: date | None = None
-) -> DataFrame:
-    """Every company's score on the given run days: news and feed tone, weighted by their volumes."""
-    since = days[0] if days else None
-    companies = landing.table("companies")
+class _TextSources:
+    """The feed entries and news pages that meet their condition in ``wanted``, and the ``days`` of fetching them."""
 
-    def feeds() -> DataFrame:
-        calendar = small_frame(landing.spark, lookbacks(days, previous_run), schema_of(run_date=DATE, lookback=INT))
-        entries = with_run_date(_fetched_since(landing.spread("feed_entries"), since))
-        hits = distressed(entries.join(F.broadcast(calendar), "run_date"), F.col("lookback"))
-        return materialize(feed_scores(MentionFinder(companies).toned_mentions(hits, "run_date", scorer)))
+    def __init__(self, landing: Landing, wanted: Mapping[str, Column]):
+        self._landing = landing
+        self._wanted = dict.fromkeys(TEXT_SOURCES, F.lit(True)) | dict(wanted)
+        fetches = (landing.table(name).where(keep).select("fetched_at") for name, keep in self._wanted.items())
+        self.days = distinct_days(union_all(fetches), "fetched_at")
 
-    def news() -> DataFrame:
-        return materialize(news_scores(_fetched_since(landing.spread("news_responses"), since), scorer))
+    def scores(self, scorer: Scorer, previous_run: date | None = None) -> list[DataFrame]:
+        """The feed scores and the news scores."""
+        landing = self._landing
+        entries, pages = (landing.spread(name).where(keep) for name, keep in self._wanted.items())
 
-    scores = union_all(concurrently(landing.spark, [feeds, news]))
-    articles, mentions = F.col("article_count"), F.col("mention_velocity")
-    blend = (F.col("news_score") * articles + F.col("feed_score") * mentions) / (articles + mentions + _QUIET_VOLUME)
-    return fill_days(companies.select("ticker"), days, "run_date", scores).select(
-        "ticker", "run_date", blend.alias("sentiment_score"), mentions.cast("double").alias("mention_velocity")
-    )
+        def feeds() -> DataFrame:
+            reaches = lookbacks(self.days, previous_run)
+            calendar = small_frame(landing.spark, reaches, schema_of(run_date=DATE, lookback=INT))
+            hits = distressed(with_run_date(entries).join(F.broadcast(calendar), "run_date"), F.col("lookback"))
+            finder = MentionFinder(landing.table("companies"))
+            return materialize(feed_scores(finder.toned_mentions(hits, "run_date", scorer)))
+
+        return concurrently(landing.spark, [feeds, lambda: materialize(news_scores(pages, scorer))])
 
 
-def sentiment_table(landing: Landing) -> DataFrame:
+def sentiment_table(landing: Landing, text_models: TextModels = ()) -> DataFrame:
     """The sentiment of every landed day, without storing it."""
-    return with_mean(blended_scores(landing, choose_scorer(landing), run_days(landing)))
+    texts = _TextSources(landing, {})
+    parts = texts.scores(choose_scorer(landing, text_models))
+    return with_mean(daily_scores(landing.table("companies"), texts.days, parts, blend()))
 
 
-def merge_sentiment(table: Table, scores: DataFrame, since: date) -> None:
+def merge_sentiment(table: Table, scores: DataFrame, since: date, notes: dict | None = None) -> None:
     """Put the scores of days from ``since`` on over the stored ones, and bring the means after them up to date."""
     if table.months():
         stored = last_settled_days(table, since, MEAN_ROWS - 1).unionByName(open_months(table, since))
         scores = overlay(by_entity(stored, ["ticker"]), by_entity(scores, ["ticker"]), ["ticker", "run_date"])
-    replace_open_months(table, with_mean(scores), since)
+    replace_open_months(table, with_mean(scores), since, notes)
 
 
-def load_sentiment(table: Table, landing: Landing, text_models: TextModels = ()) -> None:
-    """Score the days from the table's last one on; that day is done again, as it may have been incomplete."""
-    since = last_day(table) if table.months() else None
-    days = run_days(landing, since)
-    if not days:
+def open_day(table: Table) -> date | None:
+    """The last day that the daily load has scored, which may have been incomplete."""
+    day = table.notes().get("open_day")
+    return day and date.fromisoformat(day)
+
+
+def open_news(warehouse: Warehouse) -> Table:
+    """The table of the news scores of the ``open_day``."""
+    return warehouse.table("open_news", NEWS_SCORES)
+
+
+def load_sentiment(warehouse: Warehouse, landing: Landing, text_models: TextModels = ()) -> None:
+    """Score the days from the open one on, or from an earlier one for which more has landed since."""
+    table = warehouse.sentiment
+    table.clear_if_unreadable()
+    notes, since = table.notes(), open_day(table)
+    feeds = concurrently(landing.spark, [partial(Arrivals, landing, name, notes.get(name)) for name in TEXT_SOURCES])
+    wanted = {}
+    if since and not any(feed.has_stragglers for feed in feeds):
+        first = min(since, *(feed.first_new_day or since for feed in feeds))
+        for name, feed in zip(TEXT_SOURCES, feeds, strict=True):
+            wanted[name] = (F.col("fetched_at").cast("date") >= first) & (feed.is_unsettled if first == since else True)
+    texts = _TextSources(landing, wanted)
+    if not texts.days:
         log.warning("Neither news nor feeds have anything to load; the sentiment table stays as it is")
         return
-    previous_run = last_day(table, before=days[0]) if since else None
-    merge_sentiment(table, blended_scores(landing, choose_scorer(landing, text_models), days, previous_run), days[0])
+    first, last = texts.days[0], texts.days[-1]
+    parts = texts.scores(choose_scorer(landing, text_models), last_day(table, before=first) if since else None)
+    keep_news = partial(open_news(warehouse).replace, parts[1].where(F.col("run_date") == last))
+    *marks, _ = concurrently(landing.spark, [*(partial(feed.mark, last) for feed in feeds), keep_news])
+    scores = daily_scores(landing.table("companies"), texts.days, parts, blend())
+    merge_sentiment(table, scores, first, {"open_day": str(last), **dict(zip(TEXT_SOURCES, marks, strict=True))})
 
 
 def sentiment_daily_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, text_models: TextModels = ()
 ) -> DataFrame:
     """Bring the sentiment table up to date from news pages and feed entries; either source may be missing."""
-    table = Warehouse(spark, output_dir).sentiment
-    load_sentiment(table, Landing(spark, input_dir, optional=TEXT_SOURCES), text_models)
-    return table.read()
+    warehouse = Warehouse(spark, output_dir)
+    load_sentiment(warehouse, Landing(spark, input_dir, optional=TEXT_SOURCES), text_models)
+    return warehouse.sentiment.read()
 
 
 def feed_daily_scores(spark: SparkSession, input_dir: str) -> DataFrame:

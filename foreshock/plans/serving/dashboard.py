@@ -1,5 +1,8 @@
 """The data behind the dashboard. Every panel shows current predictions: valid, and the last logged for their day."""
 
+import logging
+from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import partial
 from itertools import accumulate
 
@@ -9,18 +12,25 @@ from pyspark.sql import functions as F
 from foreshock import defaults
 from foreshock.operators.ordering import number_rows
 from foreshock.plans.monitoring.evaluation import LIVE_MEASURES
-from foreshock.schemas import INT, SCORES, schema_of
+from foreshock.schemas import DATE, DOUBLE, INT, LANDED, LONG, PREDICTIONS, SCORES, STRING, TIME, schema_of
+from foreshock.sources.guard import conform
 from foreshock.sources.landing import Landing
 from foreshock.sources.predictions import current_predictions, is_alert, newest_prediction_date, valid_predictions
 from foreshock.stores.run_log import EVALUATION_RUN
-from foreshock.stores.warehouse import Warehouse
-from foreshock.workspace import concurrently, materialize, small_frame
+from foreshock.stores.warehouse import Warehouse, age_in_days
+from foreshock.workspace import concurrently, empty_frame, materialize, small_frame, union_all
+
+log = logging.getLogger(__name__)
 
 NEWEST_ROWS = 2000
 TOP_COMPANIES = 20
 HISTOGRAM_BINS = 50
 HISTORY_RUNS = 90
 FILTER_STEP_PCT = 5
+MIN_SCORE_PCTS = (0, 50, 90)
+
+PANEL_LINES = schema_of(min_score_pct=INT, panel=STRING, position=LONG, item=STRING, prediction_date=DATE, value=DOUBLE)
+FRESHNESS = schema_of(position=LONG, table_name=STRING, written_at=STRING, age_days=INT, refreshed_at=TIME)
 
 _BITMAP_BITS = 2**15
 
@@ -74,6 +84,22 @@ def riskiest(logged: DataFrame, companies: DataFrame, count: int = TOP_COMPANIES
     return _first(named, count, F.desc("score"), F.asc("ticker")).withColumn("alert", is_alert())
 
 
+def trend(logged: DataFrame, ticker: str) -> DataFrame:
+    """One company's scores over time. The ticker is taken as typed: padded, and in any case."""
+    own = current_predictions(logged.where(F.col("ticker") == ticker.strip().upper()))
+    position = F.row_number().over(Window.partitionBy("ticker").orderBy("prediction_date"))
+    return own.select(position.alias("position"), "ticker", "prediction_date", "score", is_alert().alias("alert"))
+
+
+def freshness(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """When each stored table was last written, in UTC and ready for display, and how many whole days ago."""
+    lines = []
+    for position, (name, written) in enumerate(warehouse.write_times().items(), 1):
+        shown = f"{written:%Y-%m-%d %H:%M} UTC" if written else "not yet generated"
+        lines.append((position, name, shown, age_in_days(written, now), now.replace(tzinfo=None)))
+    return small_frame(warehouse.spark, lines, FRESHNESS)
+
+
 def headline_figures(predictions: DataFrame) -> DataFrame:
     """The four figures on top of the dashboard, for each setting of its minimum-score filter.
 
@@ -118,8 +144,10 @@ def evaluation_history(run_metrics: DataFrame, runs: int = HISTORY_RUNS, include
     return newest if include_demo else newest.where(~F.col("is_demo")).drop("is_demo")
 
 
-def _logged(spark: SparkSession, input_dir: str) -> DataFrame:
-    return Landing(spark, input_dir).table("prediction_log")
+def _logged(spark: SparkSession, input_dir: str, min_score: float = 0.0) -> DataFrame:
+    """The landed log. A score filter comes after the retries are resolved, or it would revive overwritten scores."""
+    logged = Landing(spark, input_dir).table("prediction_log")
+    return current_predictions(logged).where(F.col("score") >= min_score) if min_score > 0 else logged
 
 
 def latest_predictions(spark: SparkSession, input_dir: str, count: int = NEWEST_ROWS) -> DataFrame:
@@ -127,26 +155,28 @@ def latest_predictions(spark: SparkSession, input_dir: str, count: int = NEWEST_
     return newest(_logged(spark, input_dir), count)
 
 
-def risk_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
+def risk_alerts(spark: SparkSession, input_dir: str, min_score: float = 0.0) -> DataFrame:
     """Every prediction at or above the distress threshold, highest score first."""
-    return alert_list(current_predictions(_logged(spark, input_dir)))
+    return alert_list(current_predictions(_logged(spark, input_dir, min_score)))
 
 
-def top_risk_companies(spark: SparkSession, input_dir: str, count: int = TOP_COMPANIES) -> DataFrame:
+def top_risk_companies(
+    spark: SparkSession, input_dir: str, count: int = TOP_COMPANIES, min_score: float = 0.0
+) -> DataFrame:
     """The companies with the highest scores in the latest run."""
-    return riskiest(_logged(spark, input_dir), Landing(spark, input_dir).table("companies"), count)
+    return riskiest(_logged(spark, input_dir, min_score), Landing(spark, input_dir).table("companies"), count)
 
 
-def score_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
+def score_histogram(spark: SparkSession, input_dir: str, min_score: float = 0.0) -> DataFrame:
     """All predictions counted in equal score bins, with the part of each bin that raises an alert."""
-    return histogram(current_predictions(_logged(spark, input_dir)))
+    return histogram(current_predictions(_logged(spark, input_dir, min_score)))
 
 
-def score_trend(spark: SparkSession, input_dir: str, ticker: str = defaults.TYPED_TICKER) -> DataFrame:
+def score_trend(
+    spark: SparkSession, input_dir: str, ticker: str = defaults.TYPED_TICKER, min_score: float = 0.0
+) -> DataFrame:
     """One company's scores over time. The ticker is taken as typed: padded, and in any case."""
-    own = current_predictions(_logged(spark, input_dir).where(F.col("ticker") == ticker.strip().upper()))
-    position = F.row_number().over(Window.partitionBy("ticker").orderBy("prediction_date"))
-    return own.select(position.alias("position"), "ticker", "prediction_date", "score", is_alert().alias("alert"))
+    return trend(_logged(spark, input_dir, min_score), ticker)
 
 
 def metric_history(spark: SparkSession, input_dir: str, include_demo: bool = False) -> DataFrame:
@@ -176,8 +206,55 @@ def dashboard_refresh(spark: SparkSession, input_dir: str, output_dir: str | Non
     return refresh_panels(Warehouse(spark, output_dir), predictions, landing.table("companies"))
 
 
-def warehouse_dashboard_refresh(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Write the dashboard's serving tables from what the daily and monitoring runs logged in the warehouse."""
-    warehouse = Warehouse(spark, output_dir)
-    warehouse.save("dashboard/metric_history", evaluation_history(warehouse.run_log.read()))
-    return refresh_panels(warehouse, warehouse.predictions.read(), Landing(spark, input_dir).table("companies"))
+def warehouse_dashboard_refresh(
+    spark: SparkSession,
+    output_dir: str,
+    min_score_pcts: Sequence[int] = MIN_SCORE_PCTS,
+    count: int = TOP_COMPANIES,
+    ticker: str = defaults.TYPED_TICKER,
+) -> DataFrame:
+    """Write every serving table ``dashboard/<panel>`` from a warehouse alone, and list the lines of its panels.
+
+    Each panel of predictions is there once per setting of the minimum-score filter, and sees only what passes it.
+    """
+    warehouse, settings = Warehouse(spark, output_dir), sorted(set(min_score_pcts))
+    logged = warehouse.predictions.if_readable()
+    predictions = materialize(valid_predictions(empty_frame(spark, PREDICTIONS) if logged is None else logged))
+    if predictions.isEmpty():
+        log.warning("The prediction log is missing or empty, so the dashboard has no scores to show")
+    panels = {
+        "alerts": alert_list,
+        "top": lambda rows: riskiest(rows, empty_frame(spark, LANDED["companies"]), count).drop("company_name"),
+        "trend": partial(trend, ticker=ticker),
+        "histogram": histogram,
+        "figures": lambda rows: headline_figures(rows).where("min_score_pct = 0"),
+    }
+
+    def filtered(panel: str) -> DataFrame:
+        shown = {pct: panels[panel](predictions.where(F.col("score") >= pct / 100)) for pct in settings}
+        return union_all(rows.withColumn("min_score_pct", F.lit(pct)) for pct, rows in shown.items())
+
+    builders = {panel: partial(filtered, panel) for panel in panels} | {
+        "freshness": lambda: freshness(warehouse, datetime.now(UTC)),
+        "metric_history": lambda: evaluation_history(warehouse.run_log.read()),
+    }
+
+    def refresh(panel: str) -> tuple[str, DataFrame]:
+        return panel, warehouse.save(f"dashboard/{panel}", builders[panel]())
+
+    return _panel_lines(dict(concurrently(spark, [partial(refresh, panel) for panel in builders])), settings)
+
+
+def _panel_lines(stored: dict[str, DataFrame], settings: Sequence[int]) -> DataFrame:
+    """The serving tables in the one shape ``PANEL_LINES``."""
+    stored = stored | {"freshness": stored["freshness"].withColumn("min_score_pct", F.explode(F.lit(list(settings))))}
+    nothing = F.lit(None)
+    columns = {
+        "alerts": ("position", "ticker", "predicted_on", "distress_score"),
+        "top": ("position", "ticker", "prediction_date", "score"),
+        "trend": ("position", "ticker", "prediction_date", "score"),
+        "histogram": ("bin", nothing, nothing, "predictions"),
+        "freshness": ("position", "table_name", nothing, "age_days"),
+    }
+    lines = (stored[panel].select("min_score_pct", F.lit(panel), *own) for panel, own in columns.items())
+    return union_all(conform(rows.toDF(*PANEL_LINES.names), PANEL_LINES) for rows in lines)

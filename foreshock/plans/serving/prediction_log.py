@@ -28,27 +28,40 @@ def _overwrite_scores(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return upsert(stored, updates, PREDICTION_KEY, "prediction_id", refresh=["target_date", "score", "model_version"])
 
 
+def _greatest_id(rows: DataFrame) -> int:
+    return rows.agg(F.max("prediction_id")).first()[0] or 0
+
+
+def _last_id(table: Table) -> int:
+    """The greatest id that the log has used. Only a log that was copied in, and not merged into since, is scanned."""
+    noted = table.notes().get("last_id")
+    return _greatest_id(table.read()) if noted is None and table.months() else noted or 0
+
+
+def _merge(table: Table, rows: DataFrame) -> None:
+    table.merge(rows, _overwrite_scores, {"last_id": max(_last_id(table), _greatest_id(rows))})
+
+
 def upsert_predictions(warehouse: Warehouse, batch: DataFrame) -> None:
     """Apply a batch to the log. A retry overwrites the score; invalid rows are set aside with their reason."""
     rejected = rejected_predictions(warehouse)
     reason = F.concat_ws(",", *[F.when(F.col(flag), flag) for flag in ("blank_ticker", "bad_score")])
     offenders = offending_predictions(batch).withColumn("reason", reason)
     set_aside = partial(rejected.append, offenders.join(rejected.read(), "prediction_id", "left_anti"))
-    merge = partial(warehouse.predictions.merge, valid_predictions(batch), _overwrite_scores)
+    merge = partial(_merge, warehouse.predictions, valid_predictions(batch))
     concurrently(warehouse.spark, [set_aside, merge])
 
 
 def log_scores(table: Table, scores: DataFrame) -> None:
     """Validate a scoring run, give its rows the next ids and merge them into the log. Invalid scores raise."""
     validate_predictions(scores)
-    last_id = table.read().agg(F.max("prediction_id")).first()[0] or 0
     stamped = number_rows(scores, *PREDICTION_KEY).withColumns(
         {
-            "prediction_id": F.col("position") + last_id,
+            "prediction_id": F.col("position") + _last_id(table),
             "created_at": F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()),
         }
     )
-    table.merge(stamped.select(*PREDICTIONS.names), _overwrite_scores)
+    _merge(table, stamped.select(*PREDICTIONS.names))
 
 
 def predictions_upsert(

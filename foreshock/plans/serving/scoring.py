@@ -18,6 +18,7 @@ from foreshock.sources.guard import conform
 from foreshock.sources.landing import Landing
 from foreshock.sources.predictions import PREDICTION_KEY, has_ticker
 from foreshock.stores.model_store import ModelStore, ServingModel
+from foreshock.stores.table import Table
 from foreshock.stores.warehouse import Warehouse
 from foreshock.workspace import concurrently, empty_frame, materialize
 
@@ -49,14 +50,13 @@ def score_newest(matrix: DataFrame, serving: ServingModel, run_date: date) -> Da
     )
 
 
-def score_and_log(warehouse: Warehouse, matrix: DataFrame, run_date: date) -> DataFrame | None:
-    """Score with the saved model and merge the predictions into the log; None, with a warning, if no model loads."""
-    serving = warehouse.models.load_serving()
+def score_and_log(logged: Table, matrix: DataFrame, serving: ServingModel | None, run_date: date) -> DataFrame | None:
+    """Score with the saved model and merge the predictions into the log; None, with a warning, if none has loaded."""
     if serving is None:
         log.warning("Skipping scoring: there is no saved model. Run the training job first.")
         return None
     scores = materialize(score_newest(matrix, serving, run_date))
-    log_scores(warehouse.predictions, scores)
+    log_scores(logged, scores)
     return scores
 
 
@@ -82,7 +82,7 @@ def batch_scoring_run(
             warehouse.predictions.replace(keep_last(logged, PREDICTION_KEY, "prediction_id"))
 
     concurrently(spark, [copy_log, lambda: train_first_model(warehouse.models, landing, first_model)])
-    scores = score_and_log(warehouse, matrix, run_date)
+    scores = score_and_log(warehouse.predictions, matrix, warehouse.models.load_serving(), run_date)
     scores = empty_frame(spark, SCORES) if scores is None else scores
     earlier = logged.where(F.col("prediction_date") == run_date).select("ticker", F.lit(True).alias("replaced"))
     return scores.join(earlier.distinct(), "ticker", "left").fillna({"replaced": False})

@@ -80,3 +80,13 @@ LANDED = {
     "prediction_log": PREDICTIONS,
     "run_metrics": RUN_METRICS,
 }
+
+# The column that says when a row of a raw feed arrived.
+ARRIVED_AT = {
+    "price_bars": "fetched_at",
+    "statement_responses": "fetched_at",
+    "macro_responses": "fetched_at",
+    "news_responses": "fetched_at",
+    "feed_entries": "fetched_at",
+    "layoff_notices": "scraped_at",
+}

@@ -1,10 +1,12 @@
 """The folder in which raw feeds land, one ``<table>.parquet`` file or folder each."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from foreshock.schemas import LANDED
+from foreshock.schemas import ARRIVED_AT, LANDED
 from foreshock.sources.guard import lower_case_columns, open_parquet, read_guarded
 from foreshock.stores.files import Location
 
@@ -12,18 +14,32 @@ _BYTES_WORTH_A_TASK = 64 * 2**10
 
 
 class Landing:
-    """The landed tables. Those named ``optional`` read as empty, with a warning, when missing or broken."""
+    """The landed tables. Those named ``optional`` read as empty, with a warning, when missing or broken.
 
-    def __init__(self, spark: SparkSession, folder: str, optional: Collection[str] = ()):
+    With ``through``, the raw feeds appear as they were at the end of that day.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, optional: Collection[str] = (), through: date | None = None):
         self.spark = spark
         self.folder = Location(spark, str(folder))
         self.optional = optional
+        self.through = through
 
     def location(self, name: str) -> Location:
         return self.folder / f"{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
         """The table read with its declared schema."""
+        return self.arrived(name, self.whole_table(name))
+
+    def arrived(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows of the table ``name`` without those that came after ``through``."""
+        if self.through is None or name not in ARRIVED_AT:
+            return rows
+        return rows.where(F.coalesce(F.col(ARRIVED_AT[name]).cast("date") <= self.through, F.lit(True)))
+
+    def whole_table(self, name: str) -> DataFrame:
+        """Like ``table``, whatever ``through`` is."""
         path = self.location(name).path
         if name in self.optional:
             return read_guarded(self.spark, [path], LANDED[name]).rows
@@ -32,7 +48,7 @@ class Landing:
     def if_usable(self, name: str) -> DataFrame | None:
         """The table with its declared schema, or None and a warning if it is missing, unreadable or incomplete."""
         rows, usable = read_guarded(self.spark, [self.location(name).path], LANDED[name])
-        return rows if usable else None
+        return self.arrived(name, rows) if usable else None
 
     def as_written(self, name: str) -> DataFrame:
         """The table with whatever columns it has, for jobs that check them: a declared schema invents nulls."""
@@ -42,13 +58,13 @@ class Landing:
         """Like ``as_written``, but None if the table is missing or unreadable."""
         return open_parquet(self.spark, [self.location(name).path])
 
-    def spread(self, name: str) -> DataFrame:
-        """The table dealt out to the cores, ahead of costly parsing.
+    def spread(self, name: str, rows: DataFrame | None = None) -> DataFrame:
+        """The table, or the given ``rows`` of it, dealt out to the cores, ahead of costly parsing.
 
         A scan cannot split a row group, so a lone file with few of them would keep most cores idle. Any other table is
         left where the scan puts it.
         """
-        rows = self.table(name)
+        rows = self.table(name) if rows is None else rows
         source = self.location(name)
         if not source.is_file() or not rows.inputFiles():
             return rows

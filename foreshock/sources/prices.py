@@ -1,20 +1,13 @@
 """Price bars and multi-ticker price downloads."""
 
-import logging
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from foreshock.functions.numeric import finite
 from foreshock.schemas import DATE, DOUBLE, LONG, STRING, schema_of
-from foreshock.workspace import empty_frame
-
-log = logging.getLogger(__name__)
 
 DAY_KEY = ("ticker", "trade_date")
-CLOSES = schema_of(ticker=STRING, trade_date=DATE, close_price=DOUBLE)
 WIDE_DOWNLOADS = schema_of(download_no=LONG, trade_date=DATE, close=MapType(STRING, DOUBLE))
 
 
@@ -54,14 +47,3 @@ def downloads_to_long(downloads: DataFrame, requested: DataFrame) -> DataFrame:
     cells = downloads.select("download_no", "trade_date", F.explode("close").alias("ticker", "close_price"))
     wanted = cells.join(requested, ["download_no", "ticker"], "left_semi")
     return wanted.select("download_no", *DAY_KEY, finite(F.col("close_price")).alias("close_price"))
-
-
-def unpivot_closes(wide: DataFrame, tickers: Sequence[str]) -> DataFrame:
-    """The long form of a single frame with a ``trade_date`` and one close column per ticker."""
-    present = [ticker for ticker in tickers if ticker in wide.columns]
-    if absent := [ticker for ticker in tickers if ticker not in present]:
-        log.warning("The download has no column for %s", ", ".join(absent))
-    if not present:
-        return empty_frame(wide.sparkSession, CLOSES)
-    closes = [finite(F.col(f"`{ticker}`").cast("double")).alias(ticker) for ticker in present]
-    return wide.unpivot("trade_date", closes, "ticker", "close_price").select(*CLOSES.names)

@@ -83,7 +83,7 @@ class FeatureStore:
     def location(self, version: str) -> Location:
         return self.folder / "versions" / version
 
-    def publish(self, matrix: DataFrame, day: date) -> Published:
+    def publish(self, matrix: DataFrame, day: date, make_current: bool = True) -> Published:
         """Store the matrix unless that day has the same content, make it current, and the baseline if none is set.
 
         ``matrix`` is read twice, so it should be stored rather than a long computation.
@@ -99,7 +99,8 @@ class FeatureStore:
                 target.move_to(self.folder / "drafts" / uuid.uuid4().hex)
             draft.move_to(target)
             (target / "_PUBLISHED").write_text("")
-        self._pointers.write({BASELINE: version} | self._pointers.read() | {CURRENT: version})
+        pointers = {BASELINE: version, CURRENT: version} | self._pointers.read()
+        self._pointers.write(pointers | {CURRENT: version} if make_current else pointers)
         log.info("Snapshot %s %s", version, "written" if written else "was already stored")
         return Published(version, written)
 

@@ -60,6 +60,12 @@ class Location:
         """The entries whose name matches a glob pattern, in name order."""
         return [self / status.getPath().getName() for status in self._matching(pattern)]
 
+    def descendants(self, pattern: str) -> list["Location"]:
+        """The entries that match a glob pattern of several levels, in path order."""
+        depth = pattern.count("/") + 1
+        paths = sorted(status.getPath().toString() for status in self._matching(pattern))
+        return [self / "/".join(path.split("/")[-depth:]) for path in paths]
+
     def last_child(self, pattern: str) -> "Location | None":
         matches = self._matching(pattern)
         return self / matches[len(matches) - 1].getPath().getName() if matches else None

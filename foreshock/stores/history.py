@@ -25,9 +25,9 @@ def last_day(table: Table, before: date | None = None) -> date | None:
     return rows.agg(F.max(table.dated_by)).first()[0]
 
 
-def read_watermark(table: Table, run_date: date, fallback_days: int) -> date:
+def read_watermark(table: Table, run_date: date, fallback_days: int, known_readable: bool = False) -> date:
     """The table's greatest date; ``fallback_days`` before the run if it is missing, empty or unreadable."""
-    if table.is_readable() and (watermark := last_day(table)):
+    if (known_readable or table.is_readable()) and (watermark := last_day(table)):
         return watermark
     log.info("%s has no watermark; going back %d days", table.folder.name, fallback_days)
     return run_date - timedelta(days=fallback_days)
@@ -38,9 +38,9 @@ def open_months(table: Table, since: date) -> DataFrame:
     return table.read(month for month in table.months() if month >= month_of(since))
 
 
-def replace_open_months(table: Table, rows: DataFrame, since: date) -> None:
+def replace_open_months(table: Table, rows: DataFrame, since: date, notes: dict | None = None) -> None:
     """Write the open months back, leaving out the earlier rows that only served their windows."""
-    table.replace_months(rows.where(F.col(table.dated_by) >= since.replace(day=1)))
+    table.replace_months(rows.where(F.col(table.dated_by) >= since.replace(day=1)), notes)
 
 
 def _settled_months(table: Table, since: date) -> list[int]:

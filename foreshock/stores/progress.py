@@ -17,6 +17,8 @@ from foreshock.stores.table import Table
 
 log = logging.getLogger(__name__)
 
+WAVES = 3
+
 
 def waves_of(item: str, waves: int) -> list[Column]:
     """Conditions that deal all items into waves. A load records its progress after each, so a stop costs one wave."""
@@ -38,7 +40,7 @@ class Progress:
         if not self.table.is_readable():
             log.warning("The progress record %s is unreadable; starting afresh", self.table.folder.path)
             return None
-        return self.table.read() if self.table.notes().get("run_date") == run_date.isoformat() else None
+        return self.table.read().distinct() if self.table.notes().get("run_date") == run_date.isoformat() else None
 
     def mark(self, rows: DataFrame, item: str, run_date: date) -> DataFrame:
         """Add whether each row's ``item`` is ``finished``."""
@@ -54,10 +56,8 @@ class Progress:
 
     def record(self, items: DataFrame, run_date: date) -> None:
         """Add the values of a one-column frame to the day's record."""
-        items = items.toDF("item").dropna()
-        earlier = self.finished(run_date)
-        everything = items if earlier is None else earlier.unionByName(items)
-        self.table.replace(everything.distinct(), notes={"run_date": run_date.isoformat()})
+        write = self.table.replace if self.finished(run_date) is None else self.table.append
+        write(items.toDF("item").dropna().distinct(), notes={"run_date": run_date.isoformat()})
 
     def clear(self) -> None:
         self.table.clear()

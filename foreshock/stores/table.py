@@ -81,14 +81,17 @@ class Table:
             return False
         return read_guarded(self.folder.spark, paths, self.schema).usable if paths else self.exists()
 
+    def if_readable(self) -> DataFrame | None:
+        return self.read() if self.is_readable() else None
+
     def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
         self._commit(self._write(rows), notes or {})
 
-    def replace_unless_empty(self, rows: DataFrame) -> None:
+    def replace_unless_empty(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Replace the table, but keep it when there are no rows: an outage upstream must not wipe the history."""
         written = self._write(rows)
         if written or not self.exists():
-            self._commit(written, {})
+            self._commit(written, notes or {})
         else:
             log.warning("No rows for %s; keeping the stored table", self.folder.name)
 
@@ -116,6 +119,12 @@ class Table:
     def clear(self) -> None:
         self._commit({}, {})
 
+    def clear_if_unreadable(self) -> None:
+        """Start afresh, without notes, if the table is damaged. Only for tables that their job can build again."""
+        if self.exists() and not self.is_readable():
+            log.warning("The stored %s table is unreadable; building it afresh", self.folder.name)
+            self.clear()
+
     def superseded(self) -> list[str]:
         """Data folders of which the table no longer uses any part."""
         live = {folder.split("/")[0] for held in self._folders().values() for folder in held}

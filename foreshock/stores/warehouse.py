@@ -1,6 +1,7 @@
 """The layout of everything that the jobs write under one output folder."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +20,11 @@ from foreshock.workspace import scratch_folder
 STORED_MARKET = StructType([*schemas.MARKET, *schema_of(change=STRING, changed_on=DATE)])
 
 
+def age_in_days(written: datetime | None, now: datetime) -> int | None:
+    """The whole days since a write."""
+    return written and max((now - written).days, 0)
+
+
 class Warehouse:
     """The stores under ``folder``. Without a folder they go to a new one in the shared scratch space."""
 
@@ -52,6 +58,11 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def write_times(self) -> dict[str, datetime | None]:
+        """When each table that a daily run loads or builds was last written; None if it never was."""
+        tables = (self.market, self.fundamentals, self.sentiment, self.macro, self.notices, self.matrix)
+        return {table.folder.name: table.written_at() for table in tables}
+
     def progress(self, job: str) -> Progress:
         return Progress(self.folder / "progress" / job)
 

@@ -1,5 +1,6 @@
 """Folders that are read as streams, and the replay of a landed table through one."""
 
+import json
 import uuid
 from collections.abc import Callable
 from functools import cache
@@ -10,12 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from foreshock.operators.ordering import arrival_ranges
 from foreshock.schemas import LANDED
+from foreshock.sources.arrivals import Arrivals
 from foreshock.sources.landing import Landing
 from foreshock.stores.files import Location
 from foreshock.stores.table import Table
 
 DELIVERIES = 3
 
+_MARK = "_mark.json"
+
 
 def read_inbox(inbox: Location, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive anywhere under a folder, as a stream with the declared schema of table ``name``."""
@@ -40,27 +44,41 @@ class Replay:
     """Backfills a streaming job from a landed table, which is handed to an inbox in order of arrival.
 
     The file source orders files only by their age. So each delivery is drained before the next one appears, which
-    keeps the order however many files a delivery has. The table is cut up once: running again only finishes a replay.
+    keeps the order however many files a delivery has. Each call cuts up what has landed since the call before, and
+    first finishes what that one left.
     """
 
     def __init__(self, landing: Landing, name: str, arrival: str, folder: Location, deliveries: int = DELIVERIES):
         self.name = name
         self.inbox = folder / "inbox"
-        self._waiting = folder / "waiting"
-        if not self._waiting.exists():
-            rows = landing.spread(name)
-            ranges = arrival_ranges(landing.table(name), arrival, deliveries)
-            delivery = F.coalesce(*[F.when(within, f"{number:06d}") for number, within in enumerate(ranges)], F.lit(""))
-            draft = folder / f"draft-{uuid.uuid4().hex}"
-            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft.path)
-            draft.move_to(self._waiting)
+        self._cuts = folder / "cuts"
+        last_cut = self._cuts.last_child("[0-9]*")
+        arrivals = Arrivals(landing, name, last_cut and json.loads((last_cut / _MARK).read_text()))
+        if arrivals.in_order and not arrivals.added:
+            return
+        if arrivals.in_order or not last_cut:
+            rows = arrivals.rows.where(arrivals.is_new)
+        else:
+            rows = arrivals.rows.join(self._already_cut(), arrivals.id, "left_anti")
+        ranges = arrival_ranges(rows, arrival, deliveries)
+        delivery = F.coalesce(*[F.when(within, f"{number:06d}") for number, within in enumerate(ranges)], F.lit(""))
+        # The mark moves with the rows, so that a stop can neither lose them nor have them cut twice.
+        draft = folder / f"draft-{uuid.uuid4().hex}"
+        landing.spread(name, rows).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft.path)
+        (draft / _MARK).write_text(json.dumps(arrivals.mark()))
+        draft.move_to(self._cuts / f"{int(last_cut.name) + 1 if last_cut else 0:08d}")
 
     def deliveries(self) -> list[Location]:
         """The deliveries that are still to come."""
-        return self._waiting.children("delivery=*")
+        return self._cuts.descendants("[0-9]*/delivery=*")
 
     def deliver(self, delivery: Location) -> None:
-        delivery.move_to(self.inbox / delivery.name.removeprefix("delivery="))
+        cut, name = delivery.path.split("/")[-2:]
+        delivery.move_to(self.inbox / f"{cut}-{name.removeprefix('delivery=')}")
+
+    def _already_cut(self) -> DataFrame:
+        folders = [folder.path for folder in (self.inbox, self._cuts) if folder.exists()]
+        return self.inbox.spark.read.schema(LANDED[self.name]).option("recursiveFileLookup", "true").parquet(*folders)
 
     def run(self, job: Callable[[DataFrame], DataStreamWriter]) -> None:
         """Deliver and drain in turn, so that the job stops and resumes from its checkpoint between deliveries."""

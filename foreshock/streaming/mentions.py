@@ -17,9 +17,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from foreshock.functions.columns import date_array
 from foreshock.operators.dedup import overlay
-from foreshock.operators.temporal import distinct_days, fill_days
+from foreshock.operators.temporal import distinct_days
 from foreshock.plans.quality.coverage import HOURLY_STALE_AFTER_HOURS
-from foreshock.plans.sentiment.daily import feed_scores, merge_sentiment
+from foreshock.plans.sentiment.daily import blend, daily_scores, feed_scores, merge_sentiment, open_day, open_news
 from foreshock.plans.sentiment.mentions import MentionFinder, distressed, is_recent, with_run_date
 from foreshock.plans.sentiment.tone import TextModels, choose_scorer
 from foreshock.schemas import DATE, DOUBLE, INT, LONG, STRING, schema_of
@@ -73,20 +73,24 @@ def warn_if_stale(table: Table, now: datetime | None = None) -> bool:
 def sentiment_writer(
     entries: DataFrame, landing: Landing, warehouse: Warehouse, text_models: TextModels = ()
 ) -> DataStreamWriter:
-    """Keep the sentiment table, with its means, up to date by the day of each poll."""
+    """Keep the sentiment table, with its means, up to date by the day of each poll.
+
+    Days that the daily load has finished are left to it, and the news that it stored stay in their day's score.
+    """
     ledger = MentionLedger(landing, warehouse, "run_date", text_models)
-    tickers = landing.table("companies").select("ticker")
+    tickers = landing.table("companies")
+    score = F.when(F.col("article_count") > 0, blend()).otherwise(F.col("feed_score"))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         warn_if_stale(warehouse.sentiment)
-        days = distinct_days(batch, "fetched_at")
-        if not days:
+        polled = distinct_days(batch, "fetched_at")
+        if not polled:
             return
         ledger.add(distressed(with_run_date(batch), HOURLY_LOOKBACK_DAYS))
-        scores = fill_days(tickers, days, "run_date", feed_scores(ledger.on(days))).select(
-            "ticker", "run_date", F.col("feed_score").alias("sentiment_score"), F.col("mention_velocity").cast("double")
-        )
-        merge_sentiment(warehouse.sentiment, scores, days[0])
+        first_open = open_day(warehouse.sentiment) or date.min
+        if days := [day for day in polled if day >= first_open]:
+            parts = [feed_scores(ledger.on(days)), open_news(warehouse).read()]
+            merge_sentiment(warehouse.sentiment, daily_scores(tickers, days, parts, score), days[0])
 
     return into_table(entries, warehouse.sentiment, apply_batch)
 

@@ -1,4 +1,8 @@
-"""Current closes from the stream of price downloads, which arrive in order of ``fetched_at``."""
+"""Current closes from the stream of price downloads.
+
+Every distinct bar goes to a ledger with the verdict whether it came in time, so none is dropped unseen, however late
+its file is delivered. The closes of the months that a batch touches are worked out again from that ledger.
+"""
 
 import logging
 from collections.abc import Mapping
@@ -10,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from foreshock.plans.ingest.market import OVERLAP_DAYS
-from foreshock.schemas import DATE, DOUBLE, LONG, STRING, schema_of
+from foreshock.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, schema_of
 from foreshock.sources.landing import Landing
 from foreshock.sources.prices import DAY_KEY, dated_bars
-from foreshock.stores.table import Table
+from foreshock.stores.table import Table, month_of
 from foreshock.stores.warehouse import Warehouse
 from foreshock.streaming.inbox import DELIVERIES, Replay, into_table
 from foreshock.workspace import materialize, small_frame
@@ -21,6 +25,7 @@ from foreshock.workspace import materialize, small_frame
 log = logging.getLogger(__name__)
 
 CURRENT_CLOSES = schema_of(ticker=STRING, trade_date=DATE, bar_id=LONG, close_price=DOUBLE, versions=LONG)
+BAR_LEDGER = schema_of(ticker=STRING, trade_date=DATE, bar_id=LONG, close_price=DOUBLE, in_time=BOOLEAN)
 
 
 def current_closes(warehouse: Warehouse) -> Table:
@@ -28,6 +33,11 @@ def current_closes(warehouse: Warehouse) -> Table:
     return warehouse.table("current_closes", CURRENT_CLOSES, "trade_date")
 
 
+def bar_ledger(warehouse: Warehouse) -> Table:
+    """The table of every bar that the stream has delivered, those that came too late included."""
+    return warehouse.table("bar_ledger", BAR_LEDGER, "trade_date")
+
+
 def oldest_accepted(newest_by_fetch_day: Mapping[str, str]) -> list[tuple[date, date | None]]:
     """Per day of fetching, the oldest trading day it may correct: three days before the newest of all earlier days."""
     limits = []
@@ -38,49 +48,45 @@ def oldest_accepted(newest_by_fetch_day: Mapping[str, str]) -> list[tuple[date,
     return limits
 
 
-def _add_versions(stored: DataFrame, accepted: DataFrame) -> DataFrame:
-    days = stored.unionByName(accepted).groupBy(*DAY_KEY)
-    return days.agg(
-        F.max("bar_id").alias("bar_id"),
-        F.max_by("close_price", "bar_id").alias("close_price"),
-        F.sum("versions").alias("versions"),
-    )
-
-
-def apply_bars(table: Table, bars: DataFrame, batch_id: int) -> None:
-    """Upsert a batch of distinct bars. The high-water marks and the batch id are committed with the rows."""
-    # Spark commits the stream's state only if the batch is read, so it is read even when it is a repeat.
-    bars = materialize(bars.withColumn("fetch_day", F.col("fetched_at").cast("date")))
-    notes = {"batch": -1, "newest": {}, "too_late": 0} | table.notes()
-    arrivals = bars.groupBy("fetch_day").agg(F.max("trade_date")).collect()
-    if batch_id <= notes["batch"] or not arrivals:
+def _record_bars(ledger: Table, bars: DataFrame, batch_id: int) -> None:
+    """Append the bars that the ledger lacks. The high-water marks and the batch id are committed with them."""
+    notes = {"newest": {}, "too_late": 0} | ledger.notes()
+    bars = bars.withColumn("fetch_day", F.col("fetched_at").cast("date"))
+    arrivals = bars.groupBy("fetch_day", F.trunc("trade_date", "month")).agg(F.max("trade_date")).collect()
+    if not arrivals:
         return
-    newest = notes["newest"] | {str(day): max(str(last), notes["newest"].get(str(day), "")) for day, last in arrivals}
+    newest = notes["newest"]
+    for fetch_day, _, last in arrivals:
+        newest[str(fetch_day)] = max(str(last), newest.get(str(fetch_day), ""))
     limits = small_frame(bars.sparkSession, oldest_accepted(newest), schema_of(fetch_day=DATE, oldest=DATE))
-    limited = bars.join(F.broadcast(limits), "fetch_day")
+    unseen = bars.distinct().join(ledger.read(month_of(month) for _, month, _ in arrivals), "bar_id", "left_anti")
     in_time = F.isnull("oldest") | (F.col("trade_date") >= F.col("oldest"))
-    too_late = limited.where(~in_time).count()
+    judged = materialize(unseen.join(F.broadcast(limits), "fetch_day").withColumn("in_time", in_time))
+    changed = F.collect_set(F.when(F.col("in_time"), F.trunc("trade_date", "month")))
+    too_late, months = judged.agg(F.count_if(~F.col("in_time")), changed).first()
     log.info("Batch %d: %d bars came too late", batch_id, too_late)
-    accepted = limited.where(in_time).withColumn("versions", F.lit(1).cast("long")).select(*CURRENT_CLOSES.names)
     position = {"batch": batch_id, "newest": newest, "too_late": notes["too_late"] + too_late}
-    table.merge(accepted, _add_versions, position)
-
+    ledger.append(judged, position | {"changed": sorted(map(month_of, months))})
 
-def _each_bar_once(dated: DataFrame) -> DataFrame:
-    """Drop the copies of a bar. They share its fetch time, so a day of state is enough.
 
-    Unlike ``dropDuplicates``, an aggregation collapses copies before the shuffle. In a stream the current time is that
-    of the batch, so a bar is new exactly when it was first and last seen at the same time.
-    """
-    timed = dated.withColumns({"event_time": F.col("fetched_at").cast("timestamp"), "seen": F.current_timestamp()})
-    bars = timed.withWatermark("event_time", "1 day").groupBy("event_time", *dated.columns)
-    return bars.agg((F.min("seen") == F.max("seen")).alias("is_new")).where("is_new").select(*dated.columns)
+def apply_bars(warehouse: Warehouse, bars: DataFrame, batch_id: int) -> None:
+    """Record a batch, then bring the closes up to the ledger. A repeated batch only does what is left."""
+    table, ledger = current_closes(warehouse), bar_ledger(warehouse)
+    if batch_id > ledger.notes().get("batch", -1):
+        _record_bars(ledger, bars, batch_id)
+    if (notes := ledger.notes()) != table.notes():
+        days = ledger.read(notes["changed"]).where("in_time").groupBy(*DAY_KEY)
+        closes = days.agg(
+            F.max("bar_id").alias("bar_id"),
+            F.max_by("close_price", "bar_id").alias("close_price"),
+            F.count("*").alias("versions"),
+        )
+        table.replace_months(closes, notes)
 
 
 def closes_writer(bars: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the table of current closes."""
-    table = current_closes(warehouse)
-    return into_table(_each_bar_once(dated_bars(bars)), table, partial(apply_bars, table)).outputMode("update")
+    return into_table(dated_bars(bars), current_closes(warehouse), partial(apply_bars, warehouse))
 
 
 def stream_price_corrections(

@@ -1,22 +1,22 @@
 """Scoring, the prediction log, monitoring and the daily run that ties them together."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 import pytest
 
 from foreshock import cli, defaults
 from foreshock.models.ensembles import RANDOM_FOREST
-from foreshock.plans.daily import daily_run
+from foreshock.plans.daily import DailyRun, daily_backfill, daily_run
 from foreshock.plans.features.matrix import list_snapshots
-from foreshock.plans.health.scorecard import warehouse_scorecard
-from foreshock.plans.monitoring.run import monitoring_run, warehouse_monitoring_run
-from foreshock.plans.quality.coverage import ARRIVALS
+from foreshock.plans.health.scorecard import is_unhealthy, warehouse_scorecard
+from foreshock.plans.monitoring.run import monitoring_run, promote, warehouse_monitoring_run
 from foreshock.plans.quality.gates import ValidationFailed
 from foreshock.plans.serving import dashboard
 from foreshock.plans.serving.prediction_log import predictions_upsert, rejected_predictions
 from foreshock.plans.serving.scoring import batch_scoring_run
 from foreshock.plans.training.run import model_training_run
-from foreshock.schemas import LANDED, MARKET
+from foreshock.schemas import ARRIVED_AT, FEATURES, LANDED
 from foreshock.sources.guard import MissingColumns
 from foreshock.specs import spec
 from foreshock.stores.feature_store import BASELINE, CURRENT
@@ -86,6 +86,11 @@ def test_monitoring_logs_every_tested_feature_and_names_the_skipped(spark, tmp_p
     logged = dict(rows_of(warehouse.run_log.read(), "metric_name", "metric_value"))
     assert logged == pytest.approx({"vol_14d_ks_stat": 0.75, "vol_14d_p_value": 0})
     assert "Skipping the drift test of vol_21d" in caplog.text
+    assert "vol_14d has drifted: KS statistic 0.7500" in caplog.text
+
+    narrow = spark.read.parquet(f"{tmp_path}/feature_archive.parquet").drop("vol_21d")
+    narrow.write.parquet(f"{tmp_path}/narrow/feature_archive.parquet")
+    assert monitoring_run(spark, f"{tmp_path}/narrow", baseline_end=day(50)).first()[:2] == (1, "vol_14d")
 
 
 def test_the_serving_tables_hold_what_the_single_reports_return(spark, tables, warehouse):
@@ -95,6 +100,31 @@ def test_the_serving_tables_hold_what_the_single_reports_return(spark, tables, w
         assert_matches_sql(warehouse.read(f"dashboard/{panel}"), spec(statement), tables)
 
 
+def test_the_score_filter_reaches_every_panel(spark, tmp_path, warehouse):
+    scores = [("A", 0, 0.95), ("B", 0, 0.6), ("A", 1, 0.99), ("A", 1, 0.2), ("B", 1, 0.3)]
+    logged = [
+        {"prediction_id": number, "ticker": ticker, "prediction_date": day(on), "score": score}
+        for number, (ticker, on, score) in enumerate(scores)
+    ]
+    folder = land(tmp_path, prediction_log=logged)
+    predictions_upsert(spark, folder, warehouse.folder.path)
+    warehouse.macro.clear()
+    lines = dashboard.warehouse_dashboard_refresh(spark, warehouse.folder.path, [0, 50], ticker=" a")
+    assert rows_of(lines.where("min_score_pct = 50 AND value > 0").drop("min_score_pct")) == [
+        ("alerts", 1, "A", day(0), 0.95),
+        ("histogram", 31, None, None, 1),
+        ("histogram", 48, None, None, 1),
+        ("top", 1, "A", day(0), 0.95),
+        ("top", 2, "B", day(0), 0.6),
+        ("trend", 1, "A", day(0), 0.95),
+    ]
+    assert rows_of(lines.where("min_score_pct = 0 AND panel = 'top'"), "position", "item") == [(1, "B"), (2, "A")]
+    assert rows_of(lines.where("panel = 'freshness' AND value = 0"), "position", "item") == [(4, "macro")] * 2
+    assert warehouse.read("dashboard/freshness").where("written_at = 'not yet generated'").count() == 5
+    assert rows_of(warehouse.read("dashboard/figures"), "min_score_pct", "latest_date") == [(0, day(1)), (50, day(0))]
+    assert rows_of(dashboard.score_trend(spark, folder, "A", min_score=0.5), "score") == [(0.95,)]
+
+
 def test_demo_runs_can_be_kept_in_the_metric_history(spark, tables):
     with_demo = dashboard.metric_history(spark, tables, include_demo=True)
     assert with_demo.count() == 90
@@ -119,33 +149,85 @@ def test_a_deployment_from_its_first_run_to_its_scorecard(spark, few_tables, war
     assert_matches_sql(report.drop("score", "model_version"), spec("run_report"), few_tables)
     assert warehouse.predictions.read().count() == report.count() > 0
 
-    assert warehouse_monitoring_run(spark, output).first() == (9, "", None, None, None, 1, False)
-    figures = dashboard.warehouse_dashboard_refresh(spark, few_tables, output).where("min_score_pct = 0").first()
+    assert warehouse_monitoring_run(spark, output).first() == (70, 9, "", *[None] * 5, 1, False, None)
+    dashboard.warehouse_dashboard_refresh(spark, output, [0])
+    figures = warehouse.read("dashboard/figures").first()
     assert (figures.companies_tracked, figures.latest_date) == (report.count(), defaults.RUN_DATE)
-    stages = {row.stage: row for row in warehouse_scorecard(spark, few_tables, output).collect()}
-    assert [stages[name].pct for name in ("sources", "predictions", "artifacts")] == [100] * 3
-    assert stages["total"].checks == 21 and stages["total"].healthy
+    checks = warehouse_scorecard(spark, few_tables, output, defaults.RUN_DATE).collect()
+    assert {row.stage_pct for row in checks if row.stage in ("sources", "predictions", "artifacts")} == {100}
+    assert len(checks) == 22 and checks[0].total_pct >= 75
 
+    late = warehouse_scorecard(spark, few_tables, output, checked_at=datetime.now(UTC) + timedelta(days=8))
+    points = dict(rows_of(late, "check_name", "points"))
+    assert [points[name] for name in ("market", "freshness", "file_ages", "local_log")] == [4, 3, 3, 5]
 
-def test_a_later_run_builds_on_an_earlier_one_and_on_a_model_of_its_snapshot(spark, few_tables, warehouse, tmp_path):
-    output, first_day = warehouse.folder.path, defaults.INCREMENT_DATE
-    arrived = {name: f"{arrival} < DATE '{first_day}'" for name, (arrival, _) in ARRIVALS.items()}
-    arrived["news_responses"] = arrived["feed_entries"]
-    early = {name: run_sql(f"FROM {name} WHERE {arrived.get(name, True)}", few_tables).to_pylist() for name in LANDED}
-    daily_run(spark, land(tmp_path / "early", **early), output, first_day, first_model=None)
+
+def test_an_empty_warehouse_fails_or_skips_check_by_check(spark, few_tables, warehouse):
+    card = warehouse_scorecard(spark, few_tables, warehouse.folder.path)
+    statuses = dict(rows_of(card, "check_name", "status"))
+    assert len(statuses) == 22 and "PASS" not in statuses.values()
+    assert [statuses[name] for name in ("model_file", "scoring", "snapshots")] == ["FAIL", "SKIP", "WARN"]
+    assert is_unhealthy(card) and not warehouse.folder.exists()
+
+
+def landed_through(last: date, tables: str, folder) -> str:
+    arrived = {name: f"{column}::DATE <= '{last}'" for name, column in ARRIVED_AT.items()}
+    rows = {name: run_sql(f"FROM {name} WHERE {arrived.get(name, True)}", tables).to_pylist() for name in LANDED}
+    return land(folder, **rows)
+
+
+def test_a_later_run_builds_on_an_earlier_one_and_promotes_a_model_of_its_snapshot(spark, tables, warehouse, tmp_path):
+    output, first_day = warehouse.folder.path, date(2025, 6, 1)
+    daily_run(spark, landed_through(first_day, tables, tmp_path / "early"), output, first_day, first_model=None)
     snapshot = warehouse.features.pointer(CURRENT)
-    model_training_run(spark, few_tables, output, matrix_dir=snapshot.path, folds=2, ensembles=[FOREST])
+    model_training_run(spark, tables, output, matrix_dir=snapshot.path, folds=2, ensembles=[FOREST])
     assert (snapshot.name,) in rows_of(warehouse.run_log.read(), "parameter_value")
+    predictions_upsert(spark, tables, output)
 
-    assert rows_of(daily_run(spark, few_tables, output).select("model_version").distinct()) == [("random_forest/v1",)]
+    assert rows_of(daily_run(spark, tables, output).select("model_version").distinct()) == [("random_forest/v1",)]
     for name in ("fundamentals", "sentiment", "macro", "notices"):
-        assert_matches_sql(warehouse.read(name), spec(f"{name}_table"), few_tables)
-    merged = f"SELECT * EXCLUDE (change) FROM ({spec('market_after_increment')})"
-    assert_matches_sql(warehouse.read("market").select(*MARKET.names), merged, few_tables)
+        assert_matches_sql(warehouse.read(name), spec(f"{name}_table"), tables)
+    assert_matches_sql(warehouse.matrix.read(), spec("feature_matrix"), tables)
     snapshots = rows_of(list_snapshots(spark, output), "snapshot_date", "is_current")
     assert snapshots == [(first_day, False), (defaults.RUN_DATE, True)]
     assert warehouse.features.pointer(BASELINE) == snapshot
 
+    blocked, passed = (warehouse_monitoring_run(spark, output, pct).first() for pct in (100, 0))
+    assert 0 < passed.positives < passed.cases and blocked[1:-2] == passed[1:-2]
+    assert (blocked[-3:], passed[-3:]) == ((1, False, None), (1, True, 1))
+    assert not promote(warehouse.models, candidate=20, precision=1.0, least_precision=0.0)
+    assert warehouse.models.alias(CHAMPION) == 1
+
+
+def test_a_backfill_sees_only_each_days_past_and_can_be_resumed_and_repeated(
+    spark, few_tables, warehouse, tmp_path, monkeypatch
+):
+    first, last = date(2025, 3, 4), date(2025, 3, 5)
+    backfill = partial(daily_backfill, spark, few_tables, warehouse.folder.path, first, last, FOREST)
+    started, run = [], DailyRun.run
+
+    def stop_once_on_the_last_day(self, serving_model):
+        started.append(self.run_date)
+        if started == [first, last]:
+            raise InterruptedError
+        return run(self, serving_model)
+
+    monkeypatch.setattr(DailyRun, "run", stop_once_on_the_last_day)
+    with pytest.raises(InterruptedError):
+        backfill()
+    result = backfill()
+    assert started == [first, last, last]
+    newest = ", ".join(f"arg_max({name}, trade_date) AS {name}" for name in FEATURES)
+    counts = "count(*) AS matrix_rows, sum(label)::BIGINT AS positive_rows, max(trade_date) AS last_trade_date"
+    for run_date in (first, last):
+        own = result.where(result.prediction_date == run_date).drop("prediction_date", "target_date", "score")
+        known = landed_through(run_date, few_tables, tmp_path / str(run_date))
+        assert_matches_sql(own, f"SELECT ticker, {counts}, {newest} FROM ({spec('feature_matrix')}) GROUP BY 1", known)
+
+    assert rows_of(backfill(), *result.columns[:7]) == rows_of(result, *result.columns[:7])
+    assert warehouse.predictions.read().count() == result.count()
+    assert warehouse.features.pointer(CURRENT).name.startswith("20250305")
+
 
 def test_the_command_line_runs_jobs_and_signals_failure(spark, few_tables, tmp_path):
     saved = tmp_path / "trend"

@@ -12,7 +12,7 @@ from foreshock.plans.features.matrix import exact_date_matrix_build
 from foreshock.plans.ingest import fundamentals, macro, market, notices
 from foreshock.schemas import LANDED, MARKET
 from foreshock.sources.landing import Landing
-from foreshock.sources.prices import unpivot_closes
+from foreshock.sources.prices import WIDE_DOWNLOADS, downloads_to_long
 from foreshock.specs import spec
 from foreshock.stores.progress import Progress
 from tests.support import assert_matches_sql, assert_same_rows, day, land, landed_table, moment, rows_of
@@ -71,11 +71,10 @@ def test_an_unreadable_market_table_is_reloaded_for_two_years(warehouse, bars):
     assert rows_of(warehouse.market.read(), "trade_date", "change") == [(day(267), "inserted")]
 
 
-def test_a_wide_frame_skips_the_tickers_it_lacks(spark, caplog):
-    wide = spark.createDataFrame([(day(0), 1.0, float("inf"), 3.0)], ["trade_date", "A", "B.X", "UNASKED"])
-    assert rows_of(unpivot_closes(wide, ["A", "B.X", "GONE"])) == [("A", day(0), 1.0), ("B.X", day(0), None)]
-    assert "GONE" in caplog.text
-    assert unpivot_closes(wide, ["GONE"]).isEmpty()
+def test_a_wide_download_skips_the_tickers_it_lacks(spark):
+    wide = spark.createDataFrame([(1, day(0), {"A": 1.0, "B.X": float("inf"), "UNASKED": 3.0})], WIDE_DOWNLOADS)
+    requested = spark.createDataFrame([(1, "A"), (1, "B.X"), (1, "GONE"), (2, "UNASKED")], ["download_no", "ticker"])
+    assert rows_of(downloads_to_long(wide, requested)) == [(1, "A", day(0), 1.0), (1, "B.X", day(0), None)]
 
 
 def test_the_second_vendor_is_only_a_fallback(spark, tmp_path, caplog):
@@ -107,7 +106,7 @@ def test_the_second_vendor_is_only_a_fallback(spark, tmp_path, caplog):
 def test_a_restarted_fundamentals_load_keeps_finished_tickers(spark, tables, warehouse, stop_after_first_wave):
     responses = Landing(spark, tables).table("statement_responses")
     with pytest.raises(InterruptedError):
-        fundamentals.load_fundamentals(warehouse, responses, day(0), waves=3)
+        fundamentals.load_fundamentals(warehouse, responses, day(0))
     finished = [ticker for (ticker,) in warehouse.progress("fundamentals").finished(day(0)).collect()]
     assert 0 < len(finished) < 40
 
@@ -148,8 +147,9 @@ def test_notices_add_up_over_overlapping_and_empty_scrapes(spark, tables, wareho
 def test_a_restarted_notice_load_keeps_finished_states(spark, tables, warehouse, stop_after_first_wave):
     scraped = Landing(spark, tables).table("layoff_notices")
     with pytest.raises(InterruptedError):
-        notices.load_notices(warehouse, scraped, day(0), waves=2)
+        notices.load_notices(warehouse, scraped, day(0))
     finished = warehouse.progress("notices").finished(day(0)).collect()
+    assert 0 < len(finished) < scraped.select("state_code").dropna().distinct().count()
     is_finished = F.col("state_code").isin([row.item for row in finished])
     renumbered = scraped.withColumn("notice_id", F.when(is_finished, -F.col("notice_id")).otherwise(F.col("notice_id")))
     notices.load_notices(warehouse, renumbered, day(0))

@@ -81,6 +81,11 @@ def test_corrections_reach_back_three_days_from_the_mark_of_earlier_days(warehou
     assert closes == [(day(0), 2, 1), (day(7), 3, 1), (day(10), 6, 2)]
     assert table.notes()["too_late"] == 2
 
+    deliver("prices", "price_bars", [bar(9, 30, 31)])
+    deliver("prices", "price_bars", [bar(7, 12, 13), bar(8, 1, 13), bar(4, 6, 12)])
+    assert rows_of(table.read(), "bar_id") == [(2,), (3,), (6,), (7,), (9,)] and table.notes()["too_late"] == 3
+    assert rows_of(prices.bar_ledger(warehouse).read().where("NOT in_time"), "bar_id") == [(4,), (5,), (8,)]
+
 
 def test_every_sighting_prolongs_the_silence_of_a_headline(warehouse, deliver):
     def entry(entry_id, fetched, summary=None):
