@@ -7,7 +7,9 @@ budget and miss no pair; the word scheme is a cheaper guess.
 """
 
 import math
-from collections.abc import Iterator
+import zlib
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from functools import cache
 from itertools import combinations
 from typing import NamedTuple
@@ -88,43 +90,46 @@ def stretch_picks(least_common: int, cutoff: int, probing: bool) -> Iterator[Pic
 
 def block_signatures(texts: DataFrame, cutoff: int, gram: int, probing: bool, longest_target: int) -> DataFrame:
     """One row per ``text`` and ``signature``. These stay selective at low cutoffs, where skips are many."""
-    by_length = [
-        (length, *pick)
-        for common in range(1, min(longest_target, LONG_COMMON - 1) + 1)
-        for length in range(common, common * (200 - cutoff) // cutoff + 1)
-        for pick in block_picks(length, common, cutoff, gram, probing)
-    ]
-    picks = small_frame(texts.sparkSession, by_length, schema_of(_length=INT, tag=STRING, positions=ArrayType(INT)))
-    spelled = texts.withColumns({"_spelled": _code_points(), "_length": F.length("text")})
-    picked = [F.get("_spelled", F.get("positions", index)) for index in range(gram + 1)]
-    # The cutoff and the gram length bound the picks, whatever the data.
-    hashed = spelled.join(F.broadcast(picks.withColumn("tag", F.xxhash64("tag"))), "_length")
-    short = hashed.select(*texts.columns, F.xxhash64("tag", *picked).alias("signature"))
+    by_length = defaultdict(list)
+    for common in range(1, min(longest_target, LONG_COMMON - 1) + 1):
+        for length in range(common, common * (200 - cutoff) // cutoff + 1):
+            by_length[length] += block_picks(length, common, cutoff, gram, probing)
+    spelled = texts.withColumns({"_spelled": F.split("text", ""), "_kind": F.length("text"), "_start": F.lit(0)})
+    short = _picked(spelled, by_length, gram + 1).select(*texts.columns, "signature")
     if longest_target < LONG_COMMON:
         return short
     return short.unionByName(stretch_signatures(texts, LONG_COMMON, cutoff, probing))
 
 
 def stretch_signatures(texts: DataFrame, least_common: int, cutoff: int, probing: bool) -> DataFrame:
-    """One row per ``text`` and ``signature``, for the pairs that have ``least_common`` characters or more in common."""
+    """One row per ``text`` and ``signature``, for the pairs that have ``least_common`` characters or more in common.
+
+    A long text has thousands of these, so they are worked out and stored without it.
+    """
     picks = list(stretch_picks(least_common, cutoff, probing))
-    listed = F.array(*[F.struct(F.lit(tag).alias("tag"), F.lit(list(places)).alias("places")) for tag, places in picks])
-    spelled = texts.where(F.length("text") >= least_common).withColumn("_spelled", _code_points())
     gram = len(picks[0].positions)
+    long_texts = texts.where(F.length("text") >= least_common).withColumn("_digest", F.xxhash64("text"))
+    kind = F.least(F.length("text"), F.lit(least_common)).alias("_kind")
+    spelled = long_texts.select("_digest", F.split("text", "").alias("_spelled"), kind)
+    placed = spelled.withColumn("_start", F.explode(F.sequence(F.lit(0), F.size("_spelled") - gram)))
+    signed = _picked(placed, {least_common: picks}, gram)
+    own = signed.groupBy("_digest").agg(F.collect_set("signature").alias("_own"))
+    return materialize(long_texts.join(own, "_digest")).select(*texts.columns, F.explode("_own").alias("signature"))
 
-    def at(start: Column) -> Column:
-        def signature(pick: Column) -> Column:
-            letters = [F.get("_spelled", start + pick["places"][index]) for index in range(gram)]
-            return F.when(letters[-1].isNotNull(), F.xxhash64(pick["tag"], *letters))
 
-        return F.transform(listed, signature)
+def _picked(spelled: DataFrame, picks: Mapping[int, list[Pick]], width: int) -> DataFrame:
+    """Add the ``signature`` of each pick for a row's ``_kind``, taken from ``_spelled`` at ``_start``."""
 
-    signatures = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.size("_spelled") - gram), at)))
-    return spelled.select(*texts.columns, F.explode(F.array_compact(signatures)).alias("signature"))
+    def as_numbers(pick: Pick) -> list[int]:
+        filled = pick.positions + pick.positions[-1:] * (width - len(pick.positions))
+        return [zlib.crc32(pick.tag.encode()) // 2, *filled]
 
-
-def _code_points() -> Column:
-    return F.transform(F.split("text", ""), lambda character: F.ascii(character))
+    listed = [(kind, list(map(as_numbers, own))) for kind, own in picks.items()]
+    table = small_frame(spelled.sparkSession, listed, schema_of(_kind=INT, _picks=ArrayType(ArrayType(INT))))
+    # The cutoff and the gram length bound the picks, whatever the data.
+    rows = spelled.join(F.broadcast(table), "_kind").withColumn("_pick", F.explode("_picks"))
+    letters = [F.get("_spelled", F.col("_start") + F.get("_pick", place + 1)) for place in range(width)]
+    return rows.withColumn("signature", F.xxhash64(F.get("_pick", 0), *letters))
 
 
 def letter_signatures(texts: DataFrame, cutoff: int) -> tuple[DataFrame, DataFrame]:
