@@ -56,8 +56,7 @@ def prediction_log(warehouse: Warehouse) -> Finding:
     return rows, f"predictions for {tickers} tickers", PASS
 
 
-def table_ages(warehouse: Warehouse, now: datetime) -> Finding:
-    written = warehouse.write_times() | {"labels": warehouse.labels.written_at()}
+def table_ages(written: dict[str, datetime | None], now: datetime) -> Finding:
     oldest = max((age_in_days(moment, now) for moment in written.values() if moment), default=None)
     if missing := [name for name, moment in written.items() if moment is None]:
         return oldest, f"never written: {', '.join(missing)}", WARN
@@ -71,7 +70,7 @@ def artifact_checks(warehouse: Warehouse, now: datetime | None = None) -> DataFr
         "versioned_snapshots": snapshots(warehouse),
         "model_files": model_files(warehouse),
         "prediction_log": prediction_log(warehouse),
-        "file_ages": table_ages(warehouse, now or datetime.now(UTC)),
+        "file_ages": table_ages(warehouse.write_times(), now or datetime.now(UTC)),
     }
     rows = [(name, amount, detail, *verdict) for name, (amount, detail, verdict) in findings.items()]
     return small_frame(warehouse.spark, rows, _CHECK)

@@ -131,7 +131,7 @@ def warehouse_scorecard(
         is_served = logged is not None and not newest(logged, 1).isEmpty()
         return lines(
             dashboard_query=(None, "", PASS if is_served else FAIL),
-            file_ages=artifacts.table_ages(warehouse, now),
+            file_ages=artifacts.table_ages(warehouse.write_times() | {"labels": warehouse.labels.written_at()}, now),
             local_log=artifacts.prediction_log(warehouse),
         )
 
