@@ -89,7 +89,8 @@ def spanning_links(points: DataFrame, max_distance: int, tile_points: int) -> Da
     placed = points.select("fingerprint", point, F.explode(masks).alias("mask"))
     cell = F.xxhash64("mask", F.col("point").bitwiseAND(F.col("mask")))
     tiled = _split_crowded(placed.select("fingerprint", cell.alias("cell")), tile_points)
-    ordered = tiled.repartition("cell").sortWithinPartitions("cell", F.bit_count("fingerprint"))
+    # The order leaves no ties, so a retried task finds the same forest as the lost one.
+    ordered = tiled.repartition("cell").sortWithinPartitions("cell", F.bit_count("fingerprint"), "fingerprint")
     swept = ordered.select("*", point)
     return map_batches(swept, partial(_link_cells, max_distance), "one long, other long").distinct()
 

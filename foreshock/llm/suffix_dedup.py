@@ -66,15 +66,17 @@ def _find_repeats(texts: DataFrame, width: int, bucket_bytes: int, fan_out: int)
     while span * fan_out < buckets:
         span *= fan_out
     top = b"".join(row.keys for row in _guides(splitters, span, fan_out).collect())
-    blocks = map_batches(texts, partial(_deal_texts, width, span, top), _BLOCKS)
+    # Which copies a task settles depends on its row order, and a retried task has to deal just as the lost one did.
+    blocks = map_batches(texts.sortWithinPartitions(*KEY), partial(_deal_texts, width, span, top), _BLOCKS)
 
     def per_part(work: partial, guides: DataFrame, schema: str) -> DataFrame:
         return blocks.groupBy("bucket", "part").cogroup(guides.groupBy("bucket", "part")).applyInArrow(work, schema)
 
     while span > 1:
-        parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(span - 1)))
+        numbers, part = texts.sparkSession.range(-(-buckets // span) * span), F.col("id") % span
+        parts = numbers.select((F.col("id") - part).alias("bucket"), part.alias("part"))
         span //= fan_out
-        guides = _guides(splitters, span, fan_out).withColumn("part", parts)
+        guides = parts.join(_guides(splitters, span, fan_out), "bucket")
         blocks = per_part(partial(_deal_again, width, span), guides, _BLOCKS)
     boundaries = splitters.withColumn("part", F.lit(0).cast("long"))
     return per_part(partial(_sort_bucket, width), boundaries, "_id long, _variant long, stretch long")
@@ -139,8 +141,8 @@ def _blocks(runs: Runs, settled: list[np.ndarray], splitters: bytes, first_bucke
 
 
 def _open(blocks: pa.Table) -> tuple[list[tuple[bytes, bytes]], list[np.ndarray]]:
-    """The blocks of runs, still packed, and the heads of settled repeats."""
-    pairs = list(zip(blocks["heads"].to_pylist(), blocks["text"].to_pylist(), strict=True))
+    """The blocks of runs, still packed, and the heads of settled repeats, whatever order they arrived in."""
+    pairs = sorted(zip(blocks["heads"].to_pylist(), blocks["text"].fill_null(b"").to_pylist(), strict=True))
     return [pair for pair in pairs if pair[1]], [unpack_heads(heads) for heads, text in pairs if not text]
 
 
