@@ -82,8 +82,8 @@ class _Open(NamedTuple):
 def parse_page(html: str | None) -> Page:
     """Blocks have their character references decoded and their white space folded, and end at a line break too."""
     builder = _TreeBuilder()
-    # Browsers read a marked section as a comment, while the parser would reject an unknown one.
-    builder.feed((html or "").replace("<![", "<! ["))
+    # The parser raises on two things that browsers put up with: absurd character numbers and unknown marked sections.
+    builder.feed(re.sub(r"&#\d{100,}", "&#0", html or "").replace("<![", "<! ["))
     builder.close()
     return builder.finish()
 

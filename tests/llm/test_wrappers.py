@@ -66,6 +66,7 @@ def test_copies_and_revisions_do_not_turn_their_article_into_template():
         ("<p>Out<article><header><h1><a href=x>Title</a></h1></header><p>In <span class=ad>buy</span>", "Title\nIn"),
         ("<form><div class=has-sidebar><main><p>Body<p hidden>No</main></div></form>", "Body"),
         ("<![odd[ x ]]><ul><li>one<li>two</ul>", "one\ntwo"),
+        pytest.param("a&#" + "9" * 5000 + ";", "a\ufffd", id="absurd reference"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
         pytest.param("<h2>a</h2><p>b" * 3000, "\n".join(["a\nb"] * 3000), id="wide"),
     ],
