@@ -22,19 +22,22 @@ REPEAT_WINDOW, MAX_REPEAT_PERCENT = 5, 20
 
 # The features of a line, and how much each speaks for content before any training.
 PRIOR_WEIGHTS = {
-    "constant": 2.0,
-    "symbol_share": -30.0,
-    "exclamation_share": -15.0,
+    "constant": 3.0,
+    "symbol_density": -8.0,
+    "exclamation_density": -5.0,
     "capital_share": -4.0,
     "digit_share": -4.0,
-    "repeated_word_share": -3.0,
+    "repeated_word_share": -5.0,
+    "stutter_share": -12.0,
     "repeats_a_line": -1.0,
-    "ends_a_sentence": 1.5,
+    "sentence_share": 1.5,
     "shortness": -6.0,
 }
 PRIOR = ChainField(np.array([[weight, 0.0] for weight in PRIOR_WEIGHTS.values()]), np.eye(2))
 
 _LINES_PER_RUN, _RUNS_PER_CHAIN = 4, 6
+# From this share of a line's characters on, more symbols or exclamation marks say nothing more.
+_DENSE_SHARE = 0.1
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -135,20 +138,24 @@ def _measure_lines(texts: Ragged) -> _Lines:
     n_words = line_words.sizes[lines.values]
     chars = line_words.sums(lengths)[lines.values] - between("\x80", "\xbf")
     n_symbols = count(np.logical_or.reduce([data == symbol for symbol in SYMBOLS]))
-    n_repeated = line_words.sums(_in_repeated_window(words, number_words(texts, lengths)[0]))[lines.values]
+    numbers, _ = number_words(texts, lengths)
+    n_repeated = line_words.sums(_in_repeated_window(words, numbers))[lines.values]
+    n_stutters = line_words.sums((numbers == np.roll(numbers, 1)) & (ranges(0, line_words.sizes) > 0))[lines.values]
     contents = number_strings(line_bytes.where(~is_break))[0][lines.values]
     is_repeat = np.ones(len(contents), bool)
     is_repeat[np.unique(lines.owners * len(line_bytes) + contents, return_index=True)[1]] = False
-    last_words = line_words.offsets[lines.values + 1] - 1
+    stops = np.append(0, np.flatnonzero(np.isin(data[words.values + lengths - 1], list(b'.?!"'))) + 1)
+    last_stops = stops[np.searchsorted(stops, line_words.offsets[lines.values + 1], "right") - 1]
     features = {
         "constant": np.ones(len(chars)),
-        "symbol_share": n_symbols / chars,
-        "exclamation_share": count(data == ord("!")) / chars,
+        "symbol_density": np.minimum(n_symbols / chars / _DENSE_SHARE, 1),
+        "exclamation_density": np.minimum(count(data == ord("!")) / chars / _DENSE_SHARE, 1),
         "capital_share": between("A", "Z") / chars,
         "digit_share": between("0", "9") / chars,
         "repeated_word_share": n_repeated / n_words,
+        "stutter_share": n_stutters / n_words,
         "repeats_a_line": is_repeat,
-        "ends_a_sentence": np.isin(data[words.values[last_words] + lengths[last_words] - 1], list(b'.?!"')),
+        "sentence_share": np.maximum(last_stops - line_words.offsets[lines.values], 0) / n_words,
         "shortness": 1 / n_words,
     }
     return _Lines(

@@ -88,6 +88,10 @@ def test_held_out_labels_are_predicted(spark, tables):
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert model is not PRIOR and kept[1] > 0.98 and kept[0] < 0.1
 
+    paragraph = prose("paragraph", 80).replace("\n", " ")
+    unfinished = frame(spark, [(1, paragraph[:-3]), (2, paragraph.replace(".", "").lower())])
+    assert rows_of(judge_quality(unfinished, model), "kept") == [(True,), (True,)]
+
 
 def test_labels_that_teach_nothing_leave_the_prior(spark):
     rows = [(905, 1), (906, 0), (906, 1), (907, None), (None, 0), (900, 0)]
