@@ -4,7 +4,7 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foreshock.operators.joins import Lookup
@@ -16,6 +16,7 @@ KEY = ["_id", "_variant"]
 _BYTES_WORTH_A_TASK = 128 * 2**10
 _MOST_TASKS_PER_ROW_GROUP = 8
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DRAWS = 2**62
 _SETTING_LOCK = threading.Lock()
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # After lower-casing: a run of ASCII letters, digits and characters beyond ASCII.
@@ -75,6 +76,18 @@ def in_fold(fold: int, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def sample_each(rows: DataFrame, label: str, most: int) -> DataFrame:
+    """Per ``label`` at most ``most`` rows, with their ``rank`` by the hash ``draw``.
+
+    The labels are counted first, so that only about twice as many rows are shuffled, however common a label is.
+    """
+    counts = Lookup(stored(rows.groupBy(label).count(), "label-counts"), [label])
+    chance = F.pmod("draw", F.lit(_DRAWS)) / _DRAWS
+    contenders = counts.join(rows).where(chance * F.col("count") <= 2 * most).drop("count")
+    ranked = contenders.withColumn("rank", F.row_number().over(Window.partitionBy(label).orderBy(chance)))
+    return ranked.where(F.col("rank") <= most)
+
+
 def terms(text: Column) -> Column:
     """The words of a text without ASCII punctuation, with A to Z and no other letter in lower case."""
     is_ascii = F.octet_length(text) == F.length(text)

@@ -12,11 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreshock.llm.batches import Ragged, map_chunks, offsets_of, ranges
-from foreshock.llm.corpus import id_and_text
+from foreshock.llm.corpus import id_and_text, sample_each
 from foreshock.llm.gru import PADDING, ByteTagger
 
 UNDETERMINED = "und"
@@ -51,9 +51,7 @@ def train_language_model(
     draw = F.xxhash64("doc_id", "text", F.lit(seed))
     place = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))).cast("int")
     excerpts = usable.select("lang", draw.alias("draw"), F.substring("text", place + 1, EXCERPT_CHARS).alias("text"))
-    # Spark applies a limit on the row number within each input partition first, so a common language is no hot key.
-    ranked = excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    sample = ranked.where(F.col("rank") <= per_language).orderBy("rank", "lang").limit(sample_size).collect()
+    sample = sample_each(excerpts, "lang", per_language).orderBy("rank", "lang").limit(sample_size).collect()
 
     languages, labels = np.unique([str(row.lang) for row in sample], return_inverse=True)
     rng = np.random.default_rng(seed)

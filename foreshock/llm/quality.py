@@ -8,11 +8,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreshock.llm.batches import Ragged, find_words, map_chunks, number_strings, number_words, ranges
-from foreshock.llm.corpus import id_and_text
+from foreshock.llm.corpus import id_and_text, sample_each
 from foreshock.llm.crf import ChainField
 
 CONTENT, BOILERPLATE = 0, 1
@@ -61,8 +61,7 @@ def train_line_model(
     """
     verdicts = labels.select(F.col("doc_id").cast("long"), "quality").where(F.col("quality").isin(0, 1))
     agreed = verdicts.groupBy("doc_id").agg(F.avg("quality").alias("quality")).where(F.col("quality").isin(0, 1))
-    draw = F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id")))
-    chosen = agreed.withColumn("draw", draw).where(F.col("draw") <= per_label).select("doc_id", "quality")
+    chosen = sample_each(agreed.withColumn("draw", F.xxhash64("doc_id")), "quality", per_label)
     sampled = id_and_text(documents).join(F.broadcast(chosen), "doc_id")
     runs = map_chunks(sampled, _labelled_runs, "label long, features binary")
     sample = runs.orderBy(F.xxhash64("features"), "label").limit(sample_runs).toArrow()
