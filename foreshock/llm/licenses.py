@@ -43,13 +43,15 @@ def scan_licenses(
     rows = keyed(documents)
     templates = list(dict.fromkeys([*base, *templates]))
     known = _template_table(documents.sparkSession, templates)
-    candidates = Lookup(known, ["template"]).join(stored(_candidate_spans(rows, known), "licence-spans"))
+    bands = stored(_bands(rows, known), "licence-bands")
+    candidates = Lookup(known, ["template"]).join(bands.where("is_candidate"))
     by_document = stored(candidates.groupBy(*KEY).agg(F.collect_list(F.struct("*")).alias("candidates")), "licences")
     verified = let(terms(F.col("text")), lambda words: F.transform("candidates", lambda span: _verify(words, span)))
     found = with_texts(by_document, rows).select(*KEY, F.sort_array(F.array_compact(verified)).alias("spans"))
 
-    counted = rows.select(*KEY, "doc_id", F.size(terms(F.col("text"))).cast("long").alias("n_words"))
-    joined = counted.join(stored(found.distinct(), "verified-licences"), KEY, "left")
+    sizes = bands.groupBy(*KEY).agg(F.max("n_words").cast("long").alias("n_words"))
+    scanned = stored(sizes.join(found.distinct(), KEY, "left"), "scanned-documents")
+    joined = rows.join(scanned, KEY, "left").fillna({"n_words": 0})
     spans = F.coalesce("spans", F.array())
     base_spans = F.filter(spans, lambda span: span["template"] < len(set(base)))
 
@@ -93,19 +95,23 @@ def _votes_needed() -> Column:
 
 
 def _grams(rows: DataFrame, words: Column, *kept: str) -> DataFrame:
-    """``kept`` with the hash ``gram`` of the run of words at every ``place``."""
+    """``kept`` with the hash ``gram`` of the run of words at every ``place``, and the row's ``n_words``."""
     # An inner explode would make the optimiser split the text once more, in a filter.
     placed = rows.select(*kept, words.alias("words")).select("*", F.posexplode_outer("words").alias("place", "word"))
     gram = F.xxhash64("word", *[F.get("words", F.col("place") + step) for step in range(1, GRAM)])
-    return placed.where(F.col("place") + GRAM <= F.size("words")).select(*kept, "place", gram.alias("gram"))
+    return placed.select(*kept, "place", gram.alias("gram"), F.size("words").alias("n_words"))
 
 
-def _candidate_spans(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """``KEY``, ``template``, and the ``start`` and ``end`` of the words where it may stand."""
+def _bands(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """``KEY``, ``template``, the ``start`` and ``end`` of the words that voted for it, and whether it ``is_candidate``.
+
+    Every text with a word has a row, if need be without a template, so that its ``n_words`` need no second pass.
+    """
     template_grams = _grams(known, F.split("wording", " "), "template", "size", "edits")
+    template_grams = template_grams.where(F.col("place") + GRAM <= F.col("size")).drop("n_words")
     index = Lookup(template_grams.withColumnRenamed("place", "template_place"), ["gram"])
-    shared = index.join(_grams(rows, terms(F.col("text")), *KEY))
-    match = [*KEY, "template", "size", "edits"]
+    shared = index.join(_grams(rows, terms(F.col("text")), *KEY), "left").where("template IS NOT NULL OR place = 0")
+    match = [*KEY, "n_words", "template", "size", "edits"]
     diagonals = shared.groupBy(*match, (F.col("place") - F.col("template_place")).alias("diagonal")).agg(
         F.count("*").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last")
     )
@@ -117,8 +123,8 @@ def _candidate_spans(rows: DataFrame, known: DataFrame) -> DataFrame:
         F.min_by("diagonal", F.struct("first", -F.col("votes"), "diagonal")).alias("start"),
         (F.max_by("diagonal", F.struct("last", "votes", "diagonal")) + F.col("size")).alias("end"),
     )
-    spans = bands.where(F.col("votes") >= _votes_needed())
-    return spans.select(*KEY, "template", F.greatest("start", F.lit(0)).alias("start"), "end")
+    start, is_candidate = F.greatest("start", F.lit(0)), F.col("votes") >= _votes_needed()
+    return bands.select(*KEY, "n_words", "template", start.alias("start"), "end", is_candidate.alias("is_candidate"))
 
 
 def _verify(words: Column, span: Column) -> Column:
