@@ -24,8 +24,13 @@ def expose_package(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    def task(batches: Batches) -> Batches:
+        yield from work(batches)
+        # The worker outlives its task, and would keep Arrow's peak for itself while it waits.
+        pa.default_memory_pool().release_unused()
+
     expose_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(task, schema)
 
 
 def map_chunks(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, by: str = "text") -> DataFrame:
