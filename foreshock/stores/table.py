@@ -25,6 +25,11 @@ def month_of(day: date) -> int:
     return day.year * 100 + day.month
 
 
+def month_column(day: Column | str) -> Column:
+    """``month_of`` each row's day, and ``UNDATED``, which comes before all months, where it has none."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(UNDATED))
+
+
 @dataclass(frozen=True)
 class Table:
     """A table with one writer, partitioned by the month of ``dated_by`` if that is given.
@@ -139,9 +144,7 @@ class Table:
         return [(self.folder / name).path for month in wanted for name in folders[month]]
 
     def _month(self) -> Column:
-        if self.dated_by is None:
-            return F.lit(UNDATED)
-        return F.coalesce(F.year(self.dated_by) * 100 + F.month(self.dated_by), F.lit(UNDATED))
+        return F.lit(UNDATED) if self.dated_by is None else month_column(self.dated_by)
 
     def _write(self, rows: DataFrame) -> dict[int, list[str]]:
         target = self.folder / f"data-{uuid.uuid4().hex}"

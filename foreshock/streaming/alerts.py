@@ -7,30 +7,30 @@ from pyspark.sql.streaming import DataStreamWriter
 from foreshock.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, schema_of
 from foreshock.sources.landing import Landing
 from foreshock.sources.predictions import current_predictions, is_alert, valid_predictions
-from foreshock.stores.table import Table
+from foreshock.stores.table import UNDATED, Table, month_column
 from foreshock.stores.warehouse import Warehouse
 from foreshock.streaming.inbox import DELIVERIES, Replay, into_table
 from foreshock.workspace import materialize
 
-ALERTS = schema_of(ticker=STRING, prediction_date=DATE, score=DOUBLE, alert=BOOLEAN, alert_since=DATE)
+_STATES = schema_of(ticker=STRING, prediction_date=DATE, score=DOUBLE, alert=BOOLEAN, alert_since=DATE, last_calm=DATE)
 _HISTORY = schema_of(prediction_id=LONG, ticker=STRING, prediction_date=DATE, score=DOUBLE)
 _SCORE = ("ticker", "prediction_date", "score")
 
 
 def open_alerts(warehouse: Warehouse) -> Table:
-    """The table of each ticker's newest score and the start of its alert."""
-    return warehouse.table("open_alerts", ALERTS)
+    """The table of each ticker's newest score, the start of its alert, and its last day below the threshold."""
+    return warehouse.table("open_alerts", _STATES)
 
 
 def alert_states(scores: DataFrame) -> DataFrame:
     """From one score per ticker and day: the newest, and since when the scores have been alerts without a break."""
     day = F.col("prediction_date")
-    last_calm = F.max(F.when(~is_alert(), day)).over(Window.partitionBy("ticker"))
-    marked = scores.withColumn("in_run", F.coalesce(day > last_calm, F.lit(True)))
+    marked = scores.withColumn("last_calm", F.max(F.when(~is_alert(), day)).over(Window.partitionBy("ticker")))
     states = marked.groupBy("ticker").agg(
         F.max(day).alias("prediction_date"),
         F.max_by("score", day).alias("score"),
-        F.min(F.when(F.col("in_run"), day)).alias("alert_since"),
+        F.min(F.when(F.coalesce(day > F.col("last_calm"), F.lit(True)), day)).alias("alert_since"),
+        F.max("last_calm").alias("last_calm"),
     )
     return states.withColumn("alert", is_alert())
 
@@ -38,27 +38,36 @@ def alert_states(scores: DataFrame) -> DataFrame:
 def apply_predictions(warehouse: Warehouse, batch: DataFrame) -> None:
     """Upsert the tickers that a batch changes.
 
-    Newer days simply extend a ticker's state. Only a ticker with a backfill, which a repeated batch also looks like,
-    is worked out again from the history of its scores.
+    Newer days simply extend a ticker's state, and a backfill before its last calm day cannot change it. Only a ticker
+    with a backfill from that day on, which a repeated batch also looks like, is worked out again from the history of
+    its scores. That is read back to the calm day, and further only if the backfill makes an alert of that very day.
     """
     table = open_alerts(warehouse)
     history = warehouse.table("score_history", _HISTORY, "prediction_date")
-    arrived = materialize(current_predictions(batch))
+    stored = table.read()
+    known = stored.select("ticker", F.col("prediction_date").alias("newest"), "last_calm")
+    arrived = materialize(current_predictions(batch).join(known, "ticker", "left"))
     if not history.append(arrived):
         return
-    earliest = arrived.groupBy("ticker").agg(F.min("prediction_date").alias("earliest_arrival"))
-    stored = materialize(table.read().join(earliest, "ticker", "left"))
-    unchanged = stored.where("earliest_arrival IS NULL").select(*ALERTS.names)
-    extended = stored.where("earliest_arrival > prediction_date")
-    backfilled = stored.where("earliest_arrival <= prediction_date").select("ticker")
+    day, calm = F.col("prediction_date"), F.col("last_calm")
+    backfills = arrived.where(day.between(F.coalesce(calm, day), F.col("newest")))
+    newer = arrived.where(F.col("newest").isNull() | (day > F.col("newest")))
+    scores = _telling_days(stored).unionByName(newer.select(*_SCORE))
+    needed_from = F.when((day == calm) & is_alert(), UNDATED).otherwise(month_column(calm))
+    (first_month,) = backfills.agg(F.min(needed_from)).first()
+    if first_month is not None:
+        tickers = backfills.select("ticker")
+        recent = history.read(month for month in history.months() if month >= first_month)
+        redone = current_predictions(recent.join(tickers, "ticker", "left_semi")).select(*_SCORE)
+        scores = scores.join(tickers, "ticker", "left_anti").unionByName(redone)
+    table.replace(alert_states(scores))
 
-    # The first and last day of an open alert stand for all of it.
-    ends = F.explode(F.array_distinct(F.array_compact(F.array("alert_since", "prediction_date"))))
-    scores = extended.select("ticker", ends.alias("prediction_date"), "score").unionByName(arrived.select(*_SCORE))
-    if not backfilled.isEmpty():
-        redone = current_predictions(history.read().join(backfilled, "ticker", "left_semi")).select(*_SCORE)
-        scores = scores.join(backfilled, "ticker", "left_anti").unionByName(redone)
-    table.replace(unchanged.unionByName(alert_states(scores)))
+
+def _telling_days(states: DataFrame) -> DataFrame:
+    """Scores that give ``states`` again: the last calm day and both ends of an open alert stand for all history."""
+    days = F.explode(F.array_distinct(F.array_compact(F.array("last_calm", "alert_since", "prediction_date"))))
+    score = F.when(F.col("alert") & (F.col("day") == F.col("last_calm")), 0.0).otherwise(F.col("score"))
+    return states.withColumn("day", days).select("ticker", F.col("day").alias("prediction_date"), score.alias("score"))
 
 
 def alerts_writer(predictions: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -75,4 +84,4 @@ def stream_risk_alerts(
     table = open_alerts(warehouse)
     replay = Replay(Landing(spark, input_dir), "prediction_log", "prediction_id", table.folder / "replay", deliveries)
     replay.run(lambda predictions: alerts_writer(predictions, warehouse))
-    return table.read()
+    return table.read().drop("last_calm")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from foreshock.specs import spec
+from foreshock.stores.table import Table
 from foreshock.streaming import alerts, headlines, inbox, mentions, prices, statements
 from foreshock.streaming.follow import follow_inbox
 from tests.support import assert_matches_sql, day, land, landed_table, moment, rows_of, run_sql
@@ -113,10 +114,32 @@ def test_backfills_break_and_mend_an_alert(warehouse, deliver):
     assert alert_after((10, 11, 0.5)) == [(day(11), 0.5, None)]
 
 
+def test_a_backfill_reads_history_only_back_to_the_last_calm_day(warehouse, deliver, monkeypatch):
+    read, months_read = Table.read, []
+
+    def noting_months(table, months=None):
+        if table.folder.name == "score_history":
+            months = table.months() if months is None else list(months)
+            months_read.extend(months)
+        return read(table, months)
+
+    def after(*rows):
+        months_read.clear()
+        batch = [{"prediction_id": n, "ticker": "A", "prediction_date": day(on), "score": s} for n, on, s in rows]
+        deliver("alerts", "prediction_log", batch)
+        return *rows_of(alerts.open_alerts(warehouse).read(), "last_calm", "alert_since")[0], months_read
+
+    monkeypatch.setattr(Table, "read", noting_months)
+    assert after((1, 0, 0.1), (2, 40, 0.9), (3, 70, 0.2), (4, 100, 0.9)) == (day(70), day(100), [])
+    assert after((5, 35, 0.3), (6, 101, 0.9)) == (day(70), day(100), [])
+    assert after((7, 80, 0.9)) == (day(70), day(80), [202503, 202504])
+    assert after((8, 70, 0.9)) == (day(35), day(40), [202501, 202502, 202503, 202504])
+
+
 def test_a_live_inbox_carries_on_from_a_replay(spark, few_tables, warehouse, deliver):
     replayed = rows_of(alerts.stream_risk_alerts(spark, few_tables, warehouse.folder.path, deliveries=1))
     deliver("alerts", "prediction_log", [{"prediction_id": 0, "ticker": "~", "prediction_date": day(0), "score": 0.9}])
-    assert rows_of(warehouse.read("open_alerts")) == [*replayed, ("~", day(0), 0.9, True, day(0))]
+    assert rows_of(warehouse.read("open_alerts").drop("last_calm")) == [*replayed, ("~", day(0), 0.9, True, day(0))]
 
 
 def test_the_statement_ledger_spans_a_stop_and_a_further_restart_writes_nothing(spark, tmp_path, warehouse):
