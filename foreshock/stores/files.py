@@ -4,11 +4,19 @@ import json
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import lru_cache
 
 from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """Hadoop's path class and live configuration. Looking them up takes longer than most file operations."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, reached through Hadoop so that local paths, HDFS and object stores work alike."""
@@ -24,8 +32,9 @@ class Location:
         return self.path.rstrip("/").rsplit("/", 1)[-1]
 
     def _open(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        path_class, configuration = _hadoop(self.spark.sparkContext)
+        path = path_class(self.path)
+        return path.getFileSystem(configuration), path
 
     def exists(self) -> bool:
         system, path = self._open()
