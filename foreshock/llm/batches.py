@@ -48,6 +48,19 @@ def chunks(batches: Iterable[pa.RecordBatch], by: str = "text", size: int = CHUN
             yield batch.slice(first, last - first)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Batches:
+    """Join successive batches for as long as they stay within ``size`` bytes. A larger one passes by itself."""
+    waiting, held = [], 0
+    for batch in batches:
+        if waiting and held + batch.nbytes > size:
+            joined, waiting, held = pa.concat_batches(waiting), [], 0
+            yield joined
+        waiting.append(batch)
+        held += batch.nbytes
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of several stretches begins when they are laid end to end, and where the last one ends."""
     offsets = np.zeros(len(sizes) + 1, np.int64)

@@ -2,8 +2,8 @@
 
 1. Suffixes sampled evenly over all bytes are sorted in Spark, and every ``_OVERSAMPLING``-th becomes a splitter.
 2. Every suffix of every text is dealt to the bucket between two splitters, by its leading tokens (``suffix_runs``).
-   A task deals to at most ``fan_out`` ranges, so a large corpus takes several levels, and neither a task nor the
-   application holds more splitters than that.
+   A task deals to at most ``fan_out`` ranges, and neither a task nor the application holds more splitters than that.
+   By default one shuffle reaches all buckets of 32 GiB of text, and two levels reach those of 256 TiB.
 3. Each bucket is sorted by multikey quicksort, where equal suffixes meet.
 4. Equal suffixes can straddle a boundary, since ids break ties. A splitter is itself the last suffix of the bucket
    before it, so each bucket compares across its boundary by sorting its lower splitter along with its own suffixes.
@@ -12,13 +12,15 @@
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foreshock.llm.batches import CHUNK_BYTES, Batches, Ragged, chunks, map_batches, map_chunks
+from foreshock.llm.batches import CHUNK_BYTES, Batches, Ragged, chunks, gathered, map_batches, map_chunks
 from foreshock.llm.corpus import KEY, keyed, stored
 from foreshock.llm.suffix_runs import LEAD_BYTES, Runs, key_type, pack_heads, unpack_heads
 from foreshock.operators.ordering import number_rows
@@ -26,17 +28,28 @@ from foreshock.operators.ordering import number_rows
 _OVERSAMPLING = 32
 _LONGEST_WINDOW = 4096
 _SIZE_BITS = 16
+# A task deals so much text at once for each range, because smaller blocks would compress badly.
+_TEXT_PER_BLOCK = 2048
+_BLOCKS_AT_ONCE = 2048
 # A block holds runs on their way to the range that starts at ``bucket``. One without text holds settled repeats.
 _BLOCKS = "bucket long, part long, heads binary, text binary"
 _BLOCK_SCHEMA = pa.schema({"bucket": pa.int64(), "part": pa.int64(), "heads": pa.binary(), "text": pa.binary()})
 _REMOVALS = "n_bytes long, n_removed long, spans array<struct<start: long, length: long>>, kept binary, text string"
 
 
+class Level(NamedTuple):
+    """One shuffle. It deals to ``fan_out`` ranges of ``span`` buckets, and each range is worked on in ``parts``."""
+
+    fan_out: int
+    span: int
+    parts: int
+
+
 def remove_repeats(
     documents: DataFrame,
     min_bytes: int = 50,
     bucket_bytes: int = 4 * 2**20,
-    fan_out: int = 1024,
+    fan_out: int = 8192,
     whole_row: bool = False,
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` which a document with a smaller ``doc_id`` has too.
@@ -59,25 +72,33 @@ def remove_repeats(
     return map_chunks(rows.join(by_document, KEY, "left").drop(*KEY), _cut_out, schema)
 
 
+def dealing_levels(buckets: int, bucket_bytes: int, most_ranges: int) -> list[Level]:
+    """The fewest levels that reach all ``buckets``, with the smallest fan-out that will do for all of them."""
+    depth = 1
+    while most_ranges**depth < buckets:
+        depth += 1
+    fan_out = next(ranges for ranges in range(2, most_ranges + 1) if ranges**depth >= buckets)
+    buckets_per_part = -(-fan_out * _TEXT_PER_BLOCK // bucket_bytes)
+    spans = [fan_out**below for below in reversed(range(depth))]
+    return [Level(fan_out, span, -(-span // buckets_per_part)) for span in spans]
+
+
 def _find_repeats(texts: DataFrame, width: int, bucket_bytes: int, fan_out: int) -> DataFrame:
     """``KEY`` and a ``stretch`` to remove, as its start and size in one number."""
     splitters = _splitters(texts, width, bucket_bytes)
-    buckets, span = splitters.count() + 1, 1
-    while span * fan_out < buckets:
-        span *= fan_out
-    top = b"".join(row.keys for row in _guides(splitters, span, fan_out).collect())
+    buckets = splitters.count() + 1
+    levels = dealing_levels(buckets, bucket_bytes, fan_out)
+    top = b"".join(row.keys for row in _guides(splitters, levels[0]).collect())
     # Which copies a task settles depends on its row order, and a retried task has to deal just as the lost one did.
-    blocks = map_batches(texts.sortWithinPartitions(*KEY), partial(_deal_texts, width, span, top), _BLOCKS)
+    blocks = map_batches(texts.sortWithinPartitions(*KEY), partial(_deal_texts, width, levels[0], top), _BLOCKS)
 
     def per_part(work: partial, guides: DataFrame, schema: str) -> DataFrame:
         return blocks.groupBy("bucket", "part").cogroup(guides.groupBy("bucket", "part")).applyInArrow(work, schema)
 
-    while span > 1:
-        numbers, part = texts.sparkSession.range(-(-buckets // span) * span), F.col("id") % span
-        parts = numbers.select((F.col("id") - part).alias("bucket"), part.alias("part"))
-        span //= fan_out
-        guides = parts.join(_guides(splitters, span, fan_out), "bucket")
-        blocks = per_part(partial(_deal_again, width, span), guides, _BLOCKS)
+    for above, level in pairwise(levels):
+        part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(above.parts - 1)))
+        guides = _guides(splitters, level).withColumn("part", part)
+        blocks = per_part(partial(_deal_again, width, level), guides, _BLOCKS)
     boundaries = splitters.withColumn("part", F.lit(0).cast("long"))
     return per_part(partial(_sort_bucket, width), boundaries, "_id long, _variant long, stretch long")
 
@@ -92,10 +113,10 @@ def _splitters(texts: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
     return chosen.select((F.col("position") / _OVERSAMPLING).cast("long").alias("bucket"), "key")
 
 
-def _guides(splitters: DataFrame, span: int, fan_out: int) -> DataFrame:
-    """For the range that starts at ``bucket``, the sorted ``keys`` that cut it into ranges of ``span`` buckets."""
-    within = F.col("bucket") % (span * fan_out)
-    cuts = splitters.where((within % span == 0) & (within > 0))
+def _guides(splitters: DataFrame, level: Level) -> DataFrame:
+    """For the range that starts at ``bucket``, the sorted ``keys`` that cut it into the ranges of ``level``."""
+    within = F.col("bucket") % (level.span * level.fan_out)
+    cuts = splitters.where((within % level.span == 0) & (within > 0))
     keys = F.aggregate(F.sort_array(F.collect_list("key")), F.lit(b""), lambda joined, key: F.concat(joined, key))
     return cuts.groupBy((F.col("bucket") - within).alias("bucket")).agg(keys.alias("keys"))
 
@@ -110,26 +131,29 @@ def _sample(width: int, stride: int, chunk: pa.RecordBatch) -> dict:
     return {"key": pa.array([key.tobytes() for key in keys], pa.binary())}
 
 
-def _deal_texts(width: int, span: int, splitters: bytes, batches: Batches) -> Batches:
-    for chunk in chunks(batches):
+def _deal_texts(width: int, level: Level, splitters: bytes, batches: Batches) -> Batches:
+    size = max(CHUNK_BYTES, level.fan_out * _TEXT_PER_BLOCK)
+    for chunk in gathered(chunks(batches), size):
         runs = Runs.of_texts(Ragged.of_bytes(chunk["text"]), *(chunk[name].to_numpy() for name in KEY), width)
         # Only a single very long text makes more than one share.
-        for share in np.array_split(np.arange(len(runs)), len(runs.data) // (2 * CHUNK_BYTES) + 1):
-            yield pa.RecordBatch.from_pylist(list(_blocks(runs.take(share), [], splitters, 0, span)), _BLOCK_SCHEMA)
+        for share in runs.split(len(runs.data) // (2 * size) + 1):
+            for blocks in batched(_blocks(share, [], splitters, 0, level), _BLOCKS_AT_ONCE):
+                yield pa.RecordBatch.from_pylist(list(blocks), _BLOCK_SCHEMA)
 
 
-def _deal_again(width: int, span: int, key: tuple, blocks: pa.Table, guide: pa.Table) -> pa.Table:
+def _deal_again(width: int, level: Level, key: tuple, blocks: pa.Table, guide: pa.Table) -> pa.Table:
     packed, settled = _open(blocks)
     splitters = b"".join(guide["keys"].to_pylist())
-    dealt = _blocks(Runs.unpack(packed, width), settled, splitters, key[0].as_py(), span)
+    dealt = _blocks(Runs.unpack(packed, width), settled, splitters, key[0].as_py(), level)
     return pa.Table.from_pylist(list(dealt), _BLOCK_SCHEMA)
 
 
-def _blocks(runs: Runs, settled: list[np.ndarray], splitters: bytes, first_bucket: int, span: int) -> Iterator[dict]:
-    """Deal ``runs`` to ranges of ``span`` buckets. A range is worked on in as many parts, each a bucket's worth."""
+def _blocks(runs: Runs, settled: list[np.ndarray], splitters: bytes, first_bucket: int, level: Level) -> Iterator[dict]:
+    """Deal ``runs`` to the ranges of ``level``, and each block to a part of its range by a hash."""
 
     def block(number: int, heads: bytes, text: bytes | None) -> dict:
-        return {"bucket": first_bucket + number * span, "part": zlib.crc32(heads) % span, "heads": heads, "text": text}
+        place = {"bucket": first_bucket + number * level.span, "part": zlib.crc32(heads) % level.parts}
+        return place | {"heads": heads, "text": text}
 
     keys = np.frombuffer(splitters, key_type(runs.width))
     runs, copies = runs.settle_copies()

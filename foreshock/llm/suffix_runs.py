@@ -83,6 +83,10 @@ class Runs:
     def where(self, keep: np.ndarray) -> "Runs":
         return self.take(np.flatnonzero(keep))
 
+    def split(self, shares: int) -> Iterator["Runs"]:
+        for heads, at in zip(np.array_split(self.heads, shares), np.array_split(self.at, shares), strict=True):
+            yield replace(self, heads=heads, at=at)
+
     def single_windows(self) -> "Runs":
         counts = self.heads["size"] - self.width + 1
         steps = ranges(0, counts)
@@ -127,12 +131,14 @@ class Runs:
         leads = self._leads().view(splitter_leads.dtype).ravel()
         numbers = np.searchsorted(splitter_leads, leads)
         tied = (np.append(splitter_leads, b"")[numbers] == leads) & (numbers < len(splitters))
-        whole, singles = self.where(~tied), self.where(tied).single_windows()
+        singles = self.where(tied).single_windows()
         single_numbers = np.searchsorted(splitters, singles.keys().view(splitters.dtype).ravel())
-        numbers = np.concatenate([numbers[~tied], single_numbers])
-        runs = replace(self, heads=np.concatenate([whole.heads, singles.heads]), at=np.append(whole.at, singles.at))
-        by_range = Ragged(np.argsort(numbers.astype(np.uint16), kind="stable"), offsets_of(np.bincount(numbers)))
-        for number in np.flatnonzero(by_range.sizes):
+        # The runs that were taken apart get a number past the last range, which saves copying all the others.
+        nowhere = len(splitters) + 1
+        numbers = np.concatenate([np.where(tied, nowhere, numbers), single_numbers]).astype(np.uint16)
+        runs = replace(self, heads=np.concatenate([self.heads, singles.heads]), at=np.append(self.at, singles.at))
+        by_range = Ragged(np.argsort(numbers, kind="stable"), offsets_of(np.bincount(numbers)))
+        for number in np.flatnonzero(by_range.sizes[:nowhere]):
             yield int(number), runs.take(by_range[number])
 
     def repeated(self) -> np.ndarray:
