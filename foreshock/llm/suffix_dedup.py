@@ -3,7 +3,7 @@
 1. Suffixes sampled evenly over all bytes are sorted in Spark, and every ``_OVERSAMPLING``-th becomes a splitter.
 2. Every suffix of every text is dealt to the bucket between two splitters, by its leading tokens (``suffix_runs``).
    A task deals to at most ``fan_out`` ranges, and neither a task nor the application holds more splitters than that.
-   By default one shuffle reaches all buckets of 32 GiB of text, and two levels reach those of 256 TiB.
+   By default one shuffle reaches all buckets of 64 GiB of text, and two levels reach those of 1 PiB.
 3. Each bucket is sorted by multikey quicksort, where equal suffixes meet.
 4. Equal suffixes can straddle a boundary, since ids break ties. A splitter is itself the last suffix of the bucket
    before it, so each bucket compares across its boundary by sorting its lower splitter along with its own suffixes.
@@ -28,8 +28,8 @@ from foreshock.operators.ordering import number_rows
 _OVERSAMPLING = 32
 _LONGEST_WINDOW = 4096
 _SIZE_BITS = 16
-# A task deals so much text at once for each range, because smaller blocks would compress badly.
-_TEXT_PER_BLOCK = 2048
+_TEXT_PER_BLOCK, _MOST_TEXT_AT_ONCE = 2048, 16 * 2**20
+_REPEATS_PER_BLOCK = 512
 _BLOCKS_AT_ONCE = 2048
 # A block holds runs on their way to the range that starts at ``bucket``. One without text holds settled repeats.
 _BLOCKS = "bucket long, part long, heads binary, text binary"
@@ -49,7 +49,7 @@ def remove_repeats(
     documents: DataFrame,
     min_bytes: int = 50,
     bucket_bytes: int = 4 * 2**20,
-    fan_out: int = 8192,
+    fan_out: int = 2**14,
     whole_row: bool = False,
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` which a document with a smaller ``doc_id`` has too.
@@ -78,11 +78,16 @@ def dealing_levels(buckets: int, bucket_bytes: int, most_ranges: int) -> list[Le
     while most_ranges**depth < buckets:
         depth += 1
     fan_out = next(ranges for ranges in range(2, most_ranges + 1) if ranges**depth >= buckets)
-    buckets_per_part = -(-fan_out * _TEXT_PER_BLOCK // bucket_bytes)
+    buckets_per_part = -(-_text_at_once(fan_out, bucket_bytes) // bucket_bytes)
     spans = [fan_out**below for below in reversed(range(depth))]
     return [Level(fan_out, span, -(-span // buckets_per_part)) for span in spans]
 
 
+def _text_at_once(fan_out: int, least: int) -> int:
+    """How many bytes of text a task deals in one go: small blocks compress badly, and large lots take memory."""
+    return max(least, min(fan_out * _TEXT_PER_BLOCK, _MOST_TEXT_AT_ONCE))
+
+
 def _find_repeats(texts: DataFrame, width: int, bucket_bytes: int, fan_out: int) -> DataFrame:
     """``KEY`` and a ``stretch`` to remove, as its start and size in one number."""
     splitters = _splitters(texts, width, bucket_bytes)
@@ -132,7 +137,7 @@ def _sample(width: int, stride: int, chunk: pa.RecordBatch) -> dict:
 
 
 def _deal_texts(width: int, level: Level, splitters: bytes, batches: Batches) -> Batches:
-    size = max(CHUNK_BYTES, level.fan_out * _TEXT_PER_BLOCK)
+    size = _text_at_once(level.fan_out, CHUNK_BYTES)
     for chunk in gathered(chunks(batches), size):
         runs = Runs.of_texts(Ragged.of_bytes(chunk["text"]), *(chunk[name].to_numpy() for name in KEY), width)
         # Only a single very long text makes more than one share.
@@ -159,9 +164,11 @@ def _blocks(runs: Runs, settled: list[np.ndarray], splitters: bytes, first_bucke
     runs, copies = runs.settle_copies()
     for number, share in runs.deal(keys):
         yield block(number, *share.pack())
-    for number, heads in enumerate(np.array_split(np.concatenate([*settled, copies]), len(keys) + 1)):
-        if len(heads):
-            yield block(number, pack_heads(heads), None)
+    # Settled repeats only pass through a bucket, so any will do.
+    repeats = np.concatenate([*settled, copies])
+    for first in range(0, len(repeats), _REPEATS_PER_BLOCK):
+        heads = pack_heads(repeats[first : first + _REPEATS_PER_BLOCK])
+        yield block(zlib.crc32(heads) // level.parts % (len(keys) + 1), heads, None)
 
 
 def _open(blocks: pa.Table) -> tuple[list[tuple[bytes, bytes]], list[np.ndarray]]:

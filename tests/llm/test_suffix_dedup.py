@@ -60,14 +60,14 @@ def test_removal_matches_brute_force_however_the_suffixes_are_dealt(spark, width
     assert rows_of(result.drop("text")) == removals(documents, width)
 
 
-@pytest.mark.parametrize(("text_bytes", "shuffles"), [(0, 1), (30 * 10**9, 1), (40 * 10**9, 2), (200 * 10**12, 2)])
+@pytest.mark.parametrize(("text_bytes", "shuffles"), [(0, 1), (60 * 10**9, 1), (80 * 10**9, 2), (10**15, 2)])
 def test_large_corpora_take_few_shuffles_and_bounded_parts(text_bytes, shuffles):
     bucket_bytes = 4 * 2**20
     buckets = text_bytes // bucket_bytes + 1
-    levels = dealing_levels(buckets, bucket_bytes, 8192)
+    levels = dealing_levels(buckets, bucket_bytes, 2**14)
     assert len(levels) == shuffles
     assert levels[0].fan_out * levels[0].span >= buckets and levels[-1].span == levels[-1].parts == 1
-    assert all(level.fan_out <= 8192 and level.span <= 8 * level.parts for level in levels)
+    assert all(level.fan_out <= 2**14 and level.span <= 4 * level.parts for level in levels)
 
 
 def test_the_text_that_is_left_has_no_broken_character(spark):
