@@ -61,6 +61,17 @@ def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Batches:
         yield pa.concat_batches(waiting)
 
 
+def whole_groups(batches: Batches, key: str, *others: str) -> Iterator[np.ndarray]:
+    """Long columns that are sorted by ``key``, as the rows of unsigned arrays, regrouped so that no key is cut."""
+    waiting = np.empty((1 + len(others), 0), np.uint64)
+    for batch in filter(len, batches):
+        rows = np.hstack([waiting, [batch[name].to_numpy().view(np.uint64) for name in (key, *others)]])
+        last_group = np.argmax(rows[0] == rows[0, -1])
+        yield rows[:, :last_group]
+        waiting = rows[:, last_group:]
+    yield waiting
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of several stretches begins when they are laid end to end, and where the last one ends."""
     offsets = np.zeros(len(sizes) + 1, np.int64)

@@ -22,9 +22,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from foreshock.llm.batches import Batches, Ragged, find_words, is_blank, map_batches, map_chunks, offsets_of, ranges
+from foreshock.llm.batches import (
+    Batches,
+    Ragged,
+    find_words,
+    is_blank,
+    map_batches,
+    map_chunks,
+    offsets_of,
+    ranges,
+    whole_groups,
+)
 from foreshock.llm.corpus import id_and_text, stored
-from foreshock.operators.components import connected_components
+from foreshock.llm.union_find import Forest, component_roots
 from foreshock.operators.joins import Lookup
 
 SEED = 42
@@ -50,24 +60,20 @@ def near_duplicate_groups(
     Null and blank texts have fingerprint 0 and link like any other. Rows link by their texts alone, so repeated rows
     get equal results and a null id gets its group's smallest other id, if any. Other columns are ignored.
     """
-    groups = group_rows(id_and_text(documents), shingle_words, max_distance, tile_points)
-    return groups.select("doc_id", "fingerprint", "component_id")
+    rows = stored(group_rows(id_and_text(documents), shingle_words, max_distance, tile_points), "groups")
+    groups = rows.groupBy("group").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("members"))
+    names = Lookup(stored(groups.where("members > 1").drop("members"), "group-names"), ["group"])
+    component_id = F.coalesce("least_id", "doc_id").alias("component_id")
+    return names.join(rows, "left").select("doc_id", "fingerprint", component_id)
 
 
 def group_rows(rows: DataFrame, shingle_words: int, max_distance: int, tile_points: int = TILE_POINTS) -> DataFrame:
-    """``rows`` with ``fingerprint``, ``component_id`` and ``group`` (its smallest fingerprint) in place of ``text``."""
+    """``rows`` with ``fingerprint`` and ``group``, the smallest fingerprint linked to it, in place of ``text``."""
     prints = stored(fingerprints(rows, shingle_words), "fingerprints")
-    points = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("own_id")), "points")
-    links = spanning_links(points.select("fingerprint"), max_distance, tile_points)
-    roots = connected_components(links, [], "one", "other").withColumnRenamed("node", "fingerprint")
-    grouped = points.join(roots, "fingerprint", "left").withColumn("group", F.coalesce("root", "fingerprint"))
-    followers = grouped.where(F.col("root").isNotNull()).groupBy("group").agg(F.min("own_id").alias("follower_id"))
-    leaders = points.select(F.col("fingerprint").alias("group"), F.col("own_id").alias("leader_id"))
-    least = followers.join(leaders, "group").select("group", F.least("follower_id", "leader_id").alias("least_id"))
-    named = Lookup(stored(least, "linked-groups"), ["group"]).join(grouped, "left")
-    names = named.select("fingerprint", "group", F.coalesce("least_id", "own_id").alias("component_id"))
-    # Stored, so that adaptive execution may split the rows of a fingerprint with very many copies in the join.
-    return prints.join(stored(names, "groups"), "fingerprint")
+    points = stored(prints.select("fingerprint").distinct(), "points")
+    roots = component_roots(spanning_links(points, max_distance, tile_points))
+    linked = Lookup(roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"]).join(prints, "left")
+    return linked.select(*prints.columns, F.coalesce("root", "fingerprint").alias("group"))
 
 
 def fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:
@@ -81,7 +87,7 @@ def fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def spanning_links(points: DataFrame, max_distance: int, tile_points: int) -> DataFrame:
-    """Pairs ``one``, ``other`` that connect distinct ``fingerprint`` values just as all pairs within reach would."""
+    """Pairs ``node``, ``root`` that connect distinct ``fingerprint`` values just as all pairs within reach would."""
     if not 0 <= max_distance < SEGMENTS:
         raise ValueError(f"max_distance must be from 0 to {SEGMENTS - 1}.")
     masks = F.array(*[F.lit(mask).cast("long") for mask in grid_masks(points.count(), max_distance)])
@@ -92,7 +98,7 @@ def spanning_links(points: DataFrame, max_distance: int, tile_points: int) -> Da
     # The order leaves no ties, so a retried task finds the same forest as the lost one.
     ordered = tiled.repartition("cell").sortWithinPartitions("cell", F.bit_count("fingerprint"), "fingerprint")
     swept = ordered.select("*", point)
-    return map_batches(swept, partial(_link_cells, max_distance), "one long, other long").distinct()
+    return map_batches(swept, partial(_link_cells, max_distance), "node long, root long")
 
 
 def embedding(fingerprint: Column) -> Column:
@@ -154,28 +160,13 @@ def _fingerprint(shingle_words: int, chunk: pa.RecordBatch) -> dict:
 
 
 def _link_cells(max_distance: int, batches: Batches) -> Batches:
-    for cells, prints, points in _whole_cells(batches):
-        distinct, nodes = np.unique(prints, return_inverse=True)
-        roots = np.arange(len(distinct))
+    for cells, prints, points in whole_groups(batches, "cell", "fingerprint", "point"):
+        forest = Forest(prints)
         for one, other in _within_reach(cells, points, max_distance):
-            apart = np.flatnonzero(roots[nodes[one]] != roots[nodes[other]])
+            apart = np.flatnonzero(forest.may_be_apart(forest.nodes[one], forest.nodes[other]))
             linked = apart[np.bitwise_count(prints[one[apart]] ^ prints[other[apart]]) <= max_distance]
-            _unite(roots, nodes[one[linked]], nodes[other[linked]])
-        followers = np.flatnonzero(roots != np.arange(len(roots)))
-        ends = {"one": distinct[followers], "other": distinct[_find(roots, followers)]}
-        yield pa.record_batch({name: values.view(np.int64) for name, values in ends.items()})
-
-
-def _whole_cells(batches: Batches) -> Iterator[np.ndarray]:
-    """Rows of cell, fingerprint and point, regrouped so that no cell is cut."""
-    waiting = np.empty((3, 0), np.uint64)
-    for batch in filter(len, batches):
-        columns = [batch[name].to_numpy().view(np.uint64) for name in ("cell", "fingerprint", "point")]
-        rows = np.hstack([waiting, columns])
-        last_cell = np.argmax(rows[0] == rows[0, -1])
-        yield rows[:, :last_cell]
-        waiting = rows[:, last_cell:]
-    yield waiting
+            forest.unite(forest.nodes[one[linked]], forest.nodes[other[linked]])
+        yield pa.record_batch(forest.edges())
 
 
 def _within_reach(cells: np.ndarray, points: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -189,17 +180,3 @@ def _within_reach(cells: np.ndarray, points: np.ndarray, reach: int) -> Iterator
         one = one[np.bitwise_count(points[one] ^ points[one + gap]) <= reach]
         if len(one):
             yield one, one + gap
-
-
-def _find(roots: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    found = roots[nodes]
-    while ((above := roots[found]) != found).any():
-        roots[nodes] = found = above
-    return found
-
-
-def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
-    while len(one):
-        one, other = _find(roots, one), _find(roots, other)
-        one, other = np.maximum(one, other)[one != other], np.minimum(one, other)[one != other]
-        np.minimum.at(roots, one, other)
