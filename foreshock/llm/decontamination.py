@@ -66,9 +66,10 @@ def find_matches(
     stands within ``slack`` places of where the window puts it, and an exact one if every word stands just there.
     """
     windows = stored(_windows(benchmark, window), "windows")
-    probes = stored(_rarest_pairs(windows.select("phrase").distinct(), index), "probes")
+    probes = stored(_rarest_pairs(windows.select("phrase"), index), "probes")
     pair = ["rarest", "second", "gap"]
-    places = stored(_intersect(index, probes.select(*pair).distinct(), slack), "pair-places")
+    pairs = stored(probes.select(*pair).distinct(), "pairs")
+    places = stored(_intersect(index, pairs, slack), "pair-places")
     by_pair = Lookup(probes.select(F.xxhash64(*pair).alias("pair"), "phrase", "offset"), ["pair"])
     candidate = F.struct((F.col("place") - F.col("offset")).alias("start"), "phrase")
     candidates = stored(by_pair.join(places).groupBy(*KEY).agg(F.collect_set(candidate).alias("found")), "candidates")
@@ -91,7 +92,7 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _rarest_pairs(phrases: DataFrame, index: DataFrame) -> DataFrame:
-    """Per ``phrase``: its ``rarest`` term and that one's ``offset``, the ``second`` rarest, and their ``gap``.
+    """Per distinct ``phrase``: its ``rarest`` term with its ``offset``, the ``second`` rarest, and their ``gap``.
 
     Ties go to the earlier word, and a single word is its own second.
     """
@@ -99,7 +100,7 @@ def _rarest_pairs(phrases: DataFrame, index: DataFrame) -> DataFrame:
     words = words.select("phrase", "offset", F.xxhash64("word").alias("term"))
     lengths = Lookup(words.select("term").distinct(), ["term"]).join(index, "left_semi").groupBy("term").count()
     weighed = Lookup(stored(lengths, "list-lengths"), ["term"]).join(words, "left").fillna({"count": 0})
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
+    by_rarity = F.sort_array(F.collect_set(F.struct("count", "offset", "term")))
     ranked = weighed.groupBy("phrase").agg(by_rarity.alias("by"))
     rarest, second = F.col("by")[0], F.coalesce(F.get("by", 1), F.col("by")[0])
     return ranked.where(rarest["count"] > 0).select(
