@@ -95,12 +95,12 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(_TERM), 0)
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` as a table in the shared folder and read it back; the shuffles behind it are then released."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     with _releasing_shuffles(spark):
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -2,20 +2,25 @@
 
 The trees of pages from one host are aligned by simple tree matching (Yang, 1991) into one wrapper of *slots*. A text
 that most of the pages have in the same slot is template; slots whose text varies are content, unless they are mostly
-links. Spark deals the pages of each host into cohorts of bounded size, and every page takes part in the induction of
-its cohort's wrapper, so a host with a third of all pages is simply many tasks.
+links.
+
+Each page is parsed where it lies. The different trees of a host are aligned in cohorts, and the cohorts' wrappers with
+each other, until the host has one. Votes are summed over the whole host, and every page is judged by those totals.
 """
 
+import json
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import batched, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from xxhash import xxh3_64_intdigest
 
-from foreshock.llm.batches import Batches, chunks, map_batches
+from foreshock.llm.batches import Batches, chunks, map_batches, map_chunks
 from foreshock.llm.corpus import stored
 from foreshock.llm.page_tree import Block, Node, Page, parse_page
 from foreshock.operators.joins import Lookup
@@ -29,8 +34,18 @@ MAX_LINK_SHARE = 0.5
 
 _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
 _EDGE_CHARS = 24
+_PAGES_PER_TALLY = 256
 # Very long lists of children are matched stretch by stretch, which keeps the work linear.
 _CHILDREN_AT_ONCE = 64
+# ``text`` has a line per block; the lists have an entry per block, and ``edges`` two.
+_PARSED = pa.schema(
+    {"tree": pa.string(), "tree_id": pa.int64(), "text": pa.string(), "in_article": pa.bool_()}
+    | dict.fromkeys(["nodes", "chars", "link_chars", "digests", "edges"], pa.list_(pa.int64()))
+)
+_ALIGNED = pa.schema(
+    dict.fromkeys(["host", "tree", "slots"], pa.string()) | dict.fromkeys(["cohort", "tree_id", "pages"], pa.int64())
+)
+_TALLIES = pa.schema({"host": pa.string()} | dict.fromkeys(["slot", "digest", "count", "link_chars"], pa.int64()))
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 48) -> DataFrame:
@@ -38,24 +53,23 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 48) -> DataFrame:
 
     The text is the content blocks in page order, one per line. Null or empty html gives an empty text. A page whose
     url is null or names no host, or that is alone on its host, has no template and loses only what its own markup and
-    links give away. Repeated rows and null ids all get their row; other columns are ignored.
+    links give away. Repeated rows and null ids all get their row; other columns are ignored. Copies of a page count
+    once on their host. About ``cohort_pages`` different trees are aligned in one go.
     """
-    host = F.lower(F.coalesce(F.regexp_extract("url", _HOST, 1), F.lit("")))
-    rows = pages.select("page_id", "url", "html").withColumn("host", host)
-    large = rows.groupBy("host").count().where(F.col("count") > cohort_pages)
-    sizes = stored(large.select("host", F.ceil(F.col("count") / cohort_pages).alias("cohorts")), "large-hosts")
-    drawn = Lookup(sizes, ["host"]).join(rows, "left").withColumn("draw", F.xxhash64("page_id", "url", "html"))
-    cohorts = drawn.withColumn("cohort", F.pmod("draw", F.coalesce("cohorts", F.lit(1))))
-    ordered = cohorts.repartition("host", "cohort").sortWithinPartitions("host", "cohort", "draw")
-
-    def extract(batches: Batches) -> Batches:
-        for schema, members in _cohorts(batches, 2 * cohort_pages):
-            trees = [parse_page(member["html"]) for member in members]
-            sites = [trees] if members[0]["host"] else [[tree] for tree in trees]
-            texts = pa.array([text for site in sites for text in main_texts(site)], pa.string())
-            yield pa.RecordBatch.from_pylist(members, schema).append_column("text", texts)
-
-    extracted = map_batches(ordered, extract, f"{rows.select('page_id', 'url').schema.toDDL()}, text string")
+    host = F.lower(F.regexp_extract("url", _HOST, 1))
+    rows = pages.select("page_id", "url", "html", F.xxhash64("html").alias("page"))
+    # No host has a "#" in its name, so a page without one is a site of its own.
+    rows = rows.withColumn("host", F.when(host != "", host).otherwise(F.format_string("#%d", "page")))
+    schema = f"{rows.drop('html').schema.toDDL()}, {_ddl(_PARSED)}"
+    parsed = stored(map_chunks(rows, _parse, schema, by="html"), "parsed-pages", compression="zstd")
+
+    trees = parsed.groupBy("host", "tree_id", "tree").agg(F.count_distinct("page").alias("pages"))
+    slots = _host_slots(stored(trees, "page-trees"), max(cohort_pages, 2))
+    templates = _templates(_host_totals(parsed, slots), slots)
+
+    texts = parsed.select("page_id", "url", "host", "tree_id", "text", "in_article", "nodes")
+    judged = Lookup(templates, ["host", "tree_id"]).join(texts, "left")
+    extracted = map_chunks(judged, _without_template, f"{rows.select('page_id', 'url').schema.toDDL()}, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -145,15 +159,164 @@ def _align(slot: Slot, node: Node, known: dict) -> Iterator[tuple[int, Slot]]:
 
 def _is_novel(texts: list[str], seen: set[str]) -> bool:
     """Whether enough of a page is new. A block that was only edited still begins or ends as before."""
-    edges = [{text[:_EDGE_CHARS], text[-_EDGE_CHARS:]} for text in texts]
+    edges = [_edges(text) for text in texts]
     new = sum(len(text) for text, ends in zip(texts, edges, strict=True) if seen.isdisjoint(ends))
     seen.update(*edges)
     return new > MIN_NOVELTY * sum(map(len, texts))
 
 
-def _cohorts(batches: Batches, most: int) -> Iterator[tuple[pa.Schema, list[dict]]]:
-    """The rows of each cohort with the schema of what they pass on; repeats of one row can make it several."""
-    rows = ((chunk.schema, row) for chunk in chunks(batches, "html") for row in chunk.to_pylist())
-    for _, cohort in groupby(rows, lambda pair: (pair[1]["host"], pair[1]["cohort"])):
-        for lot in batched(cohort, most):
-            yield pa.schema([lot[0][0].field(name) for name in ("page_id", "url")]), [row for _, row in lot]
+def _edges(text: str) -> tuple[str, str]:
+    return text[:_EDGE_CHARS], text[-_EDGE_CHARS:]
+
+
+def _digest(text: str) -> int:
+    return xxh3_64_intdigest(text.encode()) - 2**63
+
+
+def _ddl(schema: pa.Schema) -> str:
+    return from_arrow_schema(schema).toDDL()
+
+
+def _walk(tree: Node | Slot) -> Iterator[Node | Slot]:
+    """Parents before their children. Nodes and slots are numbered in this order."""
+    yield tree
+    for child in tree.children:
+        yield from _walk(child)
+
+
+def _outline(tree: Node | Slot) -> list:
+    return [tree.label, *map(_outline, tree.children)]
+
+
+def _from_outline(outline: list) -> Node:
+    return Node(outline[0], [_from_outline(child) for child in outline[1:]])
+
+
+def _parse(chunk: pa.RecordBatch) -> dict:
+    def describe(html: str | None) -> dict:
+        root, blocks = parse_page(html)
+        tree, has_article = json.dumps(_outline(root)), any(block.in_article for block in blocks)
+        homes = {number: (place, node.label) for place, node in enumerate(_walk(root)) for number in node.blocks}
+        placed = [(*homes[number], block) for number, block in enumerate(blocks) if block.in_article == has_article]
+        texts = [block.text for *_, block in placed]
+        return {
+            "tree": tree,
+            "tree_id": _digest(tree),
+            "text": "\n".join(texts),
+            "in_article": has_article,
+            "nodes": [place for place, *_ in placed],
+            "chars": [len(text) for text in texts],
+            # A linked heading is no menu.
+            "link_chars": [0 if label.startswith("h1.") else block.link_chars for _, label, block in placed],
+            "digests": [_digest(text) for text in texts],
+            "edges": [_digest(edge) for text in texts for edge in _edges(text)],
+        }
+
+    parsed = pa.RecordBatch.from_pylist([describe(html) for html in chunk["html"].to_pylist()], _PARSED)
+    return {name: part[name] for part in (chunk.drop_columns("html"), parsed) for name in part.schema.names}
+
+
+def _host_slots(trees: DataFrame, cohort_trees: int) -> DataFrame:
+    """For each ``host`` and ``tree_id``, the ``slots`` of its nodes in the one wrapper of the host, as a JSON list."""
+    large = trees.groupBy("host").count().where(F.col("count") > cohort_trees)
+    sizes = stored(large.select("host", F.ceil(F.col("count") / cohort_trees).alias("cohorts")), "large-hosts")
+    cohort = F.pmod(F.xxhash64("tree_id"), F.coalesce("cohorts", F.lit(1)))
+    dealt = Lookup(sizes, ["host"]).join(trees, "left").withColumn("cohort", cohort).repartition("host", "cohort")
+    # Common trees come first, so that they meet each other before an odd one adds slots that could part them.
+    ordered = dealt.sortWithinPartitions("host", "cohort", F.desc("pages"), F.length("tree"), "tree_id")
+    aligned = stored(map_batches(ordered, _induce, _ddl(_ALIGNED)), "aligned-trees")
+    members = aligned.where(F.col("tree").isNull())
+    if sizes.isEmpty():
+        return members.select("host", "tree_id", "slots")
+    wrappers = aligned.where(F.col("tree").isNotNull()).selectExpr("host", "cohort AS tree_id", "tree", "pages")
+    slots = F.from_json("slots", "array<long>")
+    above = _host_slots(wrappers, cohort_trees).select("host", F.col("tree_id").alias("cohort"), slots.alias("above"))
+    moved = F.to_json(F.transform(slots, lambda slot: F.col("above")[slot]))
+    merged = F.when(F.col("above").isNull(), F.col("slots")).otherwise(moved).alias("slots")
+    return stored(members.join(above, ["host", "cohort"], "left").select("host", "tree_id", merged), "host-slots")
+
+
+def _induce(batches: Batches) -> Batches:
+    """The ``slots`` of each tree in its cohort's wrapper and, if the host has more cohorts, the wrapper's ``tree``."""
+    rows = (row for chunk in chunks(batches, "tree") for row in chunk.to_pylist())
+    for (host, cohort, cohorts), members in groupby(rows, lambda row: (row["host"], row["cohort"], row["cohorts"])):
+        wrapper, pages, placed = Slot(""), 0, {}
+        for member in members:
+            root = _from_outline(json.loads(member["tree"]))
+            for place, node in enumerate(_walk(root)):
+                node.blocks.append(place)
+            placed[member["tree_id"]] = [slot for _, slot in _align(wrapper, root, {})]
+            pages += member["pages"]
+        numbers = {slot: number for number, slot in enumerate(_walk(wrapper))}
+        found = [{"tree_id": tree, "slots": json.dumps([numbers[slot] for slot in placed[tree]])} for tree in placed]
+        if cohorts:
+            found.append({"tree": json.dumps(_outline(wrapper)), "pages": pages})
+        yield pa.RecordBatch.from_pylist([row | {"host": host, "cohort": cohort} for row in found], _ALIGNED)
+
+
+def _host_totals(parsed: DataFrame, slots: DataFrame) -> DataFrame:
+    """Sums over all the different pages of each ``host``.
+
+    ``count`` is the votes for the text ``digest`` in ``slot``; without a digest, the characters in the slot; and
+    without a slot, the voters. Novelty is judged over the whole host, with its pages in the order of their hashes, or
+    else the revisions of one article would vote it into the template.
+    """
+    edges = parsed.select("host", "page", F.explode("edges").alias("edge"))
+    firsts = edges.groupBy("host", "edge").agg(F.min("page").alias("page"))
+    new_edges = firsts.groupBy("host", "page").agg(F.collect_list("edge").alias("new_edges"))
+    blocks = parsed.select("host", "page", "tree_id", "nodes", "chars", "link_chars", "digests", "edges")
+    different = Lookup(slots, ["host", "tree_id"]).join(blocks).dropDuplicates(["host", "page"])
+    tallies = map_batches(different.join(new_edges, ["host", "page"], "left"), _tally, _ddl(_TALLIES))
+    sums = tallies.groupBy("host", "slot", "digest").agg(*[F.sum(name).alias(name) for name in ("count", "link_chars")])
+    return stored(sums.where(F.col("digest").isNull() | (F.col("count") >= CONSTANT_ANYWHERE[0])), "host-totals")
+
+
+def _tally(batches: Batches) -> Batches:
+    pages = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+    for lot in batched(pages, _PAGES_PER_TALLY):
+        counts, link_chars = Counter(), Counter()
+        for page in lot:
+            host, by_node, new_edges = page["host"], json.loads(page["slots"]), set(page["new_edges"] or ())
+            slots, new = [by_node[node] for node in page["nodes"]], 0
+            blocks = zip(slots, page["chars"], page["link_chars"], batched(page["edges"], 2), strict=True)
+            for slot, chars, linked, ends in blocks:
+                counts[host, slot, None] += chars
+                link_chars[host, slot, None] += linked
+                new += chars * new_edges.issuperset(ends)
+            if new > MIN_NOVELTY * sum(page["chars"]):
+                counts[host, None, None] += 1
+                counts.update({(host, *vote) for vote in zip(slots, page["digests"], strict=True)})
+        if rows := [(*key, count, link_chars[key]) for key, count in counts.items()]:
+            yield pa.record_batch([list(column) for column in zip(*rows, strict=True)], schema=_TALLIES)
+
+
+def _templates(totals: DataFrame, slots: DataFrame) -> DataFrame:
+    """For each ``host`` and ``tree_id``, what its pages lose, as the JSON list ``template``.
+
+    An entry has a ``node``, the ``digest`` of a text unless the node is a menu, and whether it holds ``in_article``.
+    """
+
+    def is_constant(pages: int, share: float) -> Column:
+        return F.col("count") >= F.greatest(F.lit(pages), share * F.col("voters"))
+
+    voters = totals.where(F.col("slot").isNull()).select("host", F.col("count").alias("voters"))
+    texts = Lookup(voters, ["host"]).join(totals.where(F.col("digest").isNotNull()))
+    constants = texts.where(is_constant(*CONSTANT_ANYWHERE)).withColumn("in_article", is_constant(*CONSTANT_IN_ARTICLE))
+    menus = totals.where(F.col("link_chars") > MAX_LINK_SHARE * F.col("count")).withColumn("in_article", F.lit(True))
+    rules = stored(constants.drop("voters").unionByName(menus).drop("count", "link_chars"), "host-templates")
+    nodes = slots.select("host", "tree_id", F.posexplode(F.from_json("slots", "array<long>")).alias("node", "slot"))
+    template = F.to_json(F.collect_list(F.struct("node", "digest", "in_article"))).alias("template")
+    return stored(Lookup(rules, ["host", "slot"]).join(nodes).groupBy("host", "tree_id").agg(template), "templates")
+
+
+def _without_template(chunk: pa.RecordBatch) -> dict:
+    def content(text: str, in_article: bool, nodes: list[int], template: str | None) -> str:
+        if not template or not text:
+            return text
+        rules = [rule for rule in json.loads(template) if rule["in_article"] or not in_article]
+        lost = {(rule["node"], rule.get("digest")) for rule in rules}
+        blocks = zip(nodes, text.split("\n"), strict=True)
+        return "\n".join(line for node, line in blocks if lost.isdisjoint([(node, None), (node, _digest(line))]))
+
+    texts = [content(**page) for page in chunk.select(["text", "in_article", "nodes", "template"]).to_pylist()]
+    return {"page_id": chunk["page_id"], "url": chunk["url"], "text": pa.array(texts, pa.string())}

@@ -85,6 +85,29 @@ def test_a_large_host_is_split_into_cohorts_and_awkward_rows_survive(spark, as_i
     assert extract_main_text(pages(spark, [])).isEmpty()
 
 
+def site_texts(spark, markups: list[str], **options) -> list[str]:
+    rows = [(number, f"https://one.example/{number}", markup) for number, markup in enumerate(markups)]
+    return [text for _, text in rows_of(extract_main_text(pages(spark, rows), **options), "page_id", "text")]
+
+
+def test_a_host_of_mostly_copies_and_revisions_loses_its_template_and_keeps_its_articles(spark):
+    *opening, last = story(7)
+    revisions = [[*opening, f"{last} Update {number}."] for number in range(2000)]
+    stories = [*map(story, range(20)), *[story(7)] * 2000, *revisions]
+    assert site_texts(spark, [plain_page(1, text) for text in stories]) == ["\n".join(text) for text in stories]
+
+
+def test_votes_are_summed_over_all_cohorts_of_a_host(spark):
+    # Every page has a tree of its own, and a third of them share a line, which is most of some cohorts.
+    stories = [story(number) + ["From our wire service."] * (number % 3 == 0) for number in range(24)]
+    markups = [
+        plain_page(number, text).replace("<div id=x>", f"<h2 class={'a' * number}>Topic {number}</h2><div id=x>")
+        for number, text in enumerate(stories)
+    ]
+    expected = ["\n".join([f"Topic {number}", *text]) for number, text in enumerate(stories)]
+    assert site_texts(spark, markups, cohort_pages=3) == expected
+
+
 def test_the_pages_table_gives_its_articles(spark, tables):
     def article(markup: str) -> str:
         blocks = re.split(r"</?(?:h1|p|br)>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
