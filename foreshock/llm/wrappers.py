@@ -12,8 +12,10 @@ import json
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import batched, groupby
+from itertools import accumulate, batched, groupby, islice, takewhile
+from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +37,6 @@ MAX_LINK_SHARE = 0.5
 _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
 _EDGE_CHARS = 24
 _PAGES_PER_TALLY = 256
-# Very long lists of children are matched stretch by stretch, which keeps the work linear.
-_CHILDREN_AT_ONCE = 64
 # ``text`` has a line per block; the lists have an entry per block, and ``edges`` two.
 _PARSED = pa.schema(
     {"tree": pa.string(), "tree_id": pa.int64(), "text": pa.string(), "in_article": pa.bool_()}
@@ -114,32 +114,64 @@ def match_trees(slot: Slot, node: Node, known: dict) -> tuple[int, dict[int, int
     """
     if slot.label != node.label:
         return 0, {}
-    if (slot, node) not in known:
-        size, pairs = 1, {}
-        for first in range(0, min(len(slot.children), len(node.children)), _CHILDREN_AT_ONCE):
-            slots, nodes = (parent.children[first : first + _CHILDREN_AT_ONCE] for parent in (slot, node))
-            best = [[0] * (len(nodes) + 1)]
-            for mine in slots:
-                above, row = best[-1], [0]
-                for place, theirs in enumerate(nodes):
-                    row.append(max(row[-1], above[place + 1], above[place] + match_trees(mine, theirs, known)[0]))
-                best.append(row)
-            size += best[-1][-1]
-            pairs |= {first + theirs: first + mine for mine, theirs in _trace_back(best)}
-        known[slot, node] = size, pairs
-    return known[slot, node]
-
-
-def _trace_back(best: list[list[int]]) -> Iterator[tuple[int, int]]:
-    row, column = len(best) - 1, len(best[0]) - 1
-    while row and column:
-        if best[row][column] == best[row - 1][column]:
-            row -= 1
-        elif best[row][column] == best[row][column - 1]:
-            column -= 1
-        else:
-            row, column = row - 1, column - 1
-            yield row, column
+    key = _form(slot, known), _form(node, known)
+    if key not in known:
+        mine, theirs = ([_form(child, known) for child in parent.children] for parent in (slot, node))
+        # Equal subtrees at either end cannot do better than with each other.
+        head = _common_start(mine, theirs)
+        tail = _common_start(mine[head:][::-1], theirs[head:][::-1])
+        pairs = {place: place for place in range(head)}
+        pairs |= {len(theirs) - back: len(mine) - back for back in range(1, tail + 1)}
+        slots, nodes = (parent.children[head : len(parent.children) - tail] for parent in (slot, node))
+        if slots and nodes:
+            pairs |= {head + column: head + row for row, column in _best_pairs(slots, nodes, known)}
+        sizes = (match_trees(slot.children[row], node.children[column], known)[0] for column, row in pairs.items())
+        known[key] = 1 + sum(sizes), pairs
+    return known[key]
+
+
+def _form(tree: Node | Slot, known: dict) -> int:
+    """A number that two trees share if they have the same labels in the same places."""
+    if tree not in known:
+        outline = (tree.label, *(_form(child, known) for child in tree.children))
+        known[tree] = known.setdefault(outline, len(known))
+    return known[tree]
+
+
+def _common_start(one: list[int], other: list[int]) -> int:
+    return sum(takewhile(bool, (mine == theirs for mine, theirs in zip(one, other))))
+
+
+def _best_pairs(slots: list[Slot], nodes: list[Node], known: dict) -> Iterator[tuple[int, int]]:
+    """The places of the slots and nodes in the heaviest matching that keeps their order, from the last to the first.
+
+    Of the table, only the first row of each band is kept. The way back fills the bands again, one at a time.
+    """
+    _, firsts, kinds = np.unique([_form(node, known) for node in nodes], return_index=True, return_inverse=True)
+    by_label = {}
+    for kind, first in enumerate(firsts):
+        by_label.setdefault(nodes[first].label, []).append((kind, nodes[first]))
+
+    def next_row(above: np.ndarray, slot: Slot) -> np.ndarray:
+        sizes, row = np.zeros(len(firsts), np.int32), above.copy()
+        for kind, node in by_label.get(slot.label, ()):
+            sizes[kind] = match_trees(slot, node, known)[0]
+        np.maximum(above[1:], above[:-1] + sizes[kinds], out=row[1:])
+        return np.maximum.accumulate(row)
+
+    band, column = isqrt(len(slots)), len(nodes)
+    rows = accumulate(slots, next_row, initial=np.zeros(len(nodes) + 1, np.int32))
+    for first, top in reversed(list(islice(enumerate(rows), 0, len(slots), band))):
+        best = list(accumulate(slots[first : first + band], next_row, initial=top))
+        row = len(best) - 1
+        while row and column:
+            if best[row][column] == best[row - 1][column]:
+                row -= 1
+            elif best[row][column] == best[row][column - 1]:
+                column -= 1
+            else:
+                row, column = row - 1, column - 1
+                yield first + row, column
 
 
 def _align(slot: Slot, node: Node, known: dict) -> Iterator[tuple[int, Slot]]:

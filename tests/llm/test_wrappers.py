@@ -1,4 +1,5 @@
 import html
+import random
 import re
 
 import pytest
@@ -41,6 +42,30 @@ def test_simple_tree_matching_keeps_order_and_ancestry():
     assert match_trees(one, other, {}) == (4, {0: 2})
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_long_lists_of_children_match_as_by_brute_force(seed):
+    rng = random.Random(seed)
+
+    def grow(kind, label, width, depth):
+        return kind(label, [grow(kind, rng.choice("abc"), rng.randint(0, 2 * depth), depth - 1) for _ in range(width)])
+
+    def largest(slot, node):
+        if slot.label != node.label:
+            return 0
+        row = [0] * (len(node.children) + 1)
+        for mine in slot.children:
+            above, row = row, [0]
+            for place, theirs in enumerate(node.children):
+                row.append(max(row[-1], above[place + 1], above[place] + largest(mine, theirs)))
+        return 1 + row[-1]
+
+    one, other = (grow(kind, "r", rng.randint(70, 150), 2) for kind in (Slot, Node))
+    size, pairs = match_trees(one, other, {})
+    assert size == largest(one, other)
+    assert size == 1 + sum(largest(one.children[mine], other.children[theirs]) for theirs, mine in pairs.items())
+    assert [pairs[place] for place in sorted(pairs)] == sorted(set(pairs.values()))
+
+
 def test_constant_nodes_become_template_and_varying_slots_content():
     stories = [story(number) for number in range(10)]
     trees = [parse_page(plain_page(number, paragraphs)) for number, paragraphs in enumerate(stories)]
@@ -108,6 +133,18 @@ def test_votes_are_summed_over_all_cohorts_of_a_host(spark):
     assert site_texts(spark, markups, cohort_pages=3) == expected
 
 
+def test_a_footer_is_template_however_many_siblings_precede_it(spark):
+    articles = [
+        [(f"Part {number}.{part}", " ".join(prose((number, part), 12).split())) for part in range(sections)]
+        for number, sections in enumerate([5, 5, 5, 40, 5, 5, 5, 5, 1500])
+    ]
+    bodies = ["".join(f"<h2>{heading}</h2><p>{text}</p>" for heading, text in article) for article in articles]
+    markups = [f"<body><div>The Daily Example</div>{body}<div class=imprint>Imprint</div>" for body in bodies]
+    expected = ["\n".join(line for section in article for line in section) for article in articles]
+    assert main_texts([parse_page(markup) for markup in markups]) == expected
+    assert site_texts(spark, markups) == expected
+
+
 def test_the_pages_table_gives_its_articles(spark, tables):
     def article(markup: str) -> str:
         blocks = re.split(r"</?(?:h1|p|br)>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
