@@ -1,6 +1,7 @@
 """The Adam optimiser (Kingma and Ba, 2015) for the small models of this package."""
 
 from collections.abc import Sequence
+from copy import copy
 
 import numpy as np
 
@@ -23,3 +24,14 @@ class Adam:
             mean += (1 - _MOMENTUM) * (gradient - mean)
             square += (1 - _SMOOTHING) * (gradient * gradient - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)
+
+    def descend_rows(self, rows: Sequence[np.ndarray], gradients: Sequence[np.ndarray], rate: float) -> None:
+        """A step for the distinct ``rows`` of each parameter that ``gradients`` are for. The other rows rest."""
+        part, state = copy(self), (self.parameters, self.means, self.squares)
+        taken = [[values.take(at, axis=0) for values, at in zip(group, rows, strict=True)] for group in state]
+        part.parameters, part.means, part.squares = taken
+        part.descend(gradients, rate)
+        self.steps = part.steps
+        for group, moved in zip(state, taken, strict=True):
+            for values, at, new in zip(group, rows, moved, strict=True):
+                values[at] = new

@@ -1,14 +1,16 @@
 """Scoring texts by their probability under a log-bilinear model that is trained on the corpus itself.
 
-The model predicts *symbols*. Each of the most frequent tokens is a symbol, and every other token belongs to one of 64
-classes by its spelling. A token's probability is that of its symbol, times its share of the symbol's smoothed count,
-in which each class keeps half a count for unseen tokens. So the distribution is normalised over a vocabulary of any
-size, which stays a distributed table.
+The model predicts *symbols*. Every token that is seen often enough is a symbol with features of its own, however many
+there are: the most frequent are predicted directly, the others by class and then within it. The rare tail falls into 64
+symbols by its spelling. A token's probability is that of its symbol, times its share of the symbol's smoothed count,
+in which each spelling class keeps half a count for unseen tokens. So the distribution is normalised over a vocabulary
+of any size, whose tail stays a distributed table.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreshock.llm.batches import Batches, Ragged, chunks, find_words, map_batches, map_chunks, number_words
+from foreshock.llm.batches import Batches, Ragged, chunks, find_words, map_batches, map_chunks, number_words, offsets_of
 from foreshock.llm.corpus import KEY, id_and_text, keyed, stored
 from foreshock.llm.log_bilinear import LogBilinear
 from foreshock.operators.dedup import repeat_rows
@@ -29,6 +31,7 @@ SHIPPED_TOKENS, SHIPPED_TOKEN_BYTES = 2**18, 32
 # No word is blank, so a space can stand for the end of a text.
 _END = b" "
 _TALLIES_TO_MERGE = 2**20
+_WEIGHTS_PER_BLOCK = 2**14
 _ENCODED = (
     "_id long, _variant long, doc_id long, trains boolean, symbols binary, n_known long, log_counts double, "
     "token binary, places long"
@@ -37,7 +40,10 @@ _ENCODED = (
 
 @dataclass(frozen=True)
 class ModelShape:
-    """``shortlist`` tokens are symbols of their own, and ``order`` symbols of history predict the next."""
+    """``order`` symbols of history predict the next.
+
+    The ``shortlist`` most frequent tokens are symbols of their own, and so is each that is seen ``min_count`` times.
+    """
 
     shortlist: int = 192
     order: int = 3
@@ -45,17 +51,31 @@ class ModelShape:
     rounds: int = 1
     shard_tokens: int = 2_000_000
     seed: int = 42
+    min_count: int = 100
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``counts`` has every ``token`` and its ``count``; ``masses`` has the smoothed count of each symbol."""
+    """``counts`` has every ``token`` and its ``count``; ``frequent`` has some of them, with their ``symbol``.
+
+    ``masses`` are the smoothed counts of the whole spelling classes and of the shortlist. The other tokens with a
+    symbol have their spelling class in ``stems`` and their smoothed count in ``word_masses``, class by class.
+    """
 
     counts: DataFrame
     frequent: pa.Table
     masses: np.ndarray
     tokens: int
     distinct: int
+    stems: np.ndarray
+    class_sizes: np.ndarray
+    word_masses: np.ndarray
+
+    @property
+    def symbol_masses(self) -> np.ndarray:
+        rest = self.masses - np.bincount(self.stems, self.word_masses, len(self.masses))
+        classes = Ragged(self.stems, offsets_of(self.class_sizes)).sums(self.word_masses)
+        return np.concatenate([rest, classes, self.word_masses])
 
 
 def score_texts(documents: DataFrame, trains: Column, shape: ModelShape = ModelShape()) -> DataFrame:
@@ -69,14 +89,15 @@ def score_texts(documents: DataFrame, trains: Column, shape: ModelShape = ModelS
     id is like any other, and other columns are ignored. With nothing to learn from, every token is unseen.
     """
     trains = F.coalesce(trains, F.lit(False))
-    vocabulary = count_tokens(id_and_text(documents).where(trains), shape.shortlist)
-    encode = partial(_encode, vocabulary.frequent, len(vocabulary.masses) - CLASSES)
+    vocabulary = count_tokens(id_and_text(documents).where(trains), shape.shortlist, shape.min_count)
+    encode = partial(_encode, vocabulary.frequent)
     encoded = stored(map_batches(keyed(documents).withColumn("trains", trains), encode, _ENCODED), "symbols")
     texts = encoded.where(F.col("token").isNull()).drop("token", "places")
     model = train(texts.where("trains").select(*KEY, "symbols"), vocabulary, shape)
 
     schema = "_id long, _variant long, doc_id long, trains boolean, n_tokens long, n_known long, log_counts double, "
-    scored = map_chunks(texts, partial(_score, model, vocabulary.masses), schema + "log_rest double", by="symbols")
+    score = partial(_score, model, vocabulary.symbol_masses)
+    scored = map_chunks(texts, score, schema + "log_rest double", by="symbols")
     rare = encoded.select(*KEY, "token", "places").join(vocabulary.counts, "token")
     gain = F.col("places") * F.log10((F.col("count") + SMOOTHING) / SMOOTHING)
     corrections = rare.select(*KEY, F.col("places").alias("n_known"), gain.alias("log_counts"))
@@ -100,39 +121,49 @@ def score_texts(documents: DataFrame, trains: Column, shape: ModelShape = ModelS
     )
 
 
-def count_tokens(texts: DataFrame, shortlist: int) -> Vocabulary:
+def count_tokens(texts: DataFrame, shortlist: int, min_count: int) -> Vocabulary:
     """Exact counts of all tokens. Each task adds up its own first, so a frequent word is no hot key."""
     tallies = map_batches(texts.select("text"), _tally, "token binary, count long, class int")
     counts = stored(tallies.groupBy("token", "class").agg(F.sum("count").alias("count")), "token-counts")
     short = counts.where(F.octet_length("token") <= SHIPPED_TOKEN_BYTES)
-    frequent = _most_frequent(short, SHIPPED_TOKENS).combine_chunks()
-    own = frequent.slice(0, min(shortlist, 2**16 - CLASSES - 1))
+    shipped = _most_frequent(short, SHIPPED_TOKENS).filter(pc.field("count") < min_count)
+    common = counts.where(F.col("count") >= min_count).toArrow()
+    frequent = pa.concat_tables([common, shipped]).sort_by([("count", "descending"), ("token", "ascending")])
+    own = frequent.slice(0, shortlist)
     own_masses = own["count"].to_numpy() + SMOOTHING
     masses = SMOOTHING - np.bincount(own["class"].to_numpy(), own_masses, CLASSES)
     by_class = counts.groupBy("class").agg(F.sum("count"), F.count("*")).collect()
     for number, tokens, distinct in by_class:
         masses[number] += tokens + SMOOTHING * distinct
     tokens, distinct = (sum(row[column] for row in by_class) for column in (1, 2))
-    return Vocabulary(counts.drop("class"), frequent.drop("class"), np.append(masses, own_masses), tokens, distinct)
+
+    symbols = frequent["class"].to_numpy().astype(np.intp)
+    words = len(own) + np.argsort(symbols[len(own) : len(common)], kind="stable")
+    stems, word_masses = symbols[words], frequent["count"].to_numpy()[words] + SMOOTHING
+    class_sizes = _class_sizes(stems)
+    symbols[: len(own)] = CLASSES + np.arange(len(own))
+    symbols[words] = CLASSES + len(own) + len(class_sizes) + np.arange(len(words))
+    frequent = frequent.drop("class").append_column("symbol", pa.array(symbols, pa.int32())).combine_chunks()
+    masses = np.append(masses, own_masses)
+    return Vocabulary(counts.drop("class"), frequent, masses, tokens, distinct, stems, class_sizes, word_masses)
 
 
 def train(texts: DataFrame, vocabulary: Vocabulary, shape: ModelShape) -> LogBilinear:
     """Fit to all ``symbols``: in each round every shard trains its own copy, and Spark averages the copies.
 
-    Copies are only worth averaging if their features mean the same, so the first shard sets the direction alone.
+    Copies are only worth averaging if their features mean the same, so the first shard sets the direction alone,
+    on the shortlist and the spelling classes. The other words start from what their spelling class has learned.
     Shards are hashes of the key, which makes the model independent of how the input is partitioned.
     """
     rng = np.random.default_rng(shape.seed)
     model = LogBilinear.untrained(vocabulary.masses / vocabulary.masses.sum(), shape.order, shape.dimensions, rng)
     count = vocabulary.tokens // shape.shard_tokens + 1
     shards = texts.select(F.pmod(F.xxhash64(*KEY), F.lit(count)).alias("shard"), *KEY, "symbols")
-    for rows, rate in [(shards.where("shard = 0"), 0.03), *[(shards, 0.01)] * shape.rounds]:
-        trainer = _shard_trainer(model, rate, shape)
-        copies = rows.groupBy("shard").applyInArrow(trainer, "tokens long, parameters array<float>")
-        values = copies.select("tokens", F.posexplode("parameters"))
-        mean = F.sum(F.col("col").cast("double") * F.col("tokens")) / F.sum("tokens")
-        if means := sorted(values.groupBy("pos").agg(mean).collect()):
-            model = model.with_parameters(np.array([value for _, value in means]))
+    model = _train_round(model, shards.where("shard = 0"), 0.03, shape, _coarse_symbols(vocabulary))
+    shares = vocabulary.word_masses / vocabulary.masses[vocabulary.stems]
+    model = model.with_words(vocabulary.stems, vocabulary.class_sizes, shares)
+    for _ in range(shape.rounds):
+        model = _train_round(model, shards, 0.01, shape, np.arange(len(model.noise)))
     return model
 
 
@@ -145,6 +176,43 @@ def spelling_class(tokens: Ragged) -> np.ndarray:
     return start % 61 % (CLASSES // 4) * 4 + endings[tokens.values[lasts]]
 
 
+def _class_sizes(stems: np.ndarray) -> np.ndarray:
+    """Cut the words of each stem into classes of the root of their total number, which keeps both softmaxes small."""
+    most = isqrt(len(stems)) + 1
+    return np.array([min(most, left) for words in np.bincount(stems) for left in range(words, 0, -most)], np.intp)
+
+
+def _coarse_symbols(vocabulary: Vocabulary) -> np.ndarray:
+    """What each symbol is to a model that knows only the shortlist and the spelling classes."""
+    of_classes = vocabulary.stems[offsets_of(vocabulary.class_sizes)[:-1]]
+    return np.concatenate([np.arange(len(vocabulary.masses)), of_classes, vocabulary.stems])
+
+
+def _train_round(
+    model: LogBilinear, shards: DataFrame, rate: float, shape: ModelShape, read_as: np.ndarray
+) -> LogBilinear:
+    """Move each weight by its mean change in the copies that changed it. A symbol is read as ``read_as`` says."""
+    trainer = _shard_trainer(model, rate, shape, read_as.astype(np.uint32))
+    copies = shards.groupBy("shard").applyInArrow(trainer, "first long, tokens long, moved binary, changes binary")
+    means = copies.groupBy("first").applyInArrow(_mean_change, "first long, changes binary").toArrow()
+    weights = model.flattened()
+    for block in means.to_pylist():
+        part = weights[block["first"] : block["first"] + _WEIGHTS_PER_BLOCK]
+        part += np.frombuffer(block["changes"], "<f4", len(part))
+    return model.with_parameters(weights)
+
+
+def _mean_change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums, tokens = np.zeros((2, _WEIGHTS_PER_BLOCK))
+    for chunk in chunks(batches, "changes"):
+        for copy in chunk.to_pylist():
+            moved = np.flatnonzero(np.unpackbits(np.frombuffer(copy["moved"], np.uint8)))
+            sums[moved] += np.frombuffer(copy["changes"], "<f4").astype(float) * copy["tokens"]
+            tokens[moved] += copy["tokens"]
+    means = (sums / np.maximum(tokens, 1)).astype("<f4")
+    yield pa.record_batch({"first": [copy["first"]], "changes": [means.tobytes()]})
+
+
 def _most_frequent(counts: DataFrame, most: int) -> pa.Table:
     """The first ``most`` by count and token. A cut-off from the histogram of counts spares each task a long list."""
     histogram = np.array(sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)).reshape(-1, 2)
@@ -179,17 +247,17 @@ def _tally(batches: Batches) -> Batches:
         yield merged(tallies)
 
 
-def _encode(frequent: pa.Table, shortlist: int, batches: Batches) -> Batches:
+def _encode(frequent: pa.Table, batches: Batches) -> Batches:
     """A row per text with its symbols, which counts tokens outside ``frequent`` as unseen, and a row for each such."""
     counts = np.append(frequent["count"].to_numpy(), 0)
-    log_counts = np.log10(counts + SMOOTHING)
+    log_counts, by_rank = np.log10(counts + SMOOTHING), np.append(frequent["symbol"].to_numpy(), 0)
     for chunk in chunks(batches):
         tokens, distinct = _tokens(chunk)
         ranks = pc.index_in(distinct, frequent["token"]).fill_null(len(frequent)).to_numpy()
-        symbols = np.where(ranks < shortlist, CLASSES + ranks, spelling_class(Ragged.of_bytes(distinct)))
+        symbols = np.where(ranks < len(frequent), by_rank[ranks], spelling_class(Ragged.of_bytes(distinct)))
         is_rare = (ranks == len(frequent))[tokens.values]
         per_text = {name: chunk[name] for name in (*KEY, "doc_id", "trains")} | {
-            "symbols": Ragged(symbols.astype("<u2")[tokens.values], tokens.offsets).to_binary(),
+            "symbols": Ragged(symbols.astype("<u4")[tokens.values], tokens.offsets).to_binary(),
             "n_known": tokens.sizes - tokens.sums(is_rare),
             "log_counts": tokens.sums(log_counts[ranks][tokens.values]),
         }
@@ -199,22 +267,30 @@ def _encode(frequent: pa.Table, shortlist: int, batches: Batches) -> Batches:
         yield from pa.concat_tables([pa.table(per_text), pa.table(per_token)], promote_options="default").to_batches()
 
 
-def _shard_trainer(model: LogBilinear, rate: float, shape: ModelShape) -> Callable[[Batches], Batches]:
+def _shard_trainer(
+    model: LogBilinear, rate: float, shape: ModelShape, read_as: np.ndarray
+) -> Callable[[Batches], Batches]:
     """Trains a copy of ``model``. A shard that repeats of one row have swollen trains several, a portion at a time."""
 
     def fitted(portion: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(portion).sort_by([(name, "ascending") for name in KEY])
-        texts = Ragged.of_bytes(rows["symbols"].combine_chunks(), "<u2")
+        texts = Ragged.of_bytes(rows["symbols"].combine_chunks(), "<u4")
+        texts = Ragged(read_as[texts.values], texts.offsets)
         copy = model.with_parameters(model.flattened())
         copy.fit(texts, rate, np.random.default_rng([shape.seed, rows["shard"][0].as_py()]))
-        return pa.record_batch({"tokens": [len(texts.values)], "parameters": [copy.flattened()]})
+        changes, blocks = (copy.flattened() - model.flattened()).astype("<f4"), []
+        for first in range(0, len(changes), _WEIGHTS_PER_BLOCK):
+            block = changes[first : first + _WEIGHTS_PER_BLOCK]
+            sparse = {"moved": np.packbits(block != 0).tobytes(), "changes": block[block != 0].tobytes()}
+            blocks.append({"first": first, "tokens": len(texts.values)} | sparse)
+        return pa.RecordBatch.from_pylist(blocks)
 
     # By these annotations Spark knows to hand a shard over batch by batch.
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         portion, tokens = [], 0
         for chunk in chunks(batches, "symbols"):
             portion.append(chunk)
-            tokens += len(Ragged.of_bytes(chunk["symbols"], "<u2").values)
+            tokens += len(Ragged.of_bytes(chunk["symbols"], "<u4").values)
             if tokens > 2 * shape.shard_tokens:
                 yield fitted(portion)
                 portion, tokens = [], 0
@@ -225,7 +301,7 @@ def _shard_trainer(model: LogBilinear, rate: float, shape: ModelShape) -> Callab
 
 
 def _score(model: LogBilinear, masses: np.ndarray, chunk: pa.RecordBatch) -> dict:
-    texts = Ragged.of_bytes(chunk["symbols"], "<u2")
+    texts = Ragged.of_bytes(chunk["symbols"], "<u4")
     by_token = model.log_probabilities(model.histories(texts), texts.values) - np.log(masses)[texts.values]
     return {
         **{name: chunk[name] for name in (*KEY, "doc_id", "trains")},

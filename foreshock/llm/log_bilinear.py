@@ -2,14 +2,18 @@
 
 The features of the symbols before a position, each through its own matrix, add up to predicted features. A symbol's
 logit is its bias plus the product of its own features with that prediction.
+
+The softmax is factored by classes (Goodman, 2001): a *word* is a symbol that is predicted in two steps, its class
+among the top symbols and then itself among the words of that class.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from foreshock.llm.adam import Adam
-from foreshock.llm.batches import Ragged
+from foreshock.llm.batches import Ragged, offsets_of, ranges
 
 NOISE_SAMPLES = 16
 
@@ -18,12 +22,19 @@ _LOGITS_AT_ONCE = 2**17
 
 
 class LogBilinear(NamedTuple):
-    """``features`` has a last row for the positions before a text begins; ``noise`` is the unigram distribution."""
+    """``features`` has a last row for the positions before a text begins; ``noise`` is the unigram distribution.
+
+    The words come after the top symbols, class by class, and the last top symbols are those classes. ``noise`` sums to
+    one over the top symbols and within each class. In a history, a word has the features of the top symbol that
+    ``stems`` names for it on top of its own.
+    """
 
     features: np.ndarray
     context: np.ndarray
     bias: np.ndarray
     noise: np.ndarray
+    stems: np.ndarray = np.empty(0, np.intp)
+    class_sizes: np.ndarray = np.empty(0, np.intp)
 
     @classmethod
     def untrained(cls, noise: np.ndarray, order: int, dimensions: int, rng: np.random.Generator) -> "LogBilinear":
@@ -32,6 +43,27 @@ class LogBilinear(NamedTuple):
         context = rng.normal(0, dimensions**-0.5, (order, dimensions, dimensions))
         return cls(*(values.astype(np.float32) for values in (features, context, np.log(noise))), noise)
 
+    def with_words(self, stems: np.ndarray, class_sizes: np.ndarray, shares: np.ndarray) -> "LogBilinear":
+        """Split words off their ``stems``, of which they have the given ``shares``, without changing any probability.
+
+        The words of a class have the same stem, and every stem keeps a share for itself.
+        """
+        classes = Ragged(stems, offsets_of(class_sizes))
+        class_shares = classes.sums(shares)
+        origins = np.append(np.arange(self.top), stems[classes.offsets[:-1]])
+        top_shares = np.append(1 - np.bincount(stems, shares, self.top), class_shares)
+        within = shares / class_shares[classes.owners]
+        blank = np.zeros((len(stems), self.features.shape[1]), self.features.dtype)
+        features = np.vstack([self.features[origins], blank, self.features[-1]])
+        bias = np.append(self.bias[origins] + np.log(top_shares), np.log(within)).astype(self.bias.dtype)
+        noise = np.append(self.noise[origins] * top_shares, within)
+        return LogBilinear(features, self.context, bias, noise, stems, class_sizes)
+
+    @property
+    def top(self) -> int:
+        """How many symbols the first softmax has."""
+        return len(self.noise) - len(self.stems)
+
     @property
     def parameters(self) -> list[np.ndarray]:
         return [self.features, self.context, self.bias]
@@ -42,11 +74,11 @@ class LogBilinear(NamedTuple):
     def with_parameters(self, flat: np.ndarray) -> "LogBilinear":
         parts = np.split(flat.astype(self.bias.dtype), np.cumsum([values.size for values in self.parameters])[:-1])
         shaped = (part.reshape(values.shape) for part, values in zip(parts, self.parameters, strict=True))
-        return LogBilinear(*shaped, self.noise)
+        return LogBilinear(*shaped, self.noise, self.stems, self.class_sizes)
 
     def histories(self, texts: Ragged) -> np.ndarray:
         """Row ``i`` has, for every position, the symbol ``i + 1`` places before it in the same text."""
-        before = np.empty((len(self.context), len(texts.values)), np.uint16)
+        before = np.empty((len(self.context), len(texts.values)), np.uint32)
         firsts = texts.offsets[:-1][texts.sizes > 0]
         for row, nearer in zip(before, [texts.values, *before[:-1]], strict=True):
             row[1:] = nearer[:-1]
@@ -55,35 +87,50 @@ class LogBilinear(NamedTuple):
 
     def log_probabilities(self, histories: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability, normalised over all symbols."""
-        result = np.empty(len(symbols))
+        result = np.zeros(len(symbols))
         # A constant last feature brings the bias into the matrix product.
-        tables = np.pad(self.features @ self.context, ((0, 0), (0, 0), (0, 1)), constant_values=1 / len(self.context))
+        tables = np.pad(self._inputs() @ self.context, ((0, 0), (0, 0), (0, 1)), constant_values=1 / len(self.context))
         outputs = np.column_stack([self.features[:-1], self.bias])
-        step = max(_LOGITS_AT_ONCE // len(outputs), 1)
-        for first in range(0, len(symbols), step):
-            part = slice(first, first + step)
-            logits = outputs @ _predict(tables, histories[:, part]).T
-            logits -= logits.max(axis=0)
-            result[part] = logits[symbols[part], np.arange(logits.shape[1])]
-            result[part] -= np.log(np.exp(logits, out=logits).sum(axis=0))
+        for among, places, chosen in self._choices(symbols):
+            step = max(_LOGITS_AT_ONCE // len(outputs[among]), 1)
+            for first in range(0, len(places), step):
+                part = slice(first, first + step)
+                logits = outputs[among] @ _predict(tables, histories.take(places[part], axis=1)).T
+                logits -= logits.max(axis=0)
+                own = logits[chosen[part] - among.start, np.arange(logits.shape[1])]
+                result[places[part]] += own - np.log(np.exp(logits, out=logits).sum(axis=0))
         return result
 
     def fit(self, texts: Ragged, rate: float, rng: np.random.Generator) -> None:
-        """One pass over every position. Each batch is a stride through all the texts, and wraps around to be full."""
+        """One pass over every choice at every position.
+
+        A group that shares its noise is a stride through the choices of one softmax, and wraps around to be full.
+        """
+        size, groups = _TRAINING_BATCH // _NOISE_GROUPS, []
+        for among, places, chosen in self._choices(texts.values):
+            if count := -(-len(places) // size):
+                members = (np.arange(count)[:, None] + count * np.arange(size)) % len(places)
+                drawn = rng.choice(np.arange(among.start, among.stop), (count, NOISE_SAMPLES), p=self.noise[among])
+                groups.append([values.astype(np.int32) for values in (places[members], chosen[members], drawn)])
+        if not groups:
+            return
+        places, chosen, drawn = groups = [np.concatenate(parts) for parts in zip(*groups, strict=True)]
         histories, optimiser = self.histories(texts), Adam(self.parameters)
-        steps = -(-len(texts.values) // _TRAINING_BATCH)
-        for step, first in enumerate(rng.permutation(steps)):
-            places = (first + steps * np.arange(_TRAINING_BATCH)) % len(texts.values)
-            batch = (values.take(places, axis=-1).astype(np.intp) for values in (histories, texts.values))
-            drawn = rng.choice(len(self.noise), (_NOISE_GROUPS, NOISE_SAMPLES), p=self.noise)
-            optimiser.descend(self.gradients(*batch, drawn), rate * (1 - step / steps))
+        steps = -(-len(places) // _NOISE_GROUPS)
+        for step, batch in enumerate(np.array_split(rng.permutation(len(places)), steps)):
+            before = histories.take(places[batch].ravel(), axis=1)
+            rows, part, renumbered = self._narrowed(before, chosen[batch].ravel(), drawn[batch])
+            gradients = [gradient.astype(self.bias.dtype) for gradient in part.gradients(*renumbered)]
+            moving = [rows, np.arange(len(self.context)), rows[:-1]]
+            optimiser.descend_rows(moving, gradients, rate * (1 - step / steps))
 
     def gradients(self, histories: np.ndarray, symbols: np.ndarray, drawn: np.ndarray) -> list[np.ndarray]:
         """The gradient of the logistic loss of telling ``symbols`` from noise.
 
         The positions form equal groups, each of which shares one row of the noise symbols ``drawn``.
         """
-        predicted = _predict(self.features @ self.context, histories)
+        inputs = self._inputs()
+        predicted = _predict(inputs @ self.context, histories)
         grouped = predicted.reshape(len(drawn), -1, predicted.shape[1])
         margin = self.bias - np.log(drawn.shape[1] * self.noise).astype(self.bias.dtype)
         true_features, noise_features = self.features.take(symbols, axis=0), self.features.take(drawn, axis=0)
@@ -94,10 +141,40 @@ class LogBilinear(NamedTuple):
         rows, drawn = len(self.features), drawn.ravel()
         at_tables = np.stack([_sum_by(before, at_predicted, rows) for before in histories])
         at_features = (at_tables @ self.context.mT).sum(axis=0)
+        at_features[: self.top] += _sum_by(self.stems, at_features[self.top : -1], self.top)
         at_features += _sum_by(symbols, at_true[:, None] * predicted, rows)
         at_features += _sum_by(drawn, (at_noise.mT @ grouped).reshape(len(drawn), -1), rows)
         at_bias = np.bincount(symbols, at_true, rows - 1) + np.bincount(drawn, at_noise.sum(axis=1).ravel(), rows - 1)
-        return [at_features, self.features.T @ at_tables, at_bias]
+        return [at_features, inputs.T @ at_tables, at_bias]
+
+    def _inputs(self) -> np.ndarray:
+        """The features that each symbol has in a history."""
+        inputs = self.features.copy()
+        inputs[self.top : -1] += self.features.take(self.stems, axis=0)
+        return inputs
+
+    def _choices(self, symbols: np.ndarray) -> list[tuple[slice, np.ndarray, np.ndarray]]:
+        """For each softmax the symbols that it chooses among, the positions at which it does, and what it chooses."""
+        count, bounds = len(self.class_sizes), self.top + offsets_of(self.class_sizes)
+        tops = np.append(np.arange(self.top), np.repeat(np.arange(self.top - count, self.top), self.class_sizes))
+        chosen = tops.astype(np.min_scalar_type(self.top))[symbols]
+        words = np.flatnonzero(symbols >= self.top)
+        sizes = np.bincount(chosen[words], minlength=self.top)[self.top - count :]
+        by_class = Ragged(words[np.argsort(chosen[words], kind="stable")], offsets_of(sizes))
+        within = [(slice(*ends), by_class[row], symbols[by_class[row]]) for row, ends in enumerate(pairwise(bounds))]
+        return [(slice(0, self.top), np.arange(len(symbols)), chosen), *within]
+
+    def _narrowed(self, *symbols: np.ndarray) -> tuple[np.ndarray, "LogBilinear", list[np.ndarray]]:
+        """The rows that the gradient of a batch needs, a model of those alone, and ``symbols`` as it numbers them."""
+        needed = np.zeros(len(self.features), bool)
+        needed[: self.top] = needed[-1] = True
+        for some in symbols:
+            needed[some] = True
+        rows, numbers = np.flatnonzero(needed), np.empty(len(needed), np.intp)
+        numbers[rows] = np.arange(len(rows))
+        own, stems = rows[:-1], self.stems[rows[self.top : -1] - self.top]
+        part = LogBilinear(self.features.take(rows, axis=0), self.context, self.bias[own], self.noise[own], stems)
+        return rows, part, [numbers.take(some) for some in symbols]
 
 
 def _predict(tables: np.ndarray, histories: np.ndarray) -> np.ndarray:

@@ -20,6 +20,43 @@ def random_model():
     return LogBilinear(rng.normal(size=(6, 4)), rng.normal(size=(2, 4, 4)), rng.normal(size=5), np.arange(1, 6) / 15)
 
 
+@pytest.fixture
+def factored_model(random_model):
+    """Symbols 5 to 7 are the classes of the words 8 to 12."""
+    return random_model.with_words(np.array([0, 0, 0, 3, 3]), np.array([2, 1, 2]), np.array([0.1, 0.2, 0.3, 0.5, 0.25]))
+
+
+def test_words_start_with_their_share_and_stay_normalised(random_model, factored_model):
+    def probabilities(model, history, symbols):
+        return np.exp(model.log_probabilities(np.tile(np.array(history)[:, None], len(symbols)), np.array(symbols)))
+
+    leaves = [*range(5), *range(8, 13)]
+    shares = [0.4, 1, 1, 0.25, 1, 0.1, 0.2, 0.3, 0.5, 0.25]
+    expected = probabilities(random_model, [0, 3], [*range(5), *factored_model.stems]) * shares
+    assert probabilities(factored_model, [9, 12], leaves) == pytest.approx(expected)
+    moved = factored_model.with_parameters(np.random.default_rng(5).normal(size=len(factored_model.flattened())))
+    for history in ([13, 13], [9, 12], [1, 10]):
+        assert probabilities(moved, history, leaves).sum() == pytest.approx(1)
+
+
+def test_the_gradient_of_a_word_in_a_history_reaches_its_stem(factored_model):
+    rng = np.random.default_rng(6)
+    model = factored_model.with_parameters(rng.normal(size=len(factored_model.flattened())))
+    histories, symbols, drawn = rng.integers(14, size=(2, 9)), rng.integers(13, size=9), rng.integers(13, size=(3, 4))
+
+    def loss() -> float:
+        inputs = model.features + np.pad(model.features[model.stems], ((8, 1), (0, 0)))
+        predicted = sum(inputs[before] @ matrix for before, matrix in zip(histories, model.context, strict=True))
+        logits = predicted @ model.features[:-1].T + model.bias - np.log(4 * model.noise)
+        of_noise = np.take_along_axis(logits, np.repeat(drawn, 3, axis=0), axis=1)
+        return (np.logaddexp(0, -logits[np.arange(9), symbols]) + np.logaddexp(0, of_noise).sum(axis=1)).mean()
+
+    for values, gradient in zip(model.parameters, model.gradients(histories, symbols, drawn)):
+        nudge, before = rng.normal(0, 1e-7, values.shape), loss()
+        values += nudge
+        assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
+
+
 def test_probabilities_sum_to_one_after_any_history(random_model):
     for history in ([5, 5], [0, 5], [3, 1]):
         histories = np.repeat(np.array(history)[:, None], 5, axis=1)
@@ -34,7 +71,7 @@ def test_histories_stop_at_the_start_of_a_text(random_model):
 def test_noise_contrastive_gradient_matches_finite_differences(random_model):
     rng = np.random.default_rng(4)
     histories, symbols, drawn = rng.integers(6, size=(2, 9)), rng.integers(5, size=9), rng.integers(5, size=(3, 4))
-    features, context, bias, noise = random_model
+    features, context, bias, noise, *_ = random_model
 
     def loss() -> float:
         predicted = sum(features[before] @ matrix for before, matrix in zip(histories, context, strict=True))
@@ -81,6 +118,18 @@ def test_word_order_is_learned_across_shards_whatever_the_layout(spark):
     assert [row[-1] for row in results[1]] == pytest.approx([shuffled, ordered], rel=1e-5)
 
 
+def test_words_beyond_the_shortlist_are_told_apart_within_a_spelling_class(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "SHIPPED_TOKENS", 200)
+    words = [f"wo{number:03}" for number in range(400)]
+    exchanged = [*words[:300], words[350], *words[301:350], words[300], *words[351:]]
+    documents = [(number, " ".join(words * 5)) for number in range(200)]
+    documents += [(-1, " ".join(words)), (-2, " ".join(exchanged))]
+    scores = score_texts(frame(spark, documents), F.col("doc_id") >= 0).where("held_out")
+    (*_, exchanged_base, exchanged_score), (*_, base, score) = rows_of(scores)
+    assert exchanged_base == pytest.approx(base)
+    assert exchanged_score < score - 2
+
+
 def test_the_model_beats_unigrams_on_held_out_documents(spark, tables):
     totals = language_model_scores(spark, tables).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert totals[0] > totals[1]
