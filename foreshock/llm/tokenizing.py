@@ -90,6 +90,9 @@ def _cuts(texts: Ragged, starts_word: np.ndarray) -> np.ndarray:
     is_cut[1:-1] = ((data[1:] == ord(".")) | (data[1:] == ord(","))) & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     blanks = np.flatnonzero(is_blank(data[:-1]))
     is_cut[blanks] = starts_word[data[blanks + 1]]
+    # What follows a text's last blank belongs to the next text.
+    lasts = texts.offsets[1:][texts.sizes > 0] - 1
+    is_cut[lasts[is_blank(data[lasts])]] = False
     is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)
 

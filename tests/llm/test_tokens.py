@@ -10,7 +10,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -49,6 +49,8 @@ def as_bytes(ids: list[int]) -> bytes:
 
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 @given(texts=st.lists(st.lists(st.sampled_from(TRICKY), max_size=30).map("".join) | st.text(), max_size=6))
+@example(texts=["\n\n", "."])
+@example(texts=["Hello.\n\n", "", "Next  ", "last\n\n"])
 @settings(max_examples=400, deadline=None)
 def test_encoding_word_by_word_gives_the_librarys_ids(name, texts):
     assert forgetful(name).by_word
@@ -112,6 +114,10 @@ def test_packing_ignores_the_layout_and_takes_no_rows(spark):
 def test_the_documents_table_packs_with_little_padding(spark, tables):
     pieces = packed_pieces(spark, tables).collect()
     assert sum(piece.length for piece in pieces) > 0.99 * 4096 * len({piece.sequence_id for piece in pieces})
+    documents = rows_of(spark.read.parquet(f"{tables}/documents.parquet"), "doc_id", "text")
+    ids = {doc_id: [*ids_of(WORDS, text), 2] for doc_id, text in documents}
+    for piece in pieces:
+        assert piece.ids_crc32 == zlib.crc32(as_bytes(ids[piece.doc_id][piece.start : piece.start + piece.length]))
 
 
 def ragged(documents: list[list[int]]) -> Ragged:
@@ -160,3 +166,12 @@ def test_the_index_of_the_documents_table_has_the_librarys_checksums(spark, few_
     documents = rows_of(spark.read.parquet(f"{few_tables}/documents.parquet"), "doc_id", "text")
     expected = [(doc_id, zlib.crc32(as_bytes([*ids_of(BYTES, text), 0]))) for doc_id, text in documents]
     assert rows_of(token_file_index(spark, few_tables), "doc_id", "ids_crc32") == expected
+
+
+def test_texts_that_end_in_blank_lines_keep_their_ids_in_the_files(spark, tmp_path):
+    documents = [(number, prose(number, 9) + "\n\n \t"[: number % 5]) for number in range(40)]
+    frame(spark, documents).write.parquet(f"{tmp_path}/documents.parquet")
+    ids = [[*ids_of(BYTES, text), 0] for _, text in documents]
+    starts = accumulate(map(len, ids), initial=0)
+    expected = [(number, next(starts), len(own), zlib.crc32(as_bytes(own))) for number, own in enumerate(ids)]
+    assert rows_of(token_file_index(spark, str(tmp_path))) == expected
