@@ -1,10 +1,15 @@
 """Each corpus operator with its production settings, over a whole table of ``input_dir``, as a compact report."""
 
+from hashlib import sha256
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foreshock.llm.corpus import in_fold, read_table
+from foreshock.llm.clustering import cluster_vectors
+from foreshock.llm.corpus import in_fold, read_table, stored
 from foreshock.llm.decontamination import contamination
+from foreshock.llm.jaccard import jaccard_components
 from foreshock.llm.language import identify_languages, train_language_model
 from foreshock.llm.licenses import scan_licenses
 from foreshock.llm.lm_scoring import score_texts
@@ -14,7 +19,10 @@ from foreshock.llm.simhash import near_duplicate_groups
 from foreshock.llm.suffix_dedup import remove_repeats
 from foreshock.llm.token_files import read_token_files, write_token_files
 from foreshock.llm.tokenizing import read_tokenizer
+from foreshock.llm.vector_codes import compress_vectors
+from foreshock.llm.vectors import integer_vectors
 from foreshock.llm.wrappers import extract_main_text
+from foreshock.operators.joins import Lookup
 from foreshock.workspace import scratch_folder
 
 
@@ -98,3 +106,39 @@ def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def embedding_codes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every embedding's 16-byte code, its error, the error of all with its label, and a digest of the codebooks."""
+    vectors = integer_vectors(read_table(spark, input_dir, "embeddings"), scale=256, carried=["label"])
+    rows, codebooks = compress_vectors(vectors, parts=16, entries=64, rounds=2)
+    # Inside a struct, a null label equals another.
+    rows = rows.withColumn("label", F.struct("label"))
+    by_label = stored(rows.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    code, digest = F.lower(F.hex("code")).alias("code"), F.lit(_digest(codebooks)).alias("codebooks_sha256")
+    return Lookup(by_label, ["label"]).join(rows).select("vec_id", code, "error", "label_error", digest)
+
+
+def similar_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's number of four-word shingles, and the smallest id that similarities of 85% lead to."""
+    documents = read_table(spark, input_dir, "documents")
+    return jaccard_components(documents, shingle_words=4, percent=85, count_links=False)
+
+
+def embedding_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every embedding's cluster out of 40, the squared distances in it and in all, and a digest of its centroid."""
+    vectors = integer_vectors(read_table(spark, input_dir, "embeddings"), scale=256)
+    rows, centroids = cluster_vectors(vectors, dimensions=64, clusters=40, rounds=5, seed=2)
+    inertias = dict(rows.groupBy("cluster").agg(F.sum("distance")).collect())
+    by_cluster = F.lit([inertias.get(cluster, 0) for cluster in range(len(centroids))]).cast("array<long>")
+    return rows.withColumns(
+        {
+            "cluster_inertia": F.get(by_cluster, "cluster"),
+            "inertia": F.lit(sum(inertias.values())).cast("long"),
+            "centroid_sha256": F.get(F.lit(list(map(_digest, centroids))).cast("array<string>"), "cluster"),
+        }
+    )
+
+
+def _digest(components: np.ndarray) -> str:
+    return sha256(",".join(map(str, components.ravel())).encode()).hexdigest()
