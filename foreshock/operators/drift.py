@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foreshock.functions.lattice import exact_tail
 from foreshock.functions.numeric import finite, kolmogorov_tail
 from foreshock.functions.sketches import SKETCH_POINTS, quantile_points
 from foreshock.operators.ordering import running_totals
+from foreshock.operators.temporal import by_entity
 
 SIGNIFICANCE = 0.05
 LEAST_SAMPLE = 30
@@ -88,6 +90,24 @@ def ks_statistics_by_period(rows: DataFrame, period: str, features: Sequence[str
     return _greatest_gap(cumulative, [period, "feature"], F.greatest(_gap(baseline, current), just_before))
 
 
+def ks_statistics_by_entity(samples: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """``ks_statistics`` of each entity's own rows, for every feature, also one of which it has no values.
+
+    An entity has at most a row a day, which bounds its window. Rows are shuffled once, before they are taken apart.
+    """
+    long = by_entity(samples, by).unpivot([*by, "in_baseline", "in_current"], list(features), "feature", "value")
+    values = long.withColumn("value", finite(F.col("value")))
+    test = Window.partitionBy(*by, "feature").orderBy("value")
+    whole = test.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = {
+        f"{kind}_{side}": F.count(F.when(F.col(f"in_{side}"), F.col("value"))).over(window)
+        for kind, window in {"running": test, "total": whole}.items()
+        for side in ("baseline", "current")
+    }
+    gap = _gap(F.col("running_baseline"), F.col("running_current"))
+    return _greatest_gap(values.withColumns(counts), [*by, "feature"], gap)
+
+
 def sketched_ks_statistics(samples: DataFrame, features: Sequence[str]) -> DataFrame:
     """``ks_statistics`` to within 0.003 from quantile sketches: one pass, and only the sketches are shuffled."""
     sides = F.array_compact(F.array(F.when(F.col("in_baseline"), 1), F.when(F.col("in_current"), -1)))
@@ -109,11 +129,19 @@ def has_enough_values() -> Column:
     return F.least("n_baseline", "n_current") >= LEAST_SAMPLE
 
 
-def with_verdict(statistics: DataFrame, significance: float = SIGNIFICANCE) -> DataFrame:
-    """The statistics with enough values on both sides, each with its asymptotic ``p_value`` and ``drifted`` flag."""
+def with_verdict(statistics: DataFrame, significance: float = SIGNIFICANCE, exact: bool = False) -> DataFrame:
+    """The statistics with enough values on both sides, each with its ``p_value`` and ``drifted`` flag.
+
+    The asymptotic p-value costs nothing but is off for short samples. The ``exact`` one holds at every size and takes
+    a step per value, so it suits samples of up to a million or so.
+    """
     baseline = F.col("n_baseline").cast("double")
     current = F.col("n_current")
     sized = statistics.where(has_enough_values())
-    scaled = sized.withColumn("p_value", F.col("ks_stat") ** 2 * baseline * current / (baseline + current))
-    tested = scaled.withColumn("p_value", kolmogorov_tail(F.col("p_value")))
+    if exact:
+        gap = F.round(F.col("ks_stat") * baseline * current).cast("long")
+        tested = sized.withColumn("p_value", exact_tail(F.col("n_baseline"), current, gap))
+    else:
+        scaled = sized.withColumn("p_value", F.col("ks_stat") ** 2 * baseline * current / (baseline + current))
+        tested = scaled.withColumn("p_value", kolmogorov_tail(F.col("p_value")))
     return tested.withColumn("drifted", F.col("p_value") < significance)

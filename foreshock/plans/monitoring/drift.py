@@ -36,9 +36,11 @@ MONITORED_FEATURES = (
 _COMPARED_DECIMALS = 6
 
 
-def check_drift(samples: DataFrame, run_log: RunLog, features: Sequence[str] = MONITORED_FEATURES) -> DataFrame:
+def check_drift(
+    samples: DataFrame, run_log: RunLog, features: Sequence[str] = MONITORED_FEATURES, exact: bool = False
+) -> DataFrame:
     """Test the features, log each one's statistic and p-value, and warn of drift and of too few values."""
-    results = materialize(drift.with_verdict(drift.ks_statistics(samples, features)))
+    results = materialize(drift.with_verdict(drift.ks_statistics(samples, features), exact=exact))
     tested = {row.feature: row for row in results.collect()}
     for feature in features:
         if feature not in tested:
@@ -67,11 +69,33 @@ def against_baseline(baseline: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def feature_drift(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, baseline_end: date = defaults.BASELINE_END
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    baseline_end: date = defaults.BASELINE_END,
+    exact: bool = False,
 ) -> DataFrame:
-    """Test the monitored features of the training matrix against its rows before ``baseline_end``."""
+    """Test the monitored features of the training matrix against its rows before ``baseline_end``.
+
+    P-values are asymptotic unless ``exact`` ones are asked for, which matters for a matrix of few rows.
+    """
     samples = against_own_past(Landing(spark, input_dir).table("feature_archive"), baseline_end)
-    return check_drift(samples, Warehouse(spark, output_dir).run_log)
+    return check_drift(samples, Warehouse(spark, output_dir).run_log, exact=exact)
+
+
+def ticker_drift_exact(spark: SparkSession, input_dir: str, baseline_end: date = defaults.BASELINE_END) -> DataFrame:
+    """Test each company's own features from ``baseline_end`` on against those before it, with exact p-values.
+
+    A test with under 30 values on a side is skipped, and the number of those is reported.
+    """
+    is_old = F.col("trade_date") < baseline_end
+    matrix = Landing(spark, input_dir).table("feature_archive")
+    samples = matrix.select("ticker", *MONITORED_FEATURES, is_old.alias("in_baseline"), (~is_old).alias("in_current"))
+    statistics = materialize(drift.ks_statistics_by_entity(samples, ["ticker"], MONITORED_FEATURES))
+    skipped, tests = statistics.agg(F.count_if(~drift.has_enough_values()), F.count("*")).first()
+    level = logging.WARNING if skipped else logging.INFO
+    log.log(level, "Skipped %d of %d drift tests: under %d values on a side", skipped, tests, drift.LEAST_SAMPLE)
+    return drift.with_verdict(statistics, exact=True)
 
 
 def feature_ecdf_pairs(spark: SparkSession, input_dir: str, baseline_end: date = defaults.BASELINE_END) -> DataFrame:

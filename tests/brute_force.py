@@ -1,6 +1,8 @@
 """Slow, plain versions of what the operators compute."""
 
 from collections.abc import Hashable, Iterable, Sequence
+from itertools import accumulate, combinations
+from math import comb
 
 import numpy as np
 
@@ -43,3 +45,18 @@ def ks_statistic(first: Sequence[float], second: Sequence[float]) -> float:
     values = np.concatenate([first, second])
     shares = [np.searchsorted(sample, values, side="right") / len(sample) for sample in (first, second)]
     return float(np.abs(shares[0] - shares[1]).max())
+
+
+def gaps_of_all_splits(m: int, n: int) -> list[int]:
+    """The Kolmogorov-Smirnov statistic, times m n, of every way to split m + n distinct values."""
+    splits = combinations(range(m + n), m)
+    return [max(map(abs, accumulate(n if value in first else -m for value in range(m + n)))) for first in splits]
+
+
+def exact_p_value(m: int, n: int, gap: int) -> float:
+    """The share of those splits that reach ``gap``, counting the others in whole numbers."""
+    paths = [1] + [0] * n
+    for i in range(m + 1):
+        for j in range(n + 1):
+            paths[j] = (paths[j] + (j and paths[j - 1])) * (abs(i * n - j * m) < gap)
+    return (comb(m + n, m) - paths[n]) / comb(m + n, m)

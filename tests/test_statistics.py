@@ -7,15 +7,17 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from foreshock import defaults
+from foreshock.functions.lattice import gap_tails
 from foreshock.operators import drift, metrics
 from foreshock.operators.backfill import metrics_to_date
-from foreshock.plans.monitoring.drift import feature_drift_approx
+from foreshock.plans.monitoring.drift import MONITORED_FEATURES, feature_drift, feature_drift_approx, ticker_drift_exact
 from foreshock.plans.monitoring.evaluation import roc_auc_approx
 from foreshock.plans.monitoring.spread import score_summary_approx
 from foreshock.schemas import FEATURES
 from foreshock.specs import spec
 from tests import brute_force
-from tests.support import day, rows_of, run_sql
+from tests.support import day, land, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -140,3 +142,48 @@ def test_monthly_score_summaries(spark, odd_tables):
         assert row.tickers == pytest.approx(own.ticker.nunique(), rel=0.05, abs=2)
         for level, value in {0.5: row.p50, 0.9: row.p90, 0.99: row.p99}.items():
             assert (own.score < value).mean() <= level + 0.005 and (own.score <= value).mean() >= level - 0.005
+
+
+def tails_of(tests: list[tuple[int, int, int]]) -> list[float]:
+    return gap_tails(*map(pd.Series, zip(*tests, strict=True))).tolist()
+
+
+def test_exact_p_values_equal_an_enumeration_of_all_splits():
+    gaps = {(m, n): np.array(brute_force.gaps_of_all_splits(m, n)) for m in range(1, 8) for n in range(1, 8)}
+    tests = [(m, n, gap) for m, n in gaps for gap in range(m * n + 2)]
+    assert tails_of(tests) == pytest.approx([(gaps[m, n] >= gap).mean() for m, n, gap in tests], abs=1e-14)
+
+
+def test_exact_p_values_keep_their_precision_far_out_in_the_tail():
+    tests = [(30, 30, 900), (250, 124, 30_000), (31, 900, 7000), (700, 700, 21_000), (1000, 999, 400_000)]
+    assert tails_of(tests) == pytest.approx([brute_force.exact_p_value(*test) for test in tests], rel=1e-9, abs=0)
+    assert tails_of([(10**6, 10**6, 10**11)]) == [0]
+
+
+def test_each_ticker_is_tested_on_its_own_values(spark, odd_tables, caplog):
+    archive, expected = run_sql("FROM feature_archive", odd_tables).to_pandas(), {}
+    for ticker, own in archive.groupby("ticker"):
+        for feature in MONITORED_FEATURES:
+            known = own[np.isfinite(own[feature])]
+            old, new = (known[(known.trade_date < defaults.BASELINE_END) == side][feature] for side in (True, False))
+            if min(m := len(old), n := len(new)) >= 30:
+                statistic = brute_force.ks_statistic(old, new)
+                p_value = brute_force.exact_p_value(m, n, round(statistic * m * n))
+                expected[ticker, feature] = pytest.approx((m, n, statistic, p_value, p_value < 0.05), abs=1e-12)
+    assert {row[:2]: row[2:] for row in rows_of(ticker_drift_exact(spark, odd_tables))} == expected
+    tests = 9 * archive.ticker.nunique(dropna=False)
+    assert f"Skipped {tests - len(expected)} of {tests} drift tests" in caplog.text
+
+
+def test_ties_and_signed_zeros_enter_together_and_short_samples_get_exact_verdicts(spark, tmp_path):
+    rows = [
+        {"ticker": "A", "trade_date": day(n), "vol_14d": -0.0 if n < 30 else 0.0}
+        | {"vol_21d": float(n % 30 + n // 30 * 9), "debt_to_equity": math.nan if n == 0 else float(n)}
+        for n in range(60)
+    ]
+    folder = land(tmp_path, feature_archive=rows)
+    shifted = (pytest.approx(0.3), pytest.approx(brute_force.exact_p_value(30, 30, 270)), False)
+    expected = [("A", "vol_14d", 30, 30, 0.0, 1.0, False), ("A", "vol_21d", 30, 30, *shifted)]
+    assert rows_of(ticker_drift_exact(spark, folder, day(30))) == expected
+    for row in feature_drift(spark, folder, baseline_end=day(30), exact=True).collect():
+        assert row.p_value == pytest.approx(brute_force.exact_p_value(30, 60, round(row.ks_stat * 1800)))
