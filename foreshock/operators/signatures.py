@@ -3,12 +3,11 @@
 The similarity of texts of n and m characters is 200 L / (n + m), where L is the length of their longest common
 subsequence. Call the n + m - 2 L characters outside that subsequence *skipped*. Reaching a cutoff c means at most
 (200 - 2 c) / c skips per common character. The block, stretch and letter schemes apply the pigeonhole principle to that
-budget and miss no pair; the word scheme is a cheaper guess.
+budget and miss no pair, and nor does any one window; the word scheme is a cheaper guess.
 """
 
 import math
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import cache
 from itertools import combinations
@@ -18,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from foreshock.schemas import INT, STRING, schema_of
-from foreshock.workspace import materialize, small_frame
+from foreshock.schemas import INT, schema_of
+from foreshock.workspace import materialize, small_frame, union_all
 
 # From this common length on, and for letter signatures from this length of the longer text on, the ways to place the
 # skips are too many to list. Such pairs meet on stretches from anywhere in the text.
@@ -29,6 +28,7 @@ LONG_TEXT = 64
 # Vowels first, then consonants from common to rare, so that dealing them out in turn gives even classes.
 _LETTERS = "eaoiurtnsldcmhpgbkvfwyzjqx"
 _STRETCH = 7
+_WINDOW_GRAM = 5
 _LONGEST_GRAM, _PICKS_PER_PLACE = 12, 60
 
 
@@ -39,20 +39,29 @@ class Pick(NamedTuple):
     positions: tuple[int, ...]
 
 
+def needed_common(lengths: int, cutoff: int) -> int:
+    """The fewest common characters with which two texts of together ``lengths`` characters reach the cutoff."""
+    return -(-cutoff * lengths // 200)
+
+
 @cache
 def block_picks(length: int, common: int, cutoff: int, gram: int, probing: bool) -> list[Pick]:
-    """The picks of one side's texts of ``length``, for partners with which they need just ``common`` characters.
+    """The picks of one side's texts of ``length``, for partners with which they need just ``common`` characters."""
+    reach = range(common, 200 * common // cutoff - length + 1)
+    skips = [(length - common, other - common) for other in reach if needed_common(length + other, cutoff) == common]
+    return [pick for own in skips for pick in _pair_picks(common, *(own if probing else own[::-1]), gram, probing)]
+
 
-    Cut that many common characters into blocks of about ``gram``, and allow each prefix of blocks its even share of
-    the skips. The whole stays within its allowance, so there is a first block that does. The skips before that block
-    used up the previous allowance, which leaves it only a few of its own. A tag names the common length, which bands
-    the lengths of the pair, the block, and how the earlier and the own skips are split between the two texts.
+def _pair_picks(common: int, probe_budget: int, target_budget: int, gram: int, probing: bool) -> Iterator[Pick]:
+    """One side's picks for two texts that have the given numbers of skips.
+
+    Cut the common characters into blocks of about ``gram``, and allow each prefix of blocks its even share of the
+    skips. The whole stays within its allowance, so there is a first block that does. The skips before that block used
+    up the previous allowance, which leaves it only a few of its own. A tag names the lengths of the pair, the block,
+    and how the earlier and the own skips are split between the two texts.
     """
-    budget, own = (200 - 2 * cutoff) * common // cutoff, length - common
-    probe_budget, target_budget = (own, budget - own) if probing else (budget - own, own)
-    blocks = max(common // gram, 1)
+    budget, blocks = probe_budget + target_budget, max(common // gram, 1)
     size = min(common // blocks, gram + 1)
-    picks = []
     for block in range(blocks):
         spent = budget * block // blocks + 1 if block else 0
         slack = budget * (block + 1) // blocks - spent
@@ -60,12 +69,11 @@ def block_picks(length: int, common: int, cutoff: int, gram: int, probing: bool)
             target_before = spent - probe_before
             start = block * size + (probe_before if probing else target_before)
             for probe_within in range(min(slack, probe_budget - probe_before) + 1):
-                tag = f"{common}/{block}/{probe_before}/{probe_within}"
+                tag = f"{common}/{probe_budget}/{target_budget}/{block}/{probe_before}/{probe_within}"
                 target_room = min(slack - probe_within, target_budget - target_before)
                 for within in [probe_within] if probing else range(target_room + 1):
                     last = start + size + within - 1
-                    picks += [Pick(tag, (*leading, last)) for leading in combinations(range(start, last), size - 1)]
-    return picks
+                    yield from (Pick(tag, (*leading, last)) for leading in combinations(range(start, last), size - 1))
 
 
 def stretch_picks(least_common: int, cutoff: int, probing: bool) -> Iterator[Pick]:
@@ -89,16 +97,67 @@ def stretch_picks(least_common: int, cutoff: int, probing: bool) -> Iterator[Pic
 
 
 def block_signatures(texts: DataFrame, cutoff: int, gram: int, probing: bool, longest_target: int) -> DataFrame:
-    """One row per ``text`` and ``signature``. These stay selective at low cutoffs, where skips are many."""
-    by_length = defaultdict(list)
-    for common in range(1, min(longest_target, LONG_COMMON - 1) + 1):
-        for length in range(common, common * (200 - cutoff) // cutoff + 1):
-            by_length[length] += block_picks(length, common, cutoff, gram, probing)
-    spelled = texts.withColumns({"_spelled": F.split("text", ""), "_kind": F.length("text"), "_start": F.lit(0)})
-    short = _picked(spelled, by_length, gram + 1).select(*texts.columns, "signature")
+    """One row per ``text`` and ``signature``. These stay selective at low cutoffs, where skips are many.
+
+    A signature is for the partners with which the text needs ``common`` characters; that is null for long ones.
+    """
+    commons = range(1, min(longest_target, LONG_COMMON - 1) + 1)
+    picks = {
+        length * LONG_COMMON + common: block_picks(length, common, cutoff, gram, probing)
+        for common in commons
+        for length in range(common, common * (200 - cutoff) // cutoff + 1)
+    }
+    length = F.length("text")
+    needs = F.sequence(F.floor(length * cutoff / (200 - cutoff)).cast("int"), length)
+    banded = texts.where(length * cutoff < LONG_COMMON * (200 - cutoff)).withColumn("common", F.explode(needs))
+    spelled = banded.where(F.col("common") < LONG_COMMON).withColumns(
+        {"_spelled": F.split("text", ""), "_kind": length * LONG_COMMON + F.col("common"), "_start": F.lit(0)}
+    )
+    short = _picked(spelled, picks, gram + 1).select(*banded.columns, "signature")
     if longest_target < LONG_COMMON:
         return short
-    return short.unionByName(stretch_signatures(texts, LONG_COMMON, cutoff, probing))
+    return union_all([short, stretch_signatures(texts, LONG_COMMON, cutoff, probing)])
+
+
+def window_count() -> Column:
+    """How many windows a text has for partners with which it needs ``common`` characters."""
+    return F.ceil(F.col("common") / _WINDOW_GRAM).cast("int")
+
+
+def window_cost() -> Column:
+    """The most ``window_signatures`` that a row can have."""
+    skips = F.length("text") - F.col("common")
+    return window_count() * math.prod((skips + taken) / taken for taken in range(1, _WINDOW_GRAM + 1))
+
+
+def window_signatures(texts: DataFrame) -> DataFrame:
+    """For rows of a ``text`` and the ``common`` characters that it needs, one row per ``window`` and ``signature``.
+
+    Five successive common characters lie in a window of the text that is longer by just the text's own skips. So two
+    similar texts share a subsequence in every one of their windows, and any one window misses no pair. A window has
+    more signatures than a block, but it can be chosen where the text is unusual.
+    """
+    common, rest, left = F.col("common"), F.col("_rest"), F.col("_left")
+    taken = F.least(common, F.lit(_WINDOW_GRAM))
+    start = F.least(F.col("window") * _WINDOW_GRAM, common - taken)
+    rows = texts.withColumn("window", F.explode(F.sequence(F.lit(0), window_count() - 1))).withColumns(
+        {
+            "signature": F.xxhash64(common, "window"),
+            "_rest": F.substring("text", start + 1, taken + F.length("text") - common),
+            "_left": taken,
+        }
+    )
+    for _ in range(_WINDOW_GRAM):
+        # Taking a letter where it first occurs leaves the most for the following ones.
+        choices = F.when(left > 0, F.left(rest, F.length(rest) - left + 1)).otherwise(" ")
+        rows = rows.withColumn("_letter", F.explode(F.array_distinct(F.split(choices, "")))).withColumns(
+            {
+                "signature": F.xxhash64("signature", "_letter"),
+                "_rest": F.substr(rest, F.position("_letter", rest) + 1),
+                "_left": left - 1,
+            }
+        )
+    return rows.select(*texts.columns, "window", "signature")
 
 
 def stretch_signatures(texts: DataFrame, least_common: int, cutoff: int, probing: bool) -> DataFrame:

@@ -2,6 +2,9 @@
 
 Similarity is 200 times the length of the longest common subsequence over the sum of the lengths. Only pairs that share
 a signature meet, cheap bounds discard most of those in the join itself, and the rest are scored.
+
+A word that many names share, such as 'energy', would make them all meet. So the signatures of the targets are counted
+first, and a text that would meet too many through common ones uses the window in which it meets the fewest instead.
 """
 
 import math
@@ -12,11 +15,24 @@ from pyspark.sql import functions as F
 
 from foreshock.functions.subsequence import common_subsequence_length
 from foreshock.operators.joins import Lookup
-from foreshock.operators.signatures import block_signatures, letter_signatures, word_signatures
-from foreshock.workspace import shuffle_partitions
+from foreshock.operators.signatures import (
+    block_signatures,
+    letter_signatures,
+    window_cost,
+    window_count,
+    window_signatures,
+    word_signatures,
+)
+from foreshock.workspace import materialize, shuffle_partitions, union_all
 
 # Work in a signature's bucket grows with the product of its two sides, so buckets are split early.
 _TEXTS_PER_PIECE = 2_000
+# A signature is common if more targets than this have it.
+COMMON_TARGETS = 16
+
+_PROFILE = ["text", "length", "letters"]
+# A text with the partners for which it needs a certain number of common characters.
+_BAND = [*_PROFILE, "common"]
 
 
 def gram_length(targets: int) -> int:
@@ -33,16 +49,52 @@ def similar_to_targets(texts: DataFrame, targets: DataFrame, cutoff: int, exhaus
     Both frames hold distinct, non-empty values of ``text`` and are read several times; other columns of ``targets`` are
     passed on. Unless ``exhaustive``, far fewer texts meet, and a pair with typos all along its words is missed.
     """
-    count, longest = targets.agg(F.count("*"), F.max(F.length("text"))).first()
+    pairs = _scored(meetings(texts, targets.select("text"), cutoff, exhaustive), [], cutoff)
+    passed_on = [name for name in targets.columns if name != "text"]
+    return pairs.join(targets.withColumnRenamed("text", "target"), "target").select(*passed_on, *pairs.columns)
+
+
+def meetings(texts: DataFrame, targets: DataFrame, cutoff: int, exhaustive: bool = True) -> DataFrame:
+    """A ``text`` and a ``target`` for every signature on which they meet; their number is the cost of the join."""
+    count, longest = targets.agg(F.count("*"), F.coalesce(F.max(F.length("text")), F.lit(0))).first()
+    texts, targets = _profiled(texts.where(F.length("text") * cutoff <= longest * (200 - cutoff))), _profiled(targets)
+    if not exhaustive:
+        return _met(word_signatures(texts), word_signatures(targets), by=[])
+    probes = block_signatures(texts, cutoff, gram_length(count), True, longest)
+    index = block_signatures(targets, cutoff, gram_length(count), False, longest)
+    common = materialize(_frequencies(index.dropna(subset=["common"])).where(F.col("frequency") > COMMON_TARGETS))
+    if not common.isEmpty():
+        probes, index = _avoiding(Lookup(common, ["signature"]), probes, index)
+    return _met(probes.select(*_PROFILE, "signature"), index.select(*_PROFILE, "signature"), by=[])
+
 
-    def signed(rows: DataFrame, probing: bool) -> DataFrame:
-        if exhaustive:
-            return block_signatures(_profiled(rows), cutoff, gram_length(count), probing, longest or 0)
-        return word_signatures(_profiled(rows))
+def _frequencies(index: DataFrame) -> DataFrame:
+    return index.groupBy("signature").agg(F.count("*").alias("frequency"))
 
-    within_reach = texts.where(F.length("text") * cutoff <= (longest or 0) * (200 - cutoff))
-    met = _met(signed(within_reach, probing=True), signed(targets, probing=False), by=[])
-    return _scored(met, [name for name in targets.columns if name != "text"], cutoff)
+
+def _avoiding(common: Lookup, probes: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides' signatures, with a band's ``common`` ones replaced by its rarest window wherever that is cheaper.
+
+    A pair that shares a rare signature still meets on it. The target of any other pair has a common one, so those
+    targets alone need windows. A band that meets nobody in one of its windows has no partner among them.
+    """
+    crowding = materialize(common.join(probes))
+    costs = crowding.groupBy(*_BAND).agg(F.sum("frequency").alias("by_blocks"))
+    crowded = materialize(costs.where(F.col("by_blocks") > window_cost()))
+    if crowded.isEmpty():
+        return probes, index
+    offered = materialize(window_signatures(_spread(common.join(index, "left_semi").select(*_BAND).distinct())))
+    hits = materialize(Lookup(_frequencies(offered), ["signature"]).join(window_signatures(_spread(crowded))))
+    by_window = hits.groupBy(*_BAND, "window").agg(F.sum("frequency").alias("by_window"))
+    least = F.when(F.count("*") == window_count(), F.min(F.struct("by_window", "window")))
+    rarest = by_window.groupBy(*_BAND).agg(least.alias("least")).select(*_BAND, "least.*")
+    chosen = materialize(crowded.join(rarest, _BAND, "left").fillna({"by_window": 0}).where("by_window < by_blocks"))
+    kept = [
+        common.join(probes, "left_anti"),
+        crowding.join(chosen, _BAND, "left_anti"),
+        hits.join(chosen, [*_BAND, "window"], "left_semi"),
+    ]
+    return union_all(kept), union_all([index, offered])
 
 
 def similar_within(texts: DataFrame, by: Sequence[str], cutoff: int) -> DataFrame:
@@ -65,10 +117,13 @@ def _letter_mask(text: Column) -> Column:
     return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), add)
 
 
+def _spread(texts: DataFrame) -> DataFrame:
+    """The rows are small, so Spark would leave them in few tasks, but each becomes dozens of signatures."""
+    return texts.repartition(shuffle_partitions(texts.sparkSession), F.xxhash64("text"))
+
+
 def _profiled(texts: DataFrame) -> DataFrame:
-    # The rows are small, so Spark would leave them in few tasks, but each becomes dozens of signatures.
-    spread = texts.repartition(shuffle_partitions(texts.sparkSession), F.xxhash64("text"))
-    return spread.withColumns({"length": F.length("text"), "letters": _letter_mask(F.col("text"))})
+    return _spread(texts).withColumns({"length": F.length("text"), "letters": _letter_mask(F.col("text"))})
 
 
 def _met(texts: DataFrame, targets: DataFrame, by: Sequence[str]) -> DataFrame:

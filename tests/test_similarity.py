@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 
 from foreshock.functions.subsequence import subsequence_length, subsequence_lengths
 from foreshock.operators.components import connected_components
-from foreshock.operators.signatures import LONG_COMMON, block_picks, block_signatures, stretch_picks
-from foreshock.operators.similarity import similar_to_targets, similar_within
+from foreshock.operators.signatures import LONG_COMMON, block_picks, block_signatures, needed_common, stretch_picks
+from foreshock.operators.similarity import meetings, similar_to_targets, similar_within
 from foreshock.plans.employers.groups import employer_name_groups
 from foreshock.plans.employers.matching import employer_names_match, employer_names_match_approx
 from tests import brute_force
@@ -56,7 +56,8 @@ def test_block_signatures_survive_any_placing_of_the_allowed_skips(cutoff, gram,
     def signatures(probing: bool) -> set:
         text = texts[probing]
         if common < LONG_COMMON:
-            picks, starts = block_picks(len(text), common, cutoff, gram, probing), [0]
+            needed = needed_common(sum(map(len, texts.values())), cutoff)
+            picks, starts = block_picks(len(text), needed, cutoff, gram, probing), [0]
         else:
             picks, starts = list(stretch_picks(LONG_COMMON, cutoff, probing)), range(len(text))
         placed = [(tag, [start + place for place in places]) for tag, places in picks for start in starts]
@@ -89,6 +90,28 @@ def test_no_similar_pair_is_missed_between_two_sets(spark, as_if_large, monkeypa
     assert rows_of(similar_to_targets(*frames, cutoff)) == expected
 
 
+def test_no_similar_pair_is_missed_when_every_signature_is_avoided(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("foreshock.operators.similarity.COMMON_TARGETS", 0)
+    monkeypatch.setattr("foreshock.operators.similarity.window_cost", lambda: 0)
+    pool = misspellings(random.Random(4), [*range(1, 24), 36], copies=10)
+    texts, targets = pool[::2], pool[1::2] + pool[:6:2]
+    frames = [spark.createDataFrame([(text,) for text in side], "text string") for side in (texts, targets)]
+    scored = [(text, target, brute_force.similarity(text, target)) for text in texts for target in targets]
+    assert rows_of(similar_to_targets(*frames, 80)) == sorted(pair for pair in scored if pair[2] >= 80)
+
+
+def test_names_that_share_a_word_do_not_all_meet(spark):
+    chance = random.Random(8)
+
+    def names(count: int):
+        own = {"".join(chance.choices("abcdefghiklmnoprstuvwyz", k=chance.randint(7, 9))) for _ in range(count)}
+        texts = [" ".join(sorted([word, chance.choice(["bank", "energy"])])) for word in sorted(own)]
+        return spark.createDataFrame(pd.DataFrame({"text": texts}))
+
+    few, many = (meetings(names(count), names(count), 80).count() for count in (150, 1500))
+    assert many < 20 * few and many < 0.1 * 1500 * 1500
+
+
 @pytest.mark.parametrize("cutoff", [80, 90])
 def test_no_similar_pair_is_missed_within_a_group(spark, as_if_large, cutoff):
     pool = sorted(misspellings(random.Random(5), [*range(1, 26), 58, 62, 64, 67, 90], copies=6), key=len)
