@@ -14,12 +14,14 @@ from foreshock.plans.health.scorecard import is_unhealthy
 from foreshock.plans.quality.gates import ValidationFailed
 from foreshock.session import build_session
 from foreshock.sources.guard import MissingColumns
+from foreshock.sources.landing import GivenTable
 
 log = logging.getLogger(__name__)
 
 _PARSERS = {
     str: str,
     str | None: str,
+    GivenTable: str,
     int: int,
     float: float,
     date: date.fromisoformat,

@@ -2,22 +2,18 @@
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
+from foreshock.operators.tone import ModelLoader, TextModel
 from foreshock.stores.files import Location
 
 log = logging.getLogger(__name__)
 
-TextModel = Callable[[list[str]], Sequence[str]]
-"""Labels each text 'positive', 'neutral' or 'negative'."""
-
-ModelLoader = Callable[[], TextModel]
-
 _USUAL_POSITIONS = 512
 
 
@@ -61,19 +57,29 @@ def onnx_classifier(spark: SparkSession, folder: str) -> ModelLoader:
             np.add.at(tokens, (owners, logits.argmax(axis=1)), [max(sum(part.attention_mask), 1) for part in parts])
             return [config["id2label"][str(best)] for best in tokens.argmax(axis=1)]
 
+        # A model that opens but cannot run should count as not loading, rather than reject every text.
+        classify(["ready"])
         return classify
 
     return load
 
 
-def first_that_loads(spark: SparkSession, models: Sequence[ModelLoader | str]) -> ModelLoader | None:
-    """Try loaders, or folders of ONNX classifiers, in order. That happens up front, so all tasks use the same model."""
-    for model in models:
-        loader = onnx_classifier(spark, model) if isinstance(model, str) else model
-        try:
-            loader()(["ready"])
-        except Exception as error:
-            log.warning("A sentiment model does not load: %s", error)
-        else:
-            return loader
-    return None
+def working_loader(spark: SparkSession, model: ModelLoader | str) -> ModelLoader | None:
+    """A loader, or that of an ONNX classifier's folder, tried once up front; None and a warning if it fails."""
+    loader = onnx_classifier(spark, model) if isinstance(model, str) else model
+    try:
+        loader()
+    except Exception as error:
+        log.warning("The sentiment model %s does not load: %s", model_name(model), error)
+        return None
+    return loader
+
+
+def model_name(model: ModelLoader | str) -> str:
+    """What a model is known by: its folder, or its loader with the arguments that are bound to it."""
+    if isinstance(model, str):
+        return model
+    if isinstance(model, partial):
+        return f"{model_name(model.func)}{(*model.args, *model.keywords.items())}"
+    named = model if hasattr(model, "__qualname__") else type(model)
+    return f"{named.__module__}.{named.__qualname__}"

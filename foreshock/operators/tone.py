@@ -1,10 +1,12 @@
 """The tone of texts: 1 for positive, 0 for neutral and -1 for negative.
 
-A *scorer* takes a frame with a ``text`` and returns its other columns, which identify the text, with a ``tone``. Rows
-that agree in those columns are copies and count once. A blank text has no tone.
+A *scorer* takes a frame with a ``text`` and returns its other columns, which identify the text, with a ``tone`` and
+whether it ``rejected`` the text. Rows that agree in those columns are copies and count once. Blank and rejected texts
+have no tone. A scorer's ``version`` changes whenever its tones may, so that stored ones can be told to be out of date.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 from itertools import batched
 
 import pandas as pd
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreshock.functions.text import has_text
+from foreshock.operators.fingerprint import fingerprint
 from foreshock.operators.joins import Lookup
 
 # A sum of valences s is squashed into (-1, 1) as s / sqrt(s * s + SQUASH); within NEUTRAL_BAND of 0 it is neutral.
@@ -22,6 +25,11 @@ MODEL_WINDOW = 512
 WINDOWS_PER_CALL = 32
 TONE_OF_LABEL = {"positive": 1, "negative": -1, "neutral": 0}
 
+TextModel = Callable[[list[str]], Sequence[str | float]]
+"""Gives each text the label 'positive', 'neutral' or 'negative', or a number with the sign of its tone."""
+
+ModelLoader = Callable[[], TextModel]
+
 
 class LexiconScorer:
     """Scores a text by the ``valence`` of each ``word`` in it, and also gives ``matched_words`` and ``compound``."""
@@ -31,6 +39,10 @@ class LexiconScorer:
     def __init__(self, lexicon: DataFrame):
         self._valences = Lookup(lexicon.where(F.col("word") != ""), ["word"])
 
+    @cached_property
+    def version(self) -> str:
+        return f"word list {fingerprint(self._valences.rows)}"
+
     def __call__(self, texts: DataFrame) -> DataFrame:
         identity = [name for name in texts.columns if name != "text"]
         letter_runs = F.split(F.lower(F.coalesce("text", F.lit(""))), r"\P{L}+")
@@ -47,39 +59,66 @@ class LexiconScorer:
         valence, compound = F.col("valence"), F.col("compound")
         squashed = sums.withColumn("compound", valence / F.sqrt(valence * valence + SQUASH))
         tone = (compound >= NEUTRAL_BAND).cast("int") - (compound <= -NEUTRAL_BAND).cast("int")
-        return squashed.select(*identity, "matched_words", "compound", tone.alias("tone"))
+        return squashed.drop("valence").withColumns({"tone": tone, "rejected": F.lit(False)})
 
 
 class ModelScorer:
-    """Scores a text with a model that gives labels. ``load_model`` runs once per task.
+    """Scores texts with a model. ``load_model`` runs once per task.
 
-    Such models read a few hundred characters. A longer text is cut into windows, so none of it is ignored, and takes
-    the label that has the most characters. If two labels have equally many, it is neutral.
+    Most models read a few hundred characters. So a text is cut into parts of ``window`` characters, unless that is
+    None, and takes the tone that has the most characters. If two tones have equally many, it is neutral.
+
+    A batch on which the model raises is halved until the parts that it fails on stand alone. Their texts are rejected,
+    and no other is affected.
     """
 
     name = "model"
 
-    def __init__(self, load_model: Callable[[], Callable[[list[str]], Sequence[str]]]):
+    def __init__(self, load_model: ModelLoader, model_name: str, window: int | None = MODEL_WINDOW):
+        def tone_of(verdict: str | float) -> int:
+            if isinstance(verdict, str):
+                return TONE_OF_LABEL.get(verdict.lower(), 0)
+            return int(verdict > 0) - int(verdict < 0)
+
+        def tones_of(model: TextModel, parts: Sequence[str]) -> list[int | None]:
+            try:
+                return [tone_of(verdict) for _, verdict in zip(parts, model(list(parts)), strict=True)]
+            except Exception:
+                half = len(parts) // 2
+            return tones_of(model, parts[:half]) + tones_of(model, parts[half:]) if half else [None]
+
         @F.pandas_udf("int")
         def classify(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             model = load_model()
             for batch in batches:
                 present = batch.dropna()
-                labels = [label for windows in batched(present, WINDOWS_PER_CALL) for label in model(list(windows))]
-                tones = [TONE_OF_LABEL.get(label.lower(), 0) for label in labels]
+                tones = [tone for parts in batched(present, WINDOWS_PER_CALL) for tone in tones_of(model, parts)]
                 yield pd.Series(tones, present.index, dtype="Int32").reindex(batch.index)
 
+        self.version = f"model {model_name} on {f'windows of {window}' if window else 'whole texts'}"
         self._classify = classify
+        self._window = window
 
     def __call__(self, texts: DataFrame) -> DataFrame:
         identity = [name for name in texts.columns if name != "text"]
-        cut = F.filter(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{MODEL_WINDOW}}}"), 0), has_text)
-        windows = texts.distinct().select(*identity, F.explode_outer(cut).alias("window"))
-        votes = windows.select(*identity, self._classify("window").alias("vote"), F.length("window").alias("weight"))
+        cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{self._window}}}"), 0) if self._window else F.array("text")
+        parts = texts.distinct().select(*identity, F.explode_outer(F.filter(cut, has_text)).alias("part"))
+        votes = parts.select(*identity, self._classify("part").alias("vote"), F.length("part").alias("weight"))
         vote, weight = F.col("vote"), F.col("weight")
         against, neutral, in_favour = (F.sum((vote == tone).cast("int") * weight) for tone in (-1, 0, 1))
         is_positive, is_negative = in_favour > F.greatest(against, neutral), against > F.greatest(in_favour, neutral)
-        return votes.groupBy(*identity).agg((is_positive.cast("int") - is_negative.cast("int")).alias("tone"))
+        rejected = F.count(vote) < F.count(weight)
+        tone = F.when(~rejected, is_positive.cast("int") - is_negative.cast("int"))
+        return votes.groupBy(*identity).agg(tone.alias("tone"), rejected.alias("rejected"))
+
+
+class NoScorer:
+    """Gives no text a tone, so that texts are still counted when there is neither a model nor a word list."""
+
+    name = version = "none"
+
+    def __call__(self, texts: DataFrame) -> DataFrame:
+        return texts.drop("text").distinct().withColumns({"tone": F.lit(None).cast("int"), "rejected": F.lit(False)})
 
 
-Scorer = LexiconScorer | ModelScorer
+Scorer = LexiconScorer | ModelScorer | NoScorer

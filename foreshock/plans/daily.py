@@ -5,28 +5,28 @@ import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import cache, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreshock import defaults
 from foreshock.models.ensembles import RANDOM_FOREST, Ensemble
-from foreshock.plans.employers.labels import build_labels
+from foreshock.plans.employers.labels import label_inputs, update_labels
 from foreshock.plans.features.latest import last_known_features
 from foreshock.plans.features.matrix import feature_matrix, publish_matrix
 from foreshock.plans.features.staging import Sources
-from foreshock.plans.ingest.fundamentals import load_fundamentals
-from foreshock.plans.ingest.macro import load_macro
+from foreshock.plans.ingest.fundamentals import update_fundamentals
+from foreshock.plans.ingest.macro import update_macro
 from foreshock.plans.ingest.market import is_beyond, load_market
-from foreshock.plans.ingest.notices import load_notices
+from foreshock.plans.ingest.notices import update_notices
 from foreshock.plans.quality.data_tests import check_matrix_columns
-from foreshock.plans.sentiment.daily import TEXT_SOURCES, load_sentiment
-from foreshock.plans.sentiment.tone import TextModels
+from foreshock.plans.sentiment.daily import TEXT_SOURCES, SentimentLoad
+from foreshock.plans.sentiment.tone import TextModels, choose_scorer
 from foreshock.plans.serving.scoring import score_and_log, train_first_model
 from foreshock.schemas import SCORES
-from foreshock.sources.landing import Landing
-from foreshock.sources.notices import read_state_registers
+from foreshock.sources.landing import GivenTable, Landing
+from foreshock.stores.history import changed_inputs
 from foreshock.stores.model_store import ServingModel
 from foreshock.stores.table import month_of
 from foreshock.stores.warehouse import Warehouse
@@ -34,6 +34,8 @@ from foreshock.workspace import concurrently, materialize, union_all
 
 log = logging.getLogger(__name__)
 
+_AFTER_THE_LOADS = {"matrix", "column_tests", "scoring"}
+
 
 @dataclass
 class DailyRun:
@@ -49,9 +51,10 @@ class DailyRun:
     text_models: TextModels = ()
 
     def __post_init__(self) -> None:
-        self._is_past = is_beyond(self.warehouse.market, self.run_date)
+        newest_run = self.warehouse.newest_run() or self.run_date
+        self._is_past = newest_run > self.run_date or is_beyond(self.warehouse.market, self.run_date)
         self._stages = self.warehouse.stage_log("past_run" if self._is_past else "daily_run")
-        self._finished = self._stages.finished(self.run_date)
+        self._finished = set(self._stages.finished(self.run_date))
         self._recording = threading.Lock()
 
     def run(self, serving_model: Callable[[], ServingModel | None]) -> DataFrame:
@@ -72,7 +75,22 @@ class DailyRun:
         self._stages.clear()
         return matrix
 
+    @cached_property
+    def _sentiment_load(self) -> SentimentLoad:
+        return SentimentLoad(self.warehouse, self.landing, choose_scorer(self.landing, self.text_models))
+
+    def _reopen_outdated(self) -> None:
+        """A stage that finished with other companies or another scorer is unfinished again, with all that follow it."""
+        inputs = {"sentiment": self._sentiment_load.inputs, "labels": label_inputs(self.landing.table("companies"))}
+        for stage, table in {"sentiment": self.warehouse.sentiment, "labels": self.warehouse.labels}.items():
+            if stage in self._finished and table.is_readable() and changed_inputs(table, inputs[stage]):
+                self._finished -= {stage, *_AFTER_THE_LOADS}
+                self._stages.reset(self._finished, self.run_date)
+
     def _build(self) -> DataFrame:
+        self.warehouse.begin_run(self.run_date)
+        if self._finished:
+            self._reopen_outdated()
         chains = [[self.market], [self.fundamentals], [self.sentiment], [self.macro], [self.notices, self.labels]]
         concurrently(self.landing.spark, [partial(self._in_turn, *chain) for chain in chains])
         self._in_turn(self.matrix)
@@ -96,19 +114,19 @@ class DailyRun:
         load_market(self.warehouse.market, self.landing, self.run_date)
 
     def fundamentals(self) -> None:
-        load_fundamentals(self.warehouse, self.landing.spread("statement_responses"), self.run_date)
+        update_fundamentals(self.warehouse, self.landing, self.run_date)
 
     def sentiment(self) -> None:
-        load_sentiment(self.warehouse, self.landing, self.text_models)
+        self._sentiment_load.run()
 
     def macro(self) -> None:
-        load_macro(self.warehouse.macro, self.landing.table("macro_responses"))
+        update_macro(self.warehouse.macro, self.landing)
 
     def notices(self) -> None:
-        load_notices(self.warehouse, read_state_registers(self.landing), self.run_date)
+        update_notices(self.warehouse, self.landing, self.run_date)
 
     def labels(self) -> None:
-        build_labels(self.warehouse.labels, self.warehouse.notices.read(), self.landing.table("companies"))
+        update_labels(self.warehouse.labels, self.warehouse.notices.read(), self.landing.table("companies"))
 
     def matrix(self) -> None:
         publish_matrix(self.warehouse, feature_matrix(Sources.from_warehouse(self.warehouse)), self.run_date)
@@ -127,7 +145,7 @@ def run_report(warehouse: Warehouse, matrix: DataFrame, run_date: date) -> DataF
 
 
 def _serving_model(warehouse: Warehouse, landing: Landing, first_model: Ensemble | None) -> ServingModel | None:
-    train_first_model(warehouse.models, landing, first_model)
+    train_first_model(warehouse, landing, first_model)
     return warehouse.models.load_serving()
 
 
@@ -139,14 +157,20 @@ def daily_run(
     strict: bool = False,
     first_model: Ensemble | None = RANDOM_FOREST,
     text_models: TextModels = (),
+    companies: GivenTable = None,
+    word_list: GivenTable = None,
 ) -> DataFrame:
     """Run the five loads, resolve notices, build and test the matrix, and score every company.
 
     A run sees only what had arrived by the end of ``run_date``; without one it sees everything, on the default day.
     With ``strict``, a failed column test stops the run before scoring. A warehouse that never had a model gets
     ``first_model`` fitted on the landed training matrix; if there is still no model, scoring is skipped with a warning.
+
+    ``companies`` and ``word_list`` take the place of the landed tables. When either differs from what the warehouse was
+    built with, past news is scored and old notices are resolved anew, so that it ends up as a new warehouse would.
     """
-    landing = Landing(spark, input_dir, optional=TEXT_SOURCES, through=run_date)
+    given = {"companies": companies, "tone_lexicon": word_list}
+    landing = Landing(spark, input_dir, optional=TEXT_SOURCES, through=run_date, given=given)
     warehouse = Warehouse(spark, output_dir)
     run = DailyRun(landing, warehouse, run_date or defaults.RUN_DATE, strict, text_models)
     return run_report(warehouse, run.run(partial(_serving_model, warehouse, landing, first_model)), run.run_date)

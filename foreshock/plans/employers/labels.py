@@ -5,11 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foreshock.operators.fingerprint import fingerprint
 from foreshock.operators.tally import Tally
 from foreshock.plans.employers.matching import resolve_employers
 from foreshock.plans.ingest.notices import notices_table
 from foreshock.schemas import LABELS
 from foreshock.sources.landing import Landing
+from foreshock.stores.history import changed_inputs
 from foreshock.stores.table import Table
 from foreshock.stores.warehouse import Warehouse
 
@@ -22,18 +24,39 @@ def notice_labels(notices: DataFrame, companies: DataFrame) -> DataFrame:
     return resolved.withColumn("employees_affected", F.col("employees_affected").cast("double")).select(*LABELS.names)
 
 
-def build_labels(table: Table, notices: DataFrame, companies: DataFrame) -> None:
-    """Write the labels of the given notices, unless there are none, and report how many resolved."""
-    labels = Tally(notice_labels(notices, companies), matched=F.count("ticker"), other=F.count_if(F.isnull("ticker")))
-    table.replace_unless_empty(labels.rows)
-    log.info("Notices: %(matched)d matched, %(other)d unresolved", labels.counts())
+def write_labels(table: Table, labels: DataFrame, notes: dict | None = None) -> None:
+    """Write the labels, unless there are none, and report how many resolved."""
+    counted = Tally(labels, matched=F.count("ticker"), other=F.count_if(F.isnull("ticker")))
+    table.replace_unless_empty(counted.rows, notes)
+    log.info("Notices: %(matched)d matched, %(other)d unresolved", counted.counts())
+
+
+def label_inputs(companies: DataFrame) -> dict[str, str]:
+    """Fingerprints of what labels depend on besides their notices."""
+    return {"universe": fingerprint(companies)}
+
+
+def update_labels(table: Table, notices: DataFrame, companies: DataFrame) -> None:
+    """Resolve the notices that have no label yet, or all anew if the companies have changed.
+
+    An added company may be closer to an old notice than the one that it went to.
+    """
+    inputs = label_inputs(companies)
+    if not table.is_readable() or changed_inputs(table, inputs):
+        labels = notice_labels(notices, companies)
+    else:
+        labels = table.read().join(notices, "first_notice_id", "left_semi")
+        unlabelled = notices.join(table.read(), "first_notice_id", "left_anti")
+        if not unlabelled.isEmpty():
+            labels = labels.unionByName(notice_labels(unlabelled, companies))
+    write_labels(table, labels, inputs)
 
 
 def notice_labels_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resolve the landed notices and write the label table. Without notices, existing labels are kept."""
     landing = Landing(spark, input_dir)
     table = Warehouse(spark, output_dir).labels
-    build_labels(table, notices_table(landing), landing.table("companies"))
+    write_labels(table, notice_labels(notices_table(landing), landing.table("companies")))
     return table.read()
 
 

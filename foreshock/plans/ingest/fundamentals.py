@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from foreshock import defaults
 from foreshock.operators.tally import Tally
 from foreshock.operators.temporal import forward_fill_daily
-from foreshock.schemas import FUNDAMENTALS, RATIO_FEATURES
+from foreshock.schemas import DATE, DOUBLE, INT, LONG, RATIO_FEATURES, STRING, schema_of
 from foreshock.sources.landing import Landing
 from foreshock.sources.statements import (
     BALANCE_SHEET,
@@ -19,12 +19,17 @@ from foreshock.sources.statements import (
     STATEMENT_FIELDS,
     flatten_reports,
 )
-from foreshock.stores.progress import WAVES, waves_of
+from foreshock.stores.history import Increment
+from foreshock.stores.progress import WAVES
+from foreshock.stores.table import Table
 from foreshock.stores.warehouse import Warehouse
 from foreshock.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+_AMOUNTS = dict.fromkeys((*STATEMENT_FIELDS, *RATIO_FEATURES), DOUBLE)
+REPORTS = schema_of(response_id=LONG, report_no=INT, ticker=STRING, report_kind=STRING, fiscal_date=DATE, **_AMOUNTS)
+
 
 def _arrival() -> Column:
     return F.struct("response_id", "report_no")
@@ -66,34 +71,51 @@ def fundamentals_table(landing: Landing) -> DataFrame:
     return quarterly_ratios(flatten_reports(landing.spread("statement_responses")))
 
 
-def load_fundamentals(warehouse: Warehouse, responses: DataFrame, run_date: date, waves: int = WAVES) -> None:
-    """Work out the ratios wave by wave, then replace the stored ones.
+def parsed_reports(warehouse: Warehouse) -> Table:
+    """The table of the reports that have been read from their responses. A report that is there twice counts once."""
+    return warehouse.table("statement_reports", REPORTS)
+
+
+def load_fundamentals(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    run_date: date,
+    waves: int = WAVES,
+    afresh: bool = True,
+    notes: dict | None = None,
+) -> None:
+    """Parse the responses wave by wave, then replace the stored ratios. Unless ``afresh``, earlier reports count too.
 
-    Waves collect in a table of their own. A restart on the same day keeps the rows of finished tickers there.
+    A restart on the same day skips the finished tickers and keeps their reports. What has landed for those in the
+    meantime is then unread, so a restart does not commit ``notes``, the place in the feed.
     """
-    staged = warehouse.table("fundamentals_waves", FUNDAMENTALS)
-    progress = warehouse.progress("fundamentals")
-    finished = progress.finished(run_date)
-    if finished is not None and staged.is_readable():
-        staged.replace(staged.read().join(finished.toDF("ticker"), "ticker", "left_semi"))
-    else:
+    parsed, progress = parsed_reports(warehouse), warehouse.progress("fundamentals")
+    is_restart = progress.finished(run_date) is not None and parsed.is_readable()
+    if not is_restart:
         progress.clear()
-        staged.clear()
-    pending = progress.pending(responses, "ticker", run_date)
+        if afresh:
+            parsed.clear()
     skipped = 0
-    for in_wave in waves_of("ticker", waves):
-        batch = pending.where(in_wave)
+    for wave in progress.in_waves(responses, "ticker", run_date, waves):
         unusable = F.col("report_no").isNull() | (F.col("ticker").isNull() & (F.col("report_no") == 1))
-        reports = Tally(flatten_reports(batch), unusable=F.count_if(unusable))
-        staged.append(quarterly_ratios(reports.rows))
-        progress.record(batch.select("ticker"), run_date)
+        reports = Tally(flatten_reports(wave), unusable=F.count_if(unusable))
+        parsed.append(reports.rows.dropna(subset=list(REPORT_KEY)))
         skipped += reports.counts()["unusable"]
     if skipped:
         log.warning("Skipped %d statement responses without a ticker or without reports", skipped)
-    warehouse.fundamentals.replace(staged.read())
+    if notes and not is_restart:
+        parsed.annotate(notes)
+    warehouse.fundamentals.replace(quarterly_ratios(parsed.read()))
     progress.clear()
 
 
+def update_fundamentals(warehouse: Warehouse, landing: Landing, run_date: date) -> None:
+    """Bring the stored ratios up to date, parsing only the responses that have landed since the last such update."""
+    new = Increment(parsed_reports(warehouse), landing, "statement_responses")
+    responses = landing.spread("statement_responses", new.rows) if new.is_whole else new.rows
+    load_fundamentals(warehouse, responses, run_date, WAVES if new.is_whole else 1, new.is_whole, new.notes)
+
+
 def fundamentals_load(
     spark: SparkSession,
     input_dir: str,

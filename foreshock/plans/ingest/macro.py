@@ -9,6 +9,7 @@ from foreshock.operators.tally import Tally
 from foreshock.operators.temporal import forward_fill_daily
 from foreshock.sources.labour import answered_series, monthly_observations
 from foreshock.sources.landing import Landing
+from foreshock.stores.history import Increment
 from foreshock.stores.table import Table
 from foreshock.stores.warehouse import Warehouse
 
@@ -40,16 +41,30 @@ def macro_table(landing: Landing) -> DataFrame:
     return monthly_rates(answered_series(landing.table("macro_responses")))
 
 
-def load_macro(table: Table, responses: DataFrame) -> None:
-    """Replace the stored table, and report the responses that could not be used."""
+def load_macro(table: Table, responses: DataFrame, afresh: bool = True, notes: dict | None = None) -> None:
+    """Write the table, and report the responses that could not be used.
+
+    Unless ``afresh``, the responses are later than those behind the stored rates, and revise only what they report.
+    """
     problems = {problem: F.count_if(F.col("outcome") == problem) for problem in ("failed", "unreadable")}
     answers = Tally(answered_series(responses), **problems)
-    table.replace(monthly_rates(answers.rows))
+    rates = monthly_rates(answers.rows)
+    if not afresh:
+        stored = table.read()
+        revised = [F.coalesce(rates[name], stored[name]).alias(name) for name in SERIES_COLUMNS.values()]
+        rates = rates.join(stored, "month_end", "full").select("month_end", *revised)
+    table.replace(rates, notes)
     for problem, count in answers.counts().items():
         if count:
             log.warning("Skipped %d %s macro responses", count, problem)
 
 
+def update_macro(table: Table, landing: Landing) -> None:
+    """Bring the stored rates up to date, parsing only the responses that have landed since the last such update."""
+    new = Increment(table, landing, "macro_responses")
+    load_macro(table, new.rows, new.is_whole, new.notes)
+
+
 def macro_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the macro table from the landed labour statistics."""
     table = Warehouse(spark, output_dir).macro

@@ -12,8 +12,9 @@ from foreshock.operators.ordering import arrival_ranges
 from foreshock.schemas import LANDED, NOTICE_SIGHTINGS, NOTICES
 from foreshock.sources.guard import missing_columns
 from foreshock.sources.landing import Landing
-from foreshock.sources.notices import NOTICE_KEY, notice_sightings, read_state_registers
-from foreshock.stores.progress import WAVES, waves_of
+from foreshock.sources.notices import NOTICE_KEY, healthy_registers, notice_sightings, read_state_registers
+from foreshock.stores.history import Increment
+from foreshock.stores.progress import WAVES
 from foreshock.stores.table import Table
 from foreshock.stores.warehouse import Warehouse
 
@@ -33,27 +34,41 @@ def notices_table(landing: Landing) -> DataFrame:
     return distinct_notices(notice_sightings(read_state_registers(landing)))
 
 
-def load_notices(warehouse: Warehouse, scraped: DataFrame, run_date: date, waves: int = WAVES) -> None:
-    """Add a scrape to the stored notices. A restart on the same day skips the states that are finished.
+def seen_notices(warehouse: Warehouse) -> Table:
+    """The table of the scraped rows by id, so that one that is delivered in two runs is still a single sighting."""
+    return warehouse.table("notice_sightings", NOTICE_SIGHTINGS)
 
-    Scraped rows are kept by id, so that one delivered in two runs is still a single sighting.
+
+def load_notices(
+    warehouse: Warehouse, scraped: DataFrame, run_date: date, waves: int = WAVES, notes: dict | None = None
+) -> None:
+    """Add a scrape to the stored notices.
+
+    A restart on the same day skips the states that are finished, and so does not commit ``notes``, the place in the
+    feed.
     """
-    seen = warehouse.table("notice_sightings", NOTICE_SIGHTINGS)
-    progress = warehouse.progress("notices")
+    seen, progress = seen_notices(warehouse), warehouse.progress("notices")
     warehouse.notices.clear_if_unreadable()
     seen.clear_if_unreadable()
-    if not seen.months():
+    is_restart = bool(seen.months()) and progress.finished(run_date) is not None
+    if not is_restart:
         progress.clear()
-    pending, known = progress.pending(scraped, "state_code", run_date), seen.read()
-    for in_wave in waves_of("state_code", waves):
-        batch = pending.where(in_wave)
-        seen.append(notice_sightings(batch).join(known, "notice_id", "left_anti"))
-        progress.record(batch.select("state_code"), run_date)
+    known = seen.read()
+    for wave in progress.in_waves(scraped, "state_code", run_date, waves):
+        seen.append(notice_sightings(wave).join(known, "notice_id", "left_anti"))
+    if notes and not is_restart:
+        seen.annotate(notes)
     combined = overlay(warehouse.notices.read(), distinct_notices(seen.read()), _SAME_NOTICE)
     warehouse.notices.replace_unless_empty(combined)
     progress.clear()
 
 
+def update_notices(warehouse: Warehouse, landing: Landing, run_date: date) -> None:
+    """Add the notices that have been scraped since the last such update."""
+    new = Increment(seen_notices(warehouse), landing, "layoff_notices", healthy_registers(landing))
+    load_notices(warehouse, new.rows, run_date, WAVES if new.is_whole else 1, new.notes)
+
+
 def notices_load(
     spark: SparkSession,
     input_dir: str,

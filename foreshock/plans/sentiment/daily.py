@@ -2,6 +2,9 @@
 
 The daily load and the hourly stream both write it. The load keeps its own place and has the last word on the days that
 it has finished. It stores the news of its last, open day apart, and the stream blends its newer feed scores with those.
+
+Stored scores also depend on the tracked companies and on the scorer. Fingerprints of both are committed with the rows,
+so the load notices by itself when history has to be scored again.
 """
 
 import logging
@@ -14,18 +17,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreshock.operators.dedup import overlay
+from foreshock.operators.fingerprint import fingerprint
+from foreshock.operators.joins import Lookup
 from foreshock.operators.rolling import rolling_mean
 from foreshock.operators.temporal import by_entity, distinct_days, fill_days
-from foreshock.operators.tone import Scorer
+from foreshock.operators.tone import ModelScorer, Scorer
 from foreshock.plans.sentiment.mentions import MentionFinder, distressed, with_run_date
-from foreshock.plans.sentiment.tone import TextModels, choose_scorer, news_scores
+from foreshock.plans.sentiment.tone import TEXT_COUNTS, TextModels, choose_scorer, news_scores, text_counts
 from foreshock.schemas import DATE, DOUBLE, INT, LONG, SENTIMENT, STRING, schema_of
 from foreshock.sources.arrivals import Arrivals
 from foreshock.sources.landing import Landing
-from foreshock.stores.history import last_day, last_settled_days, open_months, replace_open_months
+from foreshock.stores.history import changed_inputs, last_day, last_settled_days, open_months, replace_open_months
 from foreshock.stores.table import Table
 from foreshock.stores.warehouse import Warehouse
-from foreshock.workspace import concurrently, materialize, small_frame, union_all
+from foreshock.workspace import concurrently, empty_frame, materialize, small_frame, union_all
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +40,7 @@ FIRST_RUN_GAP_DAYS = 7
 LONGEST_LOOKBACK_DAYS = 30
 
 NEWS_SCORES = schema_of(ticker=STRING, run_date=DATE, article_count=LONG, news_score=DOUBLE)
+DAILY_TEXT_COUNTS = schema_of(ticker=STRING, run_date=DATE, **dict.fromkeys(TEXT_COUNTS, LONG))
 
 # Added to the volume that the blend divides by, so that a quiet day scores 0.
 _QUIET_VOLUME = 1e-9
@@ -48,10 +54,10 @@ def lookbacks(days: Sequence[date], previous_run: date | None = None) -> list[tu
     return [(day, min((day - before).days + 1, LONGEST_LOOKBACK_DAYS)) for before, day in pairwise(runs)]
 
 
-def feed_scores(mentions: DataFrame) -> DataFrame:
-    """Per ticker and run day with any mention, their number and mean tone."""
+def feed_scores(mentions: DataFrame, *others: Column) -> DataFrame:
+    """Per ticker and run day with any mention, their number, their mean tone and any ``others`` aggregates."""
     return mentions.groupBy("ticker", "run_date").agg(
-        F.count("*").alias("mention_velocity"), F.avg("tone").alias("feed_score")
+        F.count("*").alias("mention_velocity"), F.avg("tone").alias("feed_score"), *others
     )
 
 
@@ -83,26 +89,25 @@ class _TextSources:
         fetches = (landing.table(name).where(keep).select("fetched_at") for name, keep in self._wanted.items())
         self.days = distinct_days(union_all(fetches), "fetched_at")
 
-    def scores(self, scorer: Scorer, previous_run: date | None = None) -> list[DataFrame]:
-        """The feed scores and the news scores."""
-        landing = self._landing
-        entries, pages = (landing.spread(name).where(keep) for name, keep in self._wanted.items())
+    def scores(self, companies: DataFrame, scorer: Scorer, previous_run: date | None = None) -> list[DataFrame]:
+        """The feed scores and the news scores of at least the given companies."""
+        landing, finder = self._landing, MentionFinder(companies)
+        entries, pages = (finder.narrowed(landing.spread(name).where(keep)) for name, keep in self._wanted.items())
 
         def feeds() -> DataFrame:
             reaches = lookbacks(self.days, previous_run)
             calendar = small_frame(landing.spark, reaches, schema_of(run_date=DATE, lookback=INT))
             hits = distressed(with_run_date(entries).join(F.broadcast(calendar), "run_date"), F.col("lookback"))
-            finder = MentionFinder(landing.table("companies"))
-            return materialize(feed_scores(finder.toned_mentions(hits, "run_date", scorer)))
+            return materialize(feed_scores(finder.toned_mentions(hits, "run_date", scorer), *text_counts()))
 
         return concurrently(landing.spark, [feeds, lambda: materialize(news_scores(pages, scorer))])
 
 
 def sentiment_table(landing: Landing, text_models: TextModels = ()) -> DataFrame:
     """The sentiment of every landed day, without storing it."""
-    texts = _TextSources(landing, {})
-    parts = texts.scores(choose_scorer(landing, text_models))
-    return with_mean(daily_scores(landing.table("companies"), texts.days, parts, blend()))
+    texts, companies = _TextSources(landing, {}), landing.table("companies")
+    parts = texts.scores(companies, choose_scorer(landing, text_models))
+    return with_mean(daily_scores(companies, texts.days, parts, blend()))
 
 
 def merge_sentiment(table: Table, scores: DataFrame, since: date, notes: dict | None = None) -> None:
@@ -124,38 +129,106 @@ def open_news(warehouse: Warehouse) -> Table:
     return warehouse.table("open_news", NEWS_SCORES)
 
 
-def load_sentiment(warehouse: Warehouse, landing: Landing, text_models: TextModels = ()) -> None:
-    """Score the days from the open one on, or from an earlier one for which more has landed since."""
-    table = warehouse.sentiment
-    table.clear_if_unreadable()
-    notes, since = table.notes(), open_day(table)
-    feeds = concurrently(landing.spark, [partial(Arrivals, landing, name, notes.get(name)) for name in TEXT_SOURCES])
-    wanted = {}
-    if since and not any(feed.has_stragglers for feed in feeds):
-        first = min(since, *(feed.first_new_day or since for feed in feeds))
-        for name, feed in zip(TEXT_SOURCES, feeds, strict=True):
-            wanted[name] = (F.col("fetched_at").cast("date") >= first) & (feed.is_unsettled if first == since else True)
-    texts = _TextSources(landing, wanted)
-    if not texts.days:
-        log.warning("Neither news nor feeds have anything to load; the sentiment table stays as it is")
-        return
-    first, last = texts.days[0], texts.days[-1]
-    parts = texts.scores(choose_scorer(landing, text_models), last_day(table, before=first) if since else None)
-    keep_news = partial(open_news(warehouse).replace, parts[1].where(F.col("run_date") == last))
-    *marks, _ = concurrently(landing.spark, [*(partial(feed.mark, last) for feed in feeds), keep_news])
-    scores = daily_scores(landing.table("companies"), texts.days, parts, blend())
-    merge_sentiment(table, scores, first, {"open_day": str(last), **dict(zip(TEXT_SOURCES, marks, strict=True))})
+class SentimentLoad:
+    """Brings a warehouse's sentiment table up to the landed texts, the tracked companies and the ``scorer``."""
+
+    def __init__(self, warehouse: Warehouse, landing: Landing, scorer: Scorer):
+        self._warehouse, self._landing, self._scorer = warehouse, landing, scorer
+        self._table = warehouse.sentiment
+        self._companies = landing.table("companies").select("ticker", "company_name")
+        self._scored_companies = warehouse.table("sentiment_universe", self._companies.schema)
+        self.inputs = {"universe": fingerprint(self._companies), "scorer": scorer.version}
+
+    def run(self, whole: bool = False) -> DataFrame:
+        """Score what is out of date, then the new days or the ``whole`` history; returns those days' text counts."""
+        self._table.clear_if_unreadable()
+        self._scored_companies.clear_if_unreadable()
+        since = None if whole else open_day(self._table)
+        if since and (changed := changed_inputs(self._table, self.inputs)):
+            log.info("The %s changed; scoring the sentiment history again", " and the ".join(changed))
+            self._rescore(self._companies if "scorer" in changed else self._added_or_renamed(), since)
+        counts = self._load_days(since)
+        if self._scored_companies.notes() != self.inputs:
+            self._scored_companies.replace(self._companies, self.inputs)
+        return counts
+
+    def _added_or_renamed(self) -> DataFrame:
+        """A company's scores depend on no other company, so the history of the others stands."""
+        scored = self._scored_companies
+        if not scored.notes() or changed_inputs(self._table, scored.notes()):
+            return self._companies
+        return materialize(self._companies.subtract(scored.read()))
+
+    def _rescore(self, companies: DataFrame, through: date) -> None:
+        texts = _TextSources(self._landing, dict.fromkeys(TEXT_SOURCES, F.col("fetched_at").cast("date") <= through))
+        self._restate(daily_scores(companies, texts.days, self._score(texts, companies), blend()), self.inputs)
+
+    def _load_days(self, since: date | None) -> DataFrame:
+        """Score the days from ``since`` on, or from an earlier one for which more has landed."""
+        spark, landing, notes = self._landing.spark, self._landing, self._table.notes()
+        feeds = concurrently(spark, [partial(Arrivals, landing, name, notes.get(name)) for name in TEXT_SOURCES])
+        wanted = {}
+        if since and not any(feed.has_stragglers for feed in feeds):
+            first = min(since, *(feed.first_new_day or since for feed in feeds))
+            is_open = F.col("fetched_at").cast("date") >= first
+            for name, feed in zip(TEXT_SOURCES, feeds, strict=True):
+                wanted[name] = is_open & feed.is_unsettled if first == since else is_open
+        texts = _TextSources(landing, wanted)
+        if not texts.days:
+            log.warning("Neither news nor feeds have anything to load; the sentiment table stays as it is")
+            return empty_frame(spark, DAILY_TEXT_COUNTS)
+        parts, last = self._score(texts, self._companies), texts.days[-1]
+        keep_news = partial(open_news(self._warehouse).replace, parts[1].where(F.col("run_date") == last))
+        *marks, _ = concurrently(spark, [*(partial(feed.mark, last) for feed in feeds), keep_news])
+        scores = daily_scores(self._companies, texts.days, parts, blend())
+        notes = {"open_day": str(last), **dict(zip(TEXT_SOURCES, marks, strict=True)), **self.inputs}
+        if since:
+            merge_sentiment(self._table, scores, texts.days[0], notes)
+        else:
+            self._restate(scores, notes)
+        return union_all(parts).groupBy("ticker", "run_date").agg(*[F.sum(name).alias(name) for name in TEXT_COUNTS])
+
+    def _score(self, texts: _TextSources, companies: DataFrame) -> list[DataFrame]:
+        previous_run = last_day(self._table, before=texts.days[0]) if texts.days and open_day(self._table) else None
+        parts = texts.scores(companies, self._scorer, previous_run)
+        log.info("Scored %d days; scorer: %s", len(texts.days), self._scorer.version)
+        if isinstance(self._scorer, ModelScorer):
+            scored, rejected = (count or 0 for count in union_all(parts).agg(*map(F.sum, TEXT_COUNTS)).first())
+            level = logging.WARNING if rejected else logging.INFO
+            log.log(level, "The model rejected %d of %d articles and mentions", rejected, scored + rejected)
+        return parts
+
+    def _restate(self, scores: DataFrame, notes: dict) -> None:
+        """Put scores of any age over the stored ones, and drop the companies that are no longer tracked."""
+        if self._table.months():
+            kept = Lookup(self._companies.select("ticker"), ["ticker"]).join(self._table.read(), "left_semi")
+            scores = overlay(by_entity(kept, ["ticker"]), by_entity(scores, ["ticker"]), ["ticker", "run_date"])
+        self._table.replace(with_mean(scores), self._table.notes() | notes)
 
 
 def sentiment_daily_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, text_models: TextModels = ()
 ) -> DataFrame:
     """Bring the sentiment table up to date from news pages and feed entries; either source may be missing."""
-    warehouse = Warehouse(spark, output_dir)
-    load_sentiment(warehouse, Landing(spark, input_dir, optional=TEXT_SOURCES), text_models)
+    warehouse, landing = Warehouse(spark, output_dir), Landing(spark, input_dir, optional=TEXT_SOURCES)
+    SentimentLoad(warehouse, landing, choose_scorer(landing, text_models)).run()
     return warehouse.sentiment.read()
 
 
+def sentiment_model_load(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, text_models: TextModels = ()
+) -> DataFrame:
+    """Score all news and mentions into the sentiment table with your own model, which gets each text whole.
+
+    A text on which the model raises is set aside: it has no tone, but still counts in the volumes that weigh news
+    against feeds. Each row says how many of its texts were scored and rejected. If no model loads, the word list steps
+    in; without that, all scores are 0.
+    """
+    warehouse, landing = Warehouse(spark, output_dir), Landing(spark, input_dir, optional=TEXT_SOURCES)
+    counts = SentimentLoad(warehouse, landing, choose_scorer(landing, text_models, window=None)).run(whole=True)
+    return warehouse.sentiment.read().join(counts, ["ticker", "run_date"], "left").fillna(0, list(TEXT_COUNTS))
+
+
 def feed_daily_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every company's distress mentions and their mean tone on every day that the feeds were polled."""
     landing = Landing(spark, input_dir)

@@ -58,8 +58,8 @@ def distressed(entries: DataFrame, lookback_days: Column | int = LOOKBACK_DAYS,
 
 
 def _stored_once(hits: DataFrame, day: str) -> DataFrame:
-    """The feed is the largest table, so it is scanned once and only its hits are read again."""
-    return materialize(hits.select("entry_id", "ticker", day, "text").distinct())
+    """The feed is the largest table, so it is scanned once and only its hits, as written, are read again."""
+    return materialize(hits.select("entry_id", "ticker", day, entry_text().alias("text")).distinct())
 
 
 class MentionFinder:
@@ -73,20 +73,27 @@ class MentionFinder:
         self._names = WordFinder(companies.select("ticker", F.explode(words).alias("word")), whole_words)
         self._tracked = Lookup(companies.select("ticker"), ["ticker"])
 
+    def narrowed(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows that are filed under another company's ``ticker``, if that takes no shuffle of their texts."""
+        if not self._tracked.is_small:
+            return rows
+        marked = rows.join(F.broadcast(self._tracked.rows.withColumn("_tracked", F.lit(True))), "ticker", "left")
+        return marked.where(F.isnull("ticker") | F.col("_tracked")).drop("_tracked")
+
     def mentions(self, hits: DataFrame, day: str) -> DataFrame:
         """One row per entry_id and ticker, with the entry's ``day`` and ``via`` which kind of feed it came."""
         return self._find(_stored_once(hits, day)).select("entry_id", "ticker", day, "via")
 
     def toned_mentions(self, hits: DataFrame, day: str, scorer: Scorer) -> DataFrame:
-        """One row per entry_id and ticker, with the entry's ``day`` and ``tone``."""
+        """One row per entry_id and ticker, with the entry's ``day``, ``tone`` and whether it was ``rejected``."""
         stored = _stored_once(hits, day)
         tones = scorer(stored.select("entry_id", "text"))
-        return self._find(stored).join(tones, "entry_id").select("entry_id", "ticker", day, "tone")
+        return self._find(stored).join(tones, "entry_id").select("entry_id", "ticker", day, "tone", "rejected")
 
     def _find(self, stored: DataFrame) -> DataFrame:
         on_wire = F.isnull("ticker")
         own = self._tracked.join(stored.where(~on_wire).drop("text"), "left_semi")
-        named = self._names.find(stored.where(on_wire).drop("ticker"))
+        named = self._names.find(stored.where(on_wire).drop("ticker").withColumn("text", F.lower("text")))
         return own.withColumn("via", F.lit("own_feed")).unionByName(named.withColumn("via", F.lit("wire")))
 
 

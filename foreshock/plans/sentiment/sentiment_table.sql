@@ -1,11 +1,7 @@
--- uses: mentions_of_any_age, news_daily_scores
-WITH runs AS (
-    SELECT run_date, least(coalesce(run_date - lag(run_date) OVER (ORDER BY run_date), 7) + 1, 30) AS lookback
-    FROM (SELECT fetched_at::DATE AS run_date FROM feed_entries UNION SELECT fetched_at::DATE FROM news_responses)
-),
-feeds AS (
+-- uses: mentions_of_any_age, news_daily_scores, run_lookbacks
+WITH feeds AS (
     SELECT ticker, run_date, count(*) AS mentions, avg(tone) AS feed_score
-    FROM mentions_of_any_age JOIN runs USING (run_date)
+    FROM mentions_of_any_age JOIN run_lookbacks USING (run_date)
     WHERE age_days <= lookback
     GROUP BY ticker, run_date
 ),
@@ -13,7 +9,7 @@ blended AS (
     SELECT ticker, run_date, coalesce(mentions, 0)::DOUBLE AS mention_velocity,
            (coalesce(news_score * article_count, 0) + coalesce(feed_score * mentions, 0))
                / (coalesce(article_count, 0) + coalesce(mentions, 0) + 1e-9) AS sentiment_score
-    FROM (SELECT ticker, run_date FROM companies, runs)
+    FROM (SELECT ticker, run_date FROM companies, run_lookbacks)
     LEFT JOIN feeds USING (ticker, run_date)
     LEFT JOIN news_daily_scores USING (ticker, run_date)
 )

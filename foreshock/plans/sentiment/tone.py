@@ -1,24 +1,44 @@
 """The tone of single feed entries and news articles."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreshock.functions.numeric import share
-from foreshock.models.text import ModelLoader, first_that_loads
-from foreshock.operators.tone import LexiconScorer, ModelScorer, Scorer
+from foreshock.functions.text import strip
+from foreshock.models.text import model_name, working_loader
+from foreshock.operators.tone import MODEL_WINDOW, LexiconScorer, ModelLoader, ModelScorer, NoScorer, Scorer
 from foreshock.plans.sentiment.mentions import entry_text
 from foreshock.sources.landing import Landing
 from foreshock.sources.news import flatten_articles
 
+log = logging.getLogger(__name__)
+
 TextModels = Sequence[ModelLoader | str]
 
+TEXT_COUNTS = ("scored_texts", "rejected_texts")
+
 
-def choose_scorer(landing: Landing, text_models: TextModels = ()) -> Scorer:
-    """The first of the given pretrained models that loads, or else the landed word list."""
-    loader = first_that_loads(landing.spark, text_models)
-    return ModelScorer(loader) if loader else LexiconScorer(landing.table("tone_lexicon"))
+def choose_scorer(landing: Landing, text_models: TextModels = (), window: int | None = MODEL_WINDOW) -> Scorer:
+    """The first of the given models that loads, or else the landed word list, or else no scorer.
+
+    The choice is made up front, so that all tasks use the same.
+    """
+    for model in text_models:
+        if loader := working_loader(landing.spark, model):
+            return ModelScorer(loader, model_name(model), window)
+    lexicon = landing.if_usable("tone_lexicon")
+    if lexicon is None:
+        log.warning("There is neither a sentiment model nor a word list; texts are counted, and all scores are 0")
+        return NoScorer()
+    return LexiconScorer(lexicon)
+
+
+def text_counts() -> list[Column]:
+    """The aggregates ``TEXT_COUNTS`` of what a scorer returned."""
+    return [F.count("tone").alias("scored_texts"), F.count_if("rejected").alias("rejected_texts")]
 
 
 def _entry_texts(landing: Landing) -> DataFrame:
@@ -26,7 +46,7 @@ def _entry_texts(landing: Landing) -> DataFrame:
 
 
 def news_scores(responses: DataFrame, scorer: Scorer) -> DataFrame:
-    """Per ticker and day of search, the number of articles found and their mean tone.
+    """Per ticker and day of search, the number of articles found, their ``TEXT_COUNTS`` and their mean tone.
 
     A retry replaces the page it repeats, unless it is unusable. Pages are scored first and chosen afterwards, so that
     no body is ever shuffled.
@@ -34,26 +54,28 @@ def news_scores(responses: DataFrame, scorer: Scorer) -> DataFrame:
     page = ["ticker", "run_date", "page_no"]
     articles = flatten_articles(responses.dropna(subset=["ticker"]))
     usable_id = F.when(F.col("usable"), F.col("response_id")).alias("usable_id")
-    tones = scorer(articles.select(*page, usable_id, "article_no", F.col("article_text").alias("text")))
-    sums = {"articles": F.count("article_no"), "scored": F.count("tone"), "tone_sum": F.sum("tone")}
-    answers = tones.groupBy(*page, "usable_id").agg(*[total.alias(name) for name, total in sums.items()])
-    pages = answers.groupBy(*page).agg(*[F.max_by(name, "usable_id").alias(name) for name in sums])
+    tones = scorer(articles.select(*page, usable_id, "article_no", "text"))
+    answers = tones.groupBy(*page, "usable_id").agg(
+        F.count("article_no").alias("article_count"), *text_counts(), F.sum("tone").alias("tone_sum")
+    )
+    counts = ["article_count", *TEXT_COUNTS]
+    pages = answers.groupBy(*page).agg(*[F.max_by(name, "usable_id").alias(name) for name in (*counts, "tone_sum")])
     return pages.groupBy("ticker", "run_date").agg(
-        F.coalesce(F.sum("articles"), F.lit(0)).alias("article_count"),
-        share(F.sum("tone_sum"), F.sum("scored")).alias("news_score"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts],
+        share(F.sum("tone_sum"), F.sum("scored_texts")).alias("news_score"),
     )
 
 
 def entry_tone(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every feed entry scored with the word list."""
     landing = Landing(spark, input_dir)
-    return choose_scorer(landing)(_entry_texts(landing))
+    return LexiconScorer(landing.table("tone_lexicon"))(_entry_texts(landing)).drop("rejected")
 
 
 def text_model_tone(spark: SparkSession, input_dir: str, text_models: TextModels = ()) -> DataFrame:
     """Every feed entry scored with the first of your pretrained models that loads, or else with the word list.
 
-    ``scorer`` says which of the two it was.
+    ``scorer`` says which of the two it was. An entry that the model fails on has no tone.
     """
     landing = Landing(spark, input_dir)
     scorer = choose_scorer(landing, text_models)
@@ -63,10 +85,11 @@ def text_model_tone(spark: SparkSession, input_dir: str, text_models: TextModels
 def news_articles_flatten(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row per article of every landed search page, with the text to be scored."""
     articles = flatten_articles(Landing(spark, input_dir).spread("news_responses")).dropna(subset=["article_no"])
-    return articles.select("response_id", "article_no", "ticker", "run_date", "article_text", "published_at")
+    text = strip(F.col("text")).alias("article_text")
+    return articles.select("response_id", "article_no", "ticker", "run_date", text, "published_at")
 
 
 def news_daily_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many articles the news search found for each company and day, and their mean tone."""
     landing = Landing(spark, input_dir)
-    return news_scores(landing.spread("news_responses"), choose_scorer(landing))
+    return news_scores(landing.spread("news_responses"), choose_scorer(landing)).drop(*TEXT_COUNTS)

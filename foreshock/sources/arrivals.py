@@ -7,7 +7,7 @@ the row count, which the footers give, proves that they did: otherwise the job i
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreshock.schemas import ARRIVED_AT, LANDED
@@ -25,14 +25,14 @@ class Mark(NamedTuple):
 
 
 class Arrivals:
-    """The feed ``name`` now, compared with the ``Mark`` that a job stored, as a list, with its last result.
+    """The feed ``name``, or its readable ``rows``, compared with the ``Mark`` that a job stored with its last result.
 
     ``in_order`` says that nothing but rows with higher ids was added, and ``first_new_day`` when the first of those
     arrived. ``has_stragglers`` says that rows with lower ids were added, or that there is no mark.
     """
 
-    def __init__(self, landing: Landing, name: str, stored: list[int] | None):
-        self.rows = landing.whole_table(name)
+    def __init__(self, landing: Landing, name: str, stored: list[int] | None, rows: DataFrame | None = None):
+        self.rows = landing.whole_table(name) if rows is None else rows
         self.id = LANDED[name].names[0]
         self._day = (F.col(ARRIVED_AT[name]) if name in ARRIVED_AT else F.lit(None)).cast("date")
         self._before = Mark(*stored or (0, _BEFORE_EVERY_ID, _BEFORE_EVERY_ID))

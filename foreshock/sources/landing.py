@@ -1,29 +1,44 @@
 """The folder in which raw feeds land, one ``<table>.parquet`` file or folder each."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreshock.schemas import ARRIVED_AT, LANDED
-from foreshock.sources.guard import lower_case_columns, open_parquet, read_guarded
+from foreshock.sources.guard import conform, lower_case_columns, open_parquet, read_guarded
 from foreshock.stores.files import Location
 
+GivenTable = DataFrame | str | None
+
 _BYTES_WORTH_A_TASK = 64 * 2**10
 
 
 class Landing:
     """The landed tables. Those named ``optional`` read as empty, with a warning, when missing or broken.
 
-    With ``through``, the raw feeds appear as they were at the end of that day.
+    With ``through``, the raw feeds appear as they were at the end of that day. A table that is ``given``, as a frame
+    or a Parquet path, takes the place of the landed one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, optional: Collection[str] = (), through: date | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        optional: Collection[str] = (),
+        through: date | None = None,
+        given: Mapping[str, GivenTable] | None = None,
+    ):
         self.spark = spark
         self.folder = Location(spark, str(folder))
         self.optional = optional
         self.through = through
+        self._given = {
+            name: conform(rows if isinstance(rows, DataFrame) else spark.read.parquet(rows), LANDED[name])
+            for name, rows in (given or {}).items()
+            if rows is not None
+        }
 
     def location(self, name: str) -> Location:
         return self.folder / f"{name}.parquet"
@@ -40,6 +55,8 @@ class Landing:
 
     def whole_table(self, name: str) -> DataFrame:
         """Like ``table``, whatever ``through`` is."""
+        if name in self._given:
+            return self._given[name]
         path = self.location(name).path
         if name in self.optional:
             return read_guarded(self.spark, [path], LANDED[name]).rows
@@ -47,6 +64,8 @@ class Landing:
 
     def if_usable(self, name: str) -> DataFrame | None:
         """The table with its declared schema, or None and a warning if it is missing, unreadable or incomplete."""
+        if name in self._given:
+            return self.table(name)
         rows, usable = read_guarded(self.spark, [self.location(name).path], LANDED[name])
         return self.arrived(name, rows) if usable else None
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreshock.functions.parsing import json_records, parse_utc_time
-from foreshock.functions.text import join_text, strip
+from foreshock.functions.text import join_text
 
 
 def flatten_articles(responses: DataFrame) -> DataFrame:
@@ -22,6 +22,6 @@ def flatten_articles(responses: DataFrame) -> DataFrame:
     return pages.select(*heading, F.posexplode_outer("articles").alias("index", "article")).select(
         *heading,
         (F.col("index") + 1).alias("article_no"),
-        strip(join_text(article["title"], article["description"])).alias("article_text"),
+        join_text(article["title"], article["description"]).alias("text"),
         parse_utc_time(article["publishedAt"]).alias("published_at"),
     )

@@ -36,10 +36,11 @@ def read_state_registers(landing: Landing) -> DataFrame:
     Where each register lands in its own ``state_code=<code>`` folder, one that cannot be read is reported and
     skipped, and the others are read in a single scan.
     """
-    return landing.arrived("layoff_notices", _healthy_registers(landing))
+    return landing.arrived("layoff_notices", healthy_registers(landing))
 
 
-def _healthy_registers(landing: Landing) -> DataFrame:
+def healthy_registers(landing: Landing) -> DataFrame:
+    """Like ``read_state_registers``, whenever the notices arrived."""
     spark = landing.spark
     schema = LANDED["layoff_notices"]
     root = landing.location("layoff_notices")

@@ -4,9 +4,12 @@ Each is a ``.sql`` file beside its job. A line ``-- uses: a, b`` lets it read ot
 """
 
 import re
+from datetime import date
 from functools import cache
 from pathlib import Path
 
+from foreshock.schemas import ARRIVED_AT
+
 
 @cache
 def _statements() -> dict[str, str]:
@@ -18,7 +21,12 @@ def _with_dependencies(name: str) -> list[str]:
     return [needed for other in used.split(", ") if other for needed in _with_dependencies(other)] + [name]
 
 
-def spec(name: str) -> str:
-    """The statement in ``<name>.sql`` as one query over the landed tables."""
-    parts = [f"{part} AS (\n{_statements()[part]})" for part in dict.fromkeys(_with_dependencies(name))]
-    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+def spec(name: str, through: date | None = None, **tables: str) -> str:
+    """The statement in ``<name>.sql`` as one query over the landed tables, as they were at the end of ``through``.
+
+    ``tables`` are queries that it reads under their names, in place of landed tables or beside them.
+    """
+    feeds = ARRIVED_AT if through else {}
+    arrived = {feed: f"FROM main.{feed} WHERE ({at}::DATE > '{through}') IS NOT true" for feed, at in feeds.items()}
+    parts = arrived | tables | {part: _statements()[part] for part in _with_dependencies(name)}
+    return "WITH " + ",\n".join(f"{part} AS (\n{query})" for part, query in parts.items()) + f"\nSELECT * FROM {name}"

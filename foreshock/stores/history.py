@@ -2,27 +2,67 @@
 
 import logging
 from datetime import date, timedelta
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreshock.operators.joins import Lookup
 from foreshock.operators.rolling import last_rows
 from foreshock.operators.temporal import distinct_days
-from foreshock.stores.table import Table, month_of
+from foreshock.sources.arrivals import Arrivals
+from foreshock.sources.landing import Landing
+from foreshock.stores.table import UNDATED, Table, month_of
 from foreshock.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# Only the second version of Spark's Parquet source can answer an aggregate from the footers.
+_FOOTER_SETTINGS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
+
+class Increment:
+    """The ``rows`` of the feed ``name`` that ``table`` may lack, and the ``notes`` to commit once it has them.
+
+    It ``is_whole`` if the table is new or unreadable, or if the feed has changed behind the table's mark. Some of the
+    rows may have been loaded before, so merging them must be safe to repeat.
+    """
+
+    def __init__(self, table: Table, landing: Landing, name: str, readable_rows: DataFrame | None = None):
+        arrivals = Arrivals(landing, name, table.notes().get("mark") if table.is_readable() else None, readable_rows)
+        self.is_whole = not arrivals.in_order
+        self.rows = landing.arrived(name, arrivals.rows.where(arrivals.is_unsettled))
+        self.notes = {"mark": arrivals.mark(landing.through and landing.through + timedelta(days=1))}
+
+
+def changed_inputs(table: Table, fingerprints: dict[str, str]) -> list[str]:
+    """The inputs whose fingerprint is not the one that was committed with the table's rows."""
+    notes = table.notes()
+    return [name for name, fingerprint in fingerprints.items() if notes.get(name) != fingerprint]
+
+
+@lru_cache(maxsize=1)
+def _footer_session(spark: SparkSession) -> SparkSession:
+    """A sibling session, so that its settings do not reach the jobs that run side by side in ``spark``."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | _FOOTER_SETTINGS).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
+def greatest_day(table: Table) -> DataFrame:
+    """One row with the table's greatest date, from the Parquet statistics of its last month. No data page is read."""
+    paths = table.paths(set(table.months()[-1:]) - {UNDATED})
+    rows = _footer_session(table.folder.spark).read.schema(table.schema).parquet(*paths) if paths else table.read([])
+    return rows.agg(F.max(table.dated_by))
+
 
 def last_day(table: Table, before: date | None = None) -> date | None:
     """The table's greatest date, or the greatest before a given day. At most two months are read."""
     if before is None:
-        rows = table.read(table.months()[-1:])
-    else:
-        months = [month for month in table.months() if month <= month_of(before)]
-        rows = table.read(months[-2:]).where(F.col(table.dated_by) < before)
-    return rows.agg(F.max(table.dated_by)).first()[0]
+        return greatest_day(table).first()[0]
+    months = [month for month in table.months() if month <= month_of(before)]
+    return table.read(months[-2:]).where(F.col(table.dated_by) < before).agg(F.max(table.dated_by)).first()[0]
 
 
 def read_watermark(table: Table, run_date: date, fallback_days: int, known_readable: bool = False) -> date:

@@ -4,34 +4,30 @@ A record counts only on the day it was made: yesterday's partial run must not su
 """
 
 import logging
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreshock.operators.joins import Lookup
 from foreshock.schemas import STRING, schema_of
 from foreshock.stores.files import Journal, Location
 from foreshock.stores.table import Table
+from foreshock.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
 WAVES = 3
 
 
-def waves_of(item: str, waves: int) -> list[Column]:
-    """Conditions that deal all items into waves. A load records its progress after each, so a stop costs one wave."""
-    if waves == 1:
-        return [F.lit(True)]
-    return [F.pmod(F.xxhash64(item), F.lit(waves)) == wave for wave in range(waves)]
-
-
 class Progress:
     """The items, such as tickers or states, that a load has finished. There may be as many as the data has."""
 
     def __init__(self, folder: Location):
         self.table = Table(folder, schema_of(item=STRING))
+        self._recorded_on: date | None = None
 
     def finished(self, run_date: date) -> DataFrame | None:
         """The ``item``s finished on ``run_date``; None if the record is missing, unreadable or of another day."""
@@ -54,10 +50,27 @@ class Progress:
         """The rows whose ``item`` is still to do."""
         return self.mark(rows, item, run_date).where(~F.col("finished")).select(*rows.columns)
 
+    def in_waves(self, rows: DataFrame, item: str, run_date: date, waves: int = WAVES) -> Iterator[DataFrame]:
+        """The pending rows, wave by wave. A wave is recorded when the next is asked for, so a stop costs one wave.
+
+        No Parquet reader can prune by the hash that deals items into waves. So the input is scanned once and staged
+        in a folder per wave, and each wave reads only its own.
+        """
+        spark = rows.sparkSession
+        staged = Location(spark, scratch_folder(spark, "waves"))
+        dealt = self.pending(rows, item, run_date).withColumn("wave", F.pmod(F.xxhash64(item), F.lit(waves)))
+        dealt.write.partitionBy("wave").parquet(staged.path)
+        for folder in staged.children("wave=*"):
+            wave = spark.read.schema(rows.schema).parquet(folder.path)
+            yield wave
+            self.record(wave.select(item), run_date)
+
     def record(self, items: DataFrame, run_date: date) -> None:
         """Add the values of a one-column frame to the day's record."""
-        write = self.table.replace if self.finished(run_date) is None else self.table.append
+        is_begun = self._recorded_on == run_date or self.finished(run_date) is not None
+        write = self.table.append if is_begun else self.table.replace
         write(items.toDF("item").dropna().distinct(), notes={"run_date": run_date.isoformat()})
+        self._recorded_on = run_date
 
     def clear(self) -> None:
         self.table.clear()
@@ -78,7 +91,10 @@ class StageLog:
         return state["stages"] if state.get("run_date") == run_date.isoformat() else []
 
     def record(self, stage: str, run_date: date) -> None:
-        self.journal.write({"run_date": run_date.isoformat(), "stages": [*self.finished(run_date), stage]})
+        self.reset([*self.finished(run_date), stage], run_date)
+
+    def reset(self, finished: Iterable[str], run_date: date) -> None:
+        self.journal.write({"run_date": run_date.isoformat(), "stages": list(finished)})
 
     def clear(self) -> None:
         self.journal.write({})

@@ -71,16 +71,21 @@ class Table:
         """The partitions that hold rows, ascending."""
         return sorted(self._folders())
 
+    def paths(self, months: Iterable[int] | None) -> list[str]:
+        folders = self._folders()
+        wanted = sorted(folders if months is None else set(months) & set(folders))
+        return [(self.folder / name).path for month in wanted for name in folders[month]]
+
     def read(self, months: Iterable[int] | None = None) -> DataFrame:
         """The rows as of now, of all months or of the given ones; no rows if the table was never written."""
         spark = self.folder.spark
-        paths = self._paths(months)
+        paths = self.paths(months)
         return spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(spark, self.schema)
 
     def is_readable(self) -> bool:
         """Whether the table exists and all its files open with the declared columns. Warns if they do not."""
         try:
-            paths = self._paths(None)
+            paths = self.paths(None)
         except ValueError as error:
             log.warning("The manifest of %s is unreadable: %s", self.folder.path, error)
             return False
@@ -121,6 +126,9 @@ class Table:
             self.replace_months(self.read(crowded))
         return sorted(written)
 
+    def annotate(self, notes: dict) -> None:
+        self._commit(self._folders(), self.notes() | notes)
+
     def clear(self) -> None:
         self._commit({}, {})
 
@@ -138,11 +146,6 @@ class Table:
     def _folders(self) -> dict[int, list[str]]:
         return {int(month): held for month, held in self._manifest.read().get("months", {}).items()}
 
-    def _paths(self, months: Iterable[int] | None) -> list[str]:
-        folders = self._folders()
-        wanted = sorted(folders if months is None else set(months) & set(folders))
-        return [(self.folder / name).path for month in wanted for name in folders[month]]
-
     def _month(self) -> Column:
         return F.lit(UNDATED) if self.dated_by is None else month_column(self.dated_by)
 

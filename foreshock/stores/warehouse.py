@@ -1,7 +1,7 @@
 """The layout of everything that the jobs write under one output folder."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -63,6 +63,17 @@ class Warehouse:
         tables = (self.market, self.fundamentals, self.sentiment, self.macro, self.notices, self.matrix)
         return {table.folder.name: table.written_at() for table in tables}
 
+    def newest_run(self) -> date | None:
+        """The latest day whose run has begun to load these tables; None if there is no readable record of one."""
+        try:
+            return date.fromisoformat(Journal(self.folder / "runs").read()["run_date"])
+        except (KeyError, ValueError):
+            return None
+
+    def begin_run(self, run_date: date) -> None:
+        if self.newest_run() != run_date:
+            Journal(self.folder / "runs").write({"run_date": run_date.isoformat()})
+
     def progress(self, job: str) -> Progress:
         return Progress(self.folder / "progress" / job)
 

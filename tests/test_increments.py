@@ -16,7 +16,7 @@ from foreshock.specs import spec
 from foreshock.stores.table import Table
 from foreshock.streaming import alerts, headlines, mentions, prices, statements
 from foreshock.workspace import small_frame
-from tests.support import assert_matches_sql, day, land, landed_table, moment, rows_of, run_sql
+from tests.support import assert_matches_sql, blank_row_groups, day, land, landed_table, moment, rows_of, run_sql
 
 
 def land_part(folder: Path, tables: str, **conditions: str) -> str:
@@ -29,14 +29,6 @@ def damage(table: Table) -> None:
     Path(min(table.read().inputFiles()).removeprefix("file:")).write_bytes(b"twenty-four junk bytes..")
 
 
-def blank_row_groups(path: Path, count: int) -> None:
-    """Destroy the first row groups of a file but not its footer, so that only a reader that skips them succeeds."""
-    end = pq.ParquetFile(path).metadata.row_group(count).column(0).data_page_offset
-    with path.open("r+b") as file:
-        file.seek(4)
-        file.write(b"\xff" * (end - 4))
-
-
 @pytest.mark.parametrize(
     "job, statement, earlier",
     [

@@ -200,3 +200,21 @@ def test_a_feed_of_nothing_but_refusals_is_still_reported(spark, tmp_path, caplo
     refusals = [{"response_id": number, "ticker": "A", "report_kind": "ratios", "body": "{}"} for number in range(3)]
     assert fundamentals.fundamentals_load(spark, land(tmp_path, statement_responses=refusals)).isEmpty()
     assert "Skipped 3 statement responses" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "feed, load",
+    [("statement_responses", fundamentals.load_fundamentals), ("layoff_notices", notices.load_notices)],
+    ids=["fundamentals", "notices"],
+)
+def test_a_load_in_waves_scans_its_input_once(spark, tables, warehouse, feed, load):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows = Landing(spark, tables).table(feed)
+    load(warehouse, rows.mapInArrow(counting, rows.schema), day(0))
+    assert scanned.value == rows.count()

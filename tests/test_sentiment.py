@@ -183,3 +183,49 @@ def test_one_source_is_enough_and_none_writes_nothing(spark, tmp_path, warehouse
         ("ACM", day(10), almost, almost, 1.0),
         ("B.X", day(10), 0.0, 0.0, 0.0),
     ]
+
+
+def test_a_text_that_the_model_fails_on_is_set_aside_and_still_counted(spark, tmp_path, warehouse, caplog):
+    def choosy():
+        def tone_of(text: str) -> int:
+            if "Acme" not in text:
+                raise ValueError("made-up refusal")
+            return -("grim" in text)
+
+        return lambda texts: [tone_of(text) for text in texts]
+
+    titles = ["Acme layoff", "ACME layoff grim", "Acme layoff " + "filler " * 300 + "grim"] * 30
+    articles = [{"title": "Acme", "description": "grim"}, {"title": "élan"}, {"title": "\u00a0"}]
+    folder = land(
+        tmp_path,
+        companies=COMPANIES,
+        tone_lexicon=LEXICON,
+        feed_entries=[entry(number, title, "b.x") for number, title in enumerate(titles)],
+        news_responses=[
+            {"response_id": on, "ticker": "ACM", "body": json.dumps({"articles": page}), "fetched_at": moment(on)}
+            for on, page in {10: articles, 11: articles[1:]}.items()
+        ],
+    )
+    loaded = daily.sentiment_model_load(spark, folder, warehouse.folder.path, [choosy])
+    assert rows_of(loaded.drop("sentiment_score_ma7d")) == [
+        ("ACM", day(10), pytest.approx((-0.5 * 90 - 3) / 93), 90, 61, 31),
+        ("ACM", day(11), 0, 0, 0, 1),
+        ("B.X", day(10), pytest.approx(-0.5), 90, 60, 30),
+        ("B.X", day(11), 0, 0, 0, 0),
+    ]
+    assert_matches_sql(loaded, spec("model_sentiment", rejection="SELECT 'layoff grim|élan' AS pattern"), folder)
+    assert "The model rejected 62 of 183 articles and mentions" in caplog.text
+
+    with_word_list = daily.sentiment_daily_load(spark, folder, warehouse.folder.path)
+    assert_matches_sql(with_word_list, spec("sentiment_table"), folder)
+    by_window = tone.text_model_tone(spark, folder, [choosy])
+    assert rows_of(by_window, "entry_id", "tone")[:3] == [(0, 0), (1, None), (2, None)]
+
+
+def test_without_a_model_the_word_list_steps_in_and_without_that_texts_are_only_counted(spark, tmp_path, caplog):
+    tables = {"companies": COMPANIES[:1], "feed_entries": [entry(1, "grim Acme layoff")]}
+    for lexicon, score, scored in [(LEXICON, pytest.approx(-1), 1), (None, 0, 0)]:
+        folder = land(tmp_path / str(scored), tone_lexicon=lexicon, **tables)
+        loaded = daily.sentiment_model_load(spark, folder, text_models=[f"{tmp_path}/absent"])
+        assert rows_of(loaded) == [("ACM", day(10), score, score, 1, scored, 0)]
+        assert ("neither a sentiment model nor a word list" in caplog.text) == (lexicon is None)
