@@ -5,6 +5,7 @@ No job reads the clock to decide what it computes, so any run can be repeated. T
 
 from datetime import date, datetime
 
+EARLIER_RUN_DATE = date(2025, 6, 1)
 INCREMENT_DATE = date(2025, 6, 7)
 BACKFILL_START = date(2025, 6, 25)
 SCORING_DATE = date(2025, 6, 30)

@@ -1,5 +1,6 @@
 """Versioned snapshots of the feature matrix, so that a model can be traced to the rows it saw."""
 
+import json
 import logging
 import re
 import uuid
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from foreshock.operators.fingerprint import fingerprint
 from foreshock.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, schema_of
 from foreshock.stores.files import Journal, Location
-from foreshock.workspace import empty_frame, small_frame
+from foreshock.stores.table import Table
+from foreshock.workspace import empty_frame
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +23,7 @@ CURRENT = "current"
 BASELINE = "baseline"
 
 _VERSION_ID = re.compile(r"([0-9]{8})_([0-9a-f]{8})")
-_LISTING = schema_of(snapshot_date=DATE, version_id=STRING, fingerprint=STRING, size_mb=DOUBLE, is_current=BOOLEAN)
+_RECEIPT = schema_of(snapshot_date=DATE, version_id=STRING, fingerprint=STRING, row_count=LONG)
 CATALOG = schema_of(
     snapshot_date=DATE, version_id=STRING, fingerprint=STRING, row_count=LONG, size_mb=DOUBLE, is_current=BOOLEAN
 )
@@ -51,11 +53,16 @@ class Published(NamedTuple):
     written: bool
 
 
+def read_matrix(matrix: Location) -> DataFrame:
+    """The matrix in a warehouse's table, a snapshot, or any other Parquet folder, with the columns that it has."""
+    return Table.stored_at(matrix).read() if (matrix / "manifest").exists() else matrix.spark.read.parquet(matrix.path)
+
+
 def version_id(matrix: Location) -> str:
     """A snapshot's id is its name. Any other matrix is identified as ``live_`` and the fingerprint of its content."""
     if Version.parse(matrix.name):
         return matrix.name
-    return live_id(matrix.spark.read.parquet(matrix.path))
+    return live_id(read_matrix(matrix))
 
 
 def live_id(matrix: DataFrame) -> str:
@@ -66,7 +73,8 @@ def live_id(matrix: DataFrame) -> str:
 class FeatureStore:
     """Plain Parquet folders ``versions/<yyyymmdd>_<fingerprint>``, which never change once they are there.
 
-    The current matrix and the drift baseline are pointers to versions, so neither costs a copy.
+    A version counts once it has its file in ``receipts``, which is written last. The current matrix and the drift
+    baseline are pointers to versions, so neither costs a copy.
     """
 
     folder: Location
@@ -88,9 +96,10 @@ class FeatureStore:
 
         ``matrix`` is read twice, so it should be stored rather than a long computation.
         """
-        version = Version(day, fingerprint(matrix)).id
+        content = fingerprint(matrix)
+        version = Version(day, content).id
         target = self.location(version)
-        written = not self._is_complete(target)
+        written = not self._receipt(version).exists()
         if written:
             draft = self.folder / "drafts" / uuid.uuid4().hex
             matrix.write.parquet(draft.path)
@@ -98,7 +107,9 @@ class FeatureStore:
                 # Object stores rename file by file, so a stop can leave part of a version behind.
                 target.move_to(self.folder / "drafts" / uuid.uuid4().hex)
             draft.move_to(target)
-            (target / "_PUBLISHED").write_text("")
+            rows = matrix.sparkSession.read.schema(matrix.schema).parquet(target.path).count()
+            draft.write_text(json.dumps(dict(zip(_RECEIPT.names, (str(day), version, content, rows), strict=True))))
+            draft.move_to(self._receipt(version))
         pointers = {BASELINE: version, CURRENT: version} | self._pointers.read()
         self._pointers.write(pointers | {CURRENT: version} if make_current else pointers)
         log.info("Snapshot %s %s", version, "written" if written else "was already stored")
@@ -113,37 +124,33 @@ class FeatureStore:
         target = self.pointer(name)
         return self.folder.spark.read.parquet(target.path) if target else None
 
+    def read_version(self, version: str) -> DataFrame:
+        if not (Version.parse(version) and self._receipt(version).exists()):
+            raise FileNotFoundError(f"There is no snapshot {version} in {self.folder.path}")
+        return self.folder.spark.read.parquet(self.location(version).path)
+
     def versions(self) -> list[Version]:
-        """The complete snapshots, oldest first. Folders with other names are ignored."""
-        named = [(Version.parse(child.name), child) for child in (self.folder / "versions").children()]
-        return sorted(version for version, child in named if version and self._is_complete(child))
+        """The complete snapshots, oldest first."""
+        receipts = (self.folder / "receipts").children("*.json")
+        return sorted(filter(None, (Version.parse(receipt.name.removesuffix(".json")) for receipt in receipts)))
 
     def catalog(self) -> DataFrame:
-        """One row per snapshot with its size, and whether it has the content of the current matrix."""
+        """One row per snapshot with its size, and whether it has the content of the current matrix.
+
+        Spark lists the files, on the executors if there are many folders, and opens none but the receipts. Folders
+        without a receipt are ignored, and so are snapshots that a retention policy has removed.
+        """
         spark = self.folder.spark
-        versions = self.versions()
-        if not versions:
-            return empty_frame(spark, CATALOG)
         current = self.read(CURRENT)
-        live = None if current is None else live_id(current)
+        if current is None:
+            return empty_frame(spark, CATALOG)
+        live = live_id(current)
         log.info("The current matrix is %s", live)
-        listing = [
-            (
-                version.day,
-                version.id,
-                version.fingerprint,
-                round(self.location(version.id).size_bytes() / 1e6, 2),
-                live == f"live_{version.fingerprint}",
-            )
-            for version in versions
-        ]
-        stored = spark.read.parquet(*[self.location(version.id).path for version in versions])
-        per_file = stored.groupBy(F.col("_metadata.file_path").alias("file")).count()
-        folder_name = F.element_at(F.split("file", "/"), -2)
-        counts = per_file.groupBy(folder_name.alias("version_id")).agg(F.sum("count").alias("row_count"))
-        counted = small_frame(spark, listing, _LISTING).join(counts, "version_id", "left")
-        return counted.fillna({"row_count": 0}).select(*CATALOG.names)
-
-    @staticmethod
-    def _is_complete(version: Location) -> bool:
-        return (version / "_PUBLISHED").exists()
+        files = spark.read.load((self.folder / "versions").path, "binaryFile", recursiveFileLookup=True)
+        folders = files.groupBy(F.element_at(F.split("path", "/"), -2).alias("version_id"))
+        sizes = folders.agg(F.round(F.sum("length") / 1e6, 2).alias("size_mb"))
+        listed = spark.read.json((self.folder / "receipts").path, _RECEIPT).join(sizes, "version_id")
+        return listed.select(*_RECEIPT.names, "size_mb", F.endswith(F.lit(live), "fingerprint").alias("is_current"))
+
+    def _receipt(self, version: str) -> Location:
+        return self.folder / "receipts" / f"{version}.json"

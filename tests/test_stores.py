@@ -1,7 +1,9 @@
 """Tables, snapshots, progress records and guarded reads. Junk and damaged files here are made up for the tests."""
 
+import io
 import re
 import threading
+from contextlib import redirect_stdout
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -17,7 +19,7 @@ from foreshock.sources.landing import Landing
 from foreshock.stores import table as table_module
 from foreshock.stores.feature_store import BASELINE, CURRENT, version_id
 from foreshock.stores.files import Location
-from foreshock.stores.history import read_watermark
+from foreshock.stores.history import greatest_day, read_watermark
 from foreshock.workspace import concurrently, materialize, scratch_folder, shared_root, small_frame
 from tests.support import day, rows_of
 
@@ -90,6 +92,15 @@ def test_the_watermark_is_the_greatest_date_or_a_fallback(table, warehouse, fram
     assert read_watermark(table, day(100), 30) == day(70)
 
 
+def test_the_watermark_comes_from_the_footers_and_leaves_the_session_alone(spark, table, frame):
+    with redirect_stdout(io.StringIO()) as plan:
+        greatest_day(table).explain("formatted")
+    assert "PushedAggregation: [MAX(on)]" in plan.getvalue()
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+    table.replace(frame(ROWS[:1]))
+    assert read_watermark(table, day(100), 30) == day(70)
+
+
 def test_progress_counts_on_its_own_day_only(spark, warehouse):
     progress, items = warehouse.progress("load"), spark.createDataFrame([("a",), ("b",), ("c",), (None,)], "key string")
 
@@ -140,10 +151,26 @@ def test_incomplete_and_foreign_folders_are_not_versions(warehouse, frame):
     for name in (half_written, "notes", "20251399_00000000"):
         (store.location(name) / "part-0.parquet").write_text("junk")
     assert [version.id for version in store.versions()] == [published.version_id]
+    assert rows_of(store.catalog(), "version_id") == [(published.version_id,)]
     assert store.publish(frame(ROWS), day(1)) == (half_written, True)
     assert rows_of(store.read(CURRENT)) == ROWS
 
 
+def test_the_catalog_makes_no_file_call_per_snapshot(warehouse, frame, monkeypatch):
+    store, calls, open_path = warehouse.features, [], Location._open
+    monkeypatch.setattr(Location, "_open", lambda location: calls.append(location) or open_path(location))
+
+    def calls_with(*days: int) -> int:
+        for number in days:
+            store.publish(frame([(f"{row * 7919 % 10007}", day(number), row) for row in range(5000)]), day(number))
+        calls.clear()
+        listed, count = rows_of(store.catalog(), "version_id", "size_mb"), len(calls)
+        assert listed == [(own.id, round(store.location(own.id).size_bytes() / 1e6, 2)) for own in store.versions()]
+        return count
+
+    assert calls_with(0) == calls_with(1, 2, 3)
+
+
 def test_a_matrix_outside_the_store_is_identified_by_content(spark, warehouse, frame, tmp_path):
     published = warehouse.features.publish(frame(ROWS), day(0))
     frame(ROWS).write.parquet(str(tmp_path / "copy"))
