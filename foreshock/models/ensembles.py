@@ -1,6 +1,7 @@
 """The two tree ensembles, and how a feature matrix is fed to them."""
 
 import math
+import threading
 from collections.abc import Mapping, Sequence
 from copy import copy
 from dataclasses import dataclass, field, replace
@@ -18,8 +19,7 @@ from foreshock.workspace import materialize
 
 SEED = 42
 
-# Every tree level is a pass over all partitions, so they should be neither tiny nor too large to cache.
-_FEWEST_ROWS_PER_TASK = 10_000
+# Every tree level is a pass over all partitions, so they must not be too large to cache.
 _MOST_ROWS_PER_TASK = 200_000
 _TASKS_FOR_FEW_ROWS = 8
 
@@ -28,13 +28,22 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class Ensemble:
-    """A kind of model. ``parameters`` define it; ``tuning`` only affects how fast it is fitted."""
+    """A kind of model. ``parameters`` define it; ``tuning`` only affects how fast it is fitted.
+
+    A ``sequential`` one grows its trees one after another, so a fit is thousands of passes that each do little.
+    """
 
     name: str
     estimator: type[Estimator]
     parameters: Mapping[str, object]
     balanced: bool = False
     tuning: Mapping[str, object] = field(default_factory=dict)
+    sequential: bool = False
+    rows_worth_a_task: int = 10_000
+
+    def tasks(self, rows: int) -> int:
+        """How many tasks a pass over so many rows has."""
+        return max(min(math.ceil(rows / self.rows_worth_a_task), _TASKS_FOR_FEW_ROWS), rows // _MOST_ROWS_PER_TASK, 1)
 
     def with_parameters(self, **changes: object) -> "Ensemble":
         return replace(self, parameters={**self.parameters, **changes})
@@ -52,6 +61,8 @@ BOOSTED_TREES = Ensemble(
         "lossType": "logistic",
         "seed": SEED,
     },
+    sequential=True,
+    rows_worth_a_task=50_000,
 )
 RANDOM_FOREST = Ensemble(
     "random_forest",
@@ -70,9 +81,9 @@ def _inputs(features: Sequence[str]) -> list[Column]:
 class TrainingSet:
     """A matrix made ready for fitting: unknown features are 0, and label 1 is the positive class.
 
-    Spark seeds its sampling per partition. So rows are laid out by their keys and their number alone, and a seed gives
-    the same model whatever files they came from and however many cores there are. A matrix with a ``fold`` column is
-    prepared once for all the fits of a cross-validation.
+    Spark seeds its sampling per partition. So an ensemble's rows are laid out by their keys and their number alone, and
+    a seed gives the same model whatever files they came from and however many cores there are. A matrix with a ``fold``
+    column is laid out once for all the fits of a cross-validation.
     """
 
     def __init__(self, matrix: DataFrame, features: Sequence[str] = FEATURES):
@@ -90,20 +101,16 @@ class TrainingSet:
             )
             .collect()
         )
-        few = min(_TASKS_FOR_FEW_ROWS, math.ceil(self.size / _FEWEST_ROWS_PER_TASK))
-        laid_out = matrix.repartition(max(few, self.size // _MOST_ROWS_PER_TASK, 1), *DAY_KEY)
-        self._rows = materialize(
-            laid_out.sortWithinPartitions(*DAY_KEY).select(
-                array_to_vector(F.array(*inputs)).alias("features"),
-                is_positive.cast("double").alias("label", metadata=_TWO_CLASSES),
-                fold,
-            )
-        )
+        label = is_positive.cast("double").alias("label", metadata=_TWO_CLASSES)
+        self._examples = matrix.select(*DAY_KEY, F.array(*inputs).alias("inputs"), label, fold)
+        self._all_rows, self._is_used = self.size, F.lit(True)
+        self._layouts: dict[int, DataFrame] = {}
+        self._laying_out = threading.Lock()
 
     def without_fold(self, fold: int) -> "TrainingSet":
         rest = copy(self)
         rest._folds = [own for own in self._folds if own.fold != fold]
-        rest._rows = self._rows.where(F.col("fold") != fold)
+        rest._is_used = self._is_used & (F.col("fold") != fold)
         return rest
 
     @property
@@ -132,9 +139,21 @@ class TrainingSet:
         """Everything that defines a fit of ``ensemble`` to these rows."""
         return {"featureSubsetStrategy": str(self._features_per_split), **ensemble.parameters}
 
+    def tasks(self, ensemble: Ensemble) -> int:
+        return ensemble.tasks(self._all_rows)
+
+    def _laid_out(self, tasks: int) -> DataFrame:
+        with self._laying_out:
+            if tasks not in self._layouts:
+                in_order = self._examples.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
+                vector = array_to_vector("inputs").alias("features")
+                self._layouts[tasks] = materialize(in_order.select(vector, "label", "fold"))
+            return self._layouts[tasks]
+
     def fit(self, ensemble: Ensemble) -> Model:
         class_size = F.when(F.col("label") == 1, self.positives).otherwise(self.size - self.positives)
-        weighted = self._rows.withColumn("weight", F.try_divide(F.lit(self.size / 2), class_size))
+        rows = self._laid_out(self.tasks(ensemble)).where(self._is_used)
+        weighted = rows.withColumn("weight", F.try_divide(F.lit(self.size / 2), class_size))
         weighting = {"weightCol": "weight"} if ensemble.balanced else {}
         model = ensemble.estimator(**self.parameters(ensemble), **ensemble.tuning, **weighting).fit(weighted)
         # A copy sheds the training summary, which holds the session and cannot always be sent to executors.

@@ -1,9 +1,10 @@
 """Scoring rows with models that never saw them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +12,13 @@ from foreshock.models.ensembles import SEED, Ensemble, TrainingSet, with_score
 from foreshock.operators.folds import deal_stratified
 from foreshock.schemas import HORIZON_DAYS
 from foreshock.sources.prices import DAY_KEY
-from foreshock.workspace import materialize
+from foreshock.workspace import concurrently, materialize, union_all
 
 FOLDS = 5
 
+# While one fit plans its next pass on the driver, a second keeps the executors busy.
+_FEWEST_AT_ONCE = 2
+
 
 def shuffled_folds(matrix: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """The matrix with a ``fold`` for every row, each fold having the same share of positives."""
@@ -55,3 +59,27 @@ def fold_jobs(
     ``prepared`` is the training set of all of ``dealt``.
     """
     return [partial(score_fold, dealt, prepared, fold, ensemble, one_class_score) for fold in range(folds)]
+
+
+def fits_at_once(ensembles: Sequence[Ensemble], rows: int, fits: int, cores: int) -> list[int]:
+    """For ensembles that are validated side by side, how many of each one's ``fits`` should run at a time.
+
+    A sequential fit spends most of its time between passes and sets the length of the whole run, so all of those start
+    at once. The others have long tasks and large buffers, and take only the cores that are left.
+    """
+    left = cores - sum(fits * ensemble.tasks(rows) for ensemble in ensembles if ensemble.sequential)
+    share = left // max(sum(not ensemble.sequential for ensemble in ensembles), 1)
+    return [fits if own.sequential else min(max(share // own.tasks(rows), _FEWEST_AT_ONCE), fits) for own in ensembles]
+
+
+def cross_validate(
+    dealt: DataFrame, prepared: TrainingSet, ensemble: Ensemble, folds: int, at_once: int
+) -> tuple[Model | None, DataFrame]:
+    """The model of all rows, if they have both classes, and every row's out-of-fold score.
+
+    The fits run in a scheduler pool that is named after the ensemble.
+    """
+    refit = partial(prepared.fit, ensemble) if prepared.has_both_classes else lambda: None
+    jobs = [refit, *fold_jobs(dealt, prepared, ensemble, folds)]
+    model, *scored = concurrently(dealt.sparkSession, jobs, at_once, pool=ensemble.name)
+    return model, union_all(scored)

@@ -10,6 +10,7 @@ from foreshock.models.ensembles import BOOSTED_TREES, Ensemble, TrainingSet, wit
 from foreshock.plans.health.verdicts import CHECK, FAIL, SKIP, WARN, first_that_applies
 from foreshock.plans.monitoring.spread import score_spread
 from foreshock.plans.quality.gates import with_nulls_for_missing
+from foreshock.plans.training.lineage import provenance, register_run
 from foreshock.schemas import DOUBLE, LONG, MATRIX, STRING, schema_of
 from foreshock.sources.landing import Landing
 from foreshock.stores.model_store import ModelStore
@@ -59,10 +60,11 @@ def health_model_checks(
     A warehouse that never had a model gets ``first_model`` fitted and saved. Without both classes there is no row.
     """
     landing = Landing(spark, input_dir)
-    models = Warehouse(spark, output_dir).models
-    if first_model and models.newest_version() is None:
+    warehouse = Warehouse(spark, output_dir)
+    if first_model and warehouse.models.newest_version() is None:
         training = TrainingSet(landing.table("feature_archive"))
         if not training.has_both_classes:
             return empty_frame(spark, TRIAL)
-        models.register(first_model.name, training.fit(first_model))
-    return scoring_trial(models, landing.spread("feature_archive"))
+        parameters = training.parameters(first_model) | provenance(landing.location("feature_archive"), training)
+        register_run(warehouse, first_model, training.fit(first_model), parameters)
+    return scoring_trial(warehouse.models, landing.spread("feature_archive"))

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,12 @@ from foreshock.operators.dedup import keep_last
 from foreshock.plans.features.latest import last_known_features
 from foreshock.plans.quality.gates import validate_matrix
 from foreshock.plans.serving.prediction_log import log_scores
+from foreshock.plans.training.lineage import provenance, register_run
 from foreshock.schemas import HORIZON_DAYS, MATRIX, SCORES
 from foreshock.sources.guard import conform
 from foreshock.sources.landing import Landing
 from foreshock.sources.predictions import PREDICTION_KEY, has_ticker
-from foreshock.stores.model_store import ModelStore, ServingModel
+from foreshock.stores.model_store import ServingModel
 from foreshock.stores.table import Table
 from foreshock.stores.warehouse import Warehouse
 from foreshock.workspace import concurrently, empty_frame, materialize
@@ -28,13 +30,15 @@ SCORE_DECIMALS = 6
 UNLABELLED = StructType([field for field in MATRIX if field.name != "label"])
 
 
-def train_first_model(models: ModelStore, landing: Landing, ensemble: Ensemble | None) -> None:
-    """Give a store that never had a model its first, if there is an ensemble and a landed matrix to fit it on."""
-    if ensemble is None or models.newest_version() is not None:
+def train_first_model(warehouse: Warehouse, landing: Landing, ensemble: Ensemble | None) -> None:
+    """Give a warehouse that never had a model its first, if there is an ensemble and a landed matrix to fit it on."""
+    if ensemble is None or warehouse.models.newest_version() is not None:
         return
     archive = landing.if_usable("feature_archive")
     if archive is not None and (training := TrainingSet(archive)).size:
-        models.register(ensemble.name, training.fit(ensemble))
+        jobs = [partial(training.fit, ensemble), partial(provenance, landing.location("feature_archive"), training)]
+        model, facts = concurrently(landing.spark, jobs)
+        register_run(warehouse, ensemble, model, training.parameters(ensemble) | facts)
 
 
 def score_newest(matrix: DataFrame, serving: ServingModel, run_date: date) -> DataFrame:
@@ -81,7 +85,7 @@ def batch_scoring_run(
         if not warehouse.predictions.exists():
             warehouse.predictions.replace(keep_last(logged, PREDICTION_KEY, "prediction_id"))
 
-    concurrently(spark, [copy_log, lambda: train_first_model(warehouse.models, landing, first_model)])
+    concurrently(spark, [copy_log, lambda: train_first_model(warehouse, landing, first_model)])
     scores = score_and_log(warehouse.predictions, matrix, warehouse.models.load_serving(), run_date)
     scores = empty_frame(spark, SCORES) if scores is None else scores
     earlier = logged.where(F.col("prediction_date") == run_date).select("ticker", F.lit(True).alias("replaced"))

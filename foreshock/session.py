@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The short passes of boosting would otherwise wait behind all the long tasks that a forest has queued.
+    "spark.scheduler.mode": "FAIR",
     # A stream that runs for weeks would otherwise keep the intermediate results of every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A daily run or a streaming batch generates more classes than the default cache holds.

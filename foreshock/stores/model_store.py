@@ -44,13 +44,19 @@ class ModelStore:
     def location(self, version: int) -> Location:
         return self.folder / self._state()["versions"][str(version)]["folder"]
 
-    def register(self, name: str, model: Model) -> int:
+    def listing(self) -> list[tuple[int, str, str | None]]:
+        """Each version with its model's name and the key of the run that trained it."""
+        versions = self._state()["versions"].items()
+        return sorted((int(version), entry["name"], entry.get("run_key")) for version, entry in versions)
+
+    def register(self, name: str, model: Model, run_key: str | None = None) -> int:
         """Save a model under the next version number. It is only listed once it is saved completely."""
         target = self.folder / f"{name}-{uuid.uuid4().hex}"
         model.save(target.path)
         state = self._state()
         version = (self.newest_version() or 0) + 1
-        state["versions"][str(version)] = {"name": name, "class": type(model).__name__, "folder": target.name}
+        entry = {"name": name, "class": type(model).__name__, "folder": target.name, "run_key": run_key}
+        state["versions"][str(version)] = entry
         self._index.write(state)
         log.info("Registered %s as version %d", name, version)
         return version

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from foreshock.schemas import RUN_METRICS, STRING
@@ -27,14 +28,24 @@ class RunLog:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def by_run(self, wanted: StructType) -> DataFrame:
+        """One row per ``run_key`` with the ``wanted`` parameters and metrics; null for those that it did not log."""
+        columns = []
+        for field in wanted:
+            value = F.coalesce(*[F.col(kind).try_cast(field.dataType) for kind in ("metric_value", "parameter_value")])
+            when_logged = F.when(F.col("metric_name") == field.name, F.col("metric_id"))
+            columns.append(F.max_by(value, when_logged).alias(field.name))
+        return self.read().groupBy("run_key").agg(*columns)
+
     def append(
         self,
         run_name: str,
         metrics: Mapping[str, float],
         parameters: Mapping[str, object] | None = None,
         registered_version: int | None = None,
+        run_key: str | None = None,
     ) -> None:
-        run = (uuid.uuid4().hex, run_name, datetime.now(UTC).replace(tzinfo=None), False, registered_version)
+        run = (run_key or uuid.uuid4().hex, run_name, datetime.now(UTC).replace(tzinfo=None), False, registered_version)
         values = [(name, float(value), None) for name, value in metrics.items()]
         values += [(name, None, str(value)) for name, value in (parameters or {}).items()]
         logged = self.table.notes().get("logged", 0)

@@ -71,9 +71,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def concurrently(spark: SparkSession, jobs: Sequence[Callable[[], Result]], at_once: int = 8) -> list[Result]:
-    """Submit independent Spark jobs side by side, so that one fills the cores that another leaves idle."""
-    with ThreadPoolExecutor(at_once) as pool:
+def concurrently(
+    spark: SparkSession, jobs: Sequence[Callable[[], Result]], at_once: int = 8, pool: str | None = None
+) -> list[Result]:
+    """Submit independent Spark jobs side by side, so that one fills the cores that another leaves idle.
+
+    Under Spark's fair scheduler, the jobs of a ``pool`` get their share of the cores however much another has queued.
+    """
+
+    def run(job: Callable[[], Result]) -> Result:
+        if pool:
+            spark.sparkContext.setLocalProperty("spark.scheduler.pool", pool)
+        return job()
+
+    with ThreadPoolExecutor(at_once) as threads:
         # One wrapper per job: a wrapper holds one copy of Spark's local properties, which threads must not share.
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [threads.submit(inheritable_thread_target(spark)(run), job) for job in jobs]
         return [future.result() for future in futures]

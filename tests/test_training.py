@@ -9,11 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from foreshock.models.ensembles import BOOSTED_TREES, ENSEMBLES, RANDOM_FOREST, TrainingSet, with_score
+from foreshock.models.validation import fits_at_once
 from foreshock.operators.metrics import binary_metrics
+from foreshock.plans.features.matrix import publish_matrix
 from foreshock.plans.health.model import health_model_checks
 from foreshock.plans.quality.gates import ValidationFailed
 from foreshock.plans.training import backtests, run
+from foreshock.plans.training.lineage import model_lineage
 from foreshock.sources.landing import Landing
+from foreshock.stores.feature_store import CURRENT
 from foreshock.stores.model_store import CHALLENGER, CHAMPION
 from tests import brute_force
 from tests.support import day, land, rows_of, small
@@ -73,6 +77,63 @@ def test_a_training_run_registers_models_with_their_metrics_and_reports(spark, f
         assert spark.read.csv(f"{reports}/class_report", header=True).count() == 4
 
 
+def test_the_full_run_passes_its_floor_with_all_rounds_and_folds(spark, tables, warehouse):
+    summary = run.model_training_run(spark, tables, warehouse.folder.path).collect()
+    assert [row.roc_auc_mean >= 0.75 for row in summary] == [True, True]
+    assert [warehouse.models.load(version).model.getNumTrees for version in (1, 2)] == [300, 200]
+    assert rows_of(model_lineage(spark, warehouse.folder.path), "n_cv_splits") == [(5,), (5,)]
+
+
+def test_boosting_gets_few_tasks_and_all_its_fits_at_once_and_forests_what_is_left():
+    assert [BOOSTED_TREES.tasks(rows) for rows in (0, 12_000, 120_000, 10**9)] == [1, 1, 3, 5000]
+    assert [RANDOM_FOREST.tasks(rows) for rows in (0, 12_000, 120_000, 10**9)] == [1, 2, 8, 5000]
+    assert [fits_at_once(ENSEMBLES, 12_000, 6, cores) for cores in (8, 14, 400)] == [[6, 2], [6, 4], [6, 6]]
+    assert fits_at_once([RANDOM_FOREST], 12_000, 6, 8) == [4]
+
+
+def test_each_ensemble_is_fitted_in_its_own_scheduler_pool(spark, folder, monkeypatch):
+    pools = []
+
+    def note_and_stop(training, ensemble):
+        pools.append((ensemble.name, spark.sparkContext.getLocalProperty("spark.scheduler.pool")))
+        raise InterruptedError
+
+    monkeypatch.setattr(TrainingSet, "fit", note_and_stop)
+    with pytest.raises(InterruptedError):
+        run.model_training_run(spark, folder, folds=2)
+    assert sorted(pools) == [("boosted_trees",) * 2] * 3 + [("random_forest",) * 2] * 3
+    assert spark.sparkContext.getLocalProperty("spark.scheduler.pool") is None
+
+
+def test_models_are_traced_to_the_earliest_snapshot_of_what_they_learned(spark, folder, warehouse):
+    output, archive = warehouse.folder.path, Landing(spark, folder).table("feature_archive")
+    assert model_lineage(spark, output).isEmpty()
+    early = archive.where(F.col("trade_date") < day(150))
+    for on in (150, 151):
+        publish_matrix(warehouse, early, day(on))
+    content = warehouse.features.versions()[0].fingerprint
+    (area,) = run.model_training_run(spark, folder, output, f"{output}/matrix", 2, ensembles=[FOREST]).collect()
+    publish_matrix(warehouse, archive, day(400))
+    snapshot = warehouse.features.pointer(CURRENT)
+    run.model_training_run(spark, folder, output, snapshot.path, 2, ensembles=[BOOSTED])
+    warehouse.models.register("by_hand", warehouse.models.load(2).model)
+
+    first, second, third = rows_of(model_lineage(spark, output))
+    learned = (90, 13, 2, early.where("label = 1").count(), area.roc_auc_mean)
+    assert first == (1, "random_forest", f"{output}/matrix", f"live_{content}", *learned, day(150), 500, False)
+    assert second[:4] + second[-3:] == (2, "boosted_trees", snapshot.path, snapshot.name, day(400), 1220, True)
+    assert third == (3, "by_hand", *[None] * 9, False)
+    paths = warehouse.run_log.read().where("metric_name = 'model_path' AND registered_version = 1")
+    assert rows_of(paths, "parameter_value") == [(warehouse.models.location(1).path,)]
+
+
+def test_a_matrix_of_nothing_but_positives_registers_nothing(spark, tmp_path, warehouse):
+    folder = land(tmp_path, feature_archive=[row | {"label": 1} for row in archive_rows()[:20]])
+    summary = run.model_training_run(spark, folder, warehouse.folder.path, folds=2, ensembles=[FOREST])
+    assert rows_of(summary, "n_rows", "n_positive", "recall_mean") == [(20, 20, 1.0)]
+    assert warehouse.models.newest_version() is None and warehouse.run_log.read().isEmpty()
+
+
 def test_nothing_is_fitted_without_both_classes(spark, one_class, warehouse):
     assert run.model_training_run(spark, one_class, warehouse.folder.path).isEmpty()
     assert warehouse.models.newest_version() is None
