@@ -1,11 +1,12 @@
 """Scoring rows with models that never saw them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.ml import Model
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreshock.models.ensembles import SEED, Ensemble, TrainingSet, with_score
@@ -18,6 +19,7 @@ FOLDS = 5
 
 # While one fit plans its next pass on the driver, a second keeps the executors busy.
 _FEWEST_AT_ONCE = 2
+_BLOCK_SIZE, _DEFAULT_BLOCK, _SMALL_BLOCK = "spark.broadcast.blockSize", "4m", "256k"
 
 
 def shuffled_folds(matrix: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
@@ -81,5 +83,21 @@ def cross_validate(
     """
     refit = partial(prepared.fit, ensemble) if prepared.has_both_classes else lambda: None
     jobs = [refit, *fold_jobs(dealt, prepared, ensemble, folds)]
-    model, *scored = concurrently(dealt.sparkSession, jobs, at_once, pool=ensemble.name)
+    with _small_broadcast_blocks(dealt.sparkSession) if ensemble.sequential else nullcontext():
+        model, *scored = concurrently(dealt.sparkSession, jobs, at_once, pool=ensemble.name)
     return model, union_all(scored)
+
+
+@contextmanager
+def _small_broadcast_blocks(spark: SparkSession) -> Iterator[None]:
+    """Spark allocates a whole block to send each stage's few kilobytes of code, which adds up over 20,000 stages.
+
+    A size that the user has chosen is left alone.
+    """
+    settings = spark.sparkContext._conf
+    before = settings.get(_BLOCK_SIZE, _DEFAULT_BLOCK)
+    settings.set(_BLOCK_SIZE, _SMALL_BLOCK if before == _DEFAULT_BLOCK else before)
+    try:
+        yield
+    finally:
+        settings.set(_BLOCK_SIZE, before)
