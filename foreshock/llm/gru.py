@@ -3,6 +3,7 @@
 Windows are the columns of a (positions, windows) array of byte values, filled up with ``PADDING``.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -39,8 +40,8 @@ class Direction(NamedTuple):
         weights = inputs, rng.normal(0, 0.5 / hidden**0.5, (3, hidden, hidden)), rng.normal(0, 0.3, (classes, hidden))
         return cls(*(values.astype(dtype) for values in weights))
 
-    def read(self, windows: np.ndarray) -> Iterator[_Step]:
-        state = np.zeros((windows.shape[1], self.recurrent.shape[1]), self.inputs.dtype)
+    def read(self, windows: np.ndarray, entering: np.ndarray | int = 0) -> Iterator[_Step]:
+        state = np.zeros((windows.shape[1], self.recurrent.shape[1]), self.inputs.dtype) + entering
         for symbols in windows:
             gates = self.inputs.take(symbols, axis=1)
             recalled = state @ self.recurrent
@@ -98,6 +99,22 @@ class ByteTagger(NamedTuple):
         """Class probabilities shaped (positions, classes, windows); all zero at padding."""
         return self._softmax(windows, self.forwards.read(windows), self.backwards.read(windows[::-1]))
 
+    def carry_on(self, windows: np.ndarray, entering: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``probabilities`` of windows that both directions enter with the given states, and the states they leave."""
+        leaving = np.empty_like(entering)
+
+        def read(direction: Direction, side: int, order: slice) -> Iterator[_Step]:
+            for step in direction.read(windows[order], entering[side]):
+                yield step
+            leaving[side] = step.after
+
+        return self._softmax(windows, read(self.forwards, 0, _FORWARDS), read(self.backwards, 1, _BACKWARDS)), leaving
+
+    def guess_leaving(self, windows: np.ndarray, positions: int) -> list[np.ndarray]:
+        """The states that each direction leaves if it reads only the last ``positions`` of its way."""
+        ways = self.forwards.read(windows[-positions:]), self.backwards.read(windows[positions - 1 :: -1])
+        return [deque(steps, maxlen=1)[0].after for steps in ways]
+
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The gradient of the mean cross-entropy per byte, in the order of ``parameters``. Each byte has a label."""
         ahead, behind = list(self.forwards.read(windows)), list(self.backwards.read(windows[::-1]))

@@ -1,10 +1,11 @@
 """Language identification by a bidirectional recurrent network over bytes.
 
-A text is read whole, in consecutive windows of ``WINDOW`` bytes, so that a very long text costs no more per byte than
-a short one. Every byte gets a probability per language, and a document's probabilities are their means.
+A text is read whole in both directions. Every byte gets a probability per language, and a document's probabilities are
+their means. So that a very long text costs no more per byte than a short one, its windows are read side by side, each
+from a guess of the states that its neighbours hand it, and again if that guess turns out wrong.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -20,11 +21,11 @@ from foreshock.llm.corpus import id_and_text, sample_each
 from foreshock.llm.gru import PADDING, ByteTagger
 
 UNDETERMINED = "und"
-WINDOW = 256
-EXCERPT_CHARS = 400
+WINDOW = 1024
 
 _LETTER = r"\p{L}"
 _WINDOWS_AT_ONCE = 1024
+_BYTES_FOR_A_GUESS, _SAME_STATE = 192, 1e-5
 _TRAINING_WINDOW, _TRAINING_BATCH = 40, 128
 
 
@@ -37,27 +38,31 @@ def train_language_model(
     labelled: DataFrame,
     per_language: int = 1000,
     sample_size: int = 50_000,
+    windows_per_text: int = 10,
     hidden: int = 8,
     steps: int = 200,
     seed: int = 42,
 ) -> LanguageModel:
     """Fit the network to ``text`` and ``lang``; ``doc_id`` only serves to draw the sample.
 
-    The sample is one excerpt of ``EXCERPT_CHARS`` characters, from a hashed place, of at most ``per_language``
-    documents of each language and ``sample_size`` in all. Rows with no language or no letter teach nothing; if there
-    are no others, the model knows no language.
+    The sample is at most ``per_language`` documents of each language and ``sample_size`` in all, and the training
+    windows are drawn from hashed places all over their texts. Rows with no language or no letter teach nothing; if
+    there are no others, the model knows no language.
     """
     usable = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    draw = F.xxhash64("doc_id", "text", F.lit(seed))
-    place = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))).cast("int")
-    excerpts = usable.select("lang", draw.alias("draw"), F.substring("text", place + 1, EXCERPT_CHARS).alias("text"))
-    sample = sample_each(excerpts, "lang", per_language).orderBy("rank", "lang").limit(sample_size).collect()
+    starts = F.greatest(F.length("text") - _TRAINING_WINDOW + 1, F.lit(1))
+    places = (F.pmod(F.xxhash64("draw", F.lit(number)), starts).cast("int") for number in range(windows_per_text))
+    drawn = usable.withColumn("draw", F.xxhash64("doc_id", "text", F.lit(seed))).select(
+        "lang", "draw", F.array(*[F.substring("text", at + 1, _TRAINING_WINDOW) for at in places]).alias("windows")
+    )
+    sample = sample_each(drawn, "lang", per_language).orderBy("rank", "lang").limit(sample_size).collect()
 
     languages, labels = np.unique([str(row.lang) for row in sample], return_inverse=True)
     rng = np.random.default_rng(seed)
     tagger = ByteTagger.random(hidden, len(languages), rng)
     if sample:
-        tagger.fit(_training_batches(_folded(pa.array([row.text for row in sample])), labels, rng), steps)
+        windows = _folded(pa.array([window for row in sample for window in row.windows]))
+        tagger.fit(_training_batches(windows, np.repeat(labels, windows_per_text), rng), steps)
     return LanguageModel(languages.tolist(), tagger)
 
 
@@ -107,20 +112,47 @@ def _training_batches(texts: Ragged, labels: np.ndarray, rng: np.random.Generato
         yield tuple(np.where(changed, np.roll(values, 1, axis=-1), values) for values in (windows, labels[rows]))
 
 
-def _cut(texts: Ragged) -> tuple[Ragged, Iterator[np.ndarray]]:
-    """Where the windows of each text start, and the windows themselves in batches."""
+def _read(tagger: ByteTagger, texts: Ragged, digest: Callable[[np.ndarray], np.ndarray]) -> tuple[Ragged, list]:
+    """The sizes of each text's windows, and per window the row that ``digest`` makes of its probabilities.
+
+    A text's first and last window enter from a known state, so each pass settles at least one more in each direction.
+    The network forgets, and in practice one or two passes settle all.
+    """
     counts = -(-texts.sizes // WINDOW)
-    starts = np.repeat(texts.offsets[:-1], counts) + WINDOW * ranges(0, counts)
-    sizes = np.repeat(texts.offsets[1:], counts) - starts
-    data = np.pad(texts.values, (0, WINDOW))
-    parts = [slice(first, first + _WINDOWS_AT_ONCE) for first in range(0, max(len(starts), 1), _WINDOWS_AT_ONCE)]
-    return Ragged(starts, offsets_of(counts)), (_windows(data, starts[part], sizes[part], WINDOW) for part in parts)
+    skipped = WINDOW * ranges(0, counts)
+    starts, sizes = np.repeat(texts.offsets[:-1], counts) + skipped, np.repeat(texts.sizes, counts) - skipped
+    data, later = np.pad(texts.values, (0, WINDOW)), np.flatnonzero(skipped)
+
+    def in_batches(numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in np.array_split(numbers, len(numbers) // _WINDOWS_AT_ONCE + 1):
+            yield part, _windows(data, starts[part], sizes[part], min(sizes[part].max(initial=1), WINDOW))
+
+    def handed_on() -> np.ndarray:
+        states = np.zeros_like(leaving)
+        states[0, later], states[1, later - 1] = leaving[0, later - 1], leaving[1, later]
+        return states
+
+    leaving = np.zeros((2, len(starts), tagger.forwards.output.shape[1]), tagger.bias.dtype)
+    for part, windows in in_batches(np.union1d(later - 1, later)):
+        leaving[:, part] = tagger.guess_leaving(windows, _BYTES_FOR_A_GUESS)
+    entering, digests = handed_on(), [None] * len(starts)
+    # Windows of like size share a batch, which spares most of the padding.
+    pending = np.argsort(sizes)
+    while len(pending):
+        for part, windows in in_batches(pending):
+            probabilities, leaving[:, part] = tagger.carry_on(windows, entering[:, part])
+            for number, row in zip(part, digest(probabilities), strict=True):
+                digests[number] = row
+        wanted = handed_on()
+        pending = np.flatnonzero(np.abs(wanted - entering).max(axis=(0, 2)) > _SAME_STATE)
+        entering[:, pending] = wanted[:, pending]
+    return Ragged(np.minimum(sizes, WINDOW), offsets_of(counts)), digests
 
 
 def _pool(model: LanguageModel, chunk: pa.RecordBatch) -> dict:
     texts = _folded(chunk["text"])
-    by_text, batches = _cut(texts)
-    by_window = np.concatenate([model.tagger.probabilities(windows).sum(axis=0).T for windows in batches])
+    by_text, sums = _read(model.tagger, texts, lambda probabilities: probabilities.sum(axis=0).T)
+    by_window = np.reshape(sums, (-1, len(model.languages)))
     means = by_text.sums(by_window) / np.maximum(texts.sizes, 1)[:, None]
     has_letter = pc.match_substring_regex(chunk["text"], _LETTER)
     return {
@@ -132,9 +164,9 @@ def _pool(model: LanguageModel, chunk: pa.RecordBatch) -> dict:
 
 def _runs(model: LanguageModel, chunk: pa.RecordBatch) -> dict:
     texts = _folded(chunk["text"])
-    _, batches = _cut(texts)
-    by_batch = [model.tagger.probabilities(windows).argmax(axis=1).T[windows.T != PADDING] for windows in batches]
-    labels = np.concatenate(by_batch)
+    sizes, by_window = _read(model.tagger, texts, lambda probabilities: probabilities.argmax(axis=1).T)
+    unpadded = (row[:size] for row, size in zip(by_window, sizes.values, strict=True))
+    labels = np.concatenate([np.empty(0, int), *unpadded])
     bounds = np.union1d(np.flatnonzero(np.diff(labels)) + 1, texts.offsets)
     rows = np.searchsorted(texts.offsets, bounds[:-1], "right") - 1
     return {

@@ -1,9 +1,11 @@
+import zlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from foreshock.llm.gru import PADDING, ByteTagger
-from foreshock.llm.language import identify_languages, language_spans, train_language_model
+from foreshock.llm.language import LanguageModel, identify_languages, language_spans, train_language_model
 from foreshock.llm.queries import document_languages
 from tests.llm.samples import awkward_documents, frame, in_order, prose
 from tests.support import rows_of
@@ -54,6 +56,38 @@ def test_held_out_documents_get_their_language(spark, tables):
     truth = spark.read.parquet(f"{tables}/documents.parquet")
     held_out = document_languages(spark, tables).where("held_out").join(truth, "doc_id")
     assert held_out.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
+    in_fold = [(doc_id,) for (doc_id,) in rows_of(truth, "doc_id") if zlib.crc32(str(doc_id).encode()) % 5 == 0]
+    assert rows_of(held_out, "doc_id") == in_fold
+
+
+def plain_probabilities(tagger: ByteTagger, text: bytes) -> np.ndarray:
+    """One pass in each direction over the whole text, byte by byte, and the mean of the softmaxes."""
+    logits = np.tile(tagger.bias.T.astype(float), (len(text), 1))
+    for weights, places in ((tagger.forwards, range(len(text))), (tagger.backwards, reversed(range(len(text))))):
+        state = np.zeros(weights.output.shape[1])
+        for place in places:
+            given, recalled = weights.inputs[:, text[place]], state @ weights.recurrent
+            keep, reset = 1 / (1 + np.exp(-2 * (given[:2] + recalled[:2])))
+            state = keep * state + (1 - keep) * np.tanh(given[2] + reset * recalled[2])
+            logits[place] += weights.output @ state
+    return (np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+@pytest.mark.parametrize("extra_memory", [0, 3])
+def test_windows_give_what_one_pass_over_the_whole_text_does(spark, extra_memory):
+    tagger = ByteTagger.random(4, 3, np.random.default_rng(3))
+    for direction in (tagger.forwards, tagger.backwards):
+        direction.inputs[0] += extra_memory
+    texts = ["a", "ab" * 512, "ab" * 512 + "c", "z" * 1500 + prose(1, 700).lower(), prose(2, 260).lower()]
+    means = [plain_probabilities(tagger, text.encode()) for text in texts]
+    expected = [(n, "xyz"[own.argmax()], pytest.approx(own.max(), abs=2e-5)) for n, own in enumerate(means)]
+    assert rows_of(identify_languages(frame(spark, enumerate(texts)), LanguageModel([*"xyz"], tagger))) == expected
+
+
+def test_of_equally_likely_languages_the_first_wins(spark):
+    tagger = ByteTagger.random(2, 2, np.random.default_rng(4))
+    tagger.forwards.output[:] = tagger.backwards.output[:] = 0
+    assert rows_of(identify_languages(frame(spark, [(1, "tie")]), LanguageModel([*"ab"], tagger))) == [(1, "a", 0.5)]
 
 
 def test_the_whole_text_decides_and_every_byte_is_labelled(spark, model):
