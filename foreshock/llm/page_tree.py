@@ -1,8 +1,9 @@
 """A web page as a tree of its block elements, built forgivingly from the events of Python's HTML parser.
 
 Inline elements make no nodes, and neighbours of the same shape fold into one, so that an article of three paragraphs
-and one of thirty have the same tree. Whatever the markup itself declares not to be the article is left out: its text
-may well differ from page to page, and would then pass for content.
+and one of thirty have the same tree. What a tag or role declares not to be the article is left out: its text may
+well differ from page to page, and would then pass for content. A word in a class or id proves nothing, since an article
+may well be ``comments-open``. Such an element stays in the tree, and its blocks are only marked as a suspect *zone*.
 """
 
 import re
@@ -17,7 +18,7 @@ BLOCK_TAGS = frozenset(
     "th thead tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements, roles, and words in a class or id, that mark the furniture around an article.
+# Elements and roles that mark the furniture around an article, and words in a class or id that suggest it.
 FURNITURE_TAGS = frozenset(
     "aside button canvas dialog footer form iframe menu nav noscript object script select style svg template textarea "
     "title".split()
@@ -39,14 +40,17 @@ _IMPLIED_ENDS = {
 }
 # A class such as "has-sidebar" or "tag-social" describes the page, not the element.
 _DESCRIBES_PAGE = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S+")
-# Deeper elements still end blocks, but share the node of their ancestor.
-_MAX_DEPTH = 48
+# Block elements that are nested deeper still end blocks, but share the node of their ancestor.
+_MAX_DEPTH = 128
 
 
 class Block(NamedTuple):
+    """``zone`` numbers the innermost suspect element around the block, and is 0 if there is none."""
+
     text: str
     link_chars: int
     in_article: bool
+    zone: int
 
 
 @dataclass(eq=False, slots=True)
@@ -65,8 +69,11 @@ class Node:
 
 
 class Page(NamedTuple):
+    """``declares_article`` says that there is an article or main element, even an empty one, beyond suspicion."""
+
     root: Node
     blocks: list[Block]
+    declares_article: bool
 
 
 class _Open(NamedTuple):
@@ -77,6 +84,8 @@ class _Open(NamedTuple):
     block_tag: str
     hidden_by: str | None
     in_article: bool
+    zone: int = 0
+    depth: int = 0
 
 
 def parse_page(html: str | None) -> Page:
@@ -96,6 +105,8 @@ class _TreeBuilder(HTMLParser):
         self.blocks: list[Block] = []
         self.pending: list[str] = []
         self.link_chars = 0
+        self.zones = 0
+        self.declares_article = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID_TAGS:
@@ -107,18 +118,27 @@ class _TreeBuilder(HTMLParser):
             self._end_block()
             while (enclosing := self.stack[-1].block_tag) == "p" or enclosing in _IMPLIED_ENDS.get(tag, ()):
                 self.handle_endtag(enclosing)
-        _, node, block_tag, hidden_by, in_article = self.stack[-1]
+        _, node, block_tag, hidden_by, in_article, zone, depth = self.stack[-1]
         if tag in BLOCK_TAGS:
             block_tag = tag
-            if len(self.stack) < _MAX_DEPTH:
+            if (depth := depth + 1) < _MAX_DEPTH:
                 node = Node(f"{tag}.{re.match('[a-z_-]*', attributes.get('class') or attributes.get('id', ''))[0]}")
         is_main = tag == "main" or attributes.get("role") == "main"
-        # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
-        if is_main and hidden_by in ("form", "div") or tag == "article" and hidden_by == "form":
+        is_article = is_main or tag == "article"
+        # Some sites wrap the whole page in a form, or in an element that is hidden until a script has run.
+        if is_main and hidden_by == "div" or is_article and hidden_by == "form":
             hidden_by = None
-        if not hidden_by and not is_main and _is_furniture(tag, attributes, in_article):
+        if is_main:
+            zone = 0
+        elif not hidden_by and _is_furniture(tag, attributes, in_article):
             hidden_by = tag
-        self.stack.append(_Open(tag, node, block_tag, hidden_by, in_article or is_main or tag == "article"))
+        elif not hidden_by and _is_suspect(tag, attributes):
+            if tag in BLOCK_TAGS:
+                zone = self.zones = self.zones + 1
+            else:
+                hidden_by = tag
+        self.declares_article |= is_article and not (hidden_by or zone)
+        self.stack.append(_Open(tag, node, block_tag, hidden_by, in_article or is_article, zone, depth))
         self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -137,7 +157,7 @@ class _TreeBuilder(HTMLParser):
         self._end_block()
         root = self.stack[0].node
         root.shape = (root.label, *(child.shape for child in root.children))
-        return Page(root, self.blocks)
+        return Page(root, self.blocks, self.declares_article)
 
     def _close_innermost(self) -> str:
         if self.stack[-1].tag in BLOCK_TAGS:
@@ -157,19 +177,21 @@ class _TreeBuilder(HTMLParser):
         if self.pending:
             if text := " ".join("".join(self.pending).split()):
                 self.stack[-1].node.blocks.append(len(self.blocks))
-                self.blocks.append(Block(text, self.link_chars, self.stack[-1].in_article))
+                self.blocks.append(Block(text, self.link_chars, self.stack[-1].in_article, self.stack[-1].zone))
             self.pending, self.link_chars = [], 0
 
 
 def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
     if tag in FURNITURE_TAGS or tag == "header" and not in_article:
         return True
+    if not attributes or tag in ("html", "body"):
+        return False
+    is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    return is_hidden or attributes.get("role") in FURNITURE_ROLES
+
+
+def _is_suspect(tag: str, attributes: dict[str, str]) -> bool:
     if not attributes or tag in ("html", "body"):
         return False
     names = _DESCRIBES_PAGE.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    return (
-        "hidden" in attributes
-        or "display:none" in attributes.get("style", "").replace(" ", "")
-        or attributes.get("role") in FURNITURE_ROLES
-        or not FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", names))
-    )
+    return not FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", names))

@@ -33,15 +33,20 @@ CONSTANT_ANYWHERE, CONSTANT_IN_ARTICLE = (2, 0.5), (5, 0.8)
 # A page with a smaller share of new text is a copy or revision, and would make its article look constant.
 MIN_NOVELTY = 0.1
 MAX_LINK_SHARE = 0.5
+# What a character of a suspect zone counts, outside and inside an article element, against one beyond suspicion; and
+# the head start of the latter, which keeps a lone advert from passing for an article.
+ZONE_WEIGHTS, SUSPICION_CHARS = {False: 0.1, True: 0.5}, 20
 
 _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
 _EDGE_CHARS = 24
 _PAGES_PER_TALLY = 256
 # ``text`` has a line per block; the lists have an entry per block, and ``edges`` two.
 _PARSED = pa.schema(
-    {"tree": pa.string(), "tree_id": pa.int64(), "text": pa.string(), "in_article": pa.bool_()}
-    | dict.fromkeys(["nodes", "chars", "link_chars", "digests", "edges"], pa.list_(pa.int64()))
+    {"tree": pa.string(), "tree_id": pa.int64(), "text": pa.string(), "declares_article": pa.bool_()}
+    | {"in_article": pa.list_(pa.bool_())}
+    | dict.fromkeys(["nodes", "zones", "chars", "link_chars", "digests", "edges"], pa.list_(pa.int64()))
 )
+_JUDGED = ["text", "declares_article", "nodes", "in_article", "zones"]
 _ALIGNED = pa.schema(
     dict.fromkeys(["host", "tree", "slots"], pa.string()) | dict.fromkeys(["cohort", "tree_id", "pages"], pa.int64())
 )
@@ -54,7 +59,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 48) -> DataFrame:
     The text is the content blocks in page order, one per line. Null or empty html gives an empty text. A page whose
     url is null or names no host, or that is alone on its host, has no template and loses only what its own markup and
     links give away. Repeated rows and null ids all get their row; other columns are ignored. Copies of a page count
-    once on their host. About ``cohort_pages`` different trees are aligned in one go.
+    once on their host. About ``cohort_pages`` different trees are aligned in one go; of equally large matchings, that
+    of the earlier slots is taken. A long page is read whole, and no rows give no rows.
     """
     host = F.lower(F.regexp_extract("url", _HOST, 1))
     rows = pages.select("page_id", "url", "html", F.xxhash64("html").alias("page"))
@@ -67,7 +73,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 48) -> DataFrame:
     slots = _host_slots(stored(trees, "page-trees"), max(cohort_pages, 2))
     templates = _templates(_host_totals(parsed, slots), slots)
 
-    texts = parsed.select("page_id", "url", "host", "tree_id", "text", "in_article", "nodes")
+    texts = parsed.select("page_id", "url", "host", "tree_id", *_JUDGED)
     judged = Lookup(templates, ["host", "tree_id"]).join(texts, "left")
     extracted = map_chunks(judged, _without_template, f"{rows.select('page_id', 'url').schema.toDDL()}, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
@@ -75,36 +81,31 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 48) -> DataFrame:
 
 @dataclass(eq=False)
 class Slot:
-    """A node of the wrapper. ``votes`` counts, for each text, the different pages that have it here."""
+    """A node of the wrapper."""
 
     label: str
     children: list["Slot"] = field(default_factory=list)
-    votes: Counter[str] = field(default_factory=Counter)
-    chars: int = 0
-    link_chars: int = 0
-
-    def holds_content(self, block: Block, voters: int) -> bool:
-        pages, share = CONSTANT_IN_ARTICLE if block.in_article else CONSTANT_ANYWHERE
-        is_menu = self.link_chars > MAX_LINK_SHARE * self.chars and not self.label.startswith("h1.")
-        return not is_menu and self.votes[block.text] < max(pages, share * voters)
-
-
-def main_texts(pages: Sequence[Page]) -> list[str]:
-    """Induce one wrapper from ``pages`` and apply it to each. A page that declares its article keeps nothing else."""
-    wrapper, seen, voters, filled = Slot(""), set(), 0, []
-    for root, blocks in pages:
-        has_article = any(block.in_article for block in blocks)
-        slots = dict(_align(wrapper, root, {}))
-        placed = [(slots[number], block) for number, block in enumerate(blocks) if block.in_article == has_article]
-        for slot, block in placed:
-            slot.chars += len(block.text)
-            slot.link_chars += block.link_chars
-        if _is_novel([block.text for _, block in placed], seen):
-            voters += 1
-            for slot, text in {(slot, block.text) for slot, block in placed}:
-                slot.votes[text] += 1
-        filled.append(placed)
-    return ["\n".join(block.text for slot, block in placed if slot.holds_content(block, voters)) for placed in filled]
+
+
+def contenders(page: Page) -> list[int]:
+    """The numbers of the blocks that may be content. A page that declares a filled article offers nothing else."""
+    is_declared = any(block.in_article and not block.zone for block in page.blocks)
+    return [number for number, block in enumerate(page.blocks) if block.in_article or not is_declared]
+
+
+def main_blocks(varying: Sequence[Block], declares_article: bool) -> list[Block]:
+    """The article among the blocks that the host's template has left of a page.
+
+    Suspect zones are left out, unless what is beyond suspicion turns out to be next to nothing. The zone that holds the
+    page's text is then its article, whatever it is called.
+    """
+    weights = Counter()
+    for block in varying:
+        weights[block.zone] += len(block.text) * (ZONE_WEIGHTS[block.in_article] if block.zone else 1)
+    weights[0] += SUSPICION_CHARS * (10 if declares_article else 1)
+    main = max(sorted(weights), key=weights.get)
+    kept = [block for block in varying if block.zone in (0, main)]
+    return [block for block in kept if block.in_article] or kept
 
 
 def match_trees(slot: Slot, node: Node, known: dict) -> tuple[int, dict[int, int]]:
@@ -189,15 +190,8 @@ def _align(slot: Slot, node: Node, known: dict) -> Iterator[tuple[int, Slot]]:
         yield from _align(partner, child, known)
 
 
-def _is_novel(texts: list[str], seen: set[str]) -> bool:
-    """Whether enough of a page is new. A block that was only edited still begins or ends as before."""
-    edges = [_edges(text) for text in texts]
-    new = sum(len(text) for text, ends in zip(texts, edges, strict=True) if seen.isdisjoint(ends))
-    seen.update(*edges)
-    return new > MIN_NOVELTY * sum(map(len, texts))
-
-
 def _edges(text: str) -> tuple[str, str]:
+    """A block that was only edited still begins or ends as before."""
     return text[:_EDGE_CHARS], text[-_EDGE_CHARS:]
 
 
@@ -226,16 +220,18 @@ def _from_outline(outline: list) -> Node:
 
 def _parse(chunk: pa.RecordBatch) -> dict:
     def describe(html: str | None) -> dict:
-        root, blocks = parse_page(html)
-        tree, has_article = json.dumps(_outline(root)), any(block.in_article for block in blocks)
+        root, blocks, declares_article = page = parse_page(html)
+        tree = json.dumps(_outline(root))
         homes = {number: (place, node.label) for place, node in enumerate(_walk(root)) for number in node.blocks}
-        placed = [(*homes[number], block) for number, block in enumerate(blocks) if block.in_article == has_article]
+        placed = [(*homes[number], blocks[number]) for number in contenders(page)]
         texts = [block.text for *_, block in placed]
         return {
             "tree": tree,
             "tree_id": _digest(tree),
             "text": "\n".join(texts),
-            "in_article": has_article,
+            "declares_article": declares_article,
+            "in_article": [block.in_article for *_, block in placed],
+            "zones": [block.zone for *_, block in placed],
             "nodes": [place for place, *_ in placed],
             "chars": [len(text) for text in texts],
             # A linked heading is no menu.
@@ -342,13 +338,16 @@ def _templates(totals: DataFrame, slots: DataFrame) -> DataFrame:
 
 
 def _without_template(chunk: pa.RecordBatch) -> dict:
-    def content(text: str, in_article: bool, nodes: list[int], template: str | None) -> str:
-        if not template or not text:
-            return text
-        rules = [rule for rule in json.loads(template) if rule["in_article"] or not in_article]
-        lost = {(rule["node"], rule.get("digest")) for rule in rules}
-        blocks = zip(nodes, text.split("\n"), strict=True)
-        return "\n".join(line for node, line in blocks if lost.isdisjoint([(node, None), (node, _digest(line))]))
-
-    texts = [content(**page) for page in chunk.select(["text", "in_article", "nodes", "template"]).to_pylist()]
+    def content(page: dict) -> str:
+        rules = json.loads(page["template"] or "[]")
+        lost = {(rule["node"], rule.get("digest"), inside) for rule in rules for inside in (False, rule["in_article"])}
+        blocks = zip(page["nodes"], page["in_article"], page["zones"], page["text"].splitlines(), strict=True)
+        varying = [
+            Block(line, 0, inside, zone)
+            for node, inside, zone, line in blocks
+            if not lost or lost.isdisjoint([(node, None, inside), (node, _digest(line), inside)])
+        ]
+        return "\n".join(block.text for block in main_blocks(varying, page["declares_article"]))
+
+    texts = list(map(content, chunk.select([*_JUDGED, "template"]).to_pylist()))
     return {"page_id": chunk["page_id"], "url": chunk["url"], "text": pa.array(texts, pa.string())}

@@ -1,13 +1,15 @@
 import html
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from foreshock.llm.page_tree import Node, parse_page
+from foreshock.llm import wrappers
+from foreshock.llm.page_tree import Node, Page, parse_page
 from foreshock.llm.queries import page_texts
-from foreshock.llm.wrappers import Slot, extract_main_text, main_texts, match_trees
+from foreshock.llm.wrappers import Slot, extract_main_text, match_trees
 from tests.llm.samples import in_order, prose
 from tests.support import rows_of
 
@@ -24,6 +26,33 @@ def plain_page(number: int, paragraphs: list[str]) -> str:
     return f"<body><div>The Daily Example</div>{offer}<div id=x>{body}<p>Thanks for reading.</div>{links}<div>Imprint"
 
 
+def main_texts(site: list[Page]) -> list[str]:
+    """Wrapper induction in one process: align the pages in turn, count the votes, and judge each block."""
+    wrapper, seen, voters, filled = Slot(""), set(), 0, []
+    votes, chars, link_chars = Counter(), Counter(), Counter()
+    for page in site:
+        slots = dict(wrappers._align(wrapper, page.root, {}))
+        placed = [(slots[number], page.blocks[number]) for number in wrappers.contenders(page)]
+        for slot, block in placed:
+            chars[slot] += len(block.text)
+            link_chars[slot] += block.link_chars * (not slot.label.startswith("h1."))
+        new = sum(len(block.text) for _, block in placed if seen.isdisjoint(wrappers._edges(block.text)))
+        seen.update(*(wrappers._edges(block.text) for _, block in placed))
+        if new > wrappers.MIN_NOVELTY * sum(len(block.text) for _, block in placed):
+            voters += 1
+            votes.update({(slot, block.text) for slot, block in placed})
+        filled.append(placed)
+
+    def varies(slot, block) -> bool:
+        least, share = wrappers.CONSTANT_IN_ARTICLE if block.in_article else wrappers.CONSTANT_ANYWHERE
+        is_menu = link_chars[slot] > wrappers.MAX_LINK_SHARE * chars[slot]
+        return not is_menu and votes[slot, block.text] < max(least, share * voters)
+
+    varying = ([block for slot, block in placed if varies(slot, block)] for placed in filled)
+    articles = map(wrappers.main_blocks, varying, (page.declares_article for page in site))
+    return ["\n".join(block.text for block in article) for article in articles]
+
+
 def text_of(markup: str | None) -> str:
     return main_texts([parse_page(markup)])[0]
 
@@ -90,6 +119,7 @@ def test_copies_and_revisions_do_not_turn_their_article_into_template():
         ("<div class='cookie-notice'>C</div><p>Body<div id=comments><article>Nice!</article></div>", "Body"),
         ("<p>Out<article><header><h1><a href=x>Title</a></h1></header><p>In <span class=ad>buy</span>", "Title\nIn"),
         ("<form><div class=has-sidebar><main><p>Body<p hidden>No</main></div></form>", "Body"),
+        ("<article><p></article><div class=ad>" + "Buy now. " * 60, ""),
         ("<![odd[ x ]]><ul><li>one<li>two</ul>", "one\ntwo"),
         pytest.param("a&#" + "9" * 5000 + ";", "a\ufffd", id="absurd reference"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
@@ -115,6 +145,34 @@ def site_texts(spark, markups: list[str], **options) -> list[str]:
     return [text for _, text in rows_of(extract_main_text(pages(spark, rows), **options), "page_id", "text")]
 
 
+def test_a_word_in_a_class_does_not_cost_a_page_its_article(spark):
+    layouts = [
+        '<article class="post comments-open">{}</article>',
+        '<div class="content-sidebar-wrap"><article>{}</article><div class=sidebar>Also: {}</div></div>',
+        '<div class="content-sidebar-wrap">{}<div class=sidebar>Also: {}</div></div>',
+    ]
+    about = "<div>Site</div><p>" + "All about this site. " * 20
+    stories = [prose(number, 90).split("\n") for number in range(30)]
+    markups = [
+        about
+        + layouts[number % 3].format("".join(f"<p>{line}</p>" for line in text), prose(-number, 9))
+        + f"<div class=ad>{prose((number, 'advert'), 12)}</div><div id=comments>{prose((number, 'reply'), 30)}</div>"
+        for number, text in enumerate(stories)
+    ]
+    expected = ["\n".join(text) for text in stories]
+    assert site_texts(spark, markups) == main_texts(list(map(parse_page, markups))) == expected
+    assert "All about this site." in text_of(markups[0])
+
+
+def test_deep_and_unclosed_elements_keep_their_own_slots():
+    def page(number: int) -> str:
+        menu = f"<ul><li><a href=a>Story {number}</a></ul>"
+        return "<b>" * 300 + "<div>" * 120 + menu + f"<p>Text number {number}</p>"
+
+    site = [parse_page(page(number) + "<h3>End</h3>" * (number == 1)) for number in range(3)]
+    assert main_texts(site) == ["Text number 0", "Text number 1\nEnd", "Text number 2"]
+
+
 def test_a_host_of_mostly_copies_and_revisions_loses_its_template_and_keeps_its_articles(spark):
     *opening, last = story(7)
     revisions = [[*opening, f"{last} Update {number}."] for number in range(2000)]
