@@ -20,7 +20,6 @@ from foreshock.llm.corpus import id_and_text
 from foreshock.llm.tokenizing import token_ids
 
 _SEQUENCE_BITS = 32
-_MOST_OPEN_TOKENS = 2**24
 _PIECE_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECE_SCHEMA = pa.schema({**dict.fromkeys(_PIECE_COLUMNS, pa.int64()), "ids": pa.binary()})
 
@@ -42,6 +41,7 @@ def pack_documents(
     capacity: int = 4096,
     max_padding: int = 32,
     shard_documents: int = 8192,
+    max_open_tokens: int = 2**24,
 ) -> DataFrame:
     """Tokenize every text, end it with ``end_id``, and pack all ids into sequences of at most ``capacity``.
 
@@ -50,7 +50,8 @@ def pack_documents(
 
     Documents are hashed to shards of about ``shard_documents``, each packed in hash order, so the result depends on
     the rows alone. At the end of a shard, gaps wider than ``max_padding`` are filled by cutting up the emptiest
-    sequences; with ``max_padding=capacity`` no document that fits a sequence is ever cut.
+    sequences; with ``max_padding=capacity`` no document that fits a sequence is ever cut. The same happens
+    whenever more than ``max_open_tokens`` wait in open sequences, as they do if sizes never add up.
 
     A null or empty text is its end id alone. Every row is packed, whether repeated or with a null id. Other columns
     are ignored, and no rows give no rows.
@@ -60,7 +61,7 @@ def pack_documents(
     drawn = rows.withColumn("draw", F.xxhash64("doc_id", "text"))
     sharded = drawn.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
     schema = ", ".join(f"{name} long" for name in _PIECE_COLUMNS) + ", ids binary"
-    pack = partial(_pack_shard, tokenizer, end_id, capacity, max_padding)
+    pack = partial(_pack_shard, tokenizer, end_id, capacity, max_padding, max_open_tokens)
     return map_batches(sharded.sortWithinPartitions("draw"), pack, schema)
 
 
@@ -136,7 +137,9 @@ class SumOfSquares:
         return self.waiting[level].pop()
 
 
-def _pack_shard(tokenizer: str, end_id: int, capacity: int, max_padding: int, batches: Batches) -> Batches:
+def _pack_shard(
+    tokenizer: str, end_id: int, capacity: int, max_padding: int, max_open_tokens: int, batches: Batches
+) -> Batches:
     packer, next_id = SumOfSquares(capacity), None
 
     def as_batch(sequences: list[list[Piece]]) -> pa.RecordBatch:
@@ -156,8 +159,7 @@ def _pack_shard(tokenizer: str, end_id: int, capacity: int, max_padding: int, ba
         ids, finished = token_ids(tokenizer, chunk["text"], end_id), []
         for row, doc_id in enumerate(chunk["doc_id"].to_pylist()):
             finished += packer.place(Piece(doc_id, len(ids[row]), 0, ids[row]))
-        # Sizes that never add up, such as all just over half, would otherwise keep the whole shard waiting.
-        if packer.open_tokens > _MOST_OPEN_TOKENS:
-            finished += packer.close(max_padding)
+            if packer.open_tokens > max_open_tokens:
+                finished += packer.close(max_padding)
         yield as_batch(finished)
     yield as_batch(list(packer.close(max_padding)))

@@ -111,6 +111,16 @@ def test_packing_ignores_the_layout_and_takes_no_rows(spark):
     assert pack_documents(frame(spark, []), tokenizer, 2).isEmpty()
 
 
+def test_closing_sequences_early_does_not_depend_on_the_batch_size(spark, configure):
+    documents, tokenizer = frame(spark, [(number, prose(number, 25)) for number in range(80)]), read_tokenizer(WORDS)
+
+    def packed(batch_rows: int) -> list[tuple]:
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+        return rows_of(pack_documents(documents, tokenizer, 2, 100, 8, max_open_tokens=300))
+
+    assert packed(7) == packed(1000)
+
+
 def test_the_documents_table_packs_with_little_padding(spark, tables):
     pieces = packed_pieces(spark, tables).collect()
     assert sum(piece.length for piece in pieces) > 0.99 * 4096 * len({piece.sequence_id for piece in pieces})
