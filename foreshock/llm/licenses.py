@@ -19,7 +19,6 @@ from foreshock.operators.joins import Lookup
 from foreshock.workspace import small_frame
 
 GRAM = 3
-MAX_DRIFT = 8
 
 # Words are spelled as single characters from here on, so that Spark's edit distance counts words.
 _FIRST_CODE_POINT = 0x10000
@@ -38,7 +37,8 @@ def scan_licenses(
       ``start``, ``length``, ``label`` and ``score``. Labels are distinct, sorted and joined by commas.
 
     A null or empty text has no words and no labels. Overlapping places all count. Repeated rows get equal results,
-    rows that share an id or have none are scanned apart, and other columns are ignored.
+    rows that share an id or have none are scanned apart, and other columns are ignored. A long text is read whole,
+    and no rows give no rows.
     """
     rows = keyed(documents)
     templates = list(dict.fromkeys([*base, *templates]))
@@ -116,7 +116,7 @@ def _bands(rows: DataFrame, known: DataFrame) -> DataFrame:
         F.count("*").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last")
     )
     in_order = Window.partitionBy(*match).orderBy("diagonal")
-    is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.least("edits", F.lit(MAX_DRIFT))
+    is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("edits")
     banded = diagonals.withColumn("apart", is_apart).withColumn("band", F.count_if("apart").over(in_order))
     bands = banded.groupBy(*match, "band").agg(
         F.sum("votes").alias("votes"),

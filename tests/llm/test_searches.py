@@ -75,6 +75,13 @@ def test_edited_notices_are_found_across_neighbouring_diagonals(spark):
     assert not any(row.n_base for row in found.values())
 
 
+def test_a_long_licence_is_found_across_as_many_diagonals_as_it_allows_edits(spark):
+    words = [f"clause{number}" for number in range(100)]
+    document = " ".join([*words[:50], *["inserted"] * 9, *words[50:]])
+    (found,) = scan_licenses(frame(spark, [(1, document)]), [Template("made-up", " ".join(words), 0.9)]).collect()
+    assert found.spans == [(0, 109, "made-up", pytest.approx(0.91))]
+
+
 def test_a_template_that_voting_could_miss_is_refused(spark):
     with pytest.raises(ValueError, match="public domain"):
         scan_licenses(frame(spark, []), [Template("free", "Public domain")])
