@@ -26,6 +26,7 @@ def contamination(
 
     An item of fewer words is one window, and a null or wordless text has none. An item without an id hits words but is
     not listed. Repeated rows get equal results, and rows that share an id or have none are searched apart.
+    A long text is indexed whole. No documents give no rows, and without items nothing is hit.
     """
     rows = keyed(documents, whole_row)
     index = build_index(rows)

@@ -85,7 +85,8 @@ def judge_quality(
     - ``content_share`` of the word characters, and the ``boilerplate_lines`` by their number from 0;
     - with ``whole_row``, what ``corpus.restored`` needs to rebuild the input row. Otherwise other columns are ignored.
 
-    A null or blank text has no words and a share of 0. A line that could as well be either is content.
+    A null or blank text has no words and a share of 0. A line that could as well be either is content. A long text
+    is decoded whole, and no rows give no rows.
     """
     rows = id_and_text(documents, whole_row)
     counts = ", ".join(f"{name} long" for name in _MEASURES)

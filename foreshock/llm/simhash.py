@@ -58,7 +58,8 @@ def near_duplicate_groups(
     the search. A cell of more than ``tile_points`` points is worked on by several tasks, with the same result.
 
     Null and blank texts have fingerprint 0 and link like any other. Rows link by their texts alone, so repeated rows
-    get equal results and a null id gets its group's smallest other id, if any. Other columns are ignored.
+    get equal results and a null id gets its group's smallest other id, if any. Other columns are ignored. Every
+    shingle of a long text votes, a tied bit is 0, and no rows give no rows.
     """
     rows = stored(group_rows(id_and_text(documents), shingle_words, max_distance, tile_points), "groups")
     groups = rows.groupBy("group").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("members"))

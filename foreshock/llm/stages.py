@@ -1,7 +1,8 @@
 """The stages that turn raw documents into training sequences.
 
 Each takes the session, the documents that the stage before it kept, and the folder of the side tables. All but the
-last return the columns that they were given, whatever those are. No rows give no rows.
+last return the columns that they were given, whatever those are. Every stage reads a text whole, however
+long it is, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

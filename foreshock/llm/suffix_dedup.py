@@ -1,7 +1,7 @@
 """Exact removal of passages that an earlier document has too, by a range-partitioned suffix sort.
 
 1. Suffixes sampled evenly over all bytes are sorted in Spark, and every ``_OVERSAMPLING``-th becomes a splitter.
-2. Every suffix of every text is dealt to the bucket between two splitters, by its leading tokens (``suffix_runs``).
+2. Every suffix of every text is dealt to the bucket between two splitters, by its minimiser (``suffix_runs``).
    A task deals to at most ``fan_out`` ranges, and neither a task nor the application holds more splitters than that.
    By default one shuffle reaches all buckets of 64 GiB of text, and two levels reach those of 1 PiB.
 3. Each bucket is sorted by multikey quicksort, where equal suffixes meet.
@@ -59,6 +59,7 @@ def remove_repeats(
     ``whole_row``, ``corpus.restored`` gives the input's columns around that text; otherwise they are ignored. A bucket
     sorts the suffixes of about ``bucket_bytes`` of text; neither that nor ``fan_out`` changes the result.
 
+    A long text is searched whole, and no rows give no rows.
     A null text is empty. Rows with the same id, repeated or not, take nothing from each other. A row with a null id
     is neither earlier nor later than any other, and stays whole. No rows give no rows.
     """

@@ -1,4 +1,4 @@
-"""Suffixes in the compact form in which they are shuffled: runs of neighbours that share their leading tokens.
+"""Suffixes in the compact form in which they are shuffled: runs of neighbours that share a minimiser.
 
 A suffix matters only in its first ``width`` bytes, its *window*. The *lead* of a window is the ``LEAD_BYTES`` bytes in
 it whose hash is smallest (a minimiser; Roberts et al., 2004). Equal windows have equal leads, and neighbouring windows

@@ -27,6 +27,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
 
     A null or empty text is its end id alone. Every row is written: rows with the same id follow one another in the
     order of their texts' hashes, and null ids come last. Other columns are ignored; no rows give a folder of no ids.
+    A long text is written whole, in as many blocks as it needs.
     """
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     ordered = id_and_text(documents).repartitionByRange(*order).sortWithinPartitions(*order)
