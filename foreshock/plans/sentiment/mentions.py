@@ -46,12 +46,14 @@ def is_recent(lookback_days: Column | int) -> Column:
     return F.isnull("published_at") | (F.col("published_at") >= oldest)
 
 
+def with_lower_text(entries: DataFrame) -> DataFrame:
+    # As a plain column the text would be copied into a filter, and built again for every keyword.
+    return entries.withColumn("text", F.explode(F.array(F.lower(entry_text()))))
+
+
 def distressed(entries: DataFrame, lookback_days: Column | int = LOOKBACK_DAYS, whole_words: bool = False) -> DataFrame:
     """The recent entries that hold a keyword, with their lower-case ``text`` added."""
-    recent = entries.where(is_recent(lookback_days))
-    # As a plain column the text would be copied into the filter, and built again for every keyword.
-    texts = recent.withColumn("text", F.explode(F.array(F.lower(entry_text()))))
-    hits = texts.where(contains_any(F.col("text"), KEYWORDS))
+    hits = with_lower_text(entries.where(is_recent(lookback_days))).where(contains_any(F.col("text"), KEYWORDS))
     if whole_words:
         return hits.where(contains_any_word(F.col("text"), KEYWORDS + PLURALS, STEMS))
     return hits

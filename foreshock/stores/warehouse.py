@@ -14,6 +14,7 @@ from foreshock.stores.model_store import ModelStore
 from foreshock.stores.progress import Progress, StageLog
 from foreshock.stores.run_log import RunLog
 from foreshock.stores.table import Table
+from foreshock.stores.upserts import current_rows
 from foreshock.workspace import scratch_folder
 
 # A market row also says what the last increment to touch it did, and when.
@@ -50,7 +51,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """Any table by its name, such as 'market' or 'dashboard/alerts'."""
-        return Table.stored_at(self.folder / name).read()
+        return current_rows(Table.stored_at(self.folder / name))
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``name`` with ``rows`` and return them as stored."""

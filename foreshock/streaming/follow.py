@@ -10,9 +10,9 @@ from foreshock.stores.files import Location
 from foreshock.stores.warehouse import Warehouse
 from foreshock.streaming.alerts import alerts_writer
 from foreshock.streaming.headlines import headlines_writer
-from foreshock.streaming.inbox import drain, read_inbox
-from foreshock.streaming.mentions import daily_mentions_writer, sentiment_writer
-from foreshock.streaming.prices import closes_writer
+from foreshock.streaming.inbox import drain, keep_running, read_inbox, state_on_disk
+from foreshock.streaming.mentions import daily_mentions_writers, sentiment_writer
+from foreshock.streaming.prices import closes_writers
 from foreshock.streaming.statements import ledger_writer
 
 Stream = Literal["sentiment", "mentions", "headlines", "prices", "statements", "alerts"]
@@ -36,14 +36,14 @@ def follow_inbox(
     inbox = Location(spark, inbox_dir)
     writers = {
         "sentiment": lambda: sentiment_writer(read_inbox(inbox, "feed_entries"), landing, warehouse, text_models),
-        "mentions": lambda: daily_mentions_writer(read_inbox(inbox, "feed_entries"), landing, warehouse),
+        "mentions": lambda: daily_mentions_writers(read_inbox(inbox, "feed_entries"), landing, warehouse),
         "headlines": lambda: headlines_writer(read_inbox(inbox, "feed_entries"), warehouse),
-        "prices": lambda: closes_writer(read_inbox(inbox, "price_bars"), warehouse),
+        "prices": lambda: closes_writers(read_inbox(inbox, "price_bars"), warehouse),
         "statements": lambda: ledger_writer(read_inbox(inbox, "statement_responses"), warehouse),
         "alerts": lambda: alerts_writer(read_inbox(inbox, "prediction_log"), warehouse),
     }
-    writer = writers[stream]()
-    if every_minutes:
-        writer.trigger(processingTime=f"{every_minutes} minutes").start().awaitTermination()
-    else:
-        drain(writer)
+    with state_on_disk(spark):
+        if every_minutes:
+            keep_running(writers[stream](), f"{every_minutes} minutes")
+        else:
+            drain(writers[stream]())

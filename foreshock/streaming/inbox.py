@@ -2,32 +2,50 @@
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from foreshock.operators.ordering import arrival_ranges
 from foreshock.schemas import LANDED
 from foreshock.sources.arrivals import Arrivals
 from foreshock.sources.landing import Landing
 from foreshock.stores.files import Location
-from foreshock.stores.table import Table
 
 DELIVERIES = 3
 
 _MARK = "_mark.json"
+# By default Spark passes over a file that is a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# A streaming job: one query, or several of which each reads what the one before it wrote.
+Writers = DataStreamWriter | Sequence[DataStreamWriter]
+
+
+class Sink(Protocol):
+    folder: Location
+
+
+def read_folder(folder: Location, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that arrive anywhere under a folder, however long ago they were written, as a stream."""
+    reader = folder.spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge=_ANY_AGE)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder.path)
 
 
 def read_inbox(inbox: Location, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive anywhere under a folder, as a stream with the declared schema of table ``name``."""
-    reader = inbox.spark.readStream.schema(LANDED[name]).option("recursiveFileLookup", "true")
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox.path)
+    """A folder as a stream with the declared schema of table ``name``."""
+    return read_folder(inbox, LANDED[name], files_per_batch)
 
 
-def into_table(stream: DataFrame, table: Table, apply_batch: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def into_table(stream: DataFrame, table: Sink, apply_batch: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that feeds ``table``. Its checkpoint lies in the table's folder, so the two stay in step.
 
     After a stop Spark hands the last batch over again, so ``apply_batch`` must be safe to repeat.
@@ -35,9 +53,40 @@ def into_table(stream: DataFrame, table: Table, apply_batch: Callable[[DataFrame
     return stream.writeStream.option("checkpointLocation", (table.folder / "stream").path).foreachBatch(apply_batch)
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Run a stream from its checkpoint until it has taken everything that is there, then stop it."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have the queries that start here keep their state in RocksDB, unless the session names a store of its own."""
+    is_open = spark.conf.get(_STATE_STORE, None) is None
+    if is_open:
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(_STATE_STORE)
+
+
+def _in_order(writers: Writers) -> Sequence[DataStreamWriter]:
+    return writers if isinstance(writers, Sequence) else [writers]
+
+
+def drain(writers: Writers) -> None:
+    """Run a job from its checkpoints until it has taken everything that is there, then stop it."""
+    for writer in _in_order(writers):
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def keep_running(writers: Writers, interval: str) -> None:
+    """Run a job with a batch every ``interval``, until one of its queries fails or is stopped; then stop the others."""
+    queries = []
+    try:
+        for writer in _in_order(writers):
+            queries.append(writer.trigger(processingTime=interval).start())
+        while not any(query.awaitTermination(1) for query in queries):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
 
 
 class Replay:
@@ -80,11 +129,12 @@ class Replay:
         folders = [folder.path for folder in (self.inbox, self._cuts) if folder.exists()]
         return self.inbox.spark.read.schema(LANDED[self.name]).option("recursiveFileLookup", "true").parquet(*folders)
 
-    def run(self, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+    def run(self, job: Callable[[DataFrame], Writers]) -> None:
         """Deliver and drain in turn, so that the job stops and resumes from its checkpoint between deliveries."""
-        writer = cache(lambda: job(read_inbox(self.inbox, self.name)))
-        if self.inbox.exists():
-            drain(writer())
-        for delivery in self.deliveries():
-            self.deliver(delivery)
-            drain(writer())
+        writers = cache(lambda: job(read_inbox(self.inbox, self.name)))
+        with state_on_disk(self.inbox.spark):
+            if self.inbox.exists():
+                drain(writers())
+            for delivery in self.deliveries():
+                self.deliver(delivery)
+                drain(writers())

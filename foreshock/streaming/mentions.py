@@ -1,8 +1,8 @@
 """Tables kept current from the stream of feed polls.
 
-An entry can come again, and for any past day, so there is no watermark behind which state could be dropped. Instead of
-growing a state store for ever, mentions go to a ledger partitioned by month, and the days that a batch touches are
-counted again from it. That makes every batch safe to repeat and the result independent of arrival order.
+An entry can come again, and for any past day, and neither table depends on the order of arrival. The daily counts are
+running totals in Spark's state store. The sentiment table is shared with the daily load and has means over rows, so its
+mentions go to a ledger, from which the days that a batch touches are scored again.
 
 The universe and the word list are those of the moment at which a stream starts.
 """
@@ -16,23 +16,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from foreshock.functions.columns import date_array
-from foreshock.operators.dedup import overlay
+from foreshock.functions.text import contains_any
 from foreshock.operators.temporal import distinct_days
 from foreshock.plans.quality.coverage import HOURLY_STALE_AFTER_HOURS
 from foreshock.plans.sentiment.daily import blend, daily_scores, feed_scores, merge_sentiment, open_day, open_news
-from foreshock.plans.sentiment.mentions import MentionFinder, distressed, is_recent, with_run_date
+from foreshock.plans.sentiment.mentions import (
+    KEYWORDS,
+    MentionFinder,
+    distressed,
+    is_recent,
+    with_lower_text,
+    with_run_date,
+)
 from foreshock.plans.sentiment.tone import TextModels, choose_scorer
 from foreshock.schemas import DATE, DOUBLE, INT, LONG, STRING, schema_of
 from foreshock.sources.landing import Landing
 from foreshock.stores.table import Table, month_of
+from foreshock.stores.upserts import UpsertTable
 from foreshock.stores.warehouse import Warehouse
-from foreshock.streaming.inbox import DELIVERIES, Replay, into_table
+from foreshock.streaming.inbox import DELIVERIES, Replay, Writers, into_table
+from foreshock.streaming.state import Derived, Facts, facts_writer, totals_writer
+from foreshock.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 HOURLY_LOOKBACK_DAYS = 1
 LATENESS_DAYS = 3
 
+PUBLISHED_MENTIONS = schema_of(entry_id=LONG, ticker=STRING, event_day=DATE, tone=INT)
 DAILY_MENTIONS = schema_of(ticker=STRING, event_day=DATE, mentions=LONG, negative_mentions=LONG, mean_tone=DOUBLE)
 
 
@@ -55,9 +66,14 @@ class MentionLedger:
         return months.where(F.array_contains(date_array(days), F.col(self._day))).distinct()
 
 
-def daily_mentions(warehouse: Warehouse) -> Table:
+def published_mentions(warehouse: Warehouse) -> Facts:
+    """Every mention that came in time, once, with its day of publication."""
+    return Facts(warehouse.folder / "published_mentions", PUBLISHED_MENTIONS)
+
+
+def daily_mentions(warehouse: Warehouse) -> UpsertTable:
     """The table of distress counts and tone per ticker and day of publication."""
-    return warehouse.table("daily_mentions", DAILY_MENTIONS, "event_day")
+    return UpsertTable(warehouse.folder / "daily_mentions", DAILY_MENTIONS, ["ticker", "event_day"], "event_day")
 
 
 def warn_if_stale(table: Table, now: datetime | None = None) -> bool:
@@ -95,26 +111,26 @@ def sentiment_writer(
     return into_table(entries, warehouse.sentiment, apply_batch)
 
 
-def daily_mentions_writer(entries: DataFrame, landing: Landing, warehouse: Warehouse) -> DataStreamWriter:
+def daily_mentions_writers(entries: DataFrame, landing: Landing, warehouse: Warehouse) -> Writers:
     """Keep each company's distress count and tone by day of publication, accepting entries up to three days late."""
-    table = daily_mentions(warehouse)
-    ledger = MentionLedger(landing, warehouse, "event_day")
-
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        days = distinct_days(batch, "event_day")
-        if not days:
-            return
-        ledger.add(distressed(batch, LATENESS_DAYS))
-        company_days = ledger.on(days).groupBy("ticker", "event_day")
-        changed = company_days.agg(
-            F.count("*").alias("mentions"),
-            F.count_if(F.col("tone") == -1).alias("negative_mentions"),
-            F.avg("tone").alias("mean_tone"),
-        )
-        table.replace_months(overlay(table.read(map(month_of, days)), changed, ["ticker", "event_day"]))
-
-    event_day = F.coalesce("published_at", "fetched_at").cast("date")
-    return into_table(entries.where(is_recent(LATENESS_DAYS)).withColumn("event_day", event_day), table, apply_batch)
+    finder, scorer = MentionFinder(landing.table("companies")), choose_scorer(landing, ())
+
+    def find_mentions(hits: DataFrame, _: dict) -> Derived:
+        found = materialize(finder.toned_mentions(hits, "event_day", scorer))
+        return Derived(found, {"no_company": hits.count() - found.select("entry_id").distinct().count()})
+
+    dated = with_lower_text(entries).withColumn("event_day", F.coalesce("published_at", "fetched_at").cast("date"))
+    refusal = F.when(~is_recent(LATENESS_DAYS), "too_late").when(~contains_any(F.col("text"), KEYWORDS), "no_keyword")
+    totals = [
+        F.count("*").alias("mentions"),
+        F.count_if(F.col("tone") == -1).alias("negative_mentions"),
+        F.avg("tone").alias("mean_tone"),
+    ]
+    mentions = published_mentions(warehouse)
+    return [
+        facts_writer(dated, "entry_id", refusal, find_mentions, mentions),
+        totals_writer(mentions, totals, daily_mentions(warehouse)),
+    ]
 
 
 def sentiment_hourly_refresh(
@@ -141,5 +157,5 @@ def stream_daily_mentions(
     warehouse = Warehouse(spark, output_dir)
     table = daily_mentions(warehouse)
     replay = Replay(landing, "feed_entries", "fetched_at", table.folder / "replay", deliveries)
-    replay.run(lambda entries: daily_mentions_writer(entries, landing, warehouse))
+    replay.run(lambda entries: daily_mentions_writers(entries, landing, warehouse))
     return table.read()

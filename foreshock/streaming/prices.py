@@ -1,41 +1,37 @@
 """Current closes from the stream of price downloads.
 
 Every distinct bar goes to a ledger with the verdict whether it came in time, so none is dropped unseen, however late
-its file is delivered. The closes of the months that a batch touches are worked out again from that ledger.
+its file is delivered. Spark's state store holds the ids that have been seen and the current bar of each ticker and day.
 """
 
-import logging
 from collections.abc import Mapping
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from foreshock.plans.ingest.market import OVERLAP_DAYS
 from foreshock.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, schema_of
 from foreshock.sources.landing import Landing
 from foreshock.sources.prices import DAY_KEY, dated_bars
-from foreshock.stores.table import Table, month_of
+from foreshock.stores.upserts import UpsertTable
 from foreshock.stores.warehouse import Warehouse
-from foreshock.streaming.inbox import DELIVERIES, Replay, into_table
-from foreshock.workspace import materialize, small_frame
-
-log = logging.getLogger(__name__)
+from foreshock.streaming.inbox import DELIVERIES, Replay, Writers
+from foreshock.streaming.state import Derived, Facts, facts_writer, totals_writer
+from foreshock.workspace import small_frame
 
 CURRENT_CLOSES = schema_of(ticker=STRING, trade_date=DATE, bar_id=LONG, close_price=DOUBLE, versions=LONG)
 BAR_LEDGER = schema_of(ticker=STRING, trade_date=DATE, bar_id=LONG, close_price=DOUBLE, in_time=BOOLEAN)
 
 
-def current_closes(warehouse: Warehouse) -> Table:
+def current_closes(warehouse: Warehouse) -> UpsertTable:
     """The table of the latest accepted bar per ticker and trading day."""
-    return warehouse.table("current_closes", CURRENT_CLOSES, "trade_date")
+    return UpsertTable(warehouse.folder / "current_closes", CURRENT_CLOSES, DAY_KEY, "trade_date")
 
 
-def bar_ledger(warehouse: Warehouse) -> Table:
-    """The table of every bar that the stream has delivered, those that came too late included."""
-    return warehouse.table("bar_ledger", BAR_LEDGER, "trade_date")
+def bar_ledger(warehouse: Warehouse) -> Facts:
+    """Every bar that the stream has delivered, those that came too late included."""
+    return Facts(warehouse.folder / "bar_ledger", BAR_LEDGER)
 
 
 def oldest_accepted(newest_by_fetch_day: Mapping[str, str]) -> list[tuple[date, date | None]]:
@@ -48,45 +44,32 @@ def oldest_accepted(newest_by_fetch_day: Mapping[str, str]) -> list[tuple[date,
     return limits
 
 
-def _record_bars(ledger: Table, bars: DataFrame, batch_id: int) -> None:
-    """Append the bars that the ledger lacks. The high-water marks and the batch id are committed with them."""
-    notes = {"newest": {}, "too_late": 0} | ledger.notes()
-    bars = bars.withColumn("fetch_day", F.col("fetched_at").cast("date"))
-    arrivals = bars.groupBy("fetch_day", F.trunc("trade_date", "month")).agg(F.max("trade_date")).collect()
-    if not arrivals:
-        return
-    newest = notes["newest"]
-    for fetch_day, _, last in arrivals:
+def judge_bars(new_bars: DataFrame, notes: dict) -> Derived:
+    """Say of each bar whether it came ``in_time``. The high-water marks, one per day of fetching, stay in the notes."""
+    bars = dated_bars(new_bars).withColumn("fetch_day", F.col("fetched_at").cast("date"))
+    newest = dict(notes.get("newest", {}))
+    for fetch_day, last in bars.groupBy("fetch_day").agg(F.max("trade_date")).collect():
         newest[str(fetch_day)] = max(str(last), newest.get(str(fetch_day), ""))
     limits = small_frame(bars.sparkSession, oldest_accepted(newest), schema_of(fetch_day=DATE, oldest=DATE))
-    unseen = bars.distinct().join(ledger.read(month_of(month) for _, month, _ in arrivals), "bar_id", "left_anti")
     in_time = F.isnull("oldest") | (F.col("trade_date") >= F.col("oldest"))
-    judged = materialize(unseen.join(F.broadcast(limits), "fetch_day").withColumn("in_time", in_time))
-    changed = F.collect_set(F.when(F.col("in_time"), F.trunc("trade_date", "month")))
-    too_late, months = judged.agg(F.count_if(~F.col("in_time")), changed).first()
-    log.info("Batch %d: %d bars came too late", batch_id, too_late)
-    position = {"batch": batch_id, "newest": newest, "too_late": notes["too_late"] + too_late}
-    ledger.append(judged, position | {"changed": sorted(map(month_of, months))})
-
-
-def apply_bars(warehouse: Warehouse, bars: DataFrame, batch_id: int) -> None:
-    """Record a batch, then bring the closes up to the ledger. A repeated batch only does what is left."""
-    table, ledger = current_closes(warehouse), bar_ledger(warehouse)
-    if batch_id > ledger.notes().get("batch", -1):
-        _record_bars(ledger, bars, batch_id)
-    if (notes := ledger.notes()) != table.notes():
-        days = ledger.read(notes["changed"]).where("in_time").groupBy(*DAY_KEY)
-        closes = days.agg(
-            F.max("bar_id").alias("bar_id"),
-            F.max_by("close_price", "bar_id").alias("close_price"),
-            F.count("*").alias("versions"),
-        )
-        table.replace_months(closes, notes)
-
-
-def closes_writer(bars: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the table of current closes."""
-    return into_table(dated_bars(bars), current_closes(warehouse), partial(apply_bars, warehouse))
+    judged = bars.join(F.broadcast(limits), "fetch_day").withColumn("in_time", in_time)
+    return Derived(judged, {"too_late": judged.where("NOT in_time").count()}, {"newest": newest})
+
+
+def closes_writers(bars: DataFrame, warehouse: Warehouse) -> Writers:
+    """Keep the table of current closes. Its note ``too_late`` counts the bars that were refused for their age."""
+    refusal = F.when(F.isnull("ticker") | F.isnull("bar_time"), "incomplete")
+    totals = [
+        F.max("bar_id").alias("bar_id"),
+        F.max_by("close_price", "bar_id").alias("close_price"),
+        F.count("*").alias("versions"),
+    ]
+    ledger = bar_ledger(warehouse)
+    closes = bars.select("bar_id", "ticker", "bar_time", "close_price", "fetched_at")
+    return [
+        facts_writer(closes, "bar_id", refusal, judge_bars, ledger),
+        totals_writer(ledger, totals, current_closes(warehouse), counts="in_time"),
+    ]
 
 
 def stream_price_corrections(
@@ -96,5 +79,5 @@ def stream_price_corrections(
     warehouse = Warehouse(spark, output_dir)
     table = current_closes(warehouse)
     replay = Replay(Landing(spark, input_dir), "price_bars", "fetched_at", table.folder / "replay", deliveries)
-    replay.run(lambda bars: closes_writer(bars, warehouse))
+    replay.run(lambda bars: closes_writers(bars, warehouse))
     return table.read()

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from foreshock.specs import spec
 from foreshock.stores.table import Table
-from foreshock.streaming import alerts, headlines, inbox, mentions, prices, statements
+from foreshock.streaming import alerts, headlines, inbox, mentions, prices, state, statements
 from foreshock.streaming.follow import follow_inbox
 from tests.support import assert_matches_sql, day, land, landed_table, moment, rows_of, run_sql
 
@@ -31,8 +31,8 @@ def deliver(spark, few_tables, warehouse, tmp_path):
     "module, job, statement",
     [
         (mentions, mentions.sentiment_hourly_refresh, "hourly_sentiment"),
-        (mentions, mentions.stream_daily_mentions, "daily_mentions"),
-        (prices, prices.stream_price_corrections, "corrected_closes"),
+        (state, mentions.stream_daily_mentions, "daily_mentions"),
+        (state, prices.stream_price_corrections, "corrected_closes"),
         (headlines, headlines.stream_feed_dedup, "unique_headlines"),
         (alerts, alerts.stream_risk_alerts, "open_alerts"),
         (statements, statements.stream_statements_resume, "statement_outcomes"),
