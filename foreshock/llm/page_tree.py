@@ -1,9 +1,9 @@
 """A web page as a tree of its block elements, built forgivingly from the events of Python's HTML parser.
 
 Inline elements make no nodes, and neighbours of the same shape fold into one, so that an article of three paragraphs
-and one of thirty have the same tree. What a tag or role declares not to be the article is left out: its text may
-well differ from page to page, and would then pass for content. A word in a class or id proves nothing, since an article
-may well be ``comments-open``. Such an element stays in the tree, and its blocks are only marked as a suspect *zone*.
+and one of thirty have the same tree. Only what is no running text is left out, such as scripts and forms. Menus, footers
+and adverts stay in the tree, and their markup is kept as evidence: the *zone* of each block. A tag or role declares
+furniture; a word in a class or id only raises a suspicion, since an article may well be ``comments-open``.
 """
 
 import re
@@ -18,17 +18,18 @@ BLOCK_TAGS = frozenset(
     "th thead tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements and roles that mark the furniture around an article, and words in a class or id that suggest it.
-FURNITURE_TAGS = frozenset(
-    "aside button canvas dialog footer form iframe menu nav noscript object script select style svg template textarea "
-    "title".split()
+TEXTLESS_TAGS = frozenset(
+    "button canvas form iframe noscript object script select style svg template textarea title".split()
 )
+# Elements and roles that mark the furniture around an article, and words in a class or id that suggest it.
+FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sidebar "
     "social sponsor sponsored subscribe".split()
 )
+FURNITURE = -1
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": ("li",),
@@ -45,7 +46,7 @@ _MAX_DEPTH = 128
 
 
 class Block(NamedTuple):
-    """``zone`` numbers the innermost suspect element around the block, and is 0 if there is none."""
+    """``zone`` is ``FURNITURE``, or else numbers the innermost suspect element around the block, or else is 0."""
 
     text: str
     link_chars: int
@@ -122,7 +123,8 @@ class _TreeBuilder(HTMLParser):
         if tag in BLOCK_TAGS:
             block_tag = tag
             if (depth := depth + 1) < _MAX_DEPTH:
-                node = Node(f"{tag}.{re.match('[a-z_-]*', attributes.get('class') or attributes.get('id', ''))[0]}")
+                name = re.match("[a-z_-]*", attributes.get("class") or attributes.get("id", ""))[0]
+                node = Node(f"{tag}.{name}.{attributes.get('role', '')}")
         is_main = tag == "main" or attributes.get("role") == "main"
         is_article = is_main or tag == "article"
         # Some sites wrap the whole page in a form, or in an element that is hidden until a script has run.
@@ -130,13 +132,15 @@ class _TreeBuilder(HTMLParser):
             hidden_by = None
         if is_main:
             zone = 0
-        elif not hidden_by and _is_furniture(tag, attributes, in_article):
-            hidden_by = tag
-        elif not hidden_by and _is_suspect(tag, attributes):
-            if tag in BLOCK_TAGS:
-                zone = self.zones = self.zones + 1
-            else:
+        elif not hidden_by:
+            is_furniture = _is_furniture(tag, attributes, in_article)
+            is_marked = is_furniture or _is_suspect(tag, attributes)
+            if _shows_no_text(tag, attributes) or is_marked and tag not in BLOCK_TAGS:
                 hidden_by = tag
+            elif is_furniture:
+                zone = FURNITURE
+            elif is_marked and zone != FURNITURE:
+                zone = self.zones = self.zones + 1
         self.declares_article |= is_article and not (hidden_by or zone)
         self.stack.append(_Open(tag, node, block_tag, hidden_by, in_article or is_article, zone, depth))
         self.open_tags[tag] += 1
@@ -181,13 +185,14 @@ class _TreeBuilder(HTMLParser):
             self.pending, self.link_chars = [], 0
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    if tag in FURNITURE_TAGS or tag == "header" and not in_article:
-        return True
-    if not attributes or tag in ("html", "body"):
-        return False
+def _shows_no_text(tag: str, attributes: dict[str, str]) -> bool:
     is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    return is_hidden or attributes.get("role") in FURNITURE_ROLES
+    return tag in TEXTLESS_TAGS or is_hidden and tag not in ("html", "body")
+
+
+def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+    has_role = attributes.get("role") in FURNITURE_ROLES and tag not in ("html", "body")
+    return has_role or tag in FURNITURE_TAGS or tag == "header" and not in_article
 
 
 def _is_suspect(tag: str, attributes: dict[str, str]) -> bool:

@@ -1,8 +1,9 @@
 """Extracting the main text of web pages by wrapper induction.
 
 The trees of pages from one host are aligned by simple tree matching (Yang, 1991) into one wrapper of *slots*. A text
-that most of the pages have in the same slot is template; slots whose text varies are content, unless they are mostly
-links.
+that most of the pages have in the same slot is template, and a slot that is mostly links is a menu. Adverts and comments
+vary too, so the content is that zone of the remaining slots in which the host's pages have most of their text. Markup
+is evidence in that choice: it weighs the slots.
 
 Each page is parsed where it lies. The different trees of a host are aligned in cohorts, and the cohorts' wrappers with
 each other, until the host has one. Votes are summed over the whole host, and every page is judged by those totals.
@@ -12,7 +13,7 @@ import json
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate, batched, groupby, islice, takewhile
+from itertools import accumulate, batched, compress, groupby, islice, takewhile
 from math import isqrt
 
 import numpy as np
@@ -24,7 +25,7 @@ from xxhash import xxh3_64_intdigest
 
 from foreshock.llm.batches import Batches, chunks, map_batches, map_chunks
 from foreshock.llm.corpus import stored
-from foreshock.llm.page_tree import Block, Node, Page, parse_page
+from foreshock.llm.page_tree import FURNITURE, Block, Node, Page, parse_page
 from foreshock.operators.joins import Lookup
 
 # A text is constant if so many of the different pages have it, and so large a share of them. Inside a declared
@@ -40,7 +41,7 @@ ZONE_WEIGHTS, SUSPICION_CHARS = {False: 0.1, True: 0.5}, 20
 _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
 _EDGE_CHARS = 24
 _PAGES_PER_TALLY = 256
-# ``text`` has a line per block; the lists have an entry per block, and ``edges`` two.
+# ``text`` has a line per block; the lists have an entry per block. Only a voting block has a digest, and two ``edges``.
 _PARSED = pa.schema(
     {"tree": pa.string(), "tree_id": pa.int64(), "text": pa.string(), "declares_article": pa.bool_()}
     | {"in_article": pa.list_(pa.bool_())}
@@ -50,15 +51,16 @@ _JUDGED = ["text", "declares_article", "nodes", "in_article", "zones"]
 _ALIGNED = pa.schema(
     dict.fromkeys(["host", "tree", "slots"], pa.string()) | dict.fromkeys(["cohort", "tree_id", "pages"], pa.int64())
 )
-_TALLIES = pa.schema({"host": pa.string()} | dict.fromkeys(["slot", "digest", "count", "link_chars"], pa.int64()))
+_SUMS = ["count", "link_chars", "blocks"]
+_TALLIES = pa.schema({"host": pa.string()} | dict.fromkeys(["slot", "digest", *_SUMS], pa.int64()))
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 48) -> DataFrame:
     """One row per input row: ``page_id``, ``url``, the main ``text`` of ``html``, and its ``n_chars``.
 
     The text is the content blocks in page order, one per line. Null or empty html gives an empty text. A page whose
-    url is null or names no host, or that is alone on its host, has no template and loses only what its own markup and
-    links give away. Repeated rows and null ids all get their row; other columns are ignored. Copies of a page count
+    url is null or names no host, or that is alone on its host, has no constant text, and its slots are judged by that
+    one page. Repeated rows and null ids all get their row; other columns are ignored. Copies of a page count
     once on their host. About ``cohort_pages`` different trees are aligned in one go; of equally large matchings, that
     of the earlier slots is taken. A long page is read whole, and no rows give no rows.
     """
@@ -87,24 +89,26 @@ class Slot:
     children: list["Slot"] = field(default_factory=list)
 
 
-def contenders(page: Page) -> list[int]:
-    """The numbers of the blocks that may be content. A page that declares a filled article offers nothing else."""
+def voting_blocks(page: Page) -> set[int]:
+    """The numbers of the blocks that may be content, which alone tell a new page from a copy with other adverts."""
     is_declared = any(block.in_article and not block.zone for block in page.blocks)
-    return [number for number, block in enumerate(page.blocks) if block.in_article or not is_declared]
+    blocks = enumerate(page.blocks)
+    return {number for number, block in blocks if block.zone != FURNITURE and (block.in_article or not is_declared)}
 
 
-def main_blocks(varying: Sequence[Block], declares_article: bool) -> list[Block]:
-    """The article among the blocks that the host's template has left of a page.
+def main_blocks(varying: Sequence[tuple[Block, float]], declares_article: bool) -> list[Block]:
+    """The article among the blocks that the template has left of a page, each with the usual size of one in its slot.
 
-    Suspect zones are left out, unless what is beyond suspicion turns out to be next to nothing. The zone that holds the
-    page's text is then its article, whatever it is called.
+    Furniture and suspect zones are left out, unless the host has next to nothing in the slots beyond suspicion. The
+    suspect zone that holds its text is then the article, whatever it is called.
     """
     weights = Counter()
-    for block in varying:
-        weights[block.zone] += len(block.text) * (ZONE_WEIGHTS[block.in_article] if block.zone else 1)
+    for block, usual_chars in varying:
+        if block.zone != FURNITURE:
+            weights[block.zone] += usual_chars * (ZONE_WEIGHTS[block.in_article] if block.zone else 1)
     weights[0] += SUSPICION_CHARS * (10 if declares_article else 1)
     main = max(sorted(weights), key=weights.get)
-    kept = [block for block in varying if block.zone in (0, main)]
+    kept = [block for block, _ in varying if block.zone in (0, main)]
     return [block for block in kept if block.in_article] or kept
 
 
@@ -223,8 +227,8 @@ def _parse(chunk: pa.RecordBatch) -> dict:
         root, blocks, declares_article = page = parse_page(html)
         tree = json.dumps(_outline(root))
         homes = {number: (place, node.label) for place, node in enumerate(_walk(root)) for number in node.blocks}
-        placed = [(*homes[number], blocks[number]) for number in contenders(page)]
-        texts = [block.text for *_, block in placed]
+        placed = [(*homes[number], block) for number, block in enumerate(blocks)]
+        texts, voting = [block.text for block in blocks], voting_blocks(page)
         return {
             "tree": tree,
             "tree_id": _digest(tree),
@@ -236,8 +240,8 @@ def _parse(chunk: pa.RecordBatch) -> dict:
             "chars": [len(text) for text in texts],
             # A linked heading is no menu.
             "link_chars": [0 if label.startswith("h1.") else block.link_chars for _, label, block in placed],
-            "digests": [_digest(text) for text in texts],
-            "edges": [_digest(edge) for text in texts for edge in _edges(text)],
+            "digests": [_digest(text) if number in voting else None for number, text in enumerate(texts)],
+            "edges": [_digest(edge) for number in sorted(voting) for edge in _edges(texts[number])],
         }
 
     parsed = pa.RecordBatch.from_pylist([describe(html) for html in chunk["html"].to_pylist()], _PARSED)
@@ -285,9 +289,9 @@ def _induce(batches: Batches) -> Batches:
 def _host_totals(parsed: DataFrame, slots: DataFrame) -> DataFrame:
     """Sums over all the different pages of each ``host``.
 
-    ``count`` is the votes for the text ``digest`` in ``slot``; without a digest, the characters in the slot; and
-    without a slot, the voters. Novelty is judged over the whole host, with its pages in the order of their hashes, or
-    else the revisions of one article would vote it into the template.
+    ``count`` is the votes for the text ``digest`` in ``slot``; without a digest, the characters in the slot's
+    ``blocks``; and without a slot, the voters. Novelty is judged over the whole host, with its pages in the order of
+    their hashes, or else the revisions of one article would vote it into the template.
     """
     edges = parsed.select("host", "page", F.explode("edges").alias("edge"))
     firsts = edges.groupBy("host", "edge").agg(F.min("page").alias("page"))
@@ -295,33 +299,37 @@ def _host_totals(parsed: DataFrame, slots: DataFrame) -> DataFrame:
     blocks = parsed.select("host", "page", "tree_id", "nodes", "chars", "link_chars", "digests", "edges")
     different = Lookup(slots, ["host", "tree_id"]).join(blocks).dropDuplicates(["host", "page"])
     tallies = map_batches(different.join(new_edges, ["host", "page"], "left"), _tally, _ddl(_TALLIES))
-    sums = tallies.groupBy("host", "slot", "digest").agg(*[F.sum(name).alias(name) for name in ("count", "link_chars")])
+    sums = tallies.groupBy("host", "slot", "digest").agg(*[F.sum(name).alias(name) for name in _SUMS])
     return stored(sums.where(F.col("digest").isNull() | (F.col("count") >= CONSTANT_ANYWHERE[0])), "host-totals")
 
 
 def _tally(batches: Batches) -> Batches:
     pages = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
     for lot in batched(pages, _PAGES_PER_TALLY):
-        counts, link_chars = Counter(), Counter()
+        counts, link_chars, blocks = Counter(), Counter(), Counter()
         for page in lot:
             host, by_node, new_edges = page["host"], json.loads(page["slots"]), set(page["new_edges"] or ())
-            slots, new = [by_node[node] for node in page["nodes"]], 0
-            blocks = zip(slots, page["chars"], page["link_chars"], batched(page["edges"], 2), strict=True)
-            for slot, chars, linked, ends in blocks:
-                counts[host, slot, None] += chars
-                link_chars[host, slot, None] += linked
-                new += chars * new_edges.issuperset(ends)
-            if new > MIN_NOVELTY * sum(page["chars"]):
-                counts[host, None, None] += 1
-                counts.update({(host, *vote) for vote in zip(slots, page["digests"], strict=True)})
-        if rows := [(*key, count, link_chars[key]) for key, count in counts.items()]:
+            sizes, votes = [], set()
+            for node, chars, linked, digest in zip(*map(page.get, ("nodes", "chars", "link_chars", "digests"))):
+                slot = host, by_node[node], None
+                counts[slot] += chars
+                link_chars[slot] += linked
+                blocks[slot] += 1
+                if digest is not None:
+                    sizes.append(chars)
+                    votes.add((host, by_node[node], digest))
+            is_new = map(new_edges.issuperset, batched(page["edges"], 2))
+            if sum(compress(sizes, is_new)) > MIN_NOVELTY * sum(sizes):
+                counts.update([(host, None, None), *votes])
+        if rows := [(*key, count, link_chars[key], blocks[key]) for key, count in counts.items()]:
             yield pa.record_batch([list(column) for column in zip(*rows, strict=True)], schema=_TALLIES)
 
 
 def _templates(totals: DataFrame, slots: DataFrame) -> DataFrame:
-    """For each ``host`` and ``tree_id``, what its pages lose, as the JSON list ``template``.
+    """For each ``host`` and ``tree_id``, what the wrapper knows of its nodes, as the JSON list ``template``.
 
-    An entry has a ``node``, the ``digest`` of a text unless the node is a menu, and whether it holds ``in_article``.
+    An entry has a ``node`` and either the ``digest`` of a constant text, with whether that holds ``in_article``, or the
+    ``usual_chars`` of a block there. A menu has no such size.
     """
 
     def is_constant(pages: int, share: float) -> Column:
@@ -330,22 +338,25 @@ def _templates(totals: DataFrame, slots: DataFrame) -> DataFrame:
     voters = totals.where(F.col("slot").isNull()).select("host", F.col("count").alias("voters"))
     texts = Lookup(voters, ["host"]).join(totals.where(F.col("digest").isNotNull()))
     constants = texts.where(is_constant(*CONSTANT_ANYWHERE)).withColumn("in_article", is_constant(*CONSTANT_IN_ARTICLE))
-    menus = totals.where(F.col("link_chars") > MAX_LINK_SHARE * F.col("count")).withColumn("in_article", F.lit(True))
-    rules = stored(constants.drop("voters").unionByName(menus).drop("count", "link_chars"), "host-templates")
+    prose = totals.where((F.col("blocks") > 0) & (F.col("link_chars") <= MAX_LINK_SHARE * F.col("count")))
+    sizes = prose.withColumn("usual_chars", F.ceil(F.col("count") / F.col("blocks")))
+    rules = stored(constants.unionByName(sizes, allowMissingColumns=True).drop("voters", *_SUMS), "host-templates")
     nodes = slots.select("host", "tree_id", F.posexplode(F.from_json("slots", "array<long>")).alias("node", "slot"))
-    template = F.to_json(F.collect_list(F.struct("node", "digest", "in_article"))).alias("template")
+    template = F.to_json(F.collect_list(F.struct("node", "digest", "in_article", "usual_chars"))).alias("template")
     return stored(Lookup(rules, ["host", "slot"]).join(nodes).groupBy("host", "tree_id").agg(template), "templates")
 
 
 def _without_template(chunk: pa.RecordBatch) -> dict:
     def content(page: dict) -> str:
         rules = json.loads(page["template"] or "[]")
-        lost = {(rule["node"], rule.get("digest"), inside) for rule in rules for inside in (False, rule["in_article"])}
+        usual = {rule["node"]: rule["usual_chars"] for rule in rules if "usual_chars" in rule}
+        constants = (rule for rule in rules if "digest" in rule)
+        lost = {(rule["node"], rule["digest"], inside) for rule in constants for inside in (False, rule["in_article"])}
         blocks = zip(page["nodes"], page["in_article"], page["zones"], page["text"].splitlines(), strict=True)
         varying = [
-            Block(line, 0, inside, zone)
+            (Block(line, 0, inside, zone), usual[node])
             for node, inside, zone, line in blocks
-            if not lost or lost.isdisjoint([(node, None, inside), (node, _digest(line), inside)])
+            if node in usual and not (lost and (node, _digest(line), inside) in lost)
         ]
         return "\n".join(block.text for block in main_blocks(varying, page["declares_article"]))
 

@@ -29,18 +29,20 @@ def plain_page(number: int, paragraphs: list[str]) -> str:
 def main_texts(site: list[Page]) -> list[str]:
     """Wrapper induction in one process: align the pages in turn, count the votes, and judge each block."""
     wrapper, seen, voters, filled = Slot(""), set(), 0, []
-    votes, chars, link_chars = Counter(), Counter(), Counter()
+    votes, chars, link_chars, blocks = Counter(), Counter(), Counter(), Counter()
     for page in site:
         slots = dict(wrappers._align(wrapper, page.root, {}))
-        placed = [(slots[number], page.blocks[number]) for number in wrappers.contenders(page)]
+        placed = [(slots[number], block) for number, block in enumerate(page.blocks)]
         for slot, block in placed:
+            blocks[slot] += 1
             chars[slot] += len(block.text)
             link_chars[slot] += block.link_chars * (not slot.label.startswith("h1."))
-        new = sum(len(block.text) for _, block in placed if seen.isdisjoint(wrappers._edges(block.text)))
-        seen.update(*(wrappers._edges(block.text) for _, block in placed))
-        if new > wrappers.MIN_NOVELTY * sum(len(block.text) for _, block in placed):
+        voting = [placed[number] for number in wrappers.voting_blocks(page)]
+        new = sum(len(block.text) for _, block in voting if seen.isdisjoint(wrappers._edges(block.text)))
+        seen.update(*(wrappers._edges(block.text) for _, block in voting))
+        if new > wrappers.MIN_NOVELTY * sum(len(block.text) for _, block in voting):
             voters += 1
-            votes.update({(slot, block.text) for slot, block in placed})
+            votes.update({(slot, block.text) for slot, block in voting})
         filled.append(placed)
 
     def varies(slot, block) -> bool:
@@ -48,7 +50,8 @@ def main_texts(site: list[Page]) -> list[str]:
         is_menu = link_chars[slot] > wrappers.MAX_LINK_SHARE * chars[slot]
         return not is_menu and votes[slot, block.text] < max(least, share * voters)
 
-    varying = ([block for slot, block in placed if varies(slot, block)] for placed in filled)
+    usual = {slot: -(-chars[slot] // blocks[slot]) for slot in blocks}
+    varying = ([(block, usual[slot]) for slot, block in placed if varies(slot, block)] for placed in filled)
     articles = map(wrappers.main_blocks, varying, (page.declares_article for page in site))
     return ["\n".join(block.text for block in article) for article in articles]
 
@@ -164,6 +167,24 @@ def test_a_word_in_a_class_does_not_cost_a_page_its_article(spark):
     assert "All about this site." in text_of(markups[0])
 
 
+def test_menus_adverts_and_footers_are_slots_of_the_wrapper():
+    wrapper = Slot("")
+    for markup in ("<nav>N</nav><article>One</article>", "<div class=ad>A</div><article>Two</article><footer>F"):
+        list(wrappers._align(wrapper, parse_page(markup).root, {}))
+    assert sorted(slot.label.strip(".") for slot in wrapper.children) == ["article", "div.ad", "footer", "nav"]
+
+
+def test_the_host_tells_the_content_slot_of_a_page_whose_comments_outweigh_its_article(spark):
+    stories = [["Closed today."], *(prose(number, 120).split("\n") for number in range(8))]
+    replies = [" ".join(prose(-number, 5 if number else 150).split()) for number in range(9)]
+    markups = [
+        f"<nav>Home {number}</nav><div id=x><p>{'<p>'.join(text)}</div><div id=comments>{reply}</div>"
+        for number, (text, reply) in enumerate(zip(stories, replies, strict=True))
+    ]
+    assert replies[0] in text_of(markups[0])
+    assert site_texts(spark, markups) == main_texts(list(map(parse_page, markups))) == list(map("\n".join, stories))
+
+
 def test_deep_and_unclosed_elements_keep_their_own_slots():
     def page(number: int) -> str:
         menu = f"<ul><li><a href=a>Story {number}</a></ul>"
