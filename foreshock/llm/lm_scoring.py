@@ -1,7 +1,7 @@
 """Scoring texts by their probability under a log-bilinear model that is trained on the corpus itself.
 
-The model predicts *symbols*. Every token that is seen often enough is a symbol with features of its own, however many
-there are: the most frequent are predicted directly, the others by class and then within it. The rare tail falls into 64
+The model predicts *symbols*. Every token that is seen often enough is a symbol with features of its own:
+the most frequent are predicted directly, the others by class and then within it. The rare tail falls into 64
 symbols by its spelling. A token's probability is that of its symbol, times its share of the symbol's smoothed count,
 in which each spelling class keeps half a count for unseen tokens. So the distribution is normalised over a vocabulary
 of any size, whose tail stays a distributed table.
@@ -32,6 +32,7 @@ SHIPPED_TOKENS, SHIPPED_TOKEN_BYTES = 2**18, 32
 _END = b" "
 _TALLIES_TO_MERGE = 2**20
 _WEIGHTS_PER_BLOCK = 2**14
+_BOOKKEEPING_BYTES = 32
 _ENCODED = (
     "_id long, _variant long, doc_id long, trains boolean, symbols binary, n_known long, log_counts double, "
     "token binary, places long"
@@ -43,6 +44,8 @@ class ModelShape:
     """``order`` symbols of history predict the next.
 
     The ``shortlist`` most frequent tokens are symbols of their own, and so is each that is seen ``min_count`` times.
+    Every task holds those symbols, so they are measured before they are fetched. If they would take more than
+    ``model_bytes``, the rarest stay in the distributed tail and are scored by their exact counts like the rest of it.
     """
 
     shortlist: int = 192
@@ -52,6 +55,7 @@ class ModelShape:
     shard_tokens: int = 2_000_000
     seed: int = 42
     min_count: int = 100
+    model_bytes: int = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -86,17 +90,18 @@ def score_texts(documents: DataFrame, trains: Column, shape: ModelShape = ModelS
     ``base_score`` of the smoothed unigram model and ``score`` of the log-bilinear one.
 
     A null text is empty and so has only its end. Repeated rows count again in training and get equal results, a null
-    id is like any other, and other columns are ignored. With nothing to learn from, every token is unseen.
+    id is like any other, and other columns are ignored. With nothing to learn from, every token is unseen. A long
+    text is scored whole, tokens with equal counts rank by their bytes, and no rows give no rows.
     """
     trains = F.coalesce(trains, F.lit(False))
-    vocabulary = count_tokens(id_and_text(documents).where(trains), shape.shortlist, shape.min_count)
+    vocabulary = count_tokens(id_and_text(documents).where(trains), shape)
     encode = partial(_encode, vocabulary.frequent)
     encoded = stored(map_batches(keyed(documents).withColumn("trains", trains), encode, _ENCODED), "symbols")
     texts = encoded.where(F.col("token").isNull()).drop("token", "places")
     model = train(texts.where("trains").select(*KEY, "symbols"), vocabulary, shape)
 
     schema = "_id long, _variant long, doc_id long, trains boolean, n_tokens long, n_known long, log_counts double, "
-    score = partial(_score, model, vocabulary.symbol_masses)
+    score = partial(_score, model, np.log(vocabulary.symbol_masses))
     scored = map_chunks(texts, score, schema + "log_rest double", by="symbols")
     rare = encoded.select(*KEY, "token", "places").join(vocabulary.counts, "token")
     gain = F.col("places") * F.log10((F.col("count") + SMOOTHING) / SMOOTHING)
@@ -121,15 +126,16 @@ def score_texts(documents: DataFrame, trains: Column, shape: ModelShape = ModelS
     )
 
 
-def count_tokens(texts: DataFrame, shortlist: int, min_count: int) -> Vocabulary:
+def count_tokens(texts: DataFrame, shape: ModelShape) -> Vocabulary:
     """Exact counts of all tokens. Each task adds up its own first, so a frequent word is no hot key."""
     tallies = map_batches(texts.select("text"), _tally, "token binary, count long, class int")
     counts = stored(tallies.groupBy("token", "class").agg(F.sum("count").alias("count")), "token-counts")
+    min_count = _affordable_count(counts, shape)
     short = counts.where(F.octet_length("token") <= SHIPPED_TOKEN_BYTES)
     shipped = _most_frequent(short, SHIPPED_TOKENS).filter(pc.field("count") < min_count)
     common = counts.where(F.col("count") >= min_count).toArrow()
     frequent = pa.concat_tables([common, shipped]).sort_by([("count", "descending"), ("token", "ascending")])
-    own = frequent.slice(0, shortlist)
+    own = frequent.slice(0, shape.shortlist)
     own_masses = own["count"].to_numpy() + SMOOTHING
     masses = SMOOTHING - np.bincount(own["class"].to_numpy(), own_masses, CLASSES)
     by_class = counts.groupBy("class").agg(F.sum("count"), F.count("*")).collect()
@@ -159,11 +165,11 @@ def train(texts: DataFrame, vocabulary: Vocabulary, shape: ModelShape) -> LogBil
     model = LogBilinear.untrained(vocabulary.masses / vocabulary.masses.sum(), shape.order, shape.dimensions, rng)
     count = vocabulary.tokens // shape.shard_tokens + 1
     shards = texts.select(F.pmod(F.xxhash64(*KEY), F.lit(count)).alias("shard"), *KEY, "symbols")
-    model = _train_round(model, shards.where("shard = 0"), 0.03, shape, _coarse_symbols(vocabulary))
+    model = _train_round(model, shards.where("shard = 0"), 1, 0.03, shape, _coarse_symbols(vocabulary))
     shares = vocabulary.word_masses / vocabulary.masses[vocabulary.stems]
     model = model.with_words(vocabulary.stems, vocabulary.class_sizes, shares)
     for _ in range(shape.rounds):
-        model = _train_round(model, shards, 0.01, shape, np.arange(len(model.noise)))
+        model = _train_round(model, shards, count, 0.01, shape, np.arange(len(model.noise)))
     return model
 
 
@@ -176,6 +182,15 @@ def spelling_class(tokens: Ragged) -> np.ndarray:
     return start % 61 % (CLASSES // 4) * 4 + endings[tokens.values[lasts]]
 
 
+def _affordable_count(counts: DataFrame, shape: ModelShape) -> int:
+    """The least count, from ``min_count`` up, at which the tokens and their weights fit ``model_bytes``."""
+    size = F.octet_length("token") + 4 * (shape.dimensions + 1) + _BOOKKEEPING_BYTES
+    by_count = counts.where(F.col("count") >= shape.min_count).groupBy("count").agg(F.sum(size)).collect()
+    histogram = np.array(sorted(by_count, reverse=True), np.int64).reshape(-1, 2)
+    too_many = histogram[np.cumsum(histogram[:, 1]) > shape.model_bytes, 0]
+    return int(too_many.max(initial=shape.min_count - 1)) + 1
+
+
 def _class_sizes(stems: np.ndarray) -> np.ndarray:
     """Cut the words of each stem into classes of the root of their total number, which keeps both softmaxes small."""
     most = isqrt(len(stems)) + 1
@@ -189,11 +204,12 @@ def _coarse_symbols(vocabulary: Vocabulary) -> np.ndarray:
 
 
 def _train_round(
-    model: LogBilinear, shards: DataFrame, rate: float, shape: ModelShape, read_as: np.ndarray
+    model: LogBilinear, shards: DataFrame, count: int, rate: float, shape: ModelShape, read_as: np.ndarray
 ) -> LogBilinear:
     """Move each weight by its mean change in the copies that changed it. A symbol is read as ``read_as`` says."""
     trainer = _shard_trainer(model, rate, shape, read_as.astype(np.uint32))
-    copies = shards.groupBy("shard").applyInArrow(trainer, "first long, tokens long, moved binary, changes binary")
+    task_each = shards.repartitionById(count, F.col("shard").cast("int"))
+    copies = map_batches(task_each, trainer, "first long, tokens long, moved binary, changes binary")
     means = copies.groupBy("first").applyInArrow(_mean_change, "first long, changes binary").toArrow()
     weights = model.flattened()
     for block in means.to_pylist():
@@ -202,6 +218,7 @@ def _train_round(
     return model.with_parameters(weights)
 
 
+# By these annotations Spark knows to hand a group over batch by batch.
 def _mean_change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums, tokens = np.zeros((2, _WEIGHTS_PER_BLOCK))
     for chunk in chunks(batches, "changes"):
@@ -285,8 +302,7 @@ def _shard_trainer(
             blocks.append({"first": first, "tokens": len(texts.values)} | sparse)
         return pa.RecordBatch.from_pylist(blocks)
 
-    # By these annotations Spark knows to hand a shard over batch by batch.
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def train_shard(batches: Batches) -> Batches:
         portion, tokens = [], 0
         for chunk in chunks(batches, "symbols"):
             portion.append(chunk)
@@ -300,9 +316,9 @@ def _shard_trainer(
     return train_shard
 
 
-def _score(model: LogBilinear, masses: np.ndarray, chunk: pa.RecordBatch) -> dict:
+def _score(model: LogBilinear, log_masses: np.ndarray, chunk: pa.RecordBatch) -> dict:
     texts = Ragged.of_bytes(chunk["symbols"], "<u4")
-    by_token = model.log_probabilities(model.histories(texts), texts.values) - np.log(masses)[texts.values]
+    by_token = model.log_probabilities(model.histories(texts), texts.values) - log_masses[texts.values]
     return {
         **{name: chunk[name] for name in (*KEY, "doc_id", "trains")},
         "n_tokens": texts.sizes,

@@ -18,7 +18,8 @@ from foreshock.llm.batches import Ragged, offsets_of, ranges
 NOISE_SAMPLES = 16
 
 _TRAINING_BATCH, _NOISE_GROUPS = 2048, 64
-_LOGITS_AT_ONCE = 2**17
+_LOGITS_AT_ONCE = 2**16
+_SAFE_LOGARITHM = 30
 
 
 class LogBilinear(NamedTuple):
@@ -88,17 +89,13 @@ class LogBilinear(NamedTuple):
     def log_probabilities(self, histories: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability, normalised over all symbols."""
         result = np.zeros(len(symbols))
-        # A constant last feature brings the bias into the matrix product.
-        tables = np.pad(self._inputs() @ self.context, ((0, 0), (0, 0), (0, 1)), constant_values=1 / len(self.context))
-        outputs = np.column_stack([self.features[:-1], self.bias])
+        predicted = np.empty((len(symbols), self.features.shape[1]), self.features.dtype)
+        for first in range(0, len(symbols), _TRAINING_BATCH):
+            part = slice(first, first + _TRAINING_BATCH)
+            predicted[part] = self._inputs(histories[:, part]) @ self._stacked_context
         for among, places, chosen in self._choices(symbols):
-            step = max(_LOGITS_AT_ONCE // len(outputs[among]), 1)
-            for first in range(0, len(places), step):
-                part = slice(first, first + step)
-                logits = outputs[among] @ _predict(tables, histories.take(places[part], axis=1)).T
-                logits -= logits.max(axis=0)
-                own = logits[chosen[part] - among.start, np.arange(logits.shape[1])]
-                result[places[part]] += own - np.log(np.exp(logits, out=logits).sum(axis=0))
+            outputs = self.features[among], self.bias[among]
+            result[places] += _log_softmax(predicted, places, *outputs, chosen - among.start)
         return result
 
     def fit(self, texts: Ragged, rate: float, rng: np.random.Generator) -> None:
@@ -120,38 +117,45 @@ class LogBilinear(NamedTuple):
         for step, batch in enumerate(np.array_split(rng.permutation(len(places)), steps)):
             before = histories.take(places[batch].ravel(), axis=1)
             rows, part, renumbered = self._narrowed(before, chosen[batch].ravel(), drawn[batch])
-            gradients = [gradient.astype(self.bias.dtype) for gradient in part.gradients(*renumbered)]
             moving = [rows, np.arange(len(self.context)), rows[:-1]]
-            optimiser.descend_rows(moving, gradients, rate * (1 - step / steps))
+            optimiser.descend_rows(moving, part.gradients(*renumbered), rate * (1 - step / steps))
 
     def gradients(self, histories: np.ndarray, symbols: np.ndarray, drawn: np.ndarray) -> list[np.ndarray]:
         """The gradient of the logistic loss of telling ``symbols`` from noise.
 
         The positions form equal groups, each of which shares one row of the noise symbols ``drawn``.
         """
-        inputs = self._inputs()
-        predicted = _predict(inputs @ self.context, histories)
-        grouped = predicted.reshape(len(drawn), -1, predicted.shape[1])
-        margin = self.bias - np.log(drawn.shape[1] * self.noise).astype(self.bias.dtype)
+        inputs, width = self._inputs(histories), self.features.shape[1]
+        predicted = inputs @ self._stacked_context
+        grouped = predicted.reshape(len(drawn), -1, width)
+        margin = self.bias - np.log(drawn.shape[1] * self.noise.astype(self.bias.dtype))
         true_features, noise_features = self.features.take(symbols, axis=0), self.features.take(drawn, axis=0)
         at_true = (_logistic(np.einsum("ij,ij->i", predicted, true_features) + margin[symbols]) - 1) / len(symbols)
-        at_noise = _logistic(grouped @ noise_features.mT + margin[drawn][:, None]) / len(symbols)
-        at_predicted = at_true[:, None] * true_features + (at_noise @ noise_features).reshape(predicted.shape)
-
-        rows, drawn = len(self.features), drawn.ravel()
-        at_tables = np.stack([_sum_by(before, at_predicted, rows) for before in histories])
-        at_features = (at_tables @ self.context.mT).sum(axis=0)
-        at_features[: self.top] += _sum_by(self.stems, at_features[self.top : -1], self.top)
-        at_features += _sum_by(symbols, at_true[:, None] * predicted, rows)
-        at_features += _sum_by(drawn, (at_noise.mT @ grouped).reshape(len(drawn), -1), rows)
-        at_bias = np.bincount(symbols, at_true, rows - 1) + np.bincount(drawn, at_noise.sum(axis=1).ravel(), rows - 1)
-        return [at_features, inputs.T @ at_tables, at_bias]
-
-    def _inputs(self) -> np.ndarray:
-        """The features that each symbol has in a history."""
-        inputs = self.features.copy()
-        inputs[self.top : -1] += self.features.take(self.stems, axis=0)
-        return inputs
+        at_noise = _logistic(noise_features @ grouped.mT + margin[drawn][:, :, None]) / len(symbols)
+        at_predicted = at_true[:, None] * true_features + (at_noise.mT @ noise_features).reshape(-1, width)
+
+        at_features, at_bias = np.zeros_like(self.features), np.zeros_like(self.bias)
+        _add_rows(at_features, histories.T.ravel(), (at_predicted @ self._stacked_context.T).reshape(-1, width))
+        _add_rows(at_features[: self.top], self.stems, at_features[self.top : -1])
+        _add_rows(at_features, symbols, at_true[:, None] * predicted)
+        _add_rows(at_features, drawn.ravel(), (at_noise @ grouped).reshape(-1, width))
+        np.add.at(at_bias, symbols, at_true)
+        np.add.at(at_bias, drawn.ravel(), np.einsum("ijk->ij", at_noise).ravel())
+        return [at_features, (inputs.T @ at_predicted).reshape(self.context.shape), at_bias]
+
+    @property
+    def _stacked_context(self) -> np.ndarray:
+        return self.context.reshape(-1, self.features.shape[1])
+
+    def _inputs(self, histories: np.ndarray) -> np.ndarray:
+        """A row per position, with the features of the symbols of its history side by side."""
+        before = histories.T.ravel().astype(np.intp, copy=False)
+        inputs = self.features.take(before, axis=0)
+        if len(self.stems):
+            is_word = (before >= self.top) & (before < len(self.noise))
+            of_stems = np.vstack([np.zeros_like(self.features[0]), self.features[: self.top]])
+            inputs += of_stems.take(is_word * (self.stems.take(before - self.top, mode="clip") + 1), axis=0)
+        return inputs.reshape(histories.shape[1], -1)
 
     def _choices(self, symbols: np.ndarray) -> list[tuple[slice, np.ndarray, np.ndarray]]:
         """For each softmax the symbols that it chooses among, the positions at which it does, and what it chooses."""
@@ -177,15 +181,37 @@ class LogBilinear(NamedTuple):
         return rows, part, [numbers.take(some) for some in symbols]
 
 
-def _predict(tables: np.ndarray, histories: np.ndarray) -> np.ndarray:
-    return sum(table.take(before, axis=0) for table, before in zip(tables, histories, strict=True))
+def _log_softmax(
+    predicted: np.ndarray, places: np.ndarray, features: np.ndarray, bias: np.ndarray, chosen: np.ndarray
+) -> np.ndarray:
+    """At each of the ``places`` in ``predicted``, the log probability of the ``chosen`` row of ``features``.
+
+    The logits are made in a buffer that fits the processor's cache, and the biases weigh the sum of their powers. Only
+    where that sum leaves the range of floats is it taken again, in logarithms.
+    """
+    step = max(min(_LOGITS_AT_ONCE // len(bias), len(places)), 1)
+    columns, buffer = np.ascontiguousarray(features.T), np.empty((step, len(bias)), predicted.dtype)
+    own, sums = np.empty((2, len(places)), predicted.dtype)
+    cells = np.arange(len(places)) % step * len(bias) + chosen
+    with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
+        weights = np.exp(bias)
+        for first in range(0, len(places), step):
+            part = slice(first, first + step)
+            logits = np.matmul(predicted.take(places[part], axis=0), columns, out=buffer[: len(places) - first])
+            own[part] = logits.take(cells[part])
+            sums[part] = np.exp(logits, out=logits) @ weights
+        log_sums = np.log(sums)
+    for row in np.flatnonzero(~(np.abs(log_sums) < _SAFE_LOGARITHM)):
+        log_sums[row] = np.logaddexp.reduce(features @ predicted[places[row]] + bias)
+    return own + bias[chosen] - log_sums
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def _sum_by(symbols: np.ndarray, amounts: np.ndarray, rows: int) -> np.ndarray:
-    width = amounts.shape[1]
-    cells = np.arange(rows * width).reshape(rows, width).take(symbols, axis=0)
-    return np.bincount(cells.ravel(), amounts.ravel(), rows * width).reshape(rows, width)
+def _add_rows(totals: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+    """Add each row of ``amounts`` to its row of ``totals``. Read as one complex number, two floats go in one step."""
+    cell = totals.dtype if totals.shape[1] % 2 else np.result_type(totals, np.complex64)
+    for total, amount in zip(totals.view(cell).T, amounts.view(cell).T, strict=True):
+        np.add.at(total, rows, amount)

@@ -1,4 +1,5 @@
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -130,9 +131,65 @@ def test_words_beyond_the_shortlist_are_told_apart_within_a_spelling_class(spark
     assert exchanged_score < score - 2
 
 
+@pytest.mark.parametrize("model_bytes", [2**27, 8_000])
+def test_scores_equal_a_plain_computation_token_by_token(spark, monkeypatch, model_bytes):
+    fitted, train = [], lm_scoring.train
+
+    def noting(texts, vocabulary, shape):
+        fitted.extend([vocabulary, train(texts, vocabulary, shape)])
+        return fitted[-1]
+
+    monkeypatch.setattr(lm_scoring, "train", noting)
+    documents = [*((number, prose(number, 300)) for number in range(40)), (-1, prose(-1, 200) + " Unseen!"), (-2, None)]
+    shape = ModelShape(shortlist=20, min_count=3, model_bytes=model_bytes)
+    scores = dict(rows_of(score_texts(frame(spark, documents), F.col("doc_id") >= 0, shape), "doc_id", "score"))
+    vocabulary, model = fitted
+    assert 0 < len(model.stems) <= model_bytes // (4 * shape.dimensions)
+
+    def tokens(text):
+        return [word.encode() for word in [*blank_words(text), " "]]
+
+    def symbol(token):
+        (spelling,) = lm_scoring.spelling_class(Ragged(np.frombuffer(token, np.uint8), np.array([0, len(token)])))
+        return own_symbols.get(token, spelling)
+
+    def features(symbol):
+        is_word = model.top <= symbol < len(model.noise)
+        return model.features[symbol].astype(float) + (model.features[model.stems[symbol - model.top]] if is_word else 0)
+
+    def plain_score(text):
+        history, total = [len(model.noise)] * shape.order, 0
+        for token in tokens(text):
+            predicted = sum(features(before) @ matrix for before, matrix in zip(history, model.context))
+            odds, own = np.exp(model.features[:-1] @ predicted + model.bias), symbol(token)
+            chance = odds[parents[own]] / odds[: model.top].sum()
+            if own >= model.top:
+                chance *= odds[own] / odds[model.top :][parents[model.top :] == parents[own]].sum()
+            total += math.log10(chance * (counts[token] + 0.5) / masses[own])
+            history.insert(0, own)
+        return total
+
+    own_symbols = {row["token"]: row["symbol"] for row in vocabulary.frequent.to_pylist()}
+    tops = np.arange(model.top)
+    parents = np.append(tops, np.repeat(tops[-len(model.class_sizes) :], model.class_sizes))
+    counts = Counter(token for doc_id, text in documents if doc_id >= 0 for token in tokens(text))
+    masses = Counter(dict.fromkeys(range(lm_scoring.CLASSES), 0.5))
+    for token, count in counts.items():
+        masses[symbol(token)] += count + 0.5
+    for doc_id, text in documents[-4:]:
+        assert scores[doc_id] == pytest.approx(plain_score(text), rel=1e-5)
+
+
+def test_logits_beyond_the_range_of_floats_stay_normalised(random_model):
+    steep = LogBilinear(*(30 * values.astype(np.float32) for values in random_model.parameters), random_model.noise)
+    logs = steep.log_probabilities(np.repeat([[3], [1]], 5, axis=1), np.arange(5))
+    assert np.isfinite(logs).all() and logs.min() < -1000 and np.exp(logs).sum() == pytest.approx(1, abs=0.05)
+
+
 def test_the_model_beats_unigrams_on_held_out_documents(spark, tables):
-    totals = language_model_scores(spark, tables).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
-    assert totals[0] > totals[1]
+    rows = language_model_scores(spark, tables).collect()
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 1) for row in rows)
+    assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
 def test_nothing_to_learn_from(spark):
