@@ -142,20 +142,20 @@ class SentimentLoad:
     def run(self, whole: bool = False) -> DataFrame:
         """Score what is out of date, then the new days or the ``whole`` history; returns those days' text counts."""
         self._table.clear_if_unreadable()
-        self._scored_companies.clear_if_unreadable()
         since = None if whole else open_day(self._table)
-        if since and (changed := changed_inputs(self._table, self.inputs)):
+        changed = changed_inputs(self._table, self.inputs)
+        if since and changed:
             log.info("The %s changed; scoring the sentiment history again", " and the ".join(changed))
             self._rescore(self._companies if "scorer" in changed else self._added_or_renamed(), since)
         counts = self._load_days(since)
-        if self._scored_companies.notes() != self.inputs:
+        if changed or not since:
             self._scored_companies.replace(self._companies, self.inputs)
         return counts
 
     def _added_or_renamed(self) -> DataFrame:
         """A company's scores depend on no other company, so the history of the others stands."""
         scored = self._scored_companies
-        if not scored.notes() or changed_inputs(self._table, scored.notes()):
+        if not scored.is_readable() or changed_inputs(self._table, scored.notes()):
             return self._companies
         return materialize(self._companies.subtract(scored.read()))
 
