@@ -46,7 +46,9 @@ def _footer_session(spark: SparkSession) -> SparkSession:
     """A sibling session, so that its settings do not reach the jobs that run side by side in ``spark``."""
     session = spark.newSession()
     for name, value in (spark.conf.getAll | _FOOTER_SETTINGS).items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        # Spark's own fixed settings cannot be copied; those of file systems, such as credentials, must be.
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
     return session
 
 
