@@ -3,12 +3,13 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from foreshock.llm.batches import Ragged
 from foreshock.llm.crf import ChainField
-from foreshock.llm.quality import PRIOR, judge_quality, train_line_model
+from foreshock.llm.quality import CONTENT, PRIOR, _measure_lines, judge_quality, train_line_model
 from tests.llm.samples import awkward_documents, blank_words, frame, in_order, prose
 from tests.support import rows_of
 
@@ -24,7 +25,7 @@ def path_scores(field: ChainField, chain: np.ndarray) -> dict[tuple, float]:
     scores = chain @ field.weights
     return {
         path: sum(scores[pair] for pair in enumerate(path)) + sum(field.transitions[pair] for pair in pairwise(path))
-        for path in product(range(3), repeat=len(chain))
+        for path in product(range(len(field.transitions)), repeat=len(chain))
     }
 
 
@@ -81,6 +82,20 @@ def test_the_share_of_content_lines_decides(spark):
     ]
 
 
+def test_the_verdict_follows_the_best_of_all_labellings_of_a_text(spark):
+    rng = random.Random(11)
+    lines = [*(prose(number, 4 + number).replace("\n", " ") for number in range(12)), "BUY NOW!!! $$$", "1 2 3 4 5"]
+    lines += [" | ".join(prose(-number, 25).split()) for number in range(1, 7)]
+    documents = [(number, "\n".join(rng.sample(lines, rng.randint(1, 7)))) for number in range(80)]
+    verdicts = rows_of(judge_quality(frame(spark, documents)), "doc_id", "base_failed", "kept", "content_share")
+    for (_, text), (_, failed, kept, share) in zip(documents, verdicts, strict=True):
+        scores = path_scores(PRIOR, _measure_lines(Ragged.of_bytes(pa.array([text]))).features.values)
+        chars = [len("".join(line.split())) for line in text.split("\n")]
+        content = sum(size for size, label in zip(chars, max(scores, key=scores.get), strict=True) if label == CONTENT)
+        assert share == pytest.approx(content / sum(chars)) and kept == (not failed and 2 * content >= sum(chars))
+    assert {kept for _, failed, kept, _ in verdicts if not failed} == {False, True}
+
+
 def test_held_out_labels_are_predicted(spark, tables):
     documents, labels = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "labels"))
     model = train_line_model(documents, labels.where("doc_id % 2 = 0"))
