@@ -20,7 +20,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from foreshock.llm.batches import (
     Batches,
@@ -35,6 +34,7 @@ from foreshock.llm.batches import (
 )
 from foreshock.llm.corpus import id_and_text, stored
 from foreshock.llm.union_find import Forest, component_roots
+from foreshock.llm.xxh64 import xxh64
 from foreshock.operators.joins import Lookup
 
 SEED = 42
@@ -45,6 +45,7 @@ _LOW_BITS = 0x5555555555555555
 # The chance that a coordinate of two random fingerprints is equal, and how many of those a cell should hold at most.
 _CHANCE_EQUAL, _POINTS_PER_CELL = 3 / 8, 256
 _MOST_GRIDS = 2000
+_SAMPLED_PER_TILE = 64
 _SHINGLES_AT_ONCE = 2**16
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
 
@@ -123,8 +124,13 @@ def grid_masks(points: int, max_distance: int) -> list[int]:
 
 
 def _split_crowded(placed: DataFrame, tile_points: int) -> DataFrame:
-    """Cut each crowded cell into strips, and make every two of its strips a cell of their own."""
-    sizes = placed.groupBy("cell").count().where(F.col("count") > tile_points)
+    """Cut each crowded cell into strips, and make every two of its strips a cell of their own.
+
+    Any cut finds the same links, so the sizes of the cells are estimated from a sample of the points.
+    """
+    step = max(tile_points // _SAMPLED_PER_TILE, 1)
+    sample = placed.where(F.pmod(F.hash("fingerprint"), F.lit(step)) == 0)
+    sizes = sample.groupBy("cell").agg((F.count("*") * step).alias("count")).where(F.col("count") > tile_points)
     crowded = stored(sizes.select("cell", F.ceil(2 * F.col("count") / tile_points).alias("strips")), "crowded-cells")
     if crowded.isEmpty():
         return placed
@@ -143,16 +149,15 @@ def _fingerprint(shingle_words: int, chunk: pa.RecordBatch) -> dict:
     firsts = ranges(words.offsets[:-1], counts)
     starts = word_starts[firsts]
     ends = word_starts[firsts + np.repeat(np.minimum(words.sizes, shingle_words), counts)] - 1
+    hashes = xxh64(spaced, starts, ends - starts, SEED)
 
     votes = np.zeros((len(texts), 8, 8))
     owners = np.repeat(np.arange(len(texts)), counts)
     for first in range(0, len(starts), _SHINGLES_AT_ONCE):
         part = slice(first, first + _SHINGLES_AT_ONCE)
-        bounds = zip(starts[part].tolist(), ends[part].tolist(), strict=True)
-        hashes = np.array([xxh64_intdigest(spaced[start:end], SEED) for start, end in bounds], "<u8")
         low, high = owners[part][0], owners[part][-1] + 1
         slots = (owners[part] - low) * 256
-        for place, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
+        for place, values in enumerate(hashes[part].view(np.uint8).reshape(-1, 8).T):
             tally = np.bincount(slots + values, minlength=(high - low) * 256).reshape(-1, 256)
             votes[low:high, place] += tally @ _BITS_OF_BYTE
     majority = np.packbits(2 * votes > counts[:, None, None], axis=2)

@@ -1,12 +1,14 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from foreshock.llm.queries import near_duplicates
 from foreshock.llm.simhash import embedding, grid_masks, near_duplicate_groups, spanning_links
+from foreshock.llm.xxh64 import xxh64
 from tests.llm.samples import awkward_documents, blank_words, frame, in_order, prose
 from tests.support import rows_of
 
@@ -92,3 +94,13 @@ def test_some_grid_ignores_any_four_bits(points):
         flipped = sum(1 << bit for bit in rng.sample(range(64), 4))
         assert any(mask & flipped == 0 for mask in masks)
     assert len(masks) > 15 or not points
+
+
+@pytest.mark.parametrize("seed", [0, 42, 2**64 - 1])
+def test_hashing_many_stretches_at_once_equals_the_library(seed):
+    rng = np.random.default_rng(1)
+    data, lengths = rng.bytes(400), np.repeat(np.arange(300), 3)
+    starts = np.append(rng.integers(0, 101, len(lengths)), 400 - lengths)
+    lengths = np.tile(lengths, 2)
+    expected = [xxhash.xxh64_intdigest(data[start : start + size], seed) for start, size in zip(starts, lengths)]
+    assert xxh64(data, starts, lengths, seed).tolist() == expected
