@@ -29,11 +29,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, input_dir: str) -
     """
     rows = keyed(docs, whole_row=True)
     groups = group_rows(rows.drop("document"), shingle_words=4, max_distance=4)
-    first = F.min(F.struct(F.col("doc_id").isNull(), *KEY)).alias("first")
-    winners = stored(groups.groupBy("group").agg(first).select(*[f"first.{name}" for name in KEY]), "representatives")
+    members = stored(groups.groupBy("group", "doc_id", *KEY).count(), "group-members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), *KEY, "count")).alias("first")
+    winners = members.groupBy("group").agg(first).select(*[f"first.{name}" for name in (*KEY, "count")])
+    fates = members.select(*KEY).join(winners, KEY, "left").where(~F.col("count").eqNullSafe(1))
+    # Only the losers and the repeated winners are listed. If they are few, no other text enters a shuffle.
+    listed = stored(fates, "near-duplicates")
+    kept, repeated = rows.join(listed, KEY, "left_anti"), listed.where(F.col("count") > 1)
+    if repeated.isEmpty():
+        return restored(kept)
     # Spark applies this limit within each input partition first, so the repeats of a row are no hot key.
     copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.to_json("document")))
-    return restored(rows.withColumn("copy", copy).where("copy = 1").join(winners, KEY, "left_semi"))
+    once = rows.join(repeated, KEY, "left_semi").withColumn("copy", copy).where("copy = 1").drop("copy")
+    return restored(kept.unionByName(once))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
