@@ -3,6 +3,8 @@
 The index has a posting for every word of every text. It is sharded by document, so a frequent word is no hot key, and
 sorted by term within a shard. A benchmark window is looked up by its two rarest words: their posting lists, each moved
 back by the word's offset, are intersected. The few places that remain are verified against the text.
+
+The lengths of the lists come from the column of terms alone. The postings are then read once, for the lists in use.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,9 @@ from foreshock.functions.columns import let
 from foreshock.llm.corpus import KEY, keyed, stored, terms, with_texts
 from foreshock.operators.joins import Lookup
 
+# No word is empty, so that can stand for the end of a text.
+_END = ""
+
 
 def contamination(
     documents: DataFrame, benchmark: DataFrame, window: int = 10, slack: int = 2, whole_row: bool = False
@@ -29,8 +34,7 @@ def contamination(
     A long text is indexed whole. No documents give no rows, and without items nothing is hit.
     """
     rows = keyed(documents, whole_row)
-    index = build_index(rows)
-    matches = find_matches(index, rows, benchmark, window, slack)
+    matches, sizes = find_matches(build_index(rows), rows, benchmark, window, slack)
 
     def items(condition: Column) -> Column:
         return F.sort_array(F.collect_set(F.when(condition, F.col("item_id"))))
@@ -41,7 +45,6 @@ def contamination(
         items(F.col("exact")).alias("items"),
         F.array_except(items(F.lit(True)), items(F.col("exact"))).alias("near_items"),
     )
-    sizes = index.groupBy(*KEY).agg((F.max("place") + 1).cast("long").alias("n_words"))
     return rows.join(stored(sizes.join(hits, KEY, "left"), "hits"), KEY, "left").select(
         "doc_id",
         *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n_words", "n_hit")],
@@ -52,32 +55,39 @@ def contamination(
 
 
 def build_index(keyed_documents: DataFrame) -> DataFrame:
-    """Store the postings of all words: the word's hash ``term``, ``KEY``, and its ``place`` from 0."""
-    words = keyed_documents.select(*KEY, F.posexplode(terms(F.col("text"))).alias("place", "word"))
+    """Store the postings of all words, and of each text's end: the hash ``term``, ``KEY``, and the ``place`` from 0."""
+    ended = F.concat(terms(F.col("text")), F.array(F.lit(_END)))
+    words = keyed_documents.select(*KEY, F.posexplode(ended).alias("place", "word"))
     postings = words.select(F.xxhash64("word").alias("term"), *KEY, "place")
     return stored(postings.sortWithinPartitions("term"), "postings")
 
 
 def find_matches(
     index: DataFrame, keyed_documents: DataFrame, benchmark: DataFrame, window: int = 10, slack: int = 2
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """``KEY``, ``item_id``, ``start``, ``length`` and ``exact`` of every match of a window of a benchmark item.
 
     A window is laid over the text wherever the text has its rarest word. That is a proximity match if every word
     stands within ``slack`` places of where the window puts it, and an exact one if every word stands just there.
+    The second result comes from the same pass over the postings: each ``KEY`` with its ``n_words``.
     """
     windows = stored(_windows(benchmark, window), "windows")
     probes = stored(_rarest_pairs(windows.select("phrase"), index), "probes")
     pair = ["rarest", "second", "gap"]
     pairs = stored(probes.select(*pair).distinct(), "pairs")
-    places = stored(_intersect(index, pairs, slack), "pair-places")
+    end = F.xxhash64(F.lit(_END))
+    wanted = pairs.select(F.explode(F.array("rarest", "second"))).union(index.sparkSession.range(1).select(end))
+    lists = stored(Lookup(wanted.toDF("term").distinct(), ["term"]).join(index, "left_semi"), "posting-lists")
+    sizes = lists.where(F.col("term") == end).groupBy(*KEY).agg(F.max("place").cast("long").alias("n_words"))
+
+    places = stored(_intersect(lists, pairs, slack), "pair-places")
     by_pair = Lookup(probes.select(F.xxhash64(*pair).alias("pair"), "phrase", "offset"), ["pair"])
     candidate = F.struct((F.col("place") - F.col("offset")).alias("start"), "phrase")
     candidates = stored(by_pair.join(places).groupBy(*KEY).agg(F.collect_set(candidate).alias("found")), "candidates")
 
     checked = let(terms(F.col("text")), lambda words: F.transform("found", lambda one: _verify(words, one, slack)))
     verified = with_texts(candidates, keyed_documents).select(*KEY, F.inline(F.array_compact(checked))).distinct()
-    return Lookup(windows, ["phrase"]).join(stored(verified, "matches")).drop("phrase")
+    return Lookup(windows, ["phrase"]).join(stored(verified, "matches")).drop("phrase"), sizes
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
