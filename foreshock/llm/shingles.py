@@ -36,7 +36,7 @@ POSTINGS_PER_BUCKET = 2**21
 HOT_SHINGLES = 2**16
 
 _HOLDERS_WORTH_A_TALLY = 4
-_BYTES_DEALT_AT_ONCE = 32 * 2**20
+_BYTES_DEALT_AT_ONCE = 16 * 2**20
 _POSTING = {"node": np.int64, "shingle": np.uint64, "frequency": np.uint8}
 _PACKED = "bucket long, node binary, shingle binary, frequency binary"
 _SURVEYED = "doc_id long, node long, n_shingles long, digest long, second_digest long, shingle long, holders long"
