@@ -1,7 +1,7 @@
 """A web page as a tree of its block elements, built forgivingly from the events of Python's HTML parser.
 
 Inline elements make no nodes, and neighbours of the same shape fold into one, so that an article of three paragraphs
-and one of thirty have the same tree. Only what is no running text is left out, such as scripts and forms. Menus, footers
+and one of thirty have the same tree. Only what is no running text is left out, like scripts and forms. Menus, footers
 and adverts stay in the tree, and their markup is kept as evidence: the *zone* of each block. A tag or role declares
 furniture; a word in a class or id only raises a suspicion, since an article may well be ``comments-open``.
 """

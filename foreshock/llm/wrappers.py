@@ -1,7 +1,7 @@
 """Extracting the main text of web pages by wrapper induction.
 
 The trees of pages from one host are aligned by simple tree matching (Yang, 1991) into one wrapper of *slots*. A text
-that most of the pages have in the same slot is template, and a slot that is mostly links is a menu. Adverts and comments
+that most of the pages have in the same slot is template, and a slot of mostly links is a menu. Adverts and comments
 vary too, so the content is that zone of the remaining slots in which the host's pages have most of their text. Markup
 is evidence in that choice: it weighs the slots.
 

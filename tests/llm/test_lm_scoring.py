@@ -155,7 +155,8 @@ def test_scores_equal_a_plain_computation_token_by_token(spark, monkeypatch, mod
 
     def features(symbol):
         is_word = model.top <= symbol < len(model.noise)
-        return model.features[symbol].astype(float) + (model.features[model.stems[symbol - model.top]] if is_word else 0)
+        of_stem = model.features[model.stems[symbol - model.top]] if is_word else 0
+        return model.features[symbol].astype(float) + of_stem
 
     def plain_score(text):
         history, total = [len(model.noise)] * shape.order, 0
