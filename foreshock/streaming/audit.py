@@ -25,7 +25,7 @@ def delivery_outcomes(spark: SparkSession, output_dir: str) -> DataFrame:
 def stream_delivery_audit(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Bring the mention and price streams up to date, and account for their rows. A feed's counts add up to its size."""
+    """Bring the mention and price streams up to date and account for their rows; a feed's counts sum to its size."""
     folder = Warehouse(spark, output_dir).folder.path
     streams = (stream_daily_mentions, stream_price_corrections)
     with state_on_disk(spark):
