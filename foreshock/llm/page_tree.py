@@ -41,8 +41,6 @@ _IMPLIED_ENDS = {
 }
 # A class such as "has-sidebar" or "tag-social" describes the page, not the element.
 _DESCRIBES_PAGE = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S+")
-# Block elements that are nested deeper still end blocks, but share the node of their ancestor.
-_MAX_DEPTH = 128
 
 
 class Block(NamedTuple):
@@ -56,17 +54,22 @@ class Block(NamedTuple):
 
 @dataclass(eq=False, slots=True)
 class Node:
-    """``blocks`` are the numbers of the page's blocks that stand directly in the elements folded into this one."""
+    """``blocks`` are the numbers of the page's blocks that stand directly in the elements folded into this one.
+
+    Nodes of one page have the same ``shape`` if they have the same labels in the same places.
+    """
 
     label: str
     children: list["Node"] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
-    shape: tuple = ()
+    shape: int | None = None
 
     def absorb(self, twin: "Node") -> None:
-        self.blocks += twin.blocks
-        for child, other in zip(self.children, twin.children, strict=True):
-            child.absorb(other)
+        waiting = [(self, twin)]
+        while waiting:
+            node, twin = waiting.pop()
+            node.blocks += twin.blocks
+            waiting += zip(node.children, twin.children, strict=True)
 
 
 class Page(NamedTuple):
@@ -86,7 +89,6 @@ class _Open(NamedTuple):
     hidden_by: str | None
     in_article: bool
     zone: int = 0
-    depth: int = 0
 
 
 def parse_page(html: str | None) -> Page:
@@ -104,6 +106,7 @@ class _TreeBuilder(HTMLParser):
         self.stack = [_Open("", Node(""), "", None, False)]
         self.open_tags: Counter[str] = Counter()
         self.blocks: list[Block] = []
+        self.shapes: dict[tuple, int] = {}
         self.pending: list[str] = []
         self.link_chars = 0
         self.zones = 0
@@ -119,12 +122,11 @@ class _TreeBuilder(HTMLParser):
             self._end_block()
             while (enclosing := self.stack[-1].block_tag) == "p" or enclosing in _IMPLIED_ENDS.get(tag, ()):
                 self.handle_endtag(enclosing)
-        _, node, block_tag, hidden_by, in_article, zone, depth = self.stack[-1]
+        _, node, block_tag, hidden_by, in_article, zone = self.stack[-1]
         if tag in BLOCK_TAGS:
             block_tag = tag
-            if (depth := depth + 1) < _MAX_DEPTH:
-                name = re.match("[a-z_-]*", attributes.get("class") or attributes.get("id", ""))[0]
-                node = Node(f"{tag}.{name}.{attributes.get('role', '')}")
+            name = re.match("[a-z_-]*", attributes.get("class") or attributes.get("id", ""))[0]
+            node = Node(f"{tag}.{name}.{attributes.get('role', '')}")
         is_main = tag == "main" or attributes.get("role") == "main"
         is_article = is_main or tag == "article"
         # Some sites wrap the whole page in a form, or in an element that is hidden until a script has run.
@@ -142,7 +144,7 @@ class _TreeBuilder(HTMLParser):
             elif is_marked and zone != FURNITURE:
                 zone = self.zones = self.zones + 1
         self.declares_article |= is_article and not (hidden_by or zone)
-        self.stack.append(_Open(tag, node, block_tag, hidden_by, in_article or is_article, zone, depth))
+        self.stack.append(_Open(tag, node, block_tag, hidden_by, in_article or is_article, zone))
         self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -159,9 +161,7 @@ class _TreeBuilder(HTMLParser):
         while len(self.stack) > 1:
             self._close_innermost()
         self._end_block()
-        root = self.stack[0].node
-        root.shape = (root.label, *(child.shape for child in root.children))
-        return Page(root, self.blocks, self.declares_article)
+        return Page(self.stack[0].node, self.blocks, self.declares_article)
 
     def _close_innermost(self) -> str:
         if self.stack[-1].tag in BLOCK_TAGS:
@@ -170,7 +170,8 @@ class _TreeBuilder(HTMLParser):
         self.open_tags[tag] -= 1
         parent = self.stack[-1].node
         if node is not parent and (node.blocks or node.children):
-            node.shape = (node.label, *(child.shape for child in node.children))
+            outline = (node.label, *(child.shape for child in node.children))
+            node.shape = self.shapes.setdefault(outline, len(self.shapes))
             if parent.children and parent.children[-1].shape == node.shape:
                 parent.children[-1].absorb(node)
             else:

@@ -62,7 +62,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 48) -> DataFrame:
     url is null or names no host, or that is alone on its host, has no constant text, and its slots are judged by that
     one page. Repeated rows and null ids all get their row; other columns are ignored. Copies of a page count
     once on their host. About ``cohort_pages`` different trees are aligned in one go; of equally large matchings, that
-    of the earlier slots is taken. A long page is read whole, and no rows give no rows.
+    of the earlier slots is taken. A long or deeply nested page is read whole, and no rows give no rows.
     """
     host = F.lower(F.regexp_extract("url", _HOST, 1))
     rows = pages.select("page_id", "url", "html", F.xxhash64("html").alias("page"))
@@ -115,31 +115,50 @@ def main_blocks(varying: Sequence[tuple[Block, float]], declares_article: bool)
 def match_trees(slot: Slot, node: Node, known: dict) -> tuple[int, dict[int, int]]:
     """The size of the largest matching that keeps labels, ancestry and order, and which children it pairs.
 
-    The pairs map a place among the node's children to one among the slot's.
+    The pairs map a place among the node's children to one among the slot's. Pages nest deeper than Python can recurse,
+    so two trees wait on a stack until their children have been matched.
     """
     if slot.label != node.label:
         return 0, {}
-    key = _form(slot, known), _form(node, known)
-    if key not in known:
-        mine, theirs = ([_form(child, known) for child in parent.children] for parent in (slot, node))
-        # Equal subtrees at either end cannot do better than with each other.
-        head = _common_start(mine, theirs)
-        tail = _common_start(mine[head:][::-1], theirs[head:][::-1])
-        pairs = {place: place for place in range(head)}
-        pairs |= {len(theirs) - back: len(mine) - back for back in range(1, tail + 1)}
-        slots, nodes = (parent.children[head : len(parent.children) - tail] for parent in (slot, node))
-        if slots and nodes:
-            pairs |= {head + column: head + row for row, column in _best_pairs(slots, nodes, known)}
-        sizes = (match_trees(slot.children[row], node.children[column], known)[0] for column, row in pairs.items())
-        known[key] = 1 + sum(sizes), pairs
+    waiting = [(slot, node, False)]
+    while waiting:
+        slot, node, has_waited = waiting.pop()
+        key = _form(slot, known), _form(node, known)
+        if key in known:
+            continue
+        pairs, head, slots, nodes = _pair_ends(slot, node, known)
+        if has_waited:
+            if slots and nodes:
+                pairs |= {head + column: head + row for row, column in _best_pairs(slots, nodes, known)}
+            sizes = (match_trees(slot.children[row], node.children[column], known)[0] for column, row in pairs.items())
+            known[key] = 1 + sum(sizes), pairs
+        else:
+            mine, theirs = ({_form(child, known): child for child in side}.values() for side in (slots, nodes))
+            waiting.append((slot, node, True))
+            waiting += [(slot.children[row], node.children[column], False) for column, row in pairs.items()]
+            waiting += [(one, other, False) for one in mine for other in theirs if one.label == other.label]
     return known[key]
 
 
+def _pair_ends(slot: Slot, node: Node, known: dict) -> tuple[dict[int, int], int, list[Slot], list[Node]]:
+    """Equal subtrees at either end cannot do better than with each other.
+
+    Gives their pairs, the place at which the other children begin, and those children of either side.
+    """
+    mine, theirs = ([_form(child, known) for child in parent.children] for parent in (slot, node))
+    head = _common_start(mine, theirs)
+    tail = _common_start(mine[head:][::-1], theirs[head:][::-1])
+    pairs = {place: place for place in range(head)}
+    pairs |= {len(theirs) - back: len(mine) - back for back in range(1, tail + 1)}
+    return pairs, head, slot.children[head : len(mine) - tail], node.children[head : len(theirs) - tail]
+
+
 def _form(tree: Node | Slot, known: dict) -> int:
     """A number that two trees share if they have the same labels in the same places."""
     if tree not in known:
-        outline = (tree.label, *(_form(child, known) for child in tree.children))
-        known[tree] = known.setdefault(outline, len(known))
+        for part in reversed(list(_walk(tree))):
+            outline = (part.label, *(known[child] for child in part.children))
+            known[part] = known.setdefault(outline, len(known))
     return known[tree]
 
 
@@ -181,17 +200,21 @@ def _best_pairs(slots: list[Slot], nodes: list[Node], known: dict) -> Iterator[t
 
 def _align(slot: Slot, node: Node, known: dict) -> Iterator[tuple[int, Slot]]:
     """The slot of each block under ``node``. A child without a match becomes a new slot after the last matched one."""
-    yield from ((number, slot) for number in node.blocks)
-    _, pairs = match_trees(slot, node, known)
-    old, last = list(slot.children), -1
-    for place, child in enumerate(node.children):
-        if place in pairs:
-            last = pairs[place]
-            partner = old[last]
-        else:
-            partner = Slot(child.label)
-            slot.children.insert(last + 1 + len(slot.children) - len(old), partner)
-        yield from _align(partner, child, known)
+    waiting = [(slot, node)]
+    while waiting:
+        slot, node = waiting.pop()
+        yield from ((number, slot) for number in node.blocks)
+        _, pairs = match_trees(slot, node, known)
+        old, last, partners = list(slot.children), -1, []
+        for place, child in enumerate(node.children):
+            if place in pairs:
+                last = pairs[place]
+                partner = old[last]
+            else:
+                partner = Slot(child.label)
+                slot.children.insert(last + 1 + len(slot.children) - len(old), partner)
+            partners.append((partner, child))
+        waiting += reversed(partners)
 
 
 def _edges(text: str) -> tuple[str, str]:
@@ -209,17 +232,22 @@ def _ddl(schema: pa.Schema) -> str:
 
 def _walk(tree: Node | Slot) -> Iterator[Node | Slot]:
     """Parents before their children. Nodes and slots are numbered in this order."""
-    yield tree
-    for child in tree.children:
-        yield from _walk(child)
+    waiting = [tree]
+    while waiting:
+        yield (part := waiting.pop())
+        waiting += reversed(part.children)
 
 
-def _outline(tree: Node | Slot) -> list:
-    return [tree.label, *map(_outline, tree.children)]
+def _outline(tree: Node | Slot) -> list[str | int]:
+    """The label and the number of children of each part in turn. The list is flat however deep the tree is."""
+    return [item for part in _walk(tree) for item in (part.label, len(part.children))]
 
 
-def _from_outline(outline: list) -> Node:
-    return Node(outline[0], [_from_outline(child) for child in outline[1:]])
+def _from_outline(outline: list[str | int]) -> Node:
+    built = []
+    for children, label in batched(reversed(outline), 2):
+        built.append(Node(label, [built.pop() for _ in range(children)]))
+    return built.pop()
 
 
 def _parse(chunk: pa.RecordBatch) -> dict:

@@ -185,13 +185,27 @@ def test_the_host_tells_the_content_slot_of_a_page_whose_comments_outweigh_its_a
     assert site_texts(spark, markups) == main_texts(list(map(parse_page, markups))) == list(map("\n".join, stories))
 
 
-def test_deep_and_unclosed_elements_keep_their_own_slots():
-    def page(number: int) -> str:
+def test_deep_and_unclosed_elements_keep_their_own_slots(spark):
+    def page(number: int, depth: int) -> str:
         menu = f"<ul><li><a href=a>Story {number}</a></ul>"
-        return "<b>" * 300 + "<div>" * 120 + menu + f"<p>Text number {number}</p>"
+        return "<b>" * 300 + "<div>" * depth + menu + f"<p>Text number {number}</p>" + "<h3>End</h3>" * (number == 1)
 
-    site = [parse_page(page(number) + "<h3>End</h3>" * (number == 1)) for number in range(3)]
-    assert main_texts(site) == ["Text number 0", "Text number 1\nEnd", "Text number 2"]
+    expected = ["Text number 0", "Text number 1\nEnd", "Text number 2"]
+    for depth in (120, 20_000):
+        assert main_texts([parse_page(page(number, depth)) for number in range(3)]) == expected
+    assert site_texts(spark, [page(number, 20_000) for number in range(3)]) == expected
+
+
+def test_deep_neighbours_of_one_shape_fold_into_one():
+    page = parse_page("".join("<div>" * 5000 + text + "</div>" * 5000 for text in ("one", "two")))
+    nodes = list(wrappers._walk(page.root))
+    assert (len(nodes), nodes[-1].blocks) == (5001, [0, 1])
+
+
+def test_an_outline_gives_its_tree_back():
+    outline = wrappers._outline(parse_page("<h1>a</h1><ul><li>b<li><p>c</ul><p>d").root)
+    assert outline == ["", 3, "h1..", 0, "ul..", 2, "li..", 0, "li..", 1, "p..", 0, "p..", 0]
+    assert wrappers._outline(wrappers._from_outline(outline)) == outline
 
 
 def test_a_host_of_mostly_copies_and_revisions_loses_its_template_and_keeps_its_articles(spark):
