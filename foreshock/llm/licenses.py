@@ -6,7 +6,7 @@ one diagonal, and each inserted or missing word moves them to a neighbour, so cl
 enough votes are verified against the text by their edit distance in words.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -128,28 +128,53 @@ def _bands(rows: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _verify(words: Column, span: Column) -> Column:
-    """The span with its label and score, or null if its words are too far from the template's."""
-    found = F.slice(words, span["start"] + 1, F.greatest(span["end"] - span["start"], F.lit(0)))
-    wanted = F.split(span["wording"], " ")
+    """The span with its label and score, or null if its words are too far from the template's.
+
+    Words that are added or missing before the first vote or after the last shift no diagonal. So each end of the span
+    first moves to where the distance is least, by at most the template's edits, and of equal places to the nearest.
+    """
+    wanted, reach = F.split(span["wording"], " "), span["edits"]
+    first = F.greatest(span["start"] - reach, F.lit(0))
+
+    def between(start: Column, end: Column) -> Column:
+        return F.slice(words, start + 1, F.greatest(end - start, F.lit(0)))
 
     def spelled(sequence: Column) -> Column:
         points = F.transform(sequence, lambda word: F.hex(F.array_position(wanted, word) + _FIRST_CODE_POINT))
         return F.decode(F.unhex(F.array_join(F.transform(points, lambda point: F.lpad(point, 8, "0")), "")), "UTF-32")
 
-    def has(phrase: Column) -> Column:
-        return (phrase == "") | _spaced(F.array_join(found, " ")).contains(_spaced(phrase))
+    def closest(guess: Column, measure: Callable[[Column], Column]) -> Column:
+        def ranked(place: Column) -> Column:
+            return let(measure(place), lambda own: F.struct(own["edits"], F.abs(place - guess), own.alias("stretch")))
+
+        places = F.sequence(F.greatest(guess - reach, F.lit(0)), guess + reach)
+        return F.array_min(F.transform(places, ranked))["stretch"]
+
+    def best_stretch(spellings: Column) -> Column:
+        def measured(start: Column, end: Column) -> Column:
+            edits = F.levenshtein(F.substring(spellings[0], start - first + 1, end - start), spellings[1])
+            return F.struct(edits.alias("edits"), start.alias("start"), end.alias("end"))
+
+        best_start = closest(span["start"], lambda start: measured(start, span["end"]))["start"]
+        return let(best_start, lambda start: closest(span["end"], lambda end: measured(start, end)))
+
+    def verdict(stretch: Column) -> Column:
+        found = between(stretch["start"], stretch["end"])
+
+        def has(phrase: Column) -> Column:
+            return (phrase == "") | _spaced(F.array_join(found, " ")).contains(_spaced(phrase))
 
-    def verdict(edits: Column) -> Column:
         result = F.struct(
-            span["start"].cast("long").alias("start"),
+            stretch["start"].cast("long").alias("start"),
             F.size(found).cast("long").alias("length"),
             span["label"].alias("label"),
-            (1 - edits / span["size"]).alias("score"),
+            (1 - stretch["edits"] / span["size"]).alias("score"),
             span["template"].alias("template"),
         )
-        return F.when((edits <= span["edits"]) & F.forall(F.split(span["decisive"], ","), has), result)
+        return F.when((stretch["edits"] <= reach) & F.forall(F.split(span["decisive"], ","), has), result)
 
-    return let(F.levenshtein(spelled(found), spelled(wanted)), verdict)
+    spellings = F.array(spelled(between(first, span["end"] + reach)), spelled(wanted))
+    return let(let(spellings, best_stretch), verdict)
 
 
 def _spaced(text: Column) -> Column:

@@ -56,6 +56,35 @@ def test_every_place_of_a_base_phrase_is_counted(spark, as_if_large):
     assert result.where("labels != base_labels or score != int(n_base > 0)").isEmpty()
 
 
+def fewest_edits(wanted: list[str], words: list[str]) -> int:
+    """The edit distance from ``wanted`` to the closest of all stretches of ``words``."""
+    row = [0] * (len(words) + 1)
+    for done, want in enumerate(wanted, 1):
+        above, row = row, [done]
+        for place, word in enumerate(words):
+            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (word != want)))
+    return min(row)
+
+
+def test_edited_notices_score_as_the_closest_of_all_stretches(spark):
+    # The notice is made up for the test.
+    rng, wanted = random.Random(5), [f"clause{number}" for number in range(30)]
+    documents = []
+    for number in range(400):
+        words = list(wanted)
+        for _ in range(number % 9):
+            place = rng.randrange(len(words))
+            words[place : place + 1] = rng.choice([[], ["other"], ["other", words[place]]])
+        documents.append((number, " ".join(["before"] * rng.randrange(8) + words + ["after"] * rng.randrange(8))))
+    edits = [fewest_edits(wanted, text.split()) for _, text in documents]
+    result = scan_licenses(frame(spark, documents), [Template("made-up", " ".join(wanted), 0.8)])
+    assert {0, 6, 7} <= set(edits)
+    assert rows_of(result, "doc_id", "labels", "score") == [
+        (number, "made-up", pytest.approx(1 - own / 30)) if own <= 6 else (number, "", 0)
+        for number, own in enumerate(edits)
+    ]
+
+
 def test_edited_notices_are_found_across_neighbouring_diagonals(spark):
     wording = {template.label: template.text for template in NOTICES}
     words = wording["mit"].split()
