@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from foreshock import defaults
 from foreshock.models.ensembles import RANDOM_FOREST, Ensemble
 from foreshock.plans.employers.labels import label_inputs, update_labels
+from foreshock.plans.employers.register import match_register
 from foreshock.plans.features.latest import last_known_features
 from foreshock.plans.features.matrix import feature_matrix, publish_matrix
 from foreshock.plans.features.staging import Sources
@@ -126,7 +127,8 @@ class DailyRun:
         update_notices(self.warehouse, self.landing, self.run_date)
 
     def labels(self) -> None:
-        update_labels(self.warehouse.labels, self.warehouse.notices.read(), self.landing.table("companies"))
+        notices, companies = self.warehouse.notices.read(), self.landing.table("companies")
+        update_labels(self.warehouse.labels, notices, companies, match_register(self.warehouse))
 
     def matrix(self) -> None:
         publish_matrix(self.warehouse, feature_matrix(Sources.from_warehouse(self.warehouse)), self.run_date)

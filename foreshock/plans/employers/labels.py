@@ -1,6 +1,7 @@
 """The label table: layoff notices under the ticker of their employer."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from foreshock.operators.fingerprint import fingerprint
 from foreshock.operators.tally import Tally
 from foreshock.plans.employers.matching import resolve_employers
+from foreshock.plans.employers.register import resolve_by_register
 from foreshock.plans.ingest.notices import notices_table
 from foreshock.schemas import LABELS
 from foreshock.sources.landing import Landing
@@ -18,9 +20,13 @@ from foreshock.stores.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def notice_labels(notices: DataFrame, companies: DataFrame) -> DataFrame:
-    """One row per notice. Unresolved ones stay, with a null ticker, so that coverage can be measured."""
-    resolved = resolve_employers(notices.drop("state_code", "sightings"), companies)
+def notice_labels(notices: DataFrame, companies: DataFrame, register: Table | None = None) -> DataFrame:
+    """One row per notice. Unresolved ones stay, with a null ticker, so that coverage can be measured.
+
+    With a ``register`` of matches, names that have been compared before are not compared again.
+    """
+    resolve = partial(resolve_by_register, register) if register else resolve_employers
+    resolved = resolve(notices.drop("state_code", "sightings"), companies)
     return resolved.withColumn("employees_affected", F.col("employees_affected").cast("double")).select(*LABELS.names)
 
 
@@ -36,19 +42,19 @@ def label_inputs(companies: DataFrame) -> dict[str, str]:
     return {"universe": fingerprint(companies)}
 
 
-def update_labels(table: Table, notices: DataFrame, companies: DataFrame) -> None:
+def update_labels(table: Table, notices: DataFrame, companies: DataFrame, register: Table | None = None) -> None:
     """Resolve the notices that have no label yet, or all anew if the companies have changed.
 
     An added company may be closer to an old notice than the one that it went to.
     """
     inputs = label_inputs(companies)
     if not table.is_readable() or changed_inputs(table, inputs):
-        labels = notice_labels(notices, companies)
+        labels = notice_labels(notices, companies, register)
     else:
         labels = table.read().join(notices, "first_notice_id", "left_semi")
         unlabelled = notices.join(table.read(), "first_notice_id", "left_anti")
         if not unlabelled.isEmpty():
-            labels = labels.unionByName(notice_labels(unlabelled, companies))
+            labels = labels.unionByName(notice_labels(unlabelled, companies, register))
     write_labels(table, labels, inputs)
 
 

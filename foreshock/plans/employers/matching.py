@@ -12,10 +12,18 @@ from foreshock.workspace import materialize
 MATCH_CUTOFF = 80
 
 
-def _comparable(name: str) -> Column:
+def comparable(name: str) -> Column:
+    """The form in which the names of a column are compared."""
     return sort_words(normal_name(F.col(name)))
 
 
+def tracked_forms(companies: DataFrame) -> DataFrame:
+    """Each non-empty comparable ``text`` of a company name, with the lowest ``company_id`` and its ``ticker``."""
+    forms = companies.groupBy(comparable("company_name").alias("text"))
+    first = forms.agg(F.min("company_id").alias("company_id"), F.min_by("ticker", "company_id").alias("ticker"))
+    return materialize(first).where(F.col("text") != "")
+
+
 def resolve_employers(
     rows: DataFrame, companies: DataFrame, cutoff: int = MATCH_CUTOFF, exhaustive: bool = True
 ) -> DataFrame:
@@ -24,10 +32,8 @@ def resolve_employers(
     Both are null if none reaches the cutoff; ties go to the lowest company_id. Spellings with the same comparable form
     are looked up once, and a form that equals a tracked name is not searched for at all.
     """
-    keyed = materialize(rows.withColumn("text", _comparable("company")))
-    forms = companies.groupBy(_comparable("company_name").alias("text"))
-    first = forms.agg(F.min("company_id").alias("company_id"), F.min_by("ticker", "company_id").alias("ticker"))
-    universe = materialize(first).where(F.col("text") != "")
+    keyed = materialize(rows.withColumn("text", comparable("company")))
+    universe = tracked_forms(companies)
 
     identical = universe.select("text", "ticker", F.lit(100.0).alias("similarity"))
     others = keyed.select("text").where(F.col("text") != "").distinct().join(universe, "text", "left_anti")
@@ -40,24 +46,25 @@ def resolve_employers(
     return Lookup(matches, ["text"]).join(keyed, "left").select(*rows.columns, "ticker", "similarity")
 
 
-def _employer_names(landing: Landing) -> DataFrame:
+def employer_names(landing: Landing) -> DataFrame:
+    """Every spelling of a ``company`` in the notices, with the number of its ``notices``."""
     named = landing.table("layoff_notices").dropna(subset=["company"])
     return named.groupBy("company").agg(F.count("*").alias("notices"))
 
 
 def employer_names_normalise(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every spelling of an employer with its form for comparison, and the number of notices that use it."""
-    names = _employer_names(Landing(spark, input_dir))
+    names = employer_names(Landing(spark, input_dir))
     return names.select("company", normal_name(F.col("company")).alias("normal_name"), "notices")
 
 
 def employer_names_match(spark: SparkSession, input_dir: str) -> DataFrame:
     """The most similar tracked company for every spelling of an employer. No qualifying match is missed."""
     landing = Landing(spark, input_dir)
-    return resolve_employers(_employer_names(landing).select("company"), landing.table("companies"))
+    return resolve_employers(employer_names(landing).select("company"), landing.table("companies"))
 
 
 def employer_names_match_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     """The same matching with far fewer comparisons, for very large universes; a few weak matches may be missed."""
     landing = Landing(spark, input_dir)
-    return resolve_employers(_employer_names(landing).select("company"), landing.table("companies"), exhaustive=False)
+    return resolve_employers(employer_names(landing).select("company"), landing.table("companies"), exhaustive=False)
