@@ -74,3 +74,10 @@ def test_a_matrix_that_cannot_be_judged_gives_no_rows(spark, tmp_path, days):
     rows = [{"ticker": "A", "trade_date": day(n), "label": 0} for n in range(days)]
     standings = model_selection_run(spark, land(tmp_path, feature_archive=rows))
     assert standings.columns == STANDINGS.names and standings.isEmpty()
+
+
+def test_one_of_the_full_forests_is_chosen_for_the_landed_matrix(spark, tables):
+    standings = model_selection_run(spark, tables).collect()
+    (chosen,) = [line for line in standings if line.verdict == "chosen"]
+    assert len(standings) == 3 and chosen.folds_run == 5
+    assert chosen.roc_auc_gap <= chosen.gap_error and chosen.roc_auc_mean > 0.6
