@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreshock.models.ensembles import SEED, Ensemble, TrainingSet, with_score
+from foreshock.operators.fingerprint import fingerprint
 from foreshock.operators.folds import deal_stratified
 from foreshock.schemas import HORIZON_DAYS
 from foreshock.sources.prices import DAY_KEY
+from foreshock.stores.files import Location
+from foreshock.stores.fits import FinishedFits
 from foreshock.workspace import concurrently, materialize, union_all
 
 FOLDS = 5
@@ -75,19 +78,36 @@ def fits_at_once(ensembles: Sequence[Ensemble], rows: int, fits: int, cores: int
 
 
 def cross_validate(
-    dealt: DataFrame, prepared: TrainingSet, ensemble: Ensemble, folds: int, at_once: int
+    dealt: DataFrame, prepared: TrainingSet, ensemble: Ensemble, folds: int, at_once: int, kept_in: Location | None
 ) -> tuple[Model | None, DataFrame]:
     """The model of all rows, if they have both classes, and every row's out-of-fold score.
 
-    The fits run in a scheduler pool that is named after the ensemble.
+    The fits run in a scheduler pool that is named after the ensemble. With a folder to be ``kept_in``, each is stored
+    as it ends, and those that an earlier call finished for the same rows, folds and settings are not done again.
     """
-    refit = partial(prepared.fit, ensemble) if prepared.has_both_classes else lambda: None
-    jobs = [refit, *fold_jobs(dealt, prepared, ensemble, folds)]
+    refit, scorings = partial(prepared.fit, ensemble), fold_jobs(dealt, prepared, ensemble, folds)
+    if kept_in:
+        finished = FinishedFits.under(kept_in, _definition(dealt, prepared, ensemble))
+        refit = partial(finished.model, refit)
+        scorings = [partial(finished.scores, fold, score) for fold, score in enumerate(scorings)]
+    jobs = [refit if prepared.has_both_classes else lambda: None, *scorings]
     with _small_broadcast_blocks(dealt.sparkSession) if ensemble.sequential else nullcontext():
         model, *scored = concurrently(dealt.sparkSession, jobs, at_once, pool=ensemble.name)
     return model, union_all(scored)
 
 
+def _definition(dealt: DataFrame, prepared: TrainingSet, ensemble: Ensemble) -> dict[str, object]:
+    """All that decides the fits of a cross-validation. Sampling is seeded per task, so their number is part of it."""
+    return {
+        "rows": [fingerprint(dealt), prepared.size, prepared.positives],
+        "features": list(prepared.features),
+        "estimator": [ensemble.estimator.__name__, dealt.sparkSession.version],
+        "parameters": prepared.parameters(ensemble),
+        "balanced": ensemble.balanced,
+        "tasks": prepared.tasks(ensemble),
+    }
+
+
 @contextmanager
 def _small_broadcast_blocks(spark: SparkSession) -> Iterator[None]:
     """Spark allocates a whole block to send each stage's few kilobytes of code, which adds up over 20,000 stages.

@@ -38,6 +38,14 @@ class ModelStore:
     def _state(self) -> dict:
         return {"versions": {}, "aliases": {}} | self._index.read()
 
+    def clear_if_unreadable(self) -> None:
+        """List no models if the index is damaged. Only for models that their job can fit again."""
+        try:
+            self._index.read()
+        except ValueError as error:
+            log.warning("The index of %s is unreadable; starting it afresh: %s", self.folder.path, error)
+            self._index.write({})
+
     def newest_version(self) -> int | None:
         return max(map(int, self._state()["versions"]), default=None)
 

@@ -45,6 +45,7 @@ class Warehouse:
         self.features = FeatureStore(self.folder / "feature_store")
         self.models = ModelStore(self.folder / "models")
         self.run_log = RunLog(self.folder / "run_log")
+        self.fits = self.folder / "progress" / "fits"
 
     def table(self, name: str, schema: StructType, dated_by: str | None = None, sorted_by: Sequence[str] = ()) -> Table:
         return Table(self.folder / name, schema, dated_by, sorted_by)
