@@ -34,9 +34,9 @@ class Adam:
         self.steps = part.steps
         for group, moved in zip(state, taken, strict=True):
             for values, at, new in zip(group, rows, moved, strict=True):
-                _whole_rows(values).put(at, _whole_rows(new))
+                _whole_rows(values)[at] = _whole_rows(new)
 
 
 def _whole_rows(values: np.ndarray) -> np.ndarray:
     """A view in which each row is one item, and so is copied in one step."""
-    return values.reshape(len(values), -1).view(f"V{values.strides[0]}")
+    return values.reshape(-1).view(f"V{values.strides[0]}") if values.ndim > 1 else values

@@ -13,13 +13,14 @@ from typing import NamedTuple
 import numpy as np
 
 from foreshock.llm.adam import Adam
-from foreshock.llm.batches import Ragged, offsets_of, ranges
+from foreshock.llm.batches import Ragged, offsets_of
 
 NOISE_SAMPLES = 16
 
 _TRAINING_BATCH, _NOISE_GROUPS = 2048, 64
-_LOGITS_AT_ONCE = 2**16
+_LOGITS_AT_ONCE = 3 * 2**14
 _SAFE_LOGARITHM = 30
+_CACHE_LINE_BYTES = 64
 
 
 class LogBilinear(NamedTuple):
@@ -88,11 +89,11 @@ class LogBilinear(NamedTuple):
 
     def log_probabilities(self, histories: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability, normalised over all symbols."""
-        result = np.zeros(len(symbols))
+        result, table = np.zeros(len(symbols)), self._history_features()
         predicted = np.empty((len(symbols), self.features.shape[1]), self.features.dtype)
         for first in range(0, len(symbols), _TRAINING_BATCH):
             part = slice(first, first + _TRAINING_BATCH)
-            predicted[part] = self._inputs(histories[:, part]) @ self._stacked_context
+            predicted[part] = _side_by_side(table, histories[:, part]) @ self._stacked_context
         for among, places, chosen in self._choices(symbols):
             outputs = self.features[among], self.bias[among]
             result[places] += _log_softmax(predicted, places, *outputs, chosen - among.start)
@@ -112,20 +113,20 @@ class LogBilinear(NamedTuple):
         if not groups:
             return
         places, chosen, drawn = groups = [np.concatenate(parts) for parts in zip(*groups, strict=True)]
-        histories, optimiser = self.histories(texts), Adam(self.parameters)
+        by_position, optimiser = np.ascontiguousarray(self.histories(texts).T), Adam(self.parameters)
         steps = -(-len(places) // _NOISE_GROUPS)
         for step, batch in enumerate(np.array_split(rng.permutation(len(places)), steps)):
-            before = histories.take(places[batch].ravel(), axis=1)
-            rows, part, renumbered = self._narrowed(before, chosen[batch].ravel(), drawn[batch])
+            before = by_position.take(places[batch].ravel(), axis=0).astype(np.intp)
+            rows, part, (before, *targets) = self._narrowed(before, chosen[batch].ravel(), drawn[batch])
             moving = [rows, np.arange(len(self.context)), rows[:-1]]
-            optimiser.descend_rows(moving, part.gradients(*renumbered), rate * (1 - step / steps))
+            optimiser.descend_rows(moving, part.gradients(before.T, *targets), rate * (1 - step / steps))
 
     def gradients(self, histories: np.ndarray, symbols: np.ndarray, drawn: np.ndarray) -> list[np.ndarray]:
         """The gradient of the logistic loss of telling ``symbols`` from noise.
 
         The positions form equal groups, each of which shares one row of the noise symbols ``drawn``.
         """
-        inputs, width = self._inputs(histories), self.features.shape[1]
+        inputs, width = _side_by_side(self._history_features(), histories), self.features.shape[1]
         predicted = inputs @ self._stacked_context
         grouped = predicted.reshape(len(drawn), -1, width)
         margin = self.bias - np.log(drawn.shape[1] * self.noise.astype(self.bias.dtype))
@@ -136,7 +137,8 @@ class LogBilinear(NamedTuple):
 
         at_features, at_bias = np.zeros_like(self.features), np.zeros_like(self.bias)
         _add_rows(at_features, histories.T.ravel(), (at_predicted @ self._stacked_context.T).reshape(-1, width))
-        _add_rows(at_features[: self.top], self.stems, at_features[self.top : -1])
+        runs = np.flatnonzero(np.diff(self.stems, prepend=-1))
+        _add_rows(at_features, self.stems[runs], np.add.reduceat(at_features[self.top : -1], runs))
         _add_rows(at_features, symbols, at_true[:, None] * predicted)
         _add_rows(at_features, drawn.ravel(), (at_noise @ grouped).reshape(-1, width))
         np.add.at(at_bias, symbols, at_true)
@@ -147,15 +149,11 @@ class LogBilinear(NamedTuple):
     def _stacked_context(self) -> np.ndarray:
         return self.context.reshape(-1, self.features.shape[1])
 
-    def _inputs(self, histories: np.ndarray) -> np.ndarray:
-        """A row per position, with the features of the symbols of its history side by side."""
-        before = histories.T.ravel().astype(np.intp, copy=False)
-        inputs = self.features.take(before, axis=0)
-        if len(self.stems):
-            is_word = (before >= self.top) & (before < len(self.noise))
-            of_stems = np.vstack([np.zeros_like(self.features[0]), self.features[: self.top]])
-            inputs += of_stems.take(is_word * (self.stems.take(before - self.top, mode="clip") + 1), axis=0)
-        return inputs.reshape(histories.shape[1], -1)
+    def _history_features(self) -> np.ndarray:
+        """What each symbol stands for in a history: its own features, and for a word those of its stem too."""
+        table = self.features.copy()
+        table[self.top : -1] += self.features.take(self.stems, axis=0)
+        return table
 
     def _choices(self, symbols: np.ndarray) -> list[tuple[slice, np.ndarray, np.ndarray]]:
         """For each softmax the symbols that it chooses among, the positions at which it does, and what it chooses."""
@@ -181,6 +179,18 @@ class LogBilinear(NamedTuple):
         return rows, part, [numbers.take(some) for some in symbols]
 
 
+def _side_by_side(table: np.ndarray, histories: np.ndarray) -> np.ndarray:
+    """A row per position, with the rows of ``table`` for the symbols of its history."""
+    return table.take(histories.T, axis=0).reshape(histories.shape[1], -1)
+
+
+def _aligned_zeros(height: int, width: int, dtype: np.dtype) -> np.ndarray:
+    """A matrix whose rows are widened to whole cache lines and begin on one, so that no vector load straddles two."""
+    size = height * -(-width * dtype.itemsize // _CACHE_LINE_BYTES) * _CACHE_LINE_BYTES
+    memory = np.zeros(size + _CACHE_LINE_BYTES, np.uint8)
+    return memory[-memory.ctypes.data % _CACHE_LINE_BYTES :][:size].view(dtype).reshape(height, -1)
+
+
 def _log_softmax(
     predicted: np.ndarray, places: np.ndarray, features: np.ndarray, bias: np.ndarray, chosen: np.ndarray
 ) -> np.ndarray:
@@ -190,11 +200,12 @@ def _log_softmax(
     where that sum leaves the range of floats is it taken again, in logarithms.
     """
     step = max(min(_LOGITS_AT_ONCE // len(bias), len(places)), 1)
-    columns, buffer = np.ascontiguousarray(features.T), np.empty((step, len(bias)), predicted.dtype)
+    heights = features.shape[1], step, 1
+    columns, buffer, (weights,) = (_aligned_zeros(height, len(bias), predicted.dtype) for height in heights)
     own, sums = np.empty((2, len(places)), predicted.dtype)
-    cells = np.arange(len(places)) % step * len(bias) + chosen
+    cells = np.arange(len(places)) % step * len(weights) + chosen
     with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
-        weights = np.exp(bias)
+        columns[:, : len(bias)], weights[: len(bias)] = features.T, np.exp(bias)
         for first in range(0, len(places), step):
             part = slice(first, first + step)
             logits = np.matmul(predicted.take(places[part], axis=0), columns, out=buffer[: len(places) - first])
