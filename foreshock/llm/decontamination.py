@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreshock.functions.columns import let
-from foreshock.llm.corpus import KEY, keyed, stored, terms, with_texts
+from foreshock.llm.corpus import KEY, keyed, stored, terms, with_results, with_texts
 from foreshock.operators.joins import Lookup
 
 # No word is empty, so that can stand for the end of a text.
@@ -45,7 +45,7 @@ def contamination(
         items(F.col("exact")).alias("items"),
         F.array_except(items(F.lit(True)), items(F.col("exact"))).alias("near_items"),
     )
-    return rows.join(stored(sizes.join(hits, KEY, "left"), "hits"), KEY, "left").select(
+    return with_results(rows, stored(sizes.join(hits, KEY, "left"), "hits")).select(
         "doc_id",
         *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n_words", "n_hit")],
         *[F.coalesce(name, F.array()).alias(name) for name in ("items", "near_items")],

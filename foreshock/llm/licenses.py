@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foreshock.functions.columns import let
-from foreshock.llm.corpus import KEY, keyed, stored, terms, with_texts
+from foreshock.llm.corpus import KEY, keyed, stored, terms, with_results, with_texts
 from foreshock.llm.license_templates import BASE_PHRASES, TEMPLATES, Template
 from foreshock.operators.joins import Lookup
 from foreshock.workspace import small_frame
@@ -51,7 +51,7 @@ def scan_licenses(
 
     sizes = bands.groupBy(*KEY).agg(F.max("n_words").cast("long").alias("n_words"))
     scanned = stored(sizes.join(found.distinct(), KEY, "left"), "scanned-documents")
-    joined = rows.join(scanned, KEY, "left").fillna({"n_words": 0})
+    joined = with_results(rows, scanned).fillna({"n_words": 0})
     spans = F.coalesce("spans", F.array())
     base_spans = F.filter(spans, lambda span: span["template"] < len(set(base)))
 

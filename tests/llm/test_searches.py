@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from foreshock.llm.corpus import KEY, keyed, stored, with_texts
 from foreshock.llm.decontamination import contamination
 from foreshock.llm.license_templates import BASE_PHRASES, NOTICES, Template
 from foreshock.llm.licenses import scan_licenses
@@ -164,3 +165,17 @@ def test_searches_in_and_for_nothing(spark):
     assert scan_licenses(frame(spark, [])).isEmpty()
     assert contamination(frame(spark, []), benchmark(spark, [(1, "a b")])).isEmpty()
     assert rows_of(contamination(frame(spark, [(1, "a b")]), benchmark(spark, []))) == [(1, 2, 0, [], [], False)]
+
+
+def test_results_per_document_are_not_broadcast_however_small_their_files(spark, capsys):
+    documents = spark.range(40).selectExpr("id AS doc_id", "'under the mit license' AS text")
+    rows = keyed(documents)
+    joins = {
+        "LeftOuter": [contamination(documents, benchmark(spark, [(1, "mit license")])), scan_licenses(documents)],
+        "Inner": [with_texts(stored(rows.select(*KEY), "found"), rows)],
+    }
+    for kind, results in joins.items():
+        for result in results:
+            result.explain()
+            (join,) = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and kind in line]
+            assert "SortMergeJoin" in join and result.count() == 40
