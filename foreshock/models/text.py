@@ -2,8 +2,12 @@
 
 import json
 import logging
+import shutil
+import threading
 from functools import partial
+from hashlib import sha256
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import numpy as np
 from pyspark import SparkFiles
@@ -11,10 +15,28 @@ from pyspark.sql import SparkSession
 
 from foreshock.operators.tone import ModelLoader, TextModel
 from foreshock.stores.files import Location
+from foreshock.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
 _USUAL_POSITIONS = 512
+_shipping = threading.Lock()
+
+
+def _ship(source: Location) -> str:
+    """Send a folder to the executors as one archive, once per session, and return the name that it has there.
+
+    On a cluster, Spark ships single files from any file system, but refuses a local or mounted folder.
+    """
+    spark, name = source.spark, f"model-{sha256(source.path.encode()).hexdigest()[:16]}.tar"
+    if source.exists() and not Path(SparkFiles.get(name)).exists():
+        shared = Location(spark, scratch_folder(spark, "text-model")) / name
+        with TemporaryDirectory() as staging:
+            source.copy_to(Location(spark, f"file://{staging}/files/model"))
+            archive = shutil.make_archive(f"{staging}/archive", "tar", f"{staging}/files")
+            Location(spark, f"file://{archive}").copy_to(shared)
+        spark.sparkContext.addFile(shared.path)
+    return name
 
 
 def onnx_classifier(spark: SparkSession, folder: str) -> ModelLoader:
@@ -23,16 +45,18 @@ def onnx_classifier(spark: SparkSession, folder: str) -> ModelLoader:
     The folder is shipped to the executors, which need the packages ``onnxruntime`` and ``tokenizers``. A text of
     more tokens than the model has positions is read in parts, and takes the label that has the most tokens.
     """
-    source = Location(spark, folder)
-    name = source.name
-    if source.exists():
-        spark.sparkContext.addFile(source.path, recursive=True)
+    with _shipping:
+        name = _ship(Location(spark, folder))
 
     def load() -> TextModel:
+        with TemporaryDirectory() as unpacked:
+            shutil.unpack_archive(SparkFiles.get(name), unpacked, filter="data")
+            return read(Path(unpacked) / "model")
+
+    def read(files: Path) -> TextModel:
         import onnxruntime
         from tokenizers import Tokenizer
 
-        files = Path(SparkFiles.get(name))
         config = json.loads((files / "config.json").read_text(encoding="utf-8"))
         tokenizer = Tokenizer.from_file(str(files / "tokenizer.json"))
         declared = (tokenizer.truncation or {}).get("max_length", _USUAL_POSITIONS)

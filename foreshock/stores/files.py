@@ -99,6 +99,13 @@ class Location:
         finally:
             stream.close()
 
+    def copy_to(self, target: "Location") -> None:
+        """Copy the file or the whole folder, also to another file system."""
+        system, path = self._open()
+        copy = self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        if not copy(system, path, *target._open(), False, system.getConf()):
+            raise OSError(f"Could not copy {self.path} to {target.path}")
+
     def move_to(self, target: "Location") -> None:
         """Rename, never over something that is already there."""
         system, path = self._open()

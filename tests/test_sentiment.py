@@ -157,6 +157,23 @@ def test_an_exported_classifier_scores_the_sentiment_table(spark, tmp_path):
     assert dict(rows_of(table, "ticker", "sentiment_score")) == pytest.approx({"ACM": 1, "B.X": -1})
 
 
+def test_classifiers_reach_executors_as_files_and_folders_of_one_name_stay_apart(spark, tmp_path, monkeypatch):
+    add_file = spark.sparkContext.addFile
+
+    def as_on_a_cluster(path: str, recursive: bool = False) -> None:
+        assert Path(path).is_file(), "A cluster refuses local folders."
+        add_file(path, recursive)
+
+    monkeypatch.setattr(spark.sparkContext, "addFile", as_on_a_cluster)
+    folder = land(tmp_path / "landed", feed_entries=[entry(1, "layoff looms")])
+    for label, expected in {"negative": -1, "positive": 1}.items():
+        (tmp_path / label).mkdir()
+        model = export_classifier(tmp_path / label / "model")
+        Path(model, "config.json").write_text(json.dumps({"id2label": {0: "neutral", 1: "neutral", 2: label}}))
+        for _ in range(2):
+            assert rows_of(tone.text_model_tone(spark, folder, [model])) == [(1, expected, "model")]
+
+
 def test_the_lookback_covers_the_gap_since_the_last_run():
     assert [days for _, days in daily.lookbacks([day(0), day(1), day(5), day(90)])] == [8, 2, 5, 30]
     assert daily.lookbacks([day(5)], previous_run=day(3)) == [(day(5), 3)]
