@@ -102,7 +102,8 @@ def similar_within(texts: DataFrame, by: Sequence[str], cutoff: int) -> DataFram
 
     ``texts`` holds the columns ``by`` and distinct, non-empty values of ``text``, and is read several times.
     """
-    met = _met(*letter_signatures(_profiled(texts), cutoff), by)
+    numbered = _numbered(texts)
+    met = _met_by_number(numbered, *letter_signatures(numbered, cutoff), by, cutoff)
     gain = F.col("target_length") - F.col("length")
     return _scored(met.where((gain > 0) | ((gain == 0) & (F.col("text") < F.col("target")))), by, cutoff)
 
@@ -126,6 +127,29 @@ def _profiled(texts: DataFrame) -> DataFrame:
     return _spread(texts).withColumns({"length": F.length("text"), "letters": _letter_mask(F.col("text"))})
 
 
+def _numbered(texts: DataFrame) -> DataFrame:
+    """The profiled texts, each with a ``_number``. They are stored first, so that a retried task numbers alike."""
+    return materialize(materialize(_profiled(texts)).withColumn("_number", F.monotonically_increasing_id()))
+
+
+def _met_by_number(
+    numbered: DataFrame, probes: DataFrame, index: DataFrame, by: Sequence[str], cutoff: int
+) -> DataFrame:
+    """The pairs of two rows of ``numbered`` that share a signature and may reach the cutoff.
+
+    A text has more signatures the longer it is, so with each of them it would take room by the square of its length.
+    Its number stands in for it until the pairs are known.
+    """
+    slim = [F.col("_number").alias("text"), *by, "length", "letters", "signature"]
+    met = _met(probes.select(*slim), index.select(*slim), by).drop("signature")
+    pairs = materialize(met.where((F.col("text") != F.col("target")) & _may_reach(cutoff)).distinct())
+    spellings = Lookup(numbered.select("_number", F.col("text").alias("_spelling")), ["_number"])
+    for side in ("text", "target"):
+        pairs = spellings.join(pairs.withColumnRenamed(side, "_number"))
+        pairs = pairs.drop("_number").withColumnRenamed("_spelling", side)
+    return pairs
+
+
 def _met(texts: DataFrame, targets: DataFrame, by: Sequence[str]) -> DataFrame:
     renamed = targets.withColumnsRenamed({"text": "target", "length": "target_length", "letters": "target_letters"})
     return Lookup(renamed, [*by, "signature"]).join(texts, rows_per_piece=_TEXTS_PER_PIECE)

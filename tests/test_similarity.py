@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from foreshock.functions.subsequence import subsequence_length, subsequence_lengths
+from foreshock.operators import similarity
 from foreshock.operators.components import connected_components
 from foreshock.operators.signatures import LONG_COMMON, block_picks, block_signatures, needed_common, stretch_picks
 from foreshock.operators.similarity import meetings, similar_to_targets, similar_within
@@ -100,6 +101,21 @@ def test_no_similar_pair_is_missed_when_every_signature_is_avoided(spark, as_if_
     assert rows_of(similar_to_targets(*frames, 80)) == sorted(pair for pair in scored if pair[2] >= 80)
 
 
+@pytest.fixture
+def joined_signatures(monkeypatch) -> list:
+    """The sides of every join on signatures that has been built."""
+    sides, met = [], similarity._met
+    monkeypatch.setattr(similarity, "_met", lambda *given, **named: sides.extend(given[:2]) or met(*given, **named))
+    return sides
+
+
+def test_long_texts_do_not_travel_with_their_signatures(spark, joined_signatures):
+    long = "".join(random.Random(7).choices("abcdefghiklmnoprstuw", k=300))
+    texts = spark.createDataFrame(pd.DataFrame({"state": [1, 1, 2], "text": [long, long + "s", long + "x"]}))
+    assert rows_of(similar_within(texts, ["state"], 90)) == [(1, long, long + "s", 200 * 300 / 601)]
+    assert joined_signatures and all(kind != "string" for side in joined_signatures for _, kind in side.dtypes)
+
+
 def test_names_that_share_a_word_do_not_all_meet(spark):
     chance = random.Random(8)
 
