@@ -49,10 +49,10 @@ def block_picks(length: int, common: int, cutoff: int, gram: int, probing: bool)
     """The picks of one side's texts of ``length``, for partners with which they need just ``common`` characters."""
     reach = range(common, 200 * common // cutoff - length + 1)
     skips = [(length - common, other - common) for other in reach if needed_common(length + other, cutoff) == common]
-    return [pick for own in skips for pick in _pair_picks(common, *(own if probing else own[::-1]), gram, probing)]
+    return [pick for own in skips for pick in pair_picks(common, *(own if probing else own[::-1]), gram, probing)]
 
 
-def _pair_picks(common: int, probe_budget: int, target_budget: int, gram: int, probing: bool) -> Iterator[Pick]:
+def pair_picks(common: int, probe_budget: int, target_budget: int, gram: int, probing: bool) -> Iterator[Pick]:
     """One side's picks for two texts that have the given numbers of skips.
 
     Cut the common characters into blocks of about ``gram``, and allow each prefix of blocks its even share of the

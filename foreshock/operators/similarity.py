@@ -3,8 +3,9 @@
 Similarity is 200 times the length of the longest common subsequence over the sum of the lengths. Only pairs that share
 a signature meet, cheap bounds discard most of those in the join itself, and the rest are scored.
 
-A word that many names share, such as 'energy', would make them all meet. So the signatures of the targets are counted
-first, and a text that would meet too many through common ones uses the window in which it meets the fewest instead.
+Names meet in tiles, where their signatures never leave the task. A word that many of them share, such as 'energy',
+would make them all meet, so the tiles hand those names back. The signatures of their targets are then counted, and a
+text that would meet too many through common ones uses the window in which it meets the fewest instead.
 """
 
 import math
@@ -16,19 +17,24 @@ from pyspark.sql import functions as F
 from foreshock.functions.subsequence import common_subsequence_length
 from foreshock.operators.joins import Lookup
 from foreshock.operators.signatures import (
+    LONG_COMMON,
     block_signatures,
     letter_signatures,
+    stretch_signatures,
     window_cost,
     window_count,
     window_signatures,
     word_signatures,
 )
+from foreshock.operators.tiles import tiled_pairs
 from foreshock.workspace import materialize, shuffle_partitions, union_all
 
 # Work in a signature's bucket grows with the product of its two sides, so buckets are split early.
 _TEXTS_PER_PIECE = 2_000
 # A signature is common if more targets than this have it.
 COMMON_TARGETS = 16
+# A tile bears so many times more, as its meetings are not rows.
+_CHEAPER_IN_TILES = 32
 
 _PROFILE = ["text", "length", "letters"]
 # A text with the partners for which it needs a certain number of common characters.
@@ -49,11 +55,36 @@ def similar_to_targets(texts: DataFrame, targets: DataFrame, cutoff: int, exhaus
     Both frames hold distinct, non-empty values of ``text`` and are read several times; other columns of ``targets`` are
     passed on. Unless ``exhaustive``, far fewer texts meet, and a pair with typos all along its words is missed.
     """
-    pairs = _scored(meetings(texts, targets.select("text"), cutoff, exhaustive), [], cutoff)
+    if exhaustive:
+        pairs = _all_similar(texts.select("text"), targets.select("text"), cutoff)
+    else:
+        pairs = _scored(meetings(texts, targets.select("text"), cutoff, exhaustive), [], cutoff)
     passed_on = [name for name in targets.columns if name != "text"]
     return pairs.join(targets.withColumnRenamed("text", "target"), "target").select(*passed_on, *pairs.columns)
 
 
+def _all_similar(texts: DataFrame, targets: DataFrame, cutoff: int) -> DataFrame:
+    """The pairs that tiles find, those among the crowded names that they hand back, and those of long texts."""
+    both = texts.withColumn("is_target", F.lit(False)).union(targets.withColumn("is_target", F.lit(True)))
+    sides, is_target = _numbered(both), F.col("is_target")
+    sizes = {(side, length): count for side, length, count in sides.groupBy(is_target, "length").count().collect()}
+    target_sizes = {length: count for (side, length), count in sizes.items() if side}
+    gram, longest = gram_length(sum(target_sizes.values())), max(target_sizes, default=0)
+
+    tiled = materialize(tiled_pairs(sides, sizes, cutoff, gram, _CHEAPER_IN_TILES * COMMON_TARGETS))
+    found = [tiled.dropna().select("text", "target", _similarity(F.col("common")).alias("similarity"))]
+    crowded = tiled.where(F.isnull("target")).select("text")
+    if not crowded.isEmpty():
+        crowding = tiled.where(F.isnull("text")).select(F.col("target").alias("text"))
+        found.append(_scored(meetings(crowded.distinct(), crowding.distinct(), cutoff), [], cutoff))
+    if longest >= LONG_COMMON:
+        within_reach = sides.where(~is_target & (F.col("length") * cutoff <= longest * (200 - cutoff)))
+        probes = stretch_signatures(within_reach, LONG_COMMON, cutoff, True)
+        index = stretch_signatures(sides.where(is_target), LONG_COMMON, cutoff, False)
+        found.append(_scored(_met_by_number(sides, probes, index, [], cutoff), [], cutoff))
+    return union_all(found).distinct()
+
+
 def meetings(texts: DataFrame, targets: DataFrame, cutoff: int, exhaustive: bool = True) -> DataFrame:
     """A ``text`` and a ``target`` for every signature on which they meet; their number is the cost of the join."""
     count, longest = targets.agg(F.count("*"), F.coalesce(F.max(F.length("text")), F.lit(0))).first()
@@ -162,8 +193,11 @@ def _may_reach(cutoff: int) -> Column:
     return 100 * F.greatest(length_gap, unshared_letters) <= (100 - cutoff) * (F.col("length") + F.col("target_length"))
 
 
+def _similarity(common: Column) -> Column:
+    return 200 * common / (F.length("text") + F.length("target"))
+
+
 def _scored(met: DataFrame, kept: Sequence[str], cutoff: int) -> DataFrame:
     pairs = met.where(_may_reach(cutoff)).select(*kept, "text", "target").distinct()
-    common = common_subsequence_length(F.col("text"), F.col("target"))
-    scored = pairs.withColumn("similarity", 200 * common / (F.length("text") + F.length("target")))
+    scored = pairs.withColumn("similarity", _similarity(common_subsequence_length(F.col("text"), F.col("target"))))
     return scored.where(F.col("similarity") >= cutoff)

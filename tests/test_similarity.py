@@ -109,6 +109,18 @@ def joined_signatures(monkeypatch) -> list:
     return sides
 
 
+@pytest.mark.parametrize("most_targets", [512, 2], ids=["roomy", "partly crowded"])
+def test_names_meet_in_tiles_and_only_crowded_ones_in_a_join(spark, monkeypatch, joined_signatures, most_targets):
+    monkeypatch.setattr("foreshock.operators.tiles.TEXTS_PER_TILE", 6)
+    monkeypatch.setattr(similarity, "_CHEAPER_IN_TILES", most_targets / similarity.COMMON_TARGETS)
+    pool = misspellings(random.Random(6), [*range(1, 22)], copies=20)
+    texts, targets = pool[::2], pool[1::2] + pool[:6:2]
+    frames = [spark.createDataFrame(pd.DataFrame({"text": side})) for side in (texts, targets)]
+    scored = [(text, target, brute_force.similarity(text, target)) for text in texts for target in targets]
+    assert rows_of(similar_to_targets(*frames, 80)) == sorted(pair for pair in scored if pair[2] >= 80)
+    assert bool(joined_signatures) == (most_targets == 2)
+
+
 def test_long_texts_do_not_travel_with_their_signatures(spark, joined_signatures):
     long = "".join(random.Random(7).choices("abcdefghiklmnoprstuw", k=300))
     texts = spark.createDataFrame(pd.DataFrame({"state": [1, 1, 2], "text": [long, long + "s", long + "x"]}))
