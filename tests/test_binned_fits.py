@@ -81,6 +81,23 @@ def test_rows_are_drawn_at_their_rates_and_afresh_for_each_tree():
         assert count == pytest.approx(share * rows, rel=0.01) and total * histograms.RESIDUAL_UNIT == 4 * count
 
 
+@pytest.mark.parametrize("depth", [1, 2, 3, 7])
+def test_a_forest_counts_one_child_of_each_node_and_the_other_follows(depth):
+    chance, rows, features, parents = np.random.default_rng(depth), 3001, 5, 2 ** (depth - 1)
+    bins, labels = chance.integers(32, size=(features, rows), dtype=np.uint8), chance.integers(2, size=rows, dtype="u1")
+    sizes = [(1, 2**level) for level in range(depth)]
+    turns = [(chance.integers(features, size=size), chance.integers(32, size=size)) for size in sizes]
+    nodes, expected = np.zeros(rows, int), np.zeros((features, 2 * parents, 32, 2), int)
+    for level, ((feature,), (cut,)) in enumerate(turns):
+        nodes += (bins[feature[nodes], np.arange(rows)] > cut[nodes]) * 2**level
+    np.add.at(expected, (np.arange(features)[:, None], nodes, bins, labels), 2)
+
+    counts_left, (left, right) = chance.random((1, parents)) < 0.5, np.split(expected, 2, axis=1)
+    ((_, counted),) = histograms.class_counts(turns, counts_left, 42, False, [(7, bins, labels, None)] * 2)
+    assert np.array_equal(counted, np.where(counts_left[0, :, None, None], left, right))
+    assert np.array_equal(histograms.both_children(left + right, counted, counts_left[0]), expected)
+
+
 def test_bins_hold_equal_weights_and_constants_have_no_threshold():
     values = np.arange(3200.0)
     assert np.bincount(np.searchsorted(binned._thresholds(values, np.ones(3200)), values)).tolist() == [100] * 32
