@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from foreshock.functions.numeric import finite
 from foreshock.models.binned import can_fit_binned, fit_binned
+from foreshock.models.scoring import flat_trees
+from foreshock.models.tree_files import saved_nodes
 from foreshock.schemas import FEATURES
 from foreshock.sources.prices import DAY_KEY
 from foreshock.workspace import materialize
@@ -178,8 +180,11 @@ class TrainingSet:
 
 
 def with_score(rows: DataFrame, model: Model, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Add each row's ``score``, the chance of label 1."""
-    predicted = model.transform(rows.withColumn("features", array_to_vector(F.array(*_inputs(features)))))
+    """Add each row's ``score``, the chance of label 1. Saved trees, which all binned fits are, score whole batches."""
+    inputs, nodes = F.array(*_inputs(features)), saved_nodes(model)
+    if nodes is not None and model.numClasses == 2 and (trees := flat_trees(model, nodes)):
+        return rows.select(*rows.columns, trees.score(inputs).alias("score"))
+    predicted = model.transform(rows.withColumn("features", array_to_vector(inputs)))
     return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
 
 

@@ -1,14 +1,15 @@
-"""Handing grown trees to Spark ML, which scores, ranks features and saves them. They go through its model files."""
+"""Handing grown trees to Spark ML, which ranks features and saves them. They go through its model files."""
 
 import json
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from foreshock.stores.files import Location
 from foreshock.workspace import scratch_folder
@@ -21,6 +22,21 @@ _OUTCOME = {"prediction": _DOUBLE, "impurity": _DOUBLE, "impurityStats": pa.list
 _NODE = pa.struct({"id": _INT, **_OUTCOME, "gain": _DOUBLE, "leftChild": _INT, "rightChild": _INT, "split": _RULE})
 _NO_SPLIT = (-1.0, -1, -1, (-1, [], -1))
 
+_loaded_from: WeakKeyDictionary[Model, Location] = WeakKeyDictionary()
+
+
+def load_model(kind: type[Model], folder: Location) -> Model:
+    """Load a saved ensemble and remember its folder, which must stay as it is while the model is in use."""
+    model = kind.load(folder.path)
+    _loaded_from[model] = folder
+    return model
+
+
+def saved_nodes(model: Model) -> DataFrame | None:
+    """The ``treeID`` and ``nodeData`` of every node, if the model came from ``load_model``."""
+    folder = _loaded_from.get(model)
+    return None if folder is None else folder.spark.read.parquet((folder / "data").path)
+
 
 def as_model(
     spark: SparkSession,
@@ -52,7 +68,7 @@ def as_model(
     write("treesMetadata", members, treeID=_INT, metadata=pa.string(), weights=_DOUBLE)
     nodes = [(number, node) for number, tree in enumerate(trees) for node in _nodes(tree, thresholds, is_forest)]
     write("data", nodes, treeID=_INT, nodeData=_NODE)
-    return kind.load(folder.path)
+    return load_model(kind, folder)
 
 
 def _nodes(tree: Tree, thresholds: Sequence[np.ndarray], is_forest: bool) -> list[tuple]:

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 
+from foreshock.models.tree_files import load_model
 from foreshock.stores.files import Journal, Location
 
 log = logging.getLogger(__name__)
@@ -84,7 +85,7 @@ class ModelStore:
             log.warning("Model version %d is not in %s", version, self.folder.path)
             return None
         try:
-            model = _MODEL_CLASSES[entry["class"]].load(self.location(version).path)
+            model = load_model(_MODEL_CLASSES[entry["class"]], self.location(version))
         except (PySparkException, Py4JJavaError) as error:
             log.warning("Model version %d does not load: %s", version, str(error).splitlines()[0])
             return None
