@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreshock import defaults
+from foreshock.functions.columns import any_of
 from foreshock.operators.temporal import Timeline, asof_join, asof_join_shared
 from foreshock.plans.features.alignment import PUBLICATION_LAG_DAYS, forward_label, next_events
 from foreshock.plans.features.registry import document_features
@@ -24,14 +25,15 @@ def feature_matrix(sources: Sources, report_lag_days: int = 0, macro_lag_days: i
     """Align every source to the market's trading days, in one shuffle by ticker.
 
     Reports and macro months carry forward until the next one, starting the given lags after their date. Sentiment
-    counts only on its own day and is 0 otherwise.
+    counts only on its own day and is 0 otherwise, so days on which all of it is 0 need not be shuffled or sorted.
     """
+    eventful = stage_sentiment(sources.sentiment).where(any_of(F.col(name) != 0 for name in SENTIMENT_FEATURES))
     aligned = asof_join(
         stage_market(sources.market),
         ["ticker"],
         "trade_date",
         Timeline(stage_fundamentals(sources.fundamentals), "fiscal_date", lag_days=report_lag_days),
-        Timeline(stage_sentiment(sources.sentiment), "run_date", "exact"),
+        Timeline(eventful, "run_date", "exact"),
         next_events(sources.labels),
     )
     complete = asof_join_shared(aligned, "trade_date", stage_macro(sources.macro), "month_end", macro_lag_days)

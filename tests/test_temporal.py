@@ -8,9 +8,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from foreshock import schemas
 from foreshock.operators.rolling import last_rows, log_return, rolling_mean, rolling_volatility
 from foreshock.operators.temporal import Timeline, asof_join, asof_join_shared, fill_days, forward_fill_daily
+from foreshock.plans.features import matrix
 from foreshock.plans.features.alignment import forward_label, next_events
+from foreshock.plans.features.staging import Sources
+from foreshock.workspace import empty_frame
 from tests.support import day, rows_of
 
 
@@ -86,3 +90,22 @@ def test_trailing_windows_count_rows_like_pandas(spark):
     expected = np.column_stack([closes.rolling(7, min_periods=1).mean(), *volatilities])
     np.testing.assert_allclose(np.array([row[1:] for row in rows_of(got)], float), expected, atol=1e-9)
     assert rows_of(last_rows(series, ["key"], "day", 2).select(F.col("day"))) == [(day(234),), (day(237),)]
+
+
+def test_quiet_days_stay_out_of_the_matrix_join_and_still_read_as_zero(spark, monkeypatch):
+    eventful = {1: (-0.5, 0.0, 0.0), 3: (0.0, 0.25, 0.0), 5: (0.0, 0.0, 2.0)}
+    quiet = {0: (0.0, 0.0, 0.0), 2: (0.0, 0.0, 0.0), 4: (None, math.nan, 0.0)}
+    sentiment = spark.createDataFrame([("a", day(n), *own) for n, own in (eventful | quiet).items()], schemas.SENTIMENT)
+    market = spark.createDataFrame([("a", day(n), 1.0, None, None, None) for n in range(7)], schemas.MARKET)
+    reports, macro, labels = (empty_frame(spark, own) for own in (schemas.FUNDAMENTALS, schemas.MACRO, schemas.LABELS))
+    joined = {}
+
+    def noting_sides(spine, by, on, *timelines):
+        joined.update({timeline.on: timeline.rows for timeline in timelines})
+        return asof_join(spine, by, on, *timelines)
+
+    monkeypatch.setattr(matrix, "asof_join", noting_sides)
+    built = matrix.feature_matrix(Sources(market, reports, sentiment, macro, labels))
+    expected = [(day(n), *eventful.get(n, (0.0, 0.0, 0.0))) for n in range(7)]
+    assert rows_of(built, "trade_date", *schemas.SENTIMENT_FEATURES) == expected
+    assert rows_of(joined["run_date"], "run_date") == [(day(n),) for n in eventful]
