@@ -161,12 +161,13 @@ def _boosted_tree(estimator: Estimator, blocks: RDD, features: int, number: int)
     """Only the smaller child of each node is counted; the other has what is left of their parent's histogram."""
     seeds = (estimator.getSeed() % 2**64, number)
     chance, weighing = np.random.default_rng(seeds), np.diag([1, RESIDUAL_UNIT])
-    steps_of_adding = 1 + (blocks.getNumPartitions() > _MOST_SUMS_TO_DRIVER)
+    has_many_sums = blocks.getNumPartitions() > _MOST_SUMS_TO_DRIVER
     row_share, levels = estimator.getSubsamplingRate(), []
 
     def counted(wanted: np.ndarray) -> np.ndarray:
         summing = partial(histograms.residual_sums, turns_of(levels), wanted, seeds, row_share, features)
-        return blocks.mapPartitions(summing).treeReduce(add, steps_of_adding)
+        by_task = blocks.mapPartitions(summing)
+        return by_task.treeReduce(add) if has_many_sums else by_task.reduce(add)
 
     sums, is_open = counted(np.arange(1)), np.ones(1, bool)
     while True:

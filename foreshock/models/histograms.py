@@ -25,8 +25,8 @@ SPLIT = np.dtype([("feature", "i2"), ("cut", "u1"), ("gain", "f8"), ("left", "f8
 RESIDUAL_UNIT = 2.0**-18
 
 _BLOCK_ROWS = 2**15
-# Over twice what a block's residuals can add up to in their unit, so that one double holds a count and a sum exactly.
-_ONE_ROW = 2.0**37
+# One integer holds a count and a sum of residuals: a row is over twice what so many rows' residuals can add up to.
+_ONE_ROW, _MOST_ROWS_IN_ONE = 2**42, 2**20
 _DRAWS = 2**16
 _ROUNDING_GAIN = 1e-24
 # Counting two features at once halves the work per row, as long as their joint histograms stay small.
@@ -60,18 +60,23 @@ def turns_of(levels: Sequence[np.ndarray]) -> Turns:
     return [(level["feature"].copy(), level["cut"].copy()) for level in levels]
 
 
-def nodes_below(goes_right: Iterable[np.ndarray], rows: int) -> np.ndarray:
-    """Each row's node below some levels, given for each of their nodes a bit per row that would go right there."""
+def _walk(goes_right: Iterable[np.ndarray], rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's node below some levels, and for each node there a bit per row that is in it."""
     members, nodes = np.full((1, math.ceil(rows / 8)), 255, np.uint8), np.zeros(rows, np.uint8)
     for depth, bits in enumerate(goes_right):
         right = members & bits
         members = np.concatenate([members ^ right, right])
         nodes += np.unpackbits(np.bitwise_or.reduce(right), count=rows) * 2**depth
-    return nodes
+    return nodes, members
+
+
+def nodes_below(goes_right: Iterable[np.ndarray], rows: int) -> np.ndarray:
+    """Each row's node below some levels, given for each of their nodes a bit per row that would go right there."""
+    return _walk(goes_right, rows)[0]
 
 
-def _nodes_in_tree(bins: np.ndarray, turns: Turns) -> np.ndarray:
-    return nodes_below((np.packbits(bins[feature] > cut[:, None], axis=1) for feature, cut in turns), bins.shape[1])
+def _goes_right(bins: np.ndarray, turns: Turns) -> Iterator[np.ndarray]:
+    return (np.packbits(bins[feature] > cut[:, None], axis=1) for feature, cut in turns)
 
 
 def _draws(rows: int, *seeds: int) -> np.ndarray:
@@ -99,17 +104,21 @@ def _counted_rows(above: np.ndarray, turns: Turns, counts_left: np.ndarray, rows
     return nodes, np.unpackbits(goes_right ^ np.bitwise_or.reduce(own[counts_left]), count=rows).view(bool)
 
 
+def _paired(bins: np.ndarray) -> np.ndarray:
+    """Each row's cell in the joint histogram of each two features."""
+    cells = np.multiply(bins[::2], BINS, dtype=np.uint16)
+    cells[: len(bins) // 2] += bins[1::2]
+    return cells
+
+
 def _cells(bins: np.ndarray, labels: np.ndarray, in_pairs: bool) -> np.ndarray:
     """Per row its cell in the histogram of each feature, or of each two features."""
-    cells = bins.astype(np.uint16)
-    if in_pairs:
-        cells = cells[::2] * BINS
-        cells[: len(bins) // 2] += bins[1::2]
+    cells = _paired(bins) if in_pairs else bins.astype(np.uint16)
     return np.ascontiguousarray((cells * 2 + labels).T)
 
 
-def _unpaired(counts: np.ndarray, features: int) -> np.ndarray:
-    joint = counts.reshape(len(counts), -1, BINS, BINS, 2)
+def _unpaired(counts: np.ndarray, features: int, per_cell: int = 2) -> np.ndarray:
+    joint = counts.reshape(len(counts), -1, BINS, BINS, per_cell)
     sides = np.stack([joint.sum(axis, counts.dtype) for axis in (3, 2)], axis=1)
     return sides.reshape(2 * len(counts), -1)[:features]
 
@@ -157,28 +166,43 @@ def residual_sums(
 ) -> Iterator[np.ndarray]:
     """A boosting round's rows and the sum of their residuals, by feature, ``wanted`` node and bin.
 
-    The first tree learns the labels as -1 and 1, and each later one the negative gradient of the log loss.
+    The first tree learns the labels as -1 and 1, and each later one the negative gradient of the log loss. Features
+    are counted two at a time, in joint histograms that last over many blocks.
     """
     places = np.full(2 ** len(turns), len(wanted), np.uint8)
     places[wanted] = np.arange(len(wanted))
     sums = np.zeros((features, len(wanted) * BINS, 2))
+    joint, rows_in_joint = np.zeros((math.ceil(features / 2), len(wanted) * BINS**2), np.int64), 0
+
+    def empty_joint() -> None:
+        counts, totals = np.divmod(_unpaired(joint, features, per_cell=1) + _ONE_ROW // 2, _ONE_ROW)
+        sums[..., 0] += counts
+        sums[..., 1] += totals - _ONE_ROW // 2
+        joint.fill(0)
+
     for own_seed, bins, labels, margins in blocks:
-        at = places.take(_nodes_in_tree(bins, turns))
-        bag = np.flatnonzero((at < len(wanted)) & (_draws(len(labels), *seeds, own_seed) < round(row_share * _DRAWS)))
+        nodes, members = _walk(_goes_right(bins, turns), len(labels))
+        is_counted = np.unpackbits(np.bitwise_or.reduce(members[wanted]), count=len(labels)).view(bool)
+        bag = np.flatnonzero(is_counted & (_draws(len(labels), *seeds, own_seed) < round(row_share * _DRAWS)))
+        if (rows_in_joint := rows_in_joint + len(bag)) > _MOST_ROWS_IN_ONE:
+            empty_joint()
+            rows_in_joint = len(bag)
         signs = labels.take(bag) * 2.0 - 1
         residuals = signs if margins is None else 4 * signs / (1 + np.exp(2 * signs * margins.take(bag)))
-        amounts, first_cell = np.rint(residuals / RESIDUAL_UNIT) + _ONE_ROW, at.take(bag).astype(np.intp) * BINS
-        both = np.array([np.bincount(first_cell + own.take(bag), amounts, len(wanted) * BINS) for own in bins])
-        counts = np.rint(both / _ONE_ROW)
-        sums[..., 0] += counts
-        sums[..., 1] += both - counts * _ONE_ROW
+        amounts, cells = np.rint(residuals / RESIDUAL_UNIT).astype(np.int64) + _ONE_ROW, _paired(bins).take(bag, axis=1)
+        if len(wanted) > 1:
+            cell_type = np.min_scalar_type(joint.shape[1])
+            cells = cells + np.multiply(places.take(nodes.take(bag)), BINS**2, dtype=cell_type)
+        for own, own_cells in zip(joint, cells, strict=True):
+            np.add.at(own, own_cells.astype(np.intp), amounts)
+    empty_joint()
     yield sums.reshape(features, len(wanted), BINS, 2)
 
 
 def with_tree_added(turns: Turns, steps: np.ndarray, block: Block) -> Block:
     """Move each row's margin by the step of the node in which it ends."""
     own_seed, bins, labels, margins = block
-    moved = steps.astype(np.float32).take(_nodes_in_tree(bins, turns))
+    moved = steps.astype(np.float32).take(nodes_below(_goes_right(bins, turns), len(labels)))
     return own_seed, bins, labels, moved if margins is None else margins + moved
 
 

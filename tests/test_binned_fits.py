@@ -98,6 +98,29 @@ def test_a_forest_counts_one_child_of_each_node_and_the_other_follows(depth):
     assert np.array_equal(histograms.both_children(left + right, counted, counts_left[0]), expected)
 
 
+@pytest.mark.parametrize("features", [1, 4, 13])
+def test_boosting_counts_two_features_at_a_time_and_every_sum_is_exact(monkeypatch, features):
+    chance, rows = np.random.default_rng(features), 3001
+    bins, labels = chance.integers(32, size=(features, rows), dtype=np.uint8), chance.integers(2, size=rows, dtype="u1")
+    turns = [(chance.integers(features, size=2**level), chance.integers(32, size=2**level)) for level in range(7)]
+    nodes, expected, wanted = np.zeros(rows, int), np.zeros((features, 128, 32, 2)), chance.permutation(128)[:64]
+    for level, (feature, cut) in enumerate(turns):
+        nodes += (bins[feature[nodes], np.arange(rows)] > cut[nodes]) * 2**level
+    amounts = np.stack([np.ones(rows), (labels * 2.0 - 1) / histograms.RESIDUAL_UNIT], axis=1)
+    np.add.at(expected, (np.arange(features)[:, None], nodes, bins), 5 * amounts)
+
+    monkeypatch.setattr(histograms, "_MOST_ROWS_IN_ONE", rows)
+    (sums,) = histograms.residual_sums(turns, wanted, (42, 0), 1.0, features, [(7, bins, labels, None)] * 5)
+    assert np.array_equal(sums, expected[:, wanted])
+
+
+def test_millions_of_the_largest_residuals_in_one_bin_do_not_overflow():
+    rows, blocks = 2**15, 80
+    block = (7, np.zeros((2, rows), np.uint8), np.zeros(rows, np.uint8), np.full(rows, 30, np.float32))
+    (sums,) = histograms.residual_sums([], np.arange(1), (42, 1), 1.0, 2, [block] * blocks)
+    assert sums[:, 0, 0].tolist() == [[rows * blocks, -4 * rows * blocks / histograms.RESIDUAL_UNIT]] * 2
+
+
 def test_bins_hold_equal_weights_and_constants_have_no_threshold():
     values = np.arange(3200.0)
     assert np.bincount(np.searchsorted(binned._thresholds(values, np.ones(3200)), values)).tolist() == [100] * 32
