@@ -10,12 +10,13 @@ import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 from operator import add
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from foreshock.models import histograms
 from foreshock.models.histograms import BINS, DEEPEST, RESIDUAL_UNIT, best_splits, both_children, turns_of
@@ -37,8 +38,21 @@ _PARAMETERS = {
 }
 
 
+class GrownTrees(NamedTuple):
+    """The trees of a fit with their weights, and for each feature the thresholds between its bins."""
+
+    trees: list[Tree]
+    weights: list[float]
+    thresholds: list[np.ndarray]
+
+    def model(self, spark: SparkSession, estimator: Estimator) -> Model:
+        """The trees down to ``estimator``'s depth. A forest's upper levels do not depend on how deep it has grown."""
+        trees = [tree[: estimator.getMaxDepth()] for tree in self.trees]
+        return as_model(spark, estimator, trees, self.weights, self.thresholds)
+
+
 def can_fit_binned(kind: type[Estimator], parameters: Mapping[str, object]) -> bool:
-    """Whether ``fit_binned`` honours all of these parameters. Features per split must be a number or a share."""
+    """Whether ``grow_binned`` honours all of these parameters. Features per split must be a number or a share."""
     return (
         parameters.keys() <= _PARAMETERS.get(kind, set())
         and 1 <= parameters.get("maxDepth", 1) <= DEEPEST
@@ -46,10 +60,10 @@ def can_fit_binned(kind: type[Estimator], parameters: Mapping[str, object]) -> b
     )
 
 
-def fit_binned(
+def grow_binned(
     estimator: Estimator, rows: DataFrame, size: int, class_weights: Sequence[float], rows_worth_a_task: int
-) -> Model:
-    """The model that ``estimator`` describes, for ``size`` stored rows of an array ``inputs`` and a ``label``.
+) -> GrownTrees:
+    """The trees that ``estimator`` describes, for ``size`` stored rows of an array ``inputs`` and a ``label``.
 
     Only a forest weighs the classes.
     """
@@ -70,7 +84,7 @@ def fit_binned(
             tree_weights = [1.0] * len(trees)
     finally:
         blocks.unpersist()
-    return as_model(spark, estimator, trees, tree_weights, thresholds)
+    return GrownTrees(trees, tree_weights, thresholds)
 
 
 def _thresholds(values: np.ndarray, weights: np.ndarray) -> np.ndarray:

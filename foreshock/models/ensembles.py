@@ -2,9 +2,10 @@
 
 import math
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from copy import copy
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -13,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreshock.functions.numeric import finite
-from foreshock.models.binned import can_fit_binned, fit_binned
+from foreshock.models.binned import GrownTrees, can_fit_binned, grow_binned
 from foreshock.models.scoring import flat_trees
 from foreshock.models.tree_files import saved_nodes
 from foreshock.schemas import FEATURES
 from foreshock.sources.prices import DAY_KEY
-from foreshock.workspace import materialize
+from foreshock.workspace import Result, materialize
 
 SEED = 42
 # From so many rows on, trees are grown from binned rows. Spark ML's passes start faster, but cost far more per row.
@@ -84,6 +85,19 @@ def _inputs(features: Sequence[str]) -> list[Column]:
     return [F.coalesce(finite(F.col(name)), F.lit(0.0)) for name in features]
 
 
+class _MadeOnce:
+    """Results that threads share: the first to ask for a key makes its result, and the others wait for that."""
+
+    def __init__(self):
+        self._locks, self._results = {}, {}
+
+    def get(self, key: Hashable, make: Callable[[], Result]) -> Result:
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._results:
+                self._results[key] = make()
+            return self._results[key]
+
+
 class TrainingSet:
     """A matrix made ready for fitting: unknown features are 0, and label 1 is the positive class.
 
@@ -110,8 +124,15 @@ class TrainingSet:
         label = is_positive.cast("double").alias("label", metadata=_TWO_CLASSES)
         self._examples = matrix.select(*DAY_KEY, F.array(*inputs).alias("inputs"), label, fold)
         self._all_rows, self._is_used = self.size, F.lit(True)
-        self._layouts: dict[int, DataFrame] = {}
-        self._laying_out = threading.Lock()
+        self._layouts, self._shared_trees = _MadeOnce(), _MadeOnce()
+        self._sharing: list[Ensemble] = []
+
+    def sharing_trees(self, ensembles: Sequence[Ensemble]) -> "TrainingSet":
+        """The same rows, on which binned forests among ``ensembles`` are grown once if they differ in depth alone."""
+        shared = copy(self)
+        shared._sharing = [own for own in ensembles if own.estimator is RandomForestClassifier and self._can_bin(own)]
+        shared._shared_trees = _MadeOnce()
+        return shared
 
     def without_fold(self, fold: int) -> "TrainingSet":
         rest = copy(self)
@@ -148,26 +169,43 @@ class TrainingSet:
     def tasks(self, ensemble: Ensemble) -> int:
         return ensemble.tasks(self._all_rows)
 
-    def _laid_out(self, tasks: int) -> DataFrame:
-        with self._laying_out:
-            if tasks not in self._layouts:
-                in_order = self._examples.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
-                self._layouts[tasks] = materialize(in_order.select("inputs", "label", "fold"))
-            return self._layouts[tasks]
+    def _lay_out(self, tasks: int) -> DataFrame:
+        in_order = self._examples.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
+        return materialize(in_order.select("inputs", "label", "fold"))
 
-    def fit(self, ensemble: Ensemble) -> Model:
-        """Fit to all rows. Few rows, and settings that ``fit_binned`` does not have, are left to Spark ML."""
-        rows = self._laid_out(self.tasks(ensemble)).where(self._is_used).drop("fold")
+    def _can_bin(self, ensemble: Ensemble) -> bool:
         is_weighted_boosting = ensemble.balanced and ensemble.estimator is GBTClassifier
-        can_bin = can_fit_binned(ensemble.estimator, self.parameters(ensemble)) and not is_weighted_boosting
-        fit = self._fit_binned if can_bin and self.size >= BINNED_FROM_ROWS else self._fit_vectors
+        return can_fit_binned(ensemble.estimator, self.parameters(ensemble)) and not is_weighted_boosting
+
+    def _estimator(self, ensemble: Ensemble) -> Estimator:
+        return ensemble.estimator(**self.parameters(ensemble))
+
+    def _all_but_depth(self, ensemble: Ensemble) -> Hashable:
+        settings = frozenset((self.parameters(ensemble) | {"maxDepth": None}).items())
+        return ensemble.estimator, settings, ensemble.balanced, self.tasks(ensemble)
+
+    def fit(self, ensemble: Ensemble) -> Model:
+        """Fit to all rows. Few rows, and settings that ``grow_binned`` does not have, are left to Spark ML."""
+        tasks = self.tasks(ensemble)
+        rows = self._layouts.get(tasks, partial(self._lay_out, tasks)).where(self._is_used).drop("fold")
+        fit = self._fit_binned if self._can_bin(ensemble) and self.size >= BINNED_FROM_ROWS else self._fit_vectors
         return fit(ensemble, rows)
 
     def _fit_binned(self, ensemble: Ensemble, rows: DataFrame) -> Model:
+        if ensemble in self._sharing:
+            family, folds = self._all_but_depth(ensemble), tuple(own.fold for own in self._folds)
+            alike = [own for own in self._sharing if self._all_but_depth(own) == family]
+            deepest = max(alike, key=lambda own: self._estimator(own).getMaxDepth())
+            grown = self._shared_trees.get((family, folds), partial(self._grow, deepest, rows))
+        else:
+            grown = self._grow(ensemble, rows)
+        return grown.model(rows.sparkSession, self._estimator(ensemble))
+
+    def _grow(self, ensemble: Ensemble, rows: DataFrame) -> GrownTrees:
         class_sizes = (self.size - self.positives, self.positives)
         weights = [self.size / 2 / max(size, 1) if ensemble.balanced else 1.0 for size in class_sizes]
-        estimator = ensemble.estimator(**self.parameters(ensemble))
-        return fit_binned(estimator, rows, self.size, weights, _BINNED_ROWS_PER_ROW * ensemble.rows_worth_a_task)
+        rows_worth_a_task = _BINNED_ROWS_PER_ROW * ensemble.rows_worth_a_task
+        return grow_binned(self._estimator(ensemble), rows, self.size, weights, rows_worth_a_task)
 
     def _fit_vectors(self, ensemble: Ensemble, rows: DataFrame) -> Model:
         class_size = F.when(F.col("label") == 1, self.positives).otherwise(self.size - self.positives)

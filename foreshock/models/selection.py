@@ -64,14 +64,15 @@ def race(dealt: DataFrame, candidates: Sequence[Ensemble], folds: Sequence[int])
     """Validate ``candidates``, listed from the simplest on, on one or more ``folds`` of a dealt matrix.
 
     The rows are laid out once for all fits. A heat's fits run side by side, each candidate's in a scheduler pool of its
-    own, and are measured together. A candidate that leaves the race has the verdict 'dropped'.
+    own, and are measured together. On a large matrix, forests that differ in depth alone are cut from the deepest that
+    is still running. A candidate that leaves the race has the verdict 'dropped'.
     """
     if not candidates or len({own.name for own in candidates}) < len(candidates):
         raise ValueError("A race needs candidates, each with a name of its own.")
     prepared, heats, gaps, running = TrainingSet(dealt), [], {}, candidates
     for heat in filter(None, (folds[:FIRST_HEAT_FOLDS], folds[FIRST_HEAT_FOLDS:])):
         running = [own for own in running if not gaps or gaps[own.name].is_within(DROPPED_BEYOND)]
-        heats.append(_run_heat(dealt, prepared, running, heat))
+        heats.append(_run_heat(dealt, prepared.sharing_trees(running), running, heat))
         measured = sorted(union_all(heats).select("fold", "model_name", "roc_auc").collect())
         areas = {own.name: [area for _, name, area in measured if name == own.name] for own in running}
         gaps |= gaps_to_leader(areas)

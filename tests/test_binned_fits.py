@@ -1,11 +1,14 @@
 """Trees that are grown from binned rows, against Spark ML's own. The matrix is made up for these tests."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml import Estimator
 
-from foreshock.models import binned, ensembles, histograms
+from foreshock.models import binned, ensembles, histograms, selection
 from foreshock.models.ensembles import BOOSTED_TREES, ENSEMBLES, RANDOM_FOREST, TrainingSet, with_score
+from foreshock.operators.folds import deal_groups
 from foreshock.sources.landing import Landing
 from tests import brute_force
 from tests.support import day, land, rows_of, small
@@ -70,6 +73,19 @@ def test_with_random_draws_it_ranks_as_well_and_alike_in_any_number_of_tasks(mat
     assert scores(matrix, training.fit(small(ensemble))) == in_one_task
 
 
+def test_racing_forests_that_differ_in_depth_alone_are_grown_once_and_measure_the_same(matrix, monkeypatch):
+    as_if_many_rows(monkeypatch)
+    grown, grow = [], binned._forest
+    monkeypatch.setattr(binned, "_forest", lambda own, *rest: grown.append(own.getMaxDepth()) or grow(own, *rest))
+    settings = {"shallow": {"maxDepth": 1}, "deep": {"maxDepth": 3}, "reseeded": {"maxDepth": 2, "seed": 7}}
+    forests = [replace(RANDOM_FOREST.with_parameters(numTrees=3, **own), name=name) for name, own in settings.items()]
+    dealt, measures = deal_groups(matrix, "ticker", 3), ("model_name", "fold", "roc_auc", "rmse")
+    together = selection.race(dealt, forests, [0, 1]).by_fold
+    assert sorted(grown) == [2, 2, 3, 3]
+    alone = rows_of(selection.race(dealt, forests[:1], [0, 1]).by_fold, *measures)
+    assert rows_of(together.where("model_name = 'shallow'"), *measures) == [pytest.approx(own) for own in alone]
+
+
 def test_rows_are_drawn_at_their_rates_and_afresh_for_each_tree():
     rows = 2**15
     block = (7, np.zeros((1, rows), np.uint8), np.ones(rows, np.uint8), np.full(rows, -30, np.float32))
