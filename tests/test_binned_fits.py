@@ -86,6 +86,20 @@ def test_racing_forests_that_differ_in_depth_alone_are_grown_once_and_measure_th
     assert rows_of(together.where("model_name = 'shallow'"), *measures) == [pytest.approx(own) for own in alone]
 
 
+def test_rows_that_are_worth_nearly_two_tasks_are_not_left_to_one(spark, matrix, monkeypatch):
+    as_if_many_rows(monkeypatch)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    tasks, grow = [], binned._boosted_trees
+
+    def noting_tasks(estimator, blocks, features):
+        tasks.append(blocks.getNumPartitions())
+        return grow(estimator, blocks, features)
+
+    monkeypatch.setattr(binned, "_boosted_trees", noting_tasks)
+    TrainingSet(matrix).fit(replace(BOOSTED_TREES.with_parameters(maxIter=1, maxDepth=1), rows_worth_a_task=320))
+    assert tasks == [2]
+
+
 def test_rows_are_drawn_at_their_rates_and_afresh_for_each_tree():
     rows = 2**15
     block = (7, np.zeros((1, rows), np.uint8), np.ones(rows, np.uint8), np.full(rows, -30, np.float32))
