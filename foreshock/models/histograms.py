@@ -30,7 +30,7 @@ _ONE_ROW, _MOST_ROWS_IN_ONE = 2**42, 2**20
 _DRAWS = 2**16
 _ROUNDING_GAIN = 1e-24
 # Counting two features at once halves the work per row, as long as their joint histograms stay small.
-_MOST_NODES_IN_PAIRS = 2
+_MOST_NODES_IN_PAIRS = 4
 
 Block = tuple[int, np.ndarray, np.ndarray, np.ndarray | None]
 Turns = Sequence[tuple[np.ndarray, np.ndarray]]
@@ -148,9 +148,11 @@ def class_counts(
             at, is_counted = _counted_rows(above, own_turns, counts_left[tree], rows)
             draws = _draws(rows, seed, tree, own_seed)
             bag = np.flatnonzero(is_counted & (draws >= least_taken))
-            times, first_cell = times_taken.take(draws.take(bag)), at.take(bag).astype(np.intp) * cells_per_node
-            for own, own_cells in zip(counts[tree], cells.take(bag, axis=0).T, strict=True):
-                np.add.at(own, first_cell + own_cells, times)
+            times, taken = times_taken.take(draws.take(bag)), cells.take(bag, axis=0).T.copy()
+            if nodes > 1:
+                taken += np.multiply(at.take(bag), cells_per_node, dtype=np.uint16)
+            for own, own_cells in zip(counts[tree], taken, strict=True):
+                np.add.at(own, own_cells.astype(np.intp), times)
     for tree, own in enumerate(() if counts is None else counts):
         yield tree, (_unpaired(own, features) if in_pairs else own).reshape(features, nodes, BINS, 2)
 

@@ -111,7 +111,7 @@ def test_rows_are_drawn_at_their_rates_and_afresh_for_each_tree():
         assert count == pytest.approx(share * rows, rel=0.01) and total * histograms.RESIDUAL_UNIT == 4 * count
 
 
-@pytest.mark.parametrize("depth", [1, 2, 3, 7])
+@pytest.mark.parametrize("depth", [1, 2, 3, 4, 7])
 def test_a_forest_counts_one_child_of_each_node_and_the_other_follows(depth):
     chance, rows, features, parents = np.random.default_rng(depth), 3001, 5, 2 ** (depth - 1)
     bins, labels = chance.integers(32, size=(features, rows), dtype=np.uint8), chance.integers(2, size=rows, dtype="u1")
