@@ -181,7 +181,7 @@ def _boosted_tree(estimator: Estimator, blocks: RDD, features: int, number: int)
 
     def counted(wanted: np.ndarray) -> np.ndarray:
         summing = partial(histograms.residual_sums, turns_of(levels), wanted, seeds, row_share, features)
-        by_task = blocks.mapPartitions(summing)
+        by_task = blocks.mapPartitions(histograms.with_modules_frozen).mapPartitions(summing)
         return by_task.treeReduce(add) if has_many_sums else by_task.reduce(add)
 
     sums, is_open = counted(np.arange(1)), np.ones(1, bool)

@@ -5,6 +5,7 @@ levels of ``SPLIT``; node i of a level of n has the children i and n + i. Histog
 do not depend on how blocks are dealt to tasks.
 """
 
+import gc
 import math
 import sys
 import zlib
@@ -31,6 +32,8 @@ _DRAWS = 2**16
 _ROUNDING_GAIN = 1e-24
 # Counting two features at once halves the work per row, as long as their joint histograms stay small.
 _MOST_NODES_IN_PAIRS = 4
+# Far more objects than a task has of its own, and fewer than the modules that it loads.
+_MOST_OBJECTS_SCANNED = 20_000
 
 Block = tuple[int, np.ndarray, np.ndarray, np.ndarray | None]
 Turns = Sequence[tuple[np.ndarray, np.ndarray]]
@@ -55,6 +58,17 @@ def unpack_block(features: int, row: Sequence[bytes]) -> Block:
     return zlib.crc32(row[0]), columns[:-1], columns[-1], None
 
 
+def with_modules_frozen(blocks: Iterable[Block]) -> Iterable[Block]:
+    """Hand on a task's blocks, once the loaded modules are exempt from its worker's garbage collections.
+
+    A worker collects after every task. With pandas and Arrow loaded, that takes as long as counting a million rows.
+    """
+    if len(gc.get_objects()) > _MOST_OBJECTS_SCANNED:
+        gc.collect()
+        gc.freeze()
+    return blocks
+
+
 def turns_of(levels: Sequence[np.ndarray]) -> Turns:
     """The features and cuts alone, which is all that a task needs to know of the splits."""
     return [(level["feature"].copy(), level["cut"].copy()) for level in levels]

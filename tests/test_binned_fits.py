@@ -1,5 +1,6 @@
 """Trees that are grown from binned rows, against Spark ML's own. The matrix is made up for these tests."""
 
+import gc
 from dataclasses import replace
 
 import numpy as np
@@ -162,3 +163,12 @@ def test_no_setting_is_ignored(matrix):
     assert all(binned.can_fit_binned(own.estimator, training.parameters(own)) for own in ENSEMBLES)
     for setting in ({"minInstancesPerNode": 5}, {"maxDepth": 9}, {"featureSubsetStrategy": "log2"}):
         assert not binned.can_fit_binned(RANDOM_FOREST.estimator, training.parameters(RANDOM_FOREST) | setting)
+
+
+def test_a_pass_of_boosting_leaves_the_garbage_collector_little_to_scan(spark):
+    scanned = spark.sparkContext.accumulator(0)
+    block = (7, np.array([[0, 1]], np.uint8), np.array([0, 1], np.uint8), None)
+    blocks = spark.sparkContext.parallelize([block], 1).map(lambda own: scanned.add(len(gc.get_objects())) or own)
+    stump = BOOSTED_TREES.with_parameters(maxIter=1, maxDepth=1)
+    binned._boosted_trees(stump.estimator(**stump.parameters), blocks, 1)
+    assert 0 < scanned.value < 21_000
