@@ -5,14 +5,20 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A hash is added up in three parts of so many bits, whose sums fit a long for two trillion rows.
+_PART_BITS = 22
+
 
 def fingerprint(rows: DataFrame) -> str:
     """Eight hex digits that depend on the columns and rows but not on their order or file layout.
 
-    Row hashes are added up, so each task hands on two numbers. Unlike an exclusive or, a sum notices repeated rows.
+    Row hashes are added up, so each task hands on four numbers. Unlike an exclusive or, a sum notices repeated rows.
     """
     names = sorted(rows.columns)
     # The hash skips nulls, so without the flags a value could move to a neighbouring null column unnoticed.
     row_hash = F.xxhash64(*names, *[F.isnull(name) for name in names])
-    count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first()
+    low, middle, high = (F.shiftright("hash", place * _PART_BITS) for place in range(3))
+    parts = [low.bitwiseAND(2**_PART_BITS - 1), middle.bitwiseAND(2**_PART_BITS - 1), high]
+    count, *sums = rows.select(row_hash.alias("hash")).agg(F.count("*"), *map(F.sum, parts)).first()
+    total = sum(own << place * _PART_BITS for place, own in enumerate(sums)) if count else None
     return hashlib.sha256(f"{sorted(rows.dtypes)}|{count}|{total}".encode()).hexdigest()[:8]
