@@ -90,13 +90,20 @@ def forward_fill_daily(rows: DataFrame, by: Sequence[str], on: str, day: str = "
 def fill_days(entities: DataFrame, days: Sequence[date], on: str, measures: DataFrame) -> DataFrame:
     """One row per entity and day with the sums of its ``measures``, 0 on a quiet day.
 
-    The entities are partitioned before they are multiplied by the days, so the grid is born where its rows are needed.
+    Only the days with measures are added up. An entity gets its quiet days afterwards, in the partition where its rows
+    are needed, so no aggregation has to hold the whole grid.
     """
-    by = entities.columns
-    grid = by_entity(entities, by).withColumns({on: F.explode(date_array(days)), "_in_grid": F.lit(True)})
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures.columns if name not in (*by, on)]
-    cells = union_all([grid, by_entity(measures, by)]).groupBy(*by, on)
-    return cells.agg(F.bool_or("_in_grid").alias("_in_grid"), *sums).where("_in_grid").drop("_in_grid")
+    by, calendar = entities.columns, date_array(days)
+    names = [name for name in measures.columns if name not in (*by, on)]
+    listed = by_entity(entities, by).withColumn("_listed", F.lit(True))
+    is_listed = F.bool_or("_listed").alias("_listed")
+    cells = union_all([listed, by_entity(measures, by)]).groupBy(*by, on)
+    summed = cells.agg(is_listed, *[F.sum(name).alias(name) for name in names])
+    busy = F.collect_list(F.when(F.array_contains(calendar, F.col(on)), F.struct(on, *names)))
+    histories = summed.groupBy(*by).agg(is_listed, busy.alias("_busy")).where("_listed")
+    own_days = F.concat(F.col("_busy")[on], F.array_except(calendar, F.col("_busy")[on]))
+    grid = histories.withColumn(on, own_days).select(*by, F.inline(F.arrays_zip(on, "_busy")))
+    return grid.select(*by, on, *[F.coalesce(F.col("_busy")[name], F.lit(0)).alias(name) for name in names])
 
 
 def distinct_days(rows: DataFrame, moment: str) -> list[date]:

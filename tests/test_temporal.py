@@ -68,6 +68,19 @@ def test_quiet_days_are_zero_and_strangers_are_left_out(spark):
     assert rows_of(grid) == [("a", day(0), 2), ("a", day(2), 0), ("b", day(0), 0), ("b", day(2), 0)]
 
 
+def test_quiet_days_are_added_after_the_sums(spark, capsys):
+    rows = [("a", day(2), 2), ("a", day(2), 3), ("a", None, 7), ("b", day(0), None), (None, day(0), 1)]
+    measures = spark.createDataFrame(rows, "key string, day date, n int")
+    entities = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "key string")
+    grid = fill_days(entities, [day(0), day(2), day(0)], "day", measures)
+    sums = {None: (1, 0), "a": (0, 5), "b": (0, 0)}
+    assert rows_of(grid) == [(key, day(2 * place), n) for key, own in sums.items() for place, n in enumerate(own)]
+    assert fill_days(entities, [], "day", measures).isEmpty()
+    grid.explain()
+    after_the_grid, _ = capsys.readouterr().out.split("Generate")
+    assert "Aggregate" not in after_the_grid and "Exchange" not in after_the_grid
+
+
 def test_the_label_covers_day_0_to_day_90(spark):
     days = spark.createDataFrame([("a", day(n)) for n in (9, 10, 100, 101)], "ticker string, trade_date date")
     rows = [("a", day(100)), ("a", day(100)), (None, day(9)), ("a", None)]
